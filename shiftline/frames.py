@@ -1,0 +1,36 @@
+"""Shorthands for writing DataFrame steps as named Spark SQL expressions."""
+
+from collections.abc import Iterable, Sequence
+from functools import reduce
+
+from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
+
+
+def _aliased(named: dict[str, str]) -> list[str]:
+    return [f"{expression} AS {name}" for name, expression in named.items()]
+
+
+def project(rows: DataFrame, /, *columns: str, **named: str) -> DataFrame:
+    """Select ``columns`` as they are, followed by the ``named`` expressions."""
+    return rows.selectExpr(*columns, *_aliased(named))
+
+
+def derive(rows: DataFrame, /, **named: str) -> DataFrame:
+    """Add the ``named`` expressions, replacing columns of the same name."""
+    return rows.withColumns({name: F.expr(expression) for name, expression in named.items()})
+
+
+def aggregate(rows: DataFrame, keys: Sequence[str], /, **named: str) -> DataFrame:
+    """Group by ``keys`` (names or aliased expressions) and compute the ``named`` aggregates."""
+    return rows.groupBy(*map(F.expr, keys)).agg(*map(F.expr, _aliased(named)))
+
+
+def scalars(rows: DataFrame, /, **named: str) -> Row:
+    """Compute the ``named`` aggregates over all rows and fetch the single result row."""
+    return project(rows, **named).first()
+
+
+def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+    """Stack DataFrames by column name; a column that one of them lacks is null there."""
+    return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)

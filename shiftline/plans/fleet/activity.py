@@ -1,0 +1,210 @@
+"""When taxis work, wait and rest.
+
+Windows over one taxi's packed ranges, shifts or days are bounded by the calendar. Anything that
+needs single trips in order works slice by slice.
+"""
+
+from collections.abc import Sequence
+from datetime import timedelta
+
+from pyspark.sql import DataFrame
+
+from shiftline.frames import aggregate, derive, project, union_all
+from shiftline.functions.geo import DROPOFF, PICKUP, great_circle_miles
+from shiftline.functions.numbers import is_finite, sum_or_zero
+from shiftline.functions.text import ascii_upper
+from shiftline.functions.times import (
+    HOUR,
+    cell_start,
+    hours_between,
+    interval,
+    seconds_between,
+    time_cell,
+)
+from shiftline.functions.windows import BEFORE, over, trailing
+from shiftline.operators.intervals import (
+    anchor,
+    combined,
+    fuse_packed,
+    interval_islands,
+    label_islands,
+)
+from shiftline.operators.ordered import label_runs, slice_by_hour
+from shiftline.operators.sweeps import daily_peaks, split_at_midnight
+from shiftline.plans.shifts.model import (
+    IS_SHIFT,
+    MEASURES,
+    PADDED_END,
+    QUALIFIES,
+    SHIFT_GAP,
+    TAXI,
+    WORK_END,
+    build_stretches,
+    sliced_trips,
+    trip_ranges,
+)
+from shiftline.schemas import TRIP_ORDER
+
+PROPER_REST_HOURS = 8
+GAP_MINUTES = (15, 30, 60, 120, 240)
+
+_IN_TIME = over(TAXI, ["lo"])
+
+
+def occupied_ranges(trips: DataFrame) -> DataFrame:
+    """The disjoint ranges in which each taxi carried passengers, and the idle time before each."""
+    rides = derive(trips.where("trip_start < trip_end"), lo="trip_start", hi="trip_end", n_trips="1")
+    ranges = interval_islands(rides, TAXI, {"n_trips": "sum"})
+    return derive(ranges, idle_seconds=seconds_between(f"lag(hi) {_IN_TIME}", "lo"))
+
+
+def utilization(trips: DataFrame) -> DataFrame:
+    """Per shift: the time with passengers, the longest wait and the earnings per hour."""
+    # Trips of no length occupy no time, so they are packed apart, by the shift rule alone.
+    is_ride = "trip_start < trip_end"
+    hour = cell_start(time_cell("lo", SHIFT_GAP), SHIFT_GAP)
+    cell = f"IF({is_ride}, {anchor(('trip_start', 'trip_end'))}, {hour})"
+    packed = aggregate(trip_ranges(trips), [*TAXI, f"{is_ride} AS is_ride", cell], **combined(MEASURES))
+    ride_end = f"IF(is_ride, {WORK_END}, NULL)"
+    free_since = f"greatest(max({ride_end}) {over(TAXI, ['lo'], BEFORE)}, island_lo)"
+    new_time = seconds_between("greatest(lo, free_since)", WORK_END)
+    last_wait = seconds_between(f"coalesce(max({ride_end}), min(lo))", f"max({WORK_END})")
+    shifts = aggregate(
+        derive(label_islands(packed, TAXI), free_since=free_since),
+        [*TAXI, "island_lo"],
+        **combined(MEASURES),
+        span_seconds=seconds_between("min(lo)", f"max({WORK_END})"),
+        occupied_seconds=sum_or_zero(f"greatest({new_time}, 0)", "is_ride"),
+        longest_idle_seconds=(
+            f"greatest(max(IF(is_ride, {seconds_between('free_since', 'lo')}, 0)), {last_wait})"
+        ),
+    )
+    return project(
+        shifts.where(IS_SHIFT),
+        *(*TAXI, "lo", "hi", "span_seconds", "occupied_seconds", "longest_idle_seconds"),
+        utilization="try_divide(least(occupied_seconds, span_seconds), span_seconds)",
+        total_per_hour="try_divide(shift_total, span_seconds / 3600)",
+    )
+
+
+def rests(shifts: DataFrame, proper_rest_hours: float = PROPER_REST_HOURS) -> DataFrame:
+    """The rest before each shift, and how many shifts in a row have gone without a proper one."""
+    rest = hours_between(f"lag({WORK_END}) {_IN_TIME}", "lo")
+    rested = project(
+        shifts, *TAXI, "lo", work_end=WORK_END, rest_hours=rest, shift_no=f"row_number() {_IN_TIME}"
+    )
+    run_began = f"max(IF(rest_hours < {proper_rest_hours}, NULL, shift_no)) {_IN_TIME}"
+    return derive(rested, run_length=f"bigint(shift_no - {run_began} + 1)").drop("shift_no")
+
+
+def duty_hours(shifts: DataFrame) -> DataFrame:
+    """Each taxi's hours on duty per calendar day and over the seven days up to it."""
+    days = aggregate(
+        split_at_midnight(derive(shifts, hi=WORK_END)),
+        [*TAXI, "day AS duty_day"],
+        duty_hours=f"sum({seconds_between('lo', 'hi')}) / 3600",
+    )
+    week = over(TAXI, ["unix_date(duty_day)"], trailing(7))
+    return derive(days, hours_7d=f"sum(duty_hours) {week}", days_7d=f"int(count(*) {week})")
+
+
+def supply_and_demand(shifts: DataFrame, trips: DataFrame) -> DataFrame:
+    """Taxis on shift, shifts begun and paid pickups in every clock hour.
+
+    One taxi's shifts are more than an hour apart, so counting shifts counts distinct taxis.
+    """
+    first, last = time_cell("lo", HOUR), time_cell(WORK_END, HOUR)
+    supply = project(shifts, first_hour=first, hour=f"explode(sequence({first}, {last}))")
+    demand = project(trips.where(QUALIFIES), hour=time_cell("trip_start", HOUR))
+    hours = aggregate(
+        union_all([supply, demand]),
+        ["hour"],
+        n_taxis="count(first_hour)",
+        shifts_started="count_if(first_hour = hour)",
+        pickups="count_if(first_hour IS NULL)",
+    )
+    return project(
+        hours,
+        *(f"{cell_start('hour', HOUR)} AS hour_start", "n_taxis", "shifts_started", "pickups"),
+        pickups_per_taxi="pickups / n_taxis",
+    )
+
+
+def peak_shifts(shifts: DataFrame) -> DataFrame:
+    """For each day, the most shifts that ran at once and when that was first reached."""
+    peaks = daily_peaks(project(shifts, "lo", hi=WORK_END))
+    return project(peaks, "day AS peak_day", "peak AS peak_shifts", "peak_at")
+
+
+def gap_sensitivity(trips: DataFrame, gap_minutes: Sequence[int] = GAP_MINUTES) -> DataFrame:
+    """What the shifts would look like with other break lengths.
+
+    Trips are fused once, by the shortest break; longer ones only fuse those stretches further.
+    """
+    shortest = timedelta(minutes=min(gap_minutes))
+    gaps = f"explode(array({', '.join(map(str, gap_minutes))}))"
+    padding = "INTERVAL 1 MINUTE * gap_minutes"
+    tight = derive(build_stretches(trips, shortest), gap_minutes=gaps)
+    padded = derive(tight, hi=f"hi - {interval(shortest)} + {padding}")
+    shifts = fuse_packed(padded, [*TAXI, "gap_minutes"], MEASURES).where(IS_SHIFT)
+    every_gap = project(trips.sparkSession.range(1), gap_minutes=gaps)
+    return aggregate(
+        union_all([derive(shifts, hours=hours_between("lo", f"hi - {padding}")), every_gap]),
+        ["gap_minutes"],
+        n_shifts="count(trip_count)",
+        single_trip_shifts="count_if(trip_count = 1)",
+        mean_trips="avg(trip_count)",
+        mean_hours="avg(hours)",
+        max_hours="max(hours)",
+        max_total="max(shift_total)",
+    )
+
+
+def deadhead(trips: DataFrame) -> DataFrame:
+    """Per shift, the straight-line miles from each paid trip's dropoff to the next one's pickup."""
+
+    def place(point: tuple[str, str]) -> str:
+        return f"IF(qualifies, struct({point[0]} AS lat, {point[1]} AS lon), NULL)"
+
+    def with_leg(rows: DataFrame, window: str) -> DataFrame:
+        origin, target = ("came_from.lat", "came_from.lon"), ("pickup.lat", "pickup.lon")
+        miles = f"IF({is_finite(*origin, *target)}, {great_circle_miles(origin, target)}, NULL)"
+        return derive(derive(rows, came_from=f"last(dropoff, true) {window}"), leg=miles)
+
+    group = [*TAXI, "slice"]
+    rows = derive(
+        sliced_trips(trips, ["trip_miles", *PICKUP, *DROPOFF]),
+        pickup=place(PICKUP),
+        dropoff=place(DROPOFF),
+        turn=f"IF(qualifies, row_number() {over(group, TRIP_ORDER)}, NULL)",
+    )
+    slices = aggregate(
+        with_leg(rows, over(group, TRIP_ORDER, BEFORE)),
+        group,
+        lo="min(trip_start)",
+        hi=f"max({PADDED_END})",
+        pickup="min_by(pickup, turn)",
+        dropoff="max_by(dropoff, turn)",
+        trip_count="count(turn)",
+        inner_legs="count(leg)",
+        inner_miles=sum_or_zero("leg"),
+        paid_miles=sum_or_zero("trip_miles", "qualifies"),
+    )
+    return aggregate(
+        with_leg(label_islands(slices, TAXI), over([*TAXI, "island_lo"], ["slice"], BEFORE)),
+        [*TAXI, "island_lo AS lo"],
+        n_legs="sum(trip_count) - 1",
+        n_known="sum(inner_legs) + count(leg)",
+        empty_miles=f"sum(inner_miles) + {sum_or_zero('leg')}",
+        paid_miles="sum(paid_miles)",
+    ).where("n_legs >= 0")
+
+
+def company_history(trips: DataFrame) -> DataFrame:
+    """The companies that each taxi drove for, one after another, with their validity."""
+    named = project(trips, *TAXI, *TRIP_ORDER, company=ascii_upper("trim(company)"))
+    rows = slice_by_hour(named.where("company != ''"), TAXI, TRIP_ORDER)
+    runs = label_runs(rows, TAXI, TRIP_ORDER, "company")
+    return project(
+        runs, *TAXI, "run_no", "company", n_trips="n_rows", valid_from="begins", valid_to="ends"
+    )

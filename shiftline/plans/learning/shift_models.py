@@ -1,0 +1,101 @@
+"""Kinds of shifts, and shifts that are like no other."""
+
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import StandardScaler
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from shiftline.frames import aggregate, derive, project
+from shiftline.functions.numbers import is_finite
+from shiftline.functions.times import hours_between
+from shiftline.plans.shifts.model import WORK_END
+from shiftline.sources.warehouse import Snapshot, Table, Warehouse
+
+N_TYPES = 5
+FLAG_ABOVE = 5.0
+
+_HOURS = hours_between("lo", WORK_END)
+
+PATTERN_FEATURES = (
+    f"log1p({_HOURS})",
+    "log1p(trip_count)",
+    "log1p(greatest(shift_total, 0))",
+    "sin(hour(lo) * pi() / 12)",
+    "cos(hour(lo) * pi() / 12)",
+)
+
+# Signs of a faulty meter or of fraud. The added constants steady the ratios of short shifts.
+SIGNALS = {
+    "earnings per trip": "log((greatest(shift_total, 0) + 50) / (trip_count + 2))",
+    "earnings per hour": f"log((greatest(shift_total, 0) + 50) / ({_HOURS} + 1))",
+    "miles per hour": f"log((greatest(shift_miles, 0) + 10) / ({_HOURS} + 1))",
+    "metered share of time": f"log((greatest(shift_seconds, 0) / 3600 + 0.5) / ({_HOURS} + 1))",
+    "length": _HOURS,
+}
+
+SHIFT_NORMS = Table(
+    "shift_norms", {"signal": "string", "low": "double", "typical": "double", "high": "double"}
+)
+
+# The 10th and 90th percentiles of a normal distribution lie this many deviations from its mean.
+_DECILE_DEVIATIONS = 1.2816
+_LEAST_DEVIATION = 0.05
+
+
+def _with_pattern(shifts: DataFrame) -> DataFrame:
+    pattern = array_to_vector(F.expr(f"array({', '.join(PATTERN_FEATURES)})"))
+    return shifts.where(is_finite("shift_total")).withColumn("pattern", pattern)
+
+
+def train_types(shifts: DataFrame, path: str, n_types: int = N_TYPES) -> PipelineModel:
+    """Cluster shifts by k-means, and save the scaling and the centres at the new ``path``."""
+    scaler = StandardScaler(inputCol="pattern", outputCol="features", withMean=True)
+    clusters = KMeans(k=n_types, seed=7, maxIter=40, tol=0.01, predictionCol="shift_type")
+    fitted = Pipeline(stages=[scaler, clusters]).fit(_with_pattern(shifts))
+    fitted.save(path)
+    return fitted
+
+
+def assign_types(shifts: DataFrame, fitted: PipelineModel | str) -> DataFrame:
+    """Add ``shift_type`` to the shifts with a finite total, from a fitted or saved model."""
+    fitted = PipelineModel.load(fitted) if isinstance(fitted, str) else fitted
+    return project(fitted.transform(_with_pattern(shifts)), *shifts.columns, "shift_type")
+
+
+def learn_norms(warehouse: Warehouse, shifts: DataFrame) -> None:
+    """Store the median and outer deciles of each signal; outliers barely move them."""
+    values = ", ".join(f"'{name}', double({value})" for name, value in SIGNALS.items())
+    readings = project(shifts, f"stack({len(SIGNALS)}, {values}) AS (signal, value)")
+    deciles = "percentile_approx(value, array(0.1D, 0.5D, 0.9D))"
+    norms = aggregate(
+        readings.where(is_finite("value")),
+        ["signal"],
+        low=f"{deciles}[0]",
+        typical=f"{deciles}[1]",
+        high=f"{deciles}[2]",
+    )
+    with warehouse.transaction() as changes:
+        changes.replace(SHIFT_NORMS, norms, rebalance=False)
+
+
+def score_anomalies(snapshot: Snapshot, shifts: DataFrame, flag_above: float = FLAG_ABOVE) -> DataFrame:
+    """Add ``anomaly_score``, ``is_anomalous`` and, for flagged shifts, the ``reason``.
+
+    The score is the greatest distance of a signal from its norm, in robust standard deviations
+    measured on that side of the median. A signal that is not a number is infinitely far off.
+    """
+    deviations = ["struct(0D AS score, '' AS reason)"]
+    for norm in snapshot.read(SHIFT_NORMS).collect():
+        offset = f"({SIGNALS[norm.signal]} - {norm.typical}D)"
+        for side, sign, decile in (("high", 1, norm.high), ("low", -1, norm.low)):
+            spread = max(abs(decile - norm.typical) / _DECILE_DEVIATIONS, _LEAST_DEVIATION)
+            score = f"nanvl({offset}, double('Infinity')) / {sign * spread}D"
+            deviations.append(f"struct({score} AS score, '{side} {norm.signal}' AS reason)")
+    return derive(
+        derive(shifts, worst=f"array_max(array({', '.join(deviations)}))"),
+        anomaly_score="worst.score",
+        is_anomalous=f"worst.score > {flag_above}D",
+        reason=f"IF(worst.score > {flag_above}D, worst.reason, NULL)",
+    ).drop("worst")
