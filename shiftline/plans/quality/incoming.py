@@ -118,20 +118,18 @@ def header_drift(notices: DataFrame, lines: DataFrame) -> DataFrame:
 
 def lost_corrections(staged: DataFrame, trips: DataFrame) -> DataFrame:
     """Sound staged rows that differ from the stored trip they would be ignored for."""
-    compared = [name for name in RIDE_FIELDS if name != "trip_id"]
-    stored = project(
-        trips, "trip_id", trip_week=week_start("trip_start"), stored=f"struct({', '.join(compared)})"
-    )
-    differing = ", ".join(f"IF({name} <=> stored.{name}, NULL, '{name}')" for name in compared)
-    rides, _ = split_sound(staged)
+    ride = f"struct({', '.join(RIDE_FIELDS)})"
+    stored = project(trips, "trip_id", trip_week=week_start("trip_start"), old=ride)
+    sent = project(split_sound(staged)[0], *WEEKLY_KEY, "batch_id", "row_no", new=ride)
+    differing = ", ".join(f"IF(new.{name} <=> old.{name}, NULL, '{name}')" for name in RIDE_FIELDS)
     return project(
-        rides.join(stored, list(WEEKLY_KEY)),
+        sent.join(stored, list(WEEKLY_KEY)).where("new != old"),
         *("batch_id", "row_no", "trip_id"),
-        stored_start="stored.trip_start",
+        stored_start="old.trip_start",
         changed=f"concat_ws(',', {differing})",
-        stored_total="stored.trip_total",
-        staged_total="trip_total",
-    ).where("changed != ''")
+        stored_total="old.trip_total",
+        staged_total="new.trip_total",
+    )
 
 
 def recovery_status(staged: DataFrame, trips: DataFrame) -> DataFrame:
