@@ -1 +1 @@
-"""Scalar building blocks. Each takes Spark SQL expressions as text and returns another."""
+"""Column expressions. Like Spark's own functions, they take columns or column names."""

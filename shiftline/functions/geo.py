@@ -1,32 +1,35 @@
 """Distances on the globe."""
 
-EARTH_RADIUS_MILES = 3958.8
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from shiftline.functions.columns import ColumnOrName
 
-Point = tuple[str, str]
+EARTH_RADIUS_MILES = 3958.8
 
-PICKUP = ("pickup_centroid_latitude", "pickup_centroid_longitude")
-DROPOFF = ("dropoff_centroid_latitude", "dropoff_centroid_longitude")
+# Latitude and longitude in degrees.
+Point = tuple[ColumnOrName, ColumnOrName]
 
 
-def great_circle_miles(origin: Point, target: Point) -> str:
-    """The haversine distance between two (latitude, longitude) points; 0 for equal ones.
+def great_circle_miles(origin: Point, target: Point) -> Column:
+    """The haversine distance between two points; exactly 0 for equal ones.
 
     A null coordinate gives null, and one that is not finite gives NaN.
     """
-    haversine = (
-        f"pow(sin(radians({target[0]} - {origin[0]}) / 2), 2) "
-        f"+ cos(radians({origin[0]})) * cos(radians({target[0]})) "
-        f"* pow(sin(radians({target[1]} - {origin[1]}) / 2), 2)"
-    )
-    half_angle = f"atan2(sqrt(abs({haversine})), sqrt(abs(1 - ({haversine}))))"
-    return f"({2 * EARTH_RADIUS_MILES}D * {half_angle})"
-
-
-def position_miles(point: Point) -> tuple[str, str, str]:
-    """The x, y and z of a point in miles from the centre of the earth."""
-    latitude, longitude = (f"radians({degrees})" for degrees in point)
-    return (
-        f"{EARTH_RADIUS_MILES}D * cos({latitude}) * cos({longitude})",
-        f"{EARTH_RADIUS_MILES}D * cos({latitude}) * sin({longitude})",
-        f"{EARTH_RADIUS_MILES}D * sin({latitude})",
-    )
+    from_lat, from_lon, to_lat, to_lon = map(F.radians, (*origin, *target))
+    north = F.sin((to_lat - from_lat) / 2) ** 2
+    east = F.sin((to_lon - from_lon) / 2) ** 2
+    haversine = north + F.cos(from_lat) * F.cos(to_lat) * east
+    half_angle = F.atan2(F.sqrt(F.abs(haversine)), F.sqrt(F.abs(1 - haversine)))
+    return half_angle * (2 * EARTH_RADIUS_MILES)
+
+
+def position_miles(point: Point) -> dict[str, Column]:
+    """The ``x``, ``y`` and ``z`` of a point, in miles from the centre of the earth."""
+    latitude, longitude = map(F.radians, point)
+    from_axis = F.cos(latitude) * EARTH_RADIUS_MILES
+    return {
+        "x": from_axis * F.cos(longitude),
+        "y": from_axis * F.sin(longitude),
+        "z": F.sin(latitude) * EARTH_RADIUS_MILES,
+    }

@@ -1,27 +1,46 @@
-"""Numeric functions that hold up to NaN and infinities."""
+"""Numeric functions that hold up to nulls, NaN and infinities."""
 
+import math
 
-def is_finite(*values: str) -> str:
-    """Whether all ``values`` are neither NaN nor infinite; null values give null."""
-    return "(" + " AND ".join(f"abs({value}) < double('Infinity')" for value in values) + ")"
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
+from shiftline.functions.columns import ColumnOrName, all_of, as_column
 
-def to_cents(amount: str) -> str:
+_BANDS_PER_E_FOLD = 16
+
+
+def is_finite(*values: ColumnOrName) -> Column:
+    """Whether all ``values`` are neither NaN nor infinite; a null value gives null."""
+    return all_of(F.abs(value) < math.inf for value in values)
+
+
+def to_cents(amount: ColumnOrName) -> Column:
     """An amount rounded to cents, so that the order of summation cannot decide a comparison."""
-    return f"round({amount}, 2)"
+    return F.round(amount, 2)
+
 
+def or_zero(value: ColumnOrName) -> Column:
+    """``value``, or 0 if it is null."""
+    return F.coalesce(value, F.lit(0))
 
-def sum_or_zero(value: str, where: str = "true") -> str:
+
+def sum_or_zero(value: ColumnOrName, where: Column | None = None) -> Column:
     """Sum ``value`` over the rows that satisfy ``where``; 0 if there is nothing to sum."""
-    return f"coalesce(sum(IF({where}, {value}, NULL)), 0)"
+    return or_zero(F.sum(value if where is None else F.when(where, as_column(value))))
 
 
-def magnitude_band(value: str) -> str:
-    """A small integer that never falls as ``value`` rises; each band spans about 6%."""
-    scaled = f"signum({value}) * log1p(abs(double({value}))) * 16"
-    return f"floor(greatest(least({scaled}, 20000), -20000))"
+def at_least(value: ColumnOrName, lowest: float) -> Column:
+    """``value`` raised to ``lowest`` if it is below it or null."""
+    return F.greatest(value, F.lit(lowest))
+
 
+def clamp(value: ColumnOrName, lowest: float, highest: float) -> Column:
+    """``value`` as a double within bounds; null becomes the lower bound and NaN the upper."""
+    return F.least(at_least(value, float(lowest)), F.lit(float(highest)))
 
-def clamp(value: str, lowest: float, highest: float) -> str:
-    """``value`` kept within bounds; null becomes the lower bound and NaN the upper."""
-    return f"least(greatest(double({value}), {lowest}D), {highest}D)"
+
+def magnitude_band(value: ColumnOrName) -> Column:
+    """A small integer that never falls as ``value`` rises; each band spans about 6%."""
+    logarithm = clamp(F.signum(value) * F.log1p(F.abs(value)), -1000, 1000)
+    return F.floor(logarithm * _BANDS_PER_E_FOLD)

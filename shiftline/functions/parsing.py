@@ -4,39 +4,50 @@ Spark's own casts take too much (``1.5d`` as a double, a bare year as a timestam
 is guarded by the pattern of the forms that senders may use.
 """
 
+import math
+from datetime import timedelta
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from shiftline.functions.columns import ColumnOrName, as_column
 from shiftline.schemas import TIMESTAMP
 
+# The forms in which times and numbers may be written.
 _YEAR = r"(?!0000)\d{4}"
 _MONTH_FIRST = rf"(\d\d?)/(\d\d?)/({_YEAR}) ((?:0?[1-9]|1[0-2]):[0-5]\d:[0-5]\d) [AaPp][Mm]"
 _YEAR_FIRST = _YEAR + r"-\d\d-\d\d[ T](?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d{1,6})?"
-_INTEGER = r"[+-]?\d++"
+_INTEGER = r"[+-]?\d+"
 _DOUBLE = r"(?i)[+-]?(?:(?:\d++\.?\d*+|\.\d++)(?:e[+-]?\d++)?|nan|infinity)"
 
 
-def _has_form(text: str, form: str) -> str:
-    return rf"{text} RLIKE r'\A{form}\z'"
-
-
-def parse_month_first(text: str) -> str:
-    """Read exactly ``M/D/YYYY h:mm:ss AM`` or ``PM``, padded or not, in any case."""
-    on_the_dial = f"regexp_replace({text}, r'{_MONTH_FIRST}', '$3-$1-$2 $4')"
-    half_days = f"int(substr({text}, -2, 1) IN ('P', 'p')) - int(contains({text}, ' 12:'))"
-    return (
-        f"CASE WHEN {_has_form(text, _MONTH_FIRST)} "
-        f"THEN try_cast({on_the_dial} AS TIMESTAMP_NTZ) + INTERVAL 12 HOURS * ({half_days}) END"
-    )
-
-
-def parse(text: str, kind: str) -> str:
-    """Read ``text``, without its outer spaces, as a timestamp, int, bigint or double."""
-    bare = f"trim({text})"
-    cast = f"try_cast({bare} AS {kind})"
+def parse(text: ColumnOrName, kind: str) -> Column:
+    """Read ``text``, without its outer spaces, as a timestamp_ntz, int, bigint or double."""
+    bare = F.trim(text)
+    cast = bare.try_cast(kind)
     if kind == TIMESTAMP:
-        year_first = f"CASE WHEN {_has_form(bare, _YEAR_FIRST)} THEN {cast} END"
-        return f"IF(contains({text}, '/'), {parse_month_first(bare)}, {year_first})"
+        month_first = F.when(bare.contains("/"), parse_month_first(bare))
+        return month_first.when(_has_form(bare, _YEAR_FIRST), cast)
     if kind in ("int", "bigint"):
-        return f"CASE WHEN {_has_form(bare, _INTEGER)} THEN {cast} END"
+        return F.when(_has_form(bare, _INTEGER), cast)
     if kind == "double":
         # The one accepted form that the cast refuses is NaN with a sign.
-        return f"CASE WHEN {_has_form(bare, _DOUBLE)} THEN coalesce({cast}, double('NaN')) END"
+        return F.when(_has_form(bare, _DOUBLE), F.coalesce(cast, F.lit(math.nan)))
     raise ValueError(f"text cannot be read as {kind}")
+
+
+def parse_month_first(text: ColumnOrName) -> Column:
+    """Read exactly ``M/D/YYYY h:mm:ss AM`` or ``PM``, padded or not, in any case.
+
+    Spark's format-based readers either raise on a date like 30 February or apply the session's
+    time zone, so the text is rearranged for a plain cast and the half of the day is added after.
+    """
+    text = as_column(text)
+    on_the_dial = F.regexp_replace(text, _MONTH_FIRST, "$3-$1-$2 $4").try_cast(TIMESTAMP)
+    is_pm, is_twelve = F.substring(text, -2, 1).isin("P", "p"), text.contains(" 12:")
+    half_days = is_pm.cast("int") - is_twelve.cast("int")
+    return F.when(_has_form(text, _MONTH_FIRST), on_the_dial + half_days * timedelta(hours=12))
+
+
+def _has_form(text: Column, form: str) -> Column:
+    return text.rlike(rf"\A{form}\z")

@@ -1,20 +1,31 @@
-"""Half-open time ranges ``[lo, hi)``, each held as a pair of timestamp expressions."""
+"""Half-open time ranges ``[lo, hi)``, each held as a pair of timestamp columns."""
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from shiftline.functions.columns import ColumnOrName, as_column
 from shiftline.functions.times import day_number
 
-Range = tuple[str, str]
+Range = tuple[ColumnOrName, ColumnOrName]
 
 
-def overlaps(first: Range, second: Range) -> str:
+def overlaps(first: Range, second: Range) -> Column:
     """Whether two ranges share an instant; ranges that only touch do not."""
-    return f"({first[0]} < {second[1]} AND {second[0]} < {first[1]})"
+    first_lo, first_hi, second_lo, second_hi = map(as_column, (*first, *second))
+    return (first_lo < second_hi) & (second_lo < first_hi)
+
+
+def holds(bounds: Range, instant: ColumnOrName) -> Column:
+    """Whether ``instant`` lies within the range."""
+    lo, hi, instant = map(as_column, (*bounds, instant))
+    return (lo <= instant) & (instant < hi)
 
 
-def range_union(first: Range, second: Range) -> Range:
+def range_union(first: Range, second: Range) -> tuple[Column, Column]:
     """The bounds of the smallest range that covers both; a null range is ignored."""
-    return f"least({first[0]}, {second[0]})", f"greatest({first[1]}, {second[1]})"
+    return F.least(first[0], second[0]), F.greatest(first[1], second[1])
 
 
-def days_reached(bounds: Range) -> str:
+def days_reached(bounds: Range) -> Column:
     """The numbers of all days from that of the lower to that of the upper bound, as an array."""
-    return f"sequence({day_number(bounds[0])}, {day_number(bounds[1])})"
+    return F.sequence(day_number(bounds[0]), day_number(bounds[1]))

@@ -2,57 +2,68 @@
 
 from datetime import date, datetime, timedelta
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from shiftline.functions.columns import ColumnOrName, as_column
+from shiftline.schemas import TIMESTAMP
+
+TICK = timedelta(microseconds=1)
+MINUTE = timedelta(minutes=1)
 HOUR = timedelta(hours=1)
+DAY = timedelta(days=1)
+WEEK = timedelta(weeks=1)
 
-# A Monday midnight before every real date, so that cell numbers are never negative.
-_ORIGIN = "TIMESTAMP_NTZ '0001-01-01 00:00:00'"
+# A Monday midnight before every real date: cells line up with weeks and are never negative.
+_GRID_ORIGIN = datetime(1, 1, 1)
 
 
-def timestamp(moment: date | datetime) -> str:
-    """A zoneless timestamp literal."""
-    return f"TIMESTAMP_NTZ '{moment.isoformat()}'"
+def timestamp(moment: date | datetime) -> Column:
+    """A zoneless timestamp literal; ``lit`` would attach the local time zone."""
+    return F.expr(f"TIMESTAMP_NTZ '{moment.isoformat()}'")
 
 
-def interval(length: timedelta) -> str:
-    """An interval literal."""
-    return f"INTERVAL {length // timedelta(microseconds=1)} MICROSECONDS"
+def monday(moment: ColumnOrName) -> Column:
+    """The date on which the week of ``moment`` begins."""
+    return F.trunc(moment, "week")
 
 
-def week_start(moment: str) -> str:
+def week_start(moment: ColumnOrName) -> Column:
     """Monday 00:00 of the week that holds ``moment``."""
-    return f"CAST(trunc({moment}, 'week') AS TIMESTAMP_NTZ)"
+    return monday(moment).cast(TIMESTAMP)
 
 
-def iso_year(moment: str) -> str:
-    """The year to which the ISO week of ``moment`` belongs."""
-    return f"extract(YEAROFWEEK FROM date({moment}))"
+def iso_year(moment: ColumnOrName) -> Column:
+    """The year to which the ISO week of ``moment`` belongs: that of its Thursday."""
+    return F.year(F.date_add(monday(moment), 3))
 
 
-def iso_week(moment: str) -> str:
+def iso_week(moment: ColumnOrName) -> Column:
     """The ISO week number, from 1 to 53."""
-    return f"weekofyear({moment})"
+    return F.weekofyear(moment)
 
 
-def day_number(moment: str) -> str:
+def day_number(moment: ColumnOrName) -> Column:
     """Days since 1970-01-01."""
-    return f"unix_date(date({moment}))"
+    return F.unix_date(F.to_date(moment))
 
 
-def time_cell(moment: str, width: timedelta) -> str:
+def time_cell(moment: ColumnOrName, width: timedelta) -> Column:
     """The number of the cell that holds ``moment``, on a grid of ``width`` (whole seconds)."""
-    return f"(CAST(({moment}) - {_ORIGIN} AS BIGINT) DIV {int(width.total_seconds())})"
+    seconds = (as_column(moment) - timestamp(_GRID_ORIGIN)).cast("bigint")
+    return F.floor(seconds / width.total_seconds())
 
 
-def cell_start(cell: str, width: timedelta) -> str:
+def cell_start(cell: ColumnOrName, width: timedelta) -> Column:
     """The instant at which a cell of :func:`time_cell` begins."""
-    return f"({_ORIGIN} + {interval(width)} * ({cell}))"
+    return timestamp(_GRID_ORIGIN) + as_column(cell) * width
 
 
-def seconds_between(start: str, end: str) -> str:
+def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     """Seconds from ``start`` to ``end`` as a double, fractions included."""
-    return f"double(CAST(({end}) - ({start}) AS DECIMAL(18, 6)))"
+    return (as_column(end) - as_column(start)).cast("decimal(18, 6)").cast("double")
 
 
-def hours_between(start: str, end: str) -> str:
+def hours_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     """Hours from ``start`` to ``end`` as a double."""
-    return f"({seconds_between(start, end)} / 3600)"
+    return seconds_between(start, end) / HOUR.total_seconds()

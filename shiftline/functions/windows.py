@@ -1,17 +1,22 @@
-"""Window clauses."""
+"""Window specifications that several operators share."""
 
 from collections.abc import Sequence
 
-BEFORE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+from pyspark.sql import Window, WindowSpec
 
+from shiftline.functions.columns import ColumnOrName
 
-def over(keys: Sequence[str], order: Sequence[str] = (), frame: str = "") -> str:
-    """The ``OVER`` clause of a window per ``keys``, sorted by ``order``."""
-    partition = f"PARTITION BY {', '.join(keys)}" if keys else ""
-    sort = f"ORDER BY {', '.join(order)}" if order else ""
-    return f"OVER ({partition} {sort} {frame})"
 
+def in_order(keys: Sequence[ColumnOrName], order: Sequence[ColumnOrName]) -> WindowSpec:
+    """The rows of a key in ``order``; aggregates run up to the current row and its ties."""
+    return Window.partitionBy(*keys).orderBy(*order)
 
-def trailing(steps: int) -> str:
-    """The frame of the current value of an integer sort key and the ``steps - 1`` before it."""
-    return f"RANGE BETWEEN {steps - 1} PRECEDING AND CURRENT ROW"
+
+def rows_before(keys: Sequence[ColumnOrName], order: Sequence[ColumnOrName]) -> WindowSpec:
+    """The rows of a key that come before the current one in ``order``."""
+    return in_order(keys, order).rowsBetween(Window.unboundedPreceding, -1)
+
+
+def trailing(keys: Sequence[ColumnOrName], step: ColumnOrName, n_steps: int) -> WindowSpec:
+    """The rows of a key at the current integer ``step`` and the ``n_steps - 1`` before it."""
+    return in_order(keys, [step]).rangeBetween(1 - n_steps, Window.currentRow)

@@ -5,10 +5,12 @@ equi-join. At four keys per word, about one absent key in two hundred is reporte
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from shiftline.frames import aggregate, derive
+from shiftline.functions.columns import is_true
 
 KEYS_PER_WORD = 4
 BITS_PER_KEY = 6
@@ -19,21 +21,32 @@ def words_for(n_keys: int) -> int:
     return n_keys // KEYS_PER_WORD + 1
 
 
-def _addressed(rows: DataFrame, keys: Sequence[str], n_words: int) -> DataFrame:
-    hashed = derive(rows, _hash=f"xxhash64({', '.join(keys)})")
-    bits = (f"shiftleft(1L, int((xxhash64(_hash) >> {6 * i}) & 63))" for i in range(BITS_PER_KEY))
-    return derive(hashed, word_no=f"pmod(_hash, {n_words}L)", _mask=" | ".join(bits)).drop("_hash")
-
-
 def build_filter(rows: DataFrame, keys: Sequence[str], n_words: int) -> DataFrame:
     """The words (word_no, bits) of a filter that holds the ``keys`` of all ``rows``."""
-    return aggregate(_addressed(rows, keys, n_words), ["word_no"], bits="bit_or(_mask)")
+    return _addressed(rows, keys, n_words).groupBy("word_no").agg(F.bit_or("_mask").alias("bits"))
 
 
 def probe_filter(
     rows: DataFrame, words: DataFrame, keys: Sequence[str], n_words: int, name: str
 ) -> DataFrame:
     """Add the flag ``name``: false if the filter surely does not hold the row's ``keys``."""
-    probed = _addressed(rows, keys, n_words).join(words, "word_no", "left")
-    flagged = derive(probed, **{name: "(coalesce(bits, 0L) & _mask) = _mask"})
-    return flagged.drop("word_no", "bits", "_mask")
+    return (
+        _addressed(rows, keys, n_words)
+        .join(words, "word_no", "left")
+        .withColumn(name, is_true(F.expr("(bits & _mask) = _mask")))
+        .drop("word_no", "bits", "_mask")
+    )
+
+
+def _addressed(rows: DataFrame, keys: Sequence[str], n_words: int) -> DataFrame:
+    """Add the number of each key's word and the mask of its bits within that word."""
+    one = F.lit(1).cast("bigint")
+    # A shift uses only the low six bits of its distance, which pick one of the 64 places.
+    places = (F.hash("_hash", F.lit(bit)) for bit in range(BITS_PER_KEY))
+    bits = (F.call_function("shiftleft", one, place) for place in places)
+    mask = reduce(lambda left, right: left.bitwiseOR(right), bits)
+    return (
+        rows.withColumn("_hash", F.xxhash64(*keys))
+        .withColumns({"word_no": F.pmod("_hash", F.lit(n_words)), "_mask": mask})
+        .drop("_hash")
+    )

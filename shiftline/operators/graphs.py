@@ -5,44 +5,42 @@ most. Neighbours are only ever aggregated, never collected, so hubs do no harm.
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from shiftline.frames import aggregate, derive, project, scalars, union_all
-from shiftline.functions.windows import BEFORE, over
-from shiftline.operators.ranking import top_k
+from shiftline.operators.stacking import union_all
 from shiftline.sources.scratch import materialize
 
 STEPS_PER_PASS = 8
-FOLLOWERS_PER_PASS = 1000
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """(node, component) for the nodes of undirected ``edges`` (a, b) that link two of them.
+    """(node, component) for the nodes that undirected ``edges`` (a, b) link to another node.
 
-    A component is named after its least node. Each node points to its least neighbour; a pass
-    lets it skip to that one's pointer and moves its other edges up to the pointers, until only
+    A component is named after its least node. Each node's parent is its least neighbour. A pass
+    lets the node skip to its grandparent and moves its other edges up to the parents, until only
     stars remain. Chains shrink by a constant factor per pass.
     """
-    links = project(edges.where("a != b"), node="greatest(a, b)", lower="least(a, b)")
-    links = materialize(links.distinct())
+    downward = edges.where("a != b").selectExpr("greatest(a, b) AS node", "least(a, b) AS lower")
+    links = materialize(downward.distinct())
     while True:
-        pointers = materialize(aggregate(links, ["node"], parent="min(lower)"))
-        onward = project(pointers, lower="node", beyond="parent")
-        seen = derive(
-            links.join(pointers, "node").join(onward, "lower", "left"),
-            beyond="coalesce(beyond, lower)",
-        )
-        moved = project(
-            seen,
-            node="IF(lower = parent, node, greatest(parent, beyond))",
-            lower="least(parent, beyond)",
-            settled="lower = parent AND lower = beyond",
-        )
+        parents = materialize(links.groupBy("node").agg(F.min("lower").alias("parent")))
         links = materialize(
-            aggregate(moved.where("node != lower"), ["node", "lower"], settled="any(settled)")
+            links.join(parents, "node")
+            .join(parents.toDF("lower", "beyond"), "lower", "left")
+            .withColumn("beyond", F.coalesce("beyond", "lower"))
+            .selectExpr(
+                "IF(lower = parent, node, greatest(parent, beyond)) AS node",
+                "least(parent, beyond) AS lower",
+                "lower = parent AND lower = beyond AS at_root",
+            )
+            .where("node != lower")
+            .groupBy("node", "lower")
+            .agg(F.bool_or("at_root").alias("at_root"))
         )
-        if links.where("NOT settled").isEmpty():
-            members = project(links, "node", component="lower")
-            return members.union(project(members, "component", "component").distinct())
+        if links.where("NOT at_root").isEmpty():
+            members = links.selectExpr("node", "lower AS component")
+            roots = members.selectExpr("component AS node", "component").distinct()
+            return members.union(roots)
 
 
 def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
@@ -50,117 +48,66 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10)
 
     The walk jumps to any node with probability ``1 - damping``, and always from a dead end.
     Jumps are uniform, so the scores are proportional to the expected visits of walks that start
-    at every node and stop instead of jumping. Those are iterated until no node's visits change
-    by more than the fraction ``tolerance`` in a step.
+    at every node and stop instead of jumping. Those need no global sum per step. They are
+    iterated until no node's visits change by more than the fraction ``tolerance`` in a step.
     """
-    ends = project(edges, "stack(2, src, weight, dst, 0L) AS (src, weight)")
-    nodes = materialize(aggregate(ends, ["src"], outflow="sum(weight)"))
-    moves = project(edges.join(nodes, "src"), "src", "dst", share=f"{damping}D * weight / outflow")
-    stays = project(nodes, "src", dst="src", share="0D", stops=f"IF(outflow > 0, {1 - damping}D, 1)")
-    links = materialize(union_all([moves, stays]))
-
-    state, scale = project(nodes, "src", visits="1D"), 1 / (1 - damping)
+    ends = edges.selectExpr("stack(2, src, weight, dst, 0L) AS (src, weight)")
+    nodes = materialize(ends.groupBy("src").agg(F.sum("weight").alias("outflow")))
+    share = F.col("weight") / F.col("outflow") * damping
+    stop_chance = F.when(F.col("outflow") > 0, 1 - damping).otherwise(1.0)
+    # A loop without a share keeps each node in the result and carries its own figures along.
+    links = materialize(
+        union_all(
+            edges.join(nodes, "src").select("src", "dst", share.alias("share")),
+            nodes.select("src", F.col("src").alias("dst"), stop_chance.alias("stop_chance")),
+        )
+    )
+    arrival = F.col("dst").alias("src")
+    step = [
+        F.expr("1 + coalesce(sum(share * visits), 0) AS visits"),
+        F.expr("max(visits) FILTER (WHERE share IS NULL) AS previous"),
+        F.expr("max(stop_chance) AS stops"),
+    ]
+
+    state, scale = nodes.withColumn("visits", F.lit(1.0)), 1 / (1 - damping)
     while True:
-        state = project(state, "src", visits=f"visits * {scale}D")
+        state = state.withColumn("visits", F.col("visits") * scale)
         for _ in range(STEPS_PER_PASS):
-            state = aggregate(
-                links.join(state.select("src", "visits"), "src"),
-                ["dst AS src"],
-                previous="max(IF(stops IS NULL, NULL, visits))",
-                stops="max(stops)",
-                visits="1 + sum(share * visits)",
-            )
+            state = links.join(state, "src").groupBy(arrival).agg(*step)
         state = materialize(state)
         # At the solution as many walks stop as start; restoring that balance saves many steps.
-        change, total, scale = scalars(
-            state,
-            change="max(abs(visits - previous) / visits)",
-            total="sum(visits)",
-            scale="count(*) / sum(visits * stops)",
-        )
+        change, total, scale = state.selectExpr(
+            "max(abs(visits - previous) / visits)", "sum(visits)", "count(*) / sum(visits * stops)"
+        ).first()
         if change is None or change <= tolerance:
-            return project(state, node="src", score=f"visits / {total or 1.0}D")
+            return state.select("src", F.col("visits") / total).toDF("node", "score")
 
 
 def shortest_paths(edges: DataFrame) -> DataFrame:
     """(src, dst, cost, hops) of the cheapest route, and of those the shortest, for each pair.
 
-    ``edges`` (src, dst, cost) has one row per ordered pair and positive costs. Each pass joins
-    the best routes to each other, which doubles the number of edges that a route may have.
+    ``edges`` (src, dst, cost) has one row per ordered pair and positive whole costs. Each pass
+    joins the best routes to each other, which doubles the number of edges that a route may have.
     """
-    routes = materialize(project(edges, "src", "dst", cost="bigint(cost)", hops="1"))
-    reach = 1
-    while (scalars(routes, most="max(hops)").most or 0) >= reach:
-        first = project(routes, "src", via="dst", cost_in="cost", hops_in="hops")
-        chained = derive(
-            first.join(routes.withColumnRenamed("src", "via"), "via").where("src != dst"),
-            cost="cost_in + cost",
-            hops="hops_in + hops",
+    routes = materialize(edges.selectExpr("src", "dst", "bigint(cost) AS cost", "1 AS hops"))
+    hop_limit = 1
+    while routes.agg(F.max("hops")).first()[0] == hop_limit:
+        hop_limit *= 2
+        chained = (
+            routes.toDF("src", "via", "cost_in", "hops_in")
+            .join(routes.withColumnRenamed("src", "via"), "via")
+            .where("src != dst")
+            .selectExpr("src", "dst", "cost_in + cost AS cost", "hops_in + hops AS hops")
         )
-        reach *= 2
-        # Cost and hops share one number, so that a plain minimum settles both.
-        best = f"min(cost * {reach + 1} + hops)"
+        # Cost and hops share one number, so that a plain minimum settles both without a sort.
+        hop_bits = hop_limit.bit_length()
+        best = F.min(F.shiftleft("cost", hop_bits) + F.col("hops"))
         routes = materialize(
-            aggregate(
-                union_all([routes, chained]),
-                ["src", "dst"],
-                cost=f"{best} DIV {reach + 1}",
-                hops=f"int({best} % {reach + 1})",
+            routes.union(chained)
+            .groupBy("src", "dst")
+            .agg(
+                F.shiftright(best, hop_bits).alias("cost"),
+                (best % (1 << hop_bits)).cast("int").alias("hops"),
             )
         )
     return routes
-
-
-def modular_clusters(edges: DataFrame) -> DataFrame:
-    """(node, degree, cluster): connected clusters of high modularity, named by their least node.
-
-    ``edges`` (a, b, weight) is undirected, with whole weights and no loops. Clusters merge until
-    no merger would raise the modularity. The result depends on nothing but the edges.
-    """
-    both_ways = project(edges, "stack(2, a, b, b, a) AS (cluster, other)", "weight")
-    links = materialize(aggregate(both_ways, ["cluster", "other"], weight="sum(weight)"))
-    total = scalars(links, total="sum(weight)").total or 1
-    sizes = materialize(aggregate(links, ["cluster"], size="sum(weight)"))
-    members = project(sizes, "cluster", node="cluster", degree="size")
-    while not (mergers := _mergers(links, sizes, total)).isEmpty():
-        members = materialize(_renamed(members, mergers, "cluster"))
-        sizes = aggregate(members, ["cluster"], size="sum(degree)")
-        relinked = _renamed(_renamed(links, mergers, "cluster"), mergers, "other")
-        links = materialize(
-            aggregate(relinked.where("cluster != other"), ["cluster", "other"], weight="sum(weight)")
-        )
-    names = materialize(aggregate(members, ["cluster AS joiner"], host="min(node)"))
-    return _renamed(members, names, "cluster").select("node", "degree", "cluster")
-
-
-def _renamed(rows: DataFrame, mergers: DataFrame, column: str) -> DataFrame:
-    joined = rows.join(mergers.withColumnRenamed("joiner", column), column, "left")
-    return derive(joined, **{column: f"coalesce(host, {column})"}).drop("host")
-
-
-def _mergers(links: DataFrame, sizes: DataFrame, total: int) -> DataFrame:
-    """(joiner, host) of mergers that are sure to raise the modularity when made together.
-
-    Clusters that gain most from each other form a pair. Others that gain most from one of the
-    two follow, closest first, as long as that one link outweighs the size of all before them.
-    """
-    sized = links.join(sizes, "cluster").join(project(sizes, other="cluster", size2="size"), "other")
-    gains = derive(sized, gain=f"weight - double(size) * size2 / {total}").where("gain > 0")
-    best = aggregate(gains, ["cluster"], pick="min(struct(-gain, other, weight, size, size2))")
-    wishes = materialize(
-        project(best, "cluster", "pick.other", "pick.weight", "pick.size", "pick.size2")
-    )
-    mirrored = wishes.withColumnsRenamed({"cluster": "back_to", "other": "back_from"})
-    mutual = wishes.join(
-        project(mirrored, cluster="back_from", other="back_to"), ["cluster", "other"], "left_semi"
-    )
-    pairs = project(
-        mutual, "other", mate="cluster", host="least(cluster, other)", pair_size="size + size2"
-    )
-    queue = ["cluster = mate DESC", "weight / size DESC", "cluster"]
-    ahead = f"sum(IF(cluster = mate, 0, size)) {over(['host'], queue, BEFORE)}"
-    asking = derive(
-        top_k(wishes.join(pairs, "other"), ["host"], queue, FOLLOWERS_PER_PASS),
-        admitted=f"cluster = mate OR weight > double(size) * (pair_size + {ahead}) / {total}",
-    )
-    return materialize(project(asking.where("admitted"), "host", joiner="cluster"))

@@ -3,14 +3,14 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from shiftline.frames import scalars
 from shiftline.functions.times import timestamp
 
 
 def high_water_mark(rows: DataFrame, column: str) -> datetime | None:
     """The greatest timestamp in ``column``; none if there are no rows."""
-    return scalars(rows, mark=f"max({column})").mark
+    return rows.agg(F.max(column)).first()[0]
 
 
 def incremental_filter(
@@ -18,7 +18,7 @@ def incremental_filter(
 ) -> DataFrame:
     """The rows with ``after < column <= up_to``; a bound that is none does not apply."""
     if after is not None:
-        rows = rows.where(f"{column} > {timestamp(after)}")
+        rows = rows.where(F.col(column) > timestamp(after))
     if up_to is not None:
-        rows = rows.where(f"{column} <= {timestamp(up_to)}")
+        rows = rows.where(F.col(column) <= timestamp(up_to))
     return rows

@@ -1,4 +1,4 @@
-"""Fuse and join half-open time ranges, held in the columns ``lo`` and ``hi``.
+"""Fuse half-open time ranges, held in the columns ``lo`` and ``hi``, into islands.
 
 Fusing needs each key's ranges in time order, and one key may own a third of all rows. So ranges
 that are bound to end up together are first *packed* by an ordinary aggregation, which combines
@@ -8,14 +8,16 @@ calendar (24 rows a day for ranges of an hour or more), however many rows the ke
 
 from collections.abc import Mapping, Sequence
 from datetime import datetime, timedelta
+from functools import cache
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shiftline.frames import aggregate, derive, union_all
-from shiftline.functions.ranges import Range, days_reached, overlaps
-from shiftline.functions.times import cell_start, day_number, interval, time_cell, timestamp
-from shiftline.functions.windows import BEFORE, over
+from shiftline.functions.columns import as_column
+from shiftline.functions.ranges import Range, overlaps
+from shiftline.functions.times import cell_start, time_cell, timestamp
+from shiftline.functions.windows import in_order, rows_before
+from shiftline.operators.stacking import union_all
 from shiftline.sources.scratch import materialize
 
 # Column name -> the aggregate that combines its values: "sum", "min" or "max".
@@ -23,28 +25,35 @@ Measures = Mapping[str, str]
 
 BOUNDS = ("lo", "hi")
 
+_AGGREGATES = {"sum": F.sum, "min": F.min, "max": F.max}
 _ANCHOR_GRIDS = (timedelta(minutes=15), timedelta(minutes=1), timedelta(seconds=1))
+_FIRST_MARGIN = timedelta(days=2)
+_MARGIN_GROWTH = 64
 
 
-def combined(measures: Measures) -> dict[str, str]:
+def totals(measures: Measures) -> list[Column]:
+    """The aggregates of ``measures``, each under the name of its column."""
+    return [_total(name, function) for name, function in measures.items()]
+
+
+@cache
+def _total(name: str, function: str) -> Column:
+    return _AGGREGATES[function](name).alias(name)
+
+
+def combined(measures: Measures) -> list[Column]:
     """The aggregates that turn several ranges with ``measures`` into one."""
-    return {"lo": "min(lo)", "hi": "max(hi)"} | {
-        name: f"{function}({name})" for name, function in measures.items()
-    }
+    return totals({"lo": "min", "hi": "max", **measures})
 
 
-def anchor(bounds: Range) -> str:
-    """The expression for an instant within or at the edge of a range, as coarse as possible.
+def anchor(bounds: Range) -> Column:
+    """An instant within or at the edge of a range, on as coarse a grid as possible.
 
     Ranges with the same anchor overlap or touch. Only those under a second lie off the grid.
     """
-    lo, hi = bounds
-    branches = " ".join(
-        f"WHEN {time_cell(lo, grid)} < {time_cell(hi, grid)} "
-        f"THEN {cell_start(time_cell(lo, grid) + ' + 1', grid)}"
-        for grid in _ANCHOR_GRIDS
-    )
-    return f"CASE {branches} ELSE {lo} END"
+    lo, hi = map(as_column, bounds)
+    next_ticks = (cell_start(time_cell(lo, grid) + 1, grid) for grid in _ANCHOR_GRIDS)
+    return F.coalesce(*(F.when(tick <= hi, tick) for tick in next_ticks), lo)
 
 
 def pack_ranges(
@@ -55,20 +64,30 @@ def pack_ranges(
     If no range is shorter than ``min_length``, all that start in one cell of that width do.
     """
     cell = time_cell("lo", min_length) if min_length else anchor(BOUNDS)
-    return aggregate(ranges, [*keys, f"{cell} AS _cell"], **combined(measures)).drop("_cell")
+    return ranges.groupBy(*keys, cell.alias("_cell")).agg(*combined(measures)).drop("_cell")
 
 
-def label_islands(packed: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add ``island_lo``, where the chain of overlapping or touching ranges around a row begins."""
-    reach = f"max(hi) {over(keys, ['lo'], BEFORE)}"
-    opened = derive(packed, island_lo=f"IF(lo <= {reach}, NULL, lo)")
-    return derive(opened, island_lo=f"max(island_lo) {over(keys, ['lo'])}")
+def label_islands(
+    ranges: DataFrame, keys: Sequence[str], order: Sequence[str] = ("lo",)
+) -> DataFrame:
+    """Add ``island_lo``, where the chain of overlapping or touching ranges around a row begins.
+
+    This sorts each key in one task, so ``ranges`` must be packed or the keys otherwise small.
+    ``lo`` must never fall along ``order``.
+    """
+    reach = F.max("hi").over(rows_before(keys, order))
+    opens_island = F.expr("IF(lo <= _reach, NULL, lo)")
+    return (
+        ranges.withColumn("_reach", reach)
+        .withColumn("island_lo", F.max(opens_island).over(in_order(keys, order)))
+        .drop("_reach")
+    )
 
 
 def fuse_packed(packed: DataFrame, keys: Sequence[str], measures: Measures) -> DataFrame:
     """Fuse ranges that are packed already, or that come from an earlier fusing, into islands."""
     labelled = label_islands(packed, keys)
-    return aggregate(labelled, [*keys, "island_lo"], **combined(measures)).drop("island_lo")
+    return labelled.groupBy(*keys, "island_lo").agg(*combined(measures)).drop("island_lo")
 
 
 def interval_islands(
@@ -90,68 +109,20 @@ def islands_reaching(
     Only ranges near that period are fused. The margin then widens for just those keys whose
     chains run out of it.
     """
+    lo, hi = map(F.col, BOUNDS)
     period = (timestamp(start), timestamp(end))
-    margin, complete = timedelta(days=2), []
+    margin, complete = _FIRST_MARGIN, []
     while True:
-        first, last = f"{period[0]} - {interval(margin)}", f"{period[1]} + {interval(margin)}"
-        near = ranges.where(f"hi >= {first} AND lo <= {last}")
-        islands = interval_islands(near, keys, {}, min_length).where(overlaps(BOUNDS, period))
-        islands = materialize(derive(islands, _cut=f"any(lo < {first} OR hi > {last}) {over(keys)}"))
-        complete.append(islands.where("NOT _cut").drop("_cut"))
-        cut = islands.where("_cut")
-        if cut.isEmpty():
-            return union_all(complete)
-        ranges, margin = ranges.join(cut, list(keys), "left_semi"), margin * 64
-
-
-def _by_day(ranges: DataFrame, keys: Sequence[str], bounds: Range) -> DataFrame:
-    """One copy of each range per day it reaches, with join columns that clash with nothing."""
-    renamed = ranges.withColumnsRenamed({key: f"_other_{key}" for key in keys})
-    return derive(renamed, _other_day=f"explode({days_reached(bounds)})")
-
-
-def _join_by_day(
-    rows: DataFrame, days: DataFrame, keys: Sequence[str], day: str, condition: str, how: str
-) -> DataFrame:
-    equal = [*(f"{key} = _other_{key}" for key in keys), f"{day} = _other_day"]
-    joined = rows.join(days, F.expr(" AND ".join([*equal, condition])), how)
-    return joined.drop("_other_day", *(f"_other_{key}" for key in keys))
-
-
-def containment_join(
-    rows: DataFrame, islands: DataFrame, keys: Sequence[str], instant: str, how: str = "inner"
-) -> DataFrame:
-    """Join each row to the island of its key that holds its ``instant``.
-
-    The day is part of the join key. That spreads a heavy key, and a row is compared only with
-    the islands of its own day.
-    """
-    inside = f"lo <= {instant} AND {instant} < hi"
-    days = _by_day(islands, keys, BOUNDS)
-    return _join_by_day(rows, days, keys, day_number(instant), inside, how)
-
-
-def overlap_join(
-    islands: DataFrame, others: DataFrame, keys: Sequence[str], bounds: Range, how: str = "inner"
-) -> DataFrame:
-    """Pair each island with the rows of ``others`` of its key whose ``bounds`` overlap it.
-
-    Both sides are joined day by day, and a pair counts only on the day its overlap begins.
-    With ``how="left"``, an island without a partner comes once, with nulls.
-    """
-    if how not in ("inner", "left"):
-        raise ValueError(f"an overlap join is 'inner' or 'left', not {how!r}")
-    begins = day_number(f"greatest(lo, {bounds[0]})")
-    pairs = _join_by_day(
-        derive(islands, _day=f"explode({days_reached(BOUNDS)})"),
-        _by_day(others, keys, bounds),
-        keys,
-        "_day",
-        f"{overlaps(BOUNDS, bounds)} AND _day = {begins}",
-        how,
-    )
-    if how == "left":
-        pairs = derive(pairs, _partners=f"count({bounds[0]}) {over([*keys, 'lo'])}").where(
-            f"{bounds[0]} IS NOT NULL OR (_partners = 0 AND _day = {day_number('lo')})"
+        first, last = period[0] - margin, period[1] + margin
+        runs_out = F.bool_or((lo < first) | (hi > last)).over(Window.partitionBy(*keys))
+        islands = materialize(
+            interval_islands(ranges.where((hi >= first) & (lo <= last)), keys, {}, min_length)
+            .where(overlaps(BOUNDS, period))
+            .withColumn("_runs_out", runs_out)
         )
-    return pairs.drop("_day", "_partners")
+        complete.append(islands.where("NOT _runs_out").drop("_runs_out"))
+        unfinished = islands.where("_runs_out")
+        if unfinished.isEmpty():
+            return union_all(*complete)
+        ranges = ranges.join(unfinished, list(keys), "left_semi")
+        margin *= _MARGIN_GROWTH

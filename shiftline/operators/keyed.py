@@ -3,19 +3,20 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from shiftline.frames import aggregate, derive
+from shiftline.functions.columns import ColumnOrName
 from shiftline.operators.ranking import top_k
 from shiftline.sources.scratch import materialize
 
 
-def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """The first row of each key in ``order``; each task passes on one row per key."""
+def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
+    """The first row of each key in ``order``; no task passes on more than one row per key."""
     return top_k(rows, keys, order, 1).drop("row_num")
 
 
 def insert_ignore(
-    rows: DataFrame, target: DataFrame, keys: Sequence[str], order: Sequence[str]
+    rows: DataFrame, target: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]
 ) -> DataFrame:
     """The rows that an insert adds if it skips keys held by ``target`` or by an earlier row."""
     return first_per_key(rows, keys, order).join(target.select(*keys), list(keys), "left_anti")
@@ -23,7 +24,8 @@ def insert_ignore(
 
 def merge_upsert(target: DataFrame, updates: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``target`` with the rows of ``updates`` (one per key) in place of or besides its own."""
-    return target.join(updates.select(*keys), list(keys), "left_anti").unionByName(updates)
+    untouched = target.join(updates.select(*keys), list(keys), "left_anti")
+    return untouched.unionByName(updates.selectExpr(*target.columns))
 
 
 def possibly_repeated(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -31,7 +33,6 @@ def possibly_repeated(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     Counting 8-byte fingerprints first spares an exact search from shuffling every wide row.
     """
-    marked = derive(rows, _fingerprint=f"xxhash64({', '.join(keys)})")
-    counts = aggregate(marked, ["_fingerprint"], n="count(*)")
-    repeats = materialize(counts.where("n > 1").drop("n"))
+    marked = rows.withColumn("_fingerprint", F.xxhash64(*keys))
+    repeats = materialize(marked.groupBy("_fingerprint").count().where("count > 1").drop("count"))
     return marked.join(repeats, "_fingerprint", "left_semi").drop("_fingerprint")

@@ -1,124 +1,134 @@
 """Work along the rows of a key in order, without handing the whole key to one task.
 
 Rows carry a ``slice`` number that never falls along the order. Each slice is processed on its
-own, and a summary of one row per slice carries state from slice to slice.
+own, and a summary of one row per slice carries what later slices need to know.
 """
 
-from collections.abc import Mapping, Sequence
-from itertools import accumulate
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from shiftline.frames import aggregate, derive, project, scalars
-from shiftline.functions.times import HOUR, time_cell
-from shiftline.functions.windows import BEFORE, over
+from shiftline.functions.columns import named
+from shiftline.functions.numbers import or_zero
+from shiftline.functions.times import day_number
+from shiftline.functions.windows import in_order, rows_before
 from shiftline.sources.scratch import materialize
 
-MAX_SLICE_ROWS = 2_000_000
+MAX_SLICE_ROWS = 500_000
 
-_SIZE_COUNTERS = 1 << 16
-_PARTS_PER_HOUR = 1 << 24
+_SLICES_PER_DAY = 1 << 24
 
 
-def slice_by_hour(
+def slice_by_day(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], max_rows: int = MAX_SLICE_ROWS
 ) -> DataFrame:
-    """Add ``slice``: the clock hour of the timestamp that leads ``order``, or a part of it.
+    """Add ``slice``: the day of the timestamp that leads ``order``, or a part of that day.
 
-    If a single hour of one key may exceed ``max_rows``, the rows are also cut by ranges of
-    their full sort key, which divides even rows that share an instant.
+    The days on which a key has more than ``max_rows`` rows are cut further, by ranges of the
+    full sort key. That divides even rows that share an instant.
     """
-    hour = time_cell(order[0], HOUR)
-    counter = f"pmod(xxhash64({', '.join(keys)}, {hour}), {_SIZE_COUNTERS})"
-    sizes = scalars(aggregate(rows, [counter], n="count(*)"), largest="max(n)", total="sum(n)")
-    if not sizes.total or sizes.largest - sizes.total / _SIZE_COUNTERS <= max_rows:
-        return derive(rows, slice=hour)
-    ranged = rows.repartitionByRange(sizes.total // max_rows + 2, *keys, *order)
-    return materialize(derive(ranged, slice=f"{hour} * {_PARTS_PER_HOUR} + spark_partition_id()"))
-
-
-def preceding(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    running: Mapping[str, tuple[str, str]],
-    overall: Mapping[str, str] | None = None,
+    days = rows.withColumn("slice", day_number(order[0]).cast("bigint") * _SLICES_PER_DAY)
+    marked = days.withColumn("_key_day", F.xxhash64(*keys, "slice"))
+    crowded = marked.groupBy("_key_day").count().where(F.col("count") > max_rows)
+    n_crowded = crowded.agg(F.sum("count")).first()[0]
+    if not n_crowded:
+        return days
+    crowded = materialize(crowded)
+    parts = (
+        marked.join(crowded, "_key_day", "left_semi")
+        .repartitionByRange(2 * n_crowded // max_rows, *keys, *order)
+        .withColumn("slice", F.col("slice") + F.spark_partition_id())
+    )
+    others = marked.join(crowded, "_key_day", "left_anti")
+    return others.unionByName(materialize(parts)).drop("_key_day")
+
+
+def running_sums(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str]
 ) -> DataFrame:
-    """Add running aggregates over all earlier rows of the same key.
+    """Sum ``columns`` of sliced rows along each key.
 
-    ``running`` maps a new column to ``("sum" or "max", expression)``. The first row of a key
-    gets 0 for a sum and null for a maximum. ``overall`` maps further new columns to one of
-    those, taken over all rows of the key.
+    Adds ``<column>_before``, the sum over the key's earlier rows, and ``<column>_total``.
     """
-    summaries = aggregate(
-        rows, [*keys, "slice"], **{name: f"{fn}({value})" for name, (fn, value) in running.items()}
-    )
-    across = over(keys, ["slice"], BEFORE)
-    carried = project(
-        summaries,
-        *keys,
-        "slice",
-        **{name: f"{fn}({name}) {across}" for name, (fn, _) in running.items()},
-        **{name: f"{running[of][0]}({of}) {over(keys)}" for name, of in (overall or {}).items()},
+    slice_key = [*keys, "slice"]
+    earlier_slices, whole_key = rows_before(keys, ["slice"]), Window.partitionBy(*keys)
+    earlier_rows = rows_before(slice_key, order)
+    sums = {name: F.sum(name) for name in columns}
+    carried, completed = {}, {}
+    for name, total in sums.items():
+        before = f"{name}_before"
+        carried[before] = or_zero(total.over(earlier_slices))
+        carried[f"{name}_total"] = total.over(whole_key)
+        completed[before] = F.col(before) + or_zero(total.over(earlier_rows))
+    slices = rows.groupBy(*slice_key).agg(*named(sums)).select(*slice_key, *named(carried))
+    return rows.join(slices, slice_key).withColumns(completed)
+
+
+def running_max(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], column: str
+) -> DataFrame:
+    """Add ``<column>_before``: the greatest value among a key's earlier sliced rows, if any."""
+    slice_key, before, greatest = [*keys, "slice"], f"{column}_before", F.max(column)
+    slices = (
+        rows.groupBy(*slice_key)
+        .agg(greatest.alias(column))
+        .select(*slice_key, greatest.over(rows_before(keys, ["slice"])).alias(before))
     )
-    within = over([*keys, "slice"], order, BEFORE)
-    merge = {"sum": "coalesce({}, 0) + coalesce({}, 0)", "max": "greatest({}, {})"}
-    totals = {
-        name: merge[fn].format(name, f"{fn}({value}) {within}")
-        for name, (fn, value) in running.items()
-    }
-    return derive(rows.join(carried, [*keys, "slice"]), **totals)
+    within_slice = greatest.over(rows_before(slice_key, order))
+    return rows.join(slices, slice_key).withColumn(before, F.greatest(before, within_slice))
 
 
 def label_runs(rows: DataFrame, keys: Sequence[str], order: Sequence[str], label: str) -> DataFrame:
-    """One row per maximal run of neighbours with the same non-null ``label``.
+    """One row per maximal run of neighbouring sliced rows with the same non-null ``label``.
 
     Gives ``run_no`` from 1 per key, the label, ``n_rows``, and ``begins`` and ``ends``: the
     first column of ``order`` at the head of this run and of the next.
     """
-    group = [*keys, "slice"]
-    within = over(group, order)
-    heads = project(
-        rows,
-        *group,
-        label,
-        begins=order[0],
-        rows_left=f"count(*) {over(group)} - row_number() {within} + 1",
-        is_head=f"{label} IS DISTINCT FROM lag({label}) {within}",
-    ).where("is_head")
-    along = over(group, ["rows_left DESC"])
-    pieces = derive(
-        heads, piece_no=f"row_number() {along}", n_rows=f"rows_left - lead(rows_left, 1, 0) {along}"
+    slice_key = [*keys, "slice"]
+    along_slice = in_order(slice_key, order)
+    is_head = ~F.lag(label).over(along_slice).eqNullSafe(F.col(label))
+    pieces = materialize(
+        rows.withColumn("is_head", is_head)
+        .withColumn("piece_no", F.count_if("is_head").over(along_slice))
+        .groupBy(*slice_key, "piece_no", label)
+        .agg(F.count("*").alias("n_rows"), F.min(order[0]).alias("begins"))
+    )
+
+    # The first piece of a slice goes on with the run before it if it has that run's label.
+    along_key = in_order(keys, ["slice"])
+    goes_on = F.lag("last_label").over(along_key).eqNullSafe(F.col("first_label"))
+    offsets = (
+        pieces.groupBy(*slice_key)
+        .agg(
+            F.count("*").alias("n_pieces"),
+            F.min_by(label, "piece_no").alias("first_label"),
+            F.max_by(label, "piece_no").alias("last_label"),
+        )
+        .withColumn("new_runs", F.col("n_pieces") - goes_on.cast("int"))
+        .withColumn("run_offset", F.sum("new_runs").over(along_key) - F.col("n_pieces"))
     )
-    slices = aggregate(
-        pieces,
-        group,
-        n_pieces="count(*)",
-        opens=f"min_by({label}, piece_no)",
-        closes=f"max_by({label}, piece_no)",
+    runs = materialize(
+        pieces.join(offsets, slice_key)
+        .groupBy(*keys, F.expr("run_offset + piece_no AS run_no"), label)
+        .agg(F.sum("n_rows").alias("n_rows"), F.min("begins").alias("begins"))
     )
-    across = over(keys, ["slice"])
-    linked = derive(slices, new_runs=f"n_pieces - int(opens <=> lag(closes) {across})")
-    offsets = project(linked, *group, runs_before=f"sum(new_runs) {across} - n_pieces")
-    # A piece counts towards its own run, and tells the run before it when that one ended.
-    told = derive(pieces.join(offsets, group), back="explode(array(0, 1))")
-    return aggregate(
-        told,
-        [*keys, "runs_before + piece_no - back AS run_no"],
-        **{label: f"min({label}) FILTER (WHERE back = 0)"},
-        n_rows="sum(n_rows) FILTER (WHERE back = 0)",
-        begins="min(begins) FILTER (WHERE back = 0)",
-        ends="min(begins) FILTER (WHERE back = 1)",
-    ).where("run_no > 0")
+    successors = runs.selectExpr(*keys, "run_no - 1 AS run_no", "begins AS ends")
+    return runs.join(successors, [*keys, "run_no"], "left")
 
 
 def with_position(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     """Number all rows from 0 in ``order``; only one count per partition is fetched."""
     tagged = materialize(
-        derive(rows.orderBy(*order), _part="spark_partition_id()", _id="monotonically_increasing_id()")
+        rows.orderBy(*order).withColumns(
+            {"_part": F.spark_partition_id(), "_tally": F.monotonically_increasing_id()}
+        )
     )
-    parts = sorted(aggregate(tagged, ["_part"], n="count(*)", first="min(_id)").collect())
-    starts = accumulate((n for _, n, _ in parts), initial=0)
-    offsets = {part: start - first for (part, _, first), start in zip(parts, starts)}
-    lookup = ", ".join(f"{offsets.get(part, 0)}L" for part in range(max(offsets, default=0) + 1))
-    return derive(tagged, **{name: f"_id + array({lookup})[_part]"}).drop("_part", "_id")
+    parts = tagged.groupBy("_part").agg(F.count("*"), F.min("_tally")).collect()
+    offsets = [0] * (max((part for part, _, _ in parts), default=0) + 1)
+    rows_so_far = 0
+    for part, n_rows, first_tally in sorted(parts):
+        offsets[part] = rows_so_far - first_tally
+        rows_so_far += n_rows
+    position = F.col("_tally") + F.get(F.lit(offsets), "_part")
+    return tagged.withColumn(name, position).drop("_part", "_tally")

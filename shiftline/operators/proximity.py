@@ -6,19 +6,22 @@ reach count as one neighbour, those out of reach are dropped, and only the rest
 """
 
 import math
-from itertools import product
+from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from shiftline.frames import aggregate, derive, project, scalars, union_all
 from shiftline.functions.geo import EARTH_RADIUS_MILES, great_circle_miles, position_miles
+from shiftline.operators.stacking import union_all
 
 LEAF_POINTS = 64
 
 _AXES = ("x", "y", "z")
-_SPLIT = 4
-_MAX_DEPTH = 12
+_POINT = ("point.latitude", "point.longitude")
+_NEIGHBOUR = ("neighbour.latitude", "neighbour.longitude")
+_SUBCELLS_PER_EDGE = 4
 _ROUNDING_MILES = 1e-9
+_SMALLEST_EDGE_MILES = 1e-7
 
 
 def neighbours_within(points: DataFrame, miles: float, leaf_points: int = LEAF_POINTS) -> DataFrame:
@@ -29,47 +32,58 @@ def neighbours_within(points: DataFrame, miles: float, leaf_points: int = LEAF_P
     Following neighbours connects the same points as following all pairs in reach would.
     """
     chord = 2 * EARTH_RADIUS_MILES * math.sin(miles / (2 * EARTH_RADIUS_MILES))
-    here, there = ((f"{side}.latitude", f"{side}.longitude") for side in ("point", "neighbour"))
-    placed = derive(points, **dict(zip(_AXES, position_miles(here))))
-
-    def cell(depth: int, shift: tuple[int, ...] = (0, 0, 0)) -> str:
-        steps = (
-            f"floor({axis} / {miles}D * {_SPLIT**depth}) + {by} AS {axis}"
-            for axis, by in zip(_AXES, shift)
-        )
-        return f"struct({', '.join(steps)})"
-
-    def is_crowded(depth: int) -> bool:
-        sizes = aggregate(placed, [cell(depth)], n="count(*)")
-        return depth < _MAX_DEPTH and (scalars(sizes, most="max(n)").most or 0) > leaf_points
-
-    around = ", ".join(cell(0, shift) for shift in product((-1, 0, 1), repeat=3))
-    probes = project(placed, "point", *_AXES, cell=f"explode(array({around}))")
-    found, depth = [], 0
-    while is_crowded(depth):
-        boxes = aggregate(
-            placed,
-            [f"{cell(depth)} AS cell", f"{cell(depth + 1)} AS subcell"],
-            neighbour="min(point)",
-            weight="sum(weight)",
-            **{f"{end}_{axis}": f"{end}({axis})" for axis in _AXES for end in ("min", "max")},
-        )
-        met = derive(
-            probes.join(boxes, "cell"),
-            all_near=f"{_box_distance('abs({0} - min_{0}), abs({0} - max_{0})')} "
-            f"< {chord - _ROUNDING_MILES}D",
-            any_near=f"{_box_distance('min_{0} - {0}, {0} - max_{0}, 0D')} "
-            f"<= {chord + _ROUNDING_MILES}D",
-        )
-        found.append(met.where("all_near"))
-        probes = project(met.where("any_near AND NOT all_near"), "point", *_AXES, cell="subcell")
-        depth += 1
-    leaves = project(placed, "weight", neighbour="point", cell=cell(depth))
-    found.append(probes.join(leaves, "cell").where(f"{great_circle_miles(here, there)} <= {miles}D"))
-    return union_all(rows.select("point", "neighbour", "weight") for rows in found)
-
-
-def _box_distance(candidates: str) -> str:
-    """The length of the vector that has, on each axis, the greatest of ``candidates``."""
-    squares = (f"pow(greatest({candidates.format(axis)}), 2)" for axis in _AXES)
-    return f"sqrt({' + '.join(squares)})"
+    placed = points.withColumns(position_miles(_POINT))
+    probes = _probe_around(placed.drop("weight"), miles)
+    found, edge = [], miles
+    while edge > _SMALLEST_EDGE_MILES and _fullest_cell(placed, edge) > leaf_points:
+        met = probes.join(_subcells(placed, edge), "cell")
+        wholly_near = _farthest_corner() < chord - _ROUNDING_MILES
+        partly_near = ~wholly_near & (_nearest_side() <= chord + _ROUNDING_MILES)
+        found.append(met.where(wholly_near))
+        probes = met.where(partly_near).selectExpr("point", *_AXES, "subcell AS cell")
+        edge /= _SUBCELLS_PER_EDGE
+    leaves = placed.select(F.col("point").alias("neighbour"), "weight", _cell(edge).alias("cell"))
+    found.append(probes.join(leaves, "cell").where(great_circle_miles(_POINT, _NEIGHBOUR) <= miles))
+    return union_all(*(rows.select("point", "neighbour", "weight") for rows in found))
+
+
+def _cell(edge: float) -> Column:
+    return F.struct(*(F.floor(F.col(axis) / edge).alias(axis) for axis in _AXES))
+
+
+def _probe_around(placed: DataFrame, edge: float) -> DataFrame:
+    """One copy of each point for its own ``cell`` and each of the 26 that touch it."""
+    for axis in _AXES:
+        own = F.floor(F.col(axis) / edge)
+        placed = placed.withColumn(f"cell_{axis}", F.explode(F.sequence(own - 1, own + 1)))
+    cell = "struct(cell_x AS x, cell_y AS y, cell_z AS z) AS cell"
+    return placed.selectExpr("point", *_AXES, cell)
+
+
+def _fullest_cell(placed: DataFrame, edge: float) -> int:
+    return placed.groupBy(_cell(edge)).count().agg(F.max("count")).first()[0] or 0
+
+
+def _subcells(placed: DataFrame, edge: float) -> DataFrame:
+    """Per occupied sub-cell: its cell, least point, total weight and the box around its points."""
+    box = [end(axis).alias(f"{end.__name__}_{axis}") for axis in _AXES for end in (F.min, F.max)]
+    return placed.groupBy(
+        _cell(edge).alias("cell"), _cell(edge / _SUBCELLS_PER_EDGE).alias("subcell")
+    ).agg(F.min("point").alias("neighbour"), F.sum("weight").alias("weight"), *box)
+
+
+def _offsets_from_box() -> list[tuple[Column, Column]]:
+    """Per axis, how far the point lies below the box and how far above it."""
+    return [(F.col(f"min_{a}") - F.col(a), F.col(a) - F.col(f"max_{a}")) for a in _AXES]
+
+
+def _nearest_side() -> Column:
+    return _length(F.greatest(below, above, F.lit(0.0)) for below, above in _offsets_from_box())
+
+
+def _farthest_corner() -> Column:
+    return _length(F.greatest(F.abs(below), F.abs(above)) for below, above in _offsets_from_box())
+
+
+def _length(vector: Iterable[Column]) -> Column:
+    return F.sqrt(sum(component**2 for component in vector))

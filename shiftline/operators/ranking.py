@@ -2,39 +2,39 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from shiftline.frames import aggregate, derive, project
+from shiftline.functions.columns import ColumnOrName, named
 from shiftline.functions.numbers import magnitude_band
-from shiftline.functions.windows import over
-from shiftline.operators.ordered import preceding
+from shiftline.functions.windows import in_order
+from shiftline.operators.ordered import running_sums
 
 
-def top_k(rows: DataFrame, keys: Sequence[str], order: Sequence[str], k: int) -> DataFrame:
+def top_k(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], k: int) -> DataFrame:
     """The first ``k`` rows of each group in ``order``, numbered from 1 in ``row_num``.
 
     For ``k`` up to 1000 Spark cuts each task's rows down to ``k`` per group before the shuffle,
     so the size of a group does not matter.
     """
-    return derive(rows, row_num=f"row_number() {over(keys, order)}").where(f"row_num <= {k}")
+    numbered = rows.withColumn("row_num", F.row_number().over(in_order(keys, order)))
+    return numbered.where(F.col("row_num") <= k)
 
 
 def value_histogram(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """One row per group and non-null number in column ``value``.
 
-    ``n`` counts the rows with that number, ``n_below`` those with a smaller one, and ``n_all``
-    those of the whole group.
+    ``n`` counts the rows with that number, ``n_before`` those with a smaller one, and ``n_total``
+    those of the whole group. A group's numbers are spread over tasks by their magnitude.
     """
-    counts = aggregate(rows.where(f"{value} IS NOT NULL"), [*keys, value], n="count(*)")
-    sliced = derive(counts, slice=magnitude_band(value))
-    return preceding(sliced, keys, [value], {"n_below": ("sum", "n")}, {"n_all": "n_below"})
+    counts = rows.where(F.isnotnull(value)).groupBy(*keys, value).agg(F.count("*").alias("n"))
+    return running_sums(counts.withColumn("slice", magnitude_band(value)), keys, [value], ["n"])
 
 
 def rank_descending(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
     """Add ``name``: 1 plus the number of rows of the group with a greater ``value``."""
-    histogram = value_histogram(rows, keys, value)
-    ranks = project(histogram, *keys, value, **{name: "n_all - n_below - n + 1"})
-    return rows.join(ranks, [*keys, value])
+    rank = F.expr("n_total - n_before - n + 1").alias(name)
+    return rows.join(value_histogram(rows, keys, value).select(*keys, value, rank), [*keys, value])
 
 
 def exact_percentiles(
@@ -47,20 +47,28 @@ def exact_percentiles(
     """Per group: ``n_values``, ``mean_value`` and the named percentiles of column ``value``.
 
     Fraction p lies at position p * (n - 1) of the sorted values. Between two values it is
-    interpolated, or else the lower one is taken.
+    interpolated, or else the lower one is taken. Unlike Spark's ``percentile``, this never holds
+    a group's values in one buffer.
     """
-    neighbours, results = {}, {}
-    for name, fraction in fractions.items():
-        for side in ("floor", "ceil"):
-            holds = f"{side}({fraction}D * (n_all - 1)) BETWEEN n_below AND n_below + n - 1"
-            neighbours[f"{name}_{side}"] = f"max(IF({holds}, {value}, NULL))"
-        step = f"({name}_ceil - {name}_floor) * ({fraction}D * (n_values - 1) % 1)"
-        results[name] = f"{name}_floor + {step}" if interpolate else f"{name}_floor"
-    picked = aggregate(
-        value_histogram(rows, keys, value),
-        keys,
-        n_values="sum(n)",
-        mean_value=f"sum(double({value}) * n) / sum(n)",
-        **neighbours,
+    number, n, first_position = F.col(value), F.col("n"), F.col("n_before")
+    last_position, highest_position = F.expr("n_before + n - 1"), F.expr("n_total - 1")
+
+    def value_at(position: Column) -> Column:
+        return F.max(F.when(position.between(first_position, last_position), number))
+
+    def percentile(fraction: float) -> Column:
+        position = highest_position * fraction
+        lower = value_at(F.floor(position))
+        if not interpolate:
+            return lower
+        return lower + (value_at(F.ceil(position)) - lower) * F.max(position % 1)
+
+    return (
+        value_histogram(rows, keys, value)
+        .groupBy(*keys)
+        .agg(
+            F.sum(n).alias("n_values"),
+            (F.sum(number.cast("double") * n) / F.sum(n)).alias("mean_value"),
+            *named({name: percentile(fraction) for name, fraction in fractions.items()}),
+        )
     )
-    return project(picked, *keys, "n_values", "mean_value", **results)

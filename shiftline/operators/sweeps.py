@@ -3,45 +3,63 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from shiftline.frames import aggregate, derive, project
-from shiftline.functions.times import HOUR, time_cell
-from shiftline.operators.ordered import preceding, slice_by_hour
+from shiftline.functions.ranges import days_reached
+from shiftline.functions.times import DAY
+from shiftline.operators.intervals import BOUNDS
+from shiftline.operators.ordered import MAX_SLICE_ROWS, running_sums, slice_by_day
+from shiftline.schemas import TIMESTAMP
 
 
 def split_at_midnight(ranges: DataFrame) -> DataFrame:
     """Cut ranges into their non-empty parts per calendar ``day``."""
-    days = derive(ranges.where("lo < hi"), day="explode(sequence(date(lo), date(hi)))")
-    midnight = "CAST(day AS TIMESTAMP_NTZ)"
-    parts = derive(days, lo=f"greatest(lo, {midnight})", hi=f"least(hi, {midnight} + INTERVAL 1 DAY)")
-    return parts.where("lo < hi")
+    midnight = F.col("day").cast(TIMESTAMP)
+    return (
+        ranges.withColumn("day", F.explode(days_reached(BOUNDS)))
+        .withColumn("day", F.date_from_unix_date("day"))
+        .withColumns({"lo": F.greatest("lo", midnight), "hi": F.least("hi", midnight + DAY)})
+        .where("lo < hi")
+    )
 
 
-def count_overlaps(ranges: DataFrame, keys: Sequence[str], identity: Sequence[str]) -> DataFrame:
+def count_overlaps(
+    ranges: DataFrame, keys: Sequence[str], identity: Sequence[str], max_rows: int = MAX_SLICE_ROWS
+) -> DataFrame:
     """For each non-empty range, ``n_overlaps``: how many others of its key it overlaps.
 
     That is the number of ranges that begin before it ends, less those that are over when it
     begins, less itself. ``identity`` tells ranges with equal bounds apart.
     """
-    own = [*keys, *identity, "lo", "hi"]
-    ends = project(ranges.where("lo < hi"), *own, opens="explode(array(true, false))")
-    order = ["instant", "opens", *identity]
-    events = slice_by_hour(derive(ends, instant="IF(opens, lo, hi)"), keys, order)
-    so_far = {"begun": ("sum", "int(opens)"), "ended": ("sum", "int(NOT opens)")}
-    swept = preceding(events, keys, order[:2], so_far)
-    return aggregate(swept, own, n_overlaps="sum(IF(opens, -ended, begun)) - 1")
+    own = [*keys, *identity, *BOUNDS]
+    events = ranges.where("lo < hi").selectExpr(
+        *own, "stack(2, lo, 1, 0, hi, 0, 1) AS (instant, begun, ended)"
+    )
+    # At one instant the ends come first, because ranges that only touch do not overlap.
+    order = ["instant", "begun"]
+    sliced = slice_by_day(events, keys, [*order, *identity], max_rows)
+    return (
+        running_sums(sliced, keys, order, ["begun", "ended"])
+        .groupBy(*own)
+        .agg(F.expr("sum(ended * begun_before - begun * ended_before) - 1 AS n_overlaps"))
+    )
 
 
 def daily_peaks(ranges: DataFrame) -> DataFrame:
     """Per ``day``: ``peak``, the most ranges that hold one instant, and ``peak_at``, the first."""
-    steps = project(split_at_midnight(ranges), "day", "stack(2, lo, 1, hi, -1) AS (instant, step)")
-    net = derive(
-        aggregate(steps, ["day", "instant"], step="sum(step)"), slice=time_cell("instant", HOUR)
+    steps = (
+        split_at_midnight(ranges)
+        .selectExpr("day", "stack(2, lo, 1, hi, -1) AS (instant, step)")
+        .groupBy("day", "instant")
+        .agg(F.sum("step").alias("step"))
+        .withColumn("slice", F.hour("instant"))
     )
-    levels = preceding(net, ["day"], ["instant"], {"before": ("sum", "step")})
-    return aggregate(
-        levels,
-        ["day"],
-        peak="max(before + step)",
-        peak_at="min(struct(-(before + step), instant)).instant",
+    running = F.expr("step_before + step")
+    return (
+        running_sums(steps, ["day"], ["instant"], ["step"])
+        .groupBy("day")
+        .agg(
+            F.max(running).alias("peak"),
+            F.min_by("instant", F.struct(-running, "instant")).alias("peak_at"),
+        )
     )

@@ -1,55 +1,60 @@
 """Check rows, convert text columns to their types, and separate good rows from bad ones."""
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
+from functools import cache
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from shiftline.frames import derive
+from shiftline.functions.columns import ColumnOrName, as_column, first_true, is_true
 from shiftline.functions.parsing import parse
 
 
-def first_true(conditions: Mapping[str, str]) -> str:
-    """The expression for the name of the first condition that holds; null if none does."""
-    branches = " ".join(f"WHEN {test} THEN '{name}'" for name, test in conditions.items())
-    return f"CASE {branches} END"
+def missing_required(columns: Sequence[str]) -> Column:
+    """The name of the first of ``columns`` that is null; empty text is not missing."""
+    return first_true({name: F.isnull(name) for name in columns})
 
 
-def missing_required(columns: Sequence[str]) -> str:
-    """The expression for the first of ``columns`` that is null; empty text is not missing."""
-    return first_true({name: f"{name} IS NULL" for name in columns})
-
-
-def inverted_interval(start: str, end: str) -> str:
-    """The expression for whether ``end`` lies before ``start``; never null."""
-    return f"coalesce({end} < {start}, false)"
+def inverted_interval(start: ColumnOrName, end: ColumnOrName) -> Column:
+    """Whether ``end`` lies before ``start``; never null."""
+    return is_true(as_column(end) < as_column(start))
 
 
 def cast_with_errors(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
-    """Add ``typed_<name>`` for each text column in ``types``, and ``unreadable_column``.
+    """Convert the text columns in ``types``, and add ``unreadable_column``.
 
-    ``unreadable_column`` names the first column whose text is there but cannot be read.
+    Text that cannot be read becomes null, and ``unreadable_column`` names the first such column.
+    A filter on the result is pushed below the conversion and repeats it, so write the result
+    first if it is to be filtered.
     """
-    values = ", ".join(f"{parse(name, kind)} AS typed_{name}" for name, kind in types.items())
-    # Behind a generator each value is parsed once; behind a projection, later filters would
-    # be pushed through and parse it again.
-    typed = rows.selectExpr("*", f"inline(array(struct({values})))")
-    unreadable = {name: f"{name} IS NOT NULL AND typed_{name} IS NULL" for name in types}
-    return derive(typed, unreadable_column=first_true(unreadable))
+    arrays, columns = _conversions(tuple(types.items()))
+    return rows.withColumns(arrays).withColumns(columns).drop(*arrays)
+
+
+@cache
+def _conversions(types: tuple[tuple[str, str], ...]) -> tuple[dict[str, Column], dict[str, Column]]:
+    """Columns of one type are read as one array, which keeps plans and generated code small."""
+    names_by_kind, values = defaultdict(list), {}
+    for name, kind in types:
+        values[name] = F.get(f"_as_{kind}", len(names_by_kind[kind]))
+        names_by_kind[kind].append(name)
+    arrays = {f"_as_{kind}": _parse_all(names, kind) for kind, names in names_by_kind.items()}
+    unreadable = {name: F.isnotnull(name) & F.isnull(value) for name, value in values.items()}
+    return arrays, {**values, "unreadable_column": first_true(unreadable)}
 
 
-def keep_typed(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
-    """Put the values read by :func:`cast_with_errors` in place of their text."""
-    return rows.drop(*types).withColumnsRenamed({f"typed_{name}": name for name in types})
+def _parse_all(names: Sequence[str], kind: str) -> Column:
+    return F.transform(F.array(*names), lambda text: parse(text, kind))
 
 
-def split_valid_rejects(rows: DataFrame, is_bad: str) -> tuple[DataFrame, DataFrame]:
+def split_valid_rejects(rows: DataFrame, is_bad: Column) -> tuple[DataFrame, DataFrame]:
     """Divide ``rows`` into (valid, rejected); a row for which ``is_bad`` is null is valid."""
-    return rows.where(f"({is_bad}) IS NOT TRUE"), rows.where(is_bad)
+    return rows.where(~is_true(is_bad)), rows.where(is_bad)
 
 
 def assert_not_null(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Make any job that reads ``columns`` fail on the first null in one of them."""
-    if not columns:
-        return rows
-    guarded = {name: f"coalesce({name}, raise_error('{name} must not be null'))" for name in columns}
-    return derive(rows, **guarded)
+    return rows.withColumns(
+        {name: F.coalesce(name, F.raise_error(f"{name} must not be null")) for name in columns}
+    )

@@ -3,20 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shiftline.frames import aggregate, derive, project
 from shiftline.functions.numbers import is_finite, sum_or_zero, to_cents
-from shiftline.functions.times import week_start
-from shiftline.functions.windows import over
-from shiftline.operators.intervals import label_islands, pack_ranges
+from shiftline.functions.times import WEEK, week_start
+from shiftline.functions.windows import in_order
+from shiftline.operators.intervals import label_islands, pack_ranges, totals
 from shiftline.operators.ranking import exact_percentiles, rank_descending
-from shiftline.plans.shifts.model import (
-    MEASURES,
-    QUALIFIES,
-    SHIFT_GAP,
-    SHIFT_WEEK,
-    TAXI,
-    trip_ranges,
-)
+from shiftline.plans.shifts.model import MEASURES, SHIFT_GAP, TAXI, qualifies, trip_ranges
 from shiftline.sources.scratch import materialize
 
 PERCENTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75, "p95": 0.95}
@@ -24,49 +16,50 @@ PERCENTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75, "p95": 0.95}
 
 def weekly_earnings(shifts: DataFrame) -> DataFrame:
     """Each taxi's earnings per week, its rank in that week, and its total of the week before."""
-    weeks = aggregate(
-        shifts,
-        [*TAXI, f"{SHIFT_WEEK} AS shift_week"],
-        n_shifts="count(*)",
-        trip_count="sum(trip_count)",
-        week_total="sum(shift_total)",
-        best_total="max(shift_total)",
+    weeks = shifts.groupBy(*TAXI, week_start("lo").alias("shift_week")).agg(
+        F.count("*").alias("n_shifts"),
+        F.sum("trip_count").alias("trip_count"),
+        F.sum("shift_total").alias("week_total"),
+        F.max("shift_total").alias("best_total"),
     )
-    in_time = over(TAXI, ["shift_week"])
-    follows = f"lag(shift_week) {in_time} = shift_week - INTERVAL 7 DAYS"
-    compared = derive(
-        weeks,
-        previous_total=f"IF({follows}, lag(week_total) {in_time}, NULL)",
-        in_cents=to_cents("week_total"),
+    in_time = in_order(TAXI, ["shift_week"])
+    follows = F.lag("shift_week").over(in_time) + WEEK == F.col("shift_week")
+    compared = weeks.withColumns(
+        {
+            "previous_total": F.when(follows, F.lag("week_total").over(in_time)),
+            "in_cents": to_cents("week_total"),
+        }
     )
     ranked = rank_descending(materialize(compared), ["shift_week"], "in_cents", "week_rank")
-    return project(ranked, *weeks.columns, "week_rank", "previous_total")
+    return ranked.select(*weeks.columns, "week_rank", "previous_total")
 
 
 def earnings_by_start(shifts: DataFrame) -> DataFrame:
     """The mean and exact percentiles of shift totals by the weekday and hour of their start."""
-    starts = derive(
-        shifts.where(is_finite("shift_total")), start_weekday="weekday(lo) + 1", start_hour="hour(lo)"
-    )
-    figures = exact_percentiles(starts, ["start_weekday", "start_hour"], "shift_total", PERCENTILES)
+    start = {"start_weekday": F.weekday("lo") + 1, "start_hour": F.hour("lo")}
+    finite = shifts.where(is_finite("shift_total")).withColumns(start)
+    figures = exact_percentiles(finite, [*start], "shift_total", PERCENTILES)
     return figures.withColumnsRenamed({"n_values": "n_shifts", "mean_value": "mean_total"})
 
 
 def payment_rollup(trips: DataFrame) -> DataFrame:
-    """Revenue and tips by week, company and payment type, with subtotals at every depth."""
+    """Revenue and tips by week, company and payment type, with subtotals at every ``depth``.
+
+    Trips are first reduced to one row per taxi, so only those rows are copied to each level.
+    """
     levels = ["trip_week", "company", "payment_type"]
-    paid = derive(trips.where(QUALIFIES), trip_week=week_start("trip_start"))
-    sums = {"n_trips": "1", "fares": "fare", "tips": "tips", "total": "trip_total"}
-    taxis = aggregate(paid, [*levels, *TAXI], **{name: f"sum({of})" for name, of in sums.items()})
-    totals = taxis.rollup(*levels).agg(
-        F.expr(f"int({len(levels)} - bit_count(grouping_id())) AS depth"),
-        F.expr("count(DISTINCT taxi_id) AS n_taxis"),
-        *(F.expr(f"sum({name}) AS {name}") for name in sums),
-    )
-    return project(
-        totals,
-        *("depth", *levels, "n_trips", "n_taxis", "fares", "tips", "total"),
-        tip_rate="try_divide(tips, fares)",
+    sums = totals(dict.fromkeys(("n_trips", "fares", "tips", "total"), "sum"))
+    depth = (len(levels) - F.bit_count(F.grouping_id())).cast("int")
+    return (
+        trips.where(qualifies())
+        .withColumns({"trip_week": week_start("trip_start"), "n_trips": F.lit(1)})
+        .withColumnsRenamed({"fare": "fares", "trip_total": "total"})
+        .groupBy(*levels, *TAXI)
+        .agg(*sums)
+        .rollup(*levels)
+        .agg(depth.alias("depth"), F.count_distinct("taxi_id").alias("n_taxis"), *sums)
+        .select("depth", *levels, "n_trips", "n_taxis", "fares", "tips", "total")
+        .withColumn("tip_rate", F.try_divide("tips", "fares"))
     )
 
 
@@ -75,26 +68,28 @@ def reconcile_revenue(trips: DataFrame) -> DataFrame:
 
     They differ by the trips that do not qualify, and by shifts that run on into a later week.
     """
-    ranges = derive(
-        trip_ranges(trips), n_trips="1", excluded_total=f"IF({QUALIFIES}, NULL, trip_total)"
+    ranges = trip_ranges(trips).withColumns(
+        {"n_trips": F.lit(1), "excluded_total": F.when(~qualifies(), F.col("trip_total"))}
     )
     measures = {**MEASURES, "n_trips": "sum", "trip_total": "sum", "excluded_total": "sum"}
     # A packed range holds the trips of one clock hour, which all start in the same week.
-    hours = label_islands(pack_ranges(ranges, TAXI, measures, SHIFT_GAP), TAXI)
-    flows = aggregate(
-        hours,
-        [f"{week_start('lo')} AS trip_week", f"{week_start('island_lo')} AS shift_week"],
-        **{name: f"{function}({name})" for name, function in measures.items()},
+    flows = (
+        label_islands(pack_ranges(ranges, TAXI, measures, SHIFT_GAP), TAXI)
+        .groupBy(week_start("lo").alias("trip_week"), week_start("island_lo").alias("shift_week"))
+        .agg(*totals(measures))
     )
-    own_trips, own_shifts = "week_start = trip_week", "week_start = shift_week"
-    return aggregate(
-        derive(flows, week_start="explode(array_distinct(array(trip_week, shift_week)))"),
-        ["week_start"],
-        n_trips=sum_or_zero("n_trips", own_trips),
-        n_excluded=sum_or_zero("n_trips - trip_count", own_trips),
-        trips_total=sum_or_zero("trip_total", own_trips),
-        excluded_total=sum_or_zero("excluded_total", own_trips),
-        carried_out=sum_or_zero("shift_total", f"NOT {own_shifts}"),
-        carried_in=sum_or_zero("shift_total", f"NOT {own_trips}"),
-        shifts_total=sum_or_zero("shift_total", own_shifts),
+    own_trips, own_shifts = F.expr("week_start = trip_week"), F.expr("week_start = shift_week")
+    either_week = F.array_distinct(F.array("trip_week", "shift_week"))
+    return (
+        flows.withColumn("week_start", F.explode(either_week))
+        .groupBy("week_start")
+        .agg(
+            sum_or_zero("n_trips", own_trips).alias("n_trips"),
+            sum_or_zero(F.expr("n_trips - trip_count"), own_trips).alias("n_excluded"),
+            sum_or_zero("trip_total", own_trips).alias("trips_total"),
+            sum_or_zero("excluded_total", own_trips).alias("excluded_total"),
+            sum_or_zero("shift_total", ~own_shifts).alias("carried_out"),
+            sum_or_zero("shift_total", ~own_trips).alias("carried_in"),
+            sum_or_zero("shift_total", own_shifts).alias("shifts_total"),
+        )
     )

@@ -2,55 +2,55 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shiftline.plans.fleet import activity, earnings
+from shiftline.plans.fleet import duty, earnings, occupancy, sequences
 from shiftline.plans.shifts.model import build_shifts
 from shiftline.sources.datasets import read_trips
 
 
 def taxi_occupied_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the time ranges in which each taxi carried passengers."""
-    return activity.occupied_ranges(read_trips(spark, data_dir))
+    return occupancy.occupied_ranges(read_trips(spark, data_dir))
 
 
 def shift_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure each shift's time with passengers, longest wait and earnings per hour."""
-    return activity.utilization(read_trips(spark, data_dir))
+    return occupancy.utilization(read_trips(spark, data_dir))
 
 
 def rest_between_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the rest before each shift and count runs of shifts with too little of it."""
-    return activity.rests(build_shifts(read_trips(spark, data_dir)))
+    return duty.rests(build_shifts(read_trips(spark, data_dir)))
 
 
 def rolling_duty_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total each taxi's hours on duty per day and over the last seven days."""
-    return activity.duty_hours(build_shifts(read_trips(spark, data_dir)))
+    return duty.duty_hours(build_shifts(read_trips(spark, data_dir)))
 
 
 def taxis_on_shift_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set the taxis on shift against the pickups of every hour."""
     trips = read_trips(spark, data_dir)
-    return activity.supply_and_demand(build_shifts(trips), trips)
+    return duty.supply_and_demand(build_shifts(trips), trips)
 
 
 def peak_concurrent_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each day's greatest number of shifts running at once."""
-    return activity.peak_shifts(build_shifts(read_trips(spark, data_dir)))
+    return duty.peak_shifts(build_shifts(read_trips(spark, data_dir)))
 
 
 def shift_gap_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the shifts that other break lengths would give, to judge the one-hour rule."""
-    return activity.gap_sensitivity(read_trips(spark, data_dir))
+    return duty.gap_sensitivity(read_trips(spark, data_dir))
 
 
 def deadhead_per_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the empty miles of each shift."""
-    return activity.deadhead(read_trips(spark, data_dir))
+    return sequences.deadhead(read_trips(spark, data_dir))
 
 
 def taxi_company_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive which company each taxi drove for, and when."""
-    return activity.company_history(read_trips(spark, data_dir))
+    return sequences.company_history(read_trips(spark, data_dir))
 
 
 def taxi_weekly_earnings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,50 +1,57 @@
 """Decide the fate of whole batches, and move their bad rows to the rejects table."""
 
-from collections.abc import Mapping
+import logging
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from shiftline.frames import aggregate, derive
-from shiftline.operators.validation import first_true, split_valid_rejects
-from shiftline.plans.ingest.ledger import waiting_rows
-from shiftline.plans.ingest.rules import REJECTED, UNREADABLE_TIME, check_rows
+from shiftline.functions.columns import first_true
+from shiftline.operators.validation import split_valid_rejects
+from shiftline.plans.ingest.ledger import Status, has_status, waiting_rows
+from shiftline.plans.ingest.rules import check_rows, is_reject
 from shiftline.plans.tables import BATCH_LOG, FAILED_BATCHES, REJECTS, STAGING
 from shiftline.schemas import TIME_FIELDS
 from shiftline.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
 
-def batch_outcomes(staged: DataFrame, fields: Mapping[str, str], success: str) -> DataFrame:
-    """One row per batch, with the status that it gets when ``fields`` are read.
+
+def batch_outcomes(checked: DataFrame, success: Status) -> DataFrame:
+    """One row per batch of checked rows: its status, row counts, error and ``weeks`` of trips.
 
     An unreadable time in a complete row fails the cleaning, and no row of the batch moves. An
-    unreadable number in a row that is not rejected fails the load. Else the status is ``success``.
+    unreadable number in a row that is not rejected fails the load. Else the status is
+    ``success``, except that a batch of nothing but rejects has no more to load and is done.
     """
-    unreadable = f"NOT {REJECTED} AND unreadable_column IS NOT NULL"
-    batches = aggregate(
-        check_rows(staged, fields),
-        ["batch_id"],
-        source="max(source)",
-        arrived_at="max(arrived_at)",
-        n_rows="count(*)",
-        n_rejected=f"count_if({REJECTED})",
-        bad_time=f"min(IF({UNREADABLE_TIME}, struct(row_no, unreadable_column), NULL))",
-        bad_value=f"min(IF({unreadable}, struct(row_no, unreadable_column), NULL))",
-        weeks="collect_set(date(trip_week))",
+    unreadable = F.col("unreadable_column")
+    culprit = F.struct("row_no", "unreadable_column")
+    fails_cleaning = F.isnull("missing_column") & unreadable.isin(*TIME_FIELDS)
+    fails_load = ~F.col("rejected") & unreadable.isNotNull()
+    batches = checked.groupBy("batch_id").agg(
+        F.max("source").alias("source"),
+        F.max("arrived_at").alias("arrived_at"),
+        F.count("*").alias("n_rows"),
+        F.count_if("rejected").alias("n_rejected"),
+        F.min(F.when(fails_cleaning, culprit)).alias("bad_time"),
+        F.min(F.when(fails_load, culprit)).alias("bad_number"),
+        F.collect_set(F.to_date("trip_week")).alias("weeks"),
     )
-    failure = {"clean_failed": "bad_time IS NOT NULL", "load_failed": "bad_value IS NOT NULL"}
-    culprit = "coalesce(bad_time, bad_value)"
-    return derive(
-        batches,
-        status=f"coalesce({first_true(failure)}, '{success}')",
-        n_rejected="IF(bad_time IS NULL, n_rejected, 0)",
-        error=f"concat({culprit}.unreadable_column, ' is unreadable in row ', {culprit}.row_no)",
-    ).drop("bad_time", "bad_value")
-
-
-def split_rejects(staged: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Divide rows that carry the ``status`` of their batch into (kept, rejected), as text."""
-    checked = check_rows(staged, TIME_FIELDS)
-    return split_valid_rejects(checked, f"status != 'clean_failed' AND {REJECTED}")
+    status = first_true(
+        {
+            Status.CLEAN_FAILED: F.isnotnull("bad_time"),
+            Status.LOAD_FAILED: F.isnotnull("bad_number"),
+            Status.LOADED: F.expr("n_rejected = n_rows"),
+        }
+    )
+    fault = F.coalesce("bad_time", "bad_number")
+    error = F.concat(fault["unreadable_column"], F.lit(" is unreadable in row "), fault["row_no"])
+    return batches.withColumns(
+        {
+            "status": status.otherwise(success),
+            "n_rejected": F.expr("IF(bad_time IS NULL, n_rejected, 0)"),
+            "error": error,
+        }
+    ).drop("bad_time", "bad_number")
 
 
 def clean_batches(warehouse: Warehouse) -> DataFrame:
@@ -54,11 +61,24 @@ def clean_batches(warehouse: Warehouse) -> DataFrame:
     """
     with warehouse.transaction() as changes:
         waiting = waiting_rows(changes)
-        outcomes = derive(batch_outcomes(waiting, TIME_FIELDS, "cleaned"), n_inserted="0")
-        entries = changes.append(BATCH_LOG, outcomes, rebalance=False)
-        staged = waiting.join(entries.select("batch_id", "status"), "batch_id")
-        kept, rejected = split_rejects(staged.where("status = 'cleaned'"))
-        changes.append(REJECTS, rejected)
-        changes.append(FAILED_BATCHES, staged.where("status = 'clean_failed'"))
+        outcomes = batch_outcomes(check_rows(waiting, TIME_FIELDS), Status.CLEANED)
+        entries = changes.append(
+            BATCH_LOG, outcomes.withColumn("n_inserted", F.lit(0)), rebalance=False
+        )
+        failures = entries.where(has_status(Status.CLEAN_FAILED))
+        cleaned = waiting.join(failures, "batch_id", "left_anti")
+        kept, rejected = split_valid_rejects(cleaned, is_reject())
+        changes.append_all(
+            {REJECTS: rejected, FAILED_BATCHES: waiting.join(failures, "batch_id", "left_semi")}
+        )
         changes.replace(STAGING, kept, rebalance=False)
+    report_failures(entries)
     return entries
+
+
+def report_failures(entries: DataFrame) -> None:
+    """Warn if any of these log entries is that of a failed batch; the ledger lists them all."""
+    example = F.min(F.concat("source", F.lit(": "), "error"))
+    n_failed, message = entries.agg(F.count("error"), example).first()
+    if n_failed:
+        log.warning("%d batches failed, such as %s", n_failed, message)

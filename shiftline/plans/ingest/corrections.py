@@ -3,48 +3,59 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from shiftline.frames import aggregate, derive, project, scalars
+from shiftline.functions.columns import first_true
+from shiftline.functions.numbers import or_zero
 from shiftline.functions.times import timestamp
 from shiftline.operators.keyed import first_per_key
-from shiftline.plans.ingest.rules import WEEKLY_KEY, split_sound, start_weeks
-from shiftline.plans.ingest.storage import as_trip_rows, next_stamp, record_stamp
+from shiftline.plans.ingest.rules import STAGED_ROW, WEEKLY_KEY, check_once, split_sound
+from shiftline.plans.ingest.storage import as_trip_rows, take_stamp
 from shiftline.plans.shifts.repair import repair_shifts
 from shiftline.plans.tables import QUARANTINE, TRIPS
 from shiftline.schemas import RIDE_FIELDS
+from shiftline.sources.scratch import materialize, scratch_scope
 from shiftline.sources.warehouse import Warehouse, distinct_weeks
 
 
 def apply_corrections(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
     """Merge ``staged`` into the trips table so that the last sound version of a trip stands.
 
-    Unsound rows go to the quarantine. Only the weeks concerned are rewritten, in one commit.
-    Returns the table with ``action``: 'inserted', 'updated' or 'kept'.
+    Unsound rows go to the quarantine. Only weeks in which a trip changes are rewritten, all in
+    one commit. Outdated versions leave the shifts at once; the new ones enter with the next
+    update. Returns the whole table with ``action``: 'inserted', 'updated' or 'kept'.
     """
-    rides, unsound = split_sound(staged)
-    weeks = start_weeks(staged)
-    with warehouse.transaction() as changes:
-        stamp = timestamp(record_stamp(changes, next_stamp(changes)))
-        latest = first_per_key(rides, WEEKLY_KEY, ["batch_id DESC", "row_no DESC"])
-        stored = changes.read(TRIPS, weeks)
-        merged = changes.replace(TRIPS, _merge(stored, as_trip_rows(latest, stamp)), weeks)
-        changes.append(QUARANTINE, unsound)
-        updated = merged.where(f"created_at = {stamp} AND revision > 1")
-        outdated = stored.join(updated, list(WEEKLY_KEY), "left_semi")
-        repair_shifts(changes, outdated, changes.read(TRIPS))
-    action = f"IF(created_at != {stamp}, 'kept', IF(revision > 1, 'updated', 'inserted'))"
-    return derive(changes.read(TRIPS), action=action)
+    key = list(WEEKLY_KEY)
+    with scratch_scope(warehouse.spark), warehouse.transaction() as changes:
+        rides, unsound = split_sound(check_once(staged))
+        latest = first_per_key(rides, key, [F.desc(name) for name in STAGED_ROW])
+        stamp = timestamp(take_stamp(changes))
+        stored = changes.read(TRIPS, distinct_weeks(rides, "trip_week"))
+        versions = _new_versions(as_trip_rows(latest, stamp), stored)
+        written = warehouse.write_all({TRIPS: versions, QUARANTINE: unsound})
+
+        corrected = warehouse.read_folders(TRIPS, written[TRIPS]).where("revision > 1")
+        corrected = materialize(corrected.select(*key))
+        if weeks := distinct_weeks(corrected, "trip_week"):
+            before = changes.read(TRIPS, weeks)
+            changes.replace(TRIPS, before.join(corrected, key, "left_anti"), weeks, rebalance=False)
+            repair_shifts(changes, removed=before.join(corrected, key, "left_semi"))
+        for table, folders in written.items():
+            changes.attach(table, folders)
+    actions = {"kept": F.col("created_at") != stamp, "updated": F.col("revision") > 1}
+    return changes.read(TRIPS).withColumn("action", first_true(actions).otherwise("inserted"))
 
 
-def _merge(stored: DataFrame, updates: DataFrame) -> DataFrame:
-    """Take an update wherever its ride differs from the stored one, else keep the stored row."""
-    row = f"struct({', '.join(TRIPS.columns)})"
-    old, new = project(stored, *WEEKLY_KEY, old=row), project(updates, *WEEKLY_KEY, new=row)
-    same = " AND ".join(f"old.{name} <=> new.{name}" for name in RIDE_FIELDS)
-    pairs = derive(old.join(new, list(WEEKLY_KEY), "full"), keep=f"new IS NULL OR ({same})")
-    chosen = project(pairs, row="IF(keep, old, new)", revision="nvl(old.revision, 0) + int(NOT keep)")
-    fields = [f"row.{name}" for name in TRIPS.columns if name != "revision"]
-    return project(chosen, *fields, "revision")
+def _new_versions(updates: DataFrame, stored: DataFrame) -> DataFrame:
+    """The updates that are not stored or differ from what is, with their next ``revision``."""
+    ride = F.struct(*RIDE_FIELDS)
+    current = stored.select(*WEEKLY_KEY, ride.alias("stored_ride"), "revision")
+    return (
+        updates.drop("revision")
+        .join(current, list(WEEKLY_KEY), "left")
+        .where(~ride.eqNullSafe(F.col("stored_ride")))
+        .withColumn("revision", or_zero("revision") + 1)
+    )
 
 
 def retract_load(warehouse: Warehouse, created_at: datetime) -> DataFrame:
@@ -52,15 +63,15 @@ def retract_load(warehouse: Warehouse, created_at: datetime) -> DataFrame:
 
     Returns the shifts (taxi_id, lo) that were built anew from the remaining trips.
     """
-    of_load = f"created_at = {timestamp(created_at)}"
+    of_load = F.col("created_at") == timestamp(created_at)
     with warehouse.transaction() as changes:
         weeks = distinct_weeks(changes.read(TRIPS).where(of_load), "trip_week")
-        stored = changes.read(TRIPS, weeks)
-        changes.replace(TRIPS, stored.where(f"NOT {of_load}"), weeks, rebalance=False)
-        return repair_shifts(changes, stored.where(of_load), changes.read(TRIPS))
+        before = changes.read(TRIPS, weeks)
+        changes.replace(TRIPS, before.where(~of_load), weeks, rebalance=False)
+        return repair_shifts(changes, removed=before.where(of_load))
 
 
 def largest_load(trips: DataFrame) -> datetime | None:
     """The ``created_at`` shared by the most trips; of equally large loads, the earliest."""
-    loads = aggregate(trips, ["created_at"], n="count(*)")
-    return scalars(loads, at="min_by(created_at, struct(-n, created_at))").at
+    load = trips.groupBy("created_at").count().orderBy(F.desc("count"), "created_at").first()
+    return load.created_at if load else None

@@ -3,18 +3,24 @@
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from shiftline.frames import aggregate, derive, project, scalars, union_all
+from shiftline.functions.numbers import or_zero
 from shiftline.functions.parsing import parse_month_first
-from shiftline.functions.times import iso_week, iso_year, week_start
-from shiftline.functions.windows import over
-from shiftline.sources.folder import Folder
+from shiftline.functions.times import iso_week, iso_year, monday
+from shiftline.functions.windows import in_order, rows_before
 from shiftline.sources.scratch import materialize
-from shiftline.sources.text_files import number_lines, scan_text, write_text_files
+from shiftline.sources.text_files import name_within, read_text_files, write_text_files
 
 log = logging.getLogger(__name__)
 
+# A weekly file beyond this length, about 400 MB, goes on in pieces that other tasks write.
+LINES_PER_PIECE = 1_000_000
+
+_LINES_PER_SLICE = 250_000
+_SLICE = ("file_id", "week", "slice")
+
 
 @dataclass(frozen=True)
 class SplitResult:
@@ -29,44 +35,83 @@ class SplitResult:
     refused: DataFrame
 
 
-def weekly_file_name(week: str) -> str:
-    """The expression for the name of a week's file, such as ``trips-2025-week-1.csv``."""
-    return f"concat('trips-', {iso_year(week)}, '-week-', {iso_week(week)}, '.csv')"
+def weekly_file_name(week: str) -> Column:
+    """The name of a week's file, such as ``trips-2025-week-1.csv``."""
+    return F.format_string("trips-%s-week-%s.csv", iso_year(week), iso_week(week))
 
 
-def split_exports(spark: SparkSession, exports: str, output_folder: str) -> SplitResult:
+def split_exports(
+    spark: SparkSession, exports: str, output_folder: str, lines_per_piece: int = LINES_PER_PIECE
+) -> SplitResult:
     """Split the export file, or folder of export files, ``exports`` by the week of each ride.
 
     The weeks of ``a.csv`` go to ``a.csv.weeks/`` in the output folder, each with the header and
     with its lines unchanged and in order. They replace the files of an earlier run. An export
     with a single bad start time yields nothing, and the others go on.
     """
-    with number_lines(scan_text(spark.read, exports)) as found:
-        starts = derive(found.lines, start="get(split(line, ',', 4), 2)")
-        lines = derive(starts, week=week_start(parse_month_first("start")))
-        weeks = materialize(_weeks_per_export(lines).join(found.files, "file_id"))
-        export_name = Folder(spark, exports).relative("path")
-        targets = derive(
-            weeks.where("bad_line IS NULL"),
-            file_name=weekly_file_name("week"),
-            name=f"concat({export_name}, '.weeks/', {weekly_file_name('week')})",
+    found = read_text_files(spark, exports)
+    lines = found.lines.withColumns(
+        {"week": _start_week(), "slice": F.floor(F.col("line_no") / _LINES_PER_SLICE)}
+    )
+    name = F.concat(name_within(spark, exports), F.lit(".weeks/"), "file_name")
+    slices = materialize(
+        _count_slices(lines)
+        .join(found.files, "file_id")
+        .withColumn("file_name", weekly_file_name("week"))
+        .withColumn("name", name)
+    )
+    accepted = slices.where("bad_line IS NULL")
+    weekly_files = accepted.where("rides_before = 0")
+
+    headers = (
+        found.lines.withColumnRenamed("line_no", "header_no")
+        .join(weekly_files, ["file_id", "header_no"])
+        .selectExpr("name", "1L AS line_no", "line")
+    )
+    position = 1 + F.col("rides_before") + F.row_number().over(in_order(_SLICE, ["line_no"]))
+    rides = (
+        lines.join(accepted, list(_SLICE))
+        .where("line_no > header_no")
+        .select("name", position.alias("line_no"), "line")
+    )
+    write_text_files(headers.union(rides), output_folder, lines_per_piece)
+
+    refused = slices.where("week IS NULL AND last_no = bad_line")
+    example = F.min(F.concat("path", F.lit(", line "), "bad_line"))
+    n_refused, message = refused.agg(F.count("*"), example).first()
+    if n_refused:
+        log.warning("%d exports have a bad start time, such as %s", n_refused, message)
+    export_id = "file_id AS export_id"
+    return SplitResult(
+        written=weekly_files.selectExpr(export_id, "arrived_at", "week", "file_name", "name"),
+        refused=refused.selectExpr(export_id, "path", "bad_line"),
+    )
+
+
+def _start_week() -> Column:
+    """The week of the time in a line's third comma-separated piece; null if there is none."""
+    first_three = F.substring_index(F.concat("line", F.lit(",,")), ",", 3)
+    return monday(parse_month_first(F.substring_index(first_three, ",", -1)))
+
+
+def _count_slices(lines: DataFrame) -> DataFrame:
+    """One row per slice of an export's week that holds rides; bad start times have no week.
+
+    ``rides_before`` counts the week's rides in earlier slices. ``header_no`` and ``bad_line`` are
+    those of the whole export.
+    """
+    export = Window.partitionBy("file_id")
+    earlier = rows_before(["file_id", "week"], ["slice"])
+    return (
+        lines.groupBy(*_SLICE)
+        .agg(
+            F.count("*").alias("n_lines"),
+            F.min("line_no").alias("first_no"),
+            F.max("line_no").alias("last_no"),
         )
-        headers = derive(found.lines, header_no="line_no").join(targets, ["file_id", "header_no"])
-        rides = lines.join(targets, ["file_id", "week"]).where("line_no > header_no")
-        content = union_all(part.select("name", "line_no", "line") for part in (headers, rides))
-        write_text_files(content, output_folder)
-
-    refused = project(weeks.where("week IS NULL"), "path", "bad_line", export_id="file_id")
-    report = scalars(refused, n="count(*)", example="min(concat(path, ', line ', bad_line))")
-    if report.n:
-        log.warning("%d exports have a bad start time, such as %s", report.n, report.example)
-    written = project(targets, "arrived_at", "week", "file_name", "name", export_id="file_id")
-    return SplitResult(written, refused)
-
-
-def _weeks_per_export(lines: DataFrame) -> DataFrame:
-    """One row per export and week with data lines; the week is null for bad start times."""
-    spans = aggregate(lines, ["file_id", "week"], first_no="min(line_no)", last_no="max(line_no)")
-    export = over(["file_id"])
-    with_data = derive(spans, header_no=f"min(first_no) {export}").where("last_no > header_no")
-    return derive(with_data, bad_line=f"max(IF(week IS NULL, last_no, NULL)) {export}")
+        .withColumn("header_no", F.min("first_no").over(export))
+        .withColumn("n_rides", F.expr("n_lines - int(first_no = header_no)"))
+        .where("n_rides > 0")
+        .withColumn("bad_line", F.max(F.expr("IF(week IS NULL, last_no, NULL)")).over(export))
+        .withColumn("rides_before", or_zero(F.sum("n_rides").over(earlier)))
+    )

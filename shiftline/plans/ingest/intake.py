@@ -5,36 +5,55 @@ has an entry there is not taken again unless it changes.
 """
 
 import uuid
+from functools import cache
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from shiftline.frames import aggregate, derive, project, scalars
-from shiftline.functions.csv import is_record, split_record, unquote
-from shiftline.operators.validation import first_true
+from shiftline.functions.columns import first_true
+from shiftline.functions.csv import is_record, split_record
+from shiftline.plans.ingest.cleaning import report_failures
+from shiftline.plans.ingest.ledger import Status, has_status
 from shiftline.plans.ingest.loading import load_batches
 from shiftline.plans.tables import BATCH_LOG, STAGING
 from shiftline.schemas import RAW_FIELDS
 from shiftline.sources.folder import Folder
-from shiftline.sources.text_files import list_files, number_lines, scan_text
+from shiftline.sources.scratch import scratch_scope
+from shiftline.sources.text_files import (
+    list_files,
+    modified_since,
+    number_lines,
+    read_text_files,
+    scan_text,
+)
 from shiftline.sources.warehouse import Snapshot, Warehouse
 
-# Endings by which an operator, or an earlier installation, marks a file as dealt with.
-MARKED_ENDINGS = (".staged.csv", ".failed.csv")
+# The endings by which an operator, or an earlier installation, marks a file as dealt with.
+MARKED_ENDING = r"\.(staged|failed)\.csv\z"
 
-IS_MARKED = " OR ".join(f"endswith(path, '{ending}')" for ending in MARKED_ENDINGS)
-IS_DATA_LINE = "line_no != 1"
-IS_RAGGED = f"NOT {is_record('line', len(RAW_FIELDS))}"
+HEADER_LINE = 1
+
+
+def is_ragged() -> Column:
+    """Whether column ``line`` has an unclosed quote, or more or fewer fields than a ride."""
+    return ~is_record("line", len(RAW_FIELDS))
 
 
 def unseen(files: DataFrame, snapshot: Snapshot) -> DataFrame:
     """The rows of ``files`` whose file_id the batch log does not know."""
-    return files.join(project(snapshot.read(BATCH_LOG), file_id="batch_id"), "file_id", "left_anti")
+    known = snapshot.read(BATCH_LOG).selectExpr("batch_id AS file_id")
+    return files.join(known, "file_id", "left_anti")
 
 
 def parse_records(lines: DataFrame) -> DataFrame:
     """Replace each well-formed ``line`` by the ride fields as text, bound by position."""
-    fields = {name: unquote(f"get(_fields, {index})") for index, name in enumerate(RAW_FIELDS)}
-    return derive(derive(lines, _fields=split_record("line")), **fields).drop("_fields", "line")
+    split = lines.withColumn("_fields", split_record("line"))
+    return split.withColumns(_fields_by_position()).drop("_fields", "line")
+
+
+@cache
+def _fields_by_position() -> dict[str, Column]:
+    return {name: F.get("_fields", position) for position, name in enumerate(RAW_FIELDS)}
 
 
 def stage_files(warehouse: Warehouse, notices: DataFrame, lines: DataFrame) -> None:
@@ -43,33 +62,40 @@ def stage_files(warehouse: Warehouse, notices: DataFrame, lines: DataFrame) -> N
     ``notices`` (file_id, path, arrived_at) announces the files, perhaps repeatedly, and
     ``lines`` (file_id, line_no, line) is their content. One ragged line fails its file only.
     """
-    data = lines.where(IS_DATA_LINE)
-    shapes = aggregate(
-        data, ["file_id"], n_lines="count(*)", ragged=f"min(IF({IS_RAGGED}, line_no, NULL))"
+    records = lines.where(F.col("line_no") != HEADER_LINE)
+    with warehouse.transaction() as changes:
+        arrivals = unseen(notices.select("file_id", "path", "arrived_at").distinct(), changes)
+        entries = changes.append(BATCH_LOG, _log_entries(arrivals, records), rebalance=False)
+        accepted = records.selectExpr("file_id AS batch_id", "line_no AS row_no", "line").join(
+            entries.where(has_status(Status.STAGED)), "batch_id"
+        )
+        changes.append(STAGING, parse_records(accepted), rebalance=False)
+    report_failures(entries)
+
+
+def _log_entries(arrivals: DataFrame, records: DataFrame) -> DataFrame:
+    """Judge each file by the shape of its lines; one without records has nothing to load."""
+    shapes = records.groupBy("file_id").agg(
+        F.count("*").alias("n_records"),
+        F.min(F.when(is_ragged(), F.col("line_no"))).alias("first_ragged"),
     )
     status = first_true(
         {
-            "ignored": IS_MARKED,
-            "stage_failed": "ragged IS NOT NULL",
-            "loaded": "n_lines IS NULL",
-            "staged": "true",
+            Status.IGNORED: F.col("path").rlike(MARKED_ENDING),
+            Status.STAGE_FAILED: F.isnotnull("first_ragged"),
+            Status.LOADED: F.isnull("n_records"),
         }
     )
-    fault = f"has an unclosed quote or does not have {len(RAW_FIELDS)} fields"
-    with warehouse.transaction() as changes:
-        arrivals = unseen(notices.select("file_id", "path", "arrived_at").distinct(), changes)
-        entries = derive(
-            derive(arrivals.join(shapes, "file_id", "left"), status=status),
-            batch_id="file_id",
-            source="path",
-            n_rows="IF(status = 'staged', n_lines, 0)",
-            n_rejected="0",
-            n_inserted="0",
-            error=f"IF(status = 'stage_failed', concat('line ', ragged, ' {fault}'), NULL)",
-        )
-        accepted = changes.append(BATCH_LOG, entries, rebalance=False).where("status = 'staged'")
-        rows = project(data, "line", batch_id="file_id", row_no="line_no").join(accepted, "batch_id")
-        changes.append(STAGING, parse_records(rows), rebalance=False)
+    fault = f"line %s has an unclosed quote or does not have {len(RAW_FIELDS)} fields"
+    error = F.when(has_status(Status.STAGE_FAILED), F.format_string(fault, "first_ragged"))
+    n_rows = F.when(has_status(Status.STAGED), F.col("n_records")).otherwise(0)
+    return (
+        arrivals.join(shapes, "file_id", "left")
+        .withColumn("status", status.otherwise(Status.STAGED))
+        .withColumns({"n_rows": n_rows, "error": error})
+        .withColumns({"n_rejected": F.lit(0), "n_inserted": F.lit(0)})
+        .withColumnsRenamed({"file_id": "batch_id", "path": "source"})
+    )
 
 
 def stage_folder(warehouse: Warehouse, folder: str, notices: DataFrame | None = None) -> None:
@@ -81,12 +107,13 @@ def stage_folder(warehouse: Warehouse, folder: str, notices: DataFrame | None =
     spark, snapshot = warehouse.spark, warehouse.snapshot()
     scan = scan_text(spark.read, folder)
     if snapshot.folders_of(BATCH_LOG):
-        new_files = unseen(list_files(spark.read, folder), snapshot)
-        oldest = scalars(new_files, at="unix_micros(min(modified_at))").at
+        new_files = unseen(list_files(spark, folder), snapshot)
+        oldest = new_files.agg(F.unix_micros(F.min("modified_at"))).first()[0]
         if oldest is None:
             return
-        scan = scan.where(f"modified_at >= timestamp_micros({oldest})")
-    with number_lines(scan) as found:
+        scan = modified_since(scan, oldest)
+    with scratch_scope(spark):
+        found = number_lines(scan)
         stage_files(warehouse, found.files if notices is None else notices, found.lines)
 
 
@@ -105,9 +132,16 @@ def ingest_folder(warehouse: Warehouse, folder: str, notices: DataFrame | None =
 
 
 def reingest_file(warehouse: Warehouse, path: str) -> None:
-    """Process the file at ``path`` again, as a new attempt, whether it changed or not."""
-    attempt = f"xxhash64(file_id, '{uuid.uuid4()}')"
-    with number_lines(scan_text(warehouse.spark.read, path)) as found:
-        notice = derive(found.files, file_id=attempt, arrived_at="localtimestamp()")
-        stage_files(warehouse, notice, derive(found.lines, file_id=attempt))
+    """Process the file at ``path`` as a new attempt, even if it is unchanged or marked as done."""
+    attempt = F.xxhash64("file_id", F.lit(uuid.uuid4().hex))
+    with scratch_scope(warehouse.spark):
+        found = read_text_files(warehouse.spark, path)
+        notice = found.files.withColumns(
+            {
+                "file_id": attempt,
+                "path": F.regexp_replace("path", MARKED_ENDING, ".csv"),
+                "arrived_at": F.localtimestamp(),
+            }
+        )
+        stage_files(warehouse, notice, found.lines.withColumn("file_id", attempt))
     load_batches(warehouse)

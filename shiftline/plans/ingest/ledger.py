@@ -1,18 +1,39 @@
 """How far each file or batch got, and where its rows went."""
 
-from pyspark.sql import DataFrame
+from enum import StrEnum
 
-from shiftline.frames import aggregate, derive
-from shiftline.plans.tables import BATCH_LOG, FAILED_BATCHES, RAW_ROW, STAGING
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from shiftline.functions.numbers import sum_or_zero
+from shiftline.plans.tables import BATCH_LOG, FAILED_BATCHES, RAW_ROW, REJECTS, STAGING, TRIPS
 from shiftline.sources.warehouse import Snapshot
 
-# A batch is 'staged', perhaps 'cleaned', and ends with one of these statuses.
-SETTLED = "status IN ('ignored', 'stage_failed', 'clean_failed', 'load_failed', 'loaded')"
+
+class Status(StrEnum):
+    """The states of a batch. It waits while it is staged or cleaned; the others are final."""
+
+    STAGED = "staged"
+    CLEANED = "cleaned"
+    IGNORED = "ignored"
+    STAGE_FAILED = "stage_failed"
+    CLEAN_FAILED = "clean_failed"
+    LOAD_FAILED = "load_failed"
+    LOADED = "loaded"
+
+
+def has_status(*statuses: Status) -> Column:
+    """Whether column ``status`` is one of ``statuses``."""
+    return F.col("status").isin(*statuses)
+
+
+def _is_final() -> Column:
+    return ~has_status(Status.STAGED, Status.CLEANED)
 
 
 def waiting_rows(snapshot: Snapshot) -> DataFrame:
     """The staged rows of the batches that have neither been loaded nor failed."""
-    settled = snapshot.read(BATCH_LOG).where(SETTLED)
+    settled = snapshot.read(BATCH_LOG).where(_is_final())
     return snapshot.read(STAGING).join(settled, "batch_id", "left_anti")
 
 
@@ -23,31 +44,52 @@ def still_staged(snapshot: Snapshot) -> DataFrame:
 
 def read_ledger(snapshot: Snapshot) -> DataFrame:
     """One row per batch with its latest status, its row counts and, if it failed, the error."""
-    return aggregate(
-        snapshot.read(BATCH_LOG),
-        ["batch_id"],
-        source="max(source)",
-        arrived_at="max(arrived_at)",
-        status=f"max_by(status, struct({SETTLED}, status = 'cleaned'))",
-        n_staged="max(n_rows)",
-        n_rejected="sum(n_rejected)",
-        n_inserted="sum(n_inserted)",
-        n_duplicate="sum(IF(status = 'loaded', n_rows - n_rejected - n_inserted, 0))",
-        error="max(error)",
+    progress = F.struct(_is_final(), has_status(Status.CLEANED))
+    ignored_rows = F.expr("n_rows - n_rejected - n_inserted")
+    return (
+        snapshot.read(BATCH_LOG)
+        .groupBy("batch_id")
+        .agg(
+            F.max("source").alias("source"),
+            F.max("arrived_at").alias("arrived_at"),
+            F.max_by("status", progress).alias("status"),
+            F.max("n_rows").alias("n_staged"),
+            F.sum("n_rejected").alias("n_rejected"),
+            F.sum("n_inserted").alias("n_inserted"),
+            sum_or_zero(ignored_rows, has_status(Status.LOADED)).alias("n_duplicate"),
+            F.max("error").alias("error"),
+        )
     )
 
 
+def count_written_rows(snapshot: Snapshot) -> DataFrame:
+    """Per batch: its status, and its rows as counted in the rejects, trips and staging tables."""
+    places = {
+        "n_rejected": snapshot.read(REJECTS),
+        "n_inserted": snapshot.read(TRIPS),
+        "n_left": still_staged(snapshot),
+    }
+    batches = read_ledger(snapshot).select("batch_id", "status")
+    for name, rows in places.items():
+        counts = rows.groupBy("batch_id").agg(F.count("*").alias(name))
+        batches = batches.join(counts, "batch_id", "left")
+    return batches.fillna(0, [*places])
+
+
 def repeated_attempts(ledger: DataFrame) -> DataFrame:
     """For each path that was processed more than once, what its later attempts gained."""
-    turn = "struct(arrived_at, batch_id)"
-    paths = aggregate(
-        ledger.where("status != 'ignored'"),
-        ["source AS path"],
-        attempts="count(*)",
-        first_status=f"min_by(status, {turn})",
-        last_status=f"max_by(status, {turn})",
-        first_inserted=f"min_by(n_inserted, {turn})",
-        later_inserted="sum(n_inserted)",
-        n_rejected="sum(n_rejected)",
+    turn = F.struct("arrived_at", "batch_id")
+    first_inserted = F.min_by("n_inserted", turn)
+    return (
+        ledger.where(~has_status(Status.IGNORED))
+        .groupBy(F.col("source").alias("path"))
+        .agg(
+            F.count("*").alias("attempts"),
+            F.min_by("status", turn).alias("first_status"),
+            F.max_by("status", turn).alias("last_status"),
+            first_inserted.alias("first_inserted"),
+            (F.sum("n_inserted") - first_inserted).alias("later_inserted"),
+            F.sum("n_rejected").alias("n_rejected"),
+        )
+        .where("attempts > 1")
     )
-    return derive(paths.where("attempts > 1"), later_inserted="later_inserted - first_inserted")

@@ -5,95 +5,93 @@ one pass, and their order only decides which of several copies of a trip wins.
 """
 
 import threading
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from shiftline.frames import aggregate, derive, project, scalars, union_all
-from shiftline.functions.times import interval, timestamp
+from shiftline.functions.times import TICK, timestamp
 from shiftline.operators.keyed import insert_ignore
 from shiftline.operators.ordered import with_position
-from shiftline.plans.ingest.cleaning import batch_outcomes, split_rejects
-from shiftline.plans.ingest.ledger import waiting_rows
-from shiftline.plans.ingest.rules import WEEKLY_KEY, split_sound, start_weeks
-from shiftline.plans.ingest.storage import TICK, as_trip_rows, next_stamp, record_stamp
-from shiftline.plans.tables import BATCH_LOG, FAILED_BATCHES, QUARANTINE, REJECTS, STAGING, TRIPS
-from shiftline.schemas import TYPED_FIELDS
+from shiftline.plans.ingest.cleaning import batch_outcomes, report_failures
+from shiftline.plans.ingest.ledger import Status, has_status, waiting_rows
+from shiftline.plans.ingest.rules import WEEKLY_KEY, as_text, check_once, is_reject
+from shiftline.plans.ingest.storage import as_trip_rows, next_stamp, record_stamp
+from shiftline.plans.tables import BATCH_LOG, FAILED_BATCHES, REJECTS, STAGING, TRIPS
 from shiftline.session import concurrently
+from shiftline.sources.scratch import scratch_scope
 from shiftline.sources.warehouse import CommitConflict, Snapshot, Table, Transaction, Warehouse
 
+WORKERS = 4
+
 
 @dataclass(frozen=True)
 class PreparedLoad:
-    """The folders that a load has written on the basis of one snapshot, not yet visible."""
+    """What a load has written on the basis of one snapshot, not yet visible to anyone.
+
+    Each batch has its own ``created_at``: ``first_stamp`` plus one tick per batch before it.
+    """
 
     base: Snapshot
     key: Sequence[str]
     outcomes: DataFrame
     n_batches: int
     first_stamp: datetime
-    trips: list[str]
-    rejects: list[str]
-    failed: list[str]
+    folders: Mapping[Table, list[str]]
     emptied_staging: list[str]
 
 
 def load_batches(
-    warehouse: Warehouse, only: str | None = None, key: Sequence[str] = WEEKLY_KEY
+    warehouse: Warehouse, only: Column | None = None, key: Sequence[str] = WEEKLY_KEY
 ) -> None:
     """Clean and load the waiting batches, or those whose batch_id meets the condition ``only``.
 
     Trips, rejects, failed batches and the log change in one commit, so a stopped run can simply
     be started again.
     """
-    load = prepare_load(warehouse.snapshot(), only, key)
-    if load:
-        commit_load(load)
+    with scratch_scope(warehouse.spark):
+        if load := prepare_load(warehouse.snapshot(), only, key):
+            commit_load(load)
 
 
 def prepare_load(
-    snapshot: Snapshot, only: str | None = None, key: Sequence[str] = WEEKLY_KEY
+    snapshot: Snapshot, only: Column | None = None, key: Sequence[str] = WEEKLY_KEY
 ) -> PreparedLoad | None:
     """Do the work of a load up to its commit; none if no batch waits."""
-    warehouse = snapshot.warehouse
     if not snapshot.folders_of(STAGING):
         return None
-    waiting = waiting_rows(snapshot).where(only or "true")
-    outcomes = batch_outcomes(waiting, TYPED_FIELDS, "loaded")
+    waiting = waiting_rows(snapshot) if only is None else waiting_rows(snapshot).where(only)
+    checked, first_stamp = concurrently(
+        snapshot.warehouse.spark, [partial(check_once, waiting), partial(next_stamp, snapshot)]
+    )
+    outcomes = batch_outcomes(checked, Status.LOADED)
     outcomes = with_position(outcomes, ["arrived_at", "batch_id"], "turn")
-    extent = scalars(
-        derive(outcomes, week="explode_outer(weeks)"),
-        n_batches="max(turn) + 1",
-        weeks="collect_set(week) FILTER (WHERE status = 'loaded')",
-        any_rejected="any(n_rejected > 0)",
-        any_failed="any(status != 'loaded')",
+    n_batches, weeks, any_rejected, any_failed = (
+        outcomes.withColumn("week", F.explode_outer("weeks"))
+        .selectExpr("max(turn) + 1", "collect_set(week)", "any(n_rejected > 0)", "count(error) > 0")
+        .first()
     )
-    if not extent.n_batches:
+    if not n_batches:
         return None
 
-    staged = waiting.join(outcomes.select("batch_id", "status", "turn"), "batch_id")
-    kept, rejected = split_rejects(staged)
-    failed = kept.where("status != 'loaded'")
-    rides, _ = split_sound(staged.where("status = 'loaded'"))
-    stored = snapshot.read(TRIPS, extent.weeks if "trip_week" in key else None)
-    first_stamp = next_stamp(snapshot)
-    new_trips = as_trip_rows(
-        insert_ignore(rides, stored, key, ["turn", "row_no"]),
-        created_at=f"{timestamp(first_stamp)} + {interval(TICK)} * turn",
-    )
-    written = concurrently(
-        warehouse.spark,
-        [
-            lambda: warehouse.write(TRIPS, new_trips),
-            lambda: warehouse.write(REJECTS, rejected) if extent.any_rejected else [],
-            lambda: warehouse.write(FAILED_BATCHES, failed) if extent.any_failed else [],
-        ],
-    )
-    emptied = [] if only else snapshot.folders_of(STAGING)
-    return PreparedLoad(snapshot, key, outcomes, extent.n_batches, first_stamp, *written, emptied)
+    verdicts = outcomes.select("batch_id", "status", "turn")
+    rides = checked.where("NOT rejected").join(verdicts.where(has_status(Status.LOADED)), "batch_id")
+    stored = snapshot.read(TRIPS, weeks if "trip_week" in key else None)
+    created_at = timestamp(first_stamp) + F.col("turn") * TICK
+    rows = {TRIPS: as_trip_rows(insert_ignore(rides, stored, key, ["turn", "row_no"]), created_at)}
+    if any_rejected:
+        cleaned = verdicts.where(~has_status(Status.CLEAN_FAILED))
+        rows[REJECTS] = as_text(checked.where("rejected").join(cleaned, "batch_id", "left_semi"))
+    if any_failed:
+        report_failures(outcomes)
+        failed = waiting.join(verdicts.where(~has_status(Status.LOADED)), "batch_id")
+        rows[FAILED_BATCHES] = failed.where(has_status(Status.CLEAN_FAILED) | ~is_reject())
+    folders = snapshot.warehouse.write_all(rows)
+    emptied = snapshot.folders_of(STAGING) if only is None else []
+    return PreparedLoad(snapshot, key, outcomes, n_batches, first_stamp, folders, emptied)
 
 
 def commit_load(load: PreparedLoad) -> None:
@@ -102,82 +100,72 @@ def commit_load(load: PreparedLoad) -> None:
     while True:
         load = _catch_up(load, warehouse.snapshot())
         changes = Transaction(load.base)
-        changes.attach(TRIPS, load.trips)
-        changes.attach(REJECTS, load.rejects)
-        changes.attach(FAILED_BATCHES, load.failed)
+        for table, folders in load.folders.items():
+            changes.attach(table, folders)
         changes.detach(STAGING, load.emptied_staging)
-        inserted = aggregate(warehouse.read_folders(TRIPS, load.trips), ["batch_id"], n="count(*)")
-        entries = derive(load.outcomes.join(inserted, "batch_id", "left"), n_inserted="nvl(n, 0)")
-        changes.append(BATCH_LOG, entries, rebalance=False)
+        changes.append(BATCH_LOG, _log_entries(load), rebalance=False)
         record_stamp(changes, load.first_stamp + TICK * (load.n_batches - 1))
         try:
-            return changes.commit()
+            changes.commit()
+            return
         except CommitConflict:
             continue
 
 
+def _new_trips(load: PreparedLoad) -> DataFrame:
+    return load.base.warehouse.read_folders(TRIPS, load.folders[TRIPS])
+
+
+def _log_entries(load: PreparedLoad) -> DataFrame:
+    inserted = _new_trips(load).groupBy("batch_id").agg(F.count("*").alias("n_inserted"))
+    return load.outcomes.join(inserted, "batch_id", "left").fillna(0, ["n_inserted"])
+
+
 def _catch_up(load: PreparedLoad, latest: Snapshot) -> PreparedLoad:
     """Drop the trips that others have inserted since ``load`` began, and stamp the rest anew."""
-    warehouse = latest.warehouse
     if latest.version == load.base.version:
         return load
-
-    def added(table: Table) -> DataFrame:
-        folders = set(latest.folders_of(table)).difference(load.base.folders_of(table))
-        return warehouse.read_folders(table, sorted(folders))
-
-    if not added(BATCH_LOG).join(load.outcomes, "batch_id", "left_semi").isEmpty():
+    handled = latest.read_since(BATCH_LOG, load.base).where(~has_status(Status.STAGED))
+    if not handled.join(load.outcomes, "batch_id", "left_semi").isEmpty():
         raise CommitConflict("another job has handled some of the same batches")
+    if latest.folders_of(TRIPS) == load.base.folders_of(TRIPS):
+        return replace(load, base=latest)
     stamp = next_stamp(latest)
-    own = warehouse.read_folders(TRIPS, load.trips).join(added(TRIPS), list(load.key), "left_anti")
-    restamped = derive(own, created_at=f"created_at + {interval(stamp - load.first_stamp)}")
-    return replace(load, base=latest, first_stamp=stamp, trips=warehouse.write(TRIPS, restamped))
+    still_new = (
+        _new_trips(load)
+        .join(latest.read_since(TRIPS, load.base), list(load.key), "left_anti")
+        .withColumn("created_at", F.col("created_at") + (stamp - load.first_stamp))
+    )
+    folders = {**load.folders, TRIPS: latest.warehouse.write(TRIPS, still_new)}
+    return replace(load, base=latest, first_stamp=stamp, folders=folders)
 
 
-def load_concurrently(warehouse: Warehouse, workers: int = 4) -> None:
+def load_concurrently(warehouse: Warehouse, workers: int = WORKERS) -> None:
     """Share the waiting batches among workers that load them at the same time.
 
     If a worker fails, the others finish and its batches keep waiting. Separate applications can
-    do the same by calling :func:`load_batches` with conditions that do not overlap.
+    do the same by calling :func:`load_batches` with :func:`share_of`.
     """
     # Conflicting commits would be retried; taking turns only saves that effort.
     commit_turn = threading.Lock()
 
     def work(worker: int) -> None:
-        load = prepare_load(warehouse.snapshot(), f"pmod(xxhash64(batch_id), {workers}) = {worker}")
-        if load:
-            with commit_turn:
-                commit_load(load)
+        with scratch_scope(warehouse.spark):
+            if load := prepare_load(warehouse.snapshot(), share_of(worker, workers)):
+                with commit_turn:
+                    commit_load(load)
 
     concurrently(warehouse.spark, [partial(work, worker) for worker in range(workers)])
     drop_settled(warehouse)
 
 
+def share_of(worker: int, workers: int) -> Column:
+    """The condition that a batch falls to ``worker``, counted from 0; each falls to exactly one."""
+    return F.pmod(F.xxhash64("batch_id"), F.lit(workers)) == worker
+
+
 def drop_settled(warehouse: Warehouse) -> None:
     """Empty the staging table once partial loads have settled all of its batches."""
     with warehouse.transaction() as changes:
         if waiting_rows(changes).isEmpty():
             changes.detach(STAGING, changes.folders_of(STAGING))
-
-
-def load_leniently(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
-    """Load ``staged`` row by row: unsound rows go to the quarantine and no batch fails.
-
-    Returns the outcome of every row, as read back from the two tables.
-    """
-    rides, unsound = split_sound(staged)
-    with warehouse.transaction() as changes:
-        stamp = record_stamp(changes, next_stamp(changes))
-        stored = changes.read(TRIPS, start_weeks(staged))
-        new_trips = insert_ignore(rides, stored, WEEKLY_KEY, ["batch_id", "row_no"])
-        inserted = changes.append(TRIPS, as_trip_rows(new_trips, timestamp(stamp)))
-        quarantined = changes.append(QUARANTINE, unsound)
-    row = ["batch_id", "row_no"]
-    placed = union_all(
-        [
-            project(quarantined, *row, outcome="reason", bad_column="bad_column"),
-            project(inserted, *row, outcome="'inserted'"),
-        ]
-    )
-    outcomes = staged.select(*row, "trip_id").join(placed, row, "left")
-    return derive(outcomes, outcome="coalesce(outcome, 'duplicate')")

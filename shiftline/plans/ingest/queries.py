@@ -1,42 +1,32 @@
 """Run the ingest jobs over a folder of input datasets, each in a warehouse of its own."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
-from shiftline.frames import aggregate, project, union_all
 from shiftline.plans.ingest.cleaning import clean_batches
 from shiftline.plans.ingest.corrections import apply_corrections
 from shiftline.plans.ingest.exports import split_exports
 from shiftline.plans.ingest.intake import ingest_folder, stage_files, stage_folder, stage_parquet
-from shiftline.plans.ingest.ledger import read_ledger, repeated_attempts, still_staged
-from shiftline.plans.ingest.loading import (
-    load_batches,
-    load_concurrently,
-    load_leniently,
-    prepare_load,
-)
-from shiftline.plans.ingest.rules import GLOBAL_KEY
+from shiftline.plans.ingest.ledger import count_written_rows, read_ledger, repeated_attempts
+from shiftline.plans.ingest.lenient import load_leniently
+from shiftline.plans.ingest.loading import load_batches, load_concurrently, prepare_load
+from shiftline.plans.ingest.rules import GLOBAL_KEY, STAGED_ROW, WEEKLY_KEY
 from shiftline.plans.ingest.storage import compact, describe_weeks, import_trips
 from shiftline.plans.tables import RAW_ROW, REJECTS, STAGING, TRIPS
 from shiftline.schemas import REQUIRED_FIELDS, RIDE_FIELDS
 from shiftline.session import concurrently
 from shiftline.sources.datasets import dataset_path, read_dataset, read_staged, read_trips
-from shiftline.sources.folder import Folder
-from shiftline.sources.replay import cut_points, in_parts, part_number, restore_files
-from shiftline.sources.scratch import materialize, scratch_path
-from shiftline.sources.text_files import number_lines, scan_text
+from shiftline.sources.replay import DELIVERIES, cut_points, part_number, restore_files
+from shiftline.sources.scratch import scratch_path, scratch_scope
+from shiftline.sources.text_files import name_within, read_text_files
 from shiftline.sources.warehouse import Warehouse
 
 
-def warehouse_with_trips(spark: SparkSession, data_dir: str) -> Warehouse:
-    """A new warehouse whose trips table is a week-partitioned copy of the stored trips."""
-    warehouse = Warehouse.scratch(spark)
-    import_trips(warehouse, read_trips(spark, data_dir))
-    return warehouse
-
-
 def restore_intake(spark: SparkSession, data_dir: str) -> str:
     """Lay the archived intake files out in a new folder and return it."""
-    return restore_files(read_dataset(spark, data_dir, "intake_lines"), scratch_path(spark, "intake"))
+    lines = read_dataset(spark, data_dir, "intake_lines")
+    return restore_files(lines, scratch_path(spark, "intake"))
 
 
 def restore_exports(spark: SparkSession, data_dir: str) -> str:
@@ -45,13 +35,20 @@ def restore_exports(spark: SparkSession, data_dir: str) -> str:
     return restore_files(lines, scratch_path(spark, "exports"))
 
 
-def restore_installation(spark: SparkSession, data_dir: str) -> tuple[Warehouse, str, DataFrame]:
-    """A warehouse with the stored trips, an intake folder, and the notices of its files."""
-    warehouse, folder = concurrently(
-        spark,
-        [lambda: warehouse_with_trips(spark, data_dir), lambda: restore_intake(spark, data_dir)],
-    )
-    return warehouse, folder, read_dataset(spark, data_dir, "intake_files")
+def warehouse_with_trips(spark: SparkSession, data_dir: str) -> Warehouse:
+    """A new warehouse whose trips table is a week-partitioned copy of the stored trips."""
+    warehouse = Warehouse.scratch(spark)
+    import_trips(warehouse, read_trips(spark, data_dir))
+    return warehouse
+
+
+def while_importing[Result](
+    warehouse: Warehouse, data_dir: str, action: Callable[[], Result]
+) -> Result:
+    """Copy the stored trips into ``warehouse``, and meanwhile run ``action``."""
+    trips = read_trips(warehouse.spark, data_dir)
+    result, _ = concurrently(warehouse.spark, [action, lambda: import_trips(warehouse, trips)])
+    return result
 
 
 def inserted_trips(warehouse: Warehouse) -> DataFrame:
@@ -59,15 +56,17 @@ def inserted_trips(warehouse: Warehouse) -> DataFrame:
     return warehouse.read(TRIPS).where("batch_id IS NOT NULL")
 
 
-def _with_waiting_batches(warehouse: Warehouse, data_dir: str) -> Warehouse:
+def _with_trips_and_batches(spark: SparkSession, data_dir: str) -> Warehouse:
+    warehouse = warehouse_with_trips(spark, data_dir)
     stage_parquet(warehouse, dataset_path(data_dir, "staged_trips"))
     return warehouse
 
 
 def _intake_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
-    warehouse = warehouse_with_trips(spark, data_dir)
+    warehouse = Warehouse.scratch(spark)
     notices = read_dataset(spark, data_dir, "intake_files")
-    stage_files(warehouse, notices, read_dataset(spark, data_dir, "intake_lines"))
+    lines = read_dataset(spark, data_dir, "intake_lines")
+    while_importing(warehouse, data_dir, lambda: stage_files(warehouse, notices, lines))
     load_batches(warehouse)
     return read_ledger(warehouse.snapshot())
 
@@ -76,10 +75,10 @@ def split_export_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the exports into weekly files and return every line as read back from them."""
     output = scratch_path(spark, "weekly")
     written = split_exports(spark, restore_exports(spark, data_dir), output).written
-    with number_lines(scan_text(spark.read, output)) as found:
-        names = project(found.files, "file_id", name=Folder(spark, output).relative("path"))
-        lines = found.lines.join(names.join(written, "name"), "file_id")
-        return materialize(project(lines, "export_id", "file_name", position="line_no", line="line"))
+    found = read_text_files(spark, output)
+    names = found.files.select("file_id", name_within(spark, output).alias("name"))
+    lines = found.lines.join(names.join(written, "name"), "file_id")
+    return lines.selectExpr("export_id", "file_name", "line_no AS position", "line")
 
 
 def stage_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,21 +87,22 @@ def stage_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
     notices = read_dataset(spark, data_dir, "intake_files")
     stage_folder(warehouse, restore_intake(spark, data_dir), notices)
     origin = ("batch_id AS file_id", "row_no AS line_no")
-    return project(warehouse.read(STAGING), *origin, *RIDE_FIELDS, "source")
+    return warehouse.read(STAGING).selectExpr(*origin, *RIDE_FIELDS, "source")
 
 
 def ingest_intake_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the intake folder and return the whole trips table, with each new trip's file."""
-    warehouse, folder, notices = restore_installation(spark, data_dir)
-    ingest_folder(warehouse, folder, notices)
-    return project(warehouse.read(TRIPS), *RIDE_FIELDS, "trip_week", "hi", file_id="batch_id")
+    warehouse = Warehouse.scratch(spark)
+    folder = while_importing(warehouse, data_dir, lambda: restore_intake(spark, data_dir))
+    ingest_folder(warehouse, folder, read_dataset(spark, data_dir, "intake_files"))
+    return warehouse.read(TRIPS).selectExpr(*RIDE_FIELDS, "trip_week", "hi", "batch_id AS file_id")
 
 
 def intake_file_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the intake files and return the status and row counts of each."""
     counts = ("n_staged", "n_rejected", "n_inserted", "n_duplicate")
     ledger = _intake_ledger(spark, data_dir)
-    return project(ledger, "batch_id AS file_id", "source AS path", "status", *counts)
+    return ledger.selectExpr("batch_id AS file_id", "source AS path", "status", *counts)
 
 
 def reingest_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,56 +112,53 @@ def reingest_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_staged_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the staged batches and return the rejects table."""
-    warehouse = _with_waiting_batches(Warehouse.scratch(spark), data_dir)
+    warehouse = Warehouse.scratch(spark)
+    stage_parquet(warehouse, dataset_path(data_dir, "staged_trips"))
     clean_batches(warehouse)
-    return project(warehouse.read(REJECTS), *RAW_ROW)
+    return warehouse.read(REJECTS).selectExpr(*RAW_ROW)
 
 
 def load_staged_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the staged batches and return the trips that were new to their week."""
-    warehouse = _with_waiting_batches(warehouse_with_trips(spark, data_dir), data_dir)
+    warehouse = _with_trips_and_batches(spark, data_dir)
     load_batches(warehouse)
-    return project(inserted_trips(warehouse), *RIDE_FIELDS, "trip_week", "hi", "batch_id")
+    return inserted_trips(warehouse).selectExpr(*RIDE_FIELDS, "trip_week", "hi", "batch_id")
 
 
 def load_trips_global_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the staged batches and return the trips whose id was new to the whole table."""
-    warehouse = _with_waiting_batches(warehouse_with_trips(spark, data_dir), data_dir)
+    warehouse = _with_trips_and_batches(spark, data_dir)
     load_batches(warehouse, key=GLOBAL_KEY)
-    shown = (*REQUIRED_FIELDS, "trip_total", "trip_week", "batch_id", "row_no")
-    return project(inserted_trips(warehouse), *shown)
+    shown = (*REQUIRED_FIELDS, "trip_total", "trip_week", *STAGED_ROW)
+    return inserted_trips(warehouse).select(*shown)
 
 
 def load_batches_concurrently(spark: SparkSession, data_dir: str) -> DataFrame:
     """Let four workers load the staged batches and return where each new trip came from."""
-    warehouse = _with_waiting_batches(warehouse_with_trips(spark, data_dir), data_dir)
-    load_concurrently(warehouse, workers=4)
-    return project(inserted_trips(warehouse), "trip_id", "trip_week", "batch_id", "row_no")
+    warehouse = _with_trips_and_batches(spark, data_dir)
+    load_concurrently(warehouse)
+    return inserted_trips(warehouse).select(*WEEKLY_KEY, *STAGED_ROW)
 
 
 def resume_staged_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rehearse a stop and a restart, and count each batch's rows in the written tables.
 
     The first third of the batches is loaded. The second is written but never committed, as if
-    the job had died there. A fresh start then finishes from what the warehouse holds.
+    its worker had died there. A fresh start then finishes from what the warehouse holds.
     """
-    stopped = _with_waiting_batches(warehouse_with_trips(spark, data_dir), data_dir)
+    stopped = _with_trips_and_batches(spark, data_dir)
     third = part_number("batch_id", cut_points(read_staged(spark, data_dir), "batch_id", 3))
-    load_batches(stopped, only=f"{third} = 0")
-    prepare_load(stopped.snapshot(), only=f"{third} = 1")
-
+    with scratch_scope(spark):
+        concurrently(
+            spark,
+            [
+                lambda: load_batches(stopped, only=third == 0),
+                lambda: prepare_load(stopped.snapshot(), only=third == 1),
+            ],
+        )
     restarted = Warehouse(spark, stopped.root)
     load_batches(restarted)
-    state = restarted.snapshot()
-    places = {
-        "n_rejected": state.read(REJECTS),
-        "n_inserted": inserted_trips(restarted),
-        "n_left": still_staged(state),
-    }
-    tagged = [project(rows, "batch_id", place=f"'{name}'") for name, rows in places.items()]
-    rows = union_all([read_ledger(state).select("batch_id", "status"), *tagged])
-    counts = {name: f"count_if(place = '{name}')" for name in places}
-    return aggregate(rows, ["batch_id"], status="max(status)", **counts)
+    return count_written_rows(restarted.snapshot())
 
 
 def load_with_row_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -172,13 +169,14 @@ def load_with_row_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_trip_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the staged rows as corrections and return every trip with what happened to it."""
     merged = apply_corrections(warehouse_with_trips(spark, data_dir), read_staged(spark, data_dir))
-    return project(merged, *RIDE_FIELDS, "action")
+    return merged.selectExpr(*RIDE_FIELDS, "action")
 
 
 def store_trips_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the trips in several appends, compact the weeks and describe each partition."""
-    warehouse = Warehouse.scratch(spark)
-    for loads in in_parts(read_trips(spark, data_dir), "created_at"):
-        import_trips(warehouse, loads)
+    warehouse, trips = Warehouse.scratch(spark), read_trips(spark, data_dir)
+    part = part_number("created_at", cut_points(trips, "created_at"))
+    for number in range(DELIVERIES):
+        import_trips(warehouse, trips.where(part == number))
     compact(warehouse)
     return describe_weeks(warehouse.read(TRIPS))

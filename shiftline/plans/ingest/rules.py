@@ -1,61 +1,76 @@
 """What makes a staged row acceptable."""
 
 from collections.abc import Mapping
-from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from shiftline.frames import derive
+from shiftline.functions.columns import first_true
 from shiftline.functions.parsing import parse
 from shiftline.functions.times import week_start
 from shiftline.operators.validation import (
     cast_with_errors,
-    first_true,
     inverted_interval,
-    keep_typed,
     missing_required,
     split_valid_rejects,
 )
 from shiftline.schemas import REQUIRED_FIELDS, TIMESTAMP, TYPED_FIELDS
-from shiftline.sources.warehouse import distinct_weeks
+from shiftline.sources.scratch import materialize
 
 # A trip id is unique within the week of its start, unless a load asks for more.
 WEEKLY_KEY = ("trip_id", "trip_week")
 GLOBAL_KEY = ("trip_id",)
 
-# Conditions on the rows of check_rows.
-REJECTED = "(missing_column IS NOT NULL OR inverted)"
-UNREADABLE_TIME = "(missing_column IS NULL AND unreadable_column IN ('trip_start', 'trip_end'))"
+# Identifies a staged row, and gives the order of rows whose batches have no time of arrival.
+STAGED_ROW = ("batch_id", "row_no")
+
+
+def is_reject() -> Column:
+    """Whether a row that is still text lacks an id or a time, or ends before it starts."""
+    inverted = inverted_interval(parse("trip_start", TIMESTAMP), parse("trip_end", TIMESTAMP))
+    return missing_required(REQUIRED_FIELDS).isNotNull() | inverted
 
 
 def check_rows(staged: DataFrame, fields: Mapping[str, str] = TYPED_FIELDS) -> DataFrame:
-    """Read ``fields`` of staged rows, the two times among them, and say what is wrong with each.
+    """Convert ``fields`` of staged rows, the two times among them, and say what is wrong.
 
-    ``reason`` is the first of 'missing', 'unreadable' and 'inverted' that applies, and null for
-    a sound row. ``bad_column`` is the first field to blame.
+    Adds ``trip_week`` and the findings ``missing_column``, ``unreadable_column`` and
+    ``inverted``. ``rejected`` equals :func:`is_reject`. ``reason`` is the first of 'missing',
+    'unreadable' and 'inverted' that applies, or null for a *sound* row, and ``bad_column`` is
+    the first field to blame.
     """
-    checked = derive(
-        cast_with_errors(staged, fields),
-        missing_column=missing_required(REQUIRED_FIELDS),
-        inverted=inverted_interval("typed_trip_start", "typed_trip_end"),
-        trip_week=week_start("typed_trip_start"),
+    missing, inverted = F.isnotnull("missing_column"), F.col("inverted")
+    unreadable = F.isnotnull("unreadable_column")
+    typed = cast_with_errors(
+        staged.withColumn("missing_column", missing_required(REQUIRED_FIELDS)), fields
     )
-    faults = {
-        "missing": "missing_column IS NOT NULL",
-        "unreadable": "unreadable_column IS NOT NULL",
-        "inverted": "inverted",
-    }
-    return derive(
-        checked, reason=first_true(faults), bad_column="coalesce(missing_column, unreadable_column)"
+    return typed.withColumn("inverted", inverted_interval("trip_start", "trip_end")).withColumns(
+        {
+            "trip_week": week_start("trip_start"),
+            "rejected": missing | inverted,
+            "reason": first_true(
+                {"missing": missing, "unreadable": unreadable, "inverted": inverted}
+            ),
+            "bad_column": F.coalesce("missing_column", "unreadable_column"),
+        }
     )
 
 
-def split_sound(staged: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Divide staged rows into the sound ones, typed, and the others, as text with a reason."""
-    sound, unsound = split_valid_rejects(check_rows(staged), "reason IS NOT NULL")
-    return keep_typed(sound, TYPED_FIELDS), unsound
+def check_once(staged: DataFrame) -> DataFrame:
+    """Write :func:`check_rows` to a scratch table, since parsing costs more than reading back.
+
+    Unsound rows keep their text in ``raw``, from which :func:`as_text` restores them.
+    """
+    checked = check_rows(staged.withColumn("raw", F.struct(*TYPED_FIELDS)))
+    return materialize(checked.withColumn("raw", F.expr("IF(reason IS NULL, NULL, raw)")))
+
+
+def as_text(unsound: DataFrame) -> DataFrame:
+    """Unsound rows of :func:`check_once` with their fields as they were staged."""
+    return unsound.drop(*TYPED_FIELDS).select("*", "raw.*").drop("raw")
 
 
-def start_weeks(staged: DataFrame) -> set[date]:
-    """The weeks in which staged rides start: the only partitions that can hold their keys."""
-    return distinct_weeks(staged, week_start(parse("trip_start", TIMESTAMP)))
+def split_sound(checked: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Divide the rows of :func:`check_once` into the sound, typed, and the others, as text."""
+    sound, unsound = split_valid_rejects(checked, F.isnotnull("reason"))
+    return sound, as_text(unsound)

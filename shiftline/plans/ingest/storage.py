@@ -1,19 +1,18 @@
 """Keep the trips table: stamp new rows, import history and compact weekly partitions."""
 
 from collections import Counter
-from datetime import UTC, date, datetime, timedelta
+from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from shiftline.frames import aggregate, derive
-from shiftline.functions.times import iso_week, iso_year, week_start
-from shiftline.operators.incremental import high_water_mark
-from shiftline.plans.shifts.model import PADDED_END
+from shiftline.functions.times import TICK, iso_week, iso_year, week_start
+from shiftline.operators.incremental import high_water_mark, incremental_filter
+from shiftline.plans.shifts.incremental import loaded_through, merge_trips
+from shiftline.plans.shifts.model import padded_end
 from shiftline.plans.tables import TRIPS
 from shiftline.sources.warehouse import Snapshot, Table, Transaction, Warehouse, week_of
 
-TICK = timedelta(microseconds=1)
-
 _LAST_STAMP = "trips.last_created_at"
 
 
@@ -22,52 +21,81 @@ def next_stamp(snapshot: Snapshot) -> datetime:
 
     Stamps thus rise in the order of commits, and a high-water mark cannot pass a load by.
     """
-    if _LAST_STAMP in snapshot.marks:
-        last = datetime.fromisoformat(snapshot.marks[_LAST_STAMP])
+    if recorded := snapshot.mark(_LAST_STAMP):
+        last = datetime.fromisoformat(recorded)
     else:
-        last = high_water_mark(snapshot.read(TRIPS), "created_at") or datetime.min
-    return max(datetime.now(UTC).replace(tzinfo=None), last + TICK)
+        last = high_water_mark(snapshot.read(TRIPS), "created_at")
+    taken = [moment + TICK for moment in (last, loaded_through(snapshot)) if moment]
+    return max([datetime.now(UTC).replace(tzinfo=None), *taken])
+
+
+def record_stamp(changes: Transaction, stamp: datetime) -> None:
+    """Note that stamps up to ``stamp`` are taken."""
+    changes.set_mark(_LAST_STAMP, stamp.isoformat())
 
 
-def record_stamp(changes: Transaction, stamp: datetime) -> datetime:
-    """Note that stamps up to ``stamp`` are taken, and return it."""
-    changes.marks[_LAST_STAMP] = stamp.isoformat()
+def take_stamp(changes: Transaction) -> datetime:
+    """Reserve and return the ``created_at`` of a load that ``changes`` commits."""
+    stamp = next_stamp(changes)
+    record_stamp(changes, stamp)
     return stamp
 
 
-def as_trip_rows(rides: DataFrame, created_at: str) -> DataFrame:
-    """Complete typed rides that have a batch_id and row_no to rows of the trips table."""
-    return derive(
-        rides, hi=PADDED_END, created_at=created_at, revision="1", trip_week=week_start("trip_start")
+def as_trip_rows(rides: DataFrame, created_at: Column) -> DataFrame:
+    """Complete typed rides that have a batch_id and row_no to first versions of stored trips."""
+    return rides.withColumns(
+        {
+            "hi": padded_end(),
+            "created_at": created_at,
+            "revision": F.lit(1),
+            "trip_week": week_start("trip_start"),
+        }
     )
 
 
 def import_trips(warehouse: Warehouse, trips: DataFrame) -> None:
-    """Append trips that were loaded elsewhere, with their ``created_at``, without a shuffle."""
-    rows = as_trip_rows(derive(trips, batch_id="NULL", row_no="NULL"), "created_at")
+    """Append trips that were loaded elsewhere, with their ``created_at``, without a shuffle.
+
+    They are taken as they are, unchecked for duplicates. Those that the shifts' high-water mark
+    has already passed are merged into the shifts at once, since no update would see them.
+    """
+    unbatched = trips.withColumns({"batch_id": F.lit(None), "row_no": F.lit(None)})
     with warehouse.transaction() as changes:
-        changes.append(TRIPS, rows, rebalance=False)
+        rows = as_trip_rows(unbatched, F.col("created_at"))
+        imported = changes.append(TRIPS, rows, rebalance=False)
+        changes.set_mark(_LAST_STAMP, None)
+        if mark := loaded_through(changes):
+            merge_trips(changes, incremental_filter(imported, "created_at", up_to=mark))
 
 
-def compact(warehouse: Warehouse, table: Table = TRIPS) -> set[date]:
-    """Rewrite the weeks that several writes have added to as evenly sized files; name them."""
+def compact(warehouse: Warehouse, table: Table = TRIPS) -> None:
+    """Rewrite as evenly sized files the weeks, or the unpartitioned table, of several writes."""
     with warehouse.transaction() as changes:
-        writes = Counter(week_of(folder) for folder in changes.folders_of(table))
-        weeks = {week for week, count in writes.items() if count > 1}
-        if weeks:
-            changes.replace(table, changes.read(table, weeks), weeks)
-    return weeks
+        folders = changes.folders_of(table)
+        if table.week_column:
+            weeks = {week for week, n in Counter(map(week_of, folders)).items() if n > 1}
+            if weeks:
+                changes.replace(table, changes.read(table, weeks), weeks)
+        elif len(folders) > 1:
+            changes.replace(table, changes.read(table))
 
 
 def describe_weeks(stored: DataFrame) -> DataFrame:
     """One row per weekly partition of the trips table, with its size and extent."""
-    return aggregate(
-        derive(stored, iso_year=iso_year("trip_week"), iso_week=iso_week("trip_week")),
-        ["trip_week", "iso_year", "iso_week"],
-        n_trips="count(*)",
-        n_taxis="count(DISTINCT taxi_id)",
-        n_loads="count(DISTINCT created_at)",
-        first_start="min(trip_start)",
-        last_start="max(trip_start)",
-        total="sum(trip_total)",
+    # Reducing to one row per taxi and load first keeps the two distinct counts cheap.
+    deliveries = stored.groupBy("trip_week", "taxi_id", "created_at").agg(
+        F.count("*").alias("n_trips"),
+        F.min("trip_start").alias("first_start"),
+        F.max("trip_start").alias("last_start"),
+        F.sum("trip_total").alias("total"),
+    )
+    return deliveries.groupBy("trip_week").agg(
+        iso_year("trip_week").alias("iso_year"),
+        iso_week("trip_week").alias("iso_week"),
+        F.sum("n_trips").alias("n_trips"),
+        F.count_distinct("taxi_id").alias("n_taxis"),
+        F.count_distinct("created_at").alias("n_loads"),
+        F.min("first_start").alias("first_start"),
+        F.max("last_start").alias("last_start"),
+        F.sum("total").alias("total"),
     )

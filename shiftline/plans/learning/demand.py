@@ -1,14 +1,15 @@
 """Forecast hourly pickups per community area."""
 
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from shiftline.frames import aggregate, derive, project, scalars
-from shiftline.functions.times import HOUR, cell_start, time_cell, timestamp
+from shiftline.functions.numbers import or_zero, sum_or_zero
+from shiftline.functions.times import HOUR, WEEK, cell_start, time_cell, timestamp
 from shiftline.sources.scratch import materialize
 
-WEEK_HOURS = 168
+WEEK_HOURS = WEEK // HOUR
 
 # How many pickups' worth of evidence it takes to move halfway from the simpler explanation.
 CITY_PRIOR = 10
@@ -21,33 +22,43 @@ def forecast_week(trips: DataFrame, start: datetime) -> DataFrame:
     The city's weekly rhythm, shrunk towards a flat one, is scaled to each area's volume. An
     area's own rhythm takes over as far as its counts bear it out.
     """
-    known = f"trip_start < {timestamp(start + timedelta(hours=WEEK_HOURS))}"
-    counts = materialize(
-        aggregate(
-            trips.where(f"pickup_community_area IS NOT NULL AND {known}"),
-            ["pickup_community_area AS pickup_area", f"{time_cell('trip_start', HOUR)} AS hour"],
-            pickups="count(*)",
-        )
-    )
-    first, slot = time_cell(timestamp(start), HOUR), f"hour % {WEEK_HOURS}"
-    past = derive(counts.where(f"hour < {first}"), slot=slot)
-    began, total = scalars(past, began="nvl(min(hour) DIV 24 * 24, 0)", total="nvl(sum(pickups), 0)")
+    counts = materialize(_hourly_pickups(trips, before=start + WEEK))
+    hour, first_hour = F.col("hour"), time_cell(timestamp(start), HOUR)
+    past = counts.where(hour < first_hour).withColumn("slot", hour % WEEK_HOURS)
+    first_midnight = or_zero(F.min(hour - hour % 24))
+    history_begins, all_pickups = past.agg(first_midnight, sum_or_zero("pickups")).first()
+
+    def past_pickups(name: str, *keys: str) -> DataFrame:
+        return past.groupBy(*keys).agg(F.sum("pickups").alias(name))
 
-    areas = aggregate(past, ["pickup_area"], volume="sum(pickups)")
-    hours = derive(areas, hour=f"explode(sequence({first}, {first} + {WEEK_HOURS - 1}))")
     grid = (
-        derive(hours, slot=slot)
-        .join(aggregate(past, ["slot"], city="sum(pickups)"), "slot", "left")
-        .join(aggregate(past, ["pickup_area", "slot"], own="sum(pickups)"), ["pickup_area", "slot"], "left")
+        past_pickups("in_area", "pickup_area")
+        .withColumn("hour", F.explode(F.sequence(first_hour, first_hour + (WEEK_HOURS - 1))))
+        .withColumn("slot", hour % WEEK_HOURS)
+        .join(past_pickups("in_slot", "slot"), "slot", "left")
+        .join(past_pickups("in_both", "pickup_area", "slot"), ["pickup_area", "slot"], "left")
         .join(counts, ["pickup_area", "hour"], "left")
     )
-    rhythm = f"(nvl(city, 0) + {CITY_PRIOR}) / {total + CITY_PRIOR * WEEK_HOURS}"
-    correction = f"(nvl(own, 0) + {AREA_PRIOR}) / (expected + {AREA_PRIOR})"
-    weeks_seen = f"greatest((hour - {began}) DIV {WEEK_HOURS}, least(({first} - {began}) / {WEEK_HOURS}, 1))"
-    return project(
-        derive(grid, expected=f"volume * ({rhythm})"),
+    city_rhythm = (or_zero("in_slot") + CITY_PRIOR) / (all_pickups + CITY_PRIOR * WEEK_HOURS)
+    expected = F.col("in_area") * city_rhythm
+    correction = (or_zero("in_both") + AREA_PRIOR) / (expected + AREA_PRIOR)
+    # How often history holds this hour of the week; with under a week, the share that it covers.
+    times_seen = F.greatest(
+        F.floor((hour - history_begins) / WEEK_HOURS),
+        F.least((first_hour - history_begins) / WEEK_HOURS, F.lit(1.0)),
+    )
+    return grid.select(
         "pickup_area",
-        hour_start=cell_start("hour", HOUR),
-        pickups="nvl(pickups, 0)",
-        forecast=f"expected * {correction} / {weeks_seen}",
+        cell_start(hour, HOUR).alias("hour_start"),
+        or_zero("pickups").alias("pickups"),
+        (expected * correction / times_seen).alias("forecast"),
+    )
+
+
+def _hourly_pickups(trips: DataFrame, before: datetime) -> DataFrame:
+    return (
+        trips.withColumnRenamed("pickup_community_area", "pickup_area")
+        .where(F.isnotnull("pickup_area") & (F.col("trip_start") < timestamp(before)))
+        .groupBy("pickup_area", time_cell("trip_start", HOUR).alias("hour"))
+        .agg(F.count("*").alias("pickups"))
     )

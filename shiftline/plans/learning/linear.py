@@ -1,4 +1,4 @@
-"""Linear models over SQL features, trained with MLlib and saved for scoring later loads."""
+"""Linear models over column features, trained with MLlib and saved for scoring later loads."""
 
 import math
 from collections.abc import Sequence
@@ -8,42 +8,54 @@ from pyspark.ml.classification import LogisticRegression, LogisticRegressionMode
 from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from shiftline.frames import derive, project
-from shiftline.functions.numbers import clamp, is_finite
+from shiftline.functions.numbers import at_least, clamp, is_finite
+from shiftline.operators.stacking import union_all
 
 _CATEGORY_SLOTS = 256
 _LARGEST_PREDICTION = 1e12
+_BLANK_WEIGHT = 1e-9
 
 
 @dataclass(frozen=True)
 class Features:
-    """SQL expressions for a model's inputs.
+    """A model's inputs.
 
     A number that is null or not finite counts as 0. Categories are hashed, so null and unseen
     values need no special care and no vocabulary grows with the data.
     """
 
-    numbers: Sequence[str]
-    categories: Sequence[str]
+    numbers: Sequence[Column]
+    categories: Sequence[Column]
 
     def assemble(self, rows: DataFrame) -> DataFrame:
         """Add the vector column ``features``."""
-        numbers = {f"_number_{i}": f"double({value})" for i, value in enumerate(self.numbers)}
-        categories = {f"_kind_{i}": f"string({value})" for i, value in enumerate(self.categories)}
-        inputs = derive(
-            derive(rows, **numbers, **categories),
-            **{name: f"IF({is_finite(name)}, {name}, 0D)" for name in numbers},
-        )
-        hasher = FeatureHasher(inputCols=[*categories], outputCol="_kinds", numFeatures=_CATEGORY_SLOTS)
+        numbers = {f"_number_{i}": value.cast("double") for i, value in enumerate(self.numbers)}
+        kinds = {f"_kind_{i}": value.cast("string") for i, value in enumerate(self.categories)}
+        usable = {name: F.when(is_finite(name), F.col(name)).otherwise(0.0) for name in numbers}
+        inputs = rows.withColumns(numbers | kinds).withColumns(usable)
+        hasher = FeatureHasher(inputCols=[*kinds], outputCol="_kinds", numFeatures=_CATEGORY_SLOTS)
         assembler = VectorAssembler(inputCols=[*numbers, "_kinds"], outputCol="features")
         return assembler.transform(hasher.transform(inputs))
 
+    def examples(self, rows: DataFrame, label: Column) -> DataFrame:
+        """(features, label, weight) for training.
+
+        Two blank examples of negligible weight keep a fit defined when there is no history yet.
+        """
+        blanks = rows.sparkSession.range(2, numPartitions=1).selectExpr("double(id) AS label")
+        labelled = union_all(
+            rows.withColumns({"label": label, "weight": F.lit(1.0)}),
+            blanks.withColumn("weight", F.lit(_BLANK_WEIGHT)),
+        )
+        return self.assemble(labelled).select("features", "label", "weight")
+
 
 @dataclass(frozen=True)
 class AmountModel:
-    """Predicts a positive amount. It is fitted to logarithms, which damps absurd values."""
+    """Predicts an amount of at least ``least``. Fitting logarithms damps absurd values."""
 
     features: Features
     target: str
@@ -52,18 +64,19 @@ class AmountModel:
     ridge: float = 0.002
 
     def train(self, rows: DataFrame, path: str) -> LinearRegressionModel:
-        """Fit the model in one pass over ``rows`` and save it at the new ``path``."""
-        examples = derive(self.features.assemble(rows), label=f"log1p(greatest({self.target}, 0))")
-        fitted = LinearRegression(solver="normal", regParam=self.ridge).fit(examples)
+        """Fit the model by its normal equations and save it at the new ``path``."""
+        learner = LinearRegression(solver="normal", regParam=self.ridge, weightCol="weight")
+        fitted = learner.fit(self.features.examples(rows, F.log1p(at_least(self.target, 0))))
         fitted.save(path)
         return fitted
 
     def predict(self, rows: DataFrame, fitted: LinearRegressionModel | str) -> DataFrame:
         """Add the ``output`` column, from a fitted model or the path of a saved one."""
-        fitted = LinearRegressionModel.load(fitted) if isinstance(fitted, str) else fitted
+        if isinstance(fitted, str):
+            fitted = LinearRegressionModel.load(fitted)
         logarithm = clamp("prediction", math.log1p(self.least), math.log(_LARGEST_PREDICTION))
         scored = fitted.transform(self.features.assemble(rows))
-        return project(scored, *rows.columns, **{self.output: f"expm1({logarithm})"})
+        return scored.select(*rows.columns, F.expm1(logarithm).alias(self.output))
 
 
 @dataclass(frozen=True)
@@ -77,15 +90,14 @@ class ChanceModel:
 
     def train(self, rows: DataFrame, path: str) -> LogisticRegressionModel:
         """Fit the model to ``rows`` and save it at the new ``path``."""
-        examples = project(self.features.assemble(rows), "features", label=f"double({self.target})")
-        learner = LogisticRegression(family="binomial", regParam=self.ridge, maxIter=30, tol=1e-4)
-        fitted = learner.fit(examples)
+        learner = LogisticRegression(regParam=self.ridge, maxIter=30, tol=1e-4, weightCol="weight")
+        fitted = learner.fit(self.features.examples(rows, F.col(self.target).cast("double")))
         fitted.save(path)
         return fitted
 
     def predict(self, rows: DataFrame, fitted: LogisticRegressionModel | str) -> DataFrame:
         """Add the ``output`` column, from a fitted model or the path of a saved one."""
-        fitted = LogisticRegressionModel.load(fitted) if isinstance(fitted, str) else fitted
+        if isinstance(fitted, str):
+            fitted = LogisticRegressionModel.load(fitted)
         scored = fitted.transform(self.features.assemble(rows))
-        chances = scored.withColumn("chances", vector_to_array("probability"))
-        return project(chances, *rows.columns, **{self.output: "1 - chances[0]"})
+        return scored.select(*rows.columns, vector_to_array("probability")[1].alias(self.output))

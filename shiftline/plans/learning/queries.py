@@ -2,12 +2,13 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from shiftline.frames import project
+from shiftline.functions.columns import is_true
 from shiftline.functions.numbers import is_finite
 from shiftline.functions.times import timestamp
-from shiftline.plans.learning import shift_models, trip_models
+from shiftline.plans.learning import anomalies, shift_types, trip_models
 from shiftline.plans.learning.demand import forecast_week
 from shiftline.plans.learning.linear import AmountModel, ChanceModel
 from shiftline.plans.shifts.model import build_shifts
@@ -18,58 +19,61 @@ from shiftline.sources.warehouse import Warehouse
 TRAIN_BEFORE = datetime(2025, 1, 6)
 FORECAST_FROM = datetime(2025, 1, 20)
 
-_IS_EARLY = f"trip_start < {timestamp(TRAIN_BEFORE)}"
+
+def _is_early() -> Column:
+    return F.col("trip_start") < timestamp(TRAIN_BEFORE)
 
 
 def _predict_rest(
-    model: AmountModel | ChanceModel, rows: DataFrame, is_training: str, *shown: str
+    model: AmountModel | ChanceModel, rows: DataFrame, is_training: Column, *shown: str
 ) -> DataFrame:
     """Train on the rows that meet ``is_training``, save the model and score all the others."""
     fitted = model.train(rows.where(is_training), scratch_path(rows.sparkSession, "model"))
-    scored = model.predict(rows.where(f"({is_training}) IS NOT TRUE"), fitted)
-    return project(scored, "trip_id", "trip_start", *shown, model.target, model.output)
+    scored = model.predict(rows.where(~is_true(is_training)), fitted)
+    return scored.select("trip_id", "trip_start", *shown, model.target, model.output)
 
 
 def learn_trip_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict the total of later trips, and of earlier ones that lack it."""
     rows = trip_models.metered_trips(read_trips(spark, data_dir))
-    return _predict_rest(trip_models.TRIP_TOTAL, rows, f"{_IS_EARLY} AND {is_finite('trip_total')}")
+    is_training = _is_early() & is_finite("trip_total")
+    return _predict_rest(trip_models.trip_total_model(), rows, is_training)
 
 
 def learn_trip_seconds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict how long later trips take from what is known at pickup."""
     rows = trip_models.located_trips(read_trips(spark, data_dir))
-    return _predict_rest(trip_models.TRIP_SECONDS, rows, _IS_EARLY)
+    return _predict_rest(trip_models.trip_seconds_model(), rows, _is_early())
 
 
 def learn_tip_chance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict whether later trips get a recorded tip."""
     rows = trip_models.trips_with_tips_known(read_trips(spark, data_dir))
-    return _predict_rest(trip_models.TIP_CHANCE, rows, _IS_EARLY)
+    return _predict_rest(trip_models.tip_model(), rows, _is_early())
 
 
 def learn_shift_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict at each later dropoff whether the taxi is ending its shift."""
     rows = materialize(trip_models.trips_in_stretches(read_trips(spark, data_dir)))
-    return _predict_rest(trip_models.SHIFT_END, rows, _IS_EARLY, "taxi_id")
+    return _predict_rest(trip_models.shift_end_model(), rows, _is_early(), "taxi_id")
 
 
 def learn_shift_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cluster the shifts into five working patterns."""
-    described = ("taxi_id", "lo", "hi", "trip_count", "shift_total")
-    shifts = materialize(project(build_shifts(read_trips(spark, data_dir)), *described))
-    fitted = shift_models.train_types(shifts, scratch_path(spark, "model"))
-    return shift_models.assign_types(shifts, fitted).drop("hi")
+    described = materialize(shift_types.describe_shifts(build_shifts(read_trips(spark, data_dir))))
+    if described.isEmpty():
+        return described.drop("pattern").withColumn("shift_type", F.lit(0))
+    fitted = shift_types.train_types(described, scratch_path(spark, "model"))
+    return shift_types.assign_types(described, fitted)
 
 
 def flag_anomalous_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every shift against the learnt norms and flag those far from them."""
-    figures = ("trip_count", "shift_seconds", "shift_miles", "shift_total")
     shifts = build_shifts(read_trips(spark, data_dir))
-    shifts = materialize(project(shifts, "taxi_id", "lo", "hi", *figures))
+    shifts = materialize(shifts.select("taxi_id", *anomalies.JUDGED_COLUMNS))
     warehouse = Warehouse.scratch(spark)
-    shift_models.learn_norms(warehouse, shifts)
-    return shift_models.score_anomalies(warehouse.snapshot(), shifts)
+    anomalies.learn_norms(warehouse, shifts)
+    return anomalies.score_anomalies(warehouse.snapshot(), shifts)
 
 
 def forecast_area_demand(spark: SparkSession, data_dir: str) -> DataFrame:

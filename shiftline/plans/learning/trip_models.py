@@ -1,93 +1,110 @@
 """What can be predicted about a trip, from which of its fields, and for which trips."""
 
-from pyspark.sql import DataFrame
+import math
 
-from shiftline.frames import derive
-from shiftline.functions.geo import DROPOFF, PICKUP, great_circle_miles
-from shiftline.functions.numbers import clamp, is_finite
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from shiftline.functions.geo import great_circle_miles
+from shiftline.functions.numbers import at_least, clamp, is_finite
 from shiftline.functions.times import hours_between
 from shiftline.plans.learning.linear import AmountModel, ChanceModel, Features
-from shiftline.plans.shifts.model import place_trips
+from shiftline.plans.shifts.placement import place_trips
+from shiftline.schemas import DROPOFF, PICKUP
 
-_PAYMENT = "upper(trim(payment_type))"
-_LOG_MILES = f"log1p({clamp('trip_miles', 0, 60)})"
-_LOG_MINUTES = f"log1p({clamp('trip_seconds / 60', 0, 180)})"
-_LOG_DISTANCE = f"log({clamp(great_circle_miles(PICKUP, DROPOFF), 0, 100)} + 0.5)"
-_HOURS_WORKED = clamp(hours_between("lo", "trip_end"), 0, 24)
+# Readings beyond these limits are faults, and must not pull the models along.
+MOST_MILES = 60
+MOST_MINUTES = 180
+HIGHEST_FARE = 500
+MOST_TRIPS_OF_ONE_CAB = 30
 
-TRIP_TOTAL = AmountModel(
-    Features(
-        numbers=[
-            _LOG_MILES,
-            _LOG_MINUTES,
-            f"pow({_LOG_MILES}, 2)",
-            f"pow({_LOG_MINUTES}, 2)",
-            f"pow({_LOG_MILES} - {_LOG_MINUTES}, 2)",
-            "trip_miles >= 60",
-            "trip_seconds >= 180 * 60",
-        ],
-        categories=[_PAYMENT, "pickup_community_area"],
-    ),
-    target="trip_total",
-    output="predicted_total",
-)
-
-TRIP_SECONDS = AmountModel(
-    Features(
-        numbers=[
-            _LOG_DISTANCE,
-            f"pow({_LOG_DISTANCE}, 2)",
-            f"{PICKUP[0]} = {DROPOFF[0]} AND {PICKUP[1]} = {DROPOFF[1]}",
-        ],
-        categories=["concat(weekday(trip_start) >= 5, hour(trip_start))"],
-    ),
-    target="trip_seconds",
-    output="predicted_seconds",
-    least=1.0,
-)
-
-TIP_CHANCE = ChanceModel(
-    Features(numbers=[f"log1p({clamp('fare', 0, 500)})", _LOG_MILES], categories=[_PAYMENT]),
-    target="tipped",
-    output="tip_chance",
-)
-
-# Where a stretch began and how many trips it has had are both known at the dropoff.
-SHIFT_END = ChanceModel(
-    Features(
-        numbers=[
-            f"log1p({_HOURS_WORKED})",
-            _HOURS_WORKED,
-            "log(trip_no)",
-            f"log1p({clamp('trip_no - 30', 0, 1e9)})",
-            clamp(hours_between("trip_start", "trip_end"), 0, 2),
-            "sin(hour(trip_end) * pi() / 12)",
-            "cos(hour(trip_end) * pi() / 12)",
-            "dropoff_community_area IS NULL",
-        ],
-        categories=[f"floor({_HOURS_WORKED} / 2)"],
-    ),
-    target="is_last",
-    output="end_chance",
-)
+
+def on_the_clock(moment: str) -> list[Column]:
+    """The sine and cosine of the hour, which put 23:00 next to midnight."""
+    angle = F.hour(moment) * (2 * math.pi / 24)
+    return [F.sin(angle), F.cos(angle)]
+
+
+def _payment() -> Column:
+    return F.upper(F.trim("payment_type"))
+
+
+def _log_miles() -> Column:
+    return F.log1p(clamp("trip_miles", 0, MOST_MILES))
 
 
 def metered_trips(trips: DataFrame) -> DataFrame:
     """The trips whose total can be predicted: those with a metered time and distance."""
-    return trips.where(f"trip_seconds > 0 AND trip_miles > 0 AND {is_finite('trip_miles')}")
+    return trips.where("trip_seconds > 0 AND trip_miles > 0").where(is_finite("trip_miles"))
+
+
+def trip_total_model() -> AmountModel:
+    """What one of :func:`metered_trips` costs, judged without any of its amounts."""
+    minutes = F.col("trip_seconds") / 60
+    log_miles, log_minutes = _log_miles(), F.log1p(clamp(minutes, 0, MOST_MINUTES))
+    features = Features(
+        numbers=[
+            log_miles,
+            log_minutes,
+            log_miles**2,
+            log_minutes**2,
+            (log_miles - log_minutes) ** 2,
+            F.col("trip_miles") >= MOST_MILES,
+            minutes >= MOST_MINUTES,
+        ],
+        categories=[_payment(), F.col("pickup_community_area")],
+    )
+    return AmountModel(features, target="trip_total", output="predicted_total")
 
 
 def located_trips(trips: DataFrame) -> DataFrame:
     """The trips whose duration can be learnt: those with a metered time and both places."""
-    return trips.where(f"trip_seconds > 0 AND {is_finite(*PICKUP, *DROPOFF)}")
+    return trips.where("trip_seconds > 0").where(is_finite(*PICKUP, *DROPOFF))
+
+
+def trip_seconds_model() -> AmountModel:
+    """How long one of :func:`located_trips` takes, judged by what is known at pickup."""
+    miles = great_circle_miles(PICKUP, DROPOFF)
+    log_distance = F.log(clamp(miles, 0, MOST_MILES) + 0.5)
+    traffic_hour = F.concat_ws(" ", F.weekday("trip_start") >= 5, F.hour("trip_start"))
+    features = Features([log_distance, log_distance**2, miles == 0], [traffic_hour])
+    return AmountModel(features, target="trip_seconds", output="predicted_seconds", least=1.0)
 
 
 def trips_with_tips_known(trips: DataFrame) -> DataFrame:
     """The trips that report their tips, with the flag ``tipped``."""
-    return derive(trips.where(is_finite("tips")), tipped="tips > 0")
+    return trips.where(is_finite("tips")).withColumn("tipped", F.col("tips") > 0)
+
+
+def tip_model() -> ChanceModel:
+    """Whether one of :func:`trips_with_tips_known` gets a recorded tip."""
+    features = Features([F.log1p(clamp("fare", 0, HIGHEST_FARE)), _log_miles()], [_payment()])
+    return ChanceModel(features, target="tipped", output="tip_chance")
 
 
 def trips_in_stretches(trips: DataFrame) -> DataFrame:
     """All trips with their place in their stretch of work and the flag ``is_last``."""
-    placed = derive(place_trips(trips, ["dropoff_community_area"]), is_last="trip_no = n_trips")
-    return placed.drop("hi", "n_trips", "trip_count", "qualifies")
+    placed = place_trips(trips, ["dropoff_community_area"])
+    hindsight = ("hi", "n_trips", "trip_count")
+    return placed.withColumn("is_last", F.expr("trip_no = n_trips")).drop(*hindsight)
+
+
+def shift_end_model() -> ChanceModel:
+    """Whether one of :func:`trips_in_stretches` is the last of its stretch.
+
+    Where the stretch began and how many trips it has had are both known at the dropoff.
+    """
+    hours_worked = clamp(hours_between("lo", "trip_end"), 0, 24)
+    features = Features(
+        numbers=[
+            hours_worked,
+            F.log1p(hours_worked),
+            F.log("trip_no"),
+            F.log1p(at_least(F.col("trip_no") - MOST_TRIPS_OF_ONE_CAB, 0)),
+            clamp(hours_between("trip_start", "trip_end"), 0, 2),
+            *on_the_clock("trip_end"),
+            F.isnull("dropoff_community_area"),
+        ],
+        categories=[F.floor(hours_worked / 2)],
+    )
+    return ChanceModel(features, target="is_last", output="end_chance")

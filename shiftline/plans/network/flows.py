@@ -1,63 +1,72 @@
 """Passenger flows between community areas and between census tracts."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from shiftline.frames import aggregate, derive, project
 from shiftline.functions.times import week_start
-from shiftline.functions.windows import over
-from shiftline.operators.graphs import modular_clusters, page_rank, shortest_paths
+from shiftline.operators.communities import modular_clusters
+from shiftline.operators.graphs import page_rank, shortest_paths
 from shiftline.operators.ranking import exact_percentiles
-from shiftline.plans.shifts.model import QUALIFIES
+from shiftline.plans.shifts.model import qualifies
 from shiftline.sources.scratch import materialize
 
+_AREAS = {"pickup_community_area": "pickup_area", "dropoff_community_area": "dropoff_area"}
+_AREA_PAIR = [*_AREAS.values()]
+
 
 def _between_areas(trips: DataFrame) -> DataFrame:
-    moves = derive(trips, pickup_area="pickup_community_area", dropoff_area="dropoff_community_area")
-    return moves.where("pickup_area IS NOT NULL AND dropoff_area IS NOT NULL")
+    return trips.withColumnsRenamed(_AREAS).dropna(subset=_AREA_PAIR)
 
 
 def _tract_moves(trips: DataFrame) -> DataFrame:
-    ends = ["pickup_census_tract AS src", "dropoff_census_tract AS dst"]
-    return aggregate(trips, ends, weight="count(*)").where("src IS NOT NULL AND dst IS NOT NULL")
+    """(src, dst, weight): the number of trips from each tract to each other, or within it."""
+    moves = trips.groupBy("pickup_census_tract", "dropoff_census_tract").count()
+    return moves.toDF("src", "dst", "weight").where("src IS NOT NULL AND dst IS NOT NULL")
 
 
 def flow_matrix(trips: DataFrame) -> DataFrame:
     """The weekly origin-destination matrix of paid trips, with revenue and median travel time."""
-    moves = derive(_between_areas(trips.where(QUALIFIES)), trip_week=week_start("trip_start"))
-    cell = ["trip_week", "pickup_area", "dropoff_area"]
-    volumes = aggregate(moves, cell, n_trips="count(*)", total="sum(trip_total)")
+    moves = _between_areas(trips).where(qualifies())
+    moves = moves.withColumn("trip_week", week_start("trip_start"))
+    cell = ["trip_week", *_AREA_PAIR]
+    volumes = moves.groupBy(*cell).agg(
+        F.count("*").alias("n_trips"), F.sum("trip_total").alias("total")
+    )
     timed = moves.where("trip_seconds > 0")
     medians = exact_percentiles(timed, cell, "trip_seconds", {"median_seconds": 0.5})
-    return project(
-        volumes.join(medians, cell, "left"),
-        *volumes.columns,
-        "median_seconds",
-        share=f"n_trips / sum(n_trips) {over(['trip_week', 'pickup_area'])}",
+    leaving = F.sum("n_trips").over(Window.partitionBy("trip_week", "pickup_area"))
+    return volumes.join(medians, cell, "left").select(
+        *volumes.columns, "median_seconds", (F.col("n_trips") / leaving).alias("share")
     )
 
 
 def fastest_routes(trips: DataFrame) -> DataFrame:
-    """The least travel time between any two areas when typical trips may be chained."""
-    moves = project(_between_areas(trips), "trip_seconds", src="pickup_area", dst="dropoff_area")
-    timed = moves.where("src != dst AND trip_seconds > 0")
-    medians = exact_percentiles(timed, ["src", "dst"], "trip_seconds", {"cost": 0.5}, interpolate=False)
-    links = materialize(medians.select("src", "dst", "cost"))
-    direct = project(links, "src", "dst", direct_seconds="bigint(cost)")
-    return project(
-        shortest_paths(links).join(direct, ["src", "dst"], "left"),
-        *("src AS from_area", "dst AS to_area", "cost AS best_seconds", "hops", "direct_seconds"),
+    """The least travel time between any two areas when typical trips may be chained.
+
+    The typical time from one area to another is the lower median of the trips between them.
+    """
+    timed = _between_areas(trips).where("pickup_area != dropoff_area AND trip_seconds > 0")
+    medians = exact_percentiles(timed, _AREA_PAIR, "trip_seconds", {"cost": 0.5}, interpolate=False)
+    links = materialize(medians.selectExpr(*_AREA_PAIR, "bigint(cost)").toDF("src", "dst", "cost"))
+    return (
+        shortest_paths(links)
+        .join(links.withColumnRenamed("cost", "direct_seconds"), ["src", "dst"], "left")
+        .withColumnsRenamed({"src": "from_area", "dst": "to_area", "cost": "best_seconds"})
     )
 
 
 def tract_ranks(trips: DataFrame) -> DataFrame:
     """The share of its time that a cab spends in each tract if it follows the passengers."""
     moves = materialize(_tract_moves(trips))
-    ends = project(moves, "stack(2, src, weight, 0L, dst, 0L, weight) AS (node, leaving, entering)")
-    traffic = aggregate(ends, ["node"], pickups="sum(leaving)", dropoffs="sum(entering)")
+    traffic = (
+        moves.selectExpr("stack(2, src, weight, 0L, dst, 0L, weight) AS (node, leaving, entering)")
+        .groupBy("node")
+        .agg(F.sum("leaving").alias("pickups"), F.sum("entering").alias("dropoffs"))
+    )
     return page_rank(moves).join(traffic, "node").withColumnRenamed("node", "tract")
 
 
 def service_zones(trips: DataFrame) -> DataFrame:
     """Connected groups of tracts within which most trips stay."""
-    edges = project(_tract_moves(trips).where("src != dst"), "weight", a="src", b="dst")
+    edges = _tract_moves(trips).where("src != dst").toDF("a", "b", "weight")
     return modular_clusters(edges).withColumnsRenamed({"node": "tract", "cluster": "zone_id"})

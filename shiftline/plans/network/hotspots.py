@@ -1,42 +1,51 @@
 """Contiguous places of dense pickups, as candidates for taxi stands."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from shiftline.frames import aggregate, derive, project, scalars
-from shiftline.functions.geo import PICKUP
 from shiftline.operators.graphs import connected_components
 from shiftline.operators.ordered import with_position
 from shiftline.operators.proximity import neighbours_within
+from shiftline.schemas import PICKUP
 from shiftline.sources.scratch import materialize
 
 RADIUS_MILES = 0.5
 DENSE_ONE_IN = 200
 
 
-def hotspots(trips: DataFrame, miles: float = RADIUS_MILES, one_in: int = DENSE_ONE_IN) -> DataFrame:
+def hotspots(
+    trips: DataFrame, miles: float = RADIUS_MILES, one_in: int = DENSE_ONE_IN
+) -> DataFrame:
     """Every pickup point with the pickups near it and, if it is dense, its hotspot's number.
 
     A point is dense if at least one in ``one_in`` of all pickups lies within ``miles`` of it.
-    Dense points that are near each other, directly or through others, form a hotspot.
+    Dense points that are near each other, directly or through others, form a hotspot. Hotspots
+    are numbered in the order of their least point.
     """
-    located = project(trips, latitude=PICKUP[0], longitude=PICKUP[1])
-    valid = located.where("abs(latitude) <= 90 AND abs(longitude) <= 180")
-    counts = aggregate(valid, ["latitude", "longitude"], weight="count(*)")
-    points = materialize(project(counts, "weight", point="struct(latitude, longitude)"))
-    total = scalars(points, total="sum(weight)").total or 0
-
-    nearby = aggregate(neighbours_within(points, miles), ["point"], nearby_pickups="sum(weight)")
+    points = materialize(_pickup_points(trips))
+    all_pickups = points.agg(F.sum("weight")).first()[0] or 0
+    nearby = neighbours_within(points, miles).groupBy("point").agg(F.sum("weight").alias("nearby"))
     measured = materialize(points.join(nearby, "point"))
-    is_dense = f"nearby_pickups * {one_in} >= {total}"
+
+    is_dense = F.col("nearby") * one_in >= all_pickups
     links = neighbours_within(measured.where(is_dense), miles)
-    chains = connected_components(project(links, a="point", b="neighbour"))
-    grouped = derive(
-        measured.join(chains.withColumnRenamed("node", "point"), "point", "left"),
-        component="coalesce(component, point)",
+    chains = connected_components(links.selectExpr("point AS a", "neighbour AS b"))
+    grouped = measured.join(chains.toDF("point", "least_point"), "point", "left")
+    grouped = grouped.withColumn("least_point", F.coalesce("least_point", "point"))
+    heads = grouped.where(is_dense).where("least_point = point").select("least_point")
+    numbered = with_position(heads, ["least_point"], "place")
+    return grouped.join(numbered, "least_point", "left").selectExpr(
+        "point.*", "weight AS pickups", "nearby AS nearby_pickups", "int(place + 1) AS hotspot_no"
     )
-    heads = grouped.where(f"{is_dense} AND component = point").select("component")
-    return project(
-        grouped.join(with_position(heads, ["component"], "place"), "component", "left"),
-        *("point.latitude", "point.longitude", "weight AS pickups", "nearby_pickups"),
-        hotspot_no="int(place + 1)",
+
+
+def _pickup_points(trips: DataFrame) -> DataFrame:
+    """Each distinct, valid pickup ``point`` with its number of pickups as ``weight``."""
+    return (
+        trips.select(*PICKUP)
+        .toDF("latitude", "longitude")
+        .where("abs(latitude) <= 90 AND abs(longitude) <= 180")
+        .groupBy("latitude", "longitude")
+        .count()
+        .selectExpr("struct(latitude, longitude) AS point", "count AS weight")
     )

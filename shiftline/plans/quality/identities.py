@@ -1,18 +1,21 @@
 """Sort out taxi ids: several ids for one cab, and one id for many cabs."""
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from shiftline.frames import aggregate, derive, project, union_all
-from shiftline.functions.geo import DROPOFF, PICKUP
-from shiftline.functions.text import ascii_upper
-from shiftline.functions.times import interval, seconds_between
+from shiftline.functions.columns import named
+from shiftline.functions.times import TICK, seconds_between
 from shiftline.operators.graphs import connected_components
 from shiftline.operators.intervals import interval_islands
 from shiftline.operators.keyed import possibly_repeated
-from shiftline.plans.quality.vehicles import chain_trips
+from shiftline.operators.stacking import union_all
+from shiftline.plans.fleet.sequences import company_name
+from shiftline.plans.quality.vehicles import ROUTE_COLUMNS, chain_trips
 from shiftline.plans.shifts.model import TAXI
+from shiftline.schemas import DROPOFF, PICKUP, TIMESTAMP
 from shiftline.session import shipped
 from shiftline.sources.scratch import materialize
 
@@ -29,60 +32,66 @@ TRIPS_PER_LANE = 4000
 
 def linked_ids(*sources: DataFrame) -> DataFrame:
     """Group the taxi ids that ``sources`` report for the same trip ids, through any chain."""
-    reports = union_all(rows.select("trip_id", "taxi_id") for rows in sources)
-    named = reports.where("trip_id != '' AND taxi_id != ''")
-    pairs = materialize(possibly_repeated(named, ["trip_id"]).distinct())
+    reports = union_all(*(rows.select("trip_id", "taxi_id") for rows in sources))
+    complete = reports.where("trip_id != '' AND taxi_id != ''")
+    pairs = materialize(possibly_repeated(complete, ["trip_id"]).distinct())
     # Linking each id to the least one of its trip connects the same groups as all pairs would.
-    hubs = materialize(aggregate(pairs, ["trip_id"], b="min(taxi_id)", n="count(*)").where("n > 1"))
-    groups = connected_components(project(pairs.join(hubs, "trip_id"), "b", a="taxi_id"))
-    sizes = materialize(aggregate(groups, ["component"], group_size="count(*)"))
-    members = groups.join(sizes, "component")
-    return project(members, "node AS taxi_id", "component AS group_id", "group_size")
+    hubs = pairs.groupBy("trip_id").agg(F.min("taxi_id").alias("hub"), F.count("*").alias("n_ids"))
+    links = pairs.join(materialize(hubs.where("n_ids > 1")), "trip_id")
+    groups = connected_components(links.selectExpr("taxi_id AS a", "hub AS b"))
+    sizes = materialize(groups.groupBy("component").count())
+    return groups.join(sizes, "component").selectExpr(
+        "node AS taxi_id", "component AS group_id", "count AS group_size"
+    )
 
 
 def shared_ids(trips: DataFrame) -> DataFrame:
     """The taxi ids that are on two different trips at once too often to be a single cab."""
-    real = f"trip_end > trip_start AND trip_end < trip_start + {interval(LONGEST_REAL_TRIP)}"
+    start, end = F.col("trip_start"), F.col("trip_end")
     # Ending a tick early keeps back-to-back trips apart; distinct drops rides stored twice.
-    times = project(trips.where(real), *TAXI, lo="trip_start", hi="trip_end - INTERVAL 1 MICROSECOND")
-    busy = interval_islands(derive(times.distinct(), n="1"), TAXI, {"n": "sum"})
-    taxis = aggregate(busy, TAXI, n="sum(n)", clashes="sum(n - 1)")
-    return taxis.where(f"clashes >= greatest({MIN_CLASHES}, {MIN_CLASH_SHARE} * n)").select(*TAXI)
+    rides = (
+        trips.where((end > start) & (end < start + LONGEST_REAL_TRIP))
+        .select(*TAXI, start.alias("lo"), (end - TICK).alias("hi"))
+        .distinct()
+        .withColumn("n_trips", F.lit(1))
+    )
+    n_trips = F.sum("n_trips")
+    n_clashes = n_trips - F.count("*")
+    is_shared = (n_clashes >= MIN_CLASHES) & (n_clashes >= n_trips * MIN_CLASH_SHARE)
+    busy = interval_islands(rides, TAXI, {"n_trips": "sum"})
+    return busy.groupBy(*TAXI).agg(is_shared.alias("is_shared")).where("is_shared").select(*TAXI)
 
 
-def with_vehicles(trips: DataFrame) -> DataFrame:
-    """Add ``vehicle_id``: the taxi id, or under a shared id a cab that could have made the trip.
+def with_vehicles(trips: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``columns`` of each trip, taxi_id among them, and its ``vehicle_id``.
 
-    A shared id's trips are chained per company and service day. A day with many trips is dealt
-    into lanes of bounded size, so that no task holds more than one lane's trips at a time.
+    That is the taxi id, or under a shared id a cab that could have made the trip on that day.
     """
     shared = materialize(shared_ids(trips))
-    day = ["taxi_id", "fleet", "service_day"]
-    pooled = derive(
-        trips.join(shared, "taxi_id", "left_semi"),
-        fleet=f"xxhash64({ascii_upper('trim(company)')})",
-        service_day=f"date(trip_start - {interval(SERVICE_DAY_BEGINS)})",
-    )
-    lanes = materialize(aggregate(pooled, day, n_lanes=f"count(*) DIV {TRIPS_PER_LANE} + 1"))
-    lane = "pmod(xxhash64(trip_id, trip_start), n_lanes)"
-    day_begins = "CAST(service_day AS TIMESTAMP_NTZ)"
-    legs = project(
-        pooled.join(lanes, day),
-        "trip_id",
-        "trip_start",
-        lane=f"concat(service_day, '-', hex(xxhash64({', '.join(day)}, {lane})))",
-        begins=seconds_between(day_begins, "trip_start"),
-        ends=seconds_between(day_begins, "trip_end"),
-        **dict(zip(("from_lat", "from_lon", "to_lat", "to_lon"), (*PICKUP, *DROPOFF))),
-    )
-    chained = legs.groupBy("lane").applyInArrow(
-        shipped(chain_trips), "trip_id string, trip_start timestamp_ntz, lane string, cab bigint"
+    single = trips.join(shared, "taxi_id", "left_anti").withColumn("vehicle_id", F.col("taxi_id"))
+    pooled = _with_lane(trips.join(shared, "taxi_id", "left_semi"))
+
+    day_begins = F.col("service_day").cast(TIMESTAMP)
+    times = [seconds_between(day_begins, moment) for moment in ("trip_start", "trip_end")]
+    route = [*times, F.xxhash64("trip_id"), *map(F.col, (*PICKUP, *DROPOFF))]
+    result_schema = pooled.selectExpr(*columns, "lane", "bigint(NULL) AS cab").schema
+    split = (
+        pooled.select(*columns, "lane", *named(dict(zip(ROUTE_COLUMNS, route))))
+        .groupBy("lane")
+        .applyInArrow(shipped(chain_trips), result_schema)
+        .withColumn("vehicle_id", F.concat_ws("/", "taxi_id", "lane", "cab"))
     )
-    split = pooled.drop("fleet", "service_day").join(chained, ["trip_id", "trip_start"])
-    single = trips.join(shared, "taxi_id", "left_anti")
-    return union_all(
-        [
-            derive(single, vehicle_id="taxi_id"),
-            derive(split, vehicle_id="concat(taxi_id, '/', lane, '/', cab)").drop("lane", "cab"),
-        ]
+    return union_all(single, split).select(*columns, "vehicle_id")
+
+
+def _with_lane(trips: DataFrame) -> DataFrame:
+    """Deal each id's trips of one company and ``service_day`` into lanes of bounded size."""
+    service_day = F.to_date(F.col("trip_start") - SERVICE_DAY_BEGINS)
+    pooled = trips.withColumns(
+        {"service_day": service_day, "pool": F.xxhash64("taxi_id", company_name(), service_day)}
     )
+    n_lanes = F.ceil(F.count("*") / TRIPS_PER_LANE)
+    pools = materialize(pooled.groupBy("pool").agg(n_lanes.alias("n_lanes")))
+    lane_no = F.pmod(F.xxhash64("trip_id", "trip_start"), "n_lanes")
+    lane = F.concat_ws("-", "service_day", F.hex("pool"), lane_no)
+    return pooled.join(pools, "pool").withColumn("lane", lane)

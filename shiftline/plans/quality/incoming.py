@@ -1,152 +1,187 @@
 """Audit files and staged rows before they are loaded."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from shiftline.frames import aggregate, derive, project, union_all
+from shiftline.functions.columns import first_true, named
 from shiftline.functions.numbers import is_finite, sum_or_zero
 from shiftline.functions.parsing import parse
 from shiftline.functions.text import ascii_lower
 from shiftline.functions.times import week_start
-from shiftline.operators.validation import first_true
-from shiftline.plans.ingest.intake import IS_DATA_LINE, IS_RAGGED
-from shiftline.plans.ingest.rules import REJECTED, WEEKLY_KEY, check_rows, split_sound
-from shiftline.schemas import RIDE_FIELDS, TIME_FIELDS, TIMESTAMP, TYPED_FIELDS
-from shiftline.sources.text_files import BYTE_ORDER_MARK
+from shiftline.operators.intervals import totals
+from shiftline.plans.ingest.intake import HEADER_LINE, is_ragged
+from shiftline.plans.ingest.rules import STAGED_ROW, WEEKLY_KEY, check_once, check_rows, split_sound
+from shiftline.schemas import RIDE_FIELDS, TIME_FIELDS, TIMESTAMP
+from shiftline.sources.line_writer import BYTE_ORDER_MARK
+from shiftline.sources.scratch import materialize
 
 _NUMBER_TYPES = ("int", "bigint", "double")
 
 
-def _as_cells(rows: DataFrame, fields: dict[str, str], *keep: str) -> DataFrame:
-    """One row per field of each row: ``keep``, column_name, wanted_type and raw_value."""
-    cells = ", ".join(
-        f"'{name}', '{kind.removesuffix('_ntz')}', {name}" for name, kind in fields.items()
-    )
-    return project(
-        rows, *keep, f"stack({len(fields)}, {cells}) AS (column_name, wanted_type, raw_value)"
-    )
-
-
-def _read_cells(cells: DataFrame) -> DataFrame:
-    """Add ``number``, the value of a readable number cell, and ``unreadable``."""
-    numbers = " ".join(
-        f"WHEN '{kind}' THEN double({parse('raw_value', kind)})" for kind in _NUMBER_TYPES
-    )
-    no_value = (
-        f"CASE wanted_type WHEN 'timestamp' THEN {parse('raw_value', TIMESTAMP)} IS NULL "
-        "WHEN 'string' THEN false ELSE number IS NULL END"
-    )
-    with_numbers = derive(cells, number=f"CASE wanted_type {numbers} END")
-    return derive(with_numbers, unreadable=f"raw_value IS NOT NULL AND {no_value}")
+def _fields_of(kind: str) -> list[str]:
+    return [name for name, own_kind in RIDE_FIELDS.items() if own_kind == kind]
 
 
 def cast_errors(staged: DataFrame) -> DataFrame:
     """Every staged value that cannot be read as its type."""
-    cells = _read_cells(_as_cells(staged, TYPED_FIELDS, "batch_id", "row_no", "source"))
-    shown = ("batch_id", "row_no", "column_name", "source", "wanted_type", "raw_value")
-    return project(cells.where("unreadable"), *shown)
+    errors = F.concat(*(_unreadable_values(kind) for kind in (TIMESTAMP, *_NUMBER_TYPES)))
+    listed = staged.select(*STAGED_ROW, "source", F.inline(F.array_compact(errors)))
+    return listed.select(*STAGED_ROW, "column_name", "source", "wanted_type", "raw_value")
+
+
+def _unreadable_values(kind: str) -> Column:
+    """An array with an entry for each field of ``kind``: its error, or null if it has none."""
+    names = _fields_of(kind)
+
+    def error(text: Column, position: Column) -> Column:
+        details = F.struct(
+            F.get(F.lit(names), position).alias("column_name"),
+            F.lit(kind.removesuffix("_ntz")).alias("wanted_type"),
+            text.alias("raw_value"),
+        )
+        return F.when(text.isNotNull() & parse(text, kind).isNull(), details)
+
+    return F.transform(F.array(*names), error)
 
 
 def column_profile(staged: DataFrame) -> DataFrame:
     """Nulls, faults, cardinality and range of each field; each distinct text is parsed once."""
-    # A row of nulls that weighs nothing gives every field its line even if nothing is staged.
-    blank = project(staged.sparkSession.range(1), n="0", **dict.fromkeys(RIDE_FIELDS, "NULL"))
-    cells = _as_cells(union_all([derive(staged, n="1"), blank]), RIDE_FIELDS, "n")
-    values = aggregate(cells, ["column_name", "wanted_type", "raw_value"], n="sum(n)")
-    finite = f"IF({is_finite('number')}, number, NULL)"
-    return aggregate(
-        _read_cells(values),
-        ["column_name"],
-        n_null=sum_or_zero("n", "raw_value IS NULL"),
-        n_empty=sum_or_zero("n", "raw_value = ''"),
-        n_unreadable=sum_or_zero("n", "unreadable"),
-        n_distinct="count(raw_value)",
-        max_length="max(length(raw_value))",
-        min_value=f"min({finite})",
-        max_value=f"max({finite})",
+    name, text = F.col("column_name"), F.col("text")
+    numbers = (F.when(name.isin(_fields_of(kind)), parse(text, kind)) for kind in _NUMBER_TYPES)
+    is_readable = (
+        F.when(name.isin(_fields_of("string")), True)
+        .when(name.isin(*TIME_FIELDS), parse(text, TIMESTAMP).isNotNull())
+        .otherwise(F.isnotnull("number"))
     )
+    finite = F.when(is_finite("number"), F.col("number"))
+    counts = {
+        "n_null": sum_or_zero("count", text.isNull()),
+        "n_empty": sum_or_zero("count", text == ""),
+        "n_unreadable": sum_or_zero("count", text.isNotNull() & ~is_readable),
+        "n_distinct": F.count(text),
+    }
+    profile = (
+        staged.unpivot([], [*RIDE_FIELDS], "column_name", "text")
+        .groupBy(name, text)
+        .count()
+        .withColumn("number", F.coalesce(*numbers))
+        .groupBy(name)
+        .agg(
+            *named(counts),
+            F.max(F.length(text)).alias("max_length"),
+            F.min(finite).alias("min_value"),
+            F.max(finite).alias("max_value"),
+        )
+    )
+    every_field = staged.sparkSession.tvf.explode(F.lit([*RIDE_FIELDS])).toDF("column_name")
+    return every_field.join(profile, "column_name", "left").fillna(0, [*counts])
 
 
 def reject_reasons(staged: DataFrame) -> DataFrame:
-    """Per source file, how many rows break each cleaning rule."""
+    """Per source file, how many rows break each cleaning rule; a row may break several."""
+    gaps = {
+        "no_trip_id": F.isnull("trip_id"),
+        "no_taxi_id": F.isnull("taxi_id"),
+        "no_start": F.isnull("trip_start"),
+        "no_end": F.isnull("trip_end"),
+    }
     counts = {
-        "n_rows": "count(*)",
-        "no_trip_id": "count_if(trip_id IS NULL)",
-        "no_taxi_id": "count_if(taxi_id IS NULL)",
-        "no_start": "count_if(trip_start IS NULL)",
-        "no_end": "count_if(trip_end IS NULL)",
-        "inverted": "count_if(inverted)",
-        "n_bad": f"count_if({REJECTED})",
+        "n_rows": F.count("*"),
+        **{rule: F.count_if(rule) for rule in (*gaps, "inverted")},
+        "n_bad": F.count_if("rejected"),
     }
-    batches = aggregate(check_rows(staged, TIME_FIELDS), ["source", "batch_id"], **counts)
-    totals = {name: f"sum({name})" for name in counts}
-    sources = aggregate(batches, ["source"], n_batches="count(*)", **totals)
-    return derive(sources, bad_share="n_bad / n_rows")
+    return (
+        check_rows(staged.withColumns(gaps), TIME_FIELDS)
+        .groupBy("source", "batch_id")
+        .agg(*named(counts))
+        .groupBy("source")
+        .agg(F.count("*").alias("n_batches"), *totals(dict.fromkeys(counts, "sum")))
+        .withColumn("bad_share", F.expr("n_bad / n_rows"))
+    )
 
 
 def header_drift(notices: DataFrame, lines: DataFrame) -> DataFrame:
     """Compare each file's header and shape with the expected ones, since loading never does."""
-    expected = "array(" + ", ".join(f"'{name}'" for name in RIDE_FIELDS) + ")"
-    bare = f"""regexp_replace(line, '^{BYTE_ORDER_MARK}|"', '')"""
-    names = f"transform(split({bare}, ','), name -> replace({ascii_lower('trim(name)')}, ' ', '_'))"
+    expected, names = F.lit([*RIDE_FIELDS]), F.col("names")
     verdicts = {
-        "match": f"names = {expected}",
-        "reordered": f"array_sort(names) = array_sort({expected})",
-        "foreign": "true",
+        "match": names == expected,
+        "reordered": F.sort_array(names) == F.sort_array(expected),
     }
-    agreement = f"zip_with(names, {expected}, (found, wanted) -> found <=> wanted)"
-    headers = project(
-        derive(lines.where(f"NOT {IS_DATA_LINE}"), names=names),
-        "file_id",
-        verdict=first_true(verdicts),
-        first_difference=f"int(nullif(array_position({agreement}, false), 0))",
+    difference = F.array_position(F.zip_with(names, expected, F.equal_null), False)
+    is_header = F.col("line_no") == HEADER_LINE
+    headers = (
+        lines.where(is_header)
+        .withColumn("names", _header_names())
+        .select(
+            "file_id",
+            first_true(verdicts).otherwise("foreign").alias("verdict"),
+            F.nullifzero(difference).cast("int").alias("first_difference"),
+        )
     )
-    shapes = aggregate(
-        derive(lines.where(IS_DATA_LINE), ragged_no=f"IF({IS_RAGGED}, line_no, NULL)"),
-        ["file_id"],
-        n_data_lines="count(*)",
-        n_ragged="count(ragged_no)",
-        first_ragged="min(ragged_no)",
+    shapes = (
+        lines.where(~is_header)
+        .withColumn("ragged_no", F.when(is_ragged(), F.col("line_no")))
+        .groupBy("file_id")
+        .agg(
+            F.count("*").alias("n_data_lines"),
+            F.count("ragged_no").alias("n_ragged"),
+            F.min("ragged_no").alias("first_ragged"),
+        )
     )
-    files = notices.select("file_id", "path").distinct()
-    return derive(
-        files.join(headers, "file_id", "left").join(shapes, "file_id", "left"),
-        verdict="nvl(verdict, 'empty')",
-        n_data_lines="nvl(n_data_lines, 0)",
-        n_ragged="nvl(n_ragged, 0)",
+    return (
+        notices.select("file_id", "path")
+        .distinct()
+        .join(headers, "file_id", "left")
+        .join(shapes, "file_id", "left")
+        .fillna({"verdict": "empty", "n_data_lines": 0, "n_ragged": 0})
     )
 
 
+def _header_names() -> Column:
+    """The names in a header ``line``, spelt the way fields are named."""
+    pieces = F.split(F.regexp_replace("line", f'^{BYTE_ORDER_MARK}|"', ""), ",")
+    return F.transform(pieces, lambda piece: F.translate(ascii_lower(F.trim(piece)), " ", "_"))
+
+
 def lost_corrections(staged: DataFrame, trips: DataFrame) -> DataFrame:
     """Sound staged rows that differ from the stored trip they would be ignored for."""
-    ride = f"struct({', '.join(RIDE_FIELDS)})"
-    stored = project(trips, "trip_id", trip_week=week_start("trip_start"), old=ride)
-    sent = project(split_sound(staged)[0], *WEEKLY_KEY, "batch_id", "row_no", new=ride)
-    differing = ", ".join(f"IF(new.{name} <=> old.{name}, NULL, '{name}')" for name in RIDE_FIELDS)
-    return project(
-        sent.join(stored, list(WEEKLY_KEY)).where("new != old"),
-        *("batch_id", "row_no", "trip_id"),
-        stored_start="old.trip_start",
-        changed=f"concat_ws(',', {differing})",
-        stored_total="old.trip_total",
-        staged_total="new.trip_total",
+    ride = F.struct(*RIDE_FIELDS)
+    sound, _ = split_sound(check_once(staged))
+    stored = trips.select("trip_id", week_start("trip_start").alias("trip_week"), ride.alias("old"))
+    differing = (F.when(~F.equal_null(name, f"old.{name}"), name) for name in RIDE_FIELDS)
+    return (
+        sound.join(stored, list(WEEKLY_KEY))
+        .where(ride != F.col("old"))
+        .select(
+            *STAGED_ROW,
+            "trip_id",
+            F.col("old.trip_start").alias("stored_start"),
+            F.concat_ws(",", *differing).alias("changed"),
+            F.col("old.trip_total").alias("stored_total"),
+            F.col("trip_total").alias("staged_total"),
+        )
     )
 
 
 def recovery_status(staged: DataFrame, trips: DataFrame) -> DataFrame:
-    """For each trip id with an unsound row: is the trip stored, was it resent, or is it missing?"""
-    ids = aggregate(
-        check_rows(staged.where("trip_id != ''")),
-        ["trip_id"],
-        n_bad="count(reason)",
-        resent="any(reason IS NULL)",
-        earliest="min(IF(reason IS NULL, NULL, struct(batch_id, row_no, source)))",
-    ).where("n_bad > 0")
-    stored = derive(trips.select("trip_id").distinct(), is_stored="true")
-    return project(
-        ids.join(stored, "trip_id", "left"),
+    """For each trip id with an unsound row: is it stored, was it resent, or is it missing?"""
+    is_bad = F.isnotnull("reason")
+    troubled = materialize(
+        check_rows(staged.where("trip_id != ''"))
+        .groupBy("trip_id")
+        .agg(
+            F.count_if(is_bad).alias("n_bad"),
+            F.bool_or(~is_bad).alias("was_resent"),
+            F.min(F.when(is_bad, F.struct(*STAGED_ROW, "source"))).alias("first_bad"),
+        )
+        .where("n_bad > 0")
+    )
+    stored = trips.join(troubled, "trip_id", "left_semi").groupBy("trip_id").count()
+    status = first_true({"stored": F.isnotnull("count"), "resent": F.col("was_resent")})
+    return troubled.join(stored, "trip_id", "left").select(
         "trip_id",
         "n_bad",
-        first_batch_id="earliest.batch_id",
-        first_source="earliest.source",
-        status=first_true({"stored": "is_stored", "resent": "resent", "missing": "true"}),
+        F.col("first_bad.batch_id").alias("first_batch_id"),
+        F.col("first_bad.source").alias("first_source"),
+        status.otherwise("missing").alias("status"),
     )

@@ -2,10 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shiftline.frames import derive, project
 from shiftline.plans.quality import identities, incoming, stored
 from shiftline.plans.reports.weekly import weekly_report
-from shiftline.plans.shifts.model import build_shifts
+from shiftline.plans.shifts.model import SHIFT_INPUTS, build_shifts
 from shiftline.sources.datasets import read_dataset, read_staged, read_trips
 
 
@@ -72,12 +71,13 @@ def linked_taxi_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_shared_taxi_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every trip a vehicle: its taxi, or one of the cabs behind a shared taxi id."""
-    trips = identities.with_vehicles(read_trips(spark, data_dir))
-    shown = ("trip_id", "trip_start", "trip_end", "taxi_id", "vehicle_id")
-    return project(trips, *shown, is_shared="vehicle_id != taxi_id")
+    shown = ("trip_id", "trip_start", "trip_end", "taxi_id")
+    trips = identities.with_vehicles(read_trips(spark, data_dir), shown)
+    return trips.selectExpr("*", "vehicle_id != taxi_id AS is_shared")
 
 
 def weekly_top_vehicle_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report each week's ten best shifts after shared taxi ids are split into vehicles."""
-    trips = derive(identities.with_vehicles(read_trips(spark, data_dir)), taxi_id="vehicle_id")
-    return weekly_report(build_shifts(trips)).withColumnRenamed("taxi_id", "vehicle_id")
+    trips = identities.with_vehicles(read_trips(spark, data_dir), SHIFT_INPUTS)
+    shifts = build_shifts(trips.drop("taxi_id").withColumnRenamed("vehicle_id", "taxi_id"))
+    return weekly_report(shifts).withColumnRenamed("taxi_id", "vehicle_id")

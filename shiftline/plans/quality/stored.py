@@ -1,19 +1,20 @@
 """Audit the stored trips for faults that cleaning lets through."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from shiftline.frames import aggregate, derive, project
-from shiftline.functions.numbers import sum_or_zero
-from shiftline.functions.times import seconds_between, week_start
-from shiftline.functions.windows import over
+from shiftline.functions.columns import any_of, is_true, named
+from shiftline.functions.numbers import or_zero, sum_or_zero
+from shiftline.functions.times import HOUR, monday, seconds_between, week_start
+from shiftline.functions.windows import in_order
 from shiftline.operators.keyed import possibly_repeated
 from shiftline.operators.sweeps import count_overlaps
-from shiftline.plans.shifts.model import QUALIFIES, TAXI
+from shiftline.plans.shifts.model import TAXI, qualifies
 from shiftline.sources.scratch import materialize
 
 AMOUNT_TOLERANCE = 0.005
 METER_ROUNDING_SECONDS = 900
-MAX_MILES_PER_HOUR = 100
+MAX_MILES_PER_HOUR = 100.0
 
 # Trips that agree in all of these are taken to be one ride.
 SAME_RIDE = ("taxi_id", "trip_start", "trip_end", "trip_seconds", "trip_miles", "trip_total")
@@ -24,66 +25,74 @@ def ids_in_several_weeks(trips: DataFrame) -> DataFrame:
 
     An id is unique within a week, so the calendar bounds its rows.
     """
-    copies = derive(
-        possibly_repeated(trips, ["trip_id"]),
-        copy_no=f"row_number() {over(['trip_id'], ['created_at', 'trip_start'])}",
+    copy_no = F.row_number().over(in_order(["trip_id"], ["created_at", "trip_start"]))
+    return (
+        possibly_repeated(trips, ["trip_id"])
+        .withColumn("copy_no", copy_no)
+        .groupBy("trip_id")
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.count_distinct("taxi_id").alias("n_taxis"),
+            F.min("trip_start").alias("first_start"),
+            F.max("trip_start").alias("last_start"),
+            F.min_by("trip_start", "copy_no").alias("original_start"),
+            sum_or_zero("trip_total", F.col("copy_no") > 1).alias("extra_total"),
+        )
+        .where(monday("first_start") < monday("last_start"))
     )
-    return aggregate(
-        copies,
-        ["trip_id"],
-        n_rows="count(*)",
-        n_taxis="count(DISTINCT taxi_id)",
-        first_start="min(trip_start)",
-        last_start="max(trip_start)",
-        original_start="min_by(trip_start, copy_no)",
-        extra_total=sum_or_zero("trip_total", "copy_no > 1"),
-    ).where(f"{week_start('first_start')} < {week_start('last_start')}")
 
 
 def rekeyed_duplicates(trips: DataFrame) -> DataFrame:
     """The qualifying trips that repeat an earlier one under another id."""
-    suspects = possibly_repeated(trips.where(QUALIFIES), SAME_RIDE)
-    copies = derive(suspects, ride=f"struct({', '.join(SAME_RIDE)})")
-    rides = aggregate(
-        copies,
-        ["ride"],
-        original_trip_id="min(struct(created_at, trip_id)).trip_id",
-        n_copies="count(*)",
+    suspects = possibly_repeated(trips.where(qualifies()), SAME_RIDE)
+    copies = suspects.withColumn("ride", F.struct(*SAME_RIDE))
+    rides = copies.groupBy("ride").agg(
+        F.min_by("trip_id", F.struct("created_at", "trip_id")).alias("original_trip_id"),
+        F.count("*").alias("n_copies"),
+    )
+    return (
+        copies.join(materialize(rides), "ride")
+        .where("trip_id != original_trip_id")
+        .select("trip_id", "trip_start", "taxi_id", "trip_total", "original_trip_id", "n_copies")
     )
-    extra = copies.join(materialize(rides), "ride").where("trip_id != original_trip_id")
-    shown = ("trip_id", "trip_start", "taxi_id", "trip_total", "original_trip_id", "n_copies")
-    return project(extra, *shown)
 
 
 def overlapping_trips(trips: DataFrame) -> DataFrame:
     """The trips during which their taxi was also on others, with the number of those."""
-    counts = count_overlaps(derive(trips, lo="trip_start", hi="trip_end"), TAXI, ["trip_id"])
-    times = ("lo AS trip_start", "hi AS trip_end")
-    return project(counts.where("n_overlaps > 0"), "trip_id", *times, "taxi_id", "n_overlaps")
+    ranges = trips.selectExpr(*TAXI, "trip_id", "trip_start AS lo", "trip_end AS hi")
+    return (
+        count_overlaps(ranges, TAXI, ["trip_id"])
+        .where("n_overlaps > 0")
+        .selectExpr("trip_id", "lo AS trip_start", "hi AS trip_end", "taxi_id", "n_overlaps")
+    )
 
 
 def inconsistencies(trips: DataFrame) -> DataFrame:
     """The trips whose total, metered time or speed contradicts their other fields."""
-    parts = "fare + nvl(tips, 0) + nvl(tolls, 0) + nvl(extras, 0)"
-    elapsed = seconds_between("trip_start", "trip_end")
-    tests = {
-        "bad_total": f"abs(trip_total - ({parts})) > {AMOUNT_TOLERANCE}D",
-        "bad_seconds": f"trip_seconds < 0 OR abs(trip_seconds - {elapsed}) > {METER_ROUNDING_SECONDS}",
-        "bad_speed": f"trip_seconds > 0 AND trip_miles * 3600 > {MAX_MILES_PER_HOUR}D * trip_seconds",
+    seconds = F.col("trip_seconds")
+    parts = F.col("fare") + or_zero("tips") + or_zero("tolls") + or_zero("extras")
+    clock_error = F.abs(seconds - seconds_between("trip_start", "trip_end"))
+    too_fast = F.col("trip_miles") * HOUR.total_seconds() > seconds * MAX_MILES_PER_HOUR
+    flags = {
+        "bad_total": is_true(F.abs(F.col("trip_total") - parts) > AMOUNT_TOLERANCE),
+        "bad_seconds": is_true((seconds < 0) | (clock_error > METER_ROUNDING_SECONDS)),
+        "bad_speed": is_true((seconds > 0) & too_fast),
     }
-    flags = {name: f"({test}) IS TRUE" for name, test in tests.items()}
-    return project(trips, "trip_id", "trip_start", "taxi_id", **flags).where(" OR ".join(flags))
+    flagged = trips.where(any_of(flags.values()))
+    return flagged.select("trip_id", "trip_start", "taxi_id", *named(flags))
 
 
 def arrival_profile(trips: DataFrame) -> DataFrame:
     """How many of each week's trips were loaded how many weeks later."""
-    delay = "int(datediff(trunc(created_at, 'week'), trunc(trip_start, 'week')) DIV 7)"
-    arrivals = aggregate(
-        trips,
-        [f"{week_start('trip_start')} AS trip_week", f"{delay} AS weeks_late"],
-        n_trips="count(*)",
-        n_loads="count(DISTINCT created_at)",
-        total="sum(trip_total)",
+    weeks_late = (F.datediff(monday("created_at"), monday("trip_start")) / 7).cast("int")
+    week = Window.partitionBy("trip_week")
+    arrived = F.sum("n_trips").over(week.orderBy("weeks_late")) / F.sum("n_trips").over(week)
+    return (
+        trips.groupBy(week_start("trip_start").alias("trip_week"), weeks_late.alias("weeks_late"))
+        .agg(
+            F.count("*").alias("n_trips"),
+            F.count_distinct("created_at").alias("n_loads"),
+            F.sum("trip_total").alias("total"),
+        )
+        .withColumn("arrived_share", arrived)
     )
-    so_far, week = over(["trip_week"], ["weeks_late"]), over(["trip_week"])
-    return derive(arrivals, arrived_share=f"sum(n_trips) {so_far} / sum(n_trips) {week}")

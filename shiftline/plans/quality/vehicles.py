@@ -13,13 +13,16 @@ MOST_TRIPS = 16
 UNKNOWN_LEG_MILES = 2.0
 MILES_PER_DEGREE = 69.1
 
+# What chaining needs of a trip. Times are in seconds, and the first three give the order.
+ROUTE_COLUMNS = ("begins", "ends", "tie_break", "from_lat", "from_lon", "to_lat", "to_lon")
+
 
 def chain_trips(lane: pa.Table) -> pa.Table:
     """Give each trip, in time order, to the nearest cab that is free and can get there in time.
 
-    A trip that no cab can take starts a new one. Returns the trips with their ``cab`` number.
+    A trip that no cab can take starts a new one. Returns the other columns and the ``cab``.
     """
-    lane = lane.sort_by([(name, "ascending") for name in ("begins", "ends", "trip_id")])
+    lane = lane.sort_by([(name, "ascending") for name in ROUTE_COLUMNS[:3]])
     begins, ends = lane["begins"].to_numpy(), lane["ends"].to_numpy()
     pickups, dropoffs = _points(lane, "from"), _points(lane, "to")
     cab_of = np.zeros(len(lane), dtype=np.int64)
@@ -41,7 +44,7 @@ def chain_trips(lane: pa.Table) -> pa.Table:
             cab, first[n_cabs], n_cabs = n_cabs, trip, n_cabs + 1
         cab_of[trip], last[cab] = cab, trip
         n_trips[cab] += 1
-    return lane.select(["trip_id", "trip_start", "lane"]).append_column("cab", pa.array(cab_of + 1))
+    return lane.drop_columns(list(ROUTE_COLUMNS)).append_column("cab", pa.array(cab_of + 1))
 
 
 def _points(lane: pa.Table, side: str) -> np.ndarray:

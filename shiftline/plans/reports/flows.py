@@ -1,23 +1,26 @@
 """From files to the weekly report. A step that fails raises, so no stale report is given."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from shiftline.frames import derive, project
+from shiftline.functions.times import TICK
 from shiftline.operators.ordered import with_position
 from shiftline.plans.ingest.exports import split_exports
 from shiftline.plans.ingest.intake import ingest_folder, stage_files
 from shiftline.plans.ingest.loading import load_batches
-from shiftline.plans.reports.weekly import weekly_report
+from shiftline.plans.reports.weekly import PLACES, weekly_report
 from shiftline.plans.shifts.incremental import read_shifts, update_shifts
-from shiftline.sources.folder import Folder
-from shiftline.sources.text_files import number_lines, scan_text
+from shiftline.sources.scratch import scratch_scope
+from shiftline.sources.text_files import name_within, read_text_files
 from shiftline.sources.warehouse import Warehouse
 
 
-def current_report(warehouse: Warehouse, trips: DataFrame | None = None) -> DataFrame:
+def current_report(
+    warehouse: Warehouse, trips: DataFrame | None = None, places: int = PLACES
+) -> DataFrame:
     """Bring the shifts table up to date and report the best shifts of every week."""
     update_shifts(warehouse, trips)
-    return weekly_report(read_shifts(warehouse))
+    return weekly_report(read_shifts(warehouse), places)
 
 
 def report_from_intake(
@@ -31,14 +34,19 @@ def report_from_intake(
 def report_from_exports(warehouse: Warehouse, exports: str, intake_folder: str) -> DataFrame:
     """Start from bulk exports: split them into ``intake_folder``, ingest the weeks and report.
 
-    The weekly files are written in parallel but take their turn by export, then by week.
+    The weekly files are written in parallel, so their modification times mean nothing. They
+    take their turn by export, then by week.
     """
     spark = warehouse.spark
-    written = split_exports(spark, exports, intake_folder).written
-    turns = with_position(written, ["arrived_at", "export_id", "week"], "turn")
-    with number_lines(scan_text(spark.read, intake_folder)) as found:
-        files = project(found.files, "file_id", "path", name=Folder(spark, intake_folder).relative("path"))
-        in_turn = "localtimestamp() + INTERVAL 1 MICROSECOND * turn"
-        stage_files(warehouse, derive(files.join(turns, "name"), arrived_at=in_turn), found.lines)
+    with scratch_scope(spark):
+        written = split_exports(spark, exports, intake_folder).written
+        turns = with_position(written, ["arrived_at", "export_id", "week"], "turn")
+        found = read_text_files(spark, intake_folder)
+        notices = (
+            found.files.select("file_id", "path", name_within(spark, intake_folder).alias("name"))
+            .join(turns, "name")
+            .withColumn("arrived_at", F.localtimestamp() + F.col("turn") * TICK)
+        )
+        stage_files(warehouse, notices, found.lines)
     load_batches(warehouse)
     return current_report(warehouse)

@@ -5,19 +5,14 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shiftline.plans.ingest.queries import restore_exports, restore_installation
+from shiftline.plans.ingest.queries import restore_exports, restore_intake, while_importing
+from shiftline.plans.reports.display import for_display, render
 from shiftline.plans.reports.flows import current_report, report_from_exports, report_from_intake
-from shiftline.plans.reports.weekly import (
-    company_report,
-    for_display,
-    render,
-    revised_places,
-    weekly_report,
-)
+from shiftline.plans.reports.weekly import company_report, revised_places, weekly_report
 from shiftline.plans.shifts.incremental import refresh_shifts
 from shiftline.plans.shifts.model import build_shifts
 from shiftline.plans.shifts.queries import LAST_RUN
-from shiftline.sources.datasets import read_trips
+from shiftline.sources.datasets import read_dataset, read_trips
 from shiftline.sources.scratch import materialize, scratch_path
 from shiftline.sources.warehouse import Warehouse
 
@@ -45,9 +40,10 @@ def export_to_weekly_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def intake_to_weekly_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Go from the intake folder to the weekly report in a warehouse with trips and shifts."""
-    warehouse, folder, notices = restore_installation(spark, data_dir)
+    warehouse = Warehouse.scratch(spark)
+    folder = while_importing(warehouse, data_dir, lambda: restore_intake(spark, data_dir))
     refresh_shifts(warehouse)
-    return report_from_intake(warehouse, folder, notices)
+    return report_from_intake(warehouse, folder, read_dataset(spark, data_dir, "intake_files"))
 
 
 def company_top_shifts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,102 +1,71 @@
 """Rank shifts by their earnings, week by week."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from datetime import datetime
-from itertools import groupby
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from shiftline.frames import aggregate, derive, project
 from shiftline.functions.numbers import to_cents
-from shiftline.functions.text import abbreviate_id
-from shiftline.functions.times import time_cell
-from shiftline.functions.windows import over
-from shiftline.operators.intervals import containment_join, fuse_packed, pack_ranges
+from shiftline.functions.times import week_start
+from shiftline.operators.intervals import fuse_packed, label_islands, pack_ranges, totals
 from shiftline.operators.ranking import top_k
 from shiftline.plans.shifts.model import (
-    IS_SHIFT,
-    MEASURES,
-    QUALIFIES,
+    EARNINGS,
     SHIFT_GAP,
-    SHIFT_WEEK,
     TAXI,
-    build_shifts,
+    is_shift,
     loaded_before,
     trip_ranges,
 )
 
 PLACES = 10
-RANKING = (f"{to_cents('shift_total')} DESC NULLS FIRST", "taxi_id", "lo")
-
-# Each column of the printed report, with its heading and what it shows.
-DISPLAY_COLUMNS = {
-    "taxi": ("Taxi ID", abbreviate_id("taxi_id")),
-    "trip_count": ("Trip count", "trip_count"),
-    "fares": ("Fares", "shift_fare"),
-    "tips": ("Tips", "shift_tips"),
-    "tolls": ("Tolls", "shift_tolls"),
-    "extras": ("Extras", "shift_extras"),
-    "total": ("Total", "shift_total"),
-    "total_miles": ("Total miles", "shift_miles"),
-    "total_seconds": ("Total seconds", "shift_seconds"),
-}
 
 
 def rank_shifts(shifts: DataFrame, within: Sequence[str] = (), places: int = PLACES) -> DataFrame:
-    """The best shifts per ``shift_week`` and ``within``; a shift counts where it begins."""
-    return top_k(derive(shifts, shift_week=SHIFT_WEEK), [*within, "shift_week"], RANKING, places)
+    """The best shifts per ``shift_week`` and ``within``, with their place in ``row_num``.
+
+    A shift counts in the week in which it begins. Totals are compared in cents, and ties go to
+    the smaller taxi id, then the earlier shift.
+    """
+    ranking = [to_cents("shift_total").desc_nulls_first(), "taxi_id", "lo"]
+    weekly = shifts.withColumn("shift_week", week_start("lo"))
+    return top_k(weekly, [*within, "shift_week"], ranking, places)
 
 
 def weekly_report(shifts: DataFrame, places: int = PLACES) -> DataFrame:
     """The highest-earning shifts of every week with all their figures."""
-    return project(
-        rank_shifts(shifts, places=places),
-        *("shift_week", "row_num", "shift_id", "taxi_id", "lo", "shift_total", "shift_fare"),
-        *("shift_tolls", "shift_tips", "shift_extras", "shift_miles"),
-        shift_seconds="double(shift_seconds)",
-        trip_count="double(trip_count)",
+    return rank_shifts(shifts, places=places).selectExpr(
+        "shift_week",
+        "row_num",
+        "shift_id",
+        "taxi_id",
+        "lo",
+        "shift_total",
+        "shift_fare",
+        "shift_tolls",
+        "shift_tips",
+        "shift_extras",
+        "shift_miles",
+        "double(shift_seconds) AS shift_seconds",
+        "double(trip_count) AS trip_count",
     )
 
 
-def for_display(report: DataFrame) -> DataFrame:
-    """The lines of a weekly report as people read them, with shortened taxi ids."""
-    shown = {name: value for name, (_, value) in DISPLAY_COLUMNS.items()}
-    return project(report, "shift_week", "row_num", **shown)
-
-
-def render(display: DataFrame) -> Iterator[str]:
-    """Yield one text table per week of :func:`for_display`, oldest week first."""
-    lines = sorted(display.collect(), key=lambda line: (line.shift_week, line.row_num))
-    headings = [heading for heading, _ in DISPLAY_COLUMNS.values()]
-    for week, group in groupby(lines, key=lambda line: line.shift_week):
-        body = [[_cell(name, line[name]) for name in DISPLAY_COLUMNS] for line in group]
-        widths = [max(map(len, column)) for column in zip(headings, *body)]
-        table = [headings, ["-" * width for width in widths], *body]
-        rows = ("  ".join(map(str.rjust, row, widths)) for row in table)
-        yield "\n".join([f"Week of {week.date()}", *rows])
-
-
-def _cell(name: str, value: str | float | None) -> str:
-    if value is None or isinstance(value, str):
-        return value or "-"
-    return f"{value:.0f}" if name in ("trip_count", "total_seconds") else f"{value:.2f}"
-
-
 def company_report(trips: DataFrame, places: int = PLACES) -> DataFrame:
     """A weekly report per company; a shift goes to the one that most of its paid trips name."""
-    hours = aggregate(
-        trips.where(f"{QUALIFIES} AND company IS NOT NULL"),
-        [*TAXI, "company", f"{time_cell('trip_start', SHIFT_GAP)} AS cell"],
-        first_start="min(trip_start)",
-        votes="count(*)",
+    hours = pack_ranges(trip_ranges(trips), [*TAXI, "company"], EARNINGS, SHIFT_GAP)
+    vote = F.expr("IF(trip_count > 0 AND company IS NOT NULL, struct(-trip_count, company), NULL)")
+    shifts = (
+        label_islands(hours, TAXI)
+        .groupBy(*TAXI, F.col("island_lo").alias("lo"), "company")
+        .agg(*totals(EARNINGS))
+        .groupBy(*TAXI, "lo")
+        .agg(F.min(vote)["company"].alias("company"), *totals(EARNINGS))
+        .where("company IS NOT NULL")
     )
-    shift = [*TAXI, "lo", "trip_count", "shift_total"]
-    placed = containment_join(hours, build_shifts(trips), TAXI, "first_start")
-    figures = {name: f"max({name})" for name in ("trip_count", "shift_total")}
-    votes = aggregate(placed, [*TAXI, "lo", "company"], votes="sum(votes)", **figures)
-    winner = "min(struct(-votes, company)).company"
-    ranked = rank_shifts(aggregate(votes, [*TAXI, "lo"], company=winner, **figures), ["company"], places)
-    return project(ranked, "company", "shift_week", "row_num", *shift)
+    ranked = rank_shifts(shifts, ["company"], places)
+    return ranked.select("company", "shift_week", "row_num", *TAXI, "lo", *EARNINGS)
 
 
 def revised_places(trips: DataFrame, published_at: datetime, places: int = PLACES) -> DataFrame:
@@ -104,20 +73,29 @@ def revised_places(trips: DataFrame, published_at: datetime, places: int = PLACE
 
     Both editions come from one pass: packed ranges of early trips simply enter both.
     """
-    ranges = derive(trip_ranges(trips), is_early=loaded_before(published_at))
-    packed = pack_ranges(ranges, [*TAXI, "is_early"], MEASURES, SHIFT_GAP).repartition(*TAXI)
-    editions = derive(packed, edition="explode(IF(is_early, array('old', 'new'), array('new')))")
-    shifts = fuse_packed(editions, [*TAXI, "edition"], MEASURES).where(IS_SHIFT)
+    ranges = trip_ranges(trips).withColumn("is_early", loaded_before(published_at))
+    editions = (
+        pack_ranges(ranges, [*TAXI, "is_early"], EARNINGS, SHIFT_GAP)
+        .repartition(*TAXI)
+        .selectExpr("*", "explode(IF(is_early, array('old', 'new'), array('new'))) AS edition")
+    )
+    shifts = fuse_packed(editions, [*TAXI, "edition"], EARNINGS).where(is_shift())
     shown = {"taxi_id": "taxi_id", "lo": "lo", "total": "shift_total"}
-    sides = {
-        f"{edition}_{name}": f"max(IF(edition = '{edition}', {column}, NULL))"
+    side_by_side = [
+        F.max(F.when(F.col("edition") == edition, F.col(column))).alias(f"{edition}_{name}")
         for edition in ("old", "new")
         for name, column in shown.items()
-    }
-    paired = aggregate(rank_shifts(shifts, ["edition"], places), ["shift_week", "row_num"], **sides)
-    unchanged = (
-        "old_taxi_id <=> new_taxi_id AND old_lo <=> new_lo "
-        f"AND {to_cents('old_total')} <=> {to_cents('new_total')}"
+    ]
+    return (
+        rank_shifts(shifts, ["edition"], places)
+        .groupBy("shift_week", "row_num")
+        .agg(*side_by_side)
+        .withColumn("was_published", F.count("old_lo").over(Window.partitionBy("shift_week")) > 0)
+        .where(F.col("was_published") & (_report_line("old") != _report_line("new")))
+        .drop("was_published")
     )
-    flagged = derive(paired, was_published=f"count(old_lo) {over(['shift_week'])} > 0")
-    return flagged.where(f"was_published AND NOT ({unchanged})").drop("was_published")
+
+
+def _report_line(edition: str) -> Column:
+    """What a reader of ``edition`` sees at a place; within a struct, null equals null."""
+    return F.struct(f"{edition}_taxi_id", f"{edition}_lo", to_cents(f"{edition}_total"))

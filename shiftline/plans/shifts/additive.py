@@ -8,29 +8,32 @@ full rebuild. :mod:`shiftline.plans.shifts.incremental` does not, and is the def
 import logging
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from shiftline.frames import aggregate, derive, project, union_all
-from shiftline.functions.numbers import sum_or_zero
+from shiftline.functions.columns import first_true, named
+from shiftline.functions.numbers import or_zero, sum_or_zero
 from shiftline.functions.ranges import range_union
 from shiftline.functions.times import timestamp
-from shiftline.functions.windows import over
 from shiftline.operators.incremental import high_water_mark, incremental_filter
-from shiftline.operators.intervals import BOUNDS, interval_islands, overlap_join
-from shiftline.operators.validation import first_true
+from shiftline.operators.intervals import BOUNDS, combined, interval_islands, totals
+from shiftline.operators.range_joins import overlap_join
+from shiftline.operators.stacking import union_all
 from shiftline.plans.shifts.model import (
     MEASURES,
-    NEW_SHIFT_ID,
-    QUALIFIES,
     SHIFT_GAP,
     SUMS,
     TAXI,
     build_shifts,
     loaded_before,
+    new_shift_id,
+    qualifies,
     trip_ranges,
+    with_range,
 )
 from shiftline.plans.tables import SHIFT_COLUMNS, TRIPS
 from shiftline.schemas import TIMESTAMP
+from shiftline.sources.scratch import materialize, scratch_scope
 from shiftline.sources.warehouse import Table, Warehouse
 
 log = logging.getLogger(__name__)
@@ -40,6 +43,7 @@ ADDITIVE_SHIFTS = Table(
     "additive_shifts", {**SHIFT_COLUMNS, "first_lo": TIMESTAMP, "action": "string"}
 )
 
+# The high-water mark of an empty shifts table.
 NO_MARK = datetime(1970, 1, 1)
 
 _STORED = ("stored_lo", "stored_hi")
@@ -51,80 +55,76 @@ def update_additively(warehouse: Warehouse, trips: DataFrame | None = None) -> D
     A stored shift that several new ranges overlap cannot be merged by key. It stays as it is,
     with the action 'conflict', and a warning gives the number of such shifts.
     """
-    with warehouse.transaction() as changes:
+    with scratch_scope(warehouse.spark), warehouse.transaction() as changes:
         trips = changes.read(TRIPS) if trips is None else trips
         if not changes.folders_of(ADDITIVE_SHIFTS):
-            first = derive(build_shifts(trips), first_lo="lo", action="'inserted'")
-            return changes.replace(ADDITIVE_SHIFTS, first, rebalance=False)
+            first_build = _as_inserted(build_shifts(trips))
+            return changes.append(ADDITIVE_SHIFTS, first_build, rebalance=False)
         stored = changes.read(ADDITIVE_SHIFTS)
         mark = high_water_mark(stored, "updated_at") or NO_MARK
         merged = merge_additively(stored, measure_new_ranges(trips, mark))
         written = changes.replace(ADDITIVE_SHIFTS, merged, rebalance=False)
-    conflicts = written.where("action = 'conflict'").count()
-    if conflicts:
+    if conflicts := written.where("action = 'conflict'").count():
         log.warning("%d shifts overlap several new ranges and were left unchanged", conflicts)
     return written
 
 
 def new_ranges(new_trips: DataFrame) -> DataFrame:
     """The ranges (taxi_id, lo, hi) that newly loaded trips form among themselves."""
-    return interval_islands(trip_ranges(new_trips), TAXI, {}, SHIFT_GAP)
+    return interval_islands(with_range(new_trips), TAXI, {}, SHIFT_GAP)
 
 
 def measure_new_ranges(trips: DataFrame, mark: datetime) -> DataFrame:
     """The ranges of the trips past ``mark``, measured over all qualifying trips they overlap."""
     ranges = new_ranges(incremental_filter(trips, "created_at", after=mark))
-    counted = trip_ranges(trips.where(QUALIFIES)).withColumnsRenamed(dict(zip(BOUNDS, _STORED)))
-    totals = {name: f"{function}({name})" for name, function in MEASURES.items()}
-    return aggregate(overlap_join(ranges, counted, TAXI, _STORED), [*TAXI, *BOUNDS], **totals)
+    counted = trip_ranges(trips.where(qualifies())).withColumnsRenamed(dict(zip(BOUNDS, _STORED)))
+    pairs = overlap_join(ranges, counted, TAXI, _STORED)
+    return pairs.groupBy(*TAXI, *BOUNDS).agg(*totals(MEASURES))
 
 
 def match_stored(ranges: DataFrame, stored: DataFrame) -> DataFrame:
-    """Pair each range with the stored shifts it overlaps (shift_id, stored_lo, stored_hi), if any."""
-    shifts = project(stored, "shift_id", *TAXI, stored_lo="lo", stored_hi="hi")
+    """Pair each range with any stored shifts it overlaps (shift_id, stored_lo, stored_hi)."""
+    shifts = stored.selectExpr("shift_id", *TAXI, "lo AS stored_lo", "hi AS stored_hi")
     return overlap_join(ranges, shifts, TAXI, _STORED, "left")
 
 
 def preview_matches(new_trips: DataFrame, stored: DataFrame) -> DataFrame:
     """Number the stored shifts that each range of ``new_trips`` would be added onto."""
-    own = [*TAXI, "lo"]
-    return project(
-        match_stored(new_ranges(new_trips), stored),
+    same_range = Window.partitionBy(*TAXI, "lo")
+    return match_stored(new_ranges(new_trips), stored).select(
         *TAXI,
         *BOUNDS,
-        f"count(stored_lo) {over(own, ['stored_lo'])} AS match_no",
-        f"count(stored_lo) {over(own)} AS n_matches",
+        F.count("stored_lo").over(same_range.orderBy("stored_lo")).alias("match_no"),
+        F.count("stored_lo").over(same_range).alias("n_matches"),
         *_STORED,
     )
 
 
 def merge_additively(stored: DataFrame, measured: DataFrame) -> DataFrame:
     """Merge measured ranges into the stored shifts on shift_id: add to matches, insert the rest."""
-    figures = [*TAXI, *BOUNDS, *MEASURES]
-    updates = aggregate(
-        match_stored(measured, stored),
-        [f"coalesce(shift_id, {NEW_SHIFT_ID}) AS shift_id"],
-        n_ranges="count(*)",
-        new=f"min(struct({', '.join(figures)}))",
+    matches = materialize(match_stored(measured, stored))
+    additions = (
+        matches.where("shift_id IS NOT NULL")
+        .groupBy("shift_id")
+        .agg(F.count("*").alias("n_ranges"), F.struct(*combined(MEASURES)).alias("new"))
     )
-    actions = {
-        "inserted": "lo IS NULL",
-        "kept": "n_ranges IS NULL",
-        "updated": "n_ranges = 1",
-        "conflict": "true",
-    }
-    merged = {
-        "taxi_id": "new.taxi_id",
+    added = {
         **dict(zip(BOUNDS, range_union(BOUNDS, ("new.lo", "new.hi")))),
-        **{name: f"nvl({name}, 0) + new.{name}" for name in ("trip_count", *SUMS)},
-        "updated_at": "new.updated_at",
+        **{name: or_zero(name) + F.col(f"new.{name}") for name in ("trip_count", *SUMS)},
+        "updated_at": F.col("new.updated_at"),
     }
-    return derive(
-        stored.join(updates, "shift_id", "full"),
-        **{name: f"IF(n_ranges = 1, {value}, {name})" for name, value in merged.items()},
-        first_lo="coalesce(first_lo, new.lo)",
-        action=first_true(actions),
-    ).drop("n_ranges", "new")
+    is_update = F.col("n_ranges") == 1
+    action = first_true({"kept": F.isnull("n_ranges"), "updated": is_update}).otherwise("conflict")
+    after = {name: F.when(is_update, value).otherwise(F.col(name)) for name, value in added.items()}
+    existing = stored.join(additions, "shift_id", "left").withColumns({**after, "action": action})
+    inserted = _as_inserted(matches.where("shift_id IS NULL"))
+    return union_all(existing, inserted).selectExpr(*ADDITIVE_SHIFTS.columns)
+
+
+def _as_inserted(shifts: DataFrame) -> DataFrame:
+    return shifts.withColumns(
+        {"shift_id": new_shift_id(), "first_lo": F.col("lo"), "action": F.lit("inserted")}
+    )
 
 
 def trips_past_mark(trips: DataFrame, last_run: datetime) -> DataFrame:
@@ -133,26 +133,31 @@ def trips_past_mark(trips: DataFrame, last_run: datetime) -> DataFrame:
     The mark is the newest load with a qualifying trip, so later loads without one come again.
     """
     seen = loaded_before(last_run)
-    mark = high_water_mark(trips.where(f"{seen} AND {QUALIFIES}"), "created_at") or NO_MARK
-    return project(
-        incremental_filter(trips, "created_at", after=mark),
-        *("trip_id", "trip_start", "taxi_id", "created_at"),
-        mark=timestamp(mark),
-        seen_before=seen,
+    mark = high_water_mark(trips.where(seen & qualifies()), "created_at") or NO_MARK
+    return (
+        incremental_filter(trips, "created_at", after=mark)
+        .select("trip_id", "trip_start", "taxi_id", "created_at")
+        .withColumns({"mark": timestamp(mark), "seen_before": seen})
     )
 
 
 def audit_drift(additive: DataFrame, full: DataFrame) -> DataFrame:
-    """Set each taxi's additive shifts against those of a full rebuild."""
-    both = union_all([derive(full, is_full="true"), derive(additive, is_full="false")])
+    """Set each taxi's additive shifts against those of a full rebuild.
+
+    An additive shift is wrong if no full one has the same bounds and number of trips.
+    """
+    is_full = F.col("is_full")
     figures = {
-        "full_shifts": "count_if(is_full)",
-        "additive_shifts": "count_if(NOT is_full)",
-        "wrong_shifts": "IF(any(is_full), 0, count(*))",
-        "full_trips": sum_or_zero("trip_count", "is_full"),
-        "additive_trips": sum_or_zero("trip_count", "NOT is_full"),
-        "full_total": sum_or_zero("shift_total", "is_full"),
-        "additive_total": sum_or_zero("shift_total", "NOT is_full"),
+        "full_shifts": F.count_if(is_full),
+        "additive_shifts": F.count_if(~is_full),
+        "wrong_shifts": F.when(F.bool_or(is_full), 0).otherwise(F.count("*")),
+        "full_trips": sum_or_zero("trip_count", is_full),
+        "additive_trips": sum_or_zero("trip_count", ~is_full),
+        "full_total": sum_or_zero("shift_total", is_full),
+        "additive_total": sum_or_zero("shift_total", ~is_full),
     }
-    shapes = aggregate(both, [*TAXI, *BOUNDS, "trip_count"], **figures)
-    return aggregate(shapes, TAXI, **{name: f"sum({name})" for name in figures})
+    both = union_all(
+        full.withColumn("is_full", F.lit(True)), additive.withColumn("is_full", F.lit(False))
+    )
+    alike = both.groupBy(*TAXI, *BOUNDS, "trip_count").agg(*named(figures))
+    return alike.groupBy(*TAXI).agg(*totals(dict.fromkeys(figures, "sum")))

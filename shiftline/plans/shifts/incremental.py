@@ -6,61 +6,43 @@ new trips therefore gives what fusing all trips would, however late the new ones
 
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame
-
-from shiftline.frames import aggregate, derive, project, union_all
-from shiftline.functions.times import HOUR, time_cell
-from shiftline.operators.incremental import high_water_mark, incremental_filter
-from shiftline.operators.intervals import fuse_packed, pack_ranges
-from shiftline.operators.validation import first_true
+from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
+
+from shiftline.functions.times import day_number, monday, timestamp, week_start
+from shiftline.operators.incremental import incremental_filter
+from shiftline.operators.intervals import fuse_packed
+from shiftline.operators.stacking import union_all
+from shiftline.plans.shifts.change_feed import SHIFT_CHANGES, shift_changes
 from shiftline.plans.shifts.model import (
-    IS_SHIFT,
     MEASURES,
-    NEW_SHIFT_ID,
-    SHIFT_GAP,
-    SHIFT_WEEK,
     TAXI,
-    trip_ranges,
+    build_stretches,
+    is_shift,
+    new_shift_id,
+    pack_trips,
+    padded_end,
 )
 from shiftline.plans.tables import SHIFT_COLUMNS, SHIFTS, TRIPS
-from shiftline.schemas import TIMESTAMP
 from shiftline.sources.warehouse import Snapshot, Table, Transaction, Warehouse, Weeks
 
-SHIFT_CHANGES = Table(
-    "shift_changes",
-    {
-        "taxi_id": "string",
-        "lo": TIMESTAMP,
-        "hi": TIMESTAMP,
-        "change": "string",
-        "n_old": "bigint",
-        "trip_count": "bigint",
-        "trips_added": "bigint",
-        "shift_total": "double",
-        "total_added": "double",
-        "loaded_through": TIMESTAMP,
-    },
-)
-
 _LOADED_THROUGH = "shifts.loaded_through"
+_TRIPS_VERSION = "shifts.trips_version"
+
+_DAY_ZERO = date(1970, 1, 1)
 
 
 def loaded_through(snapshot: Snapshot) -> datetime | None:
     """The high-water mark: the shifts table reflects the trips created up to this time."""
-    mark = snapshot.marks.get(_LOADED_THROUGH)
+    mark = snapshot.mark(_LOADED_THROUGH)
     return datetime.fromisoformat(mark) if mark else None
 
 
-def read_shifts(source: Warehouse | Snapshot, weeks: Weeks | None = None) -> DataFrame:
+def read_shifts(
+    source: Warehouse | Snapshot, weeks: Weeks | None = None, table: Table = SHIFTS
+) -> DataFrame:
     """The shifts of the written table, or those that begin in ``weeks``."""
-    return project(source.read(SHIFTS, weeks).where(IS_SHIFT), *SHIFT_COLUMNS)
-
-
-def as_table_rows(stretches: DataFrame) -> DataFrame:
-    """Add the week to stretches, and an id to those that are shifts and have none yet."""
-    known = "shift_id" if "shift_id" in stretches.columns else "NULL"
-    shift_id = f"IF({IS_SHIFT}, coalesce({known}, {NEW_SHIFT_ID}), NULL)"
-    return derive(stretches, shift_id=shift_id, shift_week=SHIFT_WEEK)
+    return source.read(table, weeks).where(is_shift()).selectExpr(*SHIFT_COLUMNS)
 
 
 def update_shifts(
@@ -68,90 +50,104 @@ def update_shifts(
 ) -> None:
     """Merge the trips loaded since the last run into the shifts table, in one commit.
 
-    ``trips`` is the trips table, by default that of the warehouse. With ``change_feed``, the
-    shifts that the run inserts, changes or fuses are appended to :data:`SHIFT_CHANGES`.
+    ``trips`` is the trips table. By default it is that of the warehouse, of which only the files
+    written since the last run are opened. With ``change_feed``, the shifts that the run inserts,
+    changes or fuses are appended to :data:`SHIFT_CHANGES`.
     """
     with warehouse.transaction() as changes:
-        take_new_loads(changes, changes.read(TRIPS) if trips is None else trips, change_feed)
+        take_new_loads(changes, trips, change_feed)
 
 
 def refresh_shifts(warehouse: Warehouse, trips: DataFrame | None = None) -> None:
     """Build the shifts table from all trips, replacing the earlier one as a whole."""
     with warehouse.transaction() as changes:
         changes.detach(SHIFTS, changes.folders_of(SHIFTS))
-        changes.marks[_LOADED_THROUGH] = ""
-        take_new_loads(changes, changes.read(TRIPS) if trips is None else trips)
+        changes.set_mark(_LOADED_THROUGH, None)
+        changes.set_mark(_TRIPS_VERSION, None)
+        take_new_loads(changes, trips)
 
 
-def take_new_loads(changes: Transaction, trips: DataFrame, change_feed: bool = False) -> None:
+def take_new_loads(
+    changes: Transaction, trips: DataFrame | None = None, change_feed: bool = False
+) -> None:
     """Merge the trips past the high-water mark, and move the mark."""
-    unseen = incremental_filter(trips, "created_at", after=loaded_through(changes))
-    mark = high_water_mark(unseen, "created_at")
-    if mark is None:
+    is_own_table = trips is None
+    if is_own_table:
+        last_read = changes.warehouse.snapshot(changes.mark(_TRIPS_VERSION) or 0)
+        trips = changes.read_since(TRIPS, last_read)
+    new_trips = incremental_filter(trips, "created_at", after=loaded_through(changes))
+    spans = _weekly_spans(new_trips)
+    if not spans:
         return
-    new_trips = incremental_filter(unseen, "created_at", up_to=mark)
-    weeks = merge_trips(changes, new_trips)
-    changes.marks[_LOADED_THROUGH] = mark.isoformat()
+    weeks = _weeks_reached(changes, SHIFTS, spans)
+    mark = max(span.last_load for span in spans)
     if change_feed:
-        feed = shift_changes(changes.base.read(SHIFTS, weeks), new_trips)
-        changes.append(SHIFT_CHANGES, derive(feed, loaded_through=f"'{mark}'"), rebalance=False)
-
-
-def merge_trips(changes: Transaction, new_trips: DataFrame, table: Table = SHIFTS) -> Weeks | None:
-    """Fuse trips that ``table`` has not seen with its stretches.
-
-    Returns the weeks that were rewritten, or none if the table was written for the first time.
-    A shift that grows keeps its id, and shifts that fuse keep that of the earliest.
-    """
-    weeks = _weeks_reached(changes.read(table), new_trips) if changes.folders_of(table) else None
-    stored = derive(changes.read(table, weeks), heir=f"IF({IS_SHIFT}, struct(lo, shift_id), NULL)")
-    fused = fuse_packed(union_all([stored, _packed(new_trips)]), TAXI, {**MEASURES, "heir": "min"})
-    changes.replace(table, as_table_rows(derive(fused, shift_id="heir.shift_id")), weeks)
+        feed = shift_changes(changes.read(SHIFTS, weeks), new_trips)
+        feed = feed.withColumn("loaded_through", timestamp(mark))
+        changes.append(SHIFT_CHANGES, feed, rebalance=False)
+    _rewrite_weeks(changes, SHIFTS, weeks, new_trips)
+    changes.set_mark(_LOADED_THROUGH, mark.isoformat())
+    if is_own_table:
+        changes.set_mark(_TRIPS_VERSION, changes.version)
+
+
+def merge_trips(changes: Transaction, new_trips: DataFrame, table: Table = SHIFTS) -> set[date]:
+    """Fuse trips that ``table`` has not seen with its stretches; return the rewritten weeks."""
+    weeks = _weeks_reached(changes, table, _weekly_spans(new_trips))
+    if weeks:
+        _rewrite_weeks(changes, table, weeks, new_trips)
     return weeks
 
 
-def _packed(trips: DataFrame) -> DataFrame:
-    return pack_ranges(trip_ranges(trips), TAXI, MEASURES, SHIFT_GAP)
+def as_table_rows(stretches: DataFrame) -> DataFrame:
+    """Complete stretches to rows of the table; a shift that has no id yet gets one."""
+    known_ids = ["shift_id"] if "shift_id" in stretches.columns else []
+    return stretches.withColumns(
+        {
+            "shift_id": F.when(is_shift(), F.coalesce(*known_ids, new_shift_id())),
+            "last_day": day_number("hi"),
+            "shift_week": week_start("lo"),
+        }
+    )
 
 
-def _weeks_reached(stored: DataFrame, new_trips: DataFrame) -> set[date]:
-    """The weeks in which new trips begin, and those whose stretches may touch a new trip."""
-    ranges = union_all(
-        [
-            project(stored, "lo", "hi", is_new="false"),
-            project(trip_ranges(new_trips), "lo", "hi", is_new="true"),
-        ]
+def _rewrite_weeks(changes: Transaction, table: Table, weeks: Weeks, new_trips: DataFrame) -> None:
+    """A shift that grows keeps its id, and shifts that fuse keep that of the earliest."""
+    if changes.folders_of(table, weeks):
+        claim = F.when(is_shift(), F.struct("lo", "shift_id"))
+        stored = changes.read(table, weeks).withColumn("claim", claim)
+        ranges = union_all(stored, pack_trips(new_trips))
+        stretches = fuse_packed(ranges, TAXI, {**MEASURES, "claim": "min"})
+        stretches = stretches.withColumn("shift_id", F.col("claim.shift_id"))
+    else:
+        stretches = build_stretches(new_trips)
+    changes.replace(table, as_table_rows(stretches), weeks)
+
+
+def _weekly_spans(trips: DataFrame) -> list[Row]:
+    """Fetch, per week in which trips start, the days that they cover and their last load."""
+    spans = trips.groupBy(monday("trip_start").alias("week")).agg(
+        day_number(F.min("trip_start")).alias("first_day"),
+        day_number(F.max(padded_end())).alias("last_day"),
+        F.max("created_at").alias("last_load"),
     )
-    spans = aggregate(
-        ranges,
-        ["is_new", f"date({SHIFT_WEEK}) AS week"],
-        first_hour=time_cell("min(lo)", HOUR),
-        last_hour=time_cell("max(hi)", HOUR),
-    ).collect()
-    fresh = [span for span in spans if span.is_new]
-    return {
-        span.week
-        for span in spans
-        if any(new.first_hour <= span.last_hour and span.first_hour <= new.last_hour for new in fresh)
-    }
-
-
-def shift_changes(stored: DataFrame, new_trips: DataFrame) -> DataFrame:
-    """The shifts that merging ``new_trips`` into ``stored`` stretches inserts, updates or fuses."""
-    old = derive(
-        stored,
-        n_old=f"bigint({IS_SHIFT})",
-        old_lo=f"IF({IS_SHIFT}, lo, NULL)",
-        old_hi=f"IF({IS_SHIFT}, hi, NULL)",
+    return spans.collect()
+
+
+def _weeks_reached(snapshot: Snapshot, table: Table, spans: list[Row]) -> set[date]:
+    """The weeks of the new trips' ``spans``, and the others whose stretches may touch them."""
+    weeks = {span.week for span in spans}
+    others = snapshot.weeks_of(table) - weeks
+    if not spans or not others:
+        return weeks
+    reaches = (
+        snapshot.read(table, others)
+        .where(F.col("last_day") >= min(span.first_day for span in spans))
+        .groupBy(F.to_date("shift_week"))
+        .agg(F.max("last_day"))
     )
-    new = derive(_packed(new_trips), trips_added="trip_count", total_added="shift_total")
-    sums = dict.fromkeys(("n_old", "trips_added", "total_added"), "sum")
-    measures = {**MEASURES, **sums, "old_lo": "min", "old_hi": "max"}
-    shifts = fuse_packed(union_all([old, new]), TAXI, measures).where(IS_SHIFT)
-    counted = derive(shifts, **{name: f"nvl({name}, 0)" for name in sums})
-    kinds = {
-        "inserted": "n_old = 0",
-        "fused": "n_old > 1",
-        "updated": "trips_added > 0 OR lo != old_lo OR hi != old_hi",
-    }
-    return derive(counted, change=first_true(kinds)).where("change IS NOT NULL")
+    for week, last_day in reaches.collect():
+        first_day = (week - _DAY_ZERO).days
+        if any(first_day <= span.last_day and span.first_day <= last_day for span in spans):
+            weeks.add(week)
+    return weeks

@@ -6,34 +6,23 @@ least one *qualifying* trip: one that has a total and shows some time or distanc
 The other trips link and lengthen stretches, but count in no figure.
 """
 
-from collections.abc import Sequence
 from datetime import datetime, timedelta
+from functools import cache
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from shiftline.frames import aggregate, derive, project
-from shiftline.functions.times import interval, timestamp, week_start
-from shiftline.functions.windows import BEFORE, over
-from shiftline.operators.intervals import combined, interval_islands, label_islands
-from shiftline.operators.ordered import slice_by_hour
+from shiftline.functions.numbers import or_zero
+from shiftline.functions.times import timestamp
+from shiftline.operators.intervals import interval_islands, pack_ranges
 from shiftline.plans.tables import SHIFT_COLUMNS
-from shiftline.schemas import TRIP_ORDER
 
 SHIFT_GAP = timedelta(hours=1)
 TAXI = ("taxi_id",)
 
-PADDED_END = f"trip_end + {interval(SHIFT_GAP)}"
-WORK_END = f"(hi - {interval(SHIFT_GAP)})"
-QUALIFIES = "(trip_total IS NOT NULL AND (nvl(trip_seconds, 0) != 0 OR nvl(trip_miles, 0) != 0))"
-IS_SHIFT = "trip_count > 0"
-SHIFT_WEEK = week_start("lo")
-
-# Derived from where a shift begins when it is first written, so a retry gives the same id.
-NEW_SHIFT_ID = "md5(concat(string(lo), '|', taxi_id))"
-
 # Each figure of a shift, and the column of its qualifying trips that it sums.
 SUMS = {
-    "shift_seconds": "bigint(trip_seconds)",
+    "shift_seconds": "trip_seconds",
     "shift_miles": "trip_miles",
     "shift_fare": "fare",
     "shift_tips": "tips",
@@ -42,23 +31,64 @@ SUMS = {
     "shift_total": "trip_total",
 }
 MEASURES = {"trip_count": "sum", **dict.fromkeys(SUMS, "sum"), "updated_at": "max"}
+EARNINGS = {"trip_count": "sum", "shift_total": "sum"}
+
+# The columns of a trip from which shifts are built.
+SHIFT_INPUTS = (*TAXI, "trip_start", "trip_end", *SUMS.values(), "created_at")
+
+
+@cache
+def qualifies() -> Column:
+    """Whether a trip counts in the figures of its shift; never null."""
+    metered = (or_zero("trip_seconds") != 0) | (or_zero("trip_miles") != 0)
+    return F.isnotnull("trip_total") & metered
+
+
+def is_shift() -> Column:
+    """Whether a stretch holds a qualifying trip."""
+    return F.col("trip_count") > 0
+
+
+def padded_end(gap: timedelta = SHIFT_GAP) -> Column:
+    """Until when a trip holds its taxi."""
+    return F.col("trip_end") + gap
+
 
+def work_end() -> Column:
+    """When the last trip of a stretch ends."""
+    return F.col("hi") - SHIFT_GAP
 
-def loaded_before(moment: datetime) -> str:
-    """The condition that a trip was loaded before ``moment``."""
-    return f"(created_at < {timestamp(moment)})"
+
+def new_shift_id() -> Column:
+    """An id from where a shift begins when it is first written, so a retry gives the same one."""
+    return F.md5(F.concat_ws("|", F.col("lo").cast("string"), "taxi_id"))
+
+
+def loaded_before(moment: datetime) -> Column:
+    """Whether a trip was loaded before ``moment``."""
+    return F.col("created_at") < timestamp(moment)
+
+
+def with_range(trips: DataFrame, gap: timedelta = SHIFT_GAP) -> DataFrame:
+    """Add to each trip the range ``[lo, hi)`` in which it holds its taxi."""
+    return trips.withColumns({"lo": F.col("trip_start"), "hi": padded_end(gap)})
 
 
 def trip_ranges(trips: DataFrame, gap: timedelta = SHIFT_GAP) -> DataFrame:
-    """Add to each trip its padded range and what it contributes to each of :data:`MEASURES`."""
+    """Add to each trip its range and what it contributes to each of :data:`MEASURES`."""
+    return with_range(trips, gap).withColumns(_contributions())
+
+
+@cache
+def _contributions() -> dict[str, Column]:
     counted = {**SUMS, "updated_at": "created_at"}
-    return derive(
-        trips,
-        lo="trip_start",
-        hi=f"trip_end + {interval(gap)}",
-        trip_count=f"bigint({QUALIFIES})",
-        **{name: f"IF({QUALIFIES}, {value}, NULL)" for name, value in counted.items()},
-    )
+    figures = {name: F.when(qualifies(), F.col(source)) for name, source in counted.items()}
+    return {"trip_count": qualifies().cast("bigint"), **figures}
+
+
+def pack_trips(trips: DataFrame) -> DataFrame:
+    """One measured range per taxi and clock hour in which its trips start."""
+    return pack_ranges(trip_ranges(trips), TAXI, MEASURES, SHIFT_GAP)
 
 
 def build_stretches(trips: DataFrame, gap: timedelta = SHIFT_GAP) -> DataFrame:
@@ -68,45 +98,5 @@ def build_stretches(trips: DataFrame, gap: timedelta = SHIFT_GAP) -> DataFrame:
 
 def build_shifts(trips: DataFrame) -> DataFrame:
     """The shifts that ``trips`` form."""
-    shifts = derive(build_stretches(trips).where(IS_SHIFT), shift_id=NEW_SHIFT_ID)
-    return project(shifts, *SHIFT_COLUMNS)
-
-
-def sliced_trips(trips: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
-    """Trips with ``qualifies``, ``columns`` and a ``slice`` for working along them in order.
-
-    A slice lies within a clock hour, so all of its trips belong to the same stretch.
-    """
-    narrow = project(trips, *TAXI, *TRIP_ORDER, *columns, qualifies=QUALIFIES)
-    return slice_by_hour(narrow, TAXI, TRIP_ORDER)
-
-
-def place_trips(trips: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
-    """Give each trip its stretch (lo, hi, n_trips, trip_count) and its ``trip_no`` within it."""
-    rows = sliced_trips(trips, columns)
-    group = [*TAXI, "slice"]
-    slices = aggregate(
-        derive(rows, lo="trip_start", hi=PADDED_END),
-        group,
-        **combined({}),
-        n_trips="count(*)",
-        trip_count="count_if(qualifies)",
-    )
-    stretch = [*TAXI, "island_lo"]
-    placed = project(
-        label_islands(slices, TAXI),
-        *group,
-        lo="island_lo",
-        hi=f"max(hi) {over(stretch)}",
-        n_trips=f"sum(n_trips) {over(stretch)}",
-        trip_count=f"sum(trip_count) {over(stretch)}",
-        trips_before=f"coalesce(sum(n_trips) {over(stretch, ['slice'], BEFORE)}, 0)",
-    )
-    trip_no = f"trips_before + row_number() {over(group, TRIP_ORDER)}"
-    return derive(rows.join(placed, group), trip_no=trip_no).drop("slice", "trips_before")
-
-
-def tag_trips(trips: DataFrame) -> DataFrame:
-    """Each trip with the bounds of its shift and its number in it; null if it is in no shift."""
-    tags = {name: f"IF({IS_SHIFT}, {name}, NULL)" for name in ("lo", "hi", "trip_no")}
-    return project(place_trips(trips), "trip_id", "trip_start", "taxi_id", "qualifies", **tags)
+    shifts = build_stretches(trips).where(is_shift())
+    return shifts.withColumn("shift_id", new_shift_id()).selectExpr(*SHIFT_COLUMNS)

@@ -3,27 +3,23 @@
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from shiftline.frames import derive
 from shiftline.operators.incremental import incremental_filter
 from shiftline.plans.ingest.corrections import largest_load, retract_load
-from shiftline.plans.ingest.storage import import_trips
+from shiftline.plans.ingest.queries import while_importing
 from shiftline.plans.shifts.additive import (
     audit_drift,
     preview_matches,
     trips_past_mark,
     update_additively,
 )
-from shiftline.plans.shifts.incremental import (
-    SHIFT_CHANGES,
-    read_shifts,
-    refresh_shifts,
-    update_shifts,
-)
-from shiftline.plans.shifts.model import build_shifts, loaded_before, tag_trips
+from shiftline.plans.shifts.change_feed import SHIFT_CHANGES
+from shiftline.plans.shifts.incremental import read_shifts, refresh_shifts, update_shifts
+from shiftline.plans.shifts.model import build_shifts, loaded_before
+from shiftline.plans.shifts.placement import tag_trips
 from shiftline.plans.shifts.repair import backfill_week
 from shiftline.plans.shifts.versions import weekly_figures_by_version, write_monthly_versions
-from shiftline.session import concurrently
 from shiftline.sources.datasets import read_trips
 from shiftline.sources.replay import cut_points
 from shiftline.sources.warehouse import Warehouse
@@ -51,7 +47,7 @@ def update_shifts_exact(spark: SparkSession, data_dir: str) -> DataFrame:
 def update_shifts_additive(
     spark: SparkSession, data_dir: str, last_run: datetime = LAST_RUN
 ) -> DataFrame:
-    """Run the additive model on the loads before ``last_run``, then on all, and return its table."""
+    """Run the additive model on the loads before ``last_run``, then on all; return its table."""
     warehouse, trips = Warehouse.scratch(spark), read_trips(spark, data_dir)
     update_additively(warehouse, trips.where(loaded_before(last_run)))
     return update_additively(warehouse, trips)
@@ -105,17 +101,11 @@ def shift_table_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 def retract_load_repair_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Withdraw the largest load and return all shifts, with the repaired ones flagged."""
     warehouse, trips = Warehouse.scratch(spark), read_trips(spark, data_dir)
-    load, *_ = concurrently(
-        spark,
-        [
-            lambda: largest_load(trips),
-            lambda: import_trips(warehouse, trips),
-            lambda: refresh_shifts(warehouse, trips),
-        ],
-    )
-    repaired = derive(retract_load(warehouse, load or datetime.min), repaired="true")
-    shifts = read_shifts(warehouse).drop("shift_id").join(repaired, ["taxi_id", "lo"], "left")
-    return derive(shifts, repaired="repaired IS NOT NULL")
+    load = while_importing(warehouse, data_dir, lambda: largest_load(trips))
+    refresh_shifts(warehouse)
+    repaired = retract_load(warehouse, load or datetime.min).withColumn("repaired", F.lit(True))
+    shifts = read_shifts(warehouse).drop("shift_id")
+    return shifts.join(repaired, ["taxi_id", "lo"], "left").fillna({"repaired": False})
 
 
 def backfill_week_shifts(

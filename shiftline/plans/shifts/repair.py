@@ -1,41 +1,36 @@
 """Rebuild parts of the shifts table from the trips and leave the rest as it is."""
 
-from datetime import date, datetime, time, timedelta
+from datetime import date, datetime, time
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from shiftline.frames import derive, project, union_all
-from shiftline.functions.ranges import overlaps
-from shiftline.functions.times import timestamp, week_start
+from shiftline.functions.ranges import days_reached, holds, overlaps
+from shiftline.functions.times import WEEK, timestamp
 from shiftline.operators.incremental import incremental_filter
-from shiftline.operators.intervals import BOUNDS, containment_join, islands_reaching
+from shiftline.operators.intervals import BOUNDS, islands_reaching
+from shiftline.operators.range_joins import containment_join
 from shiftline.plans.shifts.incremental import as_table_rows, loaded_through, read_shifts
-from shiftline.plans.shifts.model import (
-    IS_SHIFT,
-    SHIFT_GAP,
-    TAXI,
-    build_stretches,
-    trip_ranges,
-)
+from shiftline.plans.shifts.model import SHIFT_GAP, TAXI, build_stretches, is_shift, with_range
 from shiftline.plans.tables import SHIFTS, TRIPS
 from shiftline.sources.scratch import materialize
 from shiftline.sources.warehouse import Transaction, Warehouse, distinct_weeks
 
-WEEK = timedelta(weeks=1)
+_ZONE = (*TAXI, *BOUNDS)
 
 
-def repair_shifts(changes: Transaction, removed: DataFrame, remaining: DataFrame) -> DataFrame:
-    """Rebuild the stretches that held ``removed`` trips; they may shrink, split or vanish.
+def repair_shifts(changes: Transaction, removed: DataFrame) -> DataFrame:
+    """Rebuild the stretches that held trips which ``changes`` has ``removed`` from their table.
 
-    Returns the shifts (taxi_id, lo) that take their place. All others keep their ids.
+    They may shrink, split or vanish. Returns the shifts (taxi_id, lo) that take their place.
+    All other shifts keep their ids.
     """
     mark = loaded_through(changes)
     if mark is None:
         return changes.read(SHIFTS, weeks=()).select(*TAXI, "lo")
-    merged = incremental_filter(removed, "created_at", up_to=mark).select(*TAXI, "trip_start")
-    stored = changes.read(SHIFTS).select(*TAXI, *BOUNDS)
-    touched = containment_join(merged, stored, TAXI, "trip_start").select(*TAXI, *BOUNDS)
-    return _rebuild_within(changes, materialize(touched.distinct()), remaining)
+    counted = incremental_filter(removed, "created_at", up_to=mark).select(*TAXI, "trip_start")
+    touched = containment_join(counted, changes.read(SHIFTS).select(*_ZONE), TAXI, "trip_start")
+    return _rebuild_within(changes, materialize(touched.select(*_ZONE).distinct()))
 
 
 def backfill_week(warehouse: Warehouse, monday: date, trips: DataFrame | None = None) -> DataFrame:
@@ -45,31 +40,29 @@ def backfill_week(warehouse: Warehouse, monday: date, trips: DataFrame | None =
     """
     start = datetime.combine(monday, time())
     with warehouse.transaction() as changes:
-        trips = changes.read(TRIPS) if trips is None else trips
         if loaded_through(changes) is not None:
+            ranges = with_range(changes.read(TRIPS) if trips is None else trips).select(*_ZONE)
             # Stored bounds take part so that no stale row is left half inside what is rebuilt.
-            sources = (trip_ranges(trips), changes.read(SHIFTS))
-            ranges = union_all(rows.select(*TAXI, *BOUNDS) for rows in sources)
+            ranges = ranges.union(changes.read(SHIFTS).select(*_ZONE))
             zones = islands_reaching(ranges, TAXI, start, start + WEEK, SHIFT_GAP)
             _rebuild_within(changes, zones, trips)
     return read_shifts(changes).where(overlaps(BOUNDS, (timestamp(start), timestamp(start + WEEK))))
 
 
-def _rebuild_within(changes: Transaction, zones: DataFrame, trips: DataFrame) -> DataFrame:
-    """Replace the stretches in ``zones``: disjoint ranges per taxi that no stretch sticks out of."""
-    mondays = f"explode(sequence({week_start('lo')}, hi, INTERVAL 7 DAYS))"
-    weeks = distinct_weeks(project(zones, week=mondays), "week")
-
-    def stored(how: str) -> DataFrame:
-        rows = changes.read(SHIFTS, weeks).withColumnsRenamed({"lo": "own_lo", "hi": "own_hi"})
-        return derive(containment_join(rows, zones, TAXI, "own_lo", how), lo="own_lo", hi="own_hi")
-
+def _rebuild_within(
+    changes: Transaction, zones: DataFrame, trips: DataFrame | None = None
+) -> DataFrame:
+    """Replace the stretches in ``zones``: disjoint ranges per taxi that none sticks out of."""
+    days = zones.select(F.explode(days_reached(BOUNDS)).alias("day"))
+    weeks = distinct_weeks(days, F.date_from_unix_date("day"))
     if weeks:
-        near = incremental_filter(trips, "created_at", up_to=loaded_through(changes)).where(
-            f"trip_start >= {timestamp(min(weeks))} "
-            f"AND trip_start < {timestamp(max(weeks))} + INTERVAL 7 DAYS"
-        )
-        inside = containment_join(near.drop(*BOUNDS), zones, TAXI, "trip_start", "left_semi")
-        rebuilt = as_table_rows(build_stretches(inside))
-        changes.replace(SHIFTS, union_all([stored("left_anti"), rebuilt]), weeks)
-    return stored("left_semi").where(IS_SHIFT).select(*TAXI, "lo")
+        if trips is None:
+            trips = changes.read(TRIPS, weeks)
+        period = (timestamp(min(weeks)), timestamp(max(weeks)) + WEEK)
+        near = trips.where(holds(period, "trip_start"))
+        counted = incremental_filter(near, "created_at", up_to=loaded_through(changes))
+        inside = containment_join(counted, zones, TAXI, "trip_start", "left_semi")
+        outside = containment_join(changes.read(SHIFTS, weeks), zones, TAXI, "lo", "left_anti")
+        changes.replace(SHIFTS, outside.unionByName(as_table_rows(build_stretches(inside))), weeks)
+    shifts = changes.read(SHIFTS, weeks).where(is_shift()).select(*TAXI, "lo")
+    return containment_join(shifts, zones, TAXI, "lo", "left_semi")

@@ -3,15 +3,16 @@
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from shiftline.frames import aggregate, derive, project, union_all
-from shiftline.functions.times import timestamp
+from shiftline.functions.times import week_start
 from shiftline.operators.incremental import incremental_filter
+from shiftline.operators.intervals import totals
+from shiftline.operators.stacking import union_all
 from shiftline.plans.shifts.incremental import loaded_through, read_shifts, take_new_loads
-from shiftline.plans.shifts.model import SHIFT_WEEK
 from shiftline.sources.warehouse import Warehouse
 
-_TAG = "shifts of "
+_TAG_PREFIX = "shifts of "
 
 
 def write_monthly_versions(warehouse: Warehouse, trips: DataFrame) -> None:
@@ -19,37 +20,40 @@ def write_monthly_versions(warehouse: Warehouse, trips: DataFrame) -> None:
 
     Versions share the files of all weeks that did not change between them.
     """
+    load_month = F.trunc("created_at", "month")
     unseen = incremental_filter(trips, "created_at", after=loaded_through(warehouse.snapshot()))
-    months = project(unseen, month="trunc(created_at, 'month')").distinct().collect()
-    for (month,) in sorted(months):
+    for (month,) in sorted(unseen.select(load_month).distinct().collect()):
         with warehouse.transaction() as changes:
-            take_new_loads(changes, trips.where(f"created_at < {timestamp(month)} + INTERVAL 1 MONTH"))
-            changes.tag(f"{_TAG}{month}")
+            take_new_loads(changes, trips.where(load_month <= month))
+            changes.tag(f"{_TAG_PREFIX}{month}")
 
 
 def version_months(warehouse: Warehouse) -> list[date]:
     """The first days of the months that have a version."""
-    tags = [tag for tag in warehouse.snapshot().tags if tag.startswith(_TAG)]
-    return sorted(date.fromisoformat(tag.removeprefix(_TAG)) for tag in tags)
+    tags = [tag for tag in warehouse.snapshot().tags if tag.startswith(_TAG_PREFIX)]
+    return sorted(date.fromisoformat(tag.removeprefix(_TAG_PREFIX)) for tag in tags)
 
 
 def read_version(warehouse: Warehouse, month: date) -> DataFrame:
     """The shifts of all trips that were loaded in or before the month beginning on ``month``."""
-    return read_shifts(warehouse.snapshot(warehouse.snapshot().tags[f"{_TAG}{month}"]))
+    version = warehouse.snapshot().tags.get(f"{_TAG_PREFIX}{month}")
+    if version is None:
+        raise LookupError(f"the shifts have no version for the month from {month}")
+    return read_shifts(warehouse.snapshot(version))
 
 
 def weekly_figures_by_version(warehouse: Warehouse) -> DataFrame:
     """The number and totals of each week's shifts, as every version has them."""
-    nothing = derive(read_shifts(warehouse, weeks=()), version_month="date(NULL)")
-    versions = [
-        derive(read_version(warehouse, month), version_month=f"DATE '{month}'")
-        for month in version_months(warehouse)
+    versions = {month: read_version(warehouse, month) for month in version_months(warehouse)}
+    labelled = [
+        shifts.withColumn("version_month", F.lit(month).cast("date"))
+        for month, shifts in (versions or {None: read_shifts(warehouse, weeks=())}).items()
     ]
-    return aggregate(
-        union_all([nothing, *versions]),
-        ["version_month", f"{SHIFT_WEEK} AS shift_week"],
-        n_shifts="count(*)",
-        trip_count="sum(trip_count)",
-        shift_total="sum(shift_total)",
-        updated_at="max(updated_at)",
+    return (
+        union_all(*labelled)
+        .groupBy("version_month", week_start("lo").alias("shift_week"))
+        .agg(
+            F.count("*").alias("n_shifts"),
+            *totals({"trip_count": "sum", "shift_total": "sum", "updated_at": "max"}),
+        )
     )

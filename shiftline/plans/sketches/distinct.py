@@ -1,68 +1,79 @@
 """Count distinct taxis from theta sketches, which can be stored and merged.
 
 A sketch keeps the smallest hashes it has seen. It is exact up to 8,192 taxis and about 1% off
-beyond, and neither the order of trips nor their repetition changes it.
+beyond, and neither the order of trips nor their repetition changes a merged one.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shiftline.frames import aggregate, project, union_all
 from shiftline.functions.times import week_start
-from shiftline.functions.windows import over, trailing
+from shiftline.functions.windows import trailing
 from shiftline.schemas import TIMESTAMP
 from shiftline.sources.warehouse import Table, Warehouse
 
 LOG2_HASHES = 13
 FLEET_DAYS = 28
 
+# In the order of Spark's grouping ids for a cube over week and area.
+GRAINS = ["week_area", "week", "area", "all"]
+
 TAXI_SKETCHES = Table(
     "taxi_sketches",
     {"trip_week": TIMESTAMP, "pickup_area": "int", "n_trips": "bigint", "taxis": "binary"},
 )
 
-# Hashed first because a sketch would skip the empty string, which is an id like any other.
-_SKETCH = f"theta_sketch_agg(xxhash64(taxi_id), {LOG2_HASHES})"
-_MERGED = f"theta_union_agg(taxis, {LOG2_HASHES})"
+
+def _summary_of_trips() -> list[Column]:
+    # Hashed first because a sketch would skip the empty string, which is an id like any other.
+    sketch = F.theta_sketch_agg(F.xxhash64("taxi_id"), LOG2_HASHES)
+    return [F.count("*").alias("n_trips"), sketch.alias("taxis")]
+
+
+def _merged_sketch() -> Column:
+    return F.theta_union_agg("taxis", LOG2_HASHES)
 
 
 def add_to_sketches(warehouse: Warehouse, new_trips: DataFrame) -> DataFrame:
     """Add a load of trips to the stored sketch of each week and pickup area; return them all."""
-    fresh = aggregate(
-        new_trips.where("pickup_community_area IS NOT NULL"),
-        [f"{week_start('trip_start')} AS trip_week", "pickup_community_area AS pickup_area"],
-        n_trips="count(*)",
-        taxis=_SKETCH,
+    fresh = (
+        new_trips.withColumnRenamed("pickup_community_area", "pickup_area")
+        .where("pickup_area IS NOT NULL")
+        .groupBy(week_start("trip_start").alias("trip_week"), "pickup_area")
+        .agg(*_summary_of_trips())
     )
     with warehouse.transaction() as changes:
-        both = union_all([changes.read(TAXI_SKETCHES), fresh])
-        merged = aggregate(both, ["trip_week", "pickup_area"], n_trips="sum(n_trips)", taxis=_MERGED)
+        merged = (
+            changes.read(TAXI_SKETCHES)
+            .unionByName(fresh)
+            .groupBy("trip_week", "pickup_area")
+            .agg(F.sum("n_trips").alias("n_trips"), _merged_sketch().alias("taxis"))
+        )
         return changes.replace(TAXI_SKETCHES, merged, rebalance=False)
 
 
 def active_taxis(sketches: DataFrame) -> DataFrame:
     """Trips and estimated taxis per week and area, per week, per area and overall."""
-    totals = sketches.cube("trip_week", "pickup_area").agg(
-        F.expr("array('week_area', 'week', 'area', 'all')[int(grouping_id())] AS grain"),
-        F.expr("sum(n_trips) AS n_trips"),
-        F.expr(f"theta_sketch_estimate({_MERGED}) AS approx_taxis"),
+    subtotals = sketches.cube("trip_week", "pickup_area").agg(
+        F.get(F.lit(GRAINS), F.grouping_id().cast("int")).alias("grain"),
+        F.sum("n_trips").alias("n_trips"),
+        F.theta_sketch_estimate(_merged_sketch()).alias("approx_taxis"),
     )
-    return project(totals, "grain", "trip_week", "pickup_area", "n_trips", "approx_taxis")
+    return subtotals.select("grain", "trip_week", "pickup_area", "n_trips", "approx_taxis")
 
 
 def rolling_fleet(trips: DataFrame) -> DataFrame:
     """Each company's trips and estimated taxis over the 28 days up to each of its days."""
-    days = aggregate(
-        trips.where("company IS NOT NULL"),
-        ["company", "date(trip_start) AS trip_day"],
-        n_trips="count(*)",
-        taxis=_SKETCH,
-    )
-    recent = over(["company"], ["unix_date(trip_day)"], trailing(FLEET_DAYS))
-    return project(
-        days,
-        "company",
-        "trip_day",
-        trips_28d=f"sum(n_trips) {recent}",
-        approx_taxis_28d=f"theta_sketch_estimate({_MERGED} {recent})",
+    recent = trailing(["company"], "day_no", FLEET_DAYS)
+    return (
+        trips.where("company IS NOT NULL")
+        .groupBy("company", F.to_date("trip_start").alias("trip_day"))
+        .agg(*_summary_of_trips())
+        .withColumn("day_no", F.unix_date("trip_day"))
+        .select(
+            "company",
+            "trip_day",
+            F.sum("n_trips").over(recent).alias("trips_28d"),
+            F.theta_sketch_estimate(_merged_sketch().over(recent)).alias("approx_taxis_28d"),
+        )
     )

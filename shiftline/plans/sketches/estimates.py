@@ -1,11 +1,14 @@
 """Quantiles, heavy routes and samples."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from shiftline.frames import aggregate, project
 from shiftline.functions.numbers import is_finite
-from shiftline.operators.intervals import BOUNDS, containment_join
-from shiftline.plans.shifts.model import SHIFT_WEEK, TAXI
+from shiftline.functions.times import week_start
+from shiftline.operators.intervals import BOUNDS
+from shiftline.operators.range_joins import containment_join
+from shiftline.plans.shifts.model import TAXI
+from shiftline.sources.scratch import materialize
 
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 RANK_ERROR_ONE_IN = 2000
@@ -19,16 +22,17 @@ _COUNTERS = 24_000
 _LISTED_ROUTES = 1250
 _SHARDS = 16
 
+_LOTS = 1 << 32
+
 
 def shift_quantiles(shifts: DataFrame) -> DataFrame:
     """Estimated quantiles of each week's shift totals, off by at most 0.05% in rank."""
-    fractions = ", ".join(f"{fraction}D" for fraction in QUANTILES.values())
-    estimates = f"percentile_approx(shift_total, array({fractions}), {RANK_ERROR_ONE_IN})"
-    return aggregate(
-        shifts.where(is_finite("shift_total")),
-        [f"{SHIFT_WEEK} AS shift_week"],
-        n_shifts="count(*)",
-        **{name: f"{estimates}[{index}]" for index, name in enumerate(QUANTILES)},
+    estimates = F.percentile_approx("shift_total", [*QUANTILES.values()], RANK_ERROR_ONE_IN)
+    quantiles = [estimates[position].alias(name) for position, name in enumerate(QUANTILES)]
+    return (
+        shifts.where(is_finite("shift_total"))
+        .groupBy(week_start("lo").alias("shift_week"))
+        .agg(F.count("*").alias("n_shifts"), *quantiles)
     )
 
 
@@ -36,24 +40,24 @@ def heavy_routes(trips: DataFrame) -> DataFrame:
     """The tract-to-tract routes with at least 0.1% of the trips, from frequent-items sketches.
 
     Estimates are never too low, so no such route is missed. Routes are dealt to a fixed number
-    of sketches so that several tasks share the merging.
+    of sketches, so several tasks share the merging and the lists that meet at the end are short.
     """
-    ends = project(trips, "pickup_census_tract", "dropoff_census_tract").dropna()
-    routes = project(ends, route="concat(pickup_census_tract, ' ', dropoff_census_tract)")
-    shards = aggregate(
-        routes,
-        [f"pmod(xxhash64(route), {_SHARDS})"],
-        n="count(*)",
-        leaders=f"approx_top_k(route, {_LISTED_ROUTES}, {_COUNTERS})",
-    )
-    overall = project(shards, all_trips="sum(n)", leaders="flatten(collect_list(leaders))")
-    listed = project(overall, "all_trips", "inline(leaders) AS (route, approx_trips)")
-    return project(
-        listed.where(f"approx_trips * {HEAVY_ONE_IN} >= all_trips"),
-        "bigint(split_part(route, ' ', 1)) AS pickup_tract",
-        "bigint(split_part(route, ' ', 2)) AS dropoff_tract",
-        "approx_trips",
-        "all_trips",
+    tracts = trips.select("pickup_census_tract", "dropoff_census_tract").dropna()
+    route = F.col("route")
+    leaders = F.call_function("approx_top_k", route, F.lit(_LISTED_ROUTES), F.lit(_COUNTERS))
+    return (
+        tracts.select(F.concat_ws(" ", *tracts.columns).alias("route"))
+        .groupBy(F.pmod(F.xxhash64(route), F.lit(_SHARDS)))
+        .agg(F.count("*").alias("n_trips"), leaders.alias("leaders"))
+        .selectExpr("sum(n_trips) AS all_trips", "flatten(collect_list(leaders)) AS leaders")
+        .selectExpr("all_trips", "inline(leaders) AS (route, approx_trips)")
+        .where(F.col("approx_trips") * HEAVY_ONE_IN >= F.col("all_trips"))
+        .selectExpr(
+            "bigint(split_part(route, ' ', 1)) AS pickup_tract",
+            "bigint(split_part(route, ' ', 2)) AS dropoff_tract",
+            "approx_trips",
+            "all_trips",
+        )
     )
 
 
@@ -61,7 +65,7 @@ def audit_sample(
     shifts: DataFrame, trips: DataFrame, share: float = AUDIT_SHARE, seed: int = 0
 ) -> DataFrame:
     """All trips of a random ``share`` of the shifts; a hash of each shift's key draws its lot."""
-    lots = 1 << 32
-    drawn = shifts.where(f"pmod(xxhash64({seed}, taxi_id, lo), {lots}) < {int(share * lots)}")
-    narrow = project(trips, "trip_id", "trip_start", "taxi_id", "trip_total")
-    return containment_join(narrow, drawn.select(*TAXI, *BOUNDS), TAXI, "trip_start")
+    lot = F.pmod(F.xxhash64(F.lit(seed), *TAXI, "lo"), F.lit(_LOTS))
+    drawn = materialize(shifts.where(lot < share * _LOTS).select(*TAXI, *BOUNDS))
+    narrow = trips.select("trip_id", "trip_start", "taxi_id", "trip_total")
+    return containment_join(narrow, drawn, TAXI, "trip_start")

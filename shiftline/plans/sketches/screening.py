@@ -2,11 +2,10 @@
 
 from pyspark.sql import DataFrame
 
-from shiftline.frames import derive, project
 from shiftline.functions.parsing import parse
 from shiftline.functions.times import week_start
 from shiftline.operators.bloom import build_filter, probe_filter, words_for
-from shiftline.plans.ingest.rules import WEEKLY_KEY
+from shiftline.plans.ingest.rules import STAGED_ROW, WEEKLY_KEY
 from shiftline.schemas import TIMESTAMP
 from shiftline.sources.warehouse import Snapshot, Table, Warehouse
 
@@ -18,15 +17,17 @@ _N_WORDS = "known_trips.n_words"
 def summarize_keys(warehouse: Warehouse, trips: DataFrame) -> None:
     """Store a Bloom filter of the trips' ids and weeks, at about three bytes a trip."""
     n_words = words_for(trips.count())
-    keys = derive(trips, trip_week=week_start("trip_start"))
+    keys = trips.withColumn("trip_week", week_start("trip_start"))
     with warehouse.transaction() as changes:
         changes.replace(KNOWN_TRIPS, build_filter(keys, WEEKLY_KEY, n_words), rebalance=False)
-        changes.marks[_N_WORDS] = n_words
+        changes.set_mark(_N_WORDS, n_words)
 
 
 def screen(snapshot: Snapshot, staged: DataFrame) -> DataFrame:
     """Flag each staged row that has a key as ``maybe_stored``, from the stored filter alone."""
+    n_words = snapshot.mark(_N_WORDS)
+    if n_words is None:
+        raise LookupError("the keys of the stored trips have not been summarized yet")
     week = week_start(parse("trip_start", TIMESTAMP))
-    keyed = project(staged, "batch_id", "row_no", "trip_id", trip_week=week).dropna()
-    words = snapshot.read(KNOWN_TRIPS)
-    return probe_filter(keyed, words, WEEKLY_KEY, snapshot.marks[_N_WORDS], "maybe_stored")
+    keyed = staged.select(*STAGED_ROW, "trip_id", week.alias("trip_week")).dropna()
+    return probe_filter(keyed, snapshot.read(KNOWN_TRIPS), WEEKLY_KEY, n_words, "maybe_stored")

@@ -65,6 +65,15 @@ SHIFT_COLUMNS = {
     "updated_at": TIMESTAMP,
 }
 
+BRIEF_SHIFT = {
+    name: SHIFT_COLUMNS[name] for name in ("taxi_id", "lo", "hi", "trip_count", "shift_total")
+}
+
 # Also keeps, without a shift_id, the stretches of work that hold no qualifying trip so far,
-# because a late trip may join them to a shift.
-SHIFTS = Table("shifts", {**SHIFT_COLUMNS, "shift_week": TIMESTAMP}, week_column="shift_week")
+# because a late trip may join them to a shift. last_day is the day number of hi: a filter on it
+# skips Parquet row groups, which one on a zoneless timestamp does not.
+SHIFTS = Table(
+    "shifts",
+    {**SHIFT_COLUMNS, "last_day": "int", "shift_week": TIMESTAMP},
+    week_column="shift_week",
+)

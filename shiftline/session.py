@@ -3,13 +3,12 @@
 import sys
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from contextvars import copy_context
+from typing import Any
 
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import SparkSession
 
-Result = TypeVar("Result")
-
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -29,10 +28,14 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def concurrently(spark: SparkSession, actions: Sequence[Callable[[], Result]]) -> list[Result]:
-    """Run Spark actions side by side; all of them finish before the first failure is raised."""
+def concurrently(spark: SparkSession, actions: Sequence[Callable[[], Any]]) -> list[Any]:
+    """Run independent Spark actions side by side and return their results in order.
+
+    All of them finish before the first failure is raised.
+    """
+    inherit = inheritable_thread_target(spark)
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [pool.submit(copy_context().run, inherit(action)) for action in actions]
     return [action.result() for action in running]
 
 

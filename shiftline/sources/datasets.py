@@ -1,5 +1,7 @@
 """Read the Parquet input datasets of a data folder with their declared schemas."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shiftline.schemas import DATASETS, ddl
@@ -25,7 +27,6 @@ def read_staged(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_dataset(spark, data_dir, "staged_trips")
 
 
-def stream_dataset(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Stream the Parquet files that appear in ``folder``, with the schema of dataset ``name``."""
-    reader = spark.readStream.schema(ddl(DATASETS[name])).option("recursiveFileLookup", True)
-    return reader.parquet(folder)
+def stream_parquet(spark: SparkSession, folder: str, columns: Mapping[str, str]) -> DataFrame:
+    """Stream the declared ``columns`` of the Parquet files that appear below ``folder``."""
+    return spark.readStream.schema(ddl(columns)).option("recursiveFileLookup", True).parquet(folder)

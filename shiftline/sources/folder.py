@@ -1,8 +1,9 @@
 """The few file operations that the jobs need, on any file system that Spark can reach."""
 
 import os
-import re
 import uuid
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 from pathlib import Path
 
 from pyspark.sql import SparkSession
@@ -20,34 +21,39 @@ class Folder:
     def _child(self, name: str):
         return self._hadoop_path(f"{self.uri}/{name}")
 
-    def relative(self, path: str) -> str:
-        """The SQL expression for the full address ``path`` without this folder in front.
-
-        If this is in fact the file at ``path``, that is its name.
-        """
-        depth = len(re.split("/+", self.uri))
-        below = f"regexp_extract({path}, '^(?:[^/]+/+){{{depth}}}(.+)')"
-        return f"coalesce(nullif({below}, ''), substring_index({path}, '/', -1))"
+    def exists(self, name: str = "") -> bool:
+        """Whether this folder, or ``name`` within it, is there."""
+        return self._fs.exists(self._child(name))
 
     def names(self, subfolder: str) -> list[str]:
         """The sorted names within ``subfolder``; none if it does not exist."""
-        path = self._child(subfolder)
-        if not self._fs.exists(path):
+        if not self.exists(subfolder):
             return []
-        return sorted(entry.getPath().getName() for entry in self._fs.listStatus(path))
+        entries = self._fs.listStatus(self._child(subfolder))
+        return sorted(entry.getPath().getName() for entry in entries)
 
     def make(self, subfolder: str = "") -> str:
         """Create this folder, or ``subfolder`` within it, and return its address."""
         self._fs.mkdirs(self._child(subfolder))
         return f"{self.uri}/{subfolder}".rstrip("/")
 
-    def make_temporary(self, prefix: str) -> str:
+    def make_until_exit(self, prefix: str) -> str:
         """Create a new subfolder that goes away when the application ends; return its address."""
         name = f"{prefix}-{uuid.uuid4().hex}"
         address = self.make(name)
         self._fs.deleteOnExit(self._child(name))
         return address
 
+    @contextmanager
+    def make_for_block(self, prefix: str) -> Iterator[str]:
+        """Create a new subfolder that goes away when the block ends; yield its address."""
+        name = f"{prefix}-{uuid.uuid4().hex}"
+        address = self.make(name)
+        try:
+            yield address
+        finally:
+            self._fs.delete(self._child(name), True)
+
     def move(self, name: str, new_name: str) -> None:
         """Rename a file or subfolder."""
         if not self._fs.rename(self._child(name), self._child(new_name)):
@@ -55,11 +61,8 @@ class Folder:
 
     def read_text(self, name: str) -> str:
         """The content of a small text file."""
-        stream = self._fs.open(self._child(name))
-        try:
+        with closing(self._fs.open(self._child(name))) as stream:
             return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
 
     def create_once(self, name: str, text: str) -> bool:
         """Make a small file appear with all of ``text`` at once; false if ``name`` is taken."""
@@ -67,11 +70,8 @@ class Folder:
         if self.uri.startswith("file:"):
             root = Path(self.uri.removeprefix("file:"))
             return _link_once(root / draft, root / name, text)
-        stream = self._fs.create(self._child(draft), False)
-        try:
+        with closing(self._fs.create(self._child(draft), False)) as stream:
             stream.write(text.encode())
-        finally:
-            stream.close()
         if self._fs.rename(self._child(draft), self._child(name)):
             return True
         self._fs.delete(self._child(draft), False)

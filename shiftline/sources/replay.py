@@ -5,83 +5,73 @@ Rows are passed on unchanged, which lets the folder and stream jobs run over his
 
 from collections.abc import Callable, Sequence
 from datetime import datetime
-from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shiftline.frames import derive, project, scalars
 from shiftline.functions.times import timestamp
-from shiftline.functions.windows import over
-from shiftline.operators.incremental import incremental_filter
 from shiftline.sources.folder import Folder
 from shiftline.sources.scratch import scratch_path, write_parquet
-from shiftline.sources.text_files import piece_name, write_text_files
+from shiftline.sources.text_files import numbered_name, write_text_files
 
 DELIVERIES = 3
-LINES_PER_PIECE = 250_000
+LINES_PER_PIECE = 100_000
 
+# Is given the watched folder, and starts a query on it that ends when it has caught up.
 StreamStarter = Callable[[str], StreamingQuery]
 
 
 def cut_points(rows: DataFrame, column: str, parts: int = DELIVERIES) -> list:
-    """Rising values of ``column`` that divide ``rows`` into about equal ``parts``."""
-    fractions = ", ".join(f"{part / parts}D" for part in range(1, parts))
-    return scalars(rows, cuts=f"percentile_approx({column}, array({fractions}), 100)").cuts or []
+    """The rising values that divide the distinct values of ``column`` into about equal parts."""
+    fractions = [part / parts for part in range(1, parts)]
+    cuts = rows.select(column).distinct().agg(F.percentile_approx(column, fractions))
+    return cuts.first()[0] or []
 
 
-def part_number(column: str, cuts: Sequence[int | datetime]) -> str:
-    """The expression for a row's part, from 0: the number of ``cuts`` below its value."""
-    literals = [timestamp(cut) if isinstance(cut, datetime) else cut for cut in cuts]
-    return "(" + " + ".join(["0", *(f"int({column} > {literal})" for literal in literals)]) + ")"
+def part_number(column: str, cuts: Sequence[int | datetime]) -> Column:
+    """A row's part, from 0: the number of ``cuts`` below its value."""
+    limits = [timestamp(cut) if isinstance(cut, datetime) else cut for cut in cuts]
+    return sum(((F.col(column) > limit).cast("int") for limit in limits), F.lit(0))
 
 
-def in_parts(rows: DataFrame, column: str, parts: int = DELIVERIES) -> list[DataFrame]:
-    """Divide ``rows`` into about equal ``parts`` of rising timestamp ``column``."""
-    bounds = [None, *cut_points(rows, column, parts), None]
-    return [incremental_filter(rows, column, after, up_to) for after, up_to in pairwise(bounds)]
-
-
-def restore_files(
-    lines: DataFrame, folder: str, subfolder: str = "''", lines_per_piece: int = LINES_PER_PIECE
-) -> str:
-    """Write archived ``lines`` (file_id, line_no, line) as numbered files; return ``folder``.
-
-    A long file is cut into pieces so that many tasks can write it, and a gap in the line
-    numbers starts a new piece so that they read back as they were.
-    """
-    blocks = derive(lines, block=f"(line_no - 1) DIV {lines_per_piece}")
-    along = over(["file_id", "block"], ["line_no"])
-    starts = derive(blocks, starts=f"IF(lag(line_no) {along} = line_no - 1, NULL, line_no)")
-    name = piece_name("file_id", f"max(starts) {along}")
-    write_text_files(project(starts, "line_no", "line", name=f"concat({subfolder}, {name})"), folder)
+def restore_files(lines: DataFrame, folder: str) -> str:
+    """Write archived ``lines`` (file_id, line_no, line) as numbered files; return ``folder``."""
+    write_text_files(lines.withColumn("name", numbered_name("file_id")), folder, LINES_PER_PIECE)
     return folder
 
 
-def replay_rows(rows: DataFrame, order: str, start: StreamStarter) -> None:
-    """Deliver ``rows`` to a stream as Parquet files, in rising parts of column ``order``.
-
-    Rows with equal ``order`` arrive together. ``start`` is given the watched folder after each
-    delivery and returns a query that ends when it has caught up.
-    """
-    root = scratch_path(rows.sparkSession, "replay")
-    parts = derive(rows, delivery=part_number(order, cut_points(rows, order)))
-    write_parquet(parts, f"{root}/waiting", "delivery")
-    _deliver(rows.sparkSession, root, start)
-
-
-def replay_files(notices: DataFrame, lines: DataFrame, start: StreamStarter) -> None:
-    """Deliver archived files to a stream in waves of rising ``arrived_at``."""
-    root = scratch_path(notices.sparkSession, "replay")
-    wave = part_number("arrived_at", cut_points(notices, "arrived_at"))
-    waves = project(notices, "file_id", wave=wave).distinct()
-    restore_files(lines.join(waves, "file_id"), f"{root}/waiting", "concat('wave-', wave, '/')")
-    _deliver(notices.sparkSession, root, start)
-
-
-def _deliver(spark: SparkSession, root: str, start: StreamStarter) -> None:
-    folder = Folder(spark, root)
-    watched = folder.make("arrived")
-    for delivery in folder.names("waiting"):
-        folder.move(f"waiting/{delivery}", f"arrived/{delivery}")
-        start(watched).awaitTermination()
+class Deliveries:
+    """Files that wait in numbered subfolders to be moved, one subfolder at a time, to a stream."""
+
+    def __init__(self, spark: SparkSession):
+        self._root = Folder(spark, scratch_path(spark, "deliveries"))
+        self.waiting = f"{self._root.uri}/waiting"
+
+    @classmethod
+    def of_rows(cls, rows: DataFrame, order: str, parts: int = DELIVERIES) -> "Deliveries":
+        """``rows`` as Parquet files in rising parts of ``order``; equal values arrive together."""
+        deliveries = cls(rows.sparkSession)
+        delivery = part_number(order, cut_points(rows, order, parts))
+        write_parquet(rows.withColumn("delivery", delivery), deliveries.waiting, "delivery")
+        return deliveries
+
+    @classmethod
+    def of_files(
+        cls, notices: DataFrame, lines: DataFrame, parts: int = DELIVERIES
+    ) -> "Deliveries":
+        """Archived files, as numbered text files, in waves of rising ``arrived_at``."""
+        deliveries = cls(notices.sparkSession)
+        wave = part_number("arrived_at", cut_points(notices, "arrived_at", parts))
+        name = F.concat(F.lit("delivery="), wave, F.lit("/"), numbered_name("file_id"))
+        names = notices.select("file_id", name.alias("name")).distinct()
+        write_text_files(lines.join(names, "file_id"), deliveries.waiting, LINES_PER_PIECE)
+        return deliveries
+
+    def feed(self, start: StreamStarter) -> None:
+        """Deliver the parts in order, starting the stream anew after each and awaiting its end."""
+        watched = self._root.make("arrived")
+        numbers = sorted(int(name.rpartition("=")[2]) for name in self._root.names("waiting"))
+        for number in numbers:
+            self._root.move(f"waiting/delivery={number}", f"arrived/{number}")
+            start(watched).awaitTermination()

@@ -5,6 +5,7 @@ import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,7 +20,8 @@ _WRITE_OPTIONS = {
 }
 
 _application_folders: dict[tuple[str, str], str] = {}
-_lock = threading.Lock()
+_application_folders_lock = threading.Lock()
+_scope_folder: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -33,14 +35,32 @@ def shared_folder(spark: SparkSession) -> str:
     raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
 
 
-def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """An unused path in the shared folder, which lasts until the application ends."""
+def _application_folder(spark: SparkSession) -> str:
     parent = shared_folder(spark)
     key = (spark.sparkContext.applicationId, parent)
-    with _lock:
+    with _application_folders_lock:
         if key not in _application_folders:
-            _application_folders[key] = Folder(spark, parent).make_temporary("shiftline")
-    return f"{_application_folders[key]}/{purpose}-{uuid.uuid4().hex}"
+            _application_folders[key] = Folder(spark, parent).make_until_exit("shiftline")
+        return _application_folders[key]
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free the scratch paths taken within the block at its end, so that streams leak none.
+
+    No DataFrame that reads such a path may be used after the block.
+    """
+    with Folder(spark, _application_folder(spark)).make_for_block("scope") as folder:
+        outer = _scope_folder.set(folder)
+        try:
+            yield
+        finally:
+            _scope_folder.reset(outer)
+
+
+def scratch_path(spark: SparkSession, purpose: str) -> str:
+    """An unused path in the shared folder. It lasts as long as the scope, else the application."""
+    return f"{_scope_folder.get() or _application_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
 def write_parquet(rows: DataFrame, path: str, partition_by: str | None = None) -> None:
@@ -51,18 +71,9 @@ def write_parquet(rows: DataFrame, path: str, partition_by: str | None = None) -
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a written table and return that table.
 
-    This cuts the lineage, and lets the planner choose joins by the table's true size.
+    This cuts the lineage. It also tells the planner the table's true size, so the table is
+    broadcast in later joins if it is small and shuffled if it is not.
     """
     path = scratch_path(rows.sparkSession, "step")
     write_parquet(rows, path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` on the executors within the block; lost partitions are computed again."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()

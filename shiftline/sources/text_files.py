@@ -1,65 +1,53 @@
 """Read text files as numbered lines, and write lines to files with chosen names.
 
-A sender that numbers its files may also cut a large one into pieces named
-``file-<number>-from-line-<first line>.csv``. The pieces are read as one file with that number as
-its id. Any other file is identified by its path, size and modification time.
+So that no task has to write a huge file alone, a file may go on in pieces beside it:
+``a.csv.from-line-501`` holds the lines of ``a.csv`` from number 501. Readers join them again.
+
+A file is identified by its path, size and modification time. A sender that numbers its files
+names them ``file-<number>.csv``, and the number is then the id.
 """
 
 import re
-import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
-from itertools import groupby
-from operator import itemgetter
-from urllib.parse import quote
-
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame, DataFrameReader
+
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from shiftline.frames import aggregate, derive, project
-from shiftline.functions.windows import BEFORE, over
+from shiftline.functions.numbers import or_zero
+from shiftline.functions.windows import rows_before
+from shiftline.schemas import TIMESTAMP
 from shiftline.session import shipped
 from shiftline.sources.folder import Folder
-from shiftline.sources.scratch import cached, materialize
+from shiftline.sources.line_writer import PIECE_MARK, write_pieces
+from shiftline.sources.scratch import materialize
 
-BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
+_PIECE_SUFFIX = re.escape(PIECE_MARK) + r"(-?\d{1,18})\z"
+_NUMBERED_NAME = r"/file-(-?\d+)\.csv\z"
 
-_PIECE = r"r'/file-(-?\d+)-from-line-(-?\d+)\.csv\z'"
-_PIECE_OF = f"try_cast(regexp_extract(location, {_PIECE}, 1) AS BIGINT)"
-_FIRST_LINE = f"coalesce(try_cast(regexp_extract(location, {_PIECE}, 2) AS BIGINT), 1)"
-_FILE_ID = f"coalesce({_PIECE_OF}, xxhash64(location, n_bytes, modified_at))"
-_FILE_STATE = {
-    "location": "_metadata.file_path",
-    "n_bytes": "_metadata.file_size",
-    "modified_at": "_metadata.file_modification_time",
-}
+_FILE_STATE = (
+    "_metadata.file_path AS location",
+    "_metadata.file_size AS n_bytes",
+    "_metadata.file_modification_time AS modified_at",
+)
 
 
 @dataclass(frozen=True)
 class TextFiles:
-    """``files`` (file_id, path, arrived_at) and their ``lines`` (file_id, line_no, line).
-
-    ``arrived_at`` is the modification time. Numbered files have none and go by their number.
-    """
+    """``files`` (file_id, path, arrived_at) and their ``lines`` (file_id, line_no, line)."""
 
     files: DataFrame
     lines: DataFrame
 
 
-def piece_name(file_id: str, first_line: str) -> str:
-    """The expression that names a piece of a numbered file."""
-    return f"concat('file-', {file_id}, '-from-line-', {first_line}, '.csv')"
+def list_files(spark: SparkSession, path: str) -> DataFrame:
+    """One row per file or piece at or below ``path``; none of them is opened.
 
-
-def list_files(reader: DataFrameReader, path: str) -> DataFrame:
-    """file_id, location, n_bytes and modified_at of the files at ``path``, none of them opened."""
-    listing = reader.format("binaryFile").option("recursiveFileLookup", True).load(path)
-    return derive(project(listing, **_FILE_STATE), file_id=_FILE_ID)
+    Gives its location, n_bytes and modified_at, and the file_id and path of the whole file.
+    """
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    return _identify(listing.selectExpr(*_FILE_STATE))
 
 
 def scan_text(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
@@ -68,74 +56,107 @@ def scan_text(reader: DataFrameReader | DataStreamReader, path: str) -> DataFram
     Like every Spark file source, this skips empty files and names that begin with ``.`` or ``_``.
     """
     text = reader.option("recursiveFileLookup", True).text(path)
-    return project(text, line="value", block="_metadata.file_block_start", **_FILE_STATE)
+    return text.selectExpr("value AS line", "_metadata.file_block_start AS block", *_FILE_STATE)
+
+
+def modified_since(scan: DataFrame, unix_micros: int) -> DataFrame:
+    """Narrow a scan to recent files; Spark does not open the others."""
+    return scan.where(F.col("modified_at") >= F.timestamp_micros(F.lit(unix_micros)))
 
 
-@contextmanager
-def number_lines(scan: DataFrame) -> Iterator[TextFiles]:
-    """Give the lines of :func:`scan_text` their numbers, for use within the block.
+def number_lines(scan: DataFrame) -> TextFiles:
+    """Read the files of :func:`scan_text` once and give their lines their numbers.
 
     Each task counts along its own block, and the sizes of the blocks before it supply the
-    offset. So a large file is read by many tasks, and no line is sorted.
+    offset. So a large file is read by many tasks, and no line is sorted. ``arrived_at`` is the
+    modification time; numbered files have none, since they go by their number.
     """
-    with cached(derive(scan, tally="monotonically_increasing_id()")) as counted:
-        sizes = aggregate(counted, [*_FILE_STATE, "block"], n="count(*)", first_tally="min(tally)")
-        lines_before = f"coalesce(sum(n) {over(['location'], ['block'], BEFORE)}, 0)"
-        whole_file = r"regexp_replace(location, r'(/file--?\d+)-from-line--?\d+(\.csv)\z', '$1$2')"
-        blocks = materialize(
-            project(
-                sizes,
-                "location",
-                "block",
-                file_id=_FILE_ID,
-                path=f"url_decode(replace({whole_file}, '+', '%2B'))",
-                arrived_at=f"IF({_PIECE_OF} IS NULL, CAST(modified_at AS TIMESTAMP_NTZ), NULL)",
-                line_offset=f"{_FIRST_LINE} + {lines_before} - first_tally",
-            )
-        )
-        placed = counted.join(blocks, ["location", "block"])
-        yield TextFiles(
-            files=blocks.select("file_id", "path", "arrived_at").distinct(),
-            lines=project(placed, "file_id", "line", line_no="line_offset + tally"),
-        )
-
-
-def write_text_files(lines: DataFrame, folder: str) -> DataFrame:
-    """Write ``lines`` (name, line_no, line) to one file per name; return (name, n_lines).
-
-    Spark's own writers cannot name files, so the tasks stream their sorted lines through Arrow.
-    Each file appears whole, by a rename, and takes the place of an earlier one of that name;
-    a task that runs twice therefore does no harm.
+    counted = materialize(scan.withColumn("tally", F.monotonically_increasing_id()))
+    sizes = counted.groupBy("location", "n_bytes", "modified_at", "block").agg(
+        F.count("*").alias("n_lines"), F.min("tally").alias("first_tally")
+    )
+    lines_before = or_zero(F.sum("n_lines").over(rows_before(["path", "location"], ["block"])))
+    offset = F.col("first_line") + lines_before - F.col("first_tally")
+    blocks = materialize(_identify(sizes).withColumn("line_offset", offset))
+    return TextFiles(
+        files=blocks.select("file_id", "path", "arrived_at").distinct(),
+        lines=counted.join(blocks, ["location", "block"]).selectExpr(
+            "file_id", "line_offset + tally AS line_no", "line"
+        ),
+    )
+
+
+def read_text_files(spark: SparkSession, path: str) -> TextFiles:
+    """Read the file at ``path``, or all files below it."""
+    return number_lines(scan_text(spark.read, path))
+
+
+def _identify(pieces: DataFrame) -> DataFrame:
+    """Add the ``first_line`` of each piece and the path, file_id and arrived_at of its file."""
+    whole = F.regexp_replace("location", _PIECE_SUFFIX, "")
+    first_line = F.regexp_extract("location", _PIECE_SUFFIX, 1).try_cast("bigint")
+    located = pieces.withColumns(
+        {
+            "path": F.url_decode(F.replace(whole, F.lit("+"), F.lit("%2B"))),
+            "first_line": F.coalesce(first_line, F.lit(1)),
+        }
+    )
+    file = Window.partitionBy("path")
+    n_bytes, modified_at = F.max("n_bytes").over(file), F.max("modified_at").over(file)
+    number = F.regexp_extract("path", _NUMBERED_NAME, 1).try_cast("bigint")
+    return located.withColumns(
+        {
+            "file_id": F.coalesce(number, F.xxhash64("path", n_bytes, modified_at)),
+            "arrived_at": F.when(number.isNull(), modified_at.cast(TIMESTAMP)),
+        }
+    )
+
+
+def numbered_name(file_id: str) -> Column:
+    """The name under which a file is read back with the id in column ``file_id``."""
+    return F.concat(F.lit("file-"), file_id, F.lit(".csv"))
+
+
+def name_within(spark: SparkSession, folder: str) -> Column:
+    """Column ``path`` without ``folder`` in front; if ``folder`` is that very file, its name."""
+    depth = len(re.split("/+", Folder(spark, folder).uri))
+    below = F.regexp_extract("path", rf"(?s)^(?:[^/]+/+){{{depth}}}(.+)", 1)
+    return F.when(below != "", below).otherwise(F.substring_index("path", "/", -1))
+
+
+def write_text_files(lines: DataFrame, folder: str, lines_per_piece: int) -> None:
+    """Write ``lines`` (name, line_no, line) to one file per name below ``folder``.
+
+    A new piece begins every ``lines_per_piece`` lines, and after a gap in the numbers, so that
+    every line reads back under its own. Earlier files of the same names are replaced.
     """
-    target = Folder(lines.sparkSession, folder).make()
-    ordered = lines.repartition("name").sortWithinPartitions("name", "line_no")
-    text = project(ordered, "name", text=r"binary(concat(line, '\n'))")
-    write = partial(shipped(_write_partition), target)
-    return materialize(text.mapInArrow(write, "name string, n_lines bigint"))
-
-
-def _write_partition(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    filesystem, root = FileSystem.from_uri(quote(re.sub(r"^s3[an]:", "s3:", folder), safe=":/@"))
-    signature = BYTE_ORDER_MARK.encode()
-    for name, chunks in groupby(_chunks_by_name(batches), key=itemgetter(0)):
-        parent = f"{root}/{name}".rpartition("/")[0]
-        draft = f"{parent}/.{uuid.uuid4().hex}.draft"
-        filesystem.create_dir(parent)
-        n_lines = 0
-        with filesystem.open_output_stream(draft, compression=None) as output:
-            for _, lines in chunks:
-                # Readers drop one leading mark as a signature; a second keeps the line intact.
-                if n_lines == 0 and lines[0].startswith(signature):
-                    output.write(signature)
-                output.write(b"".join(lines))
-                n_lines += len(lines)
-        filesystem.move(draft, f"{root}/{name}")
-        yield pa.record_batch({"name": [name], "n_lines": [n_lines]})
-
-
-def _chunks_by_name(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, list[bytes]]]:
-    for batch in batches:
-        runs, start = pc.run_end_encode(batch["name"]), 0
-        for name, end in zip(runs.values.to_pylist(), runs.run_ends.to_pylist()):
-            yield name, batch["text"][start:end].to_pylist()
-            start = end
+    target = Folder(lines.sparkSession, folder)
+    is_rerun = target.exists()
+    ordered = (
+        lines.withColumn("block", F.ceil(F.col("line_no") / lines_per_piece))
+        .repartition("name", "block")
+        .sortWithinPartitions(F.xxhash64("name"), "name", "line_no")
+    )
+    # Along sorted lines this difference stays the same until a number is skipped.
+    unbroken = F.col("line_no") - F.monotonically_increasing_id()
+    pieces = ordered.select(
+        F.concat_ws("/", "name", "block", unbroken).alias("piece"), "name", "line_no", "line"
+    )
+    write = partial(shipped(write_pieces), target.make())
+    written = materialize(pieces.mapInArrow(write, "name string, first_line bigint"))
+    if is_rerun:
+        _refuse_stale_pieces(written, folder)
+
+
+def _refuse_stale_pieces(written: DataFrame, folder: str) -> None:
+    """Raise if a longer, earlier version of a file has left pieces that would read as its own."""
+    spark = written.sparkSession
+    stale = (
+        list_files(spark, folder)
+        .withColumn("name", name_within(spark, folder))
+        .join(written, "name", "left_semi")
+        .join(written, ["name", "first_line"], "left_anti")
+        .first()
+    )
+    if stale:
+        raise FileExistsError(f"{stale.location} is left over from an earlier run; take it away")

@@ -1,26 +1,32 @@
 """Parquet tables that change together or not at all.
 
 Spark writes every change into a new folder. A numbered JSON file then lists the folders that
-make up each table, plus a few progress marks. Readers follow the newest list, so they never see
-half a change, and a job that stops midway leaves nothing visible. No data file is ever altered
-or removed, which keeps earlier versions readable.
+make up each table, plus the jobs' progress marks. Readers follow the newest list, so they never
+see half a change, and a job that stops midway leaves nothing visible. No data file is ever
+altered or removed, which keeps earlier versions readable.
 """
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import date
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from shiftline.frames import project
+from shiftline.functions.columns import ColumnOrName
+from shiftline.functions.times import monday
 from shiftline.operators.validation import assert_not_null
 from shiftline.schemas import ddl
+from shiftline.session import concurrently
 from shiftline.sources.folder import Folder
 from shiftline.sources.scratch import scratch_path, write_parquet
 
+# Weekly partitions, named by their Mondays. Where it is optional, none means the whole table.
 Weeks = Collection[date]
 
 
@@ -28,7 +34,7 @@ class CommitConflict(RuntimeError):
     """Another job changed what this transaction builds on; nothing was committed."""
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Table:
     """A table's name, column types, weekly partition column and columns that refuse nulls."""
 
@@ -37,15 +43,20 @@ class Table:
     week_column: str | None = None
     required: Sequence[str] = ()
 
+    @cached_property
+    def schema(self) -> StructType:
+        """The columns as readers get them."""
+        return StructType.fromDDL(ddl(self.columns))
+
 
 def week_of(folder: str) -> date:
     """The Monday that a partition folder is named after."""
     return date.fromisoformat(folder.rpartition("=")[2])
 
 
-def distinct_weeks(rows: DataFrame, week: str) -> set[date]:
-    """Fetch the Mondays in column ``week``; the calendar bounds their number."""
-    return {row.monday for row in project(rows, monday=f"date({week})").distinct().collect()}
+def distinct_weeks(rows: DataFrame, moment: ColumnOrName) -> set[date]:
+    """Fetch the weeks in which the values of ``moment`` lie; the calendar bounds their number."""
+    return {week for (week,) in rows.select(monday(moment)).distinct().collect() if week}
 
 
 class Warehouse:
@@ -58,22 +69,27 @@ class Warehouse:
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
-        """An empty warehouse in the shared folder, which lasts until the application ends."""
+        """An empty warehouse on a scratch path."""
         return cls(spark, scratch_path(spark, "warehouse"))
 
-    def versions(self) -> list[int]:
-        """The numbers of all commits, oldest first."""
-        names = self._folder.names("_commits")
-        return [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
+    def latest_version(self) -> int:
+        """The number of the newest commit, 0 if there is none; numbers have no gaps."""
+
+        def is_free(version: int) -> bool:
+            return not self._folder.exists(_commit_file(version))
+
+        beyond = 1
+        while not is_free(beyond):
+            beyond *= 2
+        return bisect_left(range(1, beyond), True, key=is_free)
 
     def snapshot(self, version: int | None = None) -> "Snapshot":
         """All tables as of ``version``, by default the newest; version 0 is empty."""
         if version is None:
-            version = max(self.versions(), default=0)
+            version = self.latest_version()
         if version == 0:
-            return Snapshot(self, 0, {}, {}, {})
-        commit = json.loads(self._folder.read_text(f"_commits/{version:010}.json"))
-        return Snapshot(self, version, **commit)
+            return Snapshot(self, 0)
+        return Snapshot(self, version, **json.loads(self._folder.read_text(_commit_file(version))))
 
     def read(self, table: Table, weeks: Weeks | None = None) -> DataFrame:
         """The current rows of ``table``; with ``weeks``, only those partitions are opened."""
@@ -87,38 +103,46 @@ class Warehouse:
         changes.commit()
 
     def write(self, table: Table, rows: DataFrame, rebalance: bool = True) -> list[str]:
-        """Write rows of ``table`` into new folders that no commit lists yet, and name them.
+        """Write the columns of ``table`` into new folders that no commit lists yet; name them.
 
-        Rebalancing gathers small weeks into one file each and splits large ones evenly.
+        Rebalancing gathers small weeks into one file each and splits large ones evenly. It
+        costs a shuffle, which rows that are already spread well can do without.
         """
         folder = f"{table.name}/write=w{uuid.uuid4().hex}"
-        partition = {table.week_column: "date"} if table.week_column else {}
-        types = {**table.columns, **partition}
-        rows = project(rows, **{name: f"CAST({name} AS {kind})" for name, kind in types.items()})
-        rows = assert_not_null(rows, table.required)
+        week = table.week_column
+        rows = assert_not_null(rows.selectExpr(*table.columns).to(table.schema), table.required)
+        if week:
+            rows = rows.withColumn(week, monday(week))
         if rebalance:
-            rows = rows.hint("rebalance", *partition)
-        write_parquet(rows, f"{self.root}/{folder}", table.week_column)
-        if not partition:
+            rows = rows.hint("rebalance", week) if week else rows.hint("rebalance")
+        write_parquet(rows, f"{self.root}/{folder}", week)
+        if not week:
             return [folder]
-        return [f"{folder}/{name}" for name in self._folder.names(folder) if "=" in name]
+        return [f"{folder}/{name}" for name in self._folder.names(folder) if name.startswith(week)]
+
+    def write_all(self, rows: Mapping[Table, DataFrame]) -> dict[Table, list[str]]:
+        """:meth:`write` to several tables side by side."""
+        writes = [partial(self.write, table, new_rows) for table, new_rows in rows.items()]
+        return dict(zip(rows, concurrently(self.spark, writes)))
 
     def read_folders(self, table: Table, folders: Sequence[str]) -> DataFrame:
-        """The rows of ``table`` that lie in ``folders``."""
+        """The rows of ``table`` in ``folders``, which lie below the root or are full addresses."""
+        reader = self.spark.read.schema(table.schema)
         if not folders:
-            nulls = {name: f"CAST(NULL AS {kind})" for name, kind in table.columns.items()}
-            return project(self.spark.range(0).limit(0), **nulls)
-        reader = self.spark.read.schema(ddl(table.columns))
+            return reader.parquet().limit(0)
+        if table.week_column:
+            reader = reader.option("basePath", f"{self.root}/{table.name}")
         paths = [folder if ":/" in folder else f"{self.root}/{folder}" for folder in folders]
-        if not table.week_column:
-            return reader.parquet(*paths)
-        return reader.option("basePath", f"{self.root}/{table.name}").parquet(*paths).drop("write")
+        return reader.parquet(*paths).drop("write")
 
     def publish(self, snapshot: "Snapshot") -> bool:
         """Record ``snapshot`` under its version number; false if another job got there first."""
         commit = {"folders": snapshot.folders, "marks": snapshot.marks, "tags": snapshot.tags}
-        name = f"_commits/{snapshot.version:010}.json"
-        return self._folder.create_once(name, json.dumps(commit, indent=1))
+        return self._folder.create_once(_commit_file(snapshot.version), json.dumps(commit))
+
+
+def _commit_file(version: int) -> str:
+    return f"_commits/{version:010}.json"
 
 
 @dataclass
@@ -127,44 +151,74 @@ class Snapshot:
 
     warehouse: Warehouse
     version: int
-    folders: dict[str, list[str]]
-    marks: dict[str, str | int]
-    tags: dict[str, int]
+    folders: dict[str, list[str]] = field(default_factory=dict)
+    marks: dict[str, str | int | None] = field(default_factory=dict)
+    tags: dict[str, int] = field(default_factory=dict)
+
+    def mark(self, name: str) -> str | int | None:
+        """The value of a progress mark; none if it was never set."""
+        return self.marks.get(name)
 
     def folders_of(self, table: Table, weeks: Weeks | None = None) -> list[str]:
         """The folders of ``table``, or those of some of its weeks."""
         folders = self.folders.get(table.name, [])
         return [folder for folder in folders if weeks is None or week_of(folder) in weeks]
 
+    def weeks_of(self, table: Table) -> set[date]:
+        """The weeks for which ``table`` has rows."""
+        return {week_of(folder) for folder in self.folders_of(table)}
+
     def read(self, table: Table, weeks: Weeks | None = None) -> DataFrame:
         """The rows of ``table``; with ``weeks``, only those partitions are opened."""
-        return self.warehouse.read_folders(table, self.folders_of(table, weeks))
+        return self._open(table, self.folders_of(table, weeks))
+
+    def read_since(self, table: Table, earlier: "Snapshot") -> DataFrame:
+        """The rows of ``table`` that were written, or rewritten, after an ``earlier`` snapshot."""
+        known = set(earlier.folders_of(table))
+        return self._open(table, [name for name in self.folders_of(table) if name not in known])
+
+    def _open(self, table: Table, folders: Sequence[str]) -> DataFrame:
+        return self.warehouse.read_folders(table, folders)
 
 
 class Transaction(Snapshot):
     """A snapshot with changes that only it can see until they are committed."""
 
     def __init__(self, base: Snapshot):
-        super().__init__(
-            base.warehouse, base.version, dict(base.folders), dict(base.marks), base.tags
-        )
+        folders, marks = dict(base.folders), dict(base.marks)
+        super().__init__(base.warehouse, base.version, folders, marks, base.tags)
         self.base = base
-        self._own_tags: list[str] = []
-        self._opened: set[str] = set()
+        self._new_tags: list[str] = []
+        self._folders_read: set[str] = set()
+        self._marks_read: set[str] = set()
 
-    def read(self, table: Table, weeks: Weeks | None = None) -> DataFrame:
-        """The rows of ``table`` with this transaction's changes so far."""
-        self._opened.update(self.base.folders_of(table, weeks))
-        return super().read(table, weeks)
+    def mark(self, name: str) -> str | int | None:
+        """The value of a progress mark, which must then hold until the commit."""
+        self._marks_read.add(name)
+        return super().mark(name)
+
+    def _open(self, table: Table, folders: Sequence[str]) -> DataFrame:
+        self._folders_read.update(set(folders).intersection(self.base.folders_of(table)))
+        return super()._open(table, folders)
+
+    def set_mark(self, name: str, value: str | int | None) -> None:
+        """Move a progress mark."""
+        self.marks[name] = value
+
+    def tag(self, name: str) -> None:
+        """Let ``name`` stand for the version that this transaction commits."""
+        self._new_tags.append(name)
 
     def attach(self, table: Table, folders: Sequence[str]) -> None:
         """Make folders that are already written part of ``table``."""
-        self.folders[table.name] = [*self.folders_of(table), *folders]
+        if folders:
+            self.folders[table.name] = [*self.folders_of(table), *folders]
 
     def detach(self, table: Table, folders: Sequence[str]) -> None:
         """Take folders out of ``table``; their files stay for readers of earlier versions."""
-        leaving = set(folders)
-        self.folders[table.name] = [name for name in self.folders_of(table) if name not in leaving]
+        if leaving := set(folders):
+            staying = [folder for folder in self.folders_of(table) if folder not in leaving]
+            self.folders[table.name] = staying
 
     def append(self, table: Table, rows: DataFrame, rebalance: bool = True) -> DataFrame:
         """Add ``rows`` to ``table`` and return them as written."""
@@ -172,6 +226,11 @@ class Transaction(Snapshot):
         self.attach(table, folders)
         return self.warehouse.read_folders(table, folders)
 
+    def append_all(self, rows: Mapping[Table, DataFrame]) -> None:
+        """Add rows to several tables, writing them side by side."""
+        for table, folders in self.warehouse.write_all(rows).items():
+            self.attach(table, folders)
+
     def replace(
         self, table: Table, rows: DataFrame, weeks: Weeks | None = None, rebalance: bool = True
     ) -> DataFrame:
@@ -179,35 +238,32 @@ class Transaction(Snapshot):
         self.detach(table, self.folders_of(table, weeks))
         return self.append(table, rows, rebalance)
 
-    def tag(self, name: str) -> None:
-        """Let ``name`` stand for the version that this transaction commits."""
-        self._own_tags.append(name)
-
     def commit(self) -> None:
-        """Publish the changes on top of the newest commit.
+        """Publish the changes, if there are any, on top of the newest commit.
 
-        Raises :class:`CommitConflict` if another job has since changed a table or mark that is
-        changed here, or replaced rows that were read here.
+        Raises :class:`CommitConflict` if another job has meanwhile changed a table that is
+        changed here, moved a mark that is used here, or replaced rows that were read here.
         """
-        base = latest = self.base
-        folders, marks = _changed(base.folders, self.folders), _changed(base.marks, self.marks)
+        folders = _changed(self.base.folders, self.folders)
+        marks = _changed(self.base.marks, self.marks)
+        latest = self.base
         while folders or marks:
             version = latest.version + 1
-            tags = latest.tags | dict.fromkeys(self._own_tags, version)
+            tags = latest.tags | dict.fromkeys(self._new_tags, version)
             merged = Snapshot(
                 self.warehouse, version, latest.folders | folders, latest.marks | marks, tags
             )
             if self.warehouse.publish(merged):
                 return
             latest = self.warehouse.snapshot()
-            contested = (
-                (folders.keys() & _changed(base.folders, latest.folders).keys())
-                | (marks.keys() & _changed(base.marks, latest.marks).keys())
-                | self._opened.difference(*latest.folders.values())
-            )
+            contested = [
+                *_changed(self.base.folders, latest.folders).keys() & folders.keys(),
+                *_changed(self.base.marks, latest.marks).keys() & {*marks, *self._marks_read},
+                *self._folders_read.difference(*latest.folders.values()),
+            ]
             if contested:
-                raise CommitConflict(f"another job changed {min(contested)}")
+                raise CommitConflict(f"another job changed {contested[0]}")
 
 
 def _changed(before: dict, after: dict) -> dict:
-    return {name: value for name, value in after.items() if before.get(name, []) != value}
+    return {name: value for name, value in after.items() if before.get(name) != value}

@@ -1,18 +1,20 @@
 """Pickups and revenue per community area in sliding windows."""
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shiftline.frames import aggregate, derive, project, union_all
-from shiftline.functions.times import cell_start, time_cell, week_start
+from shiftline.functions.times import week_start
+from shiftline.operators.keyed import merge_upsert
 from shiftline.schemas import TIMESTAMP
+from shiftline.sources.scratch import materialize
 from shiftline.sources.warehouse import Table, Transaction, Warehouse, distinct_weeks
 from shiftline.streaming.runner import commit_batches
 
-WINDOW = timedelta(hours=1)
-SLIDE = timedelta(minutes=15)
+WINDOW = "1 hour"
+SLIDE = "15 minutes"
+
+DEMAND_INPUTS = ("pickup_community_area", "trip_start", "trip_total")
 
 AREA_DEMAND = Table(
     "area_demand",
@@ -30,28 +32,24 @@ AREA_DEMAND = Table(
 def maintain_area_demand(
     trips: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
-    """Add each micro-batch, however late, onto the windows of :data:`AREA_DEMAND` it falls in."""
-    pickups = project(trips, "trip_start", "trip_total", pickup_area="pickup_community_area")
-    in_city = pickups.where("pickup_area IS NOT NULL")
-    return commit_batches(in_city, warehouse, AREA_DEMAND.name, _add_to_windows, every)
-
-
-def _add_to_windows(changes: Transaction, pickups: DataFrame) -> None:
-    # Trips are counted once per slide; only those counts are copied to the windows around them.
-    slides = aggregate(
-        pickups,
-        ["pickup_area", f"{time_cell('trip_start', SLIDE)} AS slide"],
-        pickups="count(*)",
-        total="sum(trip_total)",
-    )
-    spread = derive(slides, slide=f"explode(sequence(slide - {WINDOW // SLIDE - 1}, slide))")
-    begins = cell_start("slide", SLIDE)
-    windows = derive(spread, window_start=begins, window_week=week_start(begins))
-    weeks = distinct_weeks(windows, "window_week")
-    totals = aggregate(
-        union_all([changes.read(AREA_DEMAND, weeks), windows]),
-        ["pickup_area", "window_start", "window_week"],
-        pickups="sum(pickups)",
-        total="sum(total)",
+    """Upsert the windows that each micro-batch changes into :data:`AREA_DEMAND`.
+
+    There is no watermark, so trips count however late they are. The state store holds one row
+    per area and window, which grows with the calendar but not with the number of trips.
+    """
+    windows = (
+        trips.withColumnRenamed("pickup_community_area", "pickup_area")
+        .where("pickup_area IS NOT NULL")
+        .groupBy("pickup_area", F.window("trip_start", WINDOW, SLIDE).start.alias("window_start"))
+        .agg(F.count("*").alias("pickups"), F.sum("trip_total").alias("total"))
+        .withColumn("window_week", week_start("window_start"))
     )
-    changes.replace(AREA_DEMAND, totals, weeks)
+    return commit_batches(windows, warehouse, AREA_DEMAND.name, _upsert, every)
+
+
+def _upsert(changes: Transaction, windows: DataFrame) -> None:
+    changed = materialize(windows)
+    weeks = distinct_weeks(changed, "window_week")
+    stored = changes.read(AREA_DEMAND, weeks)
+    merged = merge_upsert(stored, changed, ["pickup_area", "window_start"])
+    changes.replace(AREA_DEMAND, merged, weeks)

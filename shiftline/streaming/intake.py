@@ -3,14 +3,14 @@
 import time
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shiftline.frames import scalars
-from shiftline.plans.ingest.intake import stage_files
+from shiftline.plans.ingest.intake import stage_files, unseen
 from shiftline.plans.ingest.loading import load_batches
 from shiftline.sources.scratch import materialize
-from shiftline.sources.text_files import list_files, number_lines, scan_text
+from shiftline.sources.text_files import list_files, modified_since, number_lines, scan_text
 from shiftline.sources.warehouse import Warehouse
 from shiftline.streaming.runner import start_stream
 
@@ -31,10 +31,11 @@ def watch_intake(
     gives the paths and times of arrival of numbered files.
     """
 
-    def handle(scan: DataFrame, _: int) -> None:
+    def handle(scan: DataFrame | None, _batch_no: int) -> None:
         if quiet_period:
-            scan = _when_fully_written(scan, folder, quiet_period)
-        with number_lines(scan) as found:
+            scan = _scan_when_quiet(warehouse, folder, quiet_period)
+        if scan is not None:
+            found = number_lines(scan)
             arrived = found.files
             if notices is not None:
                 arrived = notices.join(arrived, "file_id", "left_semi")
@@ -45,22 +46,25 @@ def watch_intake(
     return start_stream(stream, warehouse, "intake", handle, every)
 
 
-def _when_fully_written(scan: DataFrame, folder: str, quiet_period: timedelta) -> DataFrame:
-    """Wait until the files of ``scan`` have stopped changing, then scan them afresh."""
-    spark = scan.sparkSession
-    files = materialize(scan.select("location").distinct())
+def _scan_when_quiet(warehouse: Warehouse, folder: str, period: timedelta) -> DataFrame | None:
+    """Wait until the files that are new by now have stopped changing, then scan them.
 
-    def look():
-        return scalars(
-            list_files(spark.read, folder).join(files, "location", "left_semi"),
-            n_bytes="sum(n_bytes)",
-            oldest="nvl(unix_micros(min(modified_at)), 0)",
-            newest="unix_micros(max(modified_at))",
-        )
+    Files that come during the wait are left to the next batch. None if no file is new.
+    """
+    spark = warehouse.spark
+    # A file that was only just created is still empty, and no listing would show it.
+    time.sleep(period.total_seconds())
+    new_files = materialize(unseen(list_files(spark, folder), warehouse.snapshot()))
+
+    def state(files: DataFrame) -> Row:
+        modified = F.unix_micros("modified_at")
+        return files.agg(F.sum("n_bytes"), F.max(modified), F.min(modified).alias("oldest")).first()
 
-    before, now = None, look()
-    while now != before:
-        time.sleep(quiet_period.total_seconds())
-        before, now = now, look()
-    recent = scan_text(spark.read, folder).where(f"modified_at >= timestamp_micros({now.oldest})")
-    return recent.join(files, "location", "left_semi")
+    before, now = None, state(new_files)
+    while now.oldest is not None and now != before:
+        time.sleep(period.total_seconds())
+        before, now = now, state(list_files(spark, folder).join(new_files, "location", "left_semi"))
+    if now.oldest is None:
+        return None
+    recent = modified_since(scan_text(spark.read, folder), now.oldest)
+    return recent.join(new_files, "location", "left_semi")

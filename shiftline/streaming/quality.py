@@ -3,15 +3,17 @@
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shiftline.frames import aggregate, derive, union_all
+from shiftline.functions.columns import is_true
 from shiftline.operators.keyed import insert_ignore
 from shiftline.operators.ordered import with_position
-from shiftline.plans.ingest.rules import WEEKLY_KEY, check_rows, split_sound, start_weeks
+from shiftline.operators.stacking import union_all
+from shiftline.plans.ingest.rules import STAGED_ROW, WEEKLY_KEY, check_once, check_rows, split_sound
 from shiftline.plans.tables import QUARANTINE
 from shiftline.schemas import RIDE_FIELDS, TIMESTAMP
-from shiftline.sources.warehouse import Table, Transaction, Warehouse
+from shiftline.sources.warehouse import Table, Transaction, Warehouse, distinct_weeks
 from shiftline.streaming.runner import commit_batches
 
 # A batch raises an alert if it has at least MIN_BAD_ROWS bad rows, and their share is more than
@@ -38,49 +40,55 @@ BATCH_MONITOR = Table(
 )
 
 
-def deduplicate(staged: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
+def deduplicate(
+    staged: DataFrame, warehouse: Warehouse, every: str | None = None
+) -> StreamingQuery:
     """Pass the first sound row of each trip id and week on to :data:`PASSED_TRIPS`.
 
     That table is also the memory of what was seen. Unsound rows go to :data:`STREAM_REJECTS`.
+    Spark's ``dropDuplicates`` does not fit, since within a micro-batch it keeps any one copy.
     """
+    return commit_batches(staged, warehouse, PASSED_TRIPS.name, _pass_first_versions, every)
 
-    def apply(changes: Transaction, rows: DataFrame) -> None:
-        rides, unsound = split_sound(rows)
-        seen = changes.read(PASSED_TRIPS, start_weeks(rows))
-        changes.append(PASSED_TRIPS, insert_ignore(rides, seen, WEEKLY_KEY, ["batch_id", "row_no"]))
-        changes.append(STREAM_REJECTS, unsound)
 
-    return commit_batches(staged, warehouse, PASSED_TRIPS.name, apply, every)
+def _pass_first_versions(changes: Transaction, staged: DataFrame) -> None:
+    rides, unsound = split_sound(check_once(staged))
+    seen = changes.read(PASSED_TRIPS, distinct_weeks(rides, "trip_week"))
+    passed = insert_ignore(rides, seen, WEEKLY_KEY, STAGED_ROW)
+    changes.append_all({PASSED_TRIPS: passed, STREAM_REJECTS: unsound})
 
 
 def monitor_rejects(
     staged: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
-    """Append a line per staged batch to :data:`BATCH_MONITOR`; batches arrive whole and in order."""
+    """Append a line per staged batch to :data:`BATCH_MONITOR`; batches arrive whole, in order."""
     return commit_batches(staged, warehouse, BATCH_MONITOR.name, _monitor, every)
 
 
-def _monitor(changes: Transaction, rows: DataFrame) -> None:
-    batches = aggregate(check_rows(rows), ["batch_id"], n_rows="count(*)", n_bad="count(reason)")
-    history = changes.read(BATCH_MONITOR).orderBy("batch_id", ascending=False).limit(RECENT_BATCHES)
-    ordered = with_position(union_all([history, derive(batches, is_new="true")]), ["batch_id"], "turn")
-    # Each batch reports to its own turn and to the turns that count it as recent.
-    lines = aggregate(
-        derive(ordered, ahead=f"explode(sequence(0, {RECENT_BATCHES}))"),
-        ["turn + ahead"],
-        batch_id="max(batch_id) FILTER (WHERE ahead = 0 AND is_new)",
-        n_rows="max(n_rows) FILTER (WHERE ahead = 0)",
-        n_bad="max(n_bad) FILTER (WHERE ahead = 0)",
-        recent_rows="sum(n_rows) FILTER (WHERE ahead > 0)",
-        recent_bad="sum(n_bad) FILTER (WHERE ahead > 0)",
+def _monitor(changes: Transaction, staged: DataFrame) -> None:
+    arrived = (
+        check_rows(staged)
+        .groupBy("batch_id")
+        .agg(F.count("*").alias("n_rows"), F.count("reason").alias("n_bad"))
+        .withColumn("is_new", F.lit(True))
     )
-    jumped = (
-        "CAST(n_bad AS DECIMAL(19)) * recent_rows "
-        f"> CAST({ALERT_FACTOR} * recent_bad AS DECIMAL(19)) * n_rows"
+    history = changes.read(BATCH_MONITOR).orderBy(F.desc("batch_id")).limit(RECENT_BATCHES)
+    batches = with_position(union_all(history, arrived), ["batch_id"], "turn")
+
+    # Each batch is copied to the turns that count it as recent, which needs no global window.
+    turn = F.col("turn")
+    recent = (
+        batches.withColumn("turn", F.explode(F.sequence(turn + 1, turn + RECENT_BATCHES)))
+        .groupBy("turn")
+        .agg(F.sum("n_rows").alias("recent_rows"), F.sum("n_bad").alias("recent_bad"))
     )
-    judged = derive(
-        lines.where("batch_id IS NOT NULL"),
-        recent_share="recent_bad / recent_rows",
-        alert=f"(n_bad >= {MIN_BAD_ROWS} AND {jumped}) IS TRUE",
+    # The shares are compared as exact fractions, in decimals so that no product overflows.
+    n_bad, recent_bad = (F.col(name).cast("decimal(19)") for name in ("n_bad", "recent_bad"))
+    jumped = n_bad * F.col("recent_rows") > recent_bad * F.col("n_rows") * ALERT_FACTOR
+    lines = (
+        batches.where("is_new")
+        .join(recent, "turn", "left")
+        .withColumn("recent_share", F.expr("recent_bad / recent_rows"))
+        .withColumn("alert", is_true((n_bad >= MIN_BAD_ROWS) & jumped))
     )
-    changes.append(BATCH_MONITOR, judged, rebalance=False)
+    changes.append(BATCH_MONITOR, lines, rebalance=False)

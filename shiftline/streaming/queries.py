@@ -3,89 +3,100 @@
 The rows arrive in several deliveries, and each job is stopped and restarted between them.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from shiftline.frames import project
-from shiftline.plans.ingest.queries import inserted_trips, warehouse_with_trips
-from shiftline.plans.shifts.model import IS_SHIFT
-from shiftline.schemas import RIDE_FIELDS
-from shiftline.sources.datasets import read_dataset, stream_dataset
-from shiftline.sources.replay import replay_files, replay_rows
+from shiftline.plans.ingest.queries import inserted_trips, while_importing
+from shiftline.plans.ingest.rules import STAGED_ROW, WEEKLY_KEY
+from shiftline.plans.shifts.incremental import read_shifts
+from shiftline.plans.shifts.model import SHIFT_INPUTS
+from shiftline.schemas import DATASETS, RIDE_FIELDS
+from shiftline.sources.datasets import read_dataset, stream_parquet
+from shiftline.sources.replay import DELIVERIES, Deliveries
+from shiftline.sources.scratch import scratch_scope
 from shiftline.sources.warehouse import Warehouse
-from shiftline.streaming import demand, quality, shifts
+from shiftline.streaming.closing import CLOSED_SHIFTS, emit_closed_shifts
+from shiftline.streaming.demand import AREA_DEMAND, DEMAND_INPUTS, maintain_area_demand
 from shiftline.streaming.intake import watch_intake
+from shiftline.streaming.quality import BATCH_MONITOR, PASSED_TRIPS, deduplicate, monitor_rejects
+from shiftline.streaming.shifts import LIVE_SHIFTS, TOP_SHIFTS, maintain_shifts, maintain_top_shifts
+from shiftline.streaming.status import STATUS_INPUTS, TAXI_STATUS, maintain_taxi_status
 
 _ARRIVAL_ORDER = {"trips": "created_at", "staged_trips": "batch_id"}
 
 
-def _replay(
+def replay(
     spark: SparkSession,
     data_dir: str,
     dataset: str,
     job: Callable[[DataFrame, Warehouse], StreamingQuery],
+    inputs: Collection[str] | None = None,
+    deliveries: int = DELIVERIES,
 ) -> Warehouse:
-    warehouse = Warehouse.scratch(spark)
-    replay_rows(
-        read_dataset(spark, data_dir, dataset),
-        _ARRIVAL_ORDER[dataset],
-        lambda folder: job(stream_dataset(spark, folder, dataset), warehouse),
-    )
+    """Stream a dataset, or its columns ``inputs``, through ``job`` into a new warehouse."""
+    warehouse, order = Warehouse.scratch(spark), _ARRIVAL_ORDER[dataset]
+    columns = {
+        name: kind
+        for name, kind in DATASETS[dataset].items()
+        if inputs is None or name in inputs or name == order
+    }
+    with scratch_scope(spark):
+        rows = read_dataset(spark, data_dir, dataset).selectExpr(*columns)
+        Deliveries.of_rows(rows, order, deliveries).feed(
+            lambda folder: job(stream_parquet(spark, folder, columns), warehouse)
+        )
     return warehouse
 
 
 def watch_intake_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Let the intake files appear in a watched folder and return the trips they add."""
-    warehouse = warehouse_with_trips(spark, data_dir)
+    warehouse = Warehouse.scratch(spark)
     notices = read_dataset(spark, data_dir, "intake_files")
-    replay_files(
-        notices,
-        read_dataset(spark, data_dir, "intake_lines"),
-        lambda folder: watch_intake(warehouse, folder, quiet_period=None, notices=notices),
-    )
-    added = inserted_trips(warehouse)
-    return project(added, *RIDE_FIELDS, "trip_week", file_id="batch_id", line_no="row_no")
+    lines = read_dataset(spark, data_dir, "intake_lines")
+    waves = while_importing(warehouse, data_dir, lambda: Deliveries.of_files(notices, lines))
+    waves.feed(lambda folder: watch_intake(warehouse, folder, quiet_period=None, notices=notices))
+    origin = ("batch_id AS file_id", "row_no AS line_no")
+    return inserted_trips(warehouse).selectExpr(*RIDE_FIELDS, "trip_week", *origin)
 
 
 def stream_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Maintain the shifts from the stream of loaded trips and return the final table."""
-    warehouse = _replay(spark, data_dir, "trips", shifts.maintain_shifts)
-    return warehouse.read(shifts.LIVE_SHIFTS).where(IS_SHIFT).drop("shift_id", "shift_week")
+    warehouse = replay(spark, data_dir, "trips", maintain_shifts, SHIFT_INPUTS)
+    return read_shifts(warehouse, table=LIVE_SHIFTS).drop("shift_id")
 
 
 def stream_closed_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return the shifts that were emitted as final under a lateness limit of two weeks."""
-    return _replay(spark, data_dir, "trips", shifts.emit_closed_shifts).read(shifts.CLOSED_SHIFTS)
+    return replay(spark, data_dir, "trips", emit_closed_shifts).read(CLOSED_SHIFTS)
 
 
 def stream_weekly_top_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the weekly top ten live while trips stream in, and return its last state."""
-    warehouse = _replay(spark, data_dir, "trips", shifts.maintain_top_shifts)
-    return warehouse.read(shifts.TOP_SHIFTS).drop("hi")
+    warehouse = replay(spark, data_dir, "trips", maintain_top_shifts, SHIFT_INPUTS)
+    return warehouse.read(TOP_SHIFTS).drop("hi")
 
 
 def stream_taxi_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a board of each taxi's last dropoff and current work, and return its last state."""
-    warehouse = _replay(spark, data_dir, "trips", shifts.maintain_taxi_status)
-    return warehouse.read(shifts.TAXI_STATUS).drop("last_start", "current_hi")
+    warehouse = replay(spark, data_dir, "trips", maintain_taxi_status, STATUS_INPUTS)
+    return warehouse.read(TAXI_STATUS).drop("last_start", "current_hi")
 
 
 def stream_area_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count pickups and revenue per area in sliding one-hour windows as trips stream in."""
-    warehouse = _replay(spark, data_dir, "trips", demand.maintain_area_demand)
-    return warehouse.read(demand.AREA_DEMAND).drop("window_week")
+    warehouse = replay(spark, data_dir, "trips", maintain_area_demand, DEMAND_INPUTS)
+    return warehouse.read(AREA_DEMAND).drop("window_week")
 
 
 def stream_dedup_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the staged rows and return the first good version of each trip."""
-    passed = _replay(spark, data_dir, "staged_trips", quality.deduplicate).read(quality.PASSED_TRIPS)
+    passed = replay(spark, data_dir, "staged_trips", deduplicate).read(PASSED_TRIPS)
     ride = ("taxi_id", "trip_start", "trip_end", "trip_total")
-    return project(passed, "trip_id", "trip_week", *ride, "batch_id", "row_no")
+    return passed.select(*WEEKLY_KEY, *ride, *STAGED_ROW)
 
 
 def stream_reject_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the staged batches and return each one's share of bad rows and alert."""
-    warehouse = _replay(spark, data_dir, "staged_trips", quality.monitor_rejects)
-    return warehouse.read(quality.BATCH_MONITOR)
+    return replay(spark, data_dir, "staged_trips", monitor_rejects).read(BATCH_MONITOR)

@@ -1,8 +1,8 @@
 """Apply each micro-batch to a warehouse exactly once.
 
-The jobs keep their state in tables rather than in the state store. Most accept rows however
-late, so no watermark could ever evict anything, and a table lets them open only the weeks that a
-batch touches.
+Jobs whose state grows with the trips keep it in tables rather than in the state store. They
+accept rows however late, so no watermark could ever evict anything, and a table lets them open
+only the weeks that a batch touches.
 """
 
 from collections.abc import Callable
@@ -10,6 +10,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from shiftline.sources.scratch import scratch_scope
 from shiftline.sources.warehouse import Transaction, Warehouse
 
 
@@ -20,14 +21,24 @@ def start_stream(
     handle: Callable[[DataFrame, int], None],
     every: str | None,
 ) -> StreamingQuery:
-    """Pass micro-batches to ``handle``, with the checkpoint kept beside the warehouse's tables.
+    """Pass the new and changed rows of ``stream`` to ``handle``, one micro-batch at a time.
 
-    The query looks for new rows at the interval ``every``, such as ``"30 seconds"``. Without
-    one, it stops when it has caught up.
+    The checkpoint is kept beside the warehouse's tables. The query looks for new rows at the
+    interval ``every``, such as ``"30 seconds"``. Without one, it stops when it has caught up.
     """
-    writer = stream.writeStream.foreachBatch(handle)
-    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    return writer.option("checkpointLocation", f"{warehouse.root}/_streams/{name}").start()
+
+    def handle_in_scope(rows: DataFrame, batch_no: int) -> None:
+        with scratch_scope(warehouse.spark):
+            handle(rows, batch_no)
+
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    return (
+        stream.writeStream.foreachBatch(handle_in_scope)
+        .outputMode("update")
+        .trigger(**trigger)
+        .option("checkpointLocation", f"{warehouse.root}/_streams/{name}")
+        .start()
+    )
 
 
 def commit_batches(
@@ -39,14 +50,17 @@ def commit_batches(
 ) -> StreamingQuery:
     """Run ``apply`` on each micro-batch in a transaction that also records the batch's number.
 
-    A batch that Spark replays after a crash is thus recognised and skipped.
+    A batch that Spark replays after a crash is thus recognised, and changes no table again.
     """
-    mark = f"{name}.last_batch"
+    next_batch = f"{name}.next_batch"
 
     def handle(rows: DataFrame, batch_no: int) -> None:
         with warehouse.transaction() as changes:
-            if batch_no > changes.marks.get(mark, -1):
+            if batch_no >= (changes.mark(next_batch) or 0):
                 apply(changes, rows)
-                changes.marks[mark] = batch_no
+                changes.set_mark(next_batch, batch_no + 1)
+            else:
+                # Stateful operators save their state only if the batch is computed.
+                rows.write.format("noop").mode("append").save()
 
     return start_stream(stream, warehouse, name, handle, every)

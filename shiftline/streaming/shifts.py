@@ -1,170 +1,48 @@
-"""Keep shifts, the weekly top list and a taxi board current from a stream of loaded trips."""
+"""Keep the shifts and the weekly top list current from a stream of loaded trips, however late.
+
+Each job has its own table of stretches, so that they can share a warehouse with each other and
+with the batch jobs without counting a trip twice.
+"""
 
 from dataclasses import replace
-from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shiftline.frames import aggregate, derive, project, union_all
-from shiftline.functions.times import day_number, interval, timestamp
-from shiftline.operators.incremental import high_water_mark
-from shiftline.operators.intervals import fuse_packed, pack_ranges
-from shiftline.operators.ordered import preceding
-from shiftline.operators.validation import split_valid_rejects
+from shiftline.operators.stacking import union_all
 from shiftline.plans.reports.weekly import rank_shifts
-from shiftline.plans.shifts.incremental import merge_trips
-from shiftline.plans.shifts.model import IS_SHIFT, SHIFT_GAP, TAXI, trip_ranges
-from shiftline.plans.tables import SHIFTS
-from shiftline.schemas import DATASETS, TIMESTAMP
-from shiftline.sources.scratch import materialize
+from shiftline.plans.shifts.incremental import merge_trips, read_shifts
+from shiftline.plans.shifts.model import SHIFT_INPUTS
+from shiftline.plans.tables import BRIEF_SHIFT, SHIFTS
+from shiftline.schemas import TIMESTAMP
 from shiftline.sources.warehouse import Table, Transaction, Warehouse
 from shiftline.streaming.runner import commit_batches
 
-LATENESS_LIMIT = timedelta(days=14)
-
-_BRIEF = {
-    "taxi_id": "string",
-    "lo": TIMESTAMP,
-    "hi": TIMESTAMP,
-    "trip_count": "bigint",
-    "shift_total": "double",
-}
-OPEN_STRETCHES = Table("open_stretches", _BRIEF)
-CLOSED_SHIFTS = Table("closed_shifts", _BRIEF)
-LATE_TRIPS = Table("late_trips", DATASETS["trips"])
-TOP_SHIFTS = Table("top_shifts", {"shift_week": TIMESTAMP, "row_num": "int", **_BRIEF})
-TAXI_STATUS = Table(
-    "taxi_status",
-    {
-        "taxi_id": "string",
-        "n_trips": "bigint",
-        "last_trip_id": "string",
-        "last_start": TIMESTAMP,
-        "last_end": TIMESTAMP,
-        "last_area": "int",
-        "current_lo": TIMESTAMP,
-        "current_hi": TIMESTAMP,
-        "current_trips": "bigint",
-        "current_total": "double",
-    },
-)
-
-# Each job has its own table of stretches, so that they can share a warehouse with each other
-# and with the batch jobs without counting a trip twice.
 LIVE_SHIFTS = replace(SHIFTS, name="live_shifts")
-_RANKED_STRETCHES = replace(SHIFTS, name="top_shifts_stretches")
-_STATUS_STRETCHES = replace(SHIFTS, name="taxi_status_stretches")
-
-# Columns are not pruned across a micro-batch's boundary, so the jobs select them beforehand.
-_SHIFT_INPUTS = (
-    *("taxi_id", "trip_start", "trip_end", "trip_seconds", "trip_miles"),
-    *("fare", "tips", "tolls", "extras", "trip_total", "created_at"),
-)
+TOP_SHIFTS = Table("top_shifts", {"shift_week": TIMESTAMP, "row_num": "int", **BRIEF_SHIFT})
 
-_LATEST_START = "closed_shifts.latest_start"
+_RANKED_STRETCHES = replace(SHIFTS, name="top_shifts_stretches")
 
 
 def maintain_shifts(
     trips: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
     """Keep :data:`LIVE_SHIFTS` equal to a full build over all trips streamed so far."""
-
-    def apply(changes: Transaction, rows: DataFrame) -> None:
-        merge_trips(changes, rows, LIVE_SHIFTS)
-
-    return commit_batches(project(trips, *_SHIFT_INPUTS), warehouse, LIVE_SHIFTS.name, apply, every)
+    merge = partial(merge_trips, table=LIVE_SHIFTS)
+    return commit_batches(trips.select(*SHIFT_INPUTS), warehouse, LIVE_SHIFTS.name, merge, every)
 
 
 def maintain_top_shifts(
     trips: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
-    """Keep :data:`TOP_SHIFTS` current, ranking anew only the weeks whose shifts may have changed."""
-
-    def apply(changes: Transaction, rows: DataFrame) -> None:
-        weeks = merge_trips(changes, rows, _RANKED_STRETCHES)
-        ranked = rank_shifts(changes.read(_RANKED_STRETCHES, weeks).where(IS_SHIFT))
-        revised = " OR ".join(["false", *(f"shift_week = {timestamp(week)}" for week in weeks or ())])
-        standing = changes.read(TOP_SHIFTS).where(f"NOT ({revised})")
-        changes.replace(TOP_SHIFTS, union_all([standing, ranked]))
-
-    return commit_batches(project(trips, *_SHIFT_INPUTS), warehouse, TOP_SHIFTS.name, apply, every)
-
-
-def maintain_taxi_status(
-    trips: DataFrame, warehouse: Warehouse, every: str | None = None
-) -> StreamingQuery:
-    """Keep :data:`TAXI_STATUS` at each taxi's last dropoff and its latest stretch of work."""
-    needed = project(trips, *_SHIFT_INPUTS, "trip_id", "dropoff_community_area")
-    return commit_batches(needed, warehouse, TAXI_STATUS.name, _upsert_status, every)
-
-
-def _upsert_status(changes: Transaction, trips: DataFrame) -> None:
-    weeks = merge_trips(changes, trips, _STATUS_STRETCHES)
-    dropoffs = project(
-        trips,
-        *TAXI,
-        n_trips="1L",
-        last_trip_id="trip_id",
-        last_start="trip_start",
-        last_end="trip_end",
-        last_area="dropoff_community_area",
-    )
-    stretches = project(
-        changes.read(_STATUS_STRETCHES, weeks),
-        *TAXI,
-        is_fresh="true",
-        current_lo="lo",
-        current_hi="hi",
-        current_trips="trip_count",
-        current_total="nvl(shift_total, 0)",
-    )
-    # A stretch never ends earlier than before, so the latest wins, and on a tie the fresh one.
-    board = aggregate(
-        union_all([changes.read(TAXI_STATUS), dropoffs, stretches]),
-        TAXI,
-        n_trips="sum(n_trips)",
-        trip="max(struct(last_end, last_start, last_trip_id, last_area))",
-        stretch="max(struct(current_hi, is_fresh, current_lo, current_trips, current_total))",
-    )
-    changes.replace(TAXI_STATUS, project(board, "*", "trip.*", "stretch.*"), rebalance=False)
-
-
-def emit_closed_shifts(
-    trips: DataFrame,
-    warehouse: Warehouse,
-    every: str | None = None,
-    lateness: timedelta = LATENESS_LIMIT,
-) -> StreamingQuery:
-    """Append each shift to :data:`CLOSED_SHIFTS` once no trip that is on time can change it.
-
-    A trip is late, and goes to :data:`LATE_TRIPS`, if it starts more than ``lateness`` before
-    the latest start of any earlier load. Spark's own watermark moves per micro-batch; this one
-    moves per load, so the result does not depend on how loads are batched.
-    """
-    measures = {"trip_count": "sum", "shift_total": "sum"}
-
-    def apply(changes: Transaction, rows: DataFrame) -> None:
-        carried = datetime.fromisoformat(changes.marks.get(_LATEST_START, datetime.min.isoformat()))
-        loads = _latest_starts(rows)
-        is_late = f"trip_start < greatest(earlier, {timestamp(carried)}) - {interval(lateness)}"
-        on_time, late = split_valid_rejects(rows.join(loads, "created_at"), is_late)
-        changes.append(LATE_TRIPS, late)
-
-        packed = pack_ranges(trip_ranges(on_time), TAXI, measures, SHIFT_GAP)
-        stretches = fuse_packed(union_all([changes.read(OPEN_STRETCHES), packed]), TAXI, measures)
-        latest = max(carried, high_water_mark(loads, "latest") or carried)
-        is_closed = f"hi < {timestamp(latest)} - {interval(lateness)}"
-        still_open, closed = split_valid_rejects(materialize(stretches), is_closed)
-        changes.append(CLOSED_SHIFTS, closed.where(IS_SHIFT), rebalance=False)
-        changes.replace(OPEN_STRETCHES, still_open, rebalance=False)
-        changes.marks[_LATEST_START] = latest.isoformat()
-
-    return commit_batches(trips, warehouse, CLOSED_SHIFTS.name, apply, every)
+    """Keep :data:`TOP_SHIFTS` current, ranking anew only the weeks that a batch may change."""
+    return commit_batches(trips.select(*SHIFT_INPUTS), warehouse, TOP_SHIFTS.name, _revise, every)
 
 
-def _latest_starts(trips: DataFrame) -> DataFrame:
-    """Per load: ``latest``, its latest trip_start, and ``earlier``, that of the loads before it."""
-    loads = aggregate(trips, ["created_at"], latest="max(trip_start)")
-    by_day = derive(loads, slice=day_number("created_at"))
-    return materialize(preceding(by_day, [], ["created_at"], {"earlier": ("max", "latest")}))
+def _revise(changes: Transaction, trips: DataFrame) -> None:
+    if weeks := merge_trips(changes, trips, _RANKED_STRETCHES):
+        ranked = rank_shifts(read_shifts(changes, weeks, _RANKED_STRETCHES))
+        standing = changes.read(TOP_SHIFTS).where(~F.to_date("shift_week").isin(*weeks))
+        changes.replace(TOP_SHIFTS, union_all(standing, ranked))
