@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shiftline.functions.ranges import days_reached
-from shiftline.functions.times import DAY
+from shiftline.functions.times import DAY, HOUR, time_cell
 from shiftline.operators.intervals import BOUNDS
 from shiftline.operators.ordered import MAX_SLICE_ROWS, running_sums, slice_by_day
 from shiftline.schemas import TIMESTAMP
@@ -52,7 +52,7 @@ def daily_peaks(ranges: DataFrame) -> DataFrame:
         .selectExpr("day", "stack(2, lo, 1, hi, -1) AS (instant, step)")
         .groupBy("day", "instant")
         .agg(F.sum("step").alias("step"))
-        .withColumn("slice", F.hour("instant"))
+        .withColumn("slice", time_cell("instant", HOUR))
     )
     running = F.expr("step_before + step")
     return (

@@ -66,7 +66,7 @@ def match_new_to_stored_shifts(
 ) -> DataFrame:
     """Pair the ranges of the trips loaded since ``last_run`` with the shifts built until then."""
     trips, seen = read_trips(spark, data_dir), loaded_before(last_run)
-    return preview_matches(trips.where(f"NOT {seen}"), build_shifts(trips.where(seen)))
+    return preview_matches(trips.where(~seen), build_shifts(trips.where(seen)))
 
 
 def trips_past_high_water_mark(
