@@ -15,7 +15,7 @@ from shiftline.schemas import TIMESTAMP
 
 # The forms in which times and numbers may be written.
 _YEAR = r"(?!0000)\d{4}"
-_MONTH_FIRST = rf"(\d\d?)/(\d\d?)/({_YEAR}) ((?:0?[1-9]|1[0-2]):[0-5]\d:[0-5]\d) [AaPp][Mm]"
+_MONTH_FIRST = rf"\d\d?/\d\d?/{_YEAR} (?:0?[1-9]|1[0-2]):[0-5]\d:[0-5]\d [AaPp][Mm]"
 _YEAR_FIRST = _YEAR + r"-\d\d-\d\d[ T](?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d{1,6})?"
 _INTEGER = r"[+-]?\d+"
 _DOUBLE = r"(?i)[+-]?(?:(?:\d++\.?\d*+|\.\d++)(?:e[+-]?\d++)?|nan|infinity)"
@@ -43,7 +43,10 @@ def parse_month_first(text: ColumnOrName) -> Column:
     time zone, so the text is rearranged for a plain cast and the half of the day is added after.
     """
     text = as_column(text)
-    on_the_dial = F.regexp_replace(text, _MONTH_FIRST, "$3-$1-$2 $4").try_cast(TIMESTAMP)
+    year = F.substring_index(F.substring_index(text, " ", 1), "/", -1)
+    month_and_day = F.replace(F.substring_index(text, "/", 2), F.lit("/"), F.lit("-"))
+    clock = F.substring_index(F.substring_index(text, " ", 2), " ", -1)
+    on_the_dial = F.concat(year, F.lit("-"), month_and_day, F.lit(" "), clock).try_cast(TIMESTAMP)
     is_pm, is_twelve = F.substring(text, -2, 1).isin("P", "p"), text.contains(" 12:")
     half_days = is_pm.cast("int") - is_twelve.cast("int")
     return F.when(_has_form(text, _MONTH_FIRST), on_the_dial + half_days * timedelta(hours=12))

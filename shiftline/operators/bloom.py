@@ -15,6 +15,9 @@ from shiftline.functions.columns import is_true
 KEYS_PER_WORD = 4
 BITS_PER_KEY = 6
 
+# A filter of this many words takes about 100 MB once it is broadcast.
+MAX_BROADCAST_WORDS = 2_500_000
+
 
 def words_for(n_keys: int) -> int:
     """The number of words that a filter for ``n_keys`` keys needs."""
@@ -38,6 +41,19 @@ def probe_filter(
     )
 
 
+def prefilter(large: DataFrame, small: DataFrame, keys: Sequence[str], n_small: int) -> DataFrame:
+    """``large`` without most of the rows that match none of the ``n_small`` rows of ``small``.
+
+    A join that follows then shuffles little more than its matches. If the filter would be too
+    big to broadcast, ``large`` is returned whole.
+    """
+    n_words = words_for(n_small)
+    if n_words > MAX_BROADCAST_WORDS:
+        return large
+    words = F.broadcast(build_filter(small, keys, n_words))
+    return probe_filter(large, words, keys, n_words, "_hit").where("_hit").drop("_hit")
+
+
 def _addressed(rows: DataFrame, keys: Sequence[str], n_words: int) -> DataFrame:
     """Add the number of each key's word and the mask of its bits within that word."""
     one = F.lit(1).cast("bigint")

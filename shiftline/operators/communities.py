@@ -76,7 +76,10 @@ def _mergers(wishes: DataFrame, total_size: int) -> DataFrame:
     """
     returned = wishes.selectExpr("other AS cluster", "cluster AS other")
     pairs = wishes.join(returned, ["cluster", "other"], "left_semi").selectExpr(
-        "other", "cluster AS mate", "least(cluster, other) AS host", "size + other_size AS pair_size"
+        "other",
+        "cluster AS mate",
+        "least(cluster, other) AS host",
+        "size + other_size AS pair_size",
     )
     is_mate = F.expr("cluster = mate")
     queue = [is_mate.desc(), F.expr("weight / size").desc(), "cluster"]

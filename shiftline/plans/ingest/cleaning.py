@@ -2,7 +2,7 @@
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from shiftline.functions.columns import first_true
@@ -76,9 +76,18 @@ def clean_batches(warehouse: Warehouse) -> DataFrame:
     return entries
 
 
-def report_failures(entries: DataFrame) -> None:
-    """Warn if any of these log entries is that of a failed batch; the ledger lists them all."""
+def failure_summary() -> list[Column]:
+    """The aggregates ``n_failed`` and ``example`` over entries of the batch log."""
     example = F.min(F.concat("source", F.lit(": "), "error"))
-    n_failed, message = entries.agg(F.count("error"), example).first()
-    if n_failed:
-        log.warning("%d batches failed, such as %s", n_failed, message)
+    return [F.count("error").alias("n_failed"), example.alias("example")]
+
+
+def warn_of_failures(summary: Row) -> None:
+    """Log a fetched :func:`failure_summary` if any batch failed; the ledger lists them all."""
+    if summary.n_failed:
+        log.warning("%d batches failed, such as %s", summary.n_failed, summary.example)
+
+
+def report_failures(entries: DataFrame) -> None:
+    """Warn if any of these log entries is that of a failed batch."""
+    warn_of_failures(entries.agg(*failure_summary()).first())

@@ -10,12 +10,12 @@ from shiftline.functions.numbers import or_zero
 from shiftline.functions.times import timestamp
 from shiftline.operators.keyed import first_per_key
 from shiftline.plans.ingest.rules import STAGED_ROW, WEEKLY_KEY, check_once, split_sound
-from shiftline.plans.ingest.storage import as_trip_rows, take_stamp
+from shiftline.plans.ingest.storage import as_trip_rows, possible_copies, take_stamp
 from shiftline.plans.shifts.repair import repair_shifts
 from shiftline.plans.tables import QUARANTINE, TRIPS
 from shiftline.schemas import RIDE_FIELDS
 from shiftline.sources.scratch import materialize, scratch_scope
-from shiftline.sources.warehouse import Warehouse, distinct_weeks
+from shiftline.sources.warehouse import Warehouse, rows_per_week
 
 
 def apply_corrections(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
@@ -30,13 +30,12 @@ def apply_corrections(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
         rides, unsound = split_sound(check_once(staged))
         latest = first_per_key(rides, key, [F.desc(name) for name in STAGED_ROW])
         stamp = timestamp(take_stamp(changes))
-        stored = changes.read(TRIPS, distinct_weeks(rides, "trip_week"))
-        versions = _new_versions(as_trip_rows(latest, stamp), stored)
+        versions = _new_versions(as_trip_rows(latest, stamp), possible_copies(changes, rides))
         written = warehouse.write_all({TRIPS: versions, QUARANTINE: unsound})
 
         corrected = warehouse.read_folders(TRIPS, written[TRIPS]).where("revision > 1")
         corrected = materialize(corrected.select(*key))
-        if weeks := distinct_weeks(corrected, "trip_week"):
+        if weeks := rows_per_week(corrected, "trip_week"):
             before = changes.read(TRIPS, weeks)
             changes.replace(TRIPS, before.join(corrected, key, "left_anti"), weeks, rebalance=False)
             repair_shifts(changes, removed=before.join(corrected, key, "left_semi"))
@@ -65,7 +64,7 @@ def retract_load(warehouse: Warehouse, created_at: datetime) -> DataFrame:
     """
     of_load = F.col("created_at") == timestamp(created_at)
     with warehouse.transaction() as changes:
-        weeks = distinct_weeks(changes.read(TRIPS).where(of_load), "trip_week")
+        weeks = rows_per_week(changes.read(TRIPS).where(of_load), "trip_week")
         before = changes.read(TRIPS, weeks)
         changes.replace(TRIPS, before.where(~of_load), weeks, rebalance=False)
         return repair_shifts(changes, removed=before.where(of_load))

@@ -5,9 +5,10 @@ has an entry there is not taken again unless it changes.
 """
 
 import uuid
+from datetime import timedelta
 from functools import cache
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shiftline.functions.columns import first_true
@@ -19,13 +20,7 @@ from shiftline.plans.tables import BATCH_LOG, STAGING
 from shiftline.schemas import RAW_FIELDS
 from shiftline.sources.folder import Folder
 from shiftline.sources.scratch import scratch_scope
-from shiftline.sources.text_files import (
-    list_files,
-    modified_since,
-    number_lines,
-    read_text_files,
-    scan_text,
-)
+from shiftline.sources.text_files import list_files, read_listed_files, read_text_files
 from shiftline.sources.warehouse import Snapshot, Warehouse
 
 # The endings by which an operator, or an earlier installation, marks a file as dealt with.
@@ -98,23 +93,35 @@ def _log_entries(arrivals: DataFrame, records: DataFrame) -> DataFrame:
     )
 
 
-def stage_folder(warehouse: Warehouse, folder: str, notices: DataFrame | None = None) -> None:
-    """Stage the new files below ``folder``.
+def stage_folder(
+    warehouse: Warehouse,
+    folder: str,
+    notices: DataFrame | None = None,
+    quiet_period: timedelta | None = None,
+) -> None:
+    """Stage the new files below ``folder``, except those changed within the last ``quiet_period``.
 
     They take their turn by modification time, unless they are numbered files whose ``notices``
     give their paths and times of arrival.
     """
     spark, snapshot = warehouse.spark, warehouse.snapshot()
-    scan = scan_text(spark.read, folder)
-    if snapshot.folders_of(BATCH_LOG):
-        new_files = unseen(list_files(spark, folder), snapshot)
-        oldest = new_files.agg(F.unix_micros(F.min("modified_at"))).first()[0]
-        if oldest is None:
-            return
-        scan = modified_since(scan, oldest)
     with scratch_scope(spark):
-        found = number_lines(scan)
-        stage_files(warehouse, found.files if notices is None else notices, found.lines)
+        if snapshot.folders_of(BATCH_LOG) or quiet_period:
+            new_files = unseen(list_files(spark, folder), snapshot)
+            found = read_listed_files(folder, _at_rest(new_files, quiet_period))
+        else:
+            found = read_text_files(spark, folder)
+        if found:
+            stage_files(warehouse, found.files if notices is None else notices, found.lines)
+
+
+def _at_rest(files: DataFrame, quiet_period: timedelta | None) -> DataFrame:
+    """The listed files of which no piece was written to during the last ``quiet_period``."""
+    if not quiet_period:
+        return files
+    changed = F.max("modified_at").over(Window.partitionBy("path"))
+    rested = files.withColumn("rested", changed <= F.current_timestamp() - quiet_period)
+    return rested.where("rested")
 
 
 def stage_parquet(warehouse: Warehouse, path: str) -> None:

@@ -11,7 +11,7 @@ from shiftline.sources.warehouse import Snapshot
 
 
 class Status(StrEnum):
-    """The states of a batch. It waits while it is staged or cleaned; the others are final."""
+    """The states of a batch, earlier ones first. It waits while it is staged or cleaned."""
 
     STAGED = "staged"
     CLEANED = "cleaned"
@@ -20,6 +20,7 @@ class Status(StrEnum):
     CLEAN_FAILED = "clean_failed"
     LOAD_FAILED = "load_failed"
     LOADED = "loaded"
+    SALVAGED = "salvaged"
 
 
 def has_status(*statuses: Status) -> Column:
@@ -27,13 +28,9 @@ def has_status(*statuses: Status) -> Column:
     return F.col("status").isin(*statuses)
 
 
-def _is_final() -> Column:
-    return ~has_status(Status.STAGED, Status.CLEANED)
-
-
 def waiting_rows(snapshot: Snapshot) -> DataFrame:
     """The staged rows of the batches that have neither been loaded nor failed."""
-    settled = snapshot.read(BATCH_LOG).where(_is_final())
+    settled = snapshot.read(BATCH_LOG).where(~has_status(Status.STAGED, Status.CLEANED))
     return snapshot.read(STAGING).join(settled, "batch_id", "left_anti")
 
 
@@ -42,9 +39,16 @@ def still_staged(snapshot: Snapshot) -> DataFrame:
     return waiting_rows(snapshot).selectExpr(*RAW_ROW).unionByName(snapshot.read(FAILED_BATCHES))
 
 
+def with_insert_counts(batches: DataFrame, inserted: DataFrame) -> DataFrame:
+    """Add to each batch ``n_inserted``, the number of its rows among the ``inserted`` trips."""
+    counts = inserted.groupBy("batch_id").agg(F.count("*").alias("n_inserted"))
+    return batches.join(counts, "batch_id", "left").fillna(0, ["n_inserted"])
+
+
 def read_ledger(snapshot: Snapshot) -> DataFrame:
     """One row per batch with its latest status, its row counts and, if it failed, the error."""
-    progress = F.struct(_is_final(), has_status(Status.CLEANED))
+    progress = F.array_position(F.lit([*Status]), F.col("status"))
+    was_inserted = has_status(Status.LOADED, Status.SALVAGED)
     ignored_rows = F.expr("n_rows - n_rejected - n_inserted")
     return (
         snapshot.read(BATCH_LOG)
@@ -56,7 +60,7 @@ def read_ledger(snapshot: Snapshot) -> DataFrame:
             F.max("n_rows").alias("n_staged"),
             F.sum("n_rejected").alias("n_rejected"),
             F.sum("n_inserted").alias("n_inserted"),
-            sum_or_zero(ignored_rows, has_status(Status.LOADED)).alias("n_duplicate"),
+            sum_or_zero(ignored_rows, was_inserted).alias("n_duplicate"),
             F.max("error").alias("error"),
         )
     )

@@ -1,14 +1,16 @@
-"""Load staged rows one by one, for senders whose batches should not fail over a single value."""
+"""Load staged rows one by one, for batches that should not be lost over a single value."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shiftline.functions.times import timestamp
 from shiftline.operators.keyed import insert_ignore
+from shiftline.plans.ingest.ledger import Status, with_insert_counts
 from shiftline.plans.ingest.rules import STAGED_ROW, WEEKLY_KEY, check_once, split_sound
-from shiftline.plans.ingest.storage import as_trip_rows, take_stamp
-from shiftline.plans.tables import QUARANTINE, TRIPS
-from shiftline.sources.warehouse import Warehouse, distinct_weeks
+from shiftline.plans.ingest.storage import as_trip_rows, possible_copies, take_stamp
+from shiftline.plans.tables import BATCH_LOG, FAILED_BATCHES, QUARANTINE, TRIPS
+from shiftline.sources.scratch import scratch_scope
+from shiftline.sources.warehouse import Transaction, Warehouse
 
 
 def load_leniently(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
@@ -17,13 +19,38 @@ def load_leniently(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
     Returns the ``outcome`` of every row: why it was quarantined, 'duplicate' or 'inserted'.
     """
     checked = check_once(staged)
-    rides, unsound = split_sound(checked)
     with warehouse.transaction() as changes:
-        stored = changes.read(TRIPS, distinct_weeks(rides, "trip_week"))
-        new_rides = insert_ignore(rides, stored, WEEKLY_KEY, STAGED_ROW)
-        new_trips = as_trip_rows(new_rides, timestamp(take_stamp(changes)))
-        changes.append_all({TRIPS: new_trips, QUARANTINE: unsound})
-    inserted = changes.read_since(TRIPS, changes.base).selectExpr(*STAGED_ROW, "'inserted' AS fate")
+        inserted = _insert_sound(changes, checked).selectExpr(*STAGED_ROW, "'inserted' AS fate")
     return checked.join(inserted, list(STAGED_ROW), "left").selectExpr(
         *STAGED_ROW, "trip_id", "coalesce(reason, fate, 'duplicate') AS outcome", "bad_column"
     )
+
+
+def salvage_failed(warehouse: Warehouse) -> None:
+    """Give up waiting for failed batches to be mended, and load what is sound in them.
+
+    The ledger then shows them as salvaged, with their quarantined rows among the rejected.
+    """
+    with scratch_scope(warehouse.spark), warehouse.transaction() as changes:
+        if not changes.folders_of(FAILED_BATCHES):
+            return
+        checked = check_once(changes.read(FAILED_BATCHES))
+        batches = checked.groupBy("batch_id").agg(
+            F.max("source").alias("source"),
+            F.count("*").alias("n_rows"),
+            F.count("reason").alias("n_rejected"),
+        )
+        entries = with_insert_counts(batches, _insert_sound(changes, checked)).withColumns(
+            {"status": F.lit(Status.SALVAGED), "arrived_at": F.lit(None), "error": F.lit(None)}
+        )
+        changes.append(BATCH_LOG, entries, rebalance=False)
+        changes.clear(FAILED_BATCHES)
+
+
+def _insert_sound(changes: Transaction, checked: DataFrame) -> DataFrame:
+    """Append to the trips and the quarantine; return the inserted trips."""
+    rides, unsound = split_sound(checked)
+    new_rides = insert_ignore(rides, possible_copies(changes, rides), WEEKLY_KEY, STAGED_ROW)
+    new_trips = as_trip_rows(new_rides, timestamp(take_stamp(changes)))
+    changes.append_all({TRIPS: new_trips, QUARANTINE: unsound})
+    return changes.read_since(TRIPS, changes.base)

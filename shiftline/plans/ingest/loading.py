@@ -10,14 +10,17 @@ from dataclasses import dataclass, replace
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from shiftline.functions.times import TICK, timestamp
+from shiftline.operators.bloom import prefilter
 from shiftline.operators.keyed import insert_ignore
 from shiftline.operators.ordered import with_position
-from shiftline.plans.ingest.cleaning import batch_outcomes, report_failures
-from shiftline.plans.ingest.ledger import Status, has_status, waiting_rows
+from shiftline.operators.stacking import union_all
+from shiftline.operators.validation import split_valid_rejects
+from shiftline.plans.ingest.cleaning import batch_outcomes, failure_summary, warn_of_failures
+from shiftline.plans.ingest.ledger import Status, has_status, waiting_rows, with_insert_counts
 from shiftline.plans.ingest.rules import WEEKLY_KEY, as_text, check_once, is_reject
 from shiftline.plans.ingest.storage import as_trip_rows, next_stamp, record_stamp
 from shiftline.plans.tables import BATCH_LOG, FAILED_BATCHES, REJECTS, STAGING, TRIPS
@@ -69,29 +72,40 @@ def prepare_load(
     )
     outcomes = batch_outcomes(checked, Status.LOADED)
     outcomes = with_position(outcomes, ["arrived_at", "batch_id"], "turn")
-    n_batches, weeks, any_rejected, any_failed = (
-        outcomes.withColumn("week", F.explode_outer("weeks"))
-        .selectExpr("max(turn) + 1", "collect_set(week)", "any(n_rejected > 0)", "count(error) > 0")
-        .first()
-    )
-    if not n_batches:
+    summary = _summarize(outcomes)
+    if not summary.n_batches:
         return None
 
     verdicts = outcomes.select("batch_id", "status", "turn")
-    rides = checked.where("NOT rejected").join(verdicts.where(has_status(Status.LOADED)), "batch_id")
-    stored = snapshot.read(TRIPS, weeks if "trip_week" in key else None)
+    kept, rejected = split_valid_rejects(checked, F.col("rejected"))
+    rides = kept.join(verdicts.where(has_status(Status.LOADED)), "batch_id")
+    stored = snapshot.read(TRIPS, summary.weeks if "trip_week" in key else None)
+    known = prefilter(stored, kept, key, summary.n_rows)
     created_at = timestamp(first_stamp) + F.col("turn") * TICK
-    rows = {TRIPS: as_trip_rows(insert_ignore(rides, stored, key, ["turn", "row_no"]), created_at)}
-    if any_rejected:
+    rows = {TRIPS: as_trip_rows(insert_ignore(rides, known, key, ["turn", "row_no"]), created_at)}
+    if summary.n_rejected:
         cleaned = verdicts.where(~has_status(Status.CLEAN_FAILED))
-        rows[REJECTS] = as_text(checked.where("rejected").join(cleaned, "batch_id", "left_semi"))
-    if any_failed:
-        report_failures(outcomes)
+        rows[REJECTS] = as_text(rejected.join(cleaned, "batch_id", "left_semi"))
+    if summary.n_failed:
+        warn_of_failures(summary)
         failed = waiting.join(verdicts.where(~has_status(Status.LOADED)), "batch_id")
         rows[FAILED_BATCHES] = failed.where(has_status(Status.CLEAN_FAILED) | ~is_reject())
     folders = snapshot.warehouse.write_all(rows)
     emptied = snapshot.folders_of(STAGING) if only is None else []
-    return PreparedLoad(snapshot, key, outcomes, n_batches, first_stamp, folders, emptied)
+    return PreparedLoad(snapshot, key, outcomes, summary.n_batches, first_stamp, folders, emptied)
+
+
+def _summarize(outcomes: DataFrame) -> Row:
+    """Fetch the totals of all batches and the ``weeks`` that their trips lie in."""
+    weeks = outcomes.select(F.explode("weeks").alias("week"))
+    summary = union_all(outcomes, weeks).agg(
+        F.count("batch_id").alias("n_batches"),
+        F.sum("n_rows").alias("n_rows"),
+        F.sum("n_rejected").alias("n_rejected"),
+        F.collect_set("week").alias("weeks"),
+        *failure_summary(),
+    )
+    return summary.first()
 
 
 def commit_load(load: PreparedLoad) -> None:
@@ -103,7 +117,8 @@ def commit_load(load: PreparedLoad) -> None:
         for table, folders in load.folders.items():
             changes.attach(table, folders)
         changes.detach(STAGING, load.emptied_staging)
-        changes.append(BATCH_LOG, _log_entries(load), rebalance=False)
+        entries = with_insert_counts(load.outcomes, _new_trips(load))
+        changes.append(BATCH_LOG, entries, rebalance=False)
         record_stamp(changes, load.first_stamp + TICK * (load.n_batches - 1))
         try:
             changes.commit()
@@ -116,11 +131,6 @@ def _new_trips(load: PreparedLoad) -> DataFrame:
     return load.base.warehouse.read_folders(TRIPS, load.folders[TRIPS])
 
 
-def _log_entries(load: PreparedLoad) -> DataFrame:
-    inserted = _new_trips(load).groupBy("batch_id").agg(F.count("*").alias("n_inserted"))
-    return load.outcomes.join(inserted, "batch_id", "left").fillna(0, ["n_inserted"])
-
-
 def _catch_up(load: PreparedLoad, latest: Snapshot) -> PreparedLoad:
     """Drop the trips that others have inserted since ``load`` began, and stamp the rest anew."""
     if latest.version == load.base.version:
@@ -168,4 +178,4 @@ def drop_settled(warehouse: Warehouse) -> None:
     """Empty the staging table once partial loads have settled all of its batches."""
     with warehouse.transaction() as changes:
         if waiting_rows(changes).isEmpty():
-            changes.detach(STAGING, changes.folders_of(STAGING))
+            changes.clear(STAGING)

@@ -1,15 +1,26 @@
 """Run the ingest jobs over a folder of input datasets, each in a warehouse of its own."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 
+from shiftline.plans.ingest.archive import (
+    inserted_trips,
+    restore_exports,
+    restore_intake,
+    warehouse_with_trips,
+    while_importing,
+)
 from shiftline.plans.ingest.cleaning import clean_batches
 from shiftline.plans.ingest.corrections import apply_corrections
 from shiftline.plans.ingest.exports import split_exports
 from shiftline.plans.ingest.intake import ingest_folder, stage_files, stage_folder, stage_parquet
-from shiftline.plans.ingest.ledger import count_written_rows, read_ledger, repeated_attempts
-from shiftline.plans.ingest.lenient import load_leniently
+from shiftline.plans.ingest.ledger import (
+    Status,
+    count_written_rows,
+    has_status,
+    read_ledger,
+    repeated_attempts,
+)
+from shiftline.plans.ingest.lenient import load_leniently, salvage_failed
 from shiftline.plans.ingest.loading import load_batches, load_concurrently, prepare_load
 from shiftline.plans.ingest.rules import GLOBAL_KEY, STAGED_ROW, WEEKLY_KEY
 from shiftline.plans.ingest.storage import compact, describe_weeks, import_trips
@@ -17,43 +28,12 @@ from shiftline.plans.tables import RAW_ROW, REJECTS, STAGING, TRIPS
 from shiftline.schemas import REQUIRED_FIELDS, RIDE_FIELDS
 from shiftline.session import concurrently
 from shiftline.sources.datasets import dataset_path, read_dataset, read_staged, read_trips
-from shiftline.sources.replay import DELIVERIES, cut_points, part_number, restore_files
+from shiftline.sources.replay import DELIVERIES, cut_points, part_number
 from shiftline.sources.scratch import scratch_path, scratch_scope
 from shiftline.sources.text_files import name_within, read_text_files
 from shiftline.sources.warehouse import Warehouse
 
-
-def restore_intake(spark: SparkSession, data_dir: str) -> str:
-    """Lay the archived intake files out in a new folder and return it."""
-    lines = read_dataset(spark, data_dir, "intake_lines")
-    return restore_files(lines, scratch_path(spark, "intake"))
-
-
-def restore_exports(spark: SparkSession, data_dir: str) -> str:
-    """Lay the archived bulk exports out in a new folder and return it."""
-    lines = read_dataset(spark, data_dir, "export_lines").withColumnRenamed("export_id", "file_id")
-    return restore_files(lines, scratch_path(spark, "exports"))
-
-
-def warehouse_with_trips(spark: SparkSession, data_dir: str) -> Warehouse:
-    """A new warehouse whose trips table is a week-partitioned copy of the stored trips."""
-    warehouse = Warehouse.scratch(spark)
-    import_trips(warehouse, read_trips(spark, data_dir))
-    return warehouse
-
-
-def while_importing[Result](
-    warehouse: Warehouse, data_dir: str, action: Callable[[], Result]
-) -> Result:
-    """Copy the stored trips into ``warehouse``, and meanwhile run ``action``."""
-    trips = read_trips(warehouse.spark, data_dir)
-    result, _ = concurrently(warehouse.spark, [action, lambda: import_trips(warehouse, trips)])
-    return result
-
-
-def inserted_trips(warehouse: Warehouse) -> DataFrame:
-    """The trips that came from a batch rather than from the import."""
-    return warehouse.read(TRIPS).where("batch_id IS NOT NULL")
+_COUNTS = ("n_staged", "n_rejected", "n_inserted", "n_duplicate")
 
 
 def _with_trips_and_batches(spark: SparkSession, data_dir: str) -> Warehouse:
@@ -100,9 +80,8 @@ def ingest_intake_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def intake_file_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the intake files and return the status and row counts of each."""
-    counts = ("n_staged", "n_rejected", "n_inserted", "n_duplicate")
     ledger = _intake_ledger(spark, data_dir)
-    return ledger.selectExpr("batch_id AS file_id", "source AS path", "status", *counts)
+    return ledger.selectExpr("batch_id AS file_id", "source AS path", "status", *_COUNTS)
 
 
 def reingest_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -166,6 +145,15 @@ def load_with_row_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_leniently(warehouse_with_trips(spark, data_dir), read_staged(spark, data_dir))
 
 
+def salvage_failed_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the staged batches, then the sound rows of those that failed; return what was saved."""
+    warehouse = _with_trips_and_batches(spark, data_dir)
+    load_batches(warehouse)
+    salvage_failed(warehouse)
+    salvaged = read_ledger(warehouse.snapshot()).where(has_status(Status.SALVAGED))
+    return salvaged.select("batch_id", "source", *_COUNTS)
+
+
 def upsert_trip_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the staged rows as corrections and return every trip with what happened to it."""
     merged = apply_corrections(warehouse_with_trips(spark, data_dir), read_staged(spark, data_dir))

@@ -26,7 +26,8 @@ def read_as(text: str, kind: str) -> str:
         return f"""CASE WHEN regexp_full_match({bare}, '{form}') THEN try_cast({bare} AS TIMESTAMP)
             ELSE {month_first(bare)} END"""
     form = r"((\d+\.?\d*|\.\d+)(e[+-]?\d+)?|nan|infinity)" if kind == "double" else r"\d+"
-    return f"CASE WHEN regexp_full_match(lower({bare}), '[+-]?{form}') THEN try_cast({bare} AS {kind}) END"
+    return f"""CASE WHEN regexp_full_match(lower({bare}), '[+-]?{form}')
+        THEN try_cast({bare} AS {kind}) END"""
 
 
 def checked(staged: str = "staged_trips") -> str:
@@ -63,7 +64,7 @@ inserted AS (
 
 
 def staging(lines: str) -> str:
-    """A subquery of the records in ``lines`` (batch_id, line, ...) of files without ragged lines."""
+    """A subquery of the records in ``lines`` (batch_id, line, ...) of well-formed files."""
     fields = ", ".join(
         f"""replace(regexp_replace(nullif(fields[{index}], ''), '"((?:[^"]|"")*)"', '\\1', 'g'),
             '""', '"') AS {name}"""
@@ -169,6 +170,20 @@ SELECT batch_id, row_no, s.trip_id, CASE
 FROM {checked()} s
 LEFT JOIN trips t ON t.trip_id = s.trip_id AND {week("t.trip_start")} = trip_week"""
 
+SALVAGED_BATCHES = f"""
+WITH {STAGED_LOAD},
+held AS (
+    SELECT trip_id, {week("trip_start")} AS trip_week, true AS is_held FROM trips
+    UNION SELECT trip_id, trip_week, true FROM inserted),
+retried AS (
+    SELECT *, sound AND is_held IS NULL AND row_number() OVER (
+        PARTITION BY trip_id, trip_week, sound ORDER BY batch_id, row_no) = 1 AS is_new
+    FROM judged LEFT JOIN held USING (trip_id, trip_week) WHERE status != 'loaded')
+SELECT batch_id, max(source) AS source, count(*) AS n_staged,
+    count(*) FILTER (NOT sound) AS n_rejected, count(*) FILTER (is_new) AS n_inserted,
+    n_staged - n_rejected - n_inserted AS n_duplicate
+FROM retried GROUP BY batch_id"""
+
 _DIFFERS = " OR ".join(f"s.{name} IS DISTINCT FROM t.{name}" for name in RIDE_FIELDS)
 
 CORRECTED_TRIPS = f"""

@@ -7,11 +7,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shiftline.functions.times import TICK, iso_week, iso_year, week_start
+from shiftline.operators.bloom import prefilter
 from shiftline.operators.incremental import high_water_mark, incremental_filter
+from shiftline.plans.ingest.rules import WEEKLY_KEY
 from shiftline.plans.shifts.incremental import loaded_through, merge_trips
 from shiftline.plans.shifts.model import padded_end
 from shiftline.plans.tables import TRIPS
-from shiftline.sources.warehouse import Snapshot, Table, Transaction, Warehouse, week_of
+from shiftline.sources.warehouse import (
+    Snapshot,
+    Table,
+    Transaction,
+    Warehouse,
+    rows_per_week,
+    week_of,
+)
 
 _LAST_STAMP = "trips.last_created_at"
 
@@ -53,6 +62,15 @@ def as_trip_rows(rides: DataFrame, created_at: Column) -> DataFrame:
     )
 
 
+def possible_copies(snapshot: Snapshot, rides: DataFrame, table: Table = TRIPS) -> DataFrame:
+    """The rows of ``table`` with the id and week of one of ``rides``, and a few others.
+
+    Only the weeks of the rides are read, and a small load does not make them shuffle.
+    """
+    weeks = rows_per_week(rides, "trip_week")
+    return prefilter(snapshot.read(table, weeks), rides, WEEKLY_KEY, sum(weeks.values()))
+
+
 def import_trips(warehouse: Warehouse, trips: DataFrame) -> None:
     """Append trips that were loaded elsewhere, with their ``created_at``, without a shuffle.
 

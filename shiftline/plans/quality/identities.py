@@ -7,19 +7,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shiftline.functions.columns import named
-from shiftline.functions.times import TICK, seconds_between
+from shiftline.functions.times import TICK, seconds_between, time_cell
 from shiftline.operators.graphs import connected_components
-from shiftline.operators.intervals import interval_islands
 from shiftline.operators.keyed import possibly_repeated
 from shiftline.operators.stacking import union_all
 from shiftline.plans.fleet.sequences import company_name
 from shiftline.plans.quality.vehicles import ROUTE_COLUMNS, chain_trips
-from shiftline.plans.shifts.model import TAXI
 from shiftline.schemas import DROPOFF, PICKUP, TIMESTAMP
 from shiftline.session import shipped
 from shiftline.sources.scratch import materialize
 
-# An id is shared if at least this many of its trips, and this share, begin during another one.
+# An id is shared if this many of the spot checks that find it on a ride, and this share of them,
+# find it on several. One ride stored under two trip ids does not count as several.
+SPOT_CHECK_EVERY = timedelta(minutes=15)
 MIN_CLASHES = 5
 MIN_CLASH_SHARE = 0.05
 
@@ -45,21 +45,23 @@ def linked_ids(*sources: DataFrame) -> DataFrame:
     )
 
 
-def shared_ids(trips: DataFrame) -> DataFrame:
-    """The taxi ids that are on two different trips at once too often to be a single cab."""
-    start, end = F.col("trip_start"), F.col("trip_end")
-    # Ending a tick early keeps back-to-back trips apart; distinct drops rides stored twice.
-    rides = (
-        trips.where((end > start) & (end < start + LONGEST_REAL_TRIP))
-        .select(*TAXI, start.alias("lo"), (end - TICK).alias("hi"))
-        .distinct()
-        .withColumn("n_trips", F.lit(1))
+def _shared_ids(trips: DataFrame) -> DataFrame:
+    """The ``id_hash`` of ids that spot checks find on different rides at once too often."""
+    check_before, last_check = (
+        time_cell(F.col(moment) - TICK, SPOT_CHECK_EVERY) for moment in ("trip_start", "trip_end")
+    )
+    is_real = F.col("trip_end") < F.col("trip_start") + LONGEST_REAL_TRIP
+    ride, n_clashes = F.xxhash64("trip_start", "trip_end", "trip_seconds"), F.count_if("clash")
+    is_shared = (n_clashes >= MIN_CLASHES) & (n_clashes >= F.count("*") * MIN_CLASH_SHARE)
+    return (
+        trips.where(is_real & (check_before < last_check))
+        .withColumn("check", F.explode(F.sequence(check_before + 1, last_check)))
+        .groupBy("id_hash", "check")
+        .agg((F.min(ride) != F.max(ride)).alias("clash"))
+        .groupBy("id_hash")
+        .agg(is_shared.alias("is_shared"))
+        .where("is_shared")
     )
-    n_trips = F.sum("n_trips")
-    n_clashes = n_trips - F.count("*")
-    is_shared = (n_clashes >= MIN_CLASHES) & (n_clashes >= n_trips * MIN_CLASH_SHARE)
-    busy = interval_islands(rides, TAXI, {"n_trips": "sum"})
-    return busy.groupBy(*TAXI).agg(is_shared.alias("is_shared")).where("is_shared").select(*TAXI)
 
 
 def with_vehicles(trips: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -67,9 +69,10 @@ def with_vehicles(trips: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     That is the taxi id, or under a shared id a cab that could have made the trip on that day.
     """
-    shared = materialize(shared_ids(trips))
-    single = trips.join(shared, "taxi_id", "left_anti").withColumn("vehicle_id", F.col("taxi_id"))
-    pooled = _with_lane(trips.join(shared, "taxi_id", "left_semi"))
+    trips = trips.withColumn("id_hash", F.xxhash64("taxi_id"))
+    shared = materialize(_shared_ids(trips))
+    single = trips.join(shared, "id_hash", "left_anti").withColumn("vehicle_id", F.col("taxi_id"))
+    pooled = _with_lane(trips.join(shared, "id_hash", "left_semi"))
 
     day_begins = F.col("service_day").cast(TIMESTAMP)
     times = [seconds_between(day_begins, moment) for moment in ("trip_start", "trip_end")]

@@ -59,7 +59,9 @@ SELECT file_id, path,
     n_data_lines, n_ragged, first_ragged
 FROM shapes LEFT JOIN headers USING (file_id)"""
 
-_CHANGED = ", ".join(f"if(s.{name} IS DISTINCT FROM t.{name}, '{name}', NULL)" for name in RIDE_FIELDS)
+_CHANGED = ", ".join(
+    f"if(s.{name} IS DISTINCT FROM t.{name}, '{name}', NULL)" for name in RIDE_FIELDS
+)
 
 LOST_CORRECTIONS = f"""
 SELECT batch_id, row_no, s.trip_id, t.trip_start AS stored_start,

@@ -10,6 +10,9 @@ LONGEST_WAIT_SECONDS = 3600
 LONGEST_DUTY_SECONDS = 9 * 3600
 MOST_TRIPS = 16
 
+# Trips that begin within one such period are handed out together, each to another cab.
+DISPATCH_EVERY_SECONDS = 900
+
 UNKNOWN_LEG_MILES = 2.0
 MILES_PER_DEGREE = 69.1
 
@@ -25,34 +28,48 @@ def chain_trips(lane: pa.Table) -> pa.Table:
     lane = lane.sort_by([(name, "ascending") for name in ROUTE_COLUMNS[:3]])
     begins, ends = lane["begins"].to_numpy(), lane["ends"].to_numpy()
     pickups, dropoffs = _points(lane, "from"), _points(lane, "to")
-    cab_of = np.zeros(len(lane), dtype=np.int64)
-    first, last, n_trips = (np.zeros(len(lane), dtype=np.int64) for _ in range(3))
-    n_cabs = 0
-    for trip in range(len(lane)):
-        wait = begins[trip] - ends[last[:n_cabs]]
-        free = np.flatnonzero(
+    # A cab is known by its first trip; ``latest`` holds the last trip so far of those on duty.
+    cab, trip_no = np.arange(len(lane)), np.ones(len(lane))
+    latest = np.empty(0, dtype=np.int64)
+    dispatches = np.flatnonzero(np.diff(begins // DISPATCH_EVERY_SECONDS)) + 1
+    for trips in np.split(np.arange(len(lane)), dispatches):
+        still_waits = begins[trips[0]] - ends[latest] <= LONGEST_WAIT_SECONDS
+        latest = latest[still_waits & (trip_no[latest] < MOST_TRIPS)]
+        wait = begins[trips, None] - ends[latest]
+        miles = _miles(dropoffs[latest], pickups[trips, None])
+        can_take = (
             (wait >= 0)
             & (wait <= LONGEST_WAIT_SECONDS)
-            & (ends[trip] - begins[first[:n_cabs]] <= LONGEST_DUTY_SECONDS)
-            & (n_trips[:n_cabs] < MOST_TRIPS)
+            & (miles * (3600 / EMPTY_MILES_PER_HOUR) <= wait + METER_SLACK_SECONDS)
+            & (ends[trips, None] - begins[cab[latest]] <= LONGEST_DUTY_SECONDS)
         )
-        miles = _miles(dropoffs[last[free]], pickups[trip])
-        in_time = miles / EMPTY_MILES_PER_HOUR * 3600 <= wait[free] + METER_SLACK_SECONDS
-        if in_time.any():
-            cab = free[in_time][np.argmin(miles[in_time])]
-        else:
-            cab, first[n_cabs], n_cabs = n_cabs, trip, n_cabs + 1
-        cab_of[trip], last[cab] = cab, trip
-        n_trips[cab] += 1
-    return lane.drop_columns(list(ROUTE_COLUMNS)).append_column("cab", pa.array(cab_of + 1))
+        taken, takers = _match_nearest(np.where(can_take, miles, np.inf))
+        cab[trips[taken]] = cab[latest[takers]]
+        trip_no[trips[taken]] = trip_no[latest[takers]] + 1
+        latest = np.concatenate([np.delete(latest, takers), trips])
+    cab_no = np.unique(cab, return_inverse=True)[1] + 1
+    return lane.drop_columns(list(ROUTE_COLUMNS)).append_column("cab", pa.array(cab_no))
+
+
+def _match_nearest(miles: np.ndarray) -> tuple[list[int], list[int]]:
+    """Let each row in turn take its nearest column that is left; return the rows and columns."""
+    rows, columns = [], []
+    for row in np.flatnonzero(np.isfinite(miles).any(axis=1)):
+        column = miles[row].argmin()
+        if miles[row, column] < np.inf:
+            rows.append(row)
+            columns.append(column)
+            miles[:, column] = np.inf
+    return rows, columns
 
 
 def _points(lane: pa.Table, side: str) -> np.ndarray:
     degrees = np.column_stack([lane[f"{side}_lat"].to_numpy(), lane[f"{side}_lon"].to_numpy()])
-    return np.where(np.isfinite(degrees), degrees, np.nan)
+    return np.where(np.abs(degrees) <= 180, degrees, np.nan)
 
 
-def _miles(origins: np.ndarray, target: np.ndarray) -> np.ndarray:
-    north, east = (origins - target).T
-    degrees = np.hypot(north, east * np.cos(np.radians(target[0])))
+def _miles(origins: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    north = origins[..., 0] - targets[..., 0]
+    east = (origins[..., 1] - targets[..., 1]) * np.cos(np.radians(targets[..., 0]))
+    degrees = np.sqrt(north**2 + east**2)
     return np.where(np.isnan(degrees), UNKNOWN_LEG_MILES, degrees * MILES_PER_DEGREE)

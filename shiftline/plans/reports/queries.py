@@ -5,7 +5,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shiftline.plans.ingest.queries import restore_exports, restore_intake, while_importing
+from shiftline.plans.ingest.archive import restore_exports, restore_intake, while_importing
 from shiftline.plans.reports.display import for_display, render
 from shiftline.plans.reports.flows import current_report, report_from_exports, report_from_intake
 from shiftline.plans.reports.weekly import company_report, revised_places, weekly_report

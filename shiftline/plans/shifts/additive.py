@@ -26,8 +26,8 @@ from shiftline.plans.shifts.model import (
     TAXI,
     build_shifts,
     loaded_before,
-    new_shift_id,
     qualifies,
+    shift_id,
     trip_ranges,
     with_range,
 )
@@ -123,7 +123,7 @@ def merge_additively(stored: DataFrame, measured: DataFrame) -> DataFrame:
 
 def _as_inserted(shifts: DataFrame) -> DataFrame:
     return shifts.withColumns(
-        {"shift_id": new_shift_id(), "first_lo": F.col("lo"), "action": F.lit("inserted")}
+        {"shift_id": shift_id(), "first_lo": F.col("lo"), "action": F.lit("inserted")}
     )
 
 

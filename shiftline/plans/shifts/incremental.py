@@ -14,15 +14,7 @@ from shiftline.operators.incremental import incremental_filter
 from shiftline.operators.intervals import fuse_packed
 from shiftline.operators.stacking import union_all
 from shiftline.plans.shifts.change_feed import SHIFT_CHANGES, shift_changes
-from shiftline.plans.shifts.model import (
-    MEASURES,
-    TAXI,
-    build_stretches,
-    is_shift,
-    new_shift_id,
-    pack_trips,
-    padded_end,
-)
+from shiftline.plans.shifts.model import MEASURES, TAXI, is_shift, pack_trips, padded_end, shift_id
 from shiftline.plans.tables import SHIFT_COLUMNS, SHIFTS, TRIPS
 from shiftline.sources.warehouse import Snapshot, Table, Transaction, Warehouse, Weeks
 
@@ -61,7 +53,7 @@ def update_shifts(
 def refresh_shifts(warehouse: Warehouse, trips: DataFrame | None = None) -> None:
     """Build the shifts table from all trips, replacing the earlier one as a whole."""
     with warehouse.transaction() as changes:
-        changes.detach(SHIFTS, changes.folders_of(SHIFTS))
+        changes.clear(SHIFTS)
         changes.set_mark(_LOADED_THROUGH, None)
         changes.set_mark(_TRIPS_VERSION, None)
         take_new_loads(changes, trips)
@@ -99,29 +91,27 @@ def merge_trips(changes: Transaction, new_trips: DataFrame, table: Table = SHIFT
     return weeks
 
 
-def as_table_rows(stretches: DataFrame) -> DataFrame:
-    """Complete stretches to rows of the table; a shift that has no id yet gets one."""
-    known_ids = ["shift_id"] if "shift_id" in stretches.columns else []
-    return stretches.withColumns(
-        {
-            "shift_id": F.when(is_shift(), F.coalesce(*known_ids, new_shift_id())),
-            "last_day": day_number("hi"),
-            "shift_week": week_start("lo"),
-        }
+def fuse_with_trips(stored: DataFrame, trips: DataFrame) -> DataFrame:
+    """The rows of the shifts table that ``stored`` rows and further ``trips`` form together.
+
+    A shift that grows keeps its id, and shifts that fuse keep that of the earliest.
+    """
+    ranges = union_all(stored, pack_trips(trips))
+    return (
+        fuse_packed(ranges, TAXI, {**MEASURES, "first_lo": "min"})
+        .withColumn("first_lo", F.when(is_shift(), F.coalesce("first_lo", "lo")))
+        .withColumns(
+            {
+                "shift_id": shift_id("first_lo"),
+                "last_day": day_number("hi"),
+                "shift_week": week_start("lo"),
+            }
+        )
     )
 
 
 def _rewrite_weeks(changes: Transaction, table: Table, weeks: Weeks, new_trips: DataFrame) -> None:
-    """A shift that grows keeps its id, and shifts that fuse keep that of the earliest."""
-    if changes.folders_of(table, weeks):
-        claim = F.when(is_shift(), F.struct("lo", "shift_id"))
-        stored = changes.read(table, weeks).withColumn("claim", claim)
-        ranges = union_all(stored, pack_trips(new_trips))
-        stretches = fuse_packed(ranges, TAXI, {**MEASURES, "claim": "min"})
-        stretches = stretches.withColumn("shift_id", F.col("claim.shift_id"))
-    else:
-        stretches = build_stretches(new_trips)
-    changes.replace(table, as_table_rows(stretches), weeks)
+    changes.replace(table, fuse_with_trips(changes.read(table, weeks), new_trips), weeks)
 
 
 def _weekly_spans(trips: DataFrame) -> list[Row]:

@@ -59,9 +59,9 @@ def work_end() -> Column:
     return F.col("hi") - SHIFT_GAP
 
 
-def new_shift_id() -> Column:
-    """An id from where a shift begins when it is first written, so a retry gives the same one."""
-    return F.md5(F.concat_ws("|", F.col("lo").cast("string"), "taxi_id"))
+def shift_id(first_lo: str = "lo") -> Column:
+    """An id from where a shift began when it was first written, so a retry gives the same one."""
+    return F.md5(F.concat(F.col(first_lo).cast("string"), F.lit("|"), "taxi_id"))
 
 
 def loaded_before(moment: datetime) -> Column:
@@ -99,4 +99,4 @@ def build_stretches(trips: DataFrame, gap: timedelta = SHIFT_GAP) -> DataFrame:
 def build_shifts(trips: DataFrame) -> DataFrame:
     """The shifts that ``trips`` form."""
     shifts = build_stretches(trips).where(is_shift())
-    return shifts.withColumn("shift_id", new_shift_id()).selectExpr(*SHIFT_COLUMNS)
+    return shifts.withColumn("shift_id", shift_id()).selectExpr(*SHIFT_COLUMNS)

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiftline.operators.incremental import incremental_filter
+from shiftline.plans.ingest.archive import while_importing
 from shiftline.plans.ingest.corrections import largest_load, retract_load
-from shiftline.plans.ingest.queries import while_importing
 from shiftline.plans.shifts.additive import (
     audit_drift,
     preview_matches,

@@ -10,11 +10,11 @@ from shiftline.functions.times import WEEK, timestamp
 from shiftline.operators.incremental import incremental_filter
 from shiftline.operators.intervals import BOUNDS, islands_reaching
 from shiftline.operators.range_joins import containment_join
-from shiftline.plans.shifts.incremental import as_table_rows, loaded_through, read_shifts
-from shiftline.plans.shifts.model import SHIFT_GAP, TAXI, build_stretches, is_shift, with_range
+from shiftline.plans.shifts.incremental import fuse_with_trips, loaded_through, read_shifts
+from shiftline.plans.shifts.model import SHIFT_GAP, TAXI, is_shift, with_range
 from shiftline.plans.tables import SHIFTS, TRIPS
 from shiftline.sources.scratch import materialize
-from shiftline.sources.warehouse import Transaction, Warehouse, distinct_weeks
+from shiftline.sources.warehouse import Transaction, Warehouse, rows_per_week
 
 _ZONE = (*TAXI, *BOUNDS)
 
@@ -54,15 +54,27 @@ def _rebuild_within(
 ) -> DataFrame:
     """Replace the stretches in ``zones``: disjoint ranges per taxi that none sticks out of."""
     days = zones.select(F.explode(days_reached(BOUNDS)).alias("day"))
-    weeks = distinct_weeks(days, F.date_from_unix_date("day"))
+    weeks = rows_per_week(days, F.date_from_unix_date("day"))
     if weeks:
         if trips is None:
             trips = changes.read(TRIPS, weeks)
         period = (timestamp(min(weeks)), timestamp(max(weeks)) + WEEK)
         near = trips.where(holds(period, "trip_start"))
         counted = incremental_filter(near, "created_at", up_to=loaded_through(changes))
-        inside = containment_join(counted, zones, TAXI, "trip_start", "left_semi")
-        outside = containment_join(changes.read(SHIFTS, weeks), zones, TAXI, "lo", "left_anti")
-        changes.replace(SHIFTS, outside.unionByName(as_table_rows(build_stretches(inside))), weeks)
+        stored = changes.read(SHIFTS, weeks)
+        rebuilt = _built_anew(
+            containment_join(counted, zones, TAXI, "trip_start", "left_semi"),
+            outdated=containment_join(stored, zones, TAXI, "lo", "left_semi"),
+        )
+        outside = containment_join(stored, zones, TAXI, "lo", "left_anti")
+        changes.replace(SHIFTS, outside.unionByName(rebuilt), weeks)
     shifts = changes.read(SHIFTS, weeks).where(is_shift()).select(*TAXI, "lo")
     return containment_join(shifts, zones, TAXI, "lo", "left_semi")
+
+
+def _built_anew(trips: DataFrame, outdated: DataFrame) -> DataFrame:
+    """The stretches of ``trips``; a shift that covers where an outdated one began takes its id."""
+    beginnings = outdated.where(is_shift()).selectExpr(
+        *TAXI, "first_lo", "first_lo AS lo", "first_lo AS hi"
+    )
+    return fuse_with_trips(beginnings, trips).where("trip_count IS NOT NULL")

@@ -35,7 +35,8 @@ def placed(trips: str = "trips", gap: str = "INTERVAL 1 HOUR") -> str:
 
 def shifts(trips: str = "trips", gap: str = "INTERVAL 1 HOUR") -> str:
     """A subquery of the shifts that ``trips`` form, without their ids."""
-    return f"(SELECT taxi_id, lo, hi, {FIGURES} FROM {placed(trips, gap)} WHERE qualifies GROUP BY ALL)"
+    return f"""(SELECT taxi_id, lo, hi, {FIGURES}
+        FROM {placed(trips, gap)} WHERE qualifies GROUP BY ALL)"""
 
 
 def shift_id(lo: str = "lo") -> str:

@@ -70,10 +70,11 @@ BRIEF_SHIFT = {
 }
 
 # Also keeps, without a shift_id, the stretches of work that hold no qualifying trip so far,
-# because a late trip may join them to a shift. last_day is the day number of hi: a filter on it
-# skips Parquet row groups, which one on a zoneless timestamp does not.
+# because a late trip may join them to a shift. first_lo is where a shift began when it was first
+# written, and gives it its id. last_day is the day number of hi: a filter on it skips Parquet row
+# groups, which one on a zoneless timestamp does not.
 SHIFTS = Table(
     "shifts",
-    {**SHIFT_COLUMNS, "last_day": "int", "shift_week": TIMESTAMP},
+    {**SHIFT_COLUMNS, "first_lo": TIMESTAMP, "last_day": "int", "shift_week": TIMESTAMP},
     week_column="shift_week",
 )

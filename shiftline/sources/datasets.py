@@ -12,9 +12,14 @@ def dataset_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
+def read_as(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Read the Parquet at ``path`` with the schema of one of :data:`shiftline.schemas.DATASETS`."""
+    return spark.read.schema(ddl(DATASETS[name])).parquet(path)
+
+
 def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one of :data:`shiftline.schemas.DATASETS`."""
-    return spark.read.schema(ddl(DATASETS[name])).parquet(dataset_path(data_dir, name))
+    """Read the dataset ``name`` of a data folder."""
+    return read_as(spark, dataset_path(data_dir, name), name)
 
 
 def read_trips(spark: SparkSession, data_dir: str) -> DataFrame:

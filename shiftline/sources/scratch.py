@@ -14,6 +14,8 @@ from shiftline.sources.folder import Folder
 # Commits record what is complete and Parquet carries its own checksums, so neither success
 # markers nor the checksum side files of mounted file systems are written.
 _WRITE_OPTIONS = {
+    "compression": "zstd",
+    "parquet.compression.codec.zstd.level": "1",
     "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
     "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     "fs.file.impl.disable.cache": "true",

@@ -59,19 +59,17 @@ def scan_text(reader: DataFrameReader | DataStreamReader, path: str) -> DataFram
     return text.selectExpr("value AS line", "_metadata.file_block_start AS block", *_FILE_STATE)
 
 
-def modified_since(scan: DataFrame, unix_micros: int) -> DataFrame:
-    """Narrow a scan to recent files; Spark does not open the others."""
-    return scan.where(F.col("modified_at") >= F.timestamp_micros(F.lit(unix_micros)))
-
-
-def number_lines(scan: DataFrame) -> TextFiles:
-    """Read the files of :func:`scan_text` once and give their lines their numbers.
+def number_lines(scan: DataFrame, only: DataFrame | None = None) -> TextFiles:
+    """Read the files of :func:`scan_text`, or ``only`` the listed ones, and number their lines.
 
     Each task counts along its own block, and the sizes of the blocks before it supply the
     offset. So a large file is read by many tasks, and no line is sorted. ``arrived_at`` is the
     modification time; numbered files have none, since they go by their number.
     """
-    counted = materialize(scan.withColumn("tally", F.monotonically_increasing_id()))
+    counted = scan.withColumn("tally", F.monotonically_increasing_id())
+    if only is not None:
+        counted = counted.join(only, ["location", "n_bytes", "modified_at"], "left_semi")
+    counted = materialize(counted)
     sizes = counted.groupBy("location", "n_bytes", "modified_at", "block").agg(
         F.count("*").alias("n_lines"), F.min("tally").alias("first_tally")
     )
@@ -91,6 +89,19 @@ def read_text_files(spark: SparkSession, path: str) -> TextFiles:
     return number_lines(scan_text(spark.read, path))
 
 
+def read_listed_files(path: str, listed: DataFrame) -> TextFiles | None:
+    """Read those files of :func:`list_files` that are ``listed``; none if the list is empty.
+
+    Files older than all of them are not opened, and one that has changed since is left out.
+    """
+    listed = materialize(listed)
+    oldest = listed.agg(F.unix_micros(F.min("modified_at"))).first()[0]
+    if oldest is None:
+        return None
+    scan = scan_text(listed.sparkSession.read, path)
+    return number_lines(scan.where(f"modified_at >= timestamp_micros({oldest})"), listed)
+
+
 def _identify(pieces: DataFrame) -> DataFrame:
     """Add the ``first_line`` of each piece and the path, file_id and arrived_at of its file."""
     whole = F.regexp_replace("location", _PIECE_SUFFIX, "")

@@ -14,6 +14,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass, field
 from datetime import date
 from functools import cached_property, partial
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -29,6 +30,9 @@ from shiftline.sources.scratch import scratch_path, write_parquet
 # Weekly partitions, named by their Mondays. Where it is optional, none means the whole table.
 Weeks = Collection[date]
 
+# Spelt like a partition, so that Spark finds the weekly partitions below many writes at once.
+_WRITE_PREFIX = "write=w"
+
 
 class CommitConflict(RuntimeError):
     """Another job changed what this transaction builds on; nothing was committed."""
@@ -54,9 +58,9 @@ def week_of(folder: str) -> date:
     return date.fromisoformat(folder.rpartition("=")[2])
 
 
-def distinct_weeks(rows: DataFrame, moment: ColumnOrName) -> set[date]:
-    """Fetch the weeks in which the values of ``moment`` lie; the calendar bounds their number."""
-    return {week for (week,) in rows.select(monday(moment)).distinct().collect() if week}
+def rows_per_week(rows: DataFrame, moment: ColumnOrName) -> dict[date, int]:
+    """Fetch the number of rows in each week of ``moment``; the calendar bounds the result."""
+    return {week: n for week, n in rows.groupBy(monday(moment)).count().collect() if week}
 
 
 class Warehouse:
@@ -108,7 +112,7 @@ class Warehouse:
         Rebalancing gathers small weeks into one file each and splits large ones evenly. It
         costs a shuffle, which rows that are already spread well can do without.
         """
-        folder = f"{table.name}/write=w{uuid.uuid4().hex}"
+        folder = f"{table.name}/{_WRITE_PREFIX}{uuid.uuid4().hex}"
         week = table.week_column
         rows = assert_not_null(rows.selectExpr(*table.columns).to(table.schema), table.required)
         if week:
@@ -135,6 +139,26 @@ class Warehouse:
         paths = [folder if ":/" in folder else f"{self.root}/{folder}" for folder in folders]
         return reader.parquet(*paths).drop("write")
 
+    def unused_folders(self, versions_kept: int = 1) -> list[str]:
+        """The written folders that neither the newest versions nor a tagged one refer to.
+
+        Those of a job that has yet to commit are among them, so free them only while none runs.
+        """
+        latest = self.snapshot()
+        recent = range(max(latest.version - versions_kept, 0) + 1, latest.version)
+        kept = [latest, *map(self.snapshot, {*recent, *latest.tags.values()})]
+        in_use = {
+            "/".join(folder.split("/")[:2])
+            for snapshot in kept
+            for folder in chain(*snapshot.folders.values())
+        }
+        return [
+            f"{self.root}/{table}/{write}"
+            for table in self._folder.names("")
+            for write in self._folder.names(table)
+            if write.startswith(_WRITE_PREFIX) and f"{table}/{write}" not in in_use
+        ]
+
     def publish(self, snapshot: "Snapshot") -> bool:
         """Record ``snapshot`` under its version number; false if another job got there first."""
         commit = {"folders": snapshot.folders, "marks": snapshot.marks, "tags": snapshot.tags}
@@ -220,6 +244,10 @@ class Transaction(Snapshot):
             staying = [folder for folder in self.folders_of(table) if folder not in leaving]
             self.folders[table.name] = staying
 
+    def clear(self, table: Table, weeks: Weeks | None = None) -> None:
+        """Empty ``table``, or some of its weeks."""
+        self.detach(table, self.folders_of(table, weeks))
+
     def append(self, table: Table, rows: DataFrame, rebalance: bool = True) -> DataFrame:
         """Add ``rows`` to ``table`` and return them as written."""
         folders = self.warehouse.write(table, rows, rebalance)
@@ -235,7 +263,7 @@ class Transaction(Snapshot):
         self, table: Table, rows: DataFrame, weeks: Weeks | None = None, rebalance: bool = True
     ) -> DataFrame:
         """Put ``rows`` in place of ``table`` or of some of its weeks; return them as written."""
-        self.detach(table, self.folders_of(table, weeks))
+        self.clear(table, weeks)
         return self.append(table, rows, rebalance)
 
     def commit(self) -> None:

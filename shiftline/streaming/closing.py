@@ -58,7 +58,7 @@ def _advance(changes: Transaction, trips: DataFrame, lateness: timedelta) -> Non
     stretches = materialize(fuse_packed(ranges, TAXI, EARNINGS))
     latest = max(carried, high_water_mark(loads, "latest") or carried)
     is_closed = F.col("hi") + lateness < timestamp(latest)
-    changes.detach(OPEN_STRETCHES, changes.folders_of(OPEN_STRETCHES))
+    changes.clear(OPEN_STRETCHES)
     changes.append_all(
         {
             CLOSED_SHIFTS: stretches.where(is_closed & is_shift()),

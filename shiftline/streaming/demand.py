@@ -8,7 +8,7 @@ from shiftline.functions.times import week_start
 from shiftline.operators.keyed import merge_upsert
 from shiftline.schemas import TIMESTAMP
 from shiftline.sources.scratch import materialize
-from shiftline.sources.warehouse import Table, Transaction, Warehouse, distinct_weeks
+from shiftline.sources.warehouse import Table, Transaction, Warehouse, rows_per_week
 from shiftline.streaming.runner import commit_batches
 
 WINDOW = "1 hour"
@@ -49,7 +49,7 @@ def maintain_area_demand(
 
 def _upsert(changes: Transaction, windows: DataFrame) -> None:
     changed = materialize(windows)
-    weeks = distinct_weeks(changed, "window_week")
+    weeks = rows_per_week(changed, "window_week")
     stored = changes.read(AREA_DEMAND, weeks)
     merged = merge_upsert(stored, changed, ["pickup_area", "window_start"])
     changes.replace(AREA_DEMAND, merged, weeks)

@@ -1,16 +1,17 @@
-"""Watch the intake folder and ingest files as they arrive."""
+"""Watch the intake folder and ingest files as they arrive, each only when it is fully written.
+
+The batch log knows every file that was taken, so a micro-batch that is replayed after a crash
+adds nothing twice, and whatever it had staged is loaded by the next one.
+"""
 
-import time
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Row
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from shiftline.plans.ingest.intake import stage_files, unseen
+from shiftline.plans.ingest.intake import stage_files, stage_folder
 from shiftline.plans.ingest.loading import load_batches
-from shiftline.sources.scratch import materialize
-from shiftline.sources.text_files import list_files, modified_since, number_lines, scan_text
+from shiftline.sources.text_files import number_lines, scan_text
 from shiftline.sources.warehouse import Warehouse
 from shiftline.streaming.runner import start_stream
 
@@ -18,53 +19,39 @@ QUIET_PERIOD = timedelta(seconds=2)
 
 
 def watch_intake(
-    warehouse: Warehouse,
-    folder: str,
-    every: str | None = None,
-    quiet_period: timedelta | None = QUIET_PERIOD,
-    notices: DataFrame | None = None,
+    warehouse: Warehouse, folder: str, every: str | None = None, notices: DataFrame | None = None
 ) -> StreamingQuery:
-    """Stage, clean and load each file that appears below ``folder``.
+    """Stream the files that appear below ``folder`` through staging, cleaning and loading.
 
-    A file is read only when it has not changed for ``quiet_period``; senders that move finished
-    files into place need none. The batch log makes a replayed micro-batch harmless. ``notices``
-    gives the paths and times of arrival of numbered files.
+    Senders write a file elsewhere, or under a name that begins with ``.`` or ``_``, and rename it
+    when it is complete. ``notices`` gives the paths and times of arrival of numbered files.
     """
 
-    def handle(scan: DataFrame | None, _batch_no: int) -> None:
-        if quiet_period:
-            scan = _scan_when_quiet(warehouse, folder, quiet_period)
-        if scan is not None:
-            found = number_lines(scan)
-            arrived = found.files
-            if notices is not None:
-                arrived = notices.join(arrived, "file_id", "left_semi")
-            stage_files(warehouse, arrived, found.lines)
+    def ingest(scan: DataFrame, _batch_no: int) -> None:
+        found = number_lines(scan)
+        arrived = found.files
+        if notices is not None:
+            arrived = notices.join(arrived, "file_id", "left_semi")
+        stage_files(warehouse, arrived, found.lines)
         load_batches(warehouse)
 
-    stream = scan_text(warehouse.spark.readStream, folder)
-    return start_stream(stream, warehouse, "intake", handle, every)
+    lines = scan_text(warehouse.spark.readStream, folder)
+    return start_stream(lines, warehouse, "intake", ingest, every)
 
 
-def _scan_when_quiet(warehouse: Warehouse, folder: str, period: timedelta) -> DataFrame | None:
-    """Wait until the files that are new by now have stopped changing, then scan them.
+def poll_intake(
+    warehouse: Warehouse, folder: str, every: str, quiet_period: timedelta = QUIET_PERIOD
+) -> StreamingQuery:
+    """Like :func:`watch_intake`, for senders that write files in place or reuse their names.
 
-    Files that come during the wait are left to the next batch. None if no file is new.
+    Spark's file source would read such a file once, perhaps half written, and never again. Here
+    the folder is listed at every trigger, and a new or changed file is taken when nothing has
+    been written to it for ``quiet_period``.
     """
-    spark = warehouse.spark
-    # A file that was only just created is still empty, and no listing would show it.
-    time.sleep(period.total_seconds())
-    new_files = materialize(unseen(list_files(spark, folder), warehouse.snapshot()))
 
-    def state(files: DataFrame) -> Row:
-        modified = F.unix_micros("modified_at")
-        return files.agg(F.sum("n_bytes"), F.max(modified), F.min(modified).alias("oldest")).first()
+    def ingest(_tick: DataFrame, _batch_no: int) -> None:
+        stage_folder(warehouse, folder, quiet_period=quiet_period)
+        load_batches(warehouse)
 
-    before, now = None, state(new_files)
-    while now.oldest is not None and now != before:
-        time.sleep(period.total_seconds())
-        before, now = now, state(list_files(spark, folder).join(new_files, "location", "left_semi"))
-    if now.oldest is None:
-        return None
-    recent = modified_since(scan_text(spark.read, folder), now.oldest)
-    return recent.join(new_files, "location", "left_semi")
+    ticks = warehouse.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+    return start_stream(ticks, warehouse, "intake_poll", ingest, every)

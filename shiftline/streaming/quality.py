@@ -11,9 +11,10 @@ from shiftline.operators.keyed import insert_ignore
 from shiftline.operators.ordered import with_position
 from shiftline.operators.stacking import union_all
 from shiftline.plans.ingest.rules import STAGED_ROW, WEEKLY_KEY, check_once, check_rows, split_sound
+from shiftline.plans.ingest.storage import possible_copies
 from shiftline.plans.tables import QUARANTINE
 from shiftline.schemas import RIDE_FIELDS, TIMESTAMP
-from shiftline.sources.warehouse import Table, Transaction, Warehouse, distinct_weeks
+from shiftline.sources.warehouse import Table, Transaction, Warehouse
 from shiftline.streaming.runner import commit_batches
 
 # A batch raises an alert if it has at least MIN_BAD_ROWS bad rows, and their share is more than
@@ -53,7 +54,7 @@ def deduplicate(
 
 def _pass_first_versions(changes: Transaction, staged: DataFrame) -> None:
     rides, unsound = split_sound(check_once(staged))
-    seen = changes.read(PASSED_TRIPS, distinct_weeks(rides, "trip_week"))
+    seen = possible_copies(changes, rides, PASSED_TRIPS)
     passed = insert_ignore(rides, seen, WEEKLY_KEY, STAGED_ROW)
     changes.append_all({PASSED_TRIPS: passed, STREAM_REJECTS: unsound})
 

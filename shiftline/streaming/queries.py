@@ -8,7 +8,7 @@ from collections.abc import Callable, Collection
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from shiftline.plans.ingest.queries import inserted_trips, while_importing
+from shiftline.plans.ingest.archive import inserted_trips, while_importing
 from shiftline.plans.ingest.rules import STAGED_ROW, WEEKLY_KEY
 from shiftline.plans.shifts.incremental import read_shifts
 from shiftline.plans.shifts.model import SHIFT_INPUTS
@@ -27,7 +27,7 @@ from shiftline.streaming.status import STATUS_INPUTS, TAXI_STATUS, maintain_taxi
 _ARRIVAL_ORDER = {"trips": "created_at", "staged_trips": "batch_id"}
 
 
-def replay(
+def _replay(
     spark: SparkSession,
     data_dir: str,
     dataset: str,
@@ -56,47 +56,47 @@ def watch_intake_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     notices = read_dataset(spark, data_dir, "intake_files")
     lines = read_dataset(spark, data_dir, "intake_lines")
     waves = while_importing(warehouse, data_dir, lambda: Deliveries.of_files(notices, lines))
-    waves.feed(lambda folder: watch_intake(warehouse, folder, quiet_period=None, notices=notices))
+    waves.feed(lambda folder: watch_intake(warehouse, folder, notices=notices))
     origin = ("batch_id AS file_id", "row_no AS line_no")
     return inserted_trips(warehouse).selectExpr(*RIDE_FIELDS, "trip_week", *origin)
 
 
 def stream_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Maintain the shifts from the stream of loaded trips and return the final table."""
-    warehouse = replay(spark, data_dir, "trips", maintain_shifts, SHIFT_INPUTS)
+    warehouse = _replay(spark, data_dir, "trips", maintain_shifts, SHIFT_INPUTS)
     return read_shifts(warehouse, table=LIVE_SHIFTS).drop("shift_id")
 
 
 def stream_closed_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return the shifts that were emitted as final under a lateness limit of two weeks."""
-    return replay(spark, data_dir, "trips", emit_closed_shifts).read(CLOSED_SHIFTS)
+    return _replay(spark, data_dir, "trips", emit_closed_shifts).read(CLOSED_SHIFTS)
 
 
 def stream_weekly_top_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the weekly top ten live while trips stream in, and return its last state."""
-    warehouse = replay(spark, data_dir, "trips", maintain_top_shifts, SHIFT_INPUTS)
+    warehouse = _replay(spark, data_dir, "trips", maintain_top_shifts, SHIFT_INPUTS)
     return warehouse.read(TOP_SHIFTS).drop("hi")
 
 
 def stream_taxi_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a board of each taxi's last dropoff and current work, and return its last state."""
-    warehouse = replay(spark, data_dir, "trips", maintain_taxi_status, STATUS_INPUTS)
+    warehouse = _replay(spark, data_dir, "trips", maintain_taxi_status, STATUS_INPUTS)
     return warehouse.read(TAXI_STATUS).drop("last_start", "current_hi")
 
 
 def stream_area_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count pickups and revenue per area in sliding one-hour windows as trips stream in."""
-    warehouse = replay(spark, data_dir, "trips", maintain_area_demand, DEMAND_INPUTS)
+    warehouse = _replay(spark, data_dir, "trips", maintain_area_demand, DEMAND_INPUTS)
     return warehouse.read(AREA_DEMAND).drop("window_week")
 
 
 def stream_dedup_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the staged rows and return the first good version of each trip."""
-    passed = replay(spark, data_dir, "staged_trips", deduplicate).read(PASSED_TRIPS)
+    passed = _replay(spark, data_dir, "staged_trips", deduplicate).read(PASSED_TRIPS)
     ride = ("taxi_id", "trip_start", "trip_end", "trip_total")
     return passed.select(*WEEKLY_KEY, *ride, *STAGED_ROW)
 
 
 def stream_reject_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the staged batches and return each one's share of bad rows and alert."""
-    return replay(spark, data_dir, "staged_trips", monitor_rejects).read(BATCH_MONITOR)
+    return _replay(spark, data_dir, "staged_trips", monitor_rejects).read(BATCH_MONITOR)

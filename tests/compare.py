@@ -2,33 +2,32 @@
 
 import math
 from itertools import zip_longest
-from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from shiftline.schemas import DATASETS
+from shiftline.sources.datasets import dataset_path
 
 
-def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
-    """An in-process DuckDB with a view for each dataset that ``data_dir`` holds."""
-    connection = duckdb.connect(config={"threads": 2})
-    for name in DATASETS:
-        path = Path(data_dir) / f"{name}.parquet"
-        if path.exists():
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
-    return connection
+def run_sql(sql: str, data_dir: str) -> pa.Table:
+    """The result of ``sql`` in an in-process DuckDB with a view for each dataset."""
+    with duckdb.connect(config={"threads": 2}) as connection:
+        for name in DATASETS:
+            connection.read_parquet(dataset_path(data_dir, name)).create_view(name)
+        return pa.table(connection.sql(sql))
 
 
-def tuples(rows: DataFrame | pa.Table) -> list[tuple]:
-    """All rows as plain tuples, sorted."""
+def tuples(rows: DataFrame | pa.Table, *columns: str) -> list[tuple]:
+    """All rows, or their ``columns``, as plain tuples in a fixed order."""
+    rows = rows.select(list(columns)) if columns else rows
     table = rows.toArrow() if isinstance(rows, DataFrame) else rows
     return sorted(zip(*(column.to_pylist() for column in table.columns)), key=_sort_key)
 
 
 def assert_same(found: list[tuple], wanted: list[tuple]) -> None:
-    """Check that two bags of rows are equal, allowing for the order in which doubles were summed."""
+    """Check that two bags of rows are equal, up to the order in which doubles were summed."""
     for left, right in zip_longest(sorted(found, key=_sort_key), sorted(wanted, key=_sort_key)):
         alike = left and right and len(left) == len(right) and all(map(_close, left, right))
         assert alike, f"{len(found)} rows against {len(wanted)}:\n{left}\n{right}"
@@ -36,14 +35,14 @@ def assert_same(found: list[tuple], wanted: list[tuple]) -> None:
 
 def assert_matches_sql(rows: DataFrame, sql: str, data_dir: str) -> None:
     """Check column names, types and rows against the result of ``sql``."""
-    found, wanted = rows.toArrow(), pa.table(connect(data_dir).sql(sql))
+    found, wanted = rows.toArrow(), run_sql(sql, data_dir)
     assert [(f.name, f.type) for f in found.schema] == [(f.name, f.type) for f in wanted.schema]
     assert_same(tuples(found), tuples(wanted))
 
 
 def _sort_key(row: tuple) -> tuple:
-    exact = [repr(value) for value in row if not isinstance(value, float)]
-    return exact, [f"{value:.4f}" for value in row if isinstance(value, float)]
+    exact = [(type(value).__name__, value) for value in row if not isinstance(value, float)]
+    return exact, [f"{value:z020.4f}" for value in row if isinstance(value, float)]
 
 
 def _close(left: object, right: object) -> bool:
