@@ -192,6 +192,10 @@ def _print_report(report: DataFrame) -> None:
     print("\n\n".join(render(for_display(report))))
 
 
+def _session() -> SparkSession:
+    return SparkSession.getActiveSession() or build_session()
+
+
 def build_parser() -> ArgumentParser:
     """A parser with one subcommand per entry of :data:`COMMANDS`."""
     parser = ArgumentParser(prog="shiftline", description=__doc__)
@@ -213,7 +217,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     command = COMMANDS[arguments.pop("command")]
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     if "warehouse" in arguments:
-        arguments["warehouse"] = Warehouse(build_session(), arguments["warehouse"])
+        arguments["warehouse"] = Warehouse(_session(), arguments["warehouse"])
     if "spark" in inspect.signature(command).parameters:
-        arguments["spark"] = build_session()
+        arguments["spark"] = _session()
     command(**arguments)

@@ -39,7 +39,7 @@ def peak_concurrent_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shift_gap_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the shifts that other break lengths would give, to judge the one-hour rule."""
+    """Compare the shifts that other break lengths would give, to weigh the one-hour rule."""
     return duty.gap_sensitivity(read_trips(spark, data_dir))
 
 

@@ -69,7 +69,7 @@ def stage_files(warehouse: Warehouse, notices: DataFrame, lines: DataFrame) -> N
 
 
 def _log_entries(arrivals: DataFrame, records: DataFrame) -> DataFrame:
-    """Judge each file by the shape of its lines; one without records has nothing to load."""
+    """Pass or fail each file by the shape of its lines; one without records has nothing to load."""
     shapes = records.groupBy("file_id").agg(
         F.count("*").alias("n_records"),
         F.min(F.when(is_ragged(), F.col("line_no"))).alias("first_ragged"),

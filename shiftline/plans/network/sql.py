@@ -28,7 +28,8 @@ dense AS (SELECT id FROM measured WHERE nearby_pickups * 200 >= (SELECT sum(pick
 reached AS (
     SELECT id, id AS other FROM dense
     UNION
-    SELECT r.id, n.other FROM reached r JOIN near n ON n.id = r.other JOIN dense d ON d.id = n.other),
+    SELECT r.id, n.other
+    FROM reached r JOIN near n ON n.id = r.other JOIN dense d ON d.id = n.other),
 numbered AS (
     SELECT id, dense_rank() OVER (ORDER BY min(other))::INT AS hotspot_no FROM reached GROUP BY id)
 SELECT latitude, longitude, pickups, nearby_pickups, hotspot_no

@@ -51,7 +51,8 @@ def _shared_ids(trips: DataFrame) -> DataFrame:
         time_cell(F.col(moment) - TICK, SPOT_CHECK_EVERY) for moment in ("trip_start", "trip_end")
     )
     is_real = F.col("trip_end") < F.col("trip_start") + LONGEST_REAL_TRIP
-    ride, n_clashes = F.xxhash64("trip_start", "trip_end", "trip_seconds"), F.count_if("clash")
+    ride = F.xxhash64("trip_start", "trip_end", "trip_seconds", *PICKUP)
+    n_clashes = F.count_if("clash")
     is_shared = (n_clashes >= MIN_CLASHES) & (n_clashes >= F.count("*") * MIN_CLASH_SHARE)
     return (
         trips.where(is_real & (check_before < last_check))

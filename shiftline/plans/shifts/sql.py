@@ -113,7 +113,8 @@ LEFT JOIN {shifts(EARLY_TRIPS)} s ON s.taxi_id = n.taxi_id AND s.lo < n.hi AND n
 TRIPS_PAST_MARK = f"""
 FROM (
     SELECT trip_id, trip_start, taxi_id, created_at,
-        (SELECT coalesce(max(updated_at), TIMESTAMP '1970-01-01') FROM {shifts(EARLY_TRIPS)}) AS mark,
+        (SELECT coalesce(max(updated_at), TIMESTAMP '1970-01-01')
+         FROM {shifts(EARLY_TRIPS)}) AS mark,
         created_at < TIMESTAMP '2025-01-01' AS seen_before
     FROM trips)
 WHERE created_at > mark"""

@@ -11,7 +11,8 @@ CLOSED_SHIFTS = f"""
 WITH on_time AS (
     FROM trips
     QUALIFY (trip_start < max(trip_start) OVER (
-        ORDER BY created_at RANGE UNBOUNDED PRECEDING EXCLUDE GROUP) - INTERVAL 14 DAYS) IS NOT TRUE)
+        ORDER BY created_at RANGE UNBOUNDED PRECEDING EXCLUDE GROUP
+    ) - INTERVAL 14 DAYS) IS NOT TRUE)
 SELECT taxi_id, lo, hi, trip_count, shift_total FROM {shifts("on_time")}
 WHERE hi < (SELECT max(trip_start) FROM trips) - INTERVAL 14 DAYS"""
 
