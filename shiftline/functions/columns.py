@@ -39,6 +39,14 @@ def first_true(conditions: Mapping[str, Column]) -> Column:
     return choice
 
 
+def computed_once(costly: Column) -> Column:
+    """``costly`` as a column that later filters and joins refer to instead of repeating it.
+
+    Spark pushes a filter below a projection by copying its expressions, but not below a generator.
+    """
+    return F.explode(F.array(costly))
+
+
 def is_true(condition: Column) -> Column:
     """``condition`` with null counted as false."""
     return F.coalesce(condition, F.lit(False))

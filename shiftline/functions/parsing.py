@@ -23,7 +23,11 @@ _DOUBLE = r"(?i)[+-]?(?:(?:\d++\.?\d*+|\.\d++)(?:e[+-]?\d++)?|nan|infinity)"
 
 def parse(text: ColumnOrName, kind: str) -> Column:
     """Read ``text``, without its outer spaces, as a timestamp_ntz, int, bigint or double."""
-    bare = F.trim(text)
+    return parse_trimmed(F.trim(text), kind)
+
+
+def parse_trimmed(bare: Column, kind: str) -> Column:
+    """:func:`parse` for text whose outer spaces are already gone."""
     cast = bare.try_cast(kind)
     if kind == TIMESTAMP:
         month_first = F.when(bare.contains("/"), parse_month_first(bare))

@@ -9,7 +9,6 @@ from shiftline.functions.columns import ColumnOrName, as_column
 from shiftline.schemas import TIMESTAMP
 
 TICK = timedelta(microseconds=1)
-MINUTE = timedelta(minutes=1)
 HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
 WEEK = timedelta(weeks=1)

@@ -33,6 +33,21 @@ def possibly_repeated(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     Counting 8-byte fingerprints first spares an exact search from shuffling every wide row.
     """
-    marked = rows.withColumn("_fingerprint", F.xxhash64(*keys))
-    repeats = materialize(marked.groupBy("_fingerprint").count().where("count > 1").drop("count"))
-    return marked.join(repeats, "_fingerprint", "left_semi").drop("_fingerprint")
+    counts = _fingerprints(rows, keys).groupBy("_fingerprint").count()
+    return _narrowed(rows, keys, materialize(counts.where("count > 1").drop("count")))
+
+
+def possibly_matching(
+    left: DataFrame, right: DataFrame, keys: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """Of either side, the rows whose ``keys`` the other has, and the few that collide by hash."""
+    shared = materialize(_fingerprints(left, keys).intersect(_fingerprints(right, keys)))
+    return _narrowed(left, keys, shared), _narrowed(right, keys, shared)
+
+
+def _fingerprints(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return rows.select(F.xxhash64(*keys).alias("_fingerprint"))
+
+
+def _narrowed(rows: DataFrame, keys: Sequence[str], fingerprints: DataFrame) -> DataFrame:
+    return rows.join(fingerprints, F.xxhash64(*keys) == F.col("_fingerprint"), "left_semi")

@@ -52,6 +52,8 @@ def running_sums(
     Adds ``<column>_before``, the sum over the key's earlier rows, and ``<column>_total``.
     """
     slice_key = [*keys, "slice"]
+    # The join would add this filter to one side only; on both, it lets them share their shuffles.
+    rows = rows.where("slice IS NOT NULL")
     earlier_slices, whole_key = rows_before(keys, ["slice"]), Window.partitionBy(*keys)
     earlier_rows = rows_before(slice_key, order)
     sums = {name: F.sum(name) for name in columns}

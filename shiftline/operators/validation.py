@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shiftline.functions.columns import ColumnOrName, as_column, first_true, is_true
-from shiftline.functions.parsing import parse
+from shiftline.functions.parsing import parse_trimmed
 
 
 def missing_required(columns: Sequence[str]) -> Column:
@@ -45,7 +45,7 @@ def _conversions(types: tuple[tuple[str, str], ...]) -> tuple[dict[str, Column],
 
 
 def _parse_all(names: Sequence[str], kind: str) -> Column:
-    return F.transform(F.array(*names), lambda text: parse(text, kind))
+    return F.transform(F.array(*map(F.trim, names)), lambda text: parse_trimmed(text, kind))
 
 
 def split_valid_rejects(rows: DataFrame, is_bad: Column) -> tuple[DataFrame, DataFrame]:

@@ -6,29 +6,15 @@ A taxi's shifts are more than an hour apart, so the calendar bounds every window
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shiftline.functions.times import (
-    HOUR,
-    MINUTE,
-    cell_start,
-    hours_between,
-    seconds_between,
-    time_cell,
-)
-from shiftline.functions.windows import in_order, trailing
-from shiftline.operators.intervals import fuse_packed
+from shiftline.functions.times import HOUR, cell_start, hours_between, seconds_between, time_cell
+from shiftline.functions.windows import in_order, rows_before, trailing
+from shiftline.operators.intervals import combined, pack_ranges
 from shiftline.operators.stacking import union_all
 from shiftline.operators.sweeps import daily_peaks, split_at_midnight
-from shiftline.plans.shifts.model import (
-    MEASURES,
-    TAXI,
-    build_stretches,
-    is_shift,
-    qualifies,
-    work_end,
-)
+from shiftline.plans.shifts.model import EARNINGS, TAXI, is_shift, qualifies, trip_ranges, work_end
 
 PROPER_REST_HOURS = 8
 GAP_MINUTES = (15, 30, 60, 120, 240)
@@ -94,21 +80,25 @@ def peak_shifts(shifts: DataFrame) -> DataFrame:
 def gap_sensitivity(trips: DataFrame, gap_minutes: Sequence[int] = GAP_MINUTES) -> DataFrame:
     """What the shifts would look like with other break lengths.
 
-    Trips are fused once, by the shortest break; longer ones only fuse those stretches further.
+    The trips are sorted once. Each break between them is then held against every length.
     """
     shortest = timedelta(minutes=min(gap_minutes))
-    each_gap = F.explode(F.lit(list(gap_minutes))).alias("gap_minutes")
-    padding = F.col("gap_minutes") * MINUTE
-    stretches = (
-        build_stretches(trips, shortest)
-        .select("*", each_gap)
-        .withColumn("hi", F.col("hi") - shortest + padding)
-    )
+    packed = pack_ranges(trip_ranges(trips, shortest), TAXI, EARNINGS, shortest)
+    free_since = F.max("hi").over(rows_before(TAXI, ["lo"]))
+    beginnings = {str(gap): _chain_start(timedelta(minutes=gap)) for gap in gap_minutes}
     shifts = (
-        fuse_packed(stretches, [*TAXI, "gap_minutes"], MEASURES)
+        packed.withColumn("hi", F.col("hi") - shortest)
+        .withColumn("idle", F.col("lo") - free_since)
+        .withColumns(beginnings)
+        .groupBy(*TAXI, *beginnings)
+        .agg(*combined(EARNINGS))
+        .select("*", F.posexplode(F.array(*beginnings)).alias("gap_no", "chain"))
+        .groupBy(*TAXI, "chain", F.get(F.lit(list(gap_minutes)), "gap_no").alias("gap_minutes"))
+        .agg(*combined(EARNINGS))
         .where(is_shift())
-        .withColumn("hours", hours_between("lo", F.col("hi") - padding))
+        .withColumn("hours", hours_between("lo", "hi"))
     )
+    each_gap = F.explode(F.lit(list(gap_minutes))).alias("gap_minutes")
     # A row of nulls gives every gap its line even if there are no shifts.
     return (
         union_all(shifts, trips.sparkSession.range(1, numPartitions=1).select(each_gap))
@@ -122,3 +112,9 @@ def gap_sensitivity(trips: DataFrame, gap_minutes: Sequence[int] = GAP_MINUTES)
             F.max("shift_total").alias("max_total"),
         )
     )
+
+
+def _chain_start(gap: timedelta) -> Column:
+    """The ``lo`` of the latest row so far before which the taxi was ``idle`` beyond ``gap``."""
+    opens_chain = F.when(F.col("idle") <= gap, None).otherwise(F.col("lo"))
+    return F.max(opens_chain).over(in_order(TAXI, ["lo"]))

@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shiftline.functions.columns import first_true
@@ -30,7 +30,7 @@ def apply_corrections(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
         rides, unsound = split_sound(check_once(staged))
         latest = first_per_key(rides, key, [F.desc(name) for name in STAGED_ROW])
         stamp = timestamp(take_stamp(changes))
-        versions = _new_versions(as_trip_rows(latest, stamp), possible_copies(changes, rides))
+        versions = _new_versions(latest, possible_copies(changes, rides), stamp)
         written = warehouse.write_all({TRIPS: versions, QUARANTINE: unsound})
 
         corrected = warehouse.read_folders(TRIPS, written[TRIPS]).where("revision > 1")
@@ -45,16 +45,13 @@ def apply_corrections(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
     return changes.read(TRIPS).withColumn("action", first_true(actions).otherwise("inserted"))
 
 
-def _new_versions(updates: DataFrame, stored: DataFrame) -> DataFrame:
+def _new_versions(updates: DataFrame, stored: DataFrame, created_at: Column) -> DataFrame:
     """The updates that are not stored or differ from what is, with their next ``revision``."""
     ride = F.struct(*RIDE_FIELDS)
-    current = stored.select(*WEEKLY_KEY, ride.alias("stored_ride"), "revision")
-    return (
-        updates.drop("revision")
-        .join(current, list(WEEKLY_KEY), "left")
-        .where(~ride.eqNullSafe(F.col("stored_ride")))
-        .withColumn("revision", or_zero("revision") + 1)
-    )
+    current = stored.select(*WEEKLY_KEY, ride.alias("old_ride"), F.expr("revision AS old_revision"))
+    paired = updates.join(current, list(WEEKLY_KEY), "left")
+    changed = paired.where(~ride.eqNullSafe(F.col("old_ride")))
+    return as_trip_rows(changed, created_at).withColumn("revision", or_zero("old_revision") + 1)
 
 
 def retract_load(warehouse: Warehouse, created_at: datetime) -> DataFrame:

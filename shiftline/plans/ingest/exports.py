@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shiftline.functions.columns import computed_once
 from shiftline.functions.numbers import or_zero
 from shiftline.functions.parsing import parse_month_first
 from shiftline.functions.times import iso_week, iso_year, monday
@@ -50,9 +51,8 @@ def split_exports(
     with a single bad start time yields nothing, and the others go on.
     """
     found = read_text_files(spark, exports)
-    lines = found.lines.withColumns(
-        {"week": _start_week(), "slice": F.floor(F.col("line_no") / _LINES_PER_SLICE)}
-    )
+    lines = found.lines.withColumn("week", computed_once(_start_week()))
+    lines = lines.withColumn("slice", F.floor(F.col("line_no") / _LINES_PER_SLICE))
     name = F.concat(name_within(spark, exports), F.lit(".weeks/"), "file_name")
     slices = materialize(
         _count_slices(lines)

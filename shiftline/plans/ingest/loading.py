@@ -146,7 +146,7 @@ def _catch_up(load: PreparedLoad, latest: Snapshot) -> PreparedLoad:
         .join(latest.read_since(TRIPS, load.base), list(load.key), "left_anti")
         .withColumn("created_at", F.col("created_at") + (stamp - load.first_stamp))
     )
-    folders = {**load.folders, TRIPS: latest.warehouse.write(TRIPS, still_new)}
+    folders = {**load.folders, TRIPS: latest.warehouse.write(TRIPS, still_new, rebalance=False)}
     return replace(load, base=latest, first_stamp=stamp, folders=folders)
 
 

@@ -3,6 +3,7 @@
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher, VectorAssembler
@@ -11,8 +12,10 @@ from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shiftline.functions.columns import named
 from shiftline.functions.numbers import at_least, clamp, is_finite
 from shiftline.operators.stacking import union_all
+from shiftline.sources.scratch import materialize
 
 _CATEGORY_SLOTS = 256
 _LARGEST_PREDICTION = 1e12
@@ -24,33 +27,48 @@ class Features:
     """A model's inputs.
 
     A number that is null or not finite counts as 0. Categories are hashed, so null and unseen
-    values need no special care and no vocabulary grows with the data.
+    values need no special care and no vocabulary grows with the data. Rows that agree in their
+    categories and in ``cells``, which are coarse versions of the numbers, train as one example.
     """
 
     numbers: Sequence[Column]
     categories: Sequence[Column]
+    cells: Sequence[Column]
 
     def assemble(self, rows: DataFrame) -> DataFrame:
         """Add the vector column ``features``."""
-        numbers = {f"_number_{i}": value.cast("double") for i, value in enumerate(self.numbers)}
-        kinds = {f"_kind_{i}": value.cast("string") for i, value in enumerate(self.categories)}
-        usable = {name: F.when(is_finite(name), F.col(name)).otherwise(0.0) for name in numbers}
-        inputs = rows.withColumns(numbers | kinds).withColumns(usable)
-        hasher = FeatureHasher(inputCols=[*kinds], outputCol="_kinds", numFeatures=_CATEGORY_SLOTS)
-        assembler = VectorAssembler(inputCols=[*numbers, "_kinds"], outputCol="features")
-        return assembler.transform(hasher.transform(inputs))
+        return self._vectorize(rows.withColumns(self._numbers | self._kinds))
 
-    def examples(self, rows: DataFrame, label: Column) -> DataFrame:
-        """(features, label, weight) for training.
+    def examples(self, rows: DataFrame, label: Column, *apart_by: Column) -> DataFrame:
+        """(features, label, weight): the means and the size of each cell of ``rows``.
 
-        Two blank examples of negligible weight keep a fit defined when there is no history yet.
+        This is the only pass over the rows, however many iterations the fit takes. Two blank
+        examples of negligible weight keep it defined when there is no history yet.
         """
-        blanks = rows.sparkSession.range(2, numPartitions=1).selectExpr("double(id) AS label")
-        labelled = union_all(
-            rows.withColumns({"label": label, "weight": F.lit(1.0)}),
-            blanks.withColumn("weight", F.lit(_BLANK_WEIGHT)),
+        means = {name: F.avg(value) for name, value in (self._numbers | {"label": label}).items()}
+        cells = rows.groupBy(*named(self._kinds), *self.cells, *apart_by).agg(
+            *named(means), F.count("*").cast("double").alias("weight")
+        )
+        blanks = rows.sparkSession.range(2, numPartitions=1).select(
+            F.col("id").cast("double").alias("label"), F.lit(_BLANK_WEIGHT).alias("weight")
         )
-        return self.assemble(labelled).select("features", "label", "weight")
+        examples = self._vectorize(union_all(cells.select(*self._kinds, *means, "weight"), blanks))
+        return materialize(examples.select("features", "label", "weight"))
+
+    @cached_property
+    def _numbers(self) -> dict[str, Column]:
+        doubles = enumerate(value.cast("double") for value in self.numbers)
+        return {f"_number_{i}": F.when(is_finite(x), x).otherwise(0.0) for i, x in doubles}
+
+    @cached_property
+    def _kinds(self) -> dict[str, Column]:
+        return {f"_kind_{i}": value.cast("string") for i, value in enumerate(self.categories)}
+
+    def _vectorize(self, inputs: DataFrame) -> DataFrame:
+        kinds, numbers = [*self._kinds], [*self._numbers]
+        hasher = FeatureHasher(inputCols=kinds, outputCol="_kinds", numFeatures=_CATEGORY_SLOTS)
+        assembler = VectorAssembler(inputCols=[*numbers, "_kinds"], outputCol="features")
+        return assembler.transform(hasher.transform(inputs.fillna(0.0, numbers)))
 
 
 @dataclass(frozen=True)
@@ -91,7 +109,8 @@ class ChanceModel:
     def train(self, rows: DataFrame, path: str) -> LogisticRegressionModel:
         """Fit the model to ``rows`` and save it at the new ``path``."""
         learner = LogisticRegression(regParam=self.ridge, maxIter=30, tol=1e-4, weightCol="weight")
-        fitted = learner.fit(self.features.examples(rows, F.col(self.target).cast("double")))
+        outcome = F.col(self.target)
+        fitted = learner.fit(self.features.examples(rows, outcome.cast("double"), outcome))
         fitted.save(path)
         return fitted
 

@@ -42,6 +42,7 @@ def trip_total_model() -> AmountModel:
     """What one of :func:`metered_trips` costs, judged without any of its amounts."""
     minutes = F.col("trip_seconds") / 60
     log_miles, log_minutes = _log_miles(), F.log1p(clamp(minutes, 0, MOST_MINUTES))
+    off_the_scale = [F.col("trip_miles") >= MOST_MILES, minutes >= MOST_MINUTES]
     features = Features(
         numbers=[
             log_miles,
@@ -49,10 +50,10 @@ def trip_total_model() -> AmountModel:
             log_miles**2,
             log_minutes**2,
             (log_miles - log_minutes) ** 2,
-            F.col("trip_miles") >= MOST_MILES,
-            minutes >= MOST_MINUTES,
+            *off_the_scale,
         ],
         categories=[_payment(), F.col("pickup_community_area")],
+        cells=[F.floor(log_miles * 3), F.floor(log_minutes * 3), *off_the_scale],
     )
     return AmountModel(features, target="trip_total", output="predicted_total")
 
@@ -66,8 +67,12 @@ def trip_seconds_model() -> AmountModel:
     """How long one of :func:`located_trips` takes, judged by what is known at pickup."""
     miles = great_circle_miles(PICKUP, DROPOFF)
     log_distance = F.log(clamp(miles, 0, MOST_MILES) + 0.5)
-    traffic_hour = F.concat_ws(" ", F.weekday("trip_start") >= 5, F.hour("trip_start"))
-    features = Features([log_distance, log_distance**2, miles == 0], [traffic_hour])
+    is_weekend = F.weekday("trip_start") >= 5
+    features = Features(
+        numbers=[log_distance, log_distance**2, miles == 0],
+        categories=[F.hour("trip_start") + is_weekend.cast("int") * 24],
+        cells=[F.floor(log_distance * 8), miles == 0],
+    )
     return AmountModel(features, target="trip_seconds", output="predicted_seconds", least=1.0)
 
 
@@ -78,7 +83,8 @@ def trips_with_tips_known(trips: DataFrame) -> DataFrame:
 
 def tip_model() -> ChanceModel:
     """Whether one of :func:`trips_with_tips_known` gets a recorded tip."""
-    features = Features([F.log1p(clamp("fare", 0, HIGHEST_FARE)), _log_miles()], [_payment()])
+    sizes = [F.log1p(clamp("fare", 0, HIGHEST_FARE)), _log_miles()]
+    features = Features(sizes, [_payment()], cells=[F.floor(size * 3) for size in sizes])
     return ChanceModel(features, target="tipped", output="tip_chance")
 
 
@@ -95,16 +101,19 @@ def shift_end_model() -> ChanceModel:
     Where the stretch began and how many trips it has had are both known at the dropoff.
     """
     hours_worked = clamp(hours_between("lo", "trip_end"), 0, 24)
+    trip_hours = clamp(hours_between("trip_start", "trip_end"), 0, 2)
+    leaves_town = F.isnull("dropoff_community_area")
     features = Features(
         numbers=[
             hours_worked,
             F.log1p(hours_worked),
             F.log("trip_no"),
             F.log1p(at_least(F.col("trip_no") - MOST_TRIPS_OF_ONE_CAB, 0)),
-            clamp(hours_between("trip_start", "trip_end"), 0, 2),
+            trip_hours,
             *on_the_clock("trip_end"),
-            F.isnull("dropoff_community_area"),
+            leaves_town,
         ],
         categories=[F.floor(hours_worked / 2)],
+        cells=[F.floor(F.log2("trip_no")), trip_hours > 0.5, F.hour("trip_end"), leaves_town],
     )
     return ChanceModel(features, target="is_last", output="end_chance")

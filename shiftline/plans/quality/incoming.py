@@ -8,8 +8,8 @@ from shiftline.functions.numbers import is_finite, sum_or_zero
 from shiftline.functions.parsing import parse
 from shiftline.functions.text import ascii_lower
 from shiftline.functions.times import week_start
-from shiftline.operators.bloom import prefilter
 from shiftline.operators.intervals import totals
+from shiftline.operators.keyed import possibly_matching
 from shiftline.plans.ingest.intake import HEADER_LINE, is_ragged
 from shiftline.plans.ingest.rules import STAGED_ROW, WEEKLY_KEY, check_once, check_rows, split_sound
 from shiftline.schemas import RIDE_FIELDS, TIME_FIELDS, TIMESTAMP
@@ -147,10 +147,9 @@ def _header_names() -> Column:
 def lost_corrections(staged: DataFrame, trips: DataFrame) -> DataFrame:
     """Sound staged rows that differ from the stored trip they would be ignored for."""
     ride = F.struct(*RIDE_FIELDS)
-    sound, _ = split_sound(check_once(staged))
-    keyed = trips.withColumn("trip_week", week_start("trip_start"))
-    candidates = prefilter(keyed, sound, WEEKLY_KEY, sound.count())
-    stored = candidates.select(*WEEKLY_KEY, ride.alias("old"))
+    repeats, known = possibly_matching(staged, trips, ["trip_id"])
+    sound, _ = split_sound(check_once(repeats))
+    stored = known.select("trip_id", week_start("trip_start").alias("trip_week"), ride.alias("old"))
     differing = (F.when(~F.equal_null(name, f"old.{name}"), name) for name in RIDE_FIELDS)
     return (
         sound.join(stored, list(WEEKLY_KEY))

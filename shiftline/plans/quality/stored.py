@@ -45,6 +45,7 @@ def ids_in_several_weeks(trips: DataFrame) -> DataFrame:
 def rekeyed_duplicates(trips: DataFrame) -> DataFrame:
     """The qualifying trips that repeat an earlier one under another id."""
     suspects = possibly_repeated(trips.where(qualifies()), SAME_RIDE)
+    suspects = materialize(suspects.select("trip_id", "created_at", *SAME_RIDE))
     copies = suspects.withColumn("ride", F.struct(*SAME_RIDE))
     rides = copies.groupBy("ride").agg(
         F.min_by("trip_id", F.struct("created_at", "trip_id")).alias("original_trip_id"),

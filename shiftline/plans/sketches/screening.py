@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from shiftline.functions.columns import computed_once
 from shiftline.functions.parsing import parse
 from shiftline.functions.times import week_start
 from shiftline.operators.bloom import build_filter, probe_filter, words_for
@@ -28,6 +29,6 @@ def screen(snapshot: Snapshot, staged: DataFrame) -> DataFrame:
     n_words = snapshot.mark(_N_WORDS)
     if n_words is None:
         raise LookupError("the keys of the stored trips have not been summarized yet")
-    week = week_start(parse("trip_start", TIMESTAMP))
+    week = computed_once(week_start(parse("trip_start", TIMESTAMP)))
     keyed = staged.select(*STAGED_ROW, "trip_id", week.alias("trip_week")).dropna()
     return probe_filter(keyed, snapshot.read(KNOWN_TRIPS), WEEKLY_KEY, n_words, "maybe_stored")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shiftline.functions.times import timestamp
+from shiftline.session import MANY_SMALL_FILES, default_settings
 from shiftline.sources.folder import Folder
 from shiftline.sources.scratch import scratch_path, write_parquet
 from shiftline.sources.text_files import numbered_name, write_text_files
@@ -45,6 +46,7 @@ class Deliveries:
     """Files that wait in numbered subfolders to be moved, one subfolder at a time, to a stream."""
 
     def __init__(self, spark: SparkSession):
+        self._spark = spark
         self._root = Folder(spark, scratch_path(spark, "deliveries"))
         self.waiting = f"{self._root.uri}/waiting"
 
@@ -72,6 +74,7 @@ class Deliveries:
         """Deliver the parts in order, starting the stream anew after each and awaiting its end."""
         watched = self._root.make("arrived")
         numbers = sorted(int(name.rpartition("=")[2]) for name in self._root.names("waiting"))
-        for number in numbers:
-            self._root.move(f"waiting/delivery={number}", f"arrived/{number}")
-            start(watched).awaitTermination()
+        with default_settings(self._spark, MANY_SMALL_FILES):
+            for number in numbers:
+                self._root.move(f"waiting/delivery={number}", f"arrived/{number}")
+                start(watched).awaitTermination()

@@ -18,7 +18,7 @@ from pyspark.sql.streaming import DataStreamReader
 from shiftline.functions.numbers import or_zero
 from shiftline.functions.windows import rows_before
 from shiftline.schemas import TIMESTAMP
-from shiftline.session import shipped
+from shiftline.session import MANY_SMALL_FILES, default_settings, shipped
 from shiftline.sources.folder import Folder
 from shiftline.sources.line_writer import PIECE_MARK, write_pieces
 from shiftline.sources.scratch import materialize
@@ -69,7 +69,8 @@ def number_lines(scan: DataFrame, only: DataFrame | None = None) -> TextFiles:
     counted = scan.withColumn("tally", F.monotonically_increasing_id())
     if only is not None:
         counted = counted.join(only, ["location", "n_bytes", "modified_at"], "left_semi")
-    counted = materialize(counted)
+    with default_settings(scan.sparkSession, MANY_SMALL_FILES):
+        counted = materialize(counted)
     sizes = counted.groupBy("location", "n_bytes", "modified_at", "block").agg(
         F.count("*").alias("n_lines"), F.min("tally").alias("first_tally")
     )

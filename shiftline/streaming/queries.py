@@ -17,7 +17,7 @@ from shiftline.sources.datasets import read_dataset, stream_parquet
 from shiftline.sources.replay import DELIVERIES, Deliveries
 from shiftline.sources.scratch import scratch_scope
 from shiftline.sources.warehouse import Warehouse
-from shiftline.streaming.closing import CLOSED_SHIFTS, emit_closed_shifts
+from shiftline.streaming.closing import CLOSED_SHIFTS, LATE_TRIPS, emit_closed_shifts
 from shiftline.streaming.demand import AREA_DEMAND, DEMAND_INPUTS, maintain_area_demand
 from shiftline.streaming.intake import watch_intake
 from shiftline.streaming.quality import BATCH_MONITOR, PASSED_TRIPS, deduplicate, monitor_rejects
@@ -69,7 +69,8 @@ def stream_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_closed_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return the shifts that were emitted as final under a lateness limit of two weeks."""
-    return _replay(spark, data_dir, "trips", emit_closed_shifts).read(CLOSED_SHIFTS)
+    warehouse = _replay(spark, data_dir, "trips", emit_closed_shifts, LATE_TRIPS.columns)
+    return warehouse.read(CLOSED_SHIFTS)
 
 
 def stream_weekly_top_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
