@@ -8,12 +8,14 @@ from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shiftline.catalog import named_queries
+from shiftline.catalog import STREAM_JOBS, TRIP_MODELS, named_queries
 from shiftline.plans.ingest.corrections import apply_corrections, retract_load
 from shiftline.plans.ingest.exports import split_exports
-from shiftline.plans.ingest.intake import ingest_folder, reingest_file
+from shiftline.plans.ingest.intake import reingest_file, stage_folder
 from shiftline.plans.ingest.ledger import read_ledger
 from shiftline.plans.ingest.lenient import salvage_failed
+from shiftline.plans.ingest.loading import load_batches
+from shiftline.plans.ingest.rules import GLOBAL_KEY, WEEKLY_KEY
 from shiftline.plans.ingest.storage import compact, import_trips
 from shiftline.plans.reports.display import for_display, render
 from shiftline.plans.reports.flows import current_report, report_from_exports
@@ -22,8 +24,9 @@ from shiftline.plans.shifts.additive import update_additively
 from shiftline.plans.shifts.incremental import refresh_shifts, update_shifts
 from shiftline.plans.shifts.repair import backfill_week
 from shiftline.plans.tables import BATCH_LOG, FAILED_BATCHES, QUARANTINE, REJECTS, TRIPS
+from shiftline.schemas import DATASETS
 from shiftline.session import build_session
-from shiftline.sources.datasets import read_as
+from shiftline.sources.datasets import read_as, stream_parquet
 from shiftline.sources.warehouse import Warehouse
 from shiftline.streaming.intake import QUIET_PERIOD, poll_intake, watch_intake
 
@@ -38,6 +41,11 @@ ARGUMENTS = {
     "day": {"type": date.fromisoformat, "help": "any day of the week, as YYYY-MM-DD"},
     "name": {"choices": named_queries(), "metavar": "name", "help": "a name that 'queries' lists"},
     "data_dir": {"help": "folder of the input datasets"},
+    "job": {"choices": STREAM_JOBS},
+    "model": {"choices": TRIP_MODELS},
+    "model_dir": {"help": "folder of the saved model"},
+    "by_header": {"action": "store_true", "help": "mend files with a reordered or missing header"},
+    "unique_ids": {"action": "store_true", "help": "ignore a trip id that is stored in any week"},
     "every": {"help": "how often to look for files"},
     "quiet_seconds": {
         "type": float,
@@ -56,9 +64,12 @@ def _split(spark: SparkSession, exports: str, intake: str) -> None:
         raise SystemExit("some exports were refused")
 
 
-def _ingest(warehouse: Warehouse, intake: str) -> None:
+def _ingest(
+    warehouse: Warehouse, intake: str, *, by_header: bool = False, unique_ids: bool = False
+) -> None:
     """Stage, clean and load the new files of the intake folder."""
-    ingest_folder(warehouse, intake)
+    stage_folder(warehouse, intake, by_header=by_header)
+    load_batches(warehouse, key=GLOBAL_KEY if unique_ids else WEEKLY_KEY)
 
 
 def _watch(
@@ -135,6 +146,28 @@ def _cold_start(warehouse: Warehouse, exports: str, intake: str) -> None:
     _print_report(report_from_exports(warehouse, exports, intake))
 
 
+def _stream(job: str, warehouse: Warehouse, parquet: str, *, every: str | None = None) -> None:
+    """Feed arriving Parquet files to a streaming job; without --every, stop when caught up."""
+    start, dataset = STREAM_JOBS[job]
+    rows = stream_parquet(warehouse.spark, parquet, DATASETS[dataset])
+    start(rows, warehouse, every).awaitTermination()
+
+
+def _train(model: str, warehouse: Warehouse, model_dir: str) -> None:
+    """Fit a model to the stored trips and save it in a new folder."""
+    task = TRIP_MODELS[model]()
+    task.train(task.prepare(warehouse.read(TRIPS)), model_dir)
+
+
+def _score(
+    spark: SparkSession, model: str, model_dir: str, parquet: str, *, output: str | None = None
+) -> None:
+    """Apply a saved model to typed trips."""
+    task = TRIP_MODELS[model]()
+    scored = task.predict(task.prepare(read_as(spark, parquet, "trips")), model_dir)
+    _emit(scored.select("trip_id", "trip_start", task.output), output)
+
+
 def _compact(warehouse: Warehouse) -> None:
     """Rewrite the small files that many loads leave behind."""
     for table in (TRIPS, BATCH_LOG, REJECTS, FAILED_BATCHES, QUARANTINE):
@@ -174,6 +207,9 @@ COMMANDS: dict[str, Callable[..., None]] = {
     "backfill": _backfill,
     "report": _report,
     "cold-start": _cold_start,
+    "stream": _stream,
+    "train": _train,
+    "score": _score,
     "compact": _compact,
     "unused": _unused,
     "queries": _queries,
@@ -216,6 +252,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = vars(build_parser().parse_args(argv))
     command = COMMANDS[arguments.pop("command")]
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger(__package__).setLevel(logging.INFO)
     if "warehouse" in arguments:
         arguments["warehouse"] = Warehouse(_session(), arguments["warehouse"])
     if "spark" in inspect.signature(command).parameters:

@@ -82,10 +82,11 @@ def gap_sensitivity(trips: DataFrame, gap_minutes: Sequence[int] = GAP_MINUTES)
 
     The trips are sorted once. Each break between them is then held against every length.
     """
-    shortest = timedelta(minutes=min(gap_minutes))
+    gaps = sorted(set(gap_minutes))
+    shortest = timedelta(minutes=gaps[0])
     packed = pack_ranges(trip_ranges(trips, shortest), TAXI, EARNINGS, shortest)
     free_since = F.max("hi").over(rows_before(TAXI, ["lo"]))
-    beginnings = {str(gap): _chain_start(timedelta(minutes=gap)) for gap in gap_minutes}
+    beginnings = {str(gap): _chain_start(timedelta(minutes=gap)) for gap in gaps}
     shifts = (
         packed.withColumn("hi", F.col("hi") - shortest)
         .withColumn("idle", F.col("lo") - free_since)
@@ -93,12 +94,12 @@ def gap_sensitivity(trips: DataFrame, gap_minutes: Sequence[int] = GAP_MINUTES)
         .groupBy(*TAXI, *beginnings)
         .agg(*combined(EARNINGS))
         .select("*", F.posexplode(F.array(*beginnings)).alias("gap_no", "chain"))
-        .groupBy(*TAXI, "chain", F.get(F.lit(list(gap_minutes)), "gap_no").alias("gap_minutes"))
+        .groupBy(*TAXI, "chain", F.get(F.lit(gaps), "gap_no").alias("gap_minutes"))
         .agg(*combined(EARNINGS))
         .where(is_shift())
         .withColumn("hours", hours_between("lo", "hi"))
     )
-    each_gap = F.explode(F.lit(list(gap_minutes))).alias("gap_minutes")
+    each_gap = F.explode(F.lit(gaps)).alias("gap_minutes")
     # A row of nulls gives every gap its line even if there are no shifts.
     return (
         union_all(shifts, trips.sparkSession.range(1, numPartitions=1).select(each_gap))

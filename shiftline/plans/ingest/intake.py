@@ -6,14 +6,13 @@ has an entry there is not taken again unless it changes.
 
 import uuid
 from datetime import timedelta
-from functools import cache
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shiftline.functions.columns import first_true
-from shiftline.functions.csv import is_record, split_record
 from shiftline.plans.ingest.cleaning import report_failures
+from shiftline.plans.ingest.layout import HEADER_LINE, is_ragged, parse_records, realign
 from shiftline.plans.ingest.ledger import Status, has_status
 from shiftline.plans.ingest.loading import load_batches
 from shiftline.plans.tables import BATCH_LOG, STAGING
@@ -26,13 +25,6 @@ from shiftline.sources.warehouse import Snapshot, Warehouse
 # The endings by which an operator, or an earlier installation, marks a file as dealt with.
 MARKED_ENDING = r"\.(staged|failed)\.csv\z"
 
-HEADER_LINE = 1
-
-
-def is_ragged() -> Column:
-    """Whether column ``line`` has an unclosed quote, or more or fewer fields than a ride."""
-    return ~is_record("line", len(RAW_FIELDS))
-
 
 def unseen(files: DataFrame, snapshot: Snapshot) -> DataFrame:
     """The rows of ``files`` whose file_id the batch log does not know."""
@@ -40,17 +32,6 @@ def unseen(files: DataFrame, snapshot: Snapshot) -> DataFrame:
     return files.join(known, "file_id", "left_anti")
 
 
-def parse_records(lines: DataFrame) -> DataFrame:
-    """Replace each well-formed ``line`` by the ride fields as text, bound by position."""
-    split = lines.withColumn("_fields", split_record("line"))
-    return split.withColumns(_fields_by_position()).drop("_fields", "line")
-
-
-@cache
-def _fields_by_position() -> dict[str, Column]:
-    return {name: F.get("_fields", position) for position, name in enumerate(RAW_FIELDS)}
-
-
 def stage_files(warehouse: Warehouse, notices: DataFrame, lines: DataFrame) -> None:
     """Copy each new file into a staging batch of its own, whole or not at all.
 
@@ -98,11 +79,13 @@ def stage_folder(
     folder: str,
     notices: DataFrame | None = None,
     quiet_period: timedelta | None = None,
+    by_header: bool = False,
 ) -> None:
     """Stage the new files below ``folder``, except those changed within the last ``quiet_period``.
 
     They take their turn by modification time, unless they are numbered files whose ``notices``
-    give their paths and times of arrival.
+    give their paths and times of arrival. With ``by_header``, files whose header is reordered,
+    repeated or missing are realigned first.
     """
     spark, snapshot = warehouse.spark, warehouse.snapshot()
     with scratch_scope(spark):
@@ -112,7 +95,8 @@ def stage_folder(
         else:
             found = read_text_files(spark, folder)
         if found:
-            stage_files(warehouse, found.files if notices is None else notices, found.lines)
+            lines = realign(found.lines) if by_header else found.lines
+            stage_files(warehouse, found.files if notices is None else notices, lines)
 
 
 def _at_rest(files: DataFrame, quiet_period: timedelta | None) -> DataFrame:

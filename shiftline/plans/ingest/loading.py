@@ -4,6 +4,7 @@ Whether a batch fails depends on nothing but its own rows. So all waiting batche
 one pass, and their order only decides which of several copies of a trip wins.
 """
 
+import logging
 import threading
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
@@ -28,6 +29,8 @@ from shiftline.session import concurrently
 from shiftline.sources.scratch import scratch_scope
 from shiftline.sources.warehouse import CommitConflict, Snapshot, Table, Transaction, Warehouse
 
+log = logging.getLogger(__name__)
+
 WORKERS = 4
 
 
@@ -122,9 +125,11 @@ def commit_load(load: PreparedLoad) -> None:
         record_stamp(changes, load.first_stamp + TICK * (load.n_batches - 1))
         try:
             changes.commit()
+        except CommitConflict as conflict:
+            log.info("trying the commit again, since %s", conflict)
+        else:
+            log.info("settled %d batches, created from %s on", load.n_batches, load.first_stamp)
             return
-        except CommitConflict:
-            continue
 
 
 def _new_trips(load: PreparedLoad) -> DataFrame:

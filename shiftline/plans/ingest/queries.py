@@ -13,6 +13,7 @@ from shiftline.plans.ingest.cleaning import clean_batches
 from shiftline.plans.ingest.corrections import apply_corrections
 from shiftline.plans.ingest.exports import split_exports
 from shiftline.plans.ingest.intake import ingest_folder, stage_files, stage_folder, stage_parquet
+from shiftline.plans.ingest.layout import realign
 from shiftline.plans.ingest.ledger import (
     Status,
     count_written_rows,
@@ -34,6 +35,7 @@ from shiftline.sources.text_files import name_within, read_text_files
 from shiftline.sources.warehouse import Warehouse
 
 _COUNTS = ("n_staged", "n_rejected", "n_inserted", "n_duplicate")
+_FILE_OUTCOME = ("batch_id AS file_id", "source AS path", "status", *_COUNTS)
 
 
 def _with_trips_and_batches(spark: SparkSession, data_dir: str) -> Warehouse:
@@ -42,10 +44,12 @@ def _with_trips_and_batches(spark: SparkSession, data_dir: str) -> Warehouse:
     return warehouse
 
 
-def _intake_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+def _intake_ledger(spark: SparkSession, data_dir: str, by_header: bool = False) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
     notices = read_dataset(spark, data_dir, "intake_files")
     lines = read_dataset(spark, data_dir, "intake_lines")
+    if by_header:
+        lines = realign(lines)
     while_importing(warehouse, data_dir, lambda: stage_files(warehouse, notices, lines))
     load_batches(warehouse)
     return read_ledger(warehouse.snapshot())
@@ -80,8 +84,12 @@ def ingest_intake_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def intake_file_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the intake files and return the status and row counts of each."""
-    ledger = _intake_ledger(spark, data_dir)
-    return ledger.selectExpr("batch_id AS file_id", "source AS path", "status", *_COUNTS)
+    return _intake_ledger(spark, data_dir).selectExpr(*_FILE_OUTCOME)
+
+
+def ingest_files_by_header(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest the intake files as their headers describe them, and return the ledger."""
+    return _intake_ledger(spark, data_dir, by_header=True).selectExpr(*_FILE_OUTCOME)
 
 
 def reingest_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """The results of the ingest queries, stated plainly in DuckDB SQL over the input datasets."""
 
+from string import ascii_lowercase, ascii_uppercase
+
 from shiftline.plans.shifts.sql import week
 from shiftline.schemas import REQUIRED_FIELDS, RIDE_FIELDS, TIMESTAMP, TYPED_FIELDS
 
@@ -9,6 +11,11 @@ TYPED_RIDE = ", ".join(
 )
 IS_MARKED = "(path LIKE '%.staged.csv' OR path LIKE '%.failed.csv')"
 IS_RAGGED = """(regexp_replace(line, '"[^"]*"|[^,"]', '', 'g') != repeat(',', 22))"""
+HEADER_NAMES = f"""[
+    translate(trim(name, ' '), '{ascii_uppercase} ', '{ascii_lowercase}_')
+    FOR name IN string_split(replace(if(unicode(line) = 65279, line[2:], line), '"', ''), ',')]"""
+
+_FIELDS = """regexp_extract_all(line || ',', '((?:[^,"]|"[^"]*")*),', 1)"""
 
 
 def month_first(text: str) -> str:
@@ -72,14 +79,37 @@ def staging(lines: str) -> str:
     )
     return f"""(
         SELECT * EXCLUDE (line, fields), {fields}
-        FROM (SELECT *, regexp_extract_all(line || ',', '((?:[^,"]|"[^"]*")*),', 1) AS fields
+        FROM (SELECT *, {_FIELDS} AS fields
               FROM {lines} QUALIFY NOT bool_or({IS_RAGGED}) OVER (PARTITION BY batch_id)))"""
 
 
-_INTAKE_ROWS = staging(f"""(
-    SELECT file_id AS batch_id, line_no AS row_no, line, path AS source, arrived_at
-    FROM (SELECT DISTINCT * FROM intake_files) JOIN intake_lines USING (file_id)
-    WHERE line_no != 1 AND NOT {IS_MARKED})""")
+def _intake_rows(lines: str) -> str:
+    return staging(f"""(
+        SELECT file_id AS batch_id, line_no AS row_no, line, path AS source, arrived_at
+        FROM (SELECT DISTINCT * FROM intake_files) JOIN {lines} USING (file_id)
+        WHERE line_no != 1 AND NOT {IS_MARKED})""")
+
+
+def _ledger(lines: str) -> str:
+    return f"""
+WITH {loading(_intake_rows(lines), "arrived_at, batch_id")},
+batches AS (
+    SELECT batch_id AS file_id, status AS reached, count(*) AS n,
+        count(*) FILTER (rejected AND status != 'clean_failed') AS bad
+    FROM judged GROUP BY ALL),
+gains AS (SELECT batch_id AS file_id, count(*) AS gained FROM inserted GROUP BY ALL)
+SELECT file_id, path, CASE
+        WHEN {IS_MARKED} THEN 'ignored'
+        WHEN file_id IN (SELECT file_id FROM {lines} WHERE line_no != 1 AND {IS_RAGGED})
+            THEN 'stage_failed'
+        ELSE coalesce(reached, 'loaded') END AS status,
+    coalesce(n, 0) AS n_staged, coalesce(bad, 0) AS n_rejected, coalesce(gained, 0) AS n_inserted,
+    if(reached = 'loaded', n_staged - n_rejected - n_inserted, 0) AS n_duplicate
+FROM (SELECT DISTINCT * FROM intake_files)
+LEFT JOIN batches USING (file_id) LEFT JOIN gains USING (file_id)"""
+
+
+_INTAKE_ROWS = _intake_rows("intake_lines")
 
 STAGED_LOAD = loading("staged_trips", "batch_id")
 INTAKE_LOAD = loading(_INTAKE_ROWS, "arrived_at, batch_id")
@@ -108,22 +138,23 @@ SELECT {RIDE}, trip_week, hi, batch_id AS file_id FROM inserted
 UNION ALL
 SELECT {RIDE}, {week("trip_start")}, trip_end + INTERVAL 1 HOUR, NULL FROM trips"""
 
-FILE_LEDGER = f"""
-WITH {INTAKE_LOAD},
-batches AS (
-    SELECT batch_id AS file_id, status AS reached, count(*) AS n,
-        count(*) FILTER (rejected AND status != 'clean_failed') AS bad
-    FROM judged GROUP BY ALL),
-gains AS (SELECT batch_id AS file_id, count(*) AS gained FROM inserted GROUP BY ALL)
-SELECT file_id, path, CASE
-        WHEN {IS_MARKED} THEN 'ignored'
-        WHEN file_id IN (SELECT file_id FROM intake_lines WHERE line_no != 1 AND {IS_RAGGED})
-            THEN 'stage_failed'
-        ELSE coalesce(reached, 'loaded') END AS status,
-    coalesce(n, 0) AS n_staged, coalesce(bad, 0) AS n_rejected, coalesce(gained, 0) AS n_inserted,
-    if(reached = 'loaded', n_staged - n_rejected - n_inserted, 0) AS n_duplicate
-FROM (SELECT DISTINCT * FROM intake_files)
-LEFT JOIN batches USING (file_id) LEFT JOIN gains USING (file_id)"""
+FILE_LEDGER = _ledger("intake_lines")
+
+REALIGNED_FILE_LEDGER = f"""
+WITH heads AS (
+    SELECT file_id, ltrim(line, chr(65279)) AS head, {HEADER_NAMES} AS names,
+        NOT {IS_RAGGED} AND {read_as(f"trim({_FIELDS}[3], chr(34))", TIMESTAMP)} IS NOT NULL
+            AS is_ride
+    FROM intake_lines WHERE line_no = 1),
+mended AS (
+    SELECT file_id, if(line_no = 1 AND is_ride, 0, line_no) AS line_no,
+        if(list_sort(names) = {sorted(RIDE_FIELDS)} AND NOT {IS_RAGGED},
+           array_to_string(
+               [{_FIELDS}[list_position(names, name)] FOR name IN {list(RIDE_FIELDS)}], ','),
+           line) AS line
+    FROM intake_lines LEFT JOIN heads USING (file_id)
+    WHERE line_no = 1 OR is_ride OR ltrim(intake_lines.line, chr(65279)) IS DISTINCT FROM head)
+FROM ({_ledger("mended")})"""
 
 REPEATED_ATTEMPTS = f"""
 SELECT path, count(*) AS attempts, first(status ORDER BY arrived_at, file_id) AS first_status,

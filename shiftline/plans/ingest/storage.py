@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from shiftline.functions.times import TICK, iso_week, iso_year, week_start
 from shiftline.operators.bloom import prefilter
-from shiftline.operators.incremental import high_water_mark, incremental_filter
+from shiftline.operators.incremental import high_water_mark
 from shiftline.plans.ingest.rules import WEEKLY_KEY
-from shiftline.plans.shifts.incremental import loaded_through, merge_trips
+from shiftline.plans.shifts.incremental import loaded_through, take_backdated
 from shiftline.plans.shifts.model import padded_end
 from shiftline.plans.tables import TRIPS
 from shiftline.sources.warehouse import (
@@ -74,16 +74,14 @@ def possible_copies(snapshot: Snapshot, rides: DataFrame, table: Table = TRIPS)
 def import_trips(warehouse: Warehouse, trips: DataFrame) -> None:
     """Append trips that were loaded elsewhere, with their ``created_at``, without a shuffle.
 
-    They are taken as they are, unchecked for duplicates. Those that the shifts' high-water mark
-    has already passed are merged into the shifts at once, since no update would see them.
+    They are taken as they are, unchecked for duplicates.
     """
     unbatched = trips.withColumns({"batch_id": F.lit(None), "row_no": F.lit(None)})
     with warehouse.transaction() as changes:
         rows = as_trip_rows(unbatched, F.col("created_at"))
         imported = changes.append(TRIPS, rows, rebalance=False)
         changes.set_mark(_LAST_STAMP, None)
-        if mark := loaded_through(changes):
-            merge_trips(changes, incremental_filter(imported, "created_at", up_to=mark))
+        take_backdated(changes, imported)
 
 
 def compact(warehouse: Warehouse, table: Table = TRIPS) -> None:

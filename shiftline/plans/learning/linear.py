@@ -1,7 +1,7 @@
 """Linear models over column features, trained with MLlib and saved for scoring later loads."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -72,19 +72,27 @@ class Features:
 
 
 @dataclass(frozen=True)
-class AmountModel:
-    """Predicts an amount of at least ``least``. Fitting logarithms damps absurd values."""
+class Task:
+    """Predict column ``target`` as ``output``, for the rows that ``prepare`` makes of its input."""
 
+    prepare: Callable[[DataFrame], DataFrame]
     features: Features
     target: str
     output: str
+
+
+@dataclass(frozen=True)
+class AmountModel(Task):
+    """Predicts an amount of at least ``least``. Fitting logarithms damps absurd values."""
+
     least: float = 0.0
     ridge: float = 0.002
 
     def train(self, rows: DataFrame, path: str) -> LinearRegressionModel:
-        """Fit the model by its normal equations and save it at the new ``path``."""
+        """Fit the model to the ``rows`` whose amount is known and save it at the new ``path``."""
+        known = rows.where(is_finite(self.target))
         learner = LinearRegression(solver="normal", regParam=self.ridge, weightCol="weight")
-        fitted = learner.fit(self.features.examples(rows, F.log1p(at_least(self.target, 0))))
+        fitted = learner.fit(self.features.examples(known, F.log1p(at_least(self.target, 0))))
         fitted.save(path)
         return fitted
 
@@ -98,12 +106,9 @@ class AmountModel:
 
 
 @dataclass(frozen=True)
-class ChanceModel:
+class ChanceModel(Task):
     """Predicts the probability that a condition holds, by logistic regression."""
 
-    features: Features
-    target: str
-    output: str
     ridge: float = 0.01
 
     def train(self, rows: DataFrame, path: str) -> LogisticRegressionModel:

@@ -35,27 +35,28 @@ def _predict_rest(
 
 def learn_trip_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict the total of later trips, and of earlier ones that lack it."""
-    rows = trip_models.metered_trips(read_trips(spark, data_dir))
+    model = trip_models.trip_total_model()
     is_training = _is_early() & is_finite("trip_total")
-    return _predict_rest(trip_models.trip_total_model(), rows, is_training)
+    return _predict_rest(model, model.prepare(read_trips(spark, data_dir)), is_training)
 
 
 def learn_trip_seconds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict how long later trips take from what is known at pickup."""
-    rows = trip_models.located_trips(read_trips(spark, data_dir))
-    return _predict_rest(trip_models.trip_seconds_model(), rows, _is_early())
+    model = trip_models.trip_seconds_model()
+    return _predict_rest(model, model.prepare(read_trips(spark, data_dir)), _is_early())
 
 
 def learn_tip_chance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict whether later trips get a recorded tip."""
-    rows = trip_models.trips_with_tips_known(read_trips(spark, data_dir))
-    return _predict_rest(trip_models.tip_model(), rows, _is_early())
+    model = trip_models.tip_model()
+    return _predict_rest(model, model.prepare(read_trips(spark, data_dir)), _is_early())
 
 
 def learn_shift_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict at each later dropoff whether the taxi is ending its shift."""
-    rows = materialize(trip_models.trips_in_stretches(read_trips(spark, data_dir)))
-    return _predict_rest(trip_models.shift_end_model(), rows, _is_early(), "taxi_id")
+    model = trip_models.shift_end_model()
+    rows = materialize(model.prepare(read_trips(spark, data_dir)))
+    return _predict_rest(model, rows, _is_early(), "taxi_id")
 
 
 def learn_shift_types(spark: SparkSession, data_dir: str) -> DataFrame:

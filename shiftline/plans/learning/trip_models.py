@@ -55,7 +55,7 @@ def trip_total_model() -> AmountModel:
         categories=[_payment(), F.col("pickup_community_area")],
         cells=[F.floor(log_miles * 3), F.floor(log_minutes * 3), *off_the_scale],
     )
-    return AmountModel(features, target="trip_total", output="predicted_total")
+    return AmountModel(metered_trips, features, "trip_total", "predicted_total")
 
 
 def located_trips(trips: DataFrame) -> DataFrame:
@@ -73,7 +73,7 @@ def trip_seconds_model() -> AmountModel:
         categories=[F.hour("trip_start") + is_weekend.cast("int") * 24],
         cells=[F.floor(log_distance * 8), miles == 0],
     )
-    return AmountModel(features, target="trip_seconds", output="predicted_seconds", least=1.0)
+    return AmountModel(located_trips, features, "trip_seconds", "predicted_seconds", least=1.0)
 
 
 def trips_with_tips_known(trips: DataFrame) -> DataFrame:
@@ -85,7 +85,7 @@ def tip_model() -> ChanceModel:
     """Whether one of :func:`trips_with_tips_known` gets a recorded tip."""
     sizes = [F.log1p(clamp("fare", 0, HIGHEST_FARE)), _log_miles()]
     features = Features(sizes, [_payment()], cells=[F.floor(size * 3) for size in sizes])
-    return ChanceModel(features, target="tipped", output="tip_chance")
+    return ChanceModel(trips_with_tips_known, features, "tipped", "tip_chance")
 
 
 def trips_in_stretches(trips: DataFrame) -> DataFrame:
@@ -116,4 +116,4 @@ def shift_end_model() -> ChanceModel:
         categories=[F.floor(hours_worked / 2)],
         cells=[F.floor(F.log2("trip_no")), trip_hours > 0.5, F.hour("trip_end"), leaves_town],
     )
-    return ChanceModel(features, target="is_last", output="end_chance")
+    return ChanceModel(trips_in_stretches, features, "is_last", "end_chance")

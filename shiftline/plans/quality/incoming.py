@@ -6,14 +6,12 @@ from pyspark.sql import functions as F
 from shiftline.functions.columns import first_true, named
 from shiftline.functions.numbers import is_finite, sum_or_zero
 from shiftline.functions.parsing import parse
-from shiftline.functions.text import ascii_lower
 from shiftline.functions.times import week_start
 from shiftline.operators.intervals import totals
 from shiftline.operators.keyed import possibly_matching
-from shiftline.plans.ingest.intake import HEADER_LINE, is_ragged
+from shiftline.plans.ingest.layout import HEADER_LINE, header_names, is_ragged, names_every_field
 from shiftline.plans.ingest.rules import STAGED_ROW, WEEKLY_KEY, check_once, check_rows, split_sound
 from shiftline.schemas import RIDE_FIELDS, TIME_FIELDS, TIMESTAMP
-from shiftline.sources.line_writer import BYTE_ORDER_MARK
 from shiftline.sources.scratch import materialize
 
 _NUMBER_TYPES = ("int", "bigint", "double")
@@ -104,15 +102,12 @@ def reject_reasons(staged: DataFrame) -> DataFrame:
 def header_drift(notices: DataFrame, lines: DataFrame) -> DataFrame:
     """Compare each file's header and shape with the expected ones, since loading never does."""
     expected, names = F.lit([*RIDE_FIELDS]), F.col("names")
-    verdicts = {
-        "match": names == expected,
-        "reordered": F.sort_array(names) == F.sort_array(expected),
-    }
+    verdicts = {"match": names == expected, "reordered": names_every_field(names)}
     difference = F.array_position(F.zip_with(names, expected, F.equal_null), False)
     is_header = F.col("line_no") == HEADER_LINE
     headers = (
         lines.where(is_header)
-        .withColumn("names", _header_names())
+        .withColumn("names", header_names())
         .select(
             "file_id",
             first_true(verdicts).otherwise("foreign").alias("verdict"),
@@ -138,12 +133,6 @@ def header_drift(notices: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
-def _header_names() -> Column:
-    """The names in a header ``line``, spelt the way fields are named."""
-    pieces = F.split(F.regexp_replace("line", f'^{BYTE_ORDER_MARK}|"', ""), ",")
-    return F.transform(pieces, lambda piece: F.translate(ascii_lower(F.trim(piece)), " ", "_"))
-
-
 def lost_corrections(staged: DataFrame, trips: DataFrame) -> DataFrame:
     """Sound staged rows that differ from the stored trip they would be ignored for."""
     ride = F.struct(*RIDE_FIELDS)

@@ -59,6 +59,11 @@ def inconsistent_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.inconsistencies(read_trips(spark, data_dir))
 
 
+def weekly_top_vetted_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report each week's ten best shifts without the earnings of repeated or inconsistent trips."""
+    return weekly_report(build_shifts(stored.disqualify_suspects(read_trips(spark, data_dir))))
+
+
 def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how long each week's trips take to arrive, to know when its report is final."""
     return stored.arrival_profile(read_trips(spark, data_dir))

@@ -1,8 +1,7 @@
 """The results of the audits, stated plainly in DuckDB SQL over the input datasets."""
 
-from string import ascii_lowercase, ascii_uppercase
-
-from shiftline.plans.ingest.sql import IS_RAGGED, TYPED_RIDE, checked
+from shiftline.plans.ingest.sql import HEADER_NAMES, IS_RAGGED, TYPED_RIDE, checked
+from shiftline.plans.reports.sql import top_ten
 from shiftline.plans.shifts.sql import QUALIFIES, week
 from shiftline.schemas import RIDE_FIELDS, TIME_FIELDS, TYPED_FIELDS
 
@@ -41,10 +40,7 @@ FROM {checked()} GROUP BY source"""
 
 HEADER_DRIFT = f"""
 WITH headers AS (
-    SELECT file_id, {list(RIDE_FIELDS)} AS wanted,
-        [translate(trim(name, ' '), '{ascii_uppercase} ', '{ascii_lowercase}_')
-         FOR name IN string_split(replace(if(unicode(line) = 65279, line[2:], line), '"', ''), ',')]
-        AS found
+    SELECT file_id, {list(RIDE_FIELDS)} AS wanted, {HEADER_NAMES} AS found
     FROM intake_lines WHERE line_no = 1),
 shapes AS (
     SELECT f.file_id, path, count(line) AS n_data_lines, count(*) FILTER {IS_RAGGED} AS n_ragged,
@@ -111,6 +107,15 @@ SELECT trip_id, trip_start, taxi_id,
     coalesce(trip_seconds > 0 AND trip_miles * 3600 / trip_seconds > 100, false) AS bad_speed
 FROM trips WHERE bad_total OR bad_seconds OR bad_speed"""
 
+TOP_VETTED_SHIFTS = f"""
+WITH suspects AS (
+    SELECT trip_id, trip_start, true AS is_suspect FROM ({REKEYED_DUPLICATES})
+    UNION SELECT trip_id, trip_start, true FROM ({INCONSISTENT_TRIPS})),
+vetted AS (
+    SELECT * REPLACE (if(is_suspect, NULL, trip_total) AS trip_total)
+    FROM trips LEFT JOIN suspects USING (trip_id, trip_start))
+{top_ten("vetted")}"""
+
 ARRIVAL_PROFILE = f"""
 SELECT *, sum(n_trips) OVER (PARTITION BY trip_week ORDER BY weeks_late)
     / sum(n_trips) OVER (PARTITION BY trip_week) AS arrived_share

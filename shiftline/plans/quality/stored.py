@@ -1,6 +1,6 @@
 """Audit the stored trips for faults that cleaning lets through."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shiftline.functions.columns import any_of, is_true, named
@@ -70,17 +70,31 @@ def overlapping_trips(trips: DataFrame) -> DataFrame:
 
 def inconsistencies(trips: DataFrame) -> DataFrame:
     """The trips whose total, metered time or speed contradicts their other fields."""
+    flags = _contradictions()
+    flagged = trips.where(any_of(flags.values()))
+    return flagged.select("trip_id", "trip_start", "taxi_id", *named(flags))
+
+
+def disqualify_suspects(trips: DataFrame) -> DataFrame:
+    """Let repeated and inconsistent trips link shifts as before, but count in no figure."""
+    key = ["trip_id", "trip_start"]
+    repeats = materialize(rekeyed_duplicates(trips).select(*key, "original_trip_id"))
+    is_suspect = any_of([F.isnotnull("original_trip_id"), *_contradictions().values()])
+    vetted_total = F.when(~is_suspect, F.col("trip_total"))
+    vetted = trips.join(repeats, key, "left").withColumn("trip_total", vetted_total)
+    return vetted.select(*trips.columns)
+
+
+def _contradictions() -> dict[str, Column]:
     seconds = F.col("trip_seconds")
     parts = F.col("fare") + or_zero("tips") + or_zero("tolls") + or_zero("extras")
     clock_error = F.abs(seconds - seconds_between("trip_start", "trip_end"))
     too_fast = F.col("trip_miles") * HOUR.total_seconds() > seconds * MAX_MILES_PER_HOUR
-    flags = {
+    return {
         "bad_total": is_true(F.abs(F.col("trip_total") - parts) > AMOUNT_TOLERANCE),
         "bad_seconds": is_true((seconds < 0) | (clock_error > METER_ROUNDING_SECONDS)),
         "bad_speed": is_true((seconds > 0) & too_fast),
     }
-    flagged = trips.where(any_of(flags.values()))
-    return flagged.select("trip_id", "trip_start", "taxi_id", *named(flags))
 
 
 def arrival_profile(trips: DataFrame) -> DataFrame:

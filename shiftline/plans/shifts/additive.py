@@ -76,7 +76,7 @@ def new_ranges(new_trips: DataFrame) -> DataFrame:
 
 def measure_new_ranges(trips: DataFrame, mark: datetime) -> DataFrame:
     """The ranges of the trips past ``mark``, measured over all qualifying trips they overlap."""
-    ranges = new_ranges(incremental_filter(trips, "created_at", after=mark))
+    ranges = materialize(new_ranges(incremental_filter(trips, "created_at", after=mark)))
     counted = trip_ranges(trips.where(qualifies())).withColumnsRenamed(dict(zip(BOUNDS, _STORED)))
     pairs = overlap_join(ranges, counted, TAXI, _STORED)
     return pairs.groupBy(*TAXI, *BOUNDS).agg(*totals(MEASURES))

@@ -4,6 +4,7 @@ Stored stretches are ranges with measures that combine, just as trips are. Fusin
 new trips therefore gives what fusing all trips would, however late the new ones are.
 """
 
+import logging
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, Row
@@ -18,8 +19,11 @@ from shiftline.plans.shifts.model import MEASURES, TAXI, is_shift, pack_trips, p
 from shiftline.plans.tables import SHIFT_COLUMNS, SHIFTS, TRIPS
 from shiftline.sources.warehouse import Snapshot, Table, Transaction, Warehouse, Weeks
 
+log = logging.getLogger(__name__)
+
 _LOADED_THROUGH = "shifts.loaded_through"
 _TRIPS_VERSION = "shifts.trips_version"
+_LAST_IMPORT = "shifts.last_import"
 
 _DAY_ZERO = date(1970, 1, 1)
 
@@ -67,12 +71,14 @@ def take_new_loads(
     if is_own_table:
         last_read = changes.warehouse.snapshot(changes.mark(_TRIPS_VERSION) or 0)
         trips = changes.read_since(TRIPS, last_read)
+        changes.rely_on(_LAST_IMPORT)
     new_trips = incremental_filter(trips, "created_at", after=loaded_through(changes))
     spans = _weekly_spans(new_trips)
     if not spans:
         return
     weeks = _weeks_reached(changes, SHIFTS, spans)
     mark = max(span.last_load for span in spans)
+    log.info("merging the trips created up to %s into %d weeks of shifts", mark, len(weeks))
     if change_feed:
         feed = shift_changes(changes.read(SHIFTS, weeks), new_trips)
         feed = feed.withColumn("loaded_through", timestamp(mark))
@@ -83,6 +89,16 @@ def take_new_loads(
         changes.set_mark(_TRIPS_VERSION, changes.version)
 
 
+def take_backdated(changes: Transaction, imported: DataFrame) -> None:
+    """Merge those imported trips that lie behind the high-water mark, which no update would see.
+
+    An update that is running might move the mark past the others, so its commit is made to fail.
+    """
+    changes.set_mark(_LAST_IMPORT, changes.version)
+    if mark := loaded_through(changes):
+        merge_trips(changes, incremental_filter(imported, "created_at", up_to=mark))
+
+
 def merge_trips(changes: Transaction, new_trips: DataFrame, table: Table = SHIFTS) -> set[date]:
     """Fuse trips that ``table`` has not seen with its stretches; return the rewritten weeks."""
     weeks = _weeks_reached(changes, table, _weekly_spans(new_trips))

@@ -54,9 +54,10 @@ def concurrently(spark: SparkSession, actions: Sequence[Callable[[], Any]]) -> l
 
     All of them finish before the first failure is raised.
     """
-    inherit = inheritable_thread_target(spark)
+    # Each thread needs its own copy of the job properties, hence one decorator per action.
+    targets = [inheritable_thread_target(spark)(action) for action in actions]
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
-        running = [pool.submit(copy_context().run, inherit(action)) for action in actions]
+        running = [pool.submit(copy_context().run, target) for target in targets]
     return [action.result() for action in running]
 
 

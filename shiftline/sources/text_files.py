@@ -4,7 +4,7 @@ So that no task has to write a huge file alone, a file may go on in pieces besid
 ``a.csv.from-line-501`` holds the lines of ``a.csv`` from number 501. Readers join them again.
 
 A file is identified by its path, size and modification time. A sender that numbers its files
-names them ``file-<number>.csv``, and the number is then the id.
+names them ``file_id=<number>.csv``, and the number is then the id.
 """
 
 import re
@@ -24,7 +24,7 @@ from shiftline.sources.line_writer import PIECE_MARK, write_pieces
 from shiftline.sources.scratch import materialize
 
 _PIECE_SUFFIX = re.escape(PIECE_MARK) + r"(-?\d{1,18})\z"
-_NUMBERED_NAME = r"/file-(-?\d+)\.csv\z"
+_NUMBERED_NAME = r"/file_id=(-?\d+)\.csv\z"
 
 _FILE_STATE = (
     "_metadata.file_path AS location",
@@ -126,7 +126,7 @@ def _identify(pieces: DataFrame) -> DataFrame:
 
 def numbered_name(file_id: str) -> Column:
     """The name under which a file is read back with the id in column ``file_id``."""
-    return F.concat(F.lit("file-"), file_id, F.lit(".csv"))
+    return F.concat(F.lit("file_id="), file_id, F.lit(".csv"))
 
 
 def name_within(spark: SparkSession, folder: str) -> Column:

@@ -218,9 +218,13 @@ class Transaction(Snapshot):
 
     def mark(self, name: str) -> str | int | None:
         """The value of a progress mark, which must then hold until the commit."""
-        self._marks_read.add(name)
+        self.rely_on(name)
         return super().mark(name)
 
+    def rely_on(self, mark: str) -> None:
+        """Refuse to commit if another job moves ``mark`` in the meantime."""
+        self._marks_read.add(mark)
+
     def _open(self, table: Table, folders: Sequence[str]) -> DataFrame:
         self._folders_read.update(set(folders).intersection(self.base.folders_of(table)))
         return super()._open(table, folders)

@@ -6,6 +6,7 @@ from shiftline.catalog import named_queries
 from shiftline.cli import main
 from shiftline.plans.shifts.incremental import read_shifts
 from shiftline.plans.tables import REJECTS
+from shiftline.streaming.status import TAXI_STATUS
 from tests.compare import tuples
 from tests.rows import batch, trip, write_csv, write_dataset
 
@@ -53,6 +54,22 @@ def test_mending_stored_trips(run, warehouse, tmp_path):
     assert tuples(read_shifts(warehouse), "shift_total") == [(12,)]
 
 
+def test_a_stream_catches_up_and_stops(run, warehouse, tmp_path):
+    write_dataset(tmp_path / "loads/first", "trips", [trip("a"), trip("b", 9, 10)])
+    run("stream", "taxi-status", warehouse.root, tmp_path / "loads")
+    assert tuples(warehouse.read(TAXI_STATUS), "last_trip_id", "current_trips") == [("b", 2)]
+
+
+def test_a_trained_model_fills_in_a_missing_total(run, spark, warehouse, tmp_path):
+    history = [trip(str(n), trip_miles=n, trip_total=4.0 * n) for n in range(1, 20)]
+    later = write_dataset(tmp_path / "later", "trips", [trip("new", trip_miles=8, trip_total=None)])
+    run("import", warehouse.root, write_dataset(tmp_path / "history", "trips", history))
+    run("train", "total", warehouse.root, tmp_path / "model")
+    run("score", "total", tmp_path / "model", later, "--output", tmp_path / "scores")
+    (scored,) = spark.read.parquet(str(tmp_path / "scores")).collect()
+    assert scored.predicted_total == pytest.approx(32, rel=0.1)
+
+
 def test_queries_are_listed_and_run_by_name(run, spark, small_dir, tmp_path):
     assert [line.split()[0] for line in run("queries").splitlines()] == [*named_queries()]
     run("query", "staged_column_profile", small_dir, "--output", tmp_path / "profile")

@@ -19,7 +19,7 @@ from shiftline.plans.shifts.incremental import read_shifts, update_shifts
 from shiftline.plans.tables import QUARANTINE, REJECTS, STAGING, TRIPS
 from shiftline.sources.warehouse import CommitConflict
 from tests.compare import run_sql, tuples
-from tests.rows import at, batch, trip, write_csv, write_dataset
+from tests.rows import HEADER, at, batch, csv_line, trip, write_csv, write_dataset
 
 INVERTED = trip("inverted", start=9, end=8)
 BAD_TIME = trip("bad time", trip_end="n/a")
@@ -107,6 +107,21 @@ def test_a_file_that_was_just_written_to_has_to_wait(warehouse, tmp_path):
     assert ledger(warehouse) == [("done.csv", "staged", 1, 0, 0, 0)]
 
 
+def test_files_that_stray_from_the_layout_can_be_staged_by_their_header(warehouse, tmp_path):
+    header, ride = HEADER.split(","), csv_line(trip("reversed", company="")).split(",")
+    files = {
+        "reversed.csv": [",".join(reversed(header)).upper(), ",".join(reversed(ride))],
+        "headless.csv": [csv_line(trip("headless", company=""))],
+        "joined.csv": [HEADER, HEADER, csv_line(trip("joined", company=""))],
+    }
+    (tmp_path / "intake").mkdir()
+    for name, lines in files.items():
+        (tmp_path / "intake" / name).write_text("\n".join(lines))
+    stage_folder(warehouse, str(tmp_path / "intake"), by_header=True)
+    staged = tuples(warehouse.read(STAGING), "trip_id", "fare", "company")
+    assert staged == [(trip_id, "10.0", "") for trip_id in ("headless", "joined", "reversed")]
+
+
 def test_cleaning_first_changes_nothing_about_the_load(warehouse, stage):
     stage(*batch(1, trip("one"), INVERTED), *batch(2, BAD_TIME, INVERTED), *batch(3, INVERTED))
     clean_batches(warehouse)

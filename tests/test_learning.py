@@ -104,7 +104,7 @@ def test_odd_rows_still_get_a_prediction(spark, awkward_dir, query, column, leas
 @pytest.mark.parametrize("build_model", [trip_models.trip_total_model, trip_models.tip_model])
 def test_a_saved_trip_model_scores_like_the_fitted_one(spark, small_dir, tmp_path, build_model):
     model, path = build_model(), str(tmp_path / "model")
-    fitted = model.train(trip_models.trips_with_tips_known(read_trips(spark, small_dir)), path)
+    fitted = model.train(model.prepare(read_trips(spark, small_dir)), path)
     later = trips_frame(spark, trip("a", payment_type="never seen before"))
     assert tuples(model.predict(later, path)) == tuples(model.predict(later, fitted))
 
@@ -123,14 +123,14 @@ def test_faulty_shifts_are_flagged_and_ordinary_ones_are_not(spark, warehouse, m
     suspects = trips_frame(
         spark,
         trip("a", taxi_id="fare", trip_total=9000.0),
-        trip("b", 8, 40, taxi_id="meter", trip_total=900.0, trip_miles=200.0, trip_seconds=50_000),
+        *(trip(f"b{hour}", hour, hour + 0.25, taxi_id="endless") for hour in range(40)),
         trip("c", taxi_id="miles", trip_miles=3000.0),
         trip("d", 8, 8.25, taxi_id="plain"),
     )
     scored = anomalies.score_anomalies(warehouse.snapshot(), build_shifts(suspects))
     assert tuples(scored, "taxi_id", "reason") == [
+        ("endless", "high length"),
         ("fare", "high earnings per hour"),
-        ("meter", "high length"),
         ("miles", "high miles per hour"),
         ("plain", None),
     ]

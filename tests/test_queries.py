@@ -28,6 +28,7 @@ SQL = {
     ingest.stage_csv_files: ingest_sql.STAGED_FILES,
     ingest.ingest_intake_files: ingest_sql.TRIPS_AFTER_INTAKE,
     ingest.intake_file_ledger: ingest_sql.FILE_LEDGER,
+    ingest.ingest_files_by_header: ingest_sql.REALIGNED_FILE_LEDGER,
     ingest.reingest_files: ingest_sql.REPEATED_ATTEMPTS,
     ingest.clean_staged_batches: ingest_sql.REJECTED_ROWS,
     ingest.load_staged_trips: ingest_sql.TRIPS_NEW_TO_THEIR_WEEK,
@@ -63,6 +64,7 @@ SQL = {
     quality.rekeyed_duplicate_trips: quality_sql.REKEYED_DUPLICATES,
     quality.overlapping_trip_counts: quality_sql.OVERLAP_COUNTS,
     quality.inconsistent_trips: quality_sql.INCONSISTENT_TRIPS,
+    quality.weekly_top_vetted_shifts: quality_sql.TOP_VETTED_SHIFTS,
     quality.late_arrival_profile: quality_sql.ARRIVAL_PROFILE,
     quality.linked_taxi_ids: quality_sql.LINKED_TAXI_IDS,
     fleet.taxi_occupied_ranges: fleet_sql.OCCUPIED_RANGES,

@@ -12,12 +12,17 @@ from shiftline.plans.reports.display import for_display, render
 from shiftline.plans.reports.flows import current_report
 from shiftline.plans.reports.weekly import weekly_report
 from shiftline.plans.shifts.additive import update_additively
-from shiftline.plans.shifts.incremental import read_shifts, refresh_shifts, update_shifts
+from shiftline.plans.shifts.incremental import (
+    read_shifts,
+    refresh_shifts,
+    take_new_loads,
+    update_shifts,
+)
 from shiftline.plans.shifts.model import build_shifts
 from shiftline.plans.shifts.repair import backfill_week
 from shiftline.plans.shifts.versions import read_version, write_monthly_versions
 from shiftline.sources.datasets import read_trips
-from shiftline.sources.warehouse import Warehouse
+from shiftline.sources.warehouse import CommitConflict, Warehouse
 from tests.compare import assert_same, tuples
 from tests.rows import MONDAY, at, trip, trips_frame
 
@@ -106,6 +111,15 @@ def test_any_split_and_order_of_imports_equals_a_full_build(spark, warehouse, aw
     assert_same(tuples(found.drop("shift_id")), tuples(wanted.drop("shift_id")))
 
 
+def test_an_update_cannot_pass_by_trips_that_are_imported_while_it_runs(spark, warehouse):
+    import_trips(warehouse, trips_frame(spark, trip("a", load=5)))
+    with pytest.raises(CommitConflict), warehouse.transaction() as changes:
+        take_new_loads(changes)
+        import_trips(warehouse, trips_frame(spark, trip("older")))
+    update_shifts(warehouse)
+    assert outline(read_shifts(warehouse)) == [(8, 10, 2)]
+
+
 def test_a_stopped_update_gives_no_report_and_can_be_repeated(spark, warehouse, monkeypatch):
     def refuse(*_):
         raise OSError("storage lost")
