@@ -61,13 +61,14 @@ def check_once(staged: DataFrame) -> DataFrame:
 
     Unsound rows keep their text in ``raw``, from which :func:`as_text` restores them.
     """
-    checked = check_rows(staged.withColumn("raw", F.struct(*TYPED_FIELDS)))
+    checked = check_rows(staged.withColumn("raw", F.array(*TYPED_FIELDS)))
     return materialize(checked.withColumn("raw", F.expr("IF(reason IS NULL, NULL, raw)")))
 
 
 def as_text(unsound: DataFrame) -> DataFrame:
     """Unsound rows of :func:`check_once` with their fields as they were staged."""
-    return unsound.drop(*TYPED_FIELDS).select("*", "raw.*").drop("raw")
+    fields = (f"raw[{position}] AS {name}" for position, name in enumerate(TYPED_FIELDS))
+    return unsound.drop(*TYPED_FIELDS).selectExpr("*", *fields).drop("raw")
 
 
 def split_sound(checked: DataFrame) -> tuple[DataFrame, DataFrame]:

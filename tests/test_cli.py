@@ -1,5 +1,8 @@
 """The command line, from files to a printed report."""
 
+import re
+from pathlib import Path
+
 import pytest
 
 from shiftline.catalog import named_queries
@@ -76,3 +79,8 @@ def test_queries_are_listed_and_run_by_name(run, spark, small_dir, tmp_path):
     assert spark.read.parquet(str(tmp_path / "profile")).count() == 23
     with pytest.raises(SystemExit):
         run("query", "no_such_query", small_dir)
+
+
+def test_the_guide_describes_every_query():
+    guide = (Path(__file__).parents[1] / "docs/queries.md").read_text()
+    assert sorted(re.findall(r"^\| `(\w+)`", guide, re.MULTILINE)) == sorted(named_queries())
