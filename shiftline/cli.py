@@ -155,16 +155,16 @@ def _stream(job: str, warehouse: Warehouse, parquet: str, *, every: str | None =
 
 def _train(model: str, warehouse: Warehouse, model_dir: str) -> None:
     """Fit a model to the stored trips and save it in a new folder."""
-    task = TRIP_MODELS[model]()
-    task.train(task.prepare(warehouse.read(TRIPS)), model_dir)
+    predictor = TRIP_MODELS[model]()
+    predictor.train(predictor.prepare(warehouse.read(TRIPS)), model_dir)
 
 
 def _score(
     spark: SparkSession, model: str, model_dir: str, parquet: str, *, output: str | None = None
 ) -> None:
     """Apply a saved model to typed trips."""
-    task = TRIP_MODELS[model]()
-    scored = task.predict(task.prepare(read_as(spark, parquet, "trips")), model_dir)
+    predictor = TRIP_MODELS[model]()
+    scored = predictor.predict(predictor.prepare(read_as(spark, parquet, "trips")), model_dir)
     _emit(scored.select("trip_id", "trip_start", task.output), output)
 
 

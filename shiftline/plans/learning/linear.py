@@ -72,8 +72,8 @@ class Features:
 
 
 @dataclass(frozen=True)
-class Task:
-    """Predict column ``target`` as ``output``, for the rows that ``prepare`` makes of its input."""
+class Predictor:
+    """Predicts column ``target`` as ``output``, for the rows that ``prepare`` derives."""
 
     prepare: Callable[[DataFrame], DataFrame]
     features: Features
@@ -82,7 +82,7 @@ class Task:
 
 
 @dataclass(frozen=True)
-class AmountModel(Task):
+class AmountModel(Predictor):
     """Predicts an amount of at least ``least``. Fitting logarithms damps absurd values."""
 
     least: float = 0.0
@@ -106,7 +106,7 @@ class AmountModel(Task):
 
 
 @dataclass(frozen=True)
-class ChanceModel(Task):
+class ChanceModel(Predictor):
     """Predicts the probability that a condition holds, by logistic regression."""
 
     ridge: float = 0.01

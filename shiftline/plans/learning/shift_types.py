@@ -1,19 +1,23 @@
 """Cluster shifts into working patterns."""
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shiftline.functions.columns import named
 from shiftline.functions.numbers import at_least, is_finite
 from shiftline.functions.times import hours_between
 from shiftline.plans.learning.trip_models import on_the_clock
 from shiftline.plans.shifts.model import work_end
+from shiftline.sources.scratch import materialize
 
 N_TYPES = 5
 
+_CELL_DEVIATIONS = 0.25
+
 
 def describe_shifts(shifts: DataFrame) -> DataFrame:
     """The shifts with a finite total, and the ``pattern`` of their size, earnings and start."""
@@ -25,13 +29,32 @@ def describe_shifts(shifts: DataFrame) -> DataFrame:
 
 def train_types(described: DataFrame, path: str, n_types: int = N_TYPES) -> PipelineModel:
     """Cluster described shifts by k-means; save the scaling and centres at the new ``path``."""
-    scaler = StandardScaler(inputCol="pattern", outputCol="features", withMean=True)
-    clusters = KMeans(k=n_types, seed=7, maxIter=40, tol=0.01, predictionCol="shift_type")
-    fitted = Pipeline(stages=[scaler, clusters]).fit(described)
+    scaler = StandardScaler(inputCol="pattern", outputCol="features", withMean=True).fit(described)
+    cells = _cells(scaler.transform(described), n_features=len(scaler.mean))
+    learner = KMeans(
+        k=n_types, seed=7, maxIter=40, tol=0.01, weightCol="weight", predictionCol="shift_type"
+    )
+    fitted = PipelineModel([scaler, learner.fit(cells)])
     fitted.save(path)
     return fitted
 
 
+def _cells(scaled: DataFrame, n_features: int) -> DataFrame:
+    """The mean and number of the shifts in each cell of a fine grid, in a repeatable order.
+
+    Iterating over these costs the same however many shifts there are.
+    """
+    values = [F.get("values", position) for position in range(n_features)]
+    cell = {f"cell_{no}": F.floor(value / _CELL_DEVIATIONS) for no, value in enumerate(values)}
+    mean = array_to_vector(F.array(*map(F.avg, values)))
+    return materialize(
+        scaled.select(vector_to_array("features").alias("values"))
+        .groupBy(*named(cell))
+        .agg(mean.alias("features"), F.count("*").alias("weight"))
+        .orderBy(*cell)
+    )
+
+
 def assign_types(described: DataFrame, fitted: PipelineModel | str) -> DataFrame:
     """Replace each shift's pattern by its ``shift_type``, from a fitted or saved model."""
     if isinstance(fitted, str):

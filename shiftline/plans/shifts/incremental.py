@@ -15,7 +15,7 @@ from shiftline.operators.incremental import incremental_filter
 from shiftline.operators.intervals import fuse_packed
 from shiftline.operators.stacking import union_all
 from shiftline.plans.shifts.change_feed import SHIFT_CHANGES, shift_changes
-from shiftline.plans.shifts.model import MEASURES, TAXI, is_shift, pack_trips, padded_end, shift_id
+from shiftline.plans.shifts.model import MEASURES, SHIFT_GAP, TAXI, is_shift, pack_trips, shift_id
 from shiftline.plans.tables import SHIFT_COLUMNS, SHIFTS, TRIPS
 from shiftline.sources.warehouse import Snapshot, Table, Transaction, Warehouse, Weeks
 
@@ -134,7 +134,7 @@ def _weekly_spans(trips: DataFrame) -> list[Row]:
     """Fetch, per week in which trips start, the days that they cover and their last load."""
     spans = trips.groupBy(monday("trip_start").alias("week")).agg(
         day_number(F.min("trip_start")).alias("first_day"),
-        day_number(F.max(padded_end())).alias("last_day"),
+        day_number(F.max("trip_end") + SHIFT_GAP).alias("last_day"),
         F.max("created_at").alias("last_load"),
     )
     return spans.collect()

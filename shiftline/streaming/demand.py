@@ -9,10 +9,11 @@ from shiftline.operators.keyed import merge_upsert
 from shiftline.schemas import TIMESTAMP
 from shiftline.sources.scratch import materialize
 from shiftline.sources.warehouse import Table, Transaction, Warehouse, rows_per_week
-from shiftline.streaming.runner import commit_batches
+from shiftline.streaming.runner import commit_batches, state_partitions
 
 WINDOW = "1 hour"
 SLIDE = "15 minutes"
+STATE_PARTITIONS = 8
 
 DEMAND_INPUTS = ("pickup_community_area", "trip_start", "trip_total")
 
@@ -44,7 +45,8 @@ def maintain_area_demand(
         .agg(F.count("*").alias("pickups"), F.sum("trip_total").alias("total"))
         .withColumn("window_week", week_start("window_start"))
     )
-    return commit_batches(windows, warehouse, AREA_DEMAND.name, _upsert, every)
+    with state_partitions(trips.sparkSession, STATE_PARTITIONS):
+        return commit_batches(windows, warehouse, AREA_DEMAND.name, _upsert, every)
 
 
 def _upsert(changes: Transaction, windows: DataFrame) -> None:

@@ -5,14 +5,35 @@ accept rows however late, so no watermark could ever evict anything, and a table
 only the weeks that a batch touches.
 """
 
-from collections.abc import Callable
+import threading
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from shiftline.sources.scratch import scratch_scope
 from shiftline.sources.warehouse import Transaction, Warehouse
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_shuffle_partitions_lock = threading.Lock()
+
+
+@contextmanager
+def state_partitions(spark: SparkSession, count: int) -> Iterator[None]:
+    """Give a stream that starts within the block ``count`` state stores.
+
+    It would otherwise take the session's number of shuffle partitions, and checkpoint that many
+    stores after every micro-batch for the rest of its life.
+    """
+    with _shuffle_partitions_lock:
+        usual = spark.conf.get(_SHUFFLE_PARTITIONS)
+        spark.conf.set(_SHUFFLE_PARTITIONS, count)
+        try:
+            yield
+        finally:
+            spark.conf.set(_SHUFFLE_PARTITIONS, usual)
+
 
 def start_stream(
     stream: DataFrame,

@@ -14,7 +14,7 @@ from tests.rows import write_datasets
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
-    """A local session in a time zone with daylight saving, which must not affect any result."""
+    """A local session that retries tasks, in a time zone whose clock changes must not matter."""
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/Chicago",
@@ -25,7 +25,7 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         "spark.sql.codegen.cache.maxEntries": "4000",
         "spark.log.level": "OFF",
     }
-    session = build_session("local[*]", settings)
+    session = build_session("local[*,2]", settings)
     yield session
     session.stop()
 
