@@ -165,7 +165,7 @@ def _score(
     """Apply a saved model to typed trips."""
     predictor = TRIP_MODELS[model]()
     scored = predictor.predict(predictor.prepare(read_as(spark, parquet, "trips")), model_dir)
-    _emit(scored.select("trip_id", "trip_start", task.output), output)
+    _emit(scored.select("trip_id", "trip_start", predictor.output), output)
 
 
 def _compact(warehouse: Warehouse) -> None:

@@ -19,7 +19,6 @@ from shiftline.operators.bloom import prefilter
 from shiftline.operators.keyed import insert_ignore
 from shiftline.operators.ordered import with_position
 from shiftline.operators.stacking import union_all
-from shiftline.operators.validation import split_valid_rejects
 from shiftline.plans.ingest.cleaning import batch_outcomes, failure_summary, warn_of_failures
 from shiftline.plans.ingest.ledger import Status, has_status, waiting_rows, with_insert_counts
 from shiftline.plans.ingest.rules import WEEKLY_KEY, as_text, check_once, is_reject
@@ -79,25 +78,34 @@ def prepare_load(
     if not summary.n_batches:
         return None
 
-    verdicts = outcomes.select("batch_id", "status", "turn")
-    kept, rejected = split_valid_rejects(checked, F.col("rejected"))
-    rides = kept.join(verdicts.where(has_status(Status.LOADED)), "batch_id")
+    rides = checked.where("NOT rejected")
     stored = snapshot.read(TRIPS, summary.weeks if "trip_week" in key else None)
-    known = prefilter(stored, kept, key, summary.n_rows)
-    created_at = timestamp(first_stamp) + F.col("turn") * TICK
-    rows = {TRIPS: as_trip_rows(insert_ignore(rides, known, key, ["turn", "row_no"]), created_at)}
+    known = prefilter(stored, rides, key, summary.n_rows)
+    turns = outcomes.where(has_status(Status.LOADED)).select("batch_id", "turn")
+    new_rides = insert_ignore(rides.join(turns, "batch_id"), known, key, ["turn", "row_no"])
+    rows = {TRIPS: as_trip_rows(new_rides, timestamp(first_stamp) + F.col("turn") * TICK)}
     if summary.n_rejected:
-        cleaned = verdicts.where(~has_status(Status.CLEAN_FAILED))
-        rows[REJECTS] = as_text(rejected.join(cleaned, "batch_id", "left_semi"))
+        rows[REJECTS] = _rejects(checked, outcomes)
     if summary.n_failed:
         warn_of_failures(summary)
-        failed = waiting.join(verdicts.where(~has_status(Status.LOADED)), "batch_id")
-        rows[FAILED_BATCHES] = failed.where(has_status(Status.CLEAN_FAILED) | ~is_reject())
+        rows[FAILED_BATCHES] = _left_by_failures(waiting, outcomes)
     folders = snapshot.warehouse.write_all(rows)
     emptied = snapshot.folders_of(STAGING) if only is None else []
     return PreparedLoad(snapshot, key, outcomes, summary.n_batches, first_stamp, folders, emptied)
 
 
+def _rejects(checked: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """The rejected rows of the batches that got through cleaning, as text."""
+    cleaned = outcomes.where(~has_status(Status.CLEAN_FAILED))
+    return as_text(checked.where("rejected").join(cleaned, "batch_id", "left_semi"))
+
+
+def _left_by_failures(waiting: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """All rows of a batch whose cleaning failed, and the kept rows of one whose load did."""
+    failures = outcomes.where(~has_status(Status.LOADED)).select("batch_id", "status")
+    return waiting.join(failures, "batch_id").where(has_status(Status.CLEAN_FAILED) | ~is_reject())
+
+
 def _summarize(outcomes: DataFrame) -> Row:
     """Fetch the totals of all batches and the ``weeks`` that their trips lie in."""
     weeks = outcomes.select(F.explode("weeks").alias("week"))

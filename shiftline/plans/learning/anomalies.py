@@ -13,8 +13,8 @@ from shiftline.sources.warehouse import Snapshot, Table, Warehouse
 
 FLAG_ABOVE = 5.0
 
-# The columns of a shift from which it is judged.
-JUDGED_COLUMNS = ("lo", "hi", "trip_count", "shift_seconds", "shift_miles", "shift_total")
+# The columns of a shift from which it is scored.
+SCORED_COLUMNS = ("lo", "hi", "trip_count", "shift_seconds", "shift_miles", "shift_total")
 
 # One row per signal, with these percentiles of it.
 NORMS = {"low": 0.1, "typical": 0.5, "high": 0.9}

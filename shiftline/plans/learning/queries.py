@@ -71,7 +71,7 @@ def learn_shift_types(spark: SparkSession, data_dir: str) -> DataFrame:
 def flag_anomalous_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every shift against the learnt norms and flag those far from them."""
     shifts = build_shifts(read_trips(spark, data_dir))
-    shifts = materialize(shifts.select("taxi_id", *anomalies.JUDGED_COLUMNS))
+    shifts = materialize(shifts.select("taxi_id", *anomalies.SCORED_COLUMNS))
     warehouse = Warehouse.scratch(spark)
     anomalies.learn_norms(warehouse, shifts)
     return anomalies.score_anomalies(warehouse.snapshot(), shifts)

@@ -7,22 +7,22 @@ import pandas as pd
 import pytest
 from pyspark.sql import DataFrame
 
-from shiftline.plans.learning import anomalies, queries, shift_types, trip_models
+from shiftline.plans.learning import anomalies, queries, shift_types, sql, trip_models
 from shiftline.plans.shifts.model import build_shifts
-from shiftline.plans.shifts.sql import SHIFTS, placed
+from shiftline.plans.shifts.sql import SHIFTS
 from shiftline.sources.datasets import read_trips
-from tests.compare import run_sql, tuples
+from tests.compare import assert_matches_sql, run_sql, tuples
 from tests.rows import trip, trips_frame
 
-# Each query, the column that it predicts, and the bounds of a sensible prediction.
+# Each query, the rows that it scores, the column that it predicts and the sensible bounds of that.
 PREDICTIONS = [
-    (queries.learn_trip_total, "predicted_total", 0, 1e12),
-    (queries.learn_trip_seconds, "predicted_seconds", 0.5, 1e12),
-    (queries.learn_tip_chance, "tip_chance", 0, 1),
-    (queries.learn_shift_end, "end_chance", 0, 1),
-    (queries.learn_shift_types, "shift_type", 0, 4),
-    (queries.forecast_area_demand, "forecast", 0, 100),
-    (queries.flag_anomalous_shifts, "anomaly_score", 0, math.inf),
+    (queries.learn_trip_total, sql.TOTALS_TO_PREDICT, "predicted_total", (0, 1e12)),
+    (queries.learn_trip_seconds, sql.SECONDS_TO_PREDICT, "predicted_seconds", (0.5, 1e12)),
+    (queries.learn_tip_chance, sql.TIPS_TO_PREDICT, "tip_chance", (0, 1)),
+    (queries.learn_shift_end, sql.SHIFT_ENDS_TO_PREDICT, "end_chance", (0, 1)),
+    (queries.learn_shift_types, sql.SHIFTS_TO_CLUSTER, "shift_type", (0, 4)),
+    (queries.forecast_area_demand, sql.PICKUPS_TO_FORECAST, "forecast", (0, 100)),
+    (queries.flag_anomalous_shifts, sql.SHIFTS_TO_SCORE, "anomaly_score", (0, math.inf)),
 ]
 
 
@@ -62,11 +62,7 @@ def test_tip_chances_discriminate_and_are_calibrated(spark, real_dir):
 
 def test_the_last_trips_of_stretches_are_labelled_and_foreseen(spark, medium_dir):
     scored = queries.learn_shift_end(spark, medium_dir)
-    labels = f"""
-        SELECT trip_id, trip_start, lead(trip_id) OVER (
-            PARTITION BY taxi_id, lo ORDER BY trip_start, trip_end, trip_id) IS NULL
-        FROM {placed()} QUALIFY trip_start >= '{queries.TRAIN_BEFORE}'"""
-    assert tuples(scored, "trip_id", "trip_start", "is_last") == tuples(run_sql(labels, medium_dir))
+    assert_matches_sql(scored.drop("end_chance"), sql.SHIFT_ENDS_TO_PREDICT, medium_dir)
     scored = fetch(scored)
     assert area_under_curve(scored.is_last, scored.end_chance) >= 0.58
 
@@ -94,11 +90,16 @@ def test_the_forecast_holds_up_against_each_areas_mean(spark, real_dir):
     assert ((week.pickups - week.forecast) ** 2).sum() <= 1.05 * baseline_error
 
 
-@pytest.mark.parametrize(("query", "column", "least", "most"), PREDICTIONS)
-def test_odd_rows_still_get_a_prediction(spark, awkward_dir, query, column, least, most):
-    predictions = fetch(query(spark, awkward_dir))[column]
+@pytest.mark.parametrize(
+    ("query", "rows_sql", "column", "bounds"), PREDICTIONS, ids=[case[2] for case in PREDICTIONS]
+)
+def test_every_odd_row_still_gets_a_prediction(spark, awkward_dir, query, rows_sql, column, bounds):
+    scored = query(spark, awkward_dir)
+    facts = scored.columns[: scored.columns.index(column)]
+    assert_matches_sql(scored.select(*facts), rows_sql, awkward_dir)
+    predictions = fetch(scored)[column]
     assert len(predictions) > 0
-    assert predictions.between(least, most).all()
+    assert predictions.between(*bounds).all()
 
 
 @pytest.mark.parametrize("build_model", [trip_models.trip_total_model, trip_models.tip_model])

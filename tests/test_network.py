@@ -118,16 +118,18 @@ def test_fastest_routes_chain_the_typical_trips(spark, data_dir):
     assert {route[:2]: route[2:] for route in routes} == wanted
 
 
-def test_service_zones_are_connected_and_cannot_gain_by_merging(spark, medium_dir):
-    moves = [move for move in tuples(run_sql(TRACT_MOVES, medium_dir)) if move[0] != move[1]]
+@pytest.mark.parametrize(("data", "modularity"), [("medium_dir", 0.3), ("awkward_dir", 0)])
+def test_service_zones_are_connected_and_cannot_gain_by_merging(request, spark, data, modularity):
+    data_dir = request.getfixturevalue(data)
+    moves = [move for move in tuples(run_sql(TRACT_MOVES, data_dir)) if move[0] != move[1]]
     tracts, one_way = as_matrix(moves)
     weights = one_way + one_way.T
-    found, degrees, zones = np.array(tuples(queries.tract_service_zones(spark, medium_dir))).T
+    found, degrees, zones = np.array(tuples(queries.tract_service_zones(spark, data_dir))).T
     assert (found == tracts).all() and (degrees == weights.sum(1)).all()
     assert (zones == found[least_reachable((weights > 0) & (zones == zones[:, None]))]).all()
 
     members = zones[:, None] == np.unique(zones)
     between = members.T @ weights @ members / weights.sum()
     beyond_chance = between - np.outer(between.sum(1), between.sum(1))
-    assert np.trace(beyond_chance) >= 0.3
+    assert np.trace(beyond_chance) >= modularity
     assert np.triu(beyond_chance, 1).max() <= 1e-12
