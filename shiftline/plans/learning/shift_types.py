@@ -1,5 +1,7 @@
 """Cluster shifts into working patterns."""
 
+from functools import partial
+
 from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler
@@ -12,10 +14,13 @@ from shiftline.functions.numbers import at_least, is_finite
 from shiftline.functions.times import hours_between
 from shiftline.plans.learning.trip_models import on_the_clock
 from shiftline.plans.shifts.model import work_end
+from shiftline.session import concurrently
 from shiftline.sources.scratch import materialize
 
 N_TYPES = 5
 
+# A single start may spend one of the types on a few freak shifts.
+_STARTS = 3
 _CELL_DEVIATIONS = 0.25
 
 
@@ -31,14 +36,19 @@ def train_types(described: DataFrame, path: str, n_types: int = N_TYPES) -> Pipe
     """Cluster described shifts by k-means; save the scaling and centres at the new ``path``."""
     scaler = StandardScaler(inputCol="pattern", outputCol="features", withMean=True).fit(described)
     cells = _cells(scaler.transform(described), n_features=len(scaler.mean))
-    learner = KMeans(
-        k=n_types, seed=7, maxIter=40, tol=0.01, weightCol="weight", predictionCol="shift_type"
-    )
-    fitted = PipelineModel([scaler, learner.fit(cells)])
+    attempts = [partial(_learner(n_types, seed).fit, cells) for seed in range(_STARTS)]
+    clusterings = concurrently(described.sparkSession, attempts)
+    fitted = PipelineModel([scaler, min(clusterings, key=lambda model: model.summary.trainingCost)])
     fitted.save(path)
     return fitted
 
 
+def _learner(n_types: int, seed: int) -> KMeans:
+    """Uses the row solver, since the default one fails on fewer distinct points than types."""
+    learner = KMeans(k=n_types, seed=seed, solver="row", maxIter=40, tol=0.01)
+    return learner.setWeightCol("weight").setPredictionCol("shift_type")
+
+
 def _cells(scaled: DataFrame, n_features: int) -> DataFrame:
     """The mean and number of the shifts in each cell of a fine grid, in a repeatable order.
 

@@ -12,7 +12,7 @@ from shiftline.plans.shifts.model import build_shifts
 from shiftline.plans.shifts.sql import SHIFTS
 from shiftline.sources.datasets import read_trips
 from tests.compare import assert_matches_sql, run_sql, tuples
-from tests.rows import trip, trips_frame
+from tests.rows import trip, trips_frame, write_datasets
 
 # Each query, the rows that it scores, the column that it predicts and the sensible bounds of that.
 PREDICTIONS = [
@@ -80,6 +80,13 @@ def test_shift_types_are_tight_and_settled(spark, real_dir):
     assert ((points - means[shifts.shift_type]) ** 2).sum() <= 0.45 * (points**2).sum()
 
 
+def test_fewer_patterns_than_types_each_get_their_own(spark, tmp_path):
+    trips = [trip("a"), trip("b", taxi_id="twin"), trip("c", 20, 30)]
+    typed = queries.learn_shift_types(spark, write_datasets(tmp_path, trips=trips))
+    day, twin, night = (row[-1] for row in tuples(typed, "lo", "taxi_id", "shift_type"))
+    assert day == twin != night
+
+
 def test_the_forecast_holds_up_against_each_areas_mean(spark, real_dir):
     past = trips_before(queries.FORECAST_FROM, real_dir)
     n_hours = (queries.FORECAST_FROM - past.trip_start.min().normalize()) / pd.Timedelta(hours=1)
