@@ -64,14 +64,19 @@ class Folder:
         with closing(self._fs.open(self._child(name))) as stream:
             return bytes(stream.readAllBytes()).decode()
 
+    def write_bytes(self, name: str, content: bytes) -> str:
+        """Create a small file that does not exist yet, and return its address."""
+        with closing(self._fs.create(self._child(name), False)) as stream:
+            stream.write(content)
+        return f"{self.uri}/{name}"
+
     def create_once(self, name: str, text: str) -> bool:
         """Make a small file appear with all of ``text`` at once; false if ``name`` is taken."""
         draft = f"{name}.{uuid.uuid4().hex}.draft"
         if self.uri.startswith("file:"):
             root = Path(self.uri.removeprefix("file:"))
             return _link_once(root / draft, root / name, text)
-        with closing(self._fs.create(self._child(draft), False)) as stream:
-            stream.write(text.encode())
+        self.write_bytes(draft, text.encode())
         if self._fs.rename(self._child(draft), self._child(name)):
             return True
         self._fs.delete(self._child(draft), False)

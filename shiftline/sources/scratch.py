@@ -37,7 +37,8 @@ def shared_folder(spark: SparkSession) -> str:
     raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
 
 
-def _application_folder(spark: SparkSession) -> str:
+def application_folder(spark: SparkSession) -> str:
+    """This application's own part of the shared folder, which goes away when it ends."""
     parent = shared_folder(spark)
     key = (spark.sparkContext.applicationId, parent)
     with _application_folders_lock:
@@ -52,7 +53,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
     No DataFrame that reads such a path may be used after the block.
     """
-    with Folder(spark, _application_folder(spark)).make_for_block("scope") as folder:
+    with Folder(spark, application_folder(spark)).make_for_block("scope") as folder:
         outer = _scope_folder.set(folder)
         try:
             yield
@@ -62,7 +63,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """An unused path in the shared folder. It lasts as long as the scope, else the application."""
-    return f"{_scope_folder.get() or _application_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    return f"{_scope_folder.get() or application_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
 def write_parquet(rows: DataFrame, path: str, partition_by: str | None = None) -> None:
