@@ -16,11 +16,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shiftline.llm.forest import Forest
-from shiftline.llm.runtime import ship_package, spread
+from shiftline.llm.runtime import save_step, ship_package, spread
 from shiftline.llm.subspaces import Points, Subspaces
 from shiftline.llm.vectors import is_finite, matrix_of, unit_rows
 from shiftline.operators.graphs import connected_components
-from shiftline.sources.scratch import materialize
 
 THRESHOLD = 0.9
 BLOCK_DIMS = 8
@@ -51,12 +50,12 @@ def embedding_groups(
     ship_package(embeddings.sparkSession)
     usable = F.expr("id IS NOT NULL AND exists(vector, x -> x != 0)") & is_finite("vector")
     rows = embeddings.select(F.col(id_col).cast("bigint"), vector_col).toDF("id", "vector")
-    distinct = materialize(
+    distinct = save_step(
         rows.where(usable)
         .groupBy("vector")
         .agg(F.min("id").alias("leader"), F.count("*").alias("copies"))
     )
-    found = materialize(_join(distinct, threshold, block_dims, tile_values))
+    found = save_step(_join(distinct, threshold, block_dims, tile_values))
     counts = found.groupBy("leader").agg(F.sum("n_links").alias("n_links"))
     components = connected_components(found.selectExpr("leader AS a", "root AS b"))
     outcomes = distinct.join(counts, "leader", "left").join(
@@ -87,11 +86,11 @@ def _join(distinct: DataFrame, threshold: float, block_dims: int, tile_values: i
             pa.list_(pa.int16())
         )
 
-    points = materialize(distinct.withColumn("rotated", rotate("vector")))
+    points = save_step(distinct.withColumn("rotated", rotate("vector")))
     cuts = _quantile_cuts(points, space, math.ceil(math.log2(max(n_vectors / tile_rows, 1))))
     routes = points.selectExpr("*", "0 AS block", "0L AS cell", "true AS is_home")
     routes = points.mapInArrow(partial(_route, space, cuts), routes.schema)
-    cells = materialize(
+    cells = save_step(
         routes.groupBy("block", "cell")
         .agg(
             F.ceil(F.count_if("is_home") / tile_rows).alias("home_tiles"),

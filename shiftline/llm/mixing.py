@@ -16,10 +16,9 @@ from pyspark.sql import functions as F
 from shiftline.functions.numbers import or_zero
 from shiftline.functions.windows import in_order, rows_before
 from shiftline.llm import cube
-from shiftline.llm.runtime import attach, ship_package, unused_name
+from shiftline.llm.runtime import attach, save_step, ship_package, unused_name
 from shiftline.llm.words import word_count
 from shiftline.operators.stacking import union_all
-from shiftline.sources.scratch import materialize
 
 SHARD_DOCUMENTS = 50_000
 
@@ -65,12 +64,12 @@ def plan_mix(
     if shard_documents < 4 * cube.N_CONSTRAINTS:
         raise ValueError(f"shards need at least {4 * cube.N_CONSTRAINTS} documents")
     ship_package(sized.sparkSession)
-    units = materialize(
+    units = save_step(
         sized.groupBy("doc_id", "source").agg(
             or_zero(F.sum("size")).cast("bigint").alias("size"), F.count("*").alias("n_rows")
         )
     )
-    sources = materialize(_source_targets(units, weights, total_share, max_repeats))
+    sources = save_step(_source_targets(units, weights, total_share, max_repeats))
     rate = F.least(or_zero(F.try_divide("target", "source_size")), F.lit(max_repeats))
     flying = attach(units, ["source"], sources).withColumns(
         {
@@ -87,7 +86,7 @@ def plan_mix(
     while True:
         shard = F.pmod(F.xxhash64("lot", "n_units"), F.ceil(F.col("n_units") / shard_documents))
         flying = flying.withColumn("shard", shard)
-        flown = materialize(flying.groupBy("source", "shard").applyInArrow(fly_shard, flying.schema))
+        flown = save_step(flying.groupBy("source", "shard").applyInArrow(fly_shard, flying.schema))
         settled.append(flown.where("chance IN (0, 1)"))
         if most_units <= shard_documents:
             break

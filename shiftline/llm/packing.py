@@ -19,13 +19,13 @@ from shiftline.llm.runtime import (
     binaries_of,
     offsets_of,
     ranges,
+    save_step,
     ship_package,
     spread,
     text_chunks,
     unused_name,
 )
 from shiftline.llm.tokenizing import encoder_for_task
-from shiftline.sources.scratch import materialize
 
 SEQUENCE_TOKENS = 4096
 SHARD_PIECES = 100_000
@@ -67,7 +67,7 @@ def pack_pieces(
     ship_package(pieces.sparkSession)
     row = unused_name()
     # Once written, the row numbers are the same for every later attempt of a task.
-    numbered = materialize(pieces.withColumn(row, F.monotonically_increasing_id()))
+    numbered = save_step(pieces.withColumn(row, F.monotonically_increasing_id()))
     n_shards = max(1, -(-numbered.count() // shard_pieces))
     lengths = (
         numbered.select(row, F.col(length_col).cast("bigint"))

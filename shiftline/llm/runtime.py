@@ -13,13 +13,16 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shiftline.session import default_settings
 from shiftline.sources.folder import Folder
-from shiftline.sources.scratch import application_folder
+from shiftline.sources.scratch import application_folder, materialize
 
 # Work arrays are many times the size of the text; this much keeps them near the CPU's cache.
 CHUNK_BYTES = 1 << 20
 CHUNK_ROWS = 4096
 
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 _shipped_to: set[str] = set()
 _shipping = threading.Lock()
 
@@ -39,6 +42,15 @@ def ship_package(spark: SparkSession) -> None:
         _shipped_to.add(context.applicationId)
 
 
+def save_step(rows: DataFrame) -> DataFrame:
+    """Write ``rows`` to the shared folder, and free the shuffle files that led to them.
+
+    No later step can need those files: after a lost executor it reads the written table again.
+    """
+    with default_settings(rows.sparkSession, _FREE_SHUFFLES):
+        return materialize(rows)
+
+
 def chunk_ranges(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[slice]:
     """Cut ``texts`` into runs of about ``chunk_bytes``. A text is never divided."""
     sizes = pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64)

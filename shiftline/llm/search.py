@@ -10,10 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shiftline.llm.impact_index import ImpactIndex
-from shiftline.llm.runtime import ship_package, spread
+from shiftline.llm.runtime import save_step, ship_package, spread
 from shiftline.llm.vectors import is_finite, matrix_of
 from shiftline.operators.ranking import top_k
-from shiftline.sources.scratch import materialize
 
 SCALE = 1024
 SHARD_VALUES = 1 << 19
@@ -67,7 +66,7 @@ def top_k_search(
 
 def _usable(rows: DataFrame, id_col: str, vector_col: str) -> DataFrame:
     rows = rows.select(F.col(id_col).cast("bigint"), vector_col).toDF("id", "vector")
-    return materialize(rows.where(F.col("id").isNotNull() & is_finite("vector")).distinct())
+    return save_step(rows.where(F.col("id").isNotNull() & is_finite("vector")).distinct())
 
 
 def _deal(rows: DataFrame, own: str, n_own: int, other: str, n_other: int) -> DataFrame:

@@ -26,13 +26,13 @@ from shiftline.llm.runtime import (
     map_texts,
     offsets_of,
     ranges,
+    save_step,
     ship_package,
     spread,
     unused_name,
 )
 from shiftline.llm.words import Words, is_solid
 from shiftline.operators.graphs import connected_components
-from shiftline.sources.scratch import materialize
 
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
@@ -59,14 +59,14 @@ def simhash_groups(
     other. Repeated rows give repeated results. A row without an id links, but names no component.
     """
     hashed = fingerprint(docs.sparkSession, text_col, shingle_words)
-    prints = materialize(docs.select(id_col, hashed).toDF("id", "fingerprint"))
-    distinct = materialize(prints.groupBy("fingerprint").agg(F.min("id").alias("id")))
+    prints = save_step(docs.select(id_col, hashed).toDF("id", "fingerprint"))
+    distinct = save_step(prints.groupBy("fingerprint").agg(F.min("id").alias("id")))
     links = close_fingerprints(distinct, max_distance, tile_rows)
     linked = connected_components(links).toDF("fingerprint", "root").join(distinct, "fingerprint")
-    linked = materialize(linked)
-    leaders = materialize(linked.groupBy("root").agg(F.min("id").alias("leader")))
+    linked = save_step(linked)
+    leaders = save_step(linked.groupBy("root").agg(F.min("id").alias("leader")))
     named = distinct.join(linked.drop("id").join(leaders, "root"), "fingerprint", "left")
-    components = materialize(named.selectExpr("fingerprint", "coalesce(leader, id) AS component"))
+    components = save_step(named.selectExpr("fingerprint", "coalesce(leader, id) AS component"))
     return (
         prints.join(components, "fingerprint")
         .select("id", "fingerprint", "component")
@@ -107,8 +107,8 @@ def close_fingerprints(
 ) -> DataFrame:
     """Edges (a, b) that connect the same values of ``fingerprint`` as all close pairs would."""
     ship_package(distinct.sparkSession)
-    tiles = materialize(_tiles(distinct, tile_rows))
-    pairs = materialize(_tile_pairs(tiles.drop("members"), max_distance))
+    tiles = save_step(_tiles(distinct, tile_rows))
+    pairs = save_step(_tile_pairs(tiles.drop("members"), max_distance))
     left = tiles.selectExpr("bits AS left_bits", "tile AS left_tile", "members AS left")
     right = tiles.selectExpr("bits AS right_bits", "tile AS right_tile", "members AS right")
     loaded = pairs.join(left, ["left_bits", "left_tile"]).join(right, ["right_bits", "right_tile"])

@@ -22,9 +22,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shiftline.llm.recompression import window_anchors, window_names
-from shiftline.llm.runtime import attach, map_texts, ranges, ship_package, text_chunks, unused_name
+from shiftline.llm.runtime import (
+    attach,
+    map_texts,
+    ranges,
+    save_step,
+    ship_package,
+    text_chunks,
+    unused_name,
+)
 from shiftline.llm.words import Words
-from shiftline.sources.scratch import materialize
 
 WINDOW_WORDS = 50
 
@@ -64,7 +71,7 @@ def repeated_ranges(
     """(doc_id, start, end): ranges of words, possibly overlapping, that repeat earlier text."""
     ship_package(docs.sparkSession)
     texts = docs.select(F.col(id_col).cast("bigint"), text_col).toDF("doc_id", "text").dropna()
-    stretches = materialize(texts.mapInArrow(partial(_stretches, window), _PLACES))
+    stretches = save_step(texts.mapInArrow(partial(_stretches, window), _PLACES))
     suspects = _with_first_holder(_with_shared_anchor(stretches))
 
     unsettled = _with_shared_anchor(suspects.where("doc_id = first_id"))
@@ -72,7 +79,7 @@ def repeated_ranges(
         F.collect_set(F.struct("anchor", "start", "n_windows")).alias("stretches")
     )
     windows = texts.join(requests, "doc_id").mapInArrow(partial(_windows, window), _PLACES)
-    compared = _with_first_holder(materialize(windows))
+    compared = _with_first_holder(save_step(windows))
     return (
         suspects.unionByName(compared)
         .where("doc_id > first_id")
@@ -86,13 +93,13 @@ def _with_shared_anchor(places: DataFrame) -> DataFrame:
     spans_documents = (F.min("doc_id") < F.max("doc_id")).alias("shared")
     shared = places.groupBy("anchor").agg(spans_documents).where("shared").select("anchor")
     # Spark splits the hot keys of a join only if neither side arrives already grouped by them.
-    return materialize(places.join(materialize(shared), "anchor", "left_semi"))
+    return save_step(places.join(save_step(shared), "anchor", "left_semi"))
 
 
 def _with_first_holder(places: DataFrame) -> DataFrame:
     """Add ``first_id``: the least document that has the same words."""
-    firsts = materialize(places.groupBy("anchor", "name").agg(F.min("doc_id").alias("first_id")))
-    return materialize(places.join(firsts, ["anchor", "name"]))
+    firsts = save_step(places.groupBy("anchor", "name").agg(F.min("doc_id").alias("first_id")))
+    return save_step(places.join(firsts, ["anchor", "name"]))
 
 
 def _stretches(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
