@@ -9,26 +9,36 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from shiftline.catalog import STREAM_JOBS, TRIP_MODELS, named_queries
-from shiftline.plans.ingest.corrections import apply_corrections, retract_load
+from shiftline.plans.extents import EXTENTS
+from shiftline.plans.ingest.corrections import correct_shifts, retract_load
 from shiftline.plans.ingest.exports import split_exports
-from shiftline.plans.ingest.intake import reingest_file, stage_folder
-from shiftline.plans.ingest.ledger import read_ledger
+from shiftline.plans.ingest.intake import ingest_folder, reingest_file
+from shiftline.plans.ingest.ledger import Status, has_status, read_ledger
 from shiftline.plans.ingest.lenient import salvage_failed
-from shiftline.plans.ingest.loading import load_batches
+from shiftline.plans.ingest.loading import WORKERS
 from shiftline.plans.ingest.rules import GLOBAL_KEY, WEEKLY_KEY
 from shiftline.plans.ingest.storage import compact, import_trips
+from shiftline.plans.ingest.workers import STEP_LOG, ingest_with_workers
+from shiftline.plans.quality.deliveries import weekly_coverage, weekly_files
 from shiftline.plans.reports.display import for_display, render
 from shiftline.plans.reports.flows import current_report, report_from_exports
 from shiftline.plans.reports.weekly import PLACES
 from shiftline.plans.shifts.additive import update_additively
 from shiftline.plans.shifts.incremental import refresh_shifts, update_shifts
 from shiftline.plans.shifts.repair import backfill_week
-from shiftline.plans.tables import BATCH_LOG, FAILED_BATCHES, QUARANTINE, REJECTS, TRIPS
+from shiftline.plans.tables import (
+    BATCH_LOG,
+    FAILED_BATCHES,
+    MARKED_FILES,
+    QUARANTINE,
+    REJECTS,
+    TRIPS,
+)
 from shiftline.schemas import DATASETS
 from shiftline.session import build_session
 from shiftline.sources.datasets import read_as, stream_parquet
 from shiftline.sources.warehouse import Warehouse
-from shiftline.streaming.intake import QUIET_PERIOD, poll_intake, watch_intake
+from shiftline.streaming.intake import QUIET_PERIOD, watch_intake
 
 # The arguments of the commands below, by parameter name. Keyword-only parameters become options.
 ARGUMENTS = {
@@ -51,12 +61,16 @@ ARGUMENTS = {
         "type": float,
         "help": "how long a file must stay unchanged; 0 if senders rename finished files",
     },
+    "mark": {"action": "store_true", "help": "rename taken files to .staged.csv or .failed.csv"},
+    "workers": {"type": int, "help": "how many workers run side by side"},
     "change_feed": {"action": "store_true", "help": "also publish which shifts changed"},
     "places": {"type": int, "help": "shifts per week"},
     "keep": {"type": int, "help": "how many of the newest versions must stay readable"},
     "output": {"help": "write all rows to this new Parquet folder instead of showing the first"},
 }
 
+_BOOKKEEPING = (MARKED_FILES, STEP_LOG, EXTENTS)
+
 
 def _split(spark: SparkSession, exports: str, intake: str) -> None:
     """Split bulk exports into one file per ISO week; fails at the end if one was refused."""
@@ -68,8 +82,13 @@ def _ingest(
     warehouse: Warehouse, intake: str, *, by_header: bool = False, unique_ids: bool = False
 ) -> None:
     """Stage, clean and load the new files of the intake folder."""
-    stage_folder(warehouse, intake, by_header=by_header)
-    load_batches(warehouse, key=GLOBAL_KEY if unique_ids else WEEKLY_KEY)
+    key = GLOBAL_KEY if unique_ids else WEEKLY_KEY
+    ingest_folder(warehouse, intake, by_header=by_header, key=key)
+
+
+def _work(warehouse: Warehouse, intake: str, *, workers: int = WORKERS) -> None:
+    """Ingest the new files with several workers at once, and log each step of each file."""
+    ingest_with_workers(warehouse, intake, workers=workers)
 
 
 def _watch(
@@ -78,12 +97,11 @@ def _watch(
     *,
     every: str = "30 seconds",
     quiet_seconds: float = QUIET_PERIOD.total_seconds(),
+    mark: bool = False,
 ) -> None:
     """Keep ingesting files as they arrive, until interrupted."""
-    if quiet_seconds:
-        poll_intake(warehouse, intake, every, timedelta(seconds=quiet_seconds)).awaitTermination()
-    else:
-        watch_intake(warehouse, intake, every).awaitTermination()
+    quiet_period = timedelta(seconds=quiet_seconds)
+    watch_intake(warehouse, intake, every, quiet_period, mark).awaitTermination()
 
 
 def _reingest(warehouse: Warehouse, file: str) -> None:
@@ -96,6 +114,15 @@ def _ledger(warehouse: Warehouse, *, output: str | None = None) -> None:
     _emit(read_ledger(warehouse.snapshot()).orderBy("arrived_at", ascending=False), output)
 
 
+def _missing(warehouse: Warehouse, *, output: str | None = None) -> None:
+    """Show the weeks for which a sender's file never came or never loaded."""
+    ledger = read_ledger(warehouse.snapshot())
+    files = ledger.withColumnsRenamed({"batch_id": "file_id", "source": "path"})
+    loaded = files.where(has_status(Status.LOADED)).select("file_id")
+    weeks = weekly_coverage(weekly_files(files), loaded)
+    _emit(weeks.where("status != 'loaded'").orderBy("folder", "week_start"), output)
+
+
 def _salvage(warehouse: Warehouse) -> None:
     """Load the sound rows of failed batches and quarantine the rest."""
     salvage_failed(warehouse)
@@ -107,8 +134,8 @@ def _import(warehouse: Warehouse, parquet: str) -> None:
 
 
 def _correct(warehouse: Warehouse, parquet: str) -> None:
-    """Let staged rows replace the stored trips with the same id and week."""
-    apply_corrections(warehouse, read_as(warehouse.spark, parquet, "staged_trips"))
+    """Let staged rows replace the stored trips with the same id and week, and mend the shifts."""
+    correct_shifts(warehouse, read_as(warehouse.spark, parquet, "staged_trips"))
 
 
 def _retract(warehouse: Warehouse, created_at: datetime) -> None:
@@ -170,7 +197,7 @@ def _score(
 
 def _compact(warehouse: Warehouse) -> None:
     """Rewrite the small files that many loads leave behind."""
-    for table in (TRIPS, BATCH_LOG, REJECTS, FAILED_BATCHES, QUARANTINE):
+    for table in (TRIPS, BATCH_LOG, REJECTS, FAILED_BATCHES, QUARANTINE, *_BOOKKEEPING):
         compact(warehouse, table)
 
 
@@ -194,9 +221,11 @@ def _query(spark: SparkSession, name: str, data_dir: str, *, output: str | None
 COMMANDS: dict[str, Callable[..., None]] = {
     "split": _split,
     "ingest": _ingest,
+    "work": _work,
     "watch": _watch,
     "reingest": _reingest,
     "ledger": _ledger,
+    "missing": _missing,
     "salvage": _salvage,
     "import": _import,
     "correct": _correct,

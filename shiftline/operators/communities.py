@@ -9,14 +9,13 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shiftline.functions.numbers import or_zero
-from shiftline.functions.windows import rows_before
-from shiftline.operators.ranking import top_k
+from shiftline.functions.numbers import magnitude_band
+from shiftline.operators.ordered import running_sums
 from shiftline.session import concurrently
 from shiftline.sources.scratch import materialize
 
-# Bounds the rows that one task sorts per merger; the others ask again in the next pass.
-FOLLOWERS_PER_PASS = 1000
+# Followers of about equal closeness are dealt over this many tasks.
+_SLICES_PER_BAND = 64
 
 
 def modular_clusters(edges: DataFrame) -> DataFrame:
@@ -72,7 +71,7 @@ def _mergers(wishes: DataFrame, total_size: int) -> DataFrame:
     """(joiner, host) of mergers that are sure to raise the modularity when made together.
 
     Clusters that wish for each other form a pair. Others that wish for one of the two follow,
-    closest first, as long as that one link outweighs the size of all before them.
+    roughly closest first, as long as that one link outweighs the size of all before them.
     """
     returned = wishes.selectExpr("other AS cluster", "cluster AS other")
     pairs = wishes.join(returned, ["cluster", "other"], "left_semi").selectExpr(
@@ -82,12 +81,16 @@ def _mergers(wishes: DataFrame, total_size: int) -> DataFrame:
         "size + other_size AS pair_size",
     )
     is_mate = F.expr("cluster = mate")
-    queue = [is_mate.desc(), F.expr("weight / size").desc(), "cluster"]
-    size_ahead = F.sum(F.when(~is_mate, F.col("size"))).over(rows_before(["host"], queue))
-    by_chance = (F.col("pair_size") + or_zero(size_ahead)) / total_size * F.col("size")
+    queue = wishes.join(pairs, "other").withColumns(
+        {
+            "taken": F.when(is_mate, 0).otherwise(F.col("size")),
+            "slice": magnitude_band(F.expr("size / weight")) * _SLICES_PER_BAND
+            + F.pmod(F.xxhash64("cluster"), F.lit(_SLICES_PER_BAND)),
+        }
+    )
+    by_chance = F.expr("pair_size + taken_before") / total_size * F.col("size")
     return (
-        top_k(wishes.join(pairs, "other"), ["host"], queue, FOLLOWERS_PER_PASS)
-        .withColumn("admitted", is_mate | (F.col("weight") > by_chance))
-        .where("admitted")
+        running_sums(queue, ["host"], ["cluster"], ["taken"])
+        .where(is_mate | (F.col("weight") > by_chance))
         .selectExpr("cluster AS joiner", "host")
     )

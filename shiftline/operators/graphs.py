@@ -43,6 +43,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
             return members.union(roots)
 
 
+def chain_heads(links: DataFrame) -> DataFrame:
+    """(node, head) for ``links`` (node, previous) without cycles: where each node's chain begins.
+
+    A pass lets every node skip to where its pointer points, which doubles the steps covered.
+    """
+    pointers = materialize(links.toDF("node", "head"))
+    while True:
+        skipped = materialize(pointers.join(pointers.toDF("head", "beyond"), "head", "left"))
+        pointers = skipped.selectExpr("node", "coalesce(beyond, head) AS head")
+        if skipped.dropna(subset="beyond").isEmpty():
+            return pointers
+
+
 def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
     """(node, score): the long-run share of a random walk along ``edges`` (src, dst, weight).
 

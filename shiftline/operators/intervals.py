@@ -6,7 +6,7 @@ on the map side and spreads a heavy key over all tasks. What remains per key is
 calendar (24 rows a day for ranges of an hour or more), however many rows the key had.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime, timedelta
 from functools import cache
 
@@ -28,7 +28,7 @@ BOUNDS = ("lo", "hi")
 _AGGREGATES = {"sum": F.sum, "min": F.min, "max": F.max}
 _ANCHOR_GRIDS = (timedelta(minutes=15), timedelta(minutes=1), timedelta(seconds=1))
 _FIRST_MARGIN = timedelta(days=2)
-_MARGIN_GROWTH = 64
+_MARGIN_GROWTH = 8
 
 
 def totals(measures: Measures) -> list[Column]:
@@ -98,7 +98,7 @@ def interval_islands(
 
 
 def islands_reaching(
-    ranges: DataFrame,
+    ranges_within: Callable[[timedelta], DataFrame],
     keys: Sequence[str],
     start: datetime,
     end: datetime,
@@ -106,12 +106,12 @@ def islands_reaching(
 ) -> DataFrame:
     """The whole bounds of the islands that overlap ``[start, end)``.
 
-    Only ranges near that period are fused. The margin then widens for just those keys whose
-    chains run out of it.
+    ``ranges_within`` gives at least the ranges that come within a margin of that period. The
+    margin widens for just those keys whose chains run out of it.
     """
     lo, hi = map(F.col, BOUNDS)
     period = (timestamp(start), timestamp(end))
-    margin, complete = _FIRST_MARGIN, []
+    margin, complete, ranges = _FIRST_MARGIN, [], ranges_within(_FIRST_MARGIN)
     while True:
         first, last = period[0] - margin, period[1] + margin
         runs_out = F.bool_or((lo < first) | (hi > last)).over(Window.partitionBy(*keys))
@@ -124,5 +124,5 @@ def islands_reaching(
         unfinished = islands.where("_runs_out")
         if unfinished.isEmpty():
             return union_all(*complete)
-        ranges = ranges.join(unfinished, list(keys), "left_semi")
         margin *= _MARGIN_GROWTH
+        ranges = ranges_within(margin).join(unfinished, list(keys), "left_semi")

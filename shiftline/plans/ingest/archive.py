@@ -8,21 +8,26 @@ from shiftline.plans.ingest.storage import import_trips
 from shiftline.plans.tables import TRIPS
 from shiftline.session import concurrently
 from shiftline.sources.datasets import read_dataset, read_trips
-from shiftline.sources.replay import restore_files
+from shiftline.sources.file_replay import restore_files
+from shiftline.sources.line_writer import write_text_files
 from shiftline.sources.scratch import scratch_path
+from shiftline.sources.text_files import numbered_name
 from shiftline.sources.warehouse import Warehouse
 
 
 def restore_intake(spark: SparkSession, data_dir: str) -> str:
     """Lay the archived intake files out in a new folder and return it."""
-    lines = read_dataset(spark, data_dir, "intake_lines")
-    return restore_files(lines, scratch_path(spark, "intake"))
+    files = read_dataset(spark, data_dir, "intake_files").select("file_id").distinct()
+    lines, folder = read_dataset(spark, data_dir, "intake_lines"), scratch_path(spark, "intake")
+    restore_files(files, lines, folder)
+    return folder
 
 
 def restore_exports(spark: SparkSession, data_dir: str) -> str:
     """Lay the archived bulk exports out in a new folder and return it."""
-    lines = read_dataset(spark, data_dir, "export_lines").withColumnRenamed("export_id", "file_id")
-    return restore_files(lines, scratch_path(spark, "exports"))
+    lines, folder = read_dataset(spark, data_dir, "export_lines"), scratch_path(spark, "exports")
+    write_text_files(lines.withColumn("name", numbered_name("export_id")), folder)
+    return folder
 
 
 def warehouse_with_trips(spark: SparkSession, data_dir: str) -> Warehouse:

@@ -1,17 +1,20 @@
 """Decide the fate of whole batches, and move their bad rows to the rejects table."""
 
 import logging
+from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from shiftline.functions.columns import first_true
 from shiftline.operators.validation import split_valid_rejects
-from shiftline.plans.ingest.ledger import Status, has_status, waiting_rows
+from shiftline.plans.ingest.ledger import Status, commit_step, has_status, waiting_rows
 from shiftline.plans.ingest.rules import check_rows, is_reject
 from shiftline.plans.tables import BATCH_LOG, FAILED_BATCHES, REJECTS, STAGING
 from shiftline.schemas import TIME_FIELDS
-from shiftline.sources.warehouse import Warehouse
+from shiftline.session import concurrently
+from shiftline.sources.warehouse import Snapshot, Warehouse, until_committed
 
 log = logging.getLogger(__name__)
 
@@ -49,31 +52,43 @@ def batch_outcomes(checked: DataFrame, success: Status) -> DataFrame:
         {
             "status": status.otherwise(success),
             "n_rejected": F.expr("IF(bad_time IS NULL, n_rejected, 0)"),
+            "n_lines": F.lit(None).cast("bigint"),
             "error": error,
         }
     ).drop("bad_time", "bad_number")
 
 
-def clean_batches(warehouse: Warehouse) -> DataFrame:
-    """Clean all waiting batches in one commit, without loading them; return their log entries.
+def clean_batches(warehouse: Warehouse, staged: Sequence[str] | None = None) -> list[str]:
+    """Clean the waiting batches, or those in the folders ``staged``, in one commit.
 
-    Loading cleans as well, so this step is needed only to look at the rejects first.
+    Returns the staging folders that take their place. Loading cleans as well, so this step is
+    needed only to look at the rejects first, or to share the work.
     """
-    with warehouse.transaction() as changes:
-        waiting = waiting_rows(changes)
-        outcomes = batch_outcomes(check_rows(waiting, TIME_FIELDS), Status.CLEANED)
-        entries = changes.append(
-            BATCH_LOG, outcomes.withColumn("n_inserted", F.lit(0)), rebalance=False
-        )
-        failures = entries.where(has_status(Status.CLEAN_FAILED))
-        cleaned = waiting.join(failures, "batch_id", "left_anti")
-        kept, rejected = split_valid_rejects(cleaned, is_reject())
-        changes.append_all(
-            {REJECTS: rejected, FAILED_BATCHES: waiting.join(failures, "batch_id", "left_semi")}
-        )
-        changes.replace(STAGING, kept, rebalance=False)
-    report_failures(entries)
-    return entries
+    return until_committed(lambda: _clean(warehouse.snapshot(), staged))
+
+
+def _clean(snapshot: Snapshot, staged: Sequence[str] | None) -> list[str]:
+    warehouse = snapshot.warehouse
+    staged = [name for name in snapshot.folders_of(STAGING) if staged is None or name in staged]
+    waiting = waiting_rows(snapshot, staged)
+    outcomes = batch_outcomes(check_rows(waiting, TIME_FIELDS), Status.CLEANED)
+    logged = warehouse.write(BATCH_LOG, outcomes.withColumn("n_inserted", F.lit(0)), rebalance=False)
+    entries = warehouse.read_folders(BATCH_LOG, logged)
+    failures = entries.where(has_status(Status.CLEAN_FAILED))
+    cleaned = waiting.join(failures, "batch_id", "left_anti")
+    kept, rejected = split_valid_rejects(cleaned, is_reject())
+    set_aside = {REJECTS: rejected, FAILED_BATCHES: waiting.join(failures, "batch_id", "left_semi")}
+    restaged, written, _ = concurrently(
+        warehouse.spark,
+        [
+            partial(warehouse.write, STAGING, kept, rebalance=False),
+            partial(warehouse.write_all, set_aside),
+            partial(report_failures, entries),
+        ],
+    )
+    commit_step(snapshot, entries, {**written, BATCH_LOG: logged, STAGING: restaged}, staged)
+    warehouse.free(staged)
+    return restaged
 
 
 def failure_summary() -> list[Column]:

@@ -9,8 +9,10 @@ from shiftline.functions.columns import first_true
 from shiftline.functions.numbers import or_zero
 from shiftline.functions.times import timestamp
 from shiftline.operators.keyed import first_per_key
+from shiftline.plans.extents import extents_of, weeks_loaded
 from shiftline.plans.ingest.rules import STAGED_ROW, WEEKLY_KEY, check_once, split_sound
 from shiftline.plans.ingest.storage import as_trip_rows, possible_copies, take_stamp
+from shiftline.plans.shifts.incremental import update_shifts
 from shiftline.plans.shifts.repair import repair_shifts
 from shiftline.plans.tables import QUARANTINE, TRIPS
 from shiftline.schemas import RIDE_FIELDS
@@ -45,6 +47,13 @@ def apply_corrections(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
     return changes.read(TRIPS).withColumn("action", first_true(actions).otherwise("inserted"))
 
 
+def correct_shifts(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
+    """:func:`apply_corrections`, and leave the shifts equal to a rebuild from the merged trips."""
+    merged = apply_corrections(warehouse, staged)
+    update_shifts(warehouse)
+    return merged
+
+
 def _new_versions(updates: DataFrame, stored: DataFrame, created_at: Column) -> DataFrame:
     """The updates that are not stored or differ from what is, with their next ``revision``."""
     ride = F.struct(*RIDE_FIELDS)
@@ -61,7 +70,8 @@ def retract_load(warehouse: Warehouse, created_at: datetime) -> DataFrame:
     """
     of_load = F.col("created_at") == timestamp(created_at)
     with warehouse.transaction() as changes:
-        weeks = rows_per_week(changes.read(TRIPS).where(of_load), "trip_week")
+        possible = weeks_loaded(extents_of(changes, TRIPS), created_at, created_at)
+        weeks = rows_per_week(changes.read(TRIPS, possible).where(of_load), "trip_week")
         before = changes.read(TRIPS, weeks)
         changes.replace(TRIPS, before.where(~of_load), weeks, rebalance=False)
         return repair_shifts(changes, removed=before.where(of_load))

@@ -1,6 +1,11 @@
-"""Split bulk CSV exports into one file per ISO week, ready for the intake folder."""
+"""Split bulk CSV exports into one file per ISO week, ready for the intake folder.
+
+An export is read once and no line is shuffled: each task sorts its own block by week and writes
+one part per week. What becomes of the parts is decided from one row about each.
+"""
 
 import logging
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -10,17 +15,16 @@ from shiftline.functions.columns import computed_once
 from shiftline.functions.numbers import or_zero
 from shiftline.functions.parsing import parse_month_first
 from shiftline.functions.times import iso_week, iso_year, monday
-from shiftline.functions.windows import in_order, rows_before
+from shiftline.functions.windows import in_order
+from shiftline.sources.folder import WORK_FOLDER, Folder
+from shiftline.sources.line_writer import join_parts, write_parts
 from shiftline.sources.scratch import materialize
-from shiftline.sources.text_files import name_within, read_text_files, write_text_files
+from shiftline.sources.text_files import describe_files, list_files, name_within, scan_lines
 
 log = logging.getLogger(__name__)
 
-# A weekly file beyond this length, about 400 MB, goes on in pieces that other tasks write.
-LINES_PER_PIECE = 1_000_000
-
-_LINES_PER_SLICE = 250_000
-_SLICE = ("file_id", "week", "slice")
+# Where, within the output folder, the weekly files of earlier runs are kept out of sight.
+REPLACED = f"{WORK_FOLDER}-replaced"
 
 
 @dataclass(frozen=True)
@@ -41,50 +45,44 @@ def weekly_file_name(week: str) -> Column:
     return F.format_string("trips-%s-week-%s.csv", iso_year(week), iso_week(week))
 
 
-def split_exports(
-    spark: SparkSession, exports: str, output_folder: str, lines_per_piece: int = LINES_PER_PIECE
-) -> SplitResult:
+def split_exports(spark: SparkSession, exports: str, output_folder: str) -> SplitResult:
     """Split the export file, or folder of export files, ``exports`` by the week of each ride.
 
     The weeks of ``a.csv`` go to ``a.csv.weeks/`` in the output folder, each with the header and
-    with its lines unchanged and in order. They replace the files of an earlier run. An export
-    with a single bad start time yields nothing, and the others go on.
+    with its lines unchanged and in order. That folder replaces the one of an earlier run as a
+    whole. An export with a single bad start time yields nothing, and the others go on.
     """
-    found = read_text_files(spark, exports)
-    lines = found.lines.withColumn("week", computed_once(_start_week()))
-    lines = lines.withColumn("slice", F.floor(F.col("line_no") / _LINES_PER_SLICE))
-    name = F.concat(name_within(spark, exports), F.lit(".weeks/"), "file_name")
-    slices = materialize(
-        _count_slices(lines)
-        .join(found.files, "file_id")
-        .withColumn("file_name", weekly_file_name("week"))
-        .withColumn("name", name)
+    files, output = list_files(spark, exports), Folder(spark, output_folder)
+    lines = (
+        scan_lines(spark, files)
+        .withColumnRenamed("tally", "line_no")
+        .withColumn("week", computed_once(_start_week()))
+        .sortWithinPartitions("week", "line_no")
+        .withColumn("run", F.xxhash64("path", "block", "week"))
     )
-    accepted = slices.where("bad_line IS NULL")
-    weekly_files = accepted.where("rides_before = 0")
-
-    headers = (
-        found.lines.withColumnRenamed("line_no", "header_no")
-        .join(weekly_files, ["file_id", "header_no"])
-        .selectExpr("name", "1L AS line_no", "line")
+    folders = describe_files(spark, files).withColumn(
+        "folder", F.concat(name_within(spark, exports), F.lit(".weeks"))
     )
-    position = 1 + F.col("rides_before") + F.row_number().over(in_order(_SLICE, ["line_no"]))
-    rides = (
-        lines.join(accepted, list(_SLICE))
-        .where("line_no > header_no")
-        .select("name", position.alias("line_no"), "line")
-    )
-    write_text_files(headers.union(rides), output_folder, lines_per_piece)
+    with output.make_for_block(WORK_FOLDER) as work:
+        parts = materialize(
+            _judge_parts(write_parts(lines, work))
+            .join(folders, "path")
+            .withColumn("file_name", weekly_file_name("week"))
+            .withColumn("name", F.concat_ws("/", "folder", "file_name"))
+        )
+        accepted = parts.where("has_rides AND bad_line IS NULL")
+        join_parts(accepted.withColumnRenamed("block", "turn"), work, f"{work}/new")
+        faults = parts.groupBy("file_id").agg(F.max("bad_line").alias("bad_line"))
+        outcomes = folders.join(faults, "file_id", "left")
+        for export in outcomes.toLocalIterator(prefetchPartitions=True):
+            _publish(output, f"{work.rpartition('/')[2]}/new", export.folder)
+            if export.bad_line:
+                log.warning("bad start time in %s, line %d", export.path, export.bad_line)
 
-    refused = slices.where("week IS NULL AND last_no = bad_line")
-    example = F.min(F.concat("path", F.lit(", line "), "bad_line"))
-    n_refused, message = refused.agg(F.count("*"), example).first()
-    if n_refused:
-        log.warning("%d exports have a bad start time, such as %s", n_refused, message)
     export_id = "file_id AS export_id"
     return SplitResult(
-        written=weekly_files.selectExpr(export_id, "arrived_at", "week", "file_name", "name"),
-        refused=refused.selectExpr(export_id, "path", "bad_line"),
+        written=accepted.selectExpr(export_id, "arrived_at", "week", "file_name", "name").distinct(),
+        refused=outcomes.dropna(subset="bad_line").selectExpr(export_id, "path", "bad_line"),
     )
 
 
@@ -94,24 +92,31 @@ def _start_week() -> Column:
     return monday(parse_month_first(F.substring_index(first_three, ",", -1)))
 
 
-def _count_slices(lines: DataFrame) -> DataFrame:
-    """One row per slice of an export's week that holds rides; bad start times have no week.
-
-    ``rides_before`` counts the week's rides in earlier slices. ``header_no`` and ``bad_line`` are
-    those of the whole export.
-    """
-    export = Window.partitionBy("file_id")
-    earlier = rows_before(["file_id", "week"], ["slice"])
+def _judge_parts(parts: DataFrame) -> DataFrame:
+    """Add to each part its export's ``head`` and ``bad_line``, and the header bytes to ``skip``."""
+    export, block = Window.partitionBy("path"), Window.partitionBy("path", "block")
+    earlier_blocks = in_order(["path"], ["block"]).rangeBetween(Window.unboundedPreceding, -1)
+    has_header = (F.col("block") == 0) & (F.col("line_no") == F.col("block_no"))
+    last_line = or_zero(F.sum("n_lines").over(earlier_blocks)) + F.expr("last_no - block_no + 1")
     return (
-        lines.groupBy(*_SLICE)
-        .agg(
-            F.count("*").alias("n_lines"),
-            F.min("line_no").alias("first_no"),
-            F.max("line_no").alias("last_no"),
+        parts.repartition("path")
+        .withColumn("block_no", F.min("line_no").over(block))
+        .withColumns(
+            {
+                "has_rides": F.col("n_lines") > has_header.cast("int"),
+                "skip": F.when(has_header, F.octet_length("line") + 1).otherwise(0),
+                "head": F.max(F.when(has_header, F.col("line"))).over(export),
+                "last_line": last_line,
+            }
         )
-        .withColumn("header_no", F.min("first_no").over(export))
-        .withColumn("n_rides", F.expr("n_lines - int(first_no = header_no)"))
-        .where("n_rides > 0")
-        .withColumn("bad_line", F.max(F.expr("IF(week IS NULL, last_no, NULL)")).over(export))
-        .withColumn("rides_before", or_zero(F.sum("n_rides").over(earlier)))
+        .withColumn("bad_line", F.expr("IF(has_rides AND week IS NULL, last_line, NULL)"))
+        .withColumn("bad_line", F.max("bad_line").over(export))
     )
+
+
+def _publish(output: Folder, drafts: str, name: str) -> None:
+    """Put the folder ``name`` from ``drafts``, if there is one, in the place of an earlier run's."""
+    if output.exists(name):
+        output.move(name, f"{REPLACED}/{name}-{uuid.uuid4().hex}")
+    if output.exists(f"{drafts}/{name}"):
+        output.move(f"{drafts}/{name}", name)

@@ -1,35 +1,42 @@
 """Take CSV files from an intake folder into staging, and on into the trips table.
 
-Files are left where they are. The batch log marks each one as staged or failed, and a file that
-has an entry there is not taken again unless it changes.
+Every file gets an entry in the batch log, however it is named and even if it is empty. A file
+that has one is not opened again unless it changes, or comes back after it was marked.
 """
 
-import uuid
+import random
+from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import timedelta
+from functools import partial
+from itertools import batched
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shiftline.functions.columns import first_true
+from shiftline.functions.numbers import or_zero
+from shiftline.plans.ingest.arrivals import MARKED_ENDING, is_marked, new_files
 from shiftline.plans.ingest.cleaning import report_failures
 from shiftline.plans.ingest.layout import HEADER_LINE, is_ragged, parse_records, realign
-from shiftline.plans.ingest.ledger import Status, has_status
-from shiftline.plans.ingest.loading import load_batches
+from shiftline.plans.ingest.ledger import Status, commit_step, has_status, unseen
+from shiftline.plans.ingest.loading import commit_load, load_batches, prepare_rows
+from shiftline.plans.ingest.rules import WEEKLY_KEY
 from shiftline.plans.tables import BATCH_LOG, STAGING
 from shiftline.schemas import RAW_FIELDS
+from shiftline.session import concurrently
 from shiftline.sources.folder import Folder
 from shiftline.sources.scratch import scratch_scope
-from shiftline.sources.text_files import list_files, read_listed_files, read_text_files
-from shiftline.sources.warehouse import Snapshot, Warehouse
+from shiftline.sources.text_files import TextFile, describe_files, list_files, read_files
+from shiftline.sources.warehouse import Snapshot, Transaction, Warehouse, until_committed
 
-# The endings by which an operator, or an earlier installation, marks a file as dealt with.
-MARKED_ENDING = r"\.(staged|failed)\.csv\z"
+# A backlog is taken in commits of this many files, oldest first.
+FILES_PER_COMMIT = 20_000
 
-
-def unseen(files: DataFrame, snapshot: Snapshot) -> DataFrame:
-    """The rows of ``files`` whose file_id the batch log does not know."""
-    known = snapshot.read(BATCH_LOG).selectExpr("batch_id AS file_id")
-    return files.join(known, "file_id", "left_anti")
+# Makes prepared work visible, and returns the staging folders that it adds.
+Commit = Callable[[], list[str]]
+# Writes, on the basis of a snapshot, what is to become of some arrivals and their lines.
+Preparation = Callable[[Snapshot, DataFrame, DataFrame], Commit]
 
 
 def stage_files(warehouse: Warehouse, notices: DataFrame, lines: DataFrame) -> None:
@@ -38,28 +45,53 @@ def stage_files(warehouse: Warehouse, notices: DataFrame, lines: DataFrame) -> N
     ``notices`` (file_id, path, arrived_at) announces the files, perhaps repeatedly, and
     ``lines`` (file_id, line_no, line) is their content. One ragged line fails its file only.
     """
-    records = lines.where(F.col("line_no") != HEADER_LINE)
-    with warehouse.transaction() as changes:
-        arrivals = unseen(notices.select("file_id", "path", "arrived_at").distinct(), changes)
-        entries = changes.append(BATCH_LOG, _log_entries(arrivals, records), rebalance=False)
-        accepted = records.selectExpr("file_id AS batch_id", "line_no AS row_no", "line").join(
-            entries.where(has_status(Status.STAGED)), "batch_id"
-        )
-        changes.append(STAGING, parse_records(accepted), rebalance=False)
-    report_failures(entries)
+    until_committed(lambda: prepare_staging(warehouse.snapshot(), notices, lines)())
+
+
+def prepare_staging(snapshot: Snapshot, notices: DataFrame, lines: DataFrame) -> Commit:
+    """Write the log entries and the staged rows of new files."""
+    logged, entries = _write_entries(snapshot, notices, lines)
+    write = partial(snapshot.warehouse.write, STAGING, staged_rows(entries, lines), rebalance=False)
+    staged, _ = concurrently(lines.sparkSession, [write, partial(report_failures, entries)])
+
+    def commit() -> list[str]:
+        commit_step(snapshot, entries, {BATCH_LOG: logged, STAGING: staged})
+        return staged
+
+    return commit
+
+
+def prepare_ingest(
+    snapshot: Snapshot, notices: DataFrame, lines: DataFrame, key: Sequence[str] = WEEKLY_KEY
+) -> Commit:
+    """Stage and load new files in one go; only the rows of failed batches are kept as text."""
+    logged, entries = _write_entries(snapshot, notices, lines)
+    prepare = partial(prepare_rows, snapshot, staged_rows(entries, lines), key)
+    load, _ = concurrently(lines.sparkSession, [prepare, partial(report_failures, entries)])
+
+    def commit() -> list[str]:
+        if load:
+            commit_load(replace(load, batches=entries, folders={**load.folders, BATCH_LOG: logged}))
+        else:
+            commit_step(snapshot, entries, {BATCH_LOG: logged})
+        return []
+
+    return commit
 
 
-def _log_entries(arrivals: DataFrame, records: DataFrame) -> DataFrame:
+def judge_files(arrivals: DataFrame, lines: DataFrame) -> DataFrame:
     """Pass or fail each file by the shape of its lines; one without records has nothing to load."""
-    shapes = records.groupBy("file_id").agg(
-        F.count("*").alias("n_records"),
-        F.min(F.when(is_ragged(), F.col("line_no"))).alias("first_ragged"),
+    is_record = F.col("line_no") != HEADER_LINE
+    shapes = lines.groupBy("file_id").agg(
+        F.count("*").alias("n_lines"),
+        F.count_if(is_record).alias("n_records"),
+        F.min(F.when(is_record & is_ragged(), F.col("line_no"))).alias("first_ragged"),
     )
     status = first_true(
         {
             Status.IGNORED: F.col("path").rlike(MARKED_ENDING),
             Status.STAGE_FAILED: F.isnotnull("first_ragged"),
-            Status.LOADED: F.isnull("n_records"),
+            Status.LOADED: or_zero("n_records") == 0,
         }
     )
     fault = f"line %s has an unclosed quote or does not have {len(RAW_FIELDS)} fields"
@@ -68,12 +100,82 @@ def _log_entries(arrivals: DataFrame, records: DataFrame) -> DataFrame:
     return (
         arrivals.join(shapes, "file_id", "left")
         .withColumn("status", status.otherwise(Status.STAGED))
-        .withColumns({"n_rows": n_rows, "error": error})
+        .withColumns({"n_lines": or_zero("n_lines"), "n_rows": n_rows, "error": error})
         .withColumns({"n_rejected": F.lit(0), "n_inserted": F.lit(0)})
         .withColumnsRenamed({"file_id": "batch_id", "path": "source"})
     )
 
 
+def staged_rows(entries: DataFrame, lines: DataFrame) -> DataFrame:
+    """The records, as 23 text fields, of the files that :func:`judge_files` has passed."""
+    records = lines.where(F.col("line_no") != HEADER_LINE)
+    passed = entries.where(has_status(Status.STAGED)).select("batch_id", "source", "arrived_at")
+    rows = records.selectExpr("file_id AS batch_id", "line_no AS row_no", "line")
+    return parse_records(rows.join(passed, "batch_id"))
+
+
+def _write_entries(
+    snapshot: Snapshot, notices: DataFrame, lines: DataFrame
+) -> tuple[list[str], DataFrame]:
+    arrivals = unseen(notices.select("file_id", "path", "arrived_at").distinct(), snapshot)
+    folders = snapshot.warehouse.write(BATCH_LOG, judge_files(arrivals, lines), rebalance=False)
+    return folders, snapshot.warehouse.read_folders(BATCH_LOG, folders)
+
+
+def take_files(
+    warehouse: Warehouse,
+    files: Sequence[TextFile],
+    prepare: Preparation,
+    notices: DataFrame | None = None,
+    by_header: bool = False,
+) -> list[str]:
+    """Read just these ``files``, and commit what ``prepare`` makes of them.
+
+    If some change or vanish meanwhile, the work is done again without them.
+    """
+    spark = warehouse.spark
+
+    def unchanged(listed: Sequence[TextFile]) -> list[TextFile]:
+        store = Folder(spark, files[0].state.path)
+        return [file for file in listed if store.still_has(file.state)]
+
+    def attempt() -> list[str]:
+        taken = list(files)
+        while taken:
+            with scratch_scope(spark):
+                try:
+                    commit = _prepare_files(warehouse, taken, prepare, notices, by_header)
+                except Exception:
+                    if unchanged(taken) == taken:
+                        raise
+                else:
+                    if unchanged(taken) == taken:
+                        return commit()
+            taken = unchanged(taken)
+        return []
+
+    return until_committed(attempt)
+
+
+def _prepare_files(
+    warehouse: Warehouse,
+    files: Sequence[TextFile],
+    prepare: Preparation,
+    notices: DataFrame | None,
+    by_header: bool,
+) -> Commit:
+    arrivals = describe_files(warehouse.spark, files)
+    if notices is not None:
+        told = notices.selectExpr("file_id", "path AS told_path", "arrived_at AS told_at")
+        arrivals = arrivals.join(told, "file_id", "left").selectExpr(
+            "file_id",
+            "coalesce(told_path, path) AS path",
+            "coalesce(told_at, arrived_at) AS arrived_at",
+        )
+    lines = read_files(warehouse.spark, [file for file in files if not is_marked(file.state)]).lines
+    return prepare(warehouse.snapshot(), arrivals, realign(lines) if by_header else lines)
+
+
 def stage_folder(
     warehouse: Warehouse,
     folder: str,
@@ -87,52 +189,58 @@ def stage_folder(
     give their paths and times of arrival. With ``by_header``, files whose header is reordered,
     repeated or missing are realigned first.
     """
-    spark, snapshot = warehouse.spark, warehouse.snapshot()
-    with scratch_scope(spark):
-        if snapshot.folders_of(BATCH_LOG) or quiet_period:
-            new_files = unseen(list_files(spark, folder), snapshot)
-            found = read_listed_files(folder, _at_rest(new_files, quiet_period))
-        else:
-            found = read_text_files(spark, folder)
-        if found:
-            lines = realign(found.lines) if by_header else found.lines
-            stage_files(warehouse, found.files if notices is None else notices, lines)
+    for files in batched(new_files(warehouse, folder, notices, quiet_period), FILES_PER_COMMIT):
+        take_files(warehouse, files, prepare_staging, notices, by_header)
 
 
-def _at_rest(files: DataFrame, quiet_period: timedelta | None) -> DataFrame:
-    """The listed files of which no piece was written to during the last ``quiet_period``."""
-    if not quiet_period:
-        return files
-    changed = F.max("modified_at").over(Window.partitionBy("path"))
-    rested = files.withColumn("rested", changed <= F.current_timestamp() - quiet_period)
-    return rested.where("rested")
+def ingest_folder(
+    warehouse: Warehouse,
+    folder: str,
+    notices: DataFrame | None = None,
+    quiet_period: timedelta | None = None,
+    by_header: bool = False,
+    key: Sequence[str] = WEEKLY_KEY,
+) -> None:
+    """Load what waits in staging, then the files that :func:`stage_folder` would take.
 
+    A second run changes nothing.
+    """
+    load_batches(warehouse, key=key)
+    for files in batched(new_files(warehouse, folder, notices, quiet_period), FILES_PER_COMMIT):
+        take_files(warehouse, files, partial(prepare_ingest, key=key), notices, by_header)
 
-def stage_parquet(warehouse: Warehouse, path: str) -> None:
-    """Queue batches that another process has staged as Parquet, reading them where they lie."""
-    with warehouse.transaction() as changes:
-        location = Folder(warehouse.spark, path).uri
-        if location not in changes.folders_of(STAGING):
-            changes.attach(STAGING, [location])
 
+def reingest_file(warehouse: Warehouse, path: str) -> None:
+    """Process the file at ``path`` as a new attempt, even if it is unchanged or marked as done."""
+    listed = list_files(warehouse.spark, path)
+    if not listed:
+        raise FileNotFoundError(path)
+    files = [replace(file, file_id=random.SystemRandom().getrandbits(63)) for file in listed]
+    notices = describe_files(warehouse.spark, files).withColumns(
+        {"path": F.regexp_replace("path", MARKED_ENDING, ".csv"), "arrived_at": F.localtimestamp()}
+    )
+    take_files(warehouse, files, prepare_ingest, notices)
 
-def ingest_folder(warehouse: Warehouse, folder: str, notices: DataFrame | None = None) -> None:
-    """Stage, clean and load the new files below ``folder``; a second run changes nothing."""
-    stage_folder(warehouse, folder, notices)
-    load_batches(warehouse)
 
+def stage_parquet(warehouse: Warehouse, path: str, copy: bool = False) -> None:
+    """Queue batches that another process has staged as Parquet, where they lie or as a ``copy``.
 
-def reingest_file(warehouse: Warehouse, path: str) -> None:
-    """Process the file at ``path`` as a new attempt, even if it is unchanged or marked as done."""
-    attempt = F.xxhash64("file_id", F.lit(uuid.uuid4().hex))
-    with scratch_scope(warehouse.spark):
-        found = read_text_files(warehouse.spark, path)
-        notice = found.files.withColumns(
-            {
-                "file_id": attempt,
-                "path": F.regexp_replace("path", MARKED_ENDING, ".csv"),
-                "arrived_at": F.localtimestamp(),
-            }
-        )
-        stage_files(warehouse, notice, found.lines.withColumn("file_id", attempt))
-    load_batches(warehouse)
+    Raises if the warehouse already knows one of their ids, since a batch is handled only once.
+    """
+    location = Folder(warehouse.spark, path).uri
+
+    def queue(changes: Transaction) -> None:
+        if location not in changes.folders_of(STAGING):
+            rows = warehouse.read_folders(STAGING, [location])
+            _refuse_known_ids(changes, rows)
+            changes.attach(STAGING, warehouse.write(STAGING, rows, False) if copy else [location])
+
+    warehouse.change(queue)
+
+
+def _refuse_known_ids(snapshot: Snapshot, rows: DataFrame) -> None:
+    for table in (BATCH_LOG, STAGING):
+        if snapshot.folders_of(table):
+            known = snapshot.read(table).select("batch_id").distinct()
+            if clash := rows.select("batch_id").distinct().join(known, "batch_id").first():
+                raise ValueError(f"batch_id {clash.batch_id} is taken; give the batch a new one")

@@ -1,5 +1,7 @@
 """How far each file or batch got, and where its rows went."""
 
+from collections.abc import Mapping, Sequence
+from contextlib import suppress
 from enum import StrEnum
 
 from pyspark.sql import Column, DataFrame
@@ -7,7 +9,8 @@ from pyspark.sql import functions as F
 
 from shiftline.functions.numbers import sum_or_zero
 from shiftline.plans.tables import BATCH_LOG, FAILED_BATCHES, RAW_ROW, REJECTS, STAGING, TRIPS
-from shiftline.sources.warehouse import Snapshot
+from shiftline.sources.folder import Folder
+from shiftline.sources.warehouse import CommitConflict, Snapshot, Table, Transaction, Warehouse
 
 
 class Status(StrEnum):
@@ -28,10 +31,44 @@ def has_status(*statuses: Status) -> Column:
     return F.col("status").isin(*statuses)
 
 
-def waiting_rows(snapshot: Snapshot) -> DataFrame:
-    """The staged rows of the batches that have neither been loaded nor failed."""
+def unseen(files: DataFrame, snapshot: Snapshot) -> DataFrame:
+    """The rows of ``files`` whose file_id the batch log does not know."""
+    known = snapshot.read(BATCH_LOG).selectExpr("batch_id AS file_id")
+    return files.join(known, "file_id", "left_anti")
+
+
+def waiting_rows(snapshot: Snapshot, staged: Sequence[str] | None = None) -> DataFrame:
+    """The rows in staging, or in its folders ``staged``, of batches neither loaded nor failed."""
     settled = snapshot.read(BATCH_LOG).where(~has_status(Status.STAGED, Status.CLEANED))
-    return snapshot.read(STAGING).join(settled, "batch_id", "left_anti")
+    folders = snapshot.folders_of(STAGING) if staged is None else staged
+    return snapshot.warehouse.read_folders(STAGING, folders).join(settled, "batch_id", "left_anti")
+
+
+def refuse_rivals(base: Snapshot, latest: Snapshot, batches: DataFrame) -> None:
+    """Raise :class:`CommitConflict` if any of ``batches`` has got further since ``base``."""
+    if latest.folders_of(BATCH_LOG) != base.folders_of(BATCH_LOG):
+        entries = latest.read_since(BATCH_LOG, base).join(batches, "batch_id", "left_semi")
+        # Compaction writes old entries anew.
+        if not entries.join(base.read(BATCH_LOG), ["batch_id", "status"], "left_anti").isEmpty():
+            raise CommitConflict("another job has handled some of the same batches")
+
+
+def commit_step(
+    base: Snapshot,
+    batches: DataFrame,
+    written: Mapping[Table, Sequence[str]],
+    unstaged: Sequence[str] = (),
+) -> None:
+    """Add the folders ``written`` for ``batches``, whatever was done to other batches meanwhile."""
+    while True:
+        changes = Transaction(base.warehouse.snapshot())
+        refuse_rivals(base, changes.base, batches)
+        base = changes.base
+        changes.detach(STAGING, unstaged)
+        for table, folders in written.items():
+            changes.attach(table, folders)
+        with suppress(CommitConflict):
+            return changes.commit()
 
 
 def still_staged(snapshot: Snapshot) -> DataFrame:
@@ -39,6 +76,15 @@ def still_staged(snapshot: Snapshot) -> DataFrame:
     return waiting_rows(snapshot).selectExpr(*RAW_ROW).unionByName(snapshot.read(FAILED_BATCHES))
 
 
+def stored_for_staging(warehouse: Warehouse) -> DataFrame:
+    """Every row that takes space in staging, listed in a table or not, with its batch's status."""
+    root = Folder(warehouse.spark, warehouse.root)
+    stores = [f"{root.uri}/{t.name}" for t in (STAGING, FAILED_BATCHES) if root.exists(t.name)]
+    reader = warehouse.spark.read.schema(FAILED_BATCHES.schema).option("recursiveFileLookup", True)
+    statuses = read_ledger(warehouse.snapshot()).select("batch_id", "status")
+    return reader.parquet(*stores).join(statuses, "batch_id", "left")
+
+
 def with_insert_counts(batches: DataFrame, inserted: DataFrame) -> DataFrame:
     """Add to each batch ``n_inserted``, the number of its rows among the ``inserted`` trips."""
     counts = inserted.groupBy("batch_id").agg(F.count("*").alias("n_inserted"))
@@ -57,6 +103,7 @@ def read_ledger(snapshot: Snapshot) -> DataFrame:
             F.max("source").alias("source"),
             F.max("arrived_at").alias("arrived_at"),
             F.max_by("status", progress).alias("status"),
+            F.max("n_lines").alias("n_lines"),
             F.max("n_rows").alias("n_staged"),
             F.sum("n_rejected").alias("n_rejected"),
             F.sum("n_inserted").alias("n_inserted"),

@@ -40,8 +40,9 @@ def salvage_failed(warehouse: Warehouse) -> None:
             F.count("*").alias("n_rows"),
             F.count("reason").alias("n_rejected"),
         )
+        unknown = dict.fromkeys(["arrived_at", "n_lines", "error"], F.lit(None))
         entries = with_insert_counts(batches, _insert_sound(changes, checked)).withColumns(
-            {"status": F.lit(Status.SALVAGED), "arrived_at": F.lit(None), "error": F.lit(None)}
+            {"status": F.lit(Status.SALVAGED), **unknown}
         )
         changes.append(BATCH_LOG, entries, rebalance=False)
         changes.clear(FAILED_BATCHES)

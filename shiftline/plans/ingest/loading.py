@@ -10,6 +10,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime
 from functools import partial
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -20,13 +21,30 @@ from shiftline.operators.keyed import insert_ignore
 from shiftline.operators.ordered import with_position
 from shiftline.operators.stacking import union_all
 from shiftline.plans.ingest.cleaning import batch_outcomes, failure_summary, warn_of_failures
-from shiftline.plans.ingest.ledger import Status, has_status, waiting_rows, with_insert_counts
+from shiftline.plans.ingest.ledger import (
+    Status,
+    has_status,
+    refuse_rivals,
+    waiting_rows,
+    with_insert_counts,
+)
 from shiftline.plans.ingest.rules import WEEKLY_KEY, as_text, check_once, is_reject
-from shiftline.plans.ingest.storage import as_trip_rows, next_stamp, record_stamp
+from shiftline.plans.ingest.storage import as_trip_rows, next_stamp, reserve_stamps
+from shiftline.plans.shifts.incremental import hold_back_updates, is_passed
 from shiftline.plans.tables import BATCH_LOG, FAILED_BATCHES, REJECTS, STAGING, TRIPS
 from shiftline.session import concurrently
+from shiftline.sources.replay import cut_points
 from shiftline.sources.scratch import scratch_scope
-from shiftline.sources.warehouse import CommitConflict, Snapshot, Table, Transaction, Warehouse
+from shiftline.sources.warehouse import (
+    CommitConflict,
+    Snapshot,
+    Table,
+    Transaction,
+    Warehouse,
+    rows_per_week,
+    until_committed,
+    week_of,
+)
 
 log = logging.getLogger(__name__)
 
@@ -35,18 +53,19 @@ WORKERS = 4
 
 @dataclass(frozen=True)
 class PreparedLoad:
-    """What a load has written on the basis of one snapshot, not yet visible to anyone.
+    """What a load of ``batches`` has written on the basis of one snapshot, not yet visible.
 
     Each batch has its own ``created_at``: ``first_stamp`` plus one tick per batch before it.
     """
 
     base: Snapshot
     key: Sequence[str]
+    batches: DataFrame
     outcomes: DataFrame
     n_batches: int
     first_stamp: datetime
     folders: Mapping[Table, list[str]]
-    emptied_staging: list[str]
+    emptied_staging: Sequence[str] = ()
 
 
 def load_batches(
@@ -55,22 +74,43 @@ def load_batches(
     """Clean and load the waiting batches, or those whose batch_id meets the condition ``only``.
 
     Trips, rejects, failed batches and the log change in one commit, so a stopped run can simply
-    be started again.
+    be started again. A load of all batches also drops them from staging.
     """
-    with scratch_scope(warehouse.spark):
-        if load := prepare_load(warehouse.snapshot(), only, key):
-            commit_load(load)
+
+    def attempt() -> None:
+        with scratch_scope(warehouse.spark):
+            if load := prepare_load(warehouse.snapshot(), only, key):
+                commit_load(load)
+            elif only is None:
+                drop_settled(warehouse)
+
+    until_committed(attempt)
 
 
 def prepare_load(
-    snapshot: Snapshot, only: Column | None = None, key: Sequence[str] = WEEKLY_KEY
+    snapshot: Snapshot,
+    only: Column | None = None,
+    key: Sequence[str] = WEEKLY_KEY,
+    staged: Sequence[str] | None = None,
 ) -> PreparedLoad | None:
-    """Do the work of a load up to its commit; none if no batch waits."""
+    """Do the work of a load up to its commit; none if no batch waits.
+
+    With ``staged``, only those folders of the staging table are opened.
+    """
     if not snapshot.folders_of(STAGING):
         return None
-    waiting = waiting_rows(snapshot) if only is None else waiting_rows(snapshot).where(only)
-    checked, first_stamp = concurrently(
-        snapshot.warehouse.spark, [partial(check_once, waiting), partial(next_stamp, snapshot)]
+    waiting = waiting_rows(snapshot, staged)
+    load = prepare_rows(snapshot, waiting if only is None else waiting.where(only), key)
+    if load and only is None and staged is None:
+        return replace(load, emptied_staging=snapshot.folders_of(STAGING))
+    return load
+
+
+def prepare_rows(snapshot: Snapshot, waiting: DataFrame, key: Sequence[str]) -> PreparedLoad | None:
+    """Like :func:`prepare_load`, for whole batches of ``waiting`` rows from anywhere."""
+    warehouse = snapshot.warehouse
+    checked, earliest = concurrently(
+        warehouse.spark, [partial(check_once, waiting), partial(next_stamp, snapshot)]
     )
     outcomes = batch_outcomes(checked, Status.LOADED)
     outcomes = with_position(outcomes, ["arrived_at", "batch_id"], "turn")
@@ -78,6 +118,7 @@ def prepare_load(
     if not summary.n_batches:
         return None
 
+    first_stamp = reserve_stamps(warehouse, summary.n_batches, earliest)
     rides = checked.where("NOT rejected")
     stored = snapshot.read(TRIPS, summary.weeks if "trip_week" in key else None)
     known = prefilter(stored, rides, key, summary.n_rows)
@@ -89,9 +130,8 @@ def prepare_load(
     if summary.n_failed:
         warn_of_failures(summary)
         rows[FAILED_BATCHES] = _left_by_failures(waiting, outcomes)
-    folders = snapshot.warehouse.write_all(rows)
-    emptied = snapshot.folders_of(STAGING) if only is None else []
-    return PreparedLoad(snapshot, key, outcomes, summary.n_batches, first_stamp, folders, emptied)
+    folders = warehouse.write_all(rows)
+    return PreparedLoad(snapshot, key, outcomes, outcomes, summary.n_batches, first_stamp, folders)
 
 
 def _rejects(checked: DataFrame, outcomes: DataFrame) -> DataFrame:
@@ -121,74 +161,99 @@ def _summarize(outcomes: DataFrame) -> Row:
 
 def commit_load(load: PreparedLoad) -> None:
     """Make a prepared load visible, first allowing for whatever was committed in the meantime."""
-    warehouse = load.base.warehouse
+    warehouse, began_with = load.base.warehouse, load.base.folders_of(TRIPS)
+    counted, logged = None, []
     while True:
         load = _catch_up(load, warehouse.snapshot())
+        if counted != load.folders[TRIPS]:
+            counted = load.folders[TRIPS]
+            entries = with_insert_counts(load.outcomes, warehouse.read_folders(TRIPS, counted))
+            logged = warehouse.write(BATCH_LOG, entries, rebalance=False)
         changes = Transaction(load.base)
-        for table, folders in load.folders.items():
+        if changes.folders_of(TRIPS) != began_with:
+            hold_back_updates(changes)
+        for table, folders in [*load.folders.items(), (BATCH_LOG, logged)]:
             changes.attach(table, folders)
         changes.detach(STAGING, load.emptied_staging)
-        entries = with_insert_counts(load.outcomes, _new_trips(load))
-        changes.append(BATCH_LOG, entries, rebalance=False)
-        record_stamp(changes, load.first_stamp + TICK * (load.n_batches - 1))
         try:
             changes.commit()
         except CommitConflict as conflict:
             log.info("trying the commit again, since %s", conflict)
         else:
+            warehouse.free(load.emptied_staging)
             log.info("settled %d batches, created from %s on", load.n_batches, load.first_stamp)
             return
 
 
-def _new_trips(load: PreparedLoad) -> DataFrame:
-    return load.base.warehouse.read_folders(TRIPS, load.folders[TRIPS])
-
-
 def _catch_up(load: PreparedLoad, latest: Snapshot) -> PreparedLoad:
-    """Drop the trips that others have inserted since ``load`` began, and stamp the rest anew."""
-    if latest.version == load.base.version:
-        return load
-    handled = latest.read_since(BATCH_LOG, load.base).where(~has_status(Status.STAGED))
-    if not handled.join(load.outcomes, "batch_id", "left_semi").isEmpty():
-        raise CommitConflict("another job has handled some of the same batches")
-    if latest.folders_of(TRIPS) == load.base.folders_of(TRIPS):
-        return replace(load, base=latest)
-    stamp = next_stamp(latest)
-    still_new = (
-        _new_trips(load)
-        .join(latest.read_since(TRIPS, load.base), list(load.key), "left_anti")
-        .withColumn("created_at", F.col("created_at") + (stamp - load.first_stamp))
-    )
-    folders = {**load.folders, TRIPS: latest.warehouse.write(TRIPS, still_new, rebalance=False)}
-    return replace(load, base=latest, first_stamp=stamp, folders=folders)
+    """Drop the trips that others have inserted since ``load`` began, rewriting just their weeks.
+
+    Only if a shift update has meanwhile moved past the load's stamps are all weeks stamped anew.
+    """
+    refuse_rivals(load.base, latest, load.batches)
+    warehouse, key, written = latest.warehouse, list(load.key), load.folders[TRIPS]
+    stamp, weeks = load.first_stamp, set()
+    if is_passed(latest, stamp):
+        stamp = reserve_stamps(warehouse, load.n_batches, next_stamp(latest))
+        weeks = set(map(week_of, written))
+    elif latest.folders_of(TRIPS) != load.base.folders_of(TRIPS):
+        rivals = latest.read_since(TRIPS, load.base)
+        clashes = warehouse.read_folders(TRIPS, written).join(rivals, key, "left_semi")
+        weeks = rows_per_week(clashes, "trip_week")
+    if weeks:
+        still_new = (
+            warehouse.read_folders(TRIPS, [folder for folder in written if week_of(folder) in weeks])
+            .join(latest.read_since(TRIPS, load.base), key, "left_anti")
+            .withColumn("created_at", F.col("created_at") + (stamp - load.first_stamp))
+        )
+        written = [folder for folder in written if week_of(folder) not in weeks]
+        written += warehouse.write(TRIPS, still_new, rebalance=False)
+    return replace(load, base=latest, first_stamp=stamp, folders={**load.folders, TRIPS: written})
 
 
 def load_concurrently(warehouse: Warehouse, workers: int = WORKERS) -> None:
     """Share the waiting batches among workers that load them at the same time.
 
-    If a worker fails, the others finish and its batches keep waiting. Separate applications can
-    do the same by calling :func:`load_batches` with :func:`share_of`.
+    If a worker fails, the others finish and its batches keep waiting.
     """
     # Conflicting commits would be retried; taking turns only saves that effort.
     commit_turn = threading.Lock()
 
-    def work(worker: int) -> None:
+    def work(staged: Sequence[str], only: Column | None) -> None:
         with scratch_scope(warehouse.spark):
-            if load := prepare_load(warehouse.snapshot(), share_of(worker, workers)):
+            if load := prepare_load(warehouse.snapshot(), only, staged=staged):
                 with commit_turn:
                     commit_load(load)
 
-    concurrently(warehouse.spark, [partial(work, worker) for worker in range(workers)])
+    shares = _shares(warehouse.snapshot(), workers)
+    concurrently(warehouse.spark, [partial(work, *share) for share in shares])
     drop_settled(warehouse)
 
 
-def share_of(worker: int, workers: int) -> Column:
-    """The condition that a batch falls to ``worker``, counted from 0; each falls to exactly one."""
-    return F.pmod(F.xxhash64("batch_id"), F.lit(workers)) == worker
+def _shares(snapshot: Snapshot, workers: int) -> list[tuple[list[str], Column | None]]:
+    """Staging folders for each worker or, if there are too few, a range of batch ids.
+
+    A range reaches the Parquet reader, which then skips the files and row groups of the others.
+    """
+    staged = snapshot.folders_of(STAGING)
+    if len(staged) >= workers:
+        return [(staged[worker::workers], None) for worker in range(workers)]
+    cuts = cut_points(snapshot.read(STAGING), "batch_id", workers) if staged else []
+    bounds = sorted({-(1 << 63) - 1, *cuts, (1 << 63) - 1})
+    return [(staged, F.col("batch_id").between(low + 1, high)) for low, high in pairwise(bounds)]
+
+
+def drop_settled(warehouse: Warehouse, staged: Sequence[str] | None = None) -> None:
+    """Drop the staging folders, or the given ones, and free their space, once no batch waits there.
+
+    The rows of failed batches have a table of their own, and stay.
+    """
 
+    def drop(changes: Transaction) -> Sequence[str]:
+        folders = [name for name in changes.folders_of(STAGING) if staged is None or name in staged]
+        if not folders or not waiting_rows(changes, folders).isEmpty():
+            return []
+        changes.detach(STAGING, folders)
+        return folders
 
-def drop_settled(warehouse: Warehouse) -> None:
-    """Empty the staging table once partial loads have settled all of its batches."""
-    with warehouse.transaction() as changes:
-        if waiting_rows(changes).isEmpty():
-            changes.clear(STAGING)
+    warehouse.free(warehouse.change(drop))

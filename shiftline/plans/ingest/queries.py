@@ -20,15 +20,18 @@ from shiftline.plans.ingest.ledger import (
     has_status,
     read_ledger,
     repeated_attempts,
+    stored_for_staging,
 )
 from shiftline.plans.ingest.lenient import load_leniently, salvage_failed
 from shiftline.plans.ingest.loading import load_batches, load_concurrently, prepare_load
 from shiftline.plans.ingest.rules import GLOBAL_KEY, STAGED_ROW, WEEKLY_KEY
 from shiftline.plans.ingest.storage import compact, describe_weeks, import_trips
+from shiftline.plans.ingest.workers import STEP_LOG, ingest_with_workers
 from shiftline.plans.tables import RAW_ROW, REJECTS, STAGING, TRIPS
 from shiftline.schemas import REQUIRED_FIELDS, RIDE_FIELDS
 from shiftline.session import concurrently
 from shiftline.sources.datasets import dataset_path, read_dataset, read_staged, read_trips
+from shiftline.sources.file_replay import with_archived_numbers
 from shiftline.sources.replay import DELIVERIES, cut_points, part_number
 from shiftline.sources.scratch import scratch_path, scratch_scope
 from shiftline.sources.text_files import name_within, read_text_files
@@ -71,7 +74,8 @@ def stage_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
     notices = read_dataset(spark, data_dir, "intake_files")
     stage_folder(warehouse, restore_intake(spark, data_dir), notices)
     origin = ("batch_id AS file_id", "row_no AS line_no")
-    return warehouse.read(STAGING).selectExpr(*origin, *RIDE_FIELDS, "source")
+    staged = warehouse.read(STAGING).selectExpr(*origin, *RIDE_FIELDS, "source")
+    return with_archived_numbers(staged, read_dataset(spark, data_dir, "intake_lines"))
 
 
 def ingest_intake_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,6 +86,14 @@ def ingest_intake_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(TRIPS).selectExpr(*RIDE_FIELDS, "trip_week", "hi", "batch_id AS file_id")
 
 
+def ingest_with_worker_pool(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Let four workers stage, clean, load and drop the intake files, and return their step log."""
+    warehouse = Warehouse.scratch(spark)
+    folder = while_importing(warehouse, data_dir, lambda: restore_intake(spark, data_dir))
+    ingest_with_workers(warehouse, folder, read_dataset(spark, data_dir, "intake_files"))
+    return warehouse.read(STEP_LOG).drop("error")
+
+
 def intake_file_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the intake files and return the status and row counts of each."""
     return _intake_ledger(spark, data_dir).selectExpr(*_FILE_OUTCOME)
@@ -112,6 +124,14 @@ def load_staged_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return inserted_trips(warehouse).selectExpr(*RIDE_FIELDS, "trip_week", "hi", "batch_id")
 
 
+def drop_loaded_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Copy the batches into staging, load and drop them, and return what still takes space."""
+    warehouse, path = Warehouse.scratch(spark), dataset_path(data_dir, "staged_trips")
+    while_importing(warehouse, data_dir, lambda: stage_parquet(warehouse, path, copy=True))
+    load_batches(warehouse)
+    return stored_for_staging(warehouse)
+
+
 def load_trips_global_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the staged batches and return the trips whose id was new to the whole table."""
     warehouse = _with_trips_and_batches(spark, data_dir)

@@ -2,7 +2,7 @@
 
 from string import ascii_lowercase, ascii_uppercase
 
-from shiftline.plans.shifts.sql import week
+from shiftline.plans.shifts.sql import placed, shifts, week
 from shiftline.schemas import REQUIRED_FIELDS, RIDE_FIELDS, TIMESTAMP, TYPED_FIELDS
 
 RIDE = ", ".join(RIDE_FIELDS)
@@ -140,6 +140,15 @@ SELECT {RIDE}, {week("trip_start")}, trip_end + INTERVAL 1 HOUR, NULL FROM trips
 
 FILE_LEDGER = _ledger("intake_lines")
 
+STEPS_OF_FILES = f"""
+SELECT file_id, step, status != step || '_failed' AS ok,
+    if(ok, [n_staged, n_rejected, n_staged - n_rejected][least(step_no, 3)], 0) AS n_rows
+FROM ({FILE_LEDGER})
+JOIN (VALUES ('stage_failed', 1), ('clean_failed', 2), ('load_failed', 3), ('loaded', 4))
+    AS reach(status, n_steps) USING (status)
+JOIN (VALUES ('stage', 1), ('clean', 2), ('load', 3), ('drop', 4)) AS steps(step, step_no)
+    ON step_no <= n_steps"""
+
 REALIGNED_FILE_LEDGER = f"""
 WITH heads AS (
     SELECT file_id, ltrim(line, chr(65279)) AS head, {HEADER_NAMES} AS names,
@@ -169,6 +178,11 @@ REJECTED_ROWS = f"""
 WITH {STAGED_LOAD}
 SELECT batch_id, row_no, {RIDE}, source FROM judged WHERE rejected AND status != 'clean_failed'"""
 
+ROWS_OF_FAILED_BATCHES = f"""
+WITH {STAGED_LOAD}
+SELECT batch_id, row_no, {RIDE}, source, status FROM judged
+WHERE status = 'clean_failed' OR status = 'load_failed' AND NOT rejected"""
+
 TRIPS_NEW_TO_THEIR_WEEK = f"WITH {STAGED_LOAD} SELECT * EXCLUDE row_no FROM inserted"
 
 TRIPS_NEW_TO_THE_TABLE = f"""
@@ -231,6 +245,14 @@ SELECT {RIDE}, action FROM changed
 UNION ALL
 SELECT {RIDE}, 'kept' FROM kept ANTI JOIN changed USING (trip_id, trip_week)"""
 
+CORRECTED_SHIFTS = f"""
+WITH merged AS MATERIALIZED (SELECT *, NULL AS created_at FROM ({CORRECTED_TRIPS})),
+changes AS (
+    SELECT taxi_id, lo, count(*) FILTER (action = 'updated') AS n_updated,
+        count(*) FILTER (action = 'inserted') AS n_inserted
+    FROM {placed("merged")} GROUP BY ALL)
+SELECT * EXCLUDE updated_at FROM {shifts("merged")} JOIN changes USING (taxi_id, lo)"""
+
 WEEKLY_PARTITIONS = f"""
 SELECT {week("trip_start")} AS trip_week, isoyear(trip_start)::INT AS iso_year,
     week(trip_start)::INT AS iso_week, count(*) AS n_trips, count(DISTINCT taxi_id) AS n_taxis,

@@ -10,7 +10,7 @@ from shiftline.functions.times import TICK, iso_week, iso_year, week_start
 from shiftline.operators.bloom import prefilter
 from shiftline.operators.incremental import high_water_mark
 from shiftline.plans.ingest.rules import WEEKLY_KEY
-from shiftline.plans.shifts.incremental import loaded_through, take_backdated
+from shiftline.plans.shifts.incremental import high_water_marks, take_backdated
 from shiftline.plans.shifts.model import padded_end
 from shiftline.plans.tables import TRIPS
 from shiftline.sources.warehouse import (
@@ -26,30 +26,35 @@ _LAST_STAMP = "trips.last_created_at"
 
 
 def next_stamp(snapshot: Snapshot) -> datetime:
-    """The ``created_at`` for the next load: the time in UTC, but later than any before it.
-
-    Stamps thus rise in the order of commits, and a high-water mark cannot pass a load by.
-    """
-    if recorded := snapshot.mark(_LAST_STAMP):
-        last = datetime.fromisoformat(recorded)
-    else:
-        last = high_water_mark(snapshot.read(TRIPS), "created_at")
-    taken = [moment + TICK for moment in (last, loaded_through(snapshot)) if moment]
+    """The ``created_at`` for the next load: the time in UTC, but later than any before it."""
+    last = _last_stamp(snapshot) or high_water_mark(snapshot.read(TRIPS), "created_at")
+    taken = [moment + TICK for moment in (last, *high_water_marks(snapshot)) if moment]
     return max([datetime.now(UTC).replace(tzinfo=None), *taken])
 
 
-def record_stamp(changes: Transaction, stamp: datetime) -> None:
-    """Note that stamps up to ``stamp`` are taken."""
-    changes.set_mark(_LAST_STAMP, stamp.isoformat())
+def _last_stamp(snapshot: Snapshot) -> datetime | None:
+    recorded = snapshot.mark(_LAST_STAMP)
+    return datetime.fromisoformat(recorded) if recorded else None
 
 
 def take_stamp(changes: Transaction) -> datetime:
     """Reserve and return the ``created_at`` of a load that ``changes`` commits."""
     stamp = next_stamp(changes)
-    record_stamp(changes, stamp)
+    changes.set_mark(_LAST_STAMP, stamp.isoformat())
     return stamp
 
 
+def reserve_stamps(warehouse: Warehouse, count: int, earliest: datetime) -> datetime:
+    """The first of ``count`` stamps in a row, from ``earliest`` on, that no other load gets."""
+
+    def reserve(changes: Transaction) -> datetime:
+        first = max(earliest, (_last_stamp(changes) or datetime.min) + TICK)
+        changes.set_mark(_LAST_STAMP, (first + TICK * (count - 1)).isoformat())
+        return first
+
+    return warehouse.change(reserve)
+
+
 def as_trip_rows(rides: DataFrame, created_at: Column) -> DataFrame:
     """Complete typed rides that have a batch_id and row_no to first versions of stored trips."""
     return rides.withColumns(
@@ -86,7 +91,8 @@ def import_trips(warehouse: Warehouse, trips: DataFrame) -> None:
 
 def compact(warehouse: Warehouse, table: Table = TRIPS) -> None:
     """Rewrite as evenly sized files the weeks, or the unpartitioned table, of several writes."""
-    with warehouse.transaction() as changes:
+
+    def rewrite(changes: Transaction) -> None:
         folders = changes.folders_of(table)
         if table.week_column:
             weeks = {week for week, n in Counter(map(week_of, folders)).items() if n > 1}
@@ -95,6 +101,8 @@ def compact(warehouse: Warehouse, table: Table = TRIPS) -> None:
         elif len(folders) > 1:
             changes.replace(table, changes.read(table))
 
+    warehouse.change(rewrite)
+
 
 def describe_weeks(stored: DataFrame) -> DataFrame:
     """One row per weekly partition of the trips table, with its size and extent."""

@@ -27,33 +27,36 @@ class Features:
     """A model's inputs.
 
     A number that is null or not finite counts as 0. Categories are hashed, so null and unseen
-    values need no special care and no vocabulary grows with the data. Rows that agree in their
-    categories and in ``cells``, which are coarse versions of the numbers, train as one example.
+    values need no special care and no vocabulary grows with the data. If ``cells``, coarse versions
+    of the numbers, are given, rows that agree in them and in their categories train as one example.
     """
 
     numbers: Sequence[Column]
     categories: Sequence[Column]
-    cells: Sequence[Column]
+    cells: Sequence[Column] = ()
 
     def assemble(self, rows: DataFrame) -> DataFrame:
         """Add the vector column ``features``."""
         return self._vectorize(rows.withColumns(self._numbers | self._kinds))
 
     def examples(self, rows: DataFrame, label: Column, *apart_by: Column) -> DataFrame:
-        """(features, label, weight): the means and the size of each cell of ``rows``.
+        """(features, label, weight) of each row, or the means and the size of each cell.
 
-        This is the only pass over the rows, however many iterations the fit takes. Two blank
-        examples of negligible weight keep it defined when there is no history yet.
+        Cells make this the only pass over the rows, however many iterations a fit takes. Two blank
+        examples of negligible weight keep a fit defined when there is no history yet.
         """
-        means = {name: F.avg(value) for name, value in (self._numbers | {"label": label}).items()}
-        cells = rows.groupBy(*named(self._kinds), *self.cells, *apart_by).agg(
-            *named(means), F.count("*").cast("double").alias("weight")
-        )
+        values = self._numbers | {"label": label}
+        if self.cells:
+            means = {name: F.avg(value) for name, value in values.items()}
+            groups = rows.groupBy(*named(self._kinds), *self.cells, *apart_by)
+            known = groups.agg(*named(means), F.count("*").cast("double").alias("weight"))
+            known = materialize(known.select(*self._kinds, *values, "weight"))
+        else:
+            known = rows.select(*named(self._kinds | values), F.lit(1.0).alias("weight"))
         blanks = rows.sparkSession.range(2, numPartitions=1).select(
             F.col("id").cast("double").alias("label"), F.lit(_BLANK_WEIGHT).alias("weight")
         )
-        examples = self._vectorize(union_all(cells.select(*self._kinds, *means, "weight"), blanks))
-        return materialize(examples.select("features", "label", "weight"))
+        return self._vectorize(union_all(known, blanks)).select("features", "label", "weight")
 
     @cached_property
     def _numbers(self) -> dict[str, Column]:

@@ -53,7 +53,6 @@ def trip_total_model() -> AmountModel:
             *off_the_scale,
         ],
         categories=[_payment(), F.col("pickup_community_area")],
-        cells=[F.floor(log_miles * 3), F.floor(log_minutes * 3), *off_the_scale],
     )
     return AmountModel(metered_trips, features, "trip_total", "predicted_total")
 
@@ -71,7 +70,6 @@ def trip_seconds_model() -> AmountModel:
     features = Features(
         numbers=[log_distance, log_distance**2, miles == 0],
         categories=[F.hour("trip_start") + is_weekend.cast("int") * 24],
-        cells=[F.floor(log_distance * 8), miles == 0],
     )
     return AmountModel(located_trips, features, "trip_seconds", "predicted_seconds", least=1.0)
 

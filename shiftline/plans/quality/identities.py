@@ -6,29 +6,23 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shiftline.functions.columns import named
-from shiftline.functions.times import TICK, seconds_between, time_cell
+from shiftline.functions.times import TICK, time_cell
 from shiftline.operators.graphs import connected_components
 from shiftline.operators.keyed import possibly_repeated
 from shiftline.operators.stacking import union_all
 from shiftline.plans.fleet.sequences import company_name
-from shiftline.plans.quality.vehicles import ROUTE_COLUMNS, chain_trips
-from shiftline.schemas import DROPOFF, PICKUP, TIMESTAMP
-from shiftline.session import shipped
+from shiftline.plans.quality.vehicles import chain_trips
+from shiftline.schemas import DROPOFF, PICKUP
 from shiftline.sources.scratch import materialize
 
-# An id is shared if this many of the spot checks that find it on a ride, and this share of them,
-# find it on several. One ride stored under two trip ids does not count as several.
+# An id is shared if this share of the spot checks that find it on a ride find it on several.
+# One ride stored under two trip ids does not count as several.
 SPOT_CHECK_EVERY = timedelta(minutes=15)
-MIN_CLASHES = 5
 MIN_CLASH_SHARE = 0.05
 
 # A longer trip is a meter left running, which clashes without there being a second cab.
 LONGEST_REAL_TRIP = timedelta(hours=3)
 
-SERVICE_DAY_BEGINS = timedelta(hours=4)
-TRIPS_PER_LANE = 4000
-
 
 def linked_ids(*sources: DataFrame) -> DataFrame:
     """Group the taxi ids that ``sources`` report for the same trip ids, through any chain."""
@@ -52,8 +46,7 @@ def _shared_ids(trips: DataFrame) -> DataFrame:
     )
     is_real = F.col("trip_end") < F.col("trip_start") + LONGEST_REAL_TRIP
     ride = F.xxhash64("trip_start", "trip_end", "trip_seconds", *PICKUP)
-    n_clashes = F.count_if("clash")
-    is_shared = (n_clashes >= MIN_CLASHES) & (n_clashes >= F.count("*") * MIN_CLASH_SHARE)
+    is_shared = F.count_if("clash") >= F.count("*") * MIN_CLASH_SHARE
     return (
         trips.where(is_real & (check_before < last_check))
         .withColumn("check", F.explode(F.sequence(check_before + 1, last_check)))
@@ -68,34 +61,17 @@ def _shared_ids(trips: DataFrame) -> DataFrame:
 def with_vehicles(trips: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``columns`` of each trip, taxi_id among them, and its ``vehicle_id``.
 
-    That is the taxi id, or under a shared id a cab that could have made the trip on that day.
+    That is the taxi id, or under a shared id a cab that could have made the trip on that duty.
     """
     trips = trips.withColumn("id_hash", F.xxhash64("taxi_id"))
     shared = materialize(_shared_ids(trips))
     single = trips.join(shared, "id_hash", "left_anti").withColumn("vehicle_id", F.col("taxi_id"))
-    pooled = _with_lane(trips.join(shared, "id_hash", "left_semi"))
-
-    day_begins = F.col("service_day").cast(TIMESTAMP)
-    times = [seconds_between(day_begins, moment) for moment in ("trip_start", "trip_end")]
-    route = [*times, F.xxhash64("trip_id"), *map(F.col, (*PICKUP, *DROPOFF))]
-    result_schema = pooled.selectExpr(*columns, "lane", "bigint(NULL) AS cab").schema
-    split = (
-        pooled.select(*columns, "lane", *named(dict(zip(ROUTE_COLUMNS, route))))
-        .groupBy("lane")
-        .applyInArrow(shipped(chain_trips), result_schema)
-        .withColumn("vehicle_id", F.concat_ws("/", "taxi_id", "lane", "cab"))
+    pooled = trips.join(shared, "id_hash", "left_semi").select(
+        *dict.fromkeys([*columns, "trip_start", "trip_end", *PICKUP, *DROPOFF]),
+        F.md5(F.concat_ws("|", "trip_start", "trip_id")).alias("trip"),
+        F.xxhash64("taxi_id", company_name()).alias("pool"),
     )
+    pooled = materialize(pooled)
+    split = pooled.join(chain_trips(pooled), "trip")
+    split = split.withColumn("vehicle_id", F.concat_ws("/", "taxi_id", "cab"))
     return union_all(single, split).select(*columns, "vehicle_id")
-
-
-def _with_lane(trips: DataFrame) -> DataFrame:
-    """Deal each id's trips of one company and ``service_day`` into lanes of bounded size."""
-    service_day = F.to_date(F.col("trip_start") - SERVICE_DAY_BEGINS)
-    pooled = trips.withColumns(
-        {"service_day": service_day, "pool": F.xxhash64("taxi_id", company_name(), service_day)}
-    )
-    n_lanes = F.ceil(F.count("*") / TRIPS_PER_LANE)
-    pools = materialize(pooled.groupBy("pool").agg(n_lanes.alias("n_lanes")))
-    lane_no = F.pmod(F.xxhash64("trip_id", "trip_start"), "n_lanes")
-    lane = F.concat_ws("-", "service_day", F.hex("pool"), lane_no)
-    return pooled.join(pools, "pool").withColumn("lane", lane)

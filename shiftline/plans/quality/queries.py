@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shiftline.plans.quality import identities, incoming, stored
+from shiftline.plans.quality import deliveries, identities, incoming, stored
 from shiftline.plans.reports.weekly import weekly_report
 from shiftline.plans.shifts.model import SHIFT_INPUTS, build_shifts
 from shiftline.sources.datasets import read_dataset, read_staged, read_trips
@@ -29,6 +29,13 @@ def intake_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return incoming.header_drift(notices, read_dataset(spark, data_dir, "intake_lines"))
 
 
+def missing_weekly_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show for each sender and week whether its file loaded, failed or never came."""
+    files = deliveries.weekly_files(read_dataset(spark, data_dir, "intake_files"))
+    loaded = deliveries.loadable_files(files, read_dataset(spark, data_dir, "intake_lines"))
+    return deliveries.weekly_coverage(files, loaded)
+
+
 def ignored_duplicate_diffs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the corrections that are lost when duplicates of stored trips are ignored."""
     return incoming.lost_corrections(read_staged(spark, data_dir), read_trips(spark, data_dir))

@@ -1,6 +1,6 @@
 """The results of the audits, stated plainly in DuckDB SQL over the input datasets."""
 
-from shiftline.plans.ingest.sql import HEADER_NAMES, IS_RAGGED, TYPED_RIDE, checked
+from shiftline.plans.ingest.sql import FILE_LEDGER, HEADER_NAMES, IS_RAGGED, TYPED_RIDE, checked
 from shiftline.plans.reports.sql import top_ten
 from shiftline.plans.shifts.sql import QUALIFIES, week
 from shiftline.schemas import RIDE_FIELDS, TIME_FIELDS, TYPED_FIELDS
@@ -135,3 +135,24 @@ links AS (
 reached AS (
     FROM links UNION SELECT r.taxi_id, l.other FROM reached r JOIN links l ON l.taxi_id = r.other)
 SELECT taxi_id, min(other) AS group_id, count(*) AS group_size FROM reached GROUP BY taxi_id"""
+
+WEEKLY_COVERAGE = rf"""
+WITH named AS (
+    SELECT *, regexp_extract(path,
+        '(?s)^(.*/|)trips-([1-9]\d{{3}})-week-([1-9]\d?)(?:\.staged|\.failed)?\.csv$',
+        ['folder', 'year', 'week']) AS name
+    FROM ({FILE_LEDGER})
+    JOIN (SELECT DISTINCT file_id, arrived_at FROM intake_files) USING (file_id)),
+weekly AS MATERIALIZED (
+    SELECT *, name.folder AS folder, {week("make_date(try_cast(name.year AS INT), 1, 4)")}
+        + to_weeks(try_cast(name.week AS INT) - 1) AS week_start
+    FROM named WHERE week(week_start) = try_cast(name.week AS INT)),
+due AS (
+    SELECT folder, unnest(generate_series(
+        min(week_start), (SELECT max(week_start) FROM weekly), INTERVAL 7 DAYS)) AS week_start
+    FROM weekly GROUP BY folder)
+SELECT folder, week_start, count(file_id) AS n_files, min(arrived_at) AS first_arrival, CASE
+        WHEN bool_or(status = 'loaded') THEN 'loaded'
+        WHEN bool_or(path LIKE '%.staged.csv') THEN 'marked'
+        WHEN n_files > 0 THEN 'failed' ELSE 'missing' END AS status
+FROM due LEFT JOIN weekly USING (folder, week_start) GROUP BY folder, week_start"""

@@ -1,7 +1,22 @@
-"""Chain one lane of a shared id's trips into cabs. This runs inside Spark tasks."""
+"""Chain the trips of a pool of cabs into vehicles, by linking each dropoff to a next pickup.
 
-import numpy as np
-import pyarrow as pa
+Links are made in cells of place and time, so a larger pool only means more cells and closer
+matches. Each pass takes what is still unlinked, on a coarser grid with other borders. Within a
+cell a pickup takes the cab that became free last, which needs a running count but no pairs.
+"""
+
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from shiftline.functions.geo import great_circle_miles
+from shiftline.functions.times import HOUR, seconds_between, time_cell
+from shiftline.functions.windows import in_order
+from shiftline.operators.graphs import chain_heads
+from shiftline.operators.stacking import union_all
+from shiftline.schemas import DROPOFF, PICKUP
+from shiftline.sources.scratch import materialize
 
 # What one cab plausibly does; nine in ten ordinary shifts stay within the last two limits.
 EMPTY_MILES_PER_HOUR = 25
@@ -10,66 +25,82 @@ LONGEST_WAIT_SECONDS = 3600
 LONGEST_DUTY_SECONDS = 9 * 3600
 MOST_TRIPS = 16
 
-# Trips that begin within one such period are handed out together, each to another cab.
-DISPATCH_EVERY_SECONDS = 900
-
 UNKNOWN_LEG_MILES = 2.0
 MILES_PER_DEGREE = 69.1
 
-# What chaining needs of a trip. Times are in seconds, and the first three give the order.
-ROUTE_COLUMNS = ("begins", "ends", "tie_break", "from_lat", "from_lon", "to_lat", "to_lon")
+# For each pass: the width of a cell in miles, and the minutes that a cab gets to cross it.
+# Passes without a width ignore the place, and so serve the trips that have none.
+PASSES = ((0.05, 0), (0.5, 0), (2, 0), (2, 0), (8, 10), (None, 0), (None, 25))
+CELL_HOURS = 7
 
 
-def chain_trips(lane: pa.Table) -> pa.Table:
-    """Give each trip, in time order, to the nearest cab that is free and can get there in time.
+def chain_trips(trips: DataFrame) -> DataFrame:
+    """(trip, cab) for ``trips`` with a unique ``trip`` key, a ``pool``, times and places.
 
-    A trip that no cab can take starts a new one. Returns the other columns and the ``cab``.
+    ``cab`` is the key of a vehicle's first trip. A chain that is too long for one duty is cut.
     """
-    lane = lane.sort_by([(name, "ascending") for name in ROUTE_COLUMNS[:3]])
-    begins, ends = lane["begins"].to_numpy(), lane["ends"].to_numpy()
-    pickups, dropoffs = _points(lane, "from"), _points(lane, "to")
-    # A cab is known by its first trip; ``latest`` holds the last trip so far of those on duty.
-    cab, trip_no = np.arange(len(lane)), np.ones(len(lane))
-    latest = np.empty(0, dtype=np.int64)
-    dispatches = np.flatnonzero(np.diff(begins // DISPATCH_EVERY_SECONDS)) + 1
-    for trips in np.split(np.arange(len(lane)), dispatches):
-        still_waits = begins[trips[0]] - ends[latest] <= LONGEST_WAIT_SECONDS
-        latest = latest[still_waits & (trip_no[latest] < MOST_TRIPS)]
-        wait = begins[trips, None] - ends[latest]
-        miles = _miles(dropoffs[latest], pickups[trips, None])
-        can_take = (
-            (wait >= 0)
-            & (wait <= LONGEST_WAIT_SECONDS)
-            & (miles * (3600 / EMPTY_MILES_PER_HOUR) <= wait + METER_SLACK_SECONDS)
-            & (ends[trips, None] - begins[cab[latest]] <= LONGEST_DUTY_SECONDS)
-        )
-        taken, takers = _match_nearest(np.where(can_take, miles, np.inf))
-        cab[trips[taken]] = cab[latest[takers]]
-        trip_no[trips[taken]] = trip_no[latest[takers]] + 1
-        latest = np.concatenate([np.delete(latest, takers), trips])
-    cab_no = np.unique(cab, return_inverse=True)[1] + 1
-    return lane.drop_columns(list(ROUTE_COLUMNS)).append_column("cab", pa.array(cab_no))
-
-
-def _match_nearest(miles: np.ndarray) -> tuple[list[int], list[int]]:
-    """Let each row in turn take its nearest column that is left; return the rows and columns."""
-    rows, columns = [], []
-    for row in np.flatnonzero(np.isfinite(miles).any(axis=1)):
-        column = miles[row].argmin()
-        if miles[row, column] < np.inf:
-            rows.append(row)
-            columns.append(column)
-            miles[:, column] = np.inf
-    return rows, columns
-
-
-def _points(lane: pa.Table, side: str) -> np.ndarray:
-    degrees = np.column_stack([lane[f"{side}_lat"].to_numpy(), lane[f"{side}_lon"].to_numpy()])
-    return np.where(np.abs(degrees) <= 180, degrees, np.nan)
-
-
-def _miles(origins: np.ndarray, targets: np.ndarray) -> np.ndarray:
-    north = origins[..., 0] - targets[..., 0]
-    east = (origins[..., 1] - targets[..., 1]) * np.cos(np.radians(targets[..., 0]))
-    degrees = np.sqrt(north**2 + east**2)
-    return np.where(np.isnan(degrees), UNKNOWN_LEG_MILES, degrees * MILES_PER_DEGREE)
+    chained = trips.select("trip", "trip_start").join(
+        chain_heads(_links(trips)).toDF("trip", "head"), "trip", "left"
+    )
+    chain_began = F.min("trip_start").over(Window.partitionBy("head"))
+    duty = F.floor(seconds_between(chain_began, "trip_start") / LONGEST_DUTY_SECONDS)
+    trips_before = F.row_number().over(in_order(["head", "duty"], ["trip_start"])) - 1
+    first_trip = F.first("trip").over(in_order(["head", "duty", "part"], ["trip_start"]))
+    return (
+        chained.withColumn("head", F.coalesce("head", "trip"))
+        .withColumn("duty", duty)
+        .withColumn("part", F.floor(trips_before / MOST_TRIPS))
+        .select("trip", first_trip.alias("cab"))
+    )
+
+
+def _links(trips: DataFrame) -> DataFrame:
+    """(trip, previous), where no trip has two of either."""
+    # A trip without length frees its cab a moment later, so that links only lead forward in time.
+    ends = F.expr("greatest(trip_end, trip_start + INTERVAL 1 SECOND)")
+    stops = _stops(trips, F.col("trip_start"), PICKUP, True).union(_stops(trips, ends, DROPOFF, False))
+    links = []
+    for pass_no, (cell_miles, minutes) in enumerate(PASSES):
+        paired = materialize(_pair_stops(stops, pass_no, cell_miles, timedelta(minutes=minutes)))
+        links.append(paired.select("trip", "previous").dropna())
+        stops = paired.where("NOT linked").select(stops.columns)
+    return union_all(*links)
+
+
+def _stops(trips: DataFrame, moment: Column, place: tuple[str, str], is_pickup: bool) -> DataFrame:
+    is_known = (F.abs(place[0]) <= 90) & (F.abs(place[1]) <= 180)
+    degrees = [F.when(is_known, F.col(name)) for name in place]
+    stops = trips.select("pool", "trip", F.lit(is_pickup), moment, *degrees)
+    return stops.toDF("pool", "trip", "is_pickup", "moment", "lat", "lon")
+
+
+def _pair_stops(
+    stops: DataFrame, pass_no: int, cell_miles: float | None, crossing: timedelta
+) -> DataFrame:
+    """Add ``linked``, and to a linked pickup the trip that is ``previous`` to it.
+
+    Dropoffs and pickups nest like brackets: the two that belong together are neighbours among the
+    stops at which equally many cabs are waiting.
+    """
+    ready = F.when(F.col("is_pickup"), F.col("moment")).otherwise(F.col("moment") + crossing)
+    cell = [F.col("pool"), time_cell(ready + 3 * pass_no * HOUR, CELL_HOURS * HOUR)]
+    if cell_miles:
+        per_degree = MILES_PER_DEGREE / cell_miles
+        cell += [F.floor(F.col(axis) * per_degree + pass_no / 2) for axis in ("lat", "lon")]
+    order = [ready, "is_pickup", "trip"]
+    waiting = F.sum(F.expr("IF(is_pickup, -1, 1)")).over(in_order(["cell"], order))
+    level = in_order(["cell", "level"], order)
+
+    wait = seconds_between("before.moment", "moment")
+    miles = great_circle_miles(("before.lat", "before.lon"), ("lat", "lon"))
+    drive = F.coalesce(miles, F.lit(UNKNOWN_LEG_MILES)) * (3600 / EMPTY_MILES_PER_HOUR)
+    is_plausible = (wait <= LONGEST_WAIT_SECONDS) & (drive <= wait + METER_SLACK_SECONDS)
+    follows = F.expr("is_pickup AND NOT before.is_pickup") & is_plausible
+    return (
+        stops.withColumn("cell", F.xxhash64(*cell))
+        .withColumn("level", waiting + F.col("is_pickup").cast("int"))
+        .withColumn("before", F.lag(F.struct(*stops.columns)).over(level))
+        .withColumn("previous", F.when(follows, F.col("before.trip")))
+        .withColumn("linked", F.coalesce("previous", F.lead("previous").over(level)).isNotNull())
+        .select(*stops.columns, "previous", "linked")
+    )

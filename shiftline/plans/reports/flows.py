@@ -1,17 +1,18 @@
 """From files to the weekly report. A step that fails raises, so no stale report is given."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shiftline.functions.times import TICK
+from shiftline.functions.times import TICK, timestamp
 from shiftline.operators.ordered import with_position
 from shiftline.plans.ingest.exports import split_exports
-from shiftline.plans.ingest.intake import ingest_folder, stage_files
-from shiftline.plans.ingest.loading import load_batches
+from shiftline.plans.ingest.intake import ingest_folder
 from shiftline.plans.reports.weekly import PLACES, weekly_report
 from shiftline.plans.shifts.incremental import read_shifts, update_shifts
 from shiftline.sources.scratch import scratch_scope
-from shiftline.sources.text_files import name_within, read_text_files
+from shiftline.sources.text_files import describe_files, list_files, name_within
 from shiftline.sources.warehouse import Warehouse
 
 
@@ -37,16 +38,15 @@ def report_from_exports(warehouse: Warehouse, exports: str, intake_folder: str)
     The weekly files are written in parallel, so their modification times mean nothing. They
     take their turn by export, then by week.
     """
-    spark = warehouse.spark
+    spark, now = warehouse.spark, datetime.now(UTC).replace(tzinfo=None)
     with scratch_scope(spark):
         written = split_exports(spark, exports, intake_folder).written
         turns = with_position(written, ["arrived_at", "export_id", "week"], "turn")
-        found = read_text_files(spark, intake_folder)
         notices = (
-            found.files.select("file_id", "path", name_within(spark, intake_folder).alias("name"))
+            describe_files(spark, list_files(spark, intake_folder))
+            .select("file_id", "path", name_within(spark, intake_folder).alias("name"))
             .join(turns, "name")
-            .withColumn("arrived_at", F.localtimestamp() + F.col("turn") * TICK)
+            .withColumn("arrived_at", timestamp(now) + F.col("turn") * TICK)
         )
-        stage_files(warehouse, notices, found.lines)
-    load_batches(warehouse)
+        ingest_folder(warehouse, intake_folder, notices)
     return current_report(warehouse)

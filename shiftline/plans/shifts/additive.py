@@ -6,19 +6,22 @@ full rebuild. :mod:`shiftline.plans.shifts.incremental` does not, and is the def
 """
 
 import logging
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shiftline.functions.columns import first_true, named
+from shiftline.functions.columns import any_of, first_true, named
 from shiftline.functions.numbers import or_zero, sum_or_zero
 from shiftline.functions.ranges import range_union
-from shiftline.functions.times import timestamp
+from shiftline.functions.times import TICK, day_number, timestamp, week_start
 from shiftline.operators.incremental import high_water_mark, incremental_filter
 from shiftline.operators.intervals import BOUNDS, combined, interval_islands, totals
 from shiftline.operators.range_joins import overlap_join
 from shiftline.operators.stacking import union_all
+from shiftline.plans.extents import DaySpan, day_spans, extents_of, weeks_loaded, weeks_reaching
+from shiftline.plans.shifts.incremental import record_additive_run
 from shiftline.plans.shifts.model import (
     MEASURES,
     SHIFT_GAP,
@@ -34,18 +37,24 @@ from shiftline.plans.shifts.model import (
 from shiftline.plans.tables import SHIFT_COLUMNS, TRIPS
 from shiftline.schemas import TIMESTAMP
 from shiftline.sources.scratch import materialize, scratch_scope
-from shiftline.sources.warehouse import Table, Warehouse
+from shiftline.sources.warehouse import Table, Transaction, Warehouse, Weeks
 
 log = logging.getLogger(__name__)
 
-# first_lo is where a shift began when it was first written; action is what the last run did to it.
+# first_lo is where a shift began when it was first written; action is what a run did to it.
+ADDITIVE_COLUMNS = {**SHIFT_COLUMNS, "first_lo": TIMESTAMP, "action": "string"}
+
+# run_no is the run that last rewrote the row's week.
 ADDITIVE_SHIFTS = Table(
-    "additive_shifts", {**SHIFT_COLUMNS, "first_lo": TIMESTAMP, "action": "string"}
+    "additive_shifts",
+    {**ADDITIVE_COLUMNS, "run_no": "int", "shift_week": TIMESTAMP},
+    week_column="shift_week",
 )
 
 # The high-water mark of an empty shifts table.
 NO_MARK = datetime(1970, 1, 1)
 
+_RUNS = "additive_shifts.runs"
 _STORED = ("stored_lo", "stored_hi")
 
 
@@ -54,19 +63,41 @@ def update_additively(warehouse: Warehouse, trips: DataFrame | None = None) -> D
 
     A stored shift that several new ranges overlap cannot be merged by key. It stays as it is,
     with the action 'conflict', and a warning gives the number of such shifts.
+    Only the weeks that the new ranges reach are opened and rewritten.
     """
-    with scratch_scope(warehouse.spark), warehouse.transaction() as changes:
-        trips = changes.read(TRIPS) if trips is None else trips
-        if not changes.folders_of(ADDITIVE_SHIFTS):
-            first_build = _as_inserted(build_shifts(trips))
-            return changes.append(ADDITIVE_SHIFTS, first_build, rebalance=False)
-        stored = changes.read(ADDITIVE_SHIFTS)
-        mark = high_water_mark(stored, "updated_at") or NO_MARK
-        merged = merge_additively(stored, measure_new_ranges(trips, mark))
-        written = changes.replace(ADDITIVE_SHIFTS, merged, rebalance=False)
-    if conflicts := written.where("action = 'conflict'").count():
-        log.warning("%d shifts overlap several new ranges and were left unchanged", conflicts)
-    return written
+    with scratch_scope(warehouse.spark):
+        run_no = warehouse.change(lambda changes: _run(changes, trips))
+    action = F.when(F.col("run_no") == run_no, F.col("action")).otherwise("kept")
+    return warehouse.read(ADDITIVE_SHIFTS).withColumn("action", action).select(*ADDITIVE_COLUMNS)
+
+
+def _run(changes: Transaction, trips: DataFrame | None) -> int:
+    run_no = (changes.mark(_RUNS) or 0) + 1
+    changes.set_mark(_RUNS, run_no)
+    placed = {"run_no": F.lit(run_no), "shift_week": week_start("lo")}
+    of_trips = extents_of(changes, TRIPS) if trips is None else []
+    record_additive_run(changes, max((row.last_load for row in of_trips), default=NO_MARK))
+
+    def trips_in(weeks: Weeks | None) -> DataFrame:
+        return changes.read(TRIPS, weeks) if trips is None else trips
+
+    if run_no == 1:
+        first_build = _as_inserted(build_shifts(trips_in(None)))
+        changes.append(ADDITIVE_SHIFTS, first_build.withColumns(placed))
+        return run_no
+
+    of_shifts = extents_of(changes, ADDITIVE_SHIFTS)
+    mark = max((row.last_load for row in of_shifts), default=NO_MARK)
+    recent = trips_in(weeks_loaded(of_trips, mark + TICK))
+    ranges = materialize(new_ranges(incremental_filter(recent, "created_at", after=mark)))
+    if spans := day_spans(ranges):
+        measured = measure_ranges(ranges, trips_in(weeks_reaching(of_trips, spans)), spans)
+        weeks = weeks_reaching(of_shifts, spans)
+        merged = merge_additively(changes.read(ADDITIVE_SHIFTS, weeks), measured)
+        written = changes.replace(ADDITIVE_SHIFTS, merged.withColumns(placed), weeks)
+        if conflicts := written.where("action = 'conflict'").count():
+            log.warning("%d shifts overlap several new ranges and were left unchanged", conflicts)
+    return run_no
 
 
 def new_ranges(new_trips: DataFrame) -> DataFrame:
@@ -74,10 +105,12 @@ def new_ranges(new_trips: DataFrame) -> DataFrame:
     return interval_islands(with_range(new_trips), TAXI, {}, SHIFT_GAP)
 
 
-def measure_new_ranges(trips: DataFrame, mark: datetime) -> DataFrame:
-    """The ranges of the trips past ``mark``, measured over all qualifying trips they overlap."""
-    ranges = materialize(new_ranges(incremental_filter(trips, "created_at", after=mark)))
-    counted = trip_ranges(trips.where(qualifies())).withColumnsRenamed(dict(zip(BOUNDS, _STORED)))
+def measure_ranges(ranges: DataFrame, trips: DataFrame, spans: Sequence[DaySpan]) -> DataFrame:
+    """Measure ``ranges``, which lie within ``spans``, over all qualifying trips they overlap."""
+    first_day, last_day = map(day_number, BOUNDS)
+    is_near = any_of((first_day <= last) & (last_day >= first) for first, last in spans)
+    near = trip_ranges(trips.where(qualifies())).where(is_near)
+    counted = near.withColumnsRenamed(dict(zip(BOUNDS, _STORED)))
     pairs = overlap_join(ranges, counted, TAXI, _STORED)
     return pairs.groupBy(*TAXI, *BOUNDS).agg(*totals(MEASURES))
 
@@ -118,7 +151,7 @@ def merge_additively(stored: DataFrame, measured: DataFrame) -> DataFrame:
     after = {name: F.when(is_update, value).otherwise(F.col(name)) for name, value in added.items()}
     existing = stored.join(additions, "shift_id", "left").withColumns({**after, "action": action})
     inserted = _as_inserted(matches.where("shift_id IS NULL"))
-    return union_all(existing, inserted).selectExpr(*ADDITIVE_SHIFTS.columns)
+    return union_all(existing, inserted).selectExpr(*ADDITIVE_COLUMNS)
 
 
 def _as_inserted(shifts: DataFrame) -> DataFrame:

@@ -23,7 +23,8 @@ log = logging.getLogger(__name__)
 
 _LOADED_THROUGH = "shifts.loaded_through"
 _TRIPS_VERSION = "shifts.trips_version"
-_LAST_IMPORT = "shifts.last_import"
+_ADDED_THROUGH = "additive_shifts.loaded_through"
+_OUT_OF_TURN = "trips.last_out_of_turn"
 
 _DAY_ZERO = date(1970, 1, 1)
 
@@ -34,6 +35,33 @@ def loaded_through(snapshot: Snapshot) -> datetime | None:
     return datetime.fromisoformat(mark) if mark else None
 
 
+def high_water_marks(snapshot: Snapshot) -> list[datetime]:
+    """Up to which ``created_at`` the exact and the additive updates have read, if they have run."""
+    marks = (snapshot.mark(name) for name in (_LOADED_THROUGH, _ADDED_THROUGH))
+    return [datetime.fromisoformat(mark) for mark in marks if mark]
+
+
+def is_passed(snapshot: Snapshot, created_at: datetime) -> bool:
+    """Whether an update would take trips with this stamp for ones that it has read already."""
+    return any(mark >= created_at for mark in high_water_marks(snapshot))
+
+
+def hold_back_updates(changes: Transaction) -> None:
+    """Announce trips with older stamps than stored ones, which a running update might pass by.
+
+    Whichever of the two commits second is refused.
+    """
+    changes.rely_on(_LOADED_THROUGH)
+    changes.rely_on(_ADDED_THROUGH)
+    changes.set_mark(_OUT_OF_TURN, changes.version)
+
+
+def record_additive_run(changes: Transaction, read_through: datetime) -> None:
+    """Tell the loads up to which ``created_at`` an additive update has read."""
+    changes.rely_on(_OUT_OF_TURN)
+    changes.set_mark(_ADDED_THROUGH, read_through.isoformat())
+
+
 def read_shifts(
     source: Warehouse | Snapshot, weeks: Weeks | None = None, table: Table = SHIFTS
 ) -> DataFrame:
@@ -50,8 +78,7 @@ def update_shifts(
     written since the last run are opened. With ``change_feed``, the shifts that the run inserts,
     changes or fuses are appended to :data:`SHIFT_CHANGES`.
     """
-    with warehouse.transaction() as changes:
-        take_new_loads(changes, trips, change_feed)
+    warehouse.change(lambda changes: take_new_loads(changes, trips, change_feed))
 
 
 def refresh_shifts(warehouse: Warehouse, trips: DataFrame | None = None) -> None:
@@ -71,7 +98,7 @@ def take_new_loads(
     if is_own_table:
         last_read = changes.warehouse.snapshot(changes.mark(_TRIPS_VERSION) or 0)
         trips = changes.read_since(TRIPS, last_read)
-        changes.rely_on(_LAST_IMPORT)
+        changes.rely_on(_OUT_OF_TURN)
     new_trips = incremental_filter(trips, "created_at", after=loaded_through(changes))
     spans = _weekly_spans(new_trips)
     if not spans:
@@ -90,11 +117,8 @@ def take_new_loads(
 
 
 def take_backdated(changes: Transaction, imported: DataFrame) -> None:
-    """Merge those imported trips that lie behind the high-water mark, which no update would see.
-
-    An update that is running might move the mark past the others, so its commit is made to fail.
-    """
-    changes.set_mark(_LAST_IMPORT, changes.version)
+    """Merge the imported trips that lie behind the high-water mark, which no update would see."""
+    hold_back_updates(changes)
     if mark := loaded_through(changes):
         merge_trips(changes, incremental_filter(imported, "created_at", up_to=mark))
 

@@ -5,9 +5,11 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shiftline.functions.columns import named
 from shiftline.operators.incremental import incremental_filter
-from shiftline.plans.ingest.archive import while_importing
-from shiftline.plans.ingest.corrections import largest_load, retract_load
+from shiftline.operators.range_joins import containment_join
+from shiftline.plans.ingest.archive import warehouse_with_trips, while_importing
+from shiftline.plans.ingest.corrections import correct_shifts, largest_load, retract_load
 from shiftline.plans.shifts.additive import (
     audit_drift,
     preview_matches,
@@ -16,11 +18,11 @@ from shiftline.plans.shifts.additive import (
 )
 from shiftline.plans.shifts.change_feed import SHIFT_CHANGES
 from shiftline.plans.shifts.incremental import read_shifts, refresh_shifts, update_shifts
-from shiftline.plans.shifts.model import build_shifts, loaded_before
+from shiftline.plans.shifts.model import TAXI, build_shifts, loaded_before
 from shiftline.plans.shifts.placement import tag_trips
 from shiftline.plans.shifts.repair import backfill_week
 from shiftline.plans.shifts.versions import weekly_figures_by_version, write_monthly_versions
-from shiftline.sources.datasets import read_trips
+from shiftline.sources.datasets import read_staged, read_trips
 from shiftline.sources.replay import cut_points
 from shiftline.sources.warehouse import Warehouse
 
@@ -108,6 +110,19 @@ def retract_load_repair_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
     return shifts.join(repaired, ["taxi_id", "lo"], "left").fillna({"repaired": False})
 
 
+def corrections_to_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carry staged corrections through to the shifts, and count the changed trips of each."""
+    warehouse = warehouse_with_trips(spark, data_dir)
+    refresh_shifts(warehouse)
+    merged = correct_shifts(warehouse, read_staged(spark, data_dir))
+    shifts = read_shifts(warehouse).drop("shift_id", "updated_at")
+    changed = merged.where("action != 'kept'").select(*TAXI, "trip_start", "action")
+    counts = {f"n_{done}": F.count_if(F.col("action") == done) for done in ("updated", "inserted")}
+    placed = containment_join(changed, shifts.select(*TAXI, "lo", "hi"), TAXI, "trip_start")
+    per_shift = placed.groupBy(*TAXI, "lo").agg(*named(counts))
+    return shifts.join(per_shift, [*TAXI, "lo"], "left").fillna(0, list(counts))
+
+
 def backfill_week_shifts(
     spark: SparkSession, data_dir: str, monday: date = BACKFILL_WEEK
 ) -> DataFrame:

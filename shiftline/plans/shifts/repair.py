@@ -1,6 +1,6 @@
 """Rebuild parts of the shifts table from the trips and leave the rest as it is."""
 
-from datetime import date, datetime, time
+from datetime import date, datetime, time, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +10,7 @@ from shiftline.functions.times import WEEK, timestamp
 from shiftline.operators.incremental import incremental_filter
 from shiftline.operators.intervals import BOUNDS, islands_reaching
 from shiftline.operators.range_joins import containment_join
+from shiftline.plans.extents import day_of, day_spans, extents_of, weeks_reaching
 from shiftline.plans.shifts.incremental import fuse_with_trips, loaded_through, read_shifts
 from shiftline.plans.shifts.model import SHIFT_GAP, TAXI, is_shift, with_range
 from shiftline.plans.tables import SHIFTS, TRIPS
@@ -29,7 +30,9 @@ def repair_shifts(changes: Transaction, removed: DataFrame) -> DataFrame:
     if mark is None:
         return changes.read(SHIFTS, weeks=()).select(*TAXI, "lo")
     counted = incremental_filter(removed, "created_at", up_to=mark).select(*TAXI, "trip_start")
-    touched = containment_join(counted, changes.read(SHIFTS).select(*_ZONE), TAXI, "trip_start")
+    days = day_spans(counted, "trip_start", "trip_start")
+    stored = changes.read(SHIFTS, weeks_reaching(extents_of(changes, SHIFTS), days))
+    touched = containment_join(counted, stored.select(*_ZONE), TAXI, "trip_start")
     return _rebuild_within(changes, materialize(touched.select(*_ZONE).distinct()))
 
 
@@ -37,16 +40,26 @@ def backfill_week(warehouse: Warehouse, monday: date, trips: DataFrame | None =
     """Rebuild, whole, the shifts that reach into the week from ``monday``, and return them.
 
     Trips past the high-water mark are left to the next update, which would count them again.
+    Other weeks are opened only if their rows come near, or as far as a chain runs on.
     """
     start = datetime.combine(monday, time())
     with warehouse.transaction() as changes:
-        if loaded_through(changes) is not None:
-            ranges = with_range(changes.read(TRIPS) if trips is None else trips).select(*_ZONE)
+        of_trips = extents_of(changes, TRIPS) if trips is None else []
+        of_shifts = extents_of(changes, SHIFTS)
+
+        def ranges_within(margin: timedelta) -> DataFrame:
+            days = [(day_of(monday) - margin.days - 1, day_of(monday + WEEK) + margin.days)]
+            near = changes.read(TRIPS, weeks_reaching(of_trips, days)) if trips is None else trips
             # Stored bounds take part so that no stale row is left half inside what is rebuilt.
-            ranges = ranges.union(changes.read(SHIFTS).select(*_ZONE))
-            zones = islands_reaching(ranges, TAXI, start, start + WEEK, SHIFT_GAP)
+            stored = changes.read(SHIFTS, weeks_reaching(of_shifts, days))
+            return with_range(near).select(*_ZONE).union(stored.select(*_ZONE))
+
+        if loaded_through(changes) is not None:
+            zones = islands_reaching(ranges_within, TAXI, start, start + WEEK, SHIFT_GAP)
             _rebuild_within(changes, zones, trips)
-    return read_shifts(changes).where(overlaps(BOUNDS, (timestamp(start), timestamp(start + WEEK))))
+        weeks = weeks_reaching(extents_of(changes, SHIFTS), [(day_of(monday), day_of(monday) + 6)])
+    period = (timestamp(start), timestamp(start + WEEK))
+    return read_shifts(changes, weeks).where(overlaps(BOUNDS, period))
 
 
 def _rebuild_within(

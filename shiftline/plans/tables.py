@@ -25,6 +25,7 @@ BATCH_LOG = Table(
         "source": "string",
         "arrived_at": TIMESTAMP,
         "status": "string",
+        "n_lines": "bigint",
         "n_rows": "bigint",
         "n_rejected": "bigint",
         "n_inserted": "bigint",
@@ -32,6 +33,12 @@ BATCH_LOG = Table(
     },
 )
 
+# The attempts whose file was renamed as staged or failed. first_id is the id of the first attempt
+# at the same path, size and modification time.
+MARKED_FILES = Table(
+    "marked_files", {"batch_id": "bigint", "first_id": "bigint", "marked_path": "string"}
+)
+
 # A trip holds its taxi during [trip_start, hi). batch_id and row_no tell where it came from,
 # and revision starts at 1 and rises with each correction.
 TRIPS = Table(

@@ -7,12 +7,16 @@ from contextlib import contextmanager
 from contextvars import copy_context
 from typing import Any
 
+import pyarrow as pa
 from pyspark import cloudpickle, inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-# By default Spark starts a task to list each file of a micro-batch, and reads 32 files a task.
+from shiftline.schemas import ddl
+
+# By default Spark starts a task to list each file it is given, and reads 32 files a task.
 MANY_SMALL_FILES = {
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
     "spark.sql.files.openCostInBytes": "256k",
 }
 
@@ -61,6 +65,14 @@ def concurrently(spark: SparkSession, actions: Sequence[Callable[[], Any]]) -> l
     return [action.result() for action in running]
 
 
+def local_frame(
+    spark: SparkSession, rows: Sequence[tuple], columns: Mapping[str, str]
+) -> DataFrame:
+    """A DataFrame of ``rows`` that are at hand, such as a file listing; it starts no Python task."""
+    table = pa.table({name: [row[i] for row in rows] for i, name in enumerate(columns)})
+    return spark.createDataFrame(table, ddl(columns))
+
+
 def shipped(function: Callable) -> Callable:
     """Send a task function's code along with it, so executors need not install this package."""
     cloudpickle.register_pickle_by_value(sys.modules[function.__module__])

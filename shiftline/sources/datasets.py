@@ -33,5 +33,9 @@ def read_staged(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_parquet(spark: SparkSession, folder: str, columns: Mapping[str, str]) -> DataFrame:
-    """Stream the declared ``columns`` of the Parquet files that appear below ``folder``."""
-    return spark.readStream.schema(ddl(columns)).option("recursiveFileLookup", True).parquet(folder)
+    """Stream the declared ``columns`` of the Parquet files that appear below ``folder``.
+
+    No file is too old; by default Spark passes over those a week older than the newest.
+    """
+    reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge="1000000d")
+    return reader.schema(ddl(columns)).parquet(folder)

@@ -2,12 +2,24 @@
 
 import os
 import uuid
-from collections.abc import Iterator
-from contextlib import closing, contextmanager
+from collections.abc import Iterable, Iterator
+from contextlib import closing, contextmanager, suppress
 from pathlib import Path
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
+# Subfolders whose names begin like this hold the library's own drafts, and are never listed.
+WORK_FOLDER = ".shiftline"
+
+
+class FileState(NamedTuple):
+    """A file's full address, size and time of its last change."""
+
+    path: str
+    n_bytes: int
+    modified_micros: int
+
 
 class Folder:
     """A folder addressed through the session's Hadoop configuration."""
@@ -17,6 +29,7 @@ class Folder:
         root = self._hadoop_path(str(path))
         self._fs = root.getFileSystem(spark._jsc.hadoopConfiguration())
         self.uri = self._fs.makeQualified(root).toString()
+        self._own_names: set[str] = set()
 
     def _child(self, name: str):
         return self._hadoop_path(f"{self.uri}/{name}")
@@ -32,6 +45,27 @@ class Folder:
         entries = self._fs.listStatus(self._child(subfolder))
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def files(self) -> list[FileState]:
+        """All files below this folder, whatever their names, or the one file at its path."""
+        if self.uri.startswith("file:"):
+            return sorted(_mounted_files(self.uri.removeprefix("file:")))
+        return sorted(self._files_below(self._child(""))) if self.exists() else []
+
+    def _files_below(self, folder) -> Iterator[FileState]:
+        for entry in self._fs.listStatus(folder):
+            path = entry.getPath()
+            if not entry.isDirectory():
+                yield FileState(path.toString(), entry.getLen(), 1000 * entry.getModificationTime())
+            elif not path.getName().startswith(WORK_FOLDER):
+                yield from self._files_below(path)
+
+    def still_has(self, state: FileState) -> bool:
+        """Whether a file on this folder's file system is as it was when it was listed."""
+        if state.path.startswith("file:"):
+            return state in _mounted_files(state.path.removeprefix("file:"))
+        path = self._hadoop_path(state.path)
+        return self._fs.exists(path) and state in self._files_below(path)
+
     def make(self, subfolder: str = "") -> str:
         """Create this folder, or ``subfolder`` within it, and return its address."""
         self._fs.mkdirs(self._child(subfolder))
@@ -55,15 +89,39 @@ class Folder:
             self._fs.delete(self._child(name), True)
 
     def move(self, name: str, new_name: str) -> None:
-        """Rename a file or subfolder."""
+        """Rename a file or subfolder to a name that is free."""
+        if self.exists(new_name):
+            raise FileExistsError(f"{self.uri}/{new_name}")
+        self.make(new_name.rpartition("/")[0])
         if not self._fs.rename(self._child(name), self._child(new_name)):
             raise OSError(f"cannot move {name} to {new_name} in {self.uri}")
 
+    def set_modified(self, name: str, seconds: float) -> None:
+        """Give a file a modification time, counted from 1970."""
+        self._fs.setTimes(self._child(name), round(1000 * seconds), -1)
+
+    def new_name(self, prefix: str) -> str:
+        """An unused name within this folder. What is written there can be discarded again."""
+        name = f"{prefix}{uuid.uuid4().hex}"
+        self._own_names.add(name)
+        return name
+
+    def discard(self, names: Iterable[str]) -> None:
+        """Delete those of ``names`` that came from :meth:`new_name`; all others are left alone."""
+        for name in self._own_names.intersection(names):
+            self._fs.delete(self._child(name), True)
+            self._own_names.discard(name)
+
     def read_text(self, name: str) -> str:
         """The content of a small text file."""
         with closing(self._fs.open(self._child(name))) as stream:
             return bytes(stream.readAllBytes()).decode()
 
+    def read_head(self, name: str, n_bytes: int) -> bytes:
+        """The first ``n_bytes`` of a file."""
+        with closing(self._fs.open(self._child(name))) as stream:
+            return bytes(stream.readNBytes(n_bytes))
+
     def write_bytes(self, name: str, content: bytes) -> str:
         """Create a small file that does not exist yet, and return its address."""
         with closing(self._fs.create(self._child(name), False)) as stream:
@@ -83,6 +141,28 @@ class Folder:
         return False
 
 
+def _mounted_files(root: str) -> Iterator[FileState]:
+    """List a mounted file system directly, which saves several calls into the JVM per file."""
+    paths = [root] if os.path.isfile(root) else []
+    for folder, subfolders, names in os.walk(root, onerror=_raise_unless_gone, followlinks=True):
+        subfolders[:] = [name for name in subfolders if not name.startswith(WORK_FOLDER)]
+        paths += [f"{folder}/{name}" for name in names if not _is_checksum(folder, name)]
+    for path in paths:
+        with suppress(FileNotFoundError):
+            status = os.stat(path)
+            yield FileState(f"file:{path}", status.st_size, status.st_mtime_ns // 1000)
+
+
+def _raise_unless_gone(error: OSError) -> None:
+    if not isinstance(error, FileNotFoundError | NotADirectoryError):
+        raise error
+
+
+def _is_checksum(folder: str, name: str) -> bool:
+    """Whether this is the side file that Hadoop writes for another one."""
+    return name[0] == "." and name.endswith(".crc") and os.path.isfile(f"{folder}/{name[1:-4]}")
+
+
 def _link_once(draft: Path, target: Path, text: str) -> bool:
     """Publish through a hard link, since a POSIX rename would replace a rival's file."""
     draft.parent.mkdir(parents=True, exist_ok=True)

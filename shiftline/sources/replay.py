@@ -1,6 +1,6 @@
-"""Play archived tables back the way they first arrived: as files, and in deliveries.
+"""Play archived tables back the way they first arrived: in deliveries.
 
-Rows are passed on unchanged, which lets the folder and stream jobs run over history.
+Rows are passed on unchanged, which lets the stream jobs run over history.
 """
 
 from collections.abc import Callable, Sequence
@@ -14,10 +14,8 @@ from shiftline.functions.times import timestamp
 from shiftline.session import MANY_SMALL_FILES, default_settings
 from shiftline.sources.folder import Folder
 from shiftline.sources.scratch import scratch_path, write_parquet
-from shiftline.sources.text_files import numbered_name, write_text_files
 
 DELIVERIES = 3
-LINES_PER_PIECE = 100_000
 
 # Is given the watched folder, and starts a query on it that ends when it has caught up.
 StreamStarter = Callable[[str], StreamingQuery]
@@ -36,12 +34,6 @@ def part_number(column: str, cuts: Sequence[int | datetime]) -> Column:
     return sum(((F.col(column) > limit).cast("int") for limit in limits), F.lit(0))
 
 
-def restore_files(lines: DataFrame, folder: str) -> str:
-    """Write archived ``lines`` (file_id, line_no, line) as numbered files; return ``folder``."""
-    write_text_files(lines.withColumn("name", numbered_name("file_id")), folder, LINES_PER_PIECE)
-    return folder
-
-
 class Deliveries:
     """Files that wait in numbered subfolders to be moved, one subfolder at a time, to a stream."""
 
@@ -58,18 +50,6 @@ class Deliveries:
         write_parquet(rows.withColumn("delivery", delivery), deliveries.waiting, "delivery")
         return deliveries
 
-    @classmethod
-    def of_files(
-        cls, notices: DataFrame, lines: DataFrame, parts: int = DELIVERIES
-    ) -> "Deliveries":
-        """Archived files, as numbered text files, in waves of rising ``arrived_at``."""
-        deliveries = cls(notices.sparkSession)
-        wave = part_number("arrived_at", cut_points(notices, "arrived_at", parts))
-        name = F.concat(F.lit("delivery="), wave, F.lit("/"), numbered_name("file_id"))
-        names = notices.select("file_id", name.alias("name")).distinct()
-        write_text_files(lines.join(names, "file_id"), deliveries.waiting, LINES_PER_PIECE)
-        return deliveries
-
     def feed(self, start: StreamStarter) -> None:
         """Deliver the parts in order, starting the stream anew after each and awaiting its end."""
         watched = self._root.make("arrived")

@@ -52,10 +52,12 @@ class TaskFolder:
         filesystem, root = self.connect()
         return filesystem.open_input_file(f"{root}/{name}")
 
-    def move(self, name: str, new_name: str) -> None:
-        """Rename a file."""
+    def move(self, name: str, target: "TaskFolder", new_name: str) -> None:
+        """Rename a file into a ``target`` folder on the same file system."""
         filesystem, root = self.connect()
-        filesystem.move(f"{root}/{name}", f"{root}/{new_name}")
+        path = f"{target.connect()[1]}/{new_name}"
+        filesystem.create_dir(path.rpartition("/")[0])
+        filesystem.move(f"{root}/{name}", path)
 
     def connect(self) -> tuple[fs.FileSystem, str]:
         """Arrow's client for the file system, and this folder's path there."""

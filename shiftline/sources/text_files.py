@@ -1,36 +1,62 @@
-"""Read text files as numbered lines, and write lines to files with chosen names.
-
-So that no task has to write a huge file alone, a file may go on in pieces beside it:
-``a.csv.from-line-501`` holds the lines of ``a.csv`` from number 501. Readers join them again.
+"""Read listed text files, and no others, as numbered lines.
 
 A file is identified by its path, size and modification time. A sender that numbers its files
 names them ``file_id=<number>.csv``, and the number is then the id.
 """
 
+import codecs
+import hashlib
+import io
 import re
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from datetime import datetime, timedelta
 from functools import partial
+from itertools import batched, chain
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
 from shiftline.functions.numbers import or_zero
 from shiftline.functions.windows import rows_before
 from shiftline.schemas import TIMESTAMP
-from shiftline.session import MANY_SMALL_FILES, default_settings, shipped
-from shiftline.sources.folder import Folder
-from shiftline.sources.line_writer import PIECE_MARK, write_pieces
+from shiftline.session import MANY_SMALL_FILES, default_settings, local_frame, shipped
+from shiftline.sources.folder import FileState, Folder
 from shiftline.sources.scratch import materialize
+from shiftline.sources.task_folder import TaskFolder
+
+BLOCK_BYTES = 128 << 20
+
+_FILES = {"file_id": "bigint", "path": "string", "arrived_at": TIMESTAMP}
+_NUMBERED_NAME = re.compile(r"/file_id=(-?\d{1,19})\.csv\Z")
+# Spark's file sources pass over such names even when they are asked for them.
+_SKIPPED_BY_SPARK = re.compile(r"/([._][^/]*|[^/]*:[^/]*|[^/]*\._COPYING_)\Z")
+_GLOB_SIGN = re.compile(r"[\\*?\[\]{}]")
+
+
+@dataclass(frozen=True)
+class TextFile:
+    """A file as it was listed, and the id under which it is read."""
 
-_PIECE_SUFFIX = re.escape(PIECE_MARK) + r"(-?\d{1,18})\z"
-_NUMBERED_NAME = r"/file_id=(-?\d+)\.csv\z"
+    file_id: int
+    state: FileState
 
-_FILE_STATE = (
-    "_metadata.file_path AS location",
-    "_metadata.file_size AS n_bytes",
-    "_metadata.file_modification_time AS modified_at",
-)
+    @classmethod
+    def of(cls, state: FileState, attempt: int = 1) -> "TextFile":
+        """Identify a listed file. Each further ``attempt`` at the same content has a new id."""
+        number = _NUMBERED_NAME.search(state.path)
+        if number and attempt == 1 and -(1 << 63) <= int(number[1]) < 1 << 63:
+            return cls(int(number[1]), state)
+        digest = hashlib.blake2b(repr((*state, attempt)).encode(), digest_size=8).digest()
+        return cls(int.from_bytes(digest, signed=True), state)
+
+    @property
+    def arrived_at(self) -> datetime | None:
+        """The modification time in UTC; numbered files have none, since they go by their number."""
+        if _NUMBERED_NAME.search(self.state.path):
+            return None
+        return datetime(1970, 1, 1) + timedelta(microseconds=self.state.modified_micros)
 
 
 @dataclass(frozen=True)
@@ -41,87 +67,52 @@ class TextFiles:
     lines: DataFrame
 
 
-def list_files(spark: SparkSession, path: str) -> DataFrame:
-    """One row per file or piece at or below ``path``; none of them is opened.
-
-    Gives its location, n_bytes and modified_at, and the file_id and path of the whole file.
-    """
-    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
-    return _identify(listing.selectExpr(*_FILE_STATE))
-
+def list_files(spark: SparkSession, path: str) -> list[TextFile]:
+    """The file at ``path``, or all files below it, however named or empty; none is opened."""
+    return [TextFile.of(state) for state in Folder(spark, path).files()]
 
-def scan_text(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
-    """The lines of the files at or below ``path``, each with the file and block it lies in.
 
-    Like every Spark file source, this skips empty files and names that begin with ``.`` or ``_``.
-    """
-    text = reader.option("recursiveFileLookup", True).text(path)
-    return text.selectExpr("value AS line", "_metadata.file_block_start AS block", *_FILE_STATE)
+def describe_files(spark: SparkSession, files: Sequence[TextFile]) -> DataFrame:
+    """(file_id, path, arrived_at) of each of ``files``."""
+    return local_frame(spark, [(f.file_id, f.state.path, f.arrived_at) for f in files], _FILES)
 
 
-def number_lines(scan: DataFrame, only: DataFrame | None = None) -> TextFiles:
-    """Read the files of :func:`scan_text`, or ``only`` the listed ones, and number their lines.
+def scan_lines(spark: SparkSession, files: Sequence[TextFile]) -> DataFrame:
+    """(path, block, tally, line) of ``files``, of which a large one is read by many tasks.
 
-    Each task counts along its own block, and the sizes of the blocks before it supply the
-    offset. So a large file is read by many tasks, and no line is sorted. ``arrived_at`` is the
-    modification time; numbered files have none, since they go by their number.
+    ``block`` is the byte at which a task began, and ``tally`` rises by one along its lines.
+    """
+    states = [file.state for file in files if file.state.n_bytes]
+    skipped = [state for state in states if _SKIPPED_BY_SPARK.search(state.path)]
+    paths = [_GLOB_SIGN.sub(r"\\\g<0>", state.path) for state in sorted({*states} - {*skipped})]
+    with default_settings(spark, MANY_SMALL_FILES):
+        text = spark.read.text(paths)
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    lines = text.select(path, "_metadata.file_block_start", "value").toDF("path", "block", "line")
+    if skipped:
+        lines = lines.union(_scan_in_tasks(spark, skipped))
+    return lines.withColumn("tally", F.monotonically_increasing_id())
+
+
+def read_files(spark: SparkSession, files: Sequence[TextFile]) -> TextFiles:
+    """Number the lines of ``files``, which must not change while the result is in use.
+
+    One pass counts the lines of each block, which gives every task its offset. So no line is
+    sorted or copied.
     """
-    counted = scan.withColumn("tally", F.monotonically_increasing_id())
-    if only is not None:
-        counted = counted.join(only, ["location", "n_bytes", "modified_at"], "left_semi")
-    with default_settings(scan.sparkSession, MANY_SMALL_FILES):
-        counted = materialize(counted)
-    sizes = counted.groupBy("location", "n_bytes", "modified_at", "block").agg(
+    described, scan = describe_files(spark, files), scan_lines(spark, files)
+    sizes = scan.groupBy("path", "block").agg(
         F.count("*").alias("n_lines"), F.min("tally").alias("first_tally")
     )
-    lines_before = or_zero(F.sum("n_lines").over(rows_before(["path", "location"], ["block"])))
-    offset = F.col("first_line") + lines_before - F.col("first_tally")
-    blocks = materialize(_identify(sizes).withColumn("line_offset", offset))
-    return TextFiles(
-        files=blocks.select("file_id", "path", "arrived_at").distinct(),
-        lines=counted.join(blocks, ["location", "block"]).selectExpr(
-            "file_id", "line_offset + tally AS line_no", "line"
-        ),
-    )
+    lines_before = or_zero(F.sum("n_lines").over(rows_before(["path"], ["block"])))
+    offsets = sizes.withColumn("line_offset", 1 + lines_before - F.col("first_tally"))
+    lines = scan.join(materialize(offsets.join(described, "path")), ["path", "block"])
+    return TextFiles(described, lines.selectExpr("file_id", "line_offset + tally AS line_no", "line"))
 
 
 def read_text_files(spark: SparkSession, path: str) -> TextFiles:
     """Read the file at ``path``, or all files below it."""
-    return number_lines(scan_text(spark.read, path))
-
-
-def read_listed_files(path: str, listed: DataFrame) -> TextFiles | None:
-    """Read those files of :func:`list_files` that are ``listed``; none if the list is empty.
-
-    Files older than all of them are not opened, and one that has changed since is left out.
-    """
-    listed = materialize(listed)
-    oldest = listed.agg(F.unix_micros(F.min("modified_at"))).first()[0]
-    if oldest is None:
-        return None
-    scan = scan_text(listed.sparkSession.read, path)
-    return number_lines(scan.where(f"modified_at >= timestamp_micros({oldest})"), listed)
-
-
-def _identify(pieces: DataFrame) -> DataFrame:
-    """Add the ``first_line`` of each piece and the path, file_id and arrived_at of its file."""
-    whole = F.regexp_replace("location", _PIECE_SUFFIX, "")
-    first_line = F.regexp_extract("location", _PIECE_SUFFIX, 1).try_cast("bigint")
-    located = pieces.withColumns(
-        {
-            "path": F.url_decode(F.replace(whole, F.lit("+"), F.lit("%2B"))),
-            "first_line": F.coalesce(first_line, F.lit(1)),
-        }
-    )
-    file = Window.partitionBy("path")
-    n_bytes, modified_at = F.max("n_bytes").over(file), F.max("modified_at").over(file)
-    number = F.regexp_extract("path", _NUMBERED_NAME, 1).try_cast("bigint")
-    return located.withColumns(
-        {
-            "file_id": F.coalesce(number, F.xxhash64("path", n_bytes, modified_at)),
-            "arrived_at": F.when(number.isNull(), modified_at.cast(TIMESTAMP)),
-        }
-    )
+    return read_files(spark, list_files(spark, path))
 
 
 def numbered_name(file_id: str) -> Column:
@@ -136,39 +127,31 @@ def name_within(spark: SparkSession, folder: str) -> Column:
     return F.when(below != "", below).otherwise(F.substring_index("path", "/", -1))
 
 
-def write_text_files(lines: DataFrame, folder: str, lines_per_piece: int) -> None:
-    """Write ``lines`` (name, line_no, line) to one file per name below ``folder``.
-
-    A new piece begins every ``lines_per_piece`` lines, and after a gap in the numbers, so that
-    every line reads back under its own. Earlier files of the same names are replaced.
-    """
-    target = Folder(lines.sparkSession, folder)
-    is_rerun = target.exists()
-    ordered = (
-        lines.withColumn("block", F.ceil(F.col("line_no") / lines_per_piece))
-        .repartition("name", "block")
-        .sortWithinPartitions(F.xxhash64("name"), "name", "line_no")
-    )
-    # Along sorted lines this difference stays the same until a number is skipped.
-    unbroken = F.col("line_no") - F.monotonically_increasing_id()
-    pieces = ordered.select(
-        F.concat_ws("/", "name", "block", unbroken).alias("piece"), "name", "line_no", "line"
-    )
-    write = partial(shipped(write_pieces), target.make())
-    written = materialize(pieces.mapInArrow(write, "name string, first_line bigint"))
-    if is_rerun:
-        _refuse_stale_pieces(written, folder)
-
-
-def _refuse_stale_pieces(written: DataFrame, folder: str) -> None:
-    """Raise if a longer, earlier version of a file has left pieces that would read as its own."""
-    spark = written.sparkSession
-    stale = (
-        list_files(spark, folder)
-        .withColumn("name", name_within(spark, folder))
-        .join(written, "name", "left_semi")
-        .join(written, ["name", "first_line"], "left_anti")
-        .first()
-    )
-    if stale:
-        raise FileExistsError(f"{stale.location} is left over from an earlier run; take it away")
+def _scan_in_tasks(spark: SparkSession, states: Sequence[FileState]) -> DataFrame:
+    starts = [(state.path, at) for state in states for at in range(0, state.n_bytes, BLOCK_BYTES)]
+    blocks = local_frame(spark, starts, {"path": "string", "block": "bigint"})
+    n_tasks = spark.sparkContext.defaultParallelism + len(starts) - len(states)
+    settings = shipped(TaskFolder).of(spark, states[0].path).settings
+    read = partial(shipped(_read_blocks), settings, BLOCK_BYTES)
+    return blocks.repartition(n_tasks).mapInArrow(read, "path string, block bigint, line string")
+
+
+def _read_blocks(
+    settings: dict[str, str], block_bytes: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for block in chain.from_iterable(batch.to_pylist() for batch in batches):
+        folder, _, name = block["path"].rpartition("/")
+        with io.BufferedReader(TaskFolder(folder, settings).open(name), 1 << 20) as file:
+            for lines in batched(_lines_from(file, block["block"], block_bytes), 10_000):
+                place = {column: [value] * len(lines) for column, value in block.items()}
+                yield pa.record_batch({**place, "line": lines})
+
+
+def _lines_from(file: io.BufferedReader, start: int, n_bytes: int) -> Iterator[str]:
+    """The lines that begin within ``n_bytes`` from ``start``, as Spark would read them."""
+    file.seek(max(start - 1, 0))
+    position = start - 1 + len(file.readline()) if start else 0
+    while position < start + n_bytes and (raw := file.readline()):
+        text = raw if position else raw.removeprefix(codecs.BOM_UTF8)
+        yield from (line.decode(errors="replace") for line in text.splitlines())
+        position += len(raw)

@@ -3,13 +3,13 @@
 Spark writes every change into a new folder. A numbered JSON file then lists the folders that
 make up each table, plus the jobs' progress marks. Readers follow the newest list, so they never
 see half a change, and a job that stops midway leaves nothing visible. No data file is ever
-altered or removed, which keeps earlier versions readable.
+altered, and only staged rows are ever freed, which keeps earlier versions readable.
 """
 
 import json
-import uuid
+import logging
 from bisect import bisect_left
-from collections.abc import Collection, Iterator, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from datetime import date
@@ -27,6 +27,8 @@ from shiftline.session import concurrently
 from shiftline.sources.folder import Folder
 from shiftline.sources.scratch import scratch_path, write_parquet
 
+log = logging.getLogger(__name__)
+
 # Weekly partitions, named by their Mondays. Where it is optional, none means the whole table.
 Weeks = Collection[date]
 
@@ -38,6 +40,15 @@ class CommitConflict(RuntimeError):
     """Another job changed what this transaction builds on; nothing was committed."""
 
 
+def until_committed[Result](attempt: Callable[[], Result]) -> Result:
+    """Repeat ``attempt`` for as long as another job's commit gets in the way of its own."""
+    while True:
+        try:
+            return attempt()
+        except CommitConflict as conflict:
+            log.info("trying again, since %s", conflict)
+
+
 @dataclass(frozen=True, eq=False)
 class Table:
     """A table's name, column types, weekly partition column and columns that refuse nulls."""
@@ -106,13 +117,26 @@ class Warehouse:
         yield changes
         changes.commit()
 
+    def change[Result](self, step: Callable[["Transaction"], Result]) -> Result:
+        """Run ``step`` in a transaction, and anew on the latest tables after each conflict."""
+
+        def attempt() -> Result:
+            with self.transaction() as changes:
+                return step(changes)
+
+        return until_committed(attempt)
+
+    def free(self, folders: Sequence[str]) -> None:
+        """Delete detached ``folders`` that were written through this object, and no others."""
+        self._folder.discard(folders)
+
     def write(self, table: Table, rows: DataFrame, rebalance: bool = True) -> list[str]:
         """Write the columns of ``table`` into new folders that no commit lists yet; name them.
 
         Rebalancing gathers small weeks into one file each and splits large ones evenly. It
         costs a shuffle, which rows that are already spread well can do without.
         """
-        folder = f"{table.name}/{_WRITE_PREFIX}{uuid.uuid4().hex}"
+        folder = self._folder.new_name(f"{table.name}/{_WRITE_PREFIX}")
         week = table.week_column
         rows = assert_not_null(rows.selectExpr(*table.columns).to(table.schema), table.required)
         if week:

@@ -18,7 +18,7 @@ from shiftline.operators.intervals import fuse_packed
 from shiftline.operators.ordered import running_max
 from shiftline.operators.stacking import union_all
 from shiftline.operators.validation import split_valid_rejects
-from shiftline.plans.shifts.model import EARNINGS, SHIFT_INPUTS, TAXI, is_shift, pack_trips
+from shiftline.plans.shifts.model import EARNINGS, TAXI, is_shift, pack_trips
 from shiftline.plans.tables import BRIEF_SHIFT
 from shiftline.schemas import DATASETS
 from shiftline.sources.scratch import materialize
@@ -30,10 +30,8 @@ LATENESS_LIMIT = timedelta(days=14)
 CLOSED_SHIFTS = Table("closed_shifts", BRIEF_SHIFT)
 OPEN_STRETCHES = Table("open_stretches", BRIEF_SHIFT)
 
-# Of a late trip, this keeps what identifies it and what it would have added to a shift.
-LATE_TRIPS = Table(
-    "late_trips", {name: DATASETS["trips"][name] for name in ("trip_id", *SHIFT_INPUTS)}
-)
+# Late trips are kept whole, so that they can be imported from here.
+LATE_TRIPS = Table("late_trips", DATASETS["trips"])
 
 _LATEST_START = "closed_shifts.latest_start"
 
@@ -49,8 +47,7 @@ def emit_closed_shifts(
     Loads must arrive whole and in the order of ``created_at``.
     """
     advance = partial(_advance, lateness=lateness)
-    narrow = trips.select(*LATE_TRIPS.columns)
-    return commit_batches(narrow, warehouse, CLOSED_SHIFTS.name, advance, every)
+    return commit_batches(trips, warehouse, CLOSED_SHIFTS.name, advance, every)
 
 
 def _advance(changes: Transaction, trips: DataFrame, lateness: timedelta) -> None:

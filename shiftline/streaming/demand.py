@@ -31,12 +31,16 @@ AREA_DEMAND = Table(
 
 
 def maintain_area_demand(
-    trips: DataFrame, warehouse: Warehouse, every: str | None = None
+    trips: DataFrame,
+    warehouse: Warehouse,
+    every: str | None = None,
+    n_state_stores: int = STATE_PARTITIONS,
 ) -> StreamingQuery:
     """Upsert the windows that each micro-batch changes into :data:`AREA_DEMAND`.
 
     There is no watermark, so trips count however late they are. The state store holds one row
     per area and window, which grows with the calendar but not with the number of trips.
+    ``n_state_stores`` is fixed by the first start.
     """
     windows = (
         trips.withColumnRenamed("pickup_community_area", "pickup_area")
@@ -45,7 +49,7 @@ def maintain_area_demand(
         .agg(F.count("*").alias("pickups"), F.sum("trip_total").alias("total"))
         .withColumn("window_week", week_start("window_start"))
     )
-    with state_partitions(trips.sparkSession, STATE_PARTITIONS):
+    with state_partitions(trips.sparkSession, n_state_stores):
         return commit_batches(windows, warehouse, AREA_DEMAND.name, _upsert, every)
 
 

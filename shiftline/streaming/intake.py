@@ -1,7 +1,8 @@
-"""Watch the intake folder and ingest files as they arrive, each only when it is fully written.
+"""Watch the intake folder and take every file that arrives, each only when it is fully written.
 
-The batch log knows every file that was taken, so a micro-batch that is replayed after a crash
-adds nothing twice, and whatever it had staged is loaded by the next one.
+Spark's file source would read a path once, perhaps half written, and pass over old, empty and
+oddly named files. So each trigger lists the folder and reads the new files by name. The batch log
+knows every file that was taken, so a trigger that is repeated after a crash adds nothing twice.
 """
 
 from datetime import timedelta
@@ -9,9 +10,8 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from shiftline.plans.ingest.intake import stage_files, stage_folder
-from shiftline.plans.ingest.loading import load_batches
-from shiftline.sources.text_files import number_lines, scan_text
+from shiftline.plans.ingest.arrivals import mark_files
+from shiftline.plans.ingest.intake import ingest_folder, stage_folder
 from shiftline.sources.warehouse import Warehouse
 from shiftline.streaming.runner import start_stream
 
@@ -19,39 +19,24 @@ QUIET_PERIOD = timedelta(seconds=2)
 
 
 def watch_intake(
-    warehouse: Warehouse, folder: str, every: str | None = None, notices: DataFrame | None = None
+    warehouse: Warehouse,
+    folder: str,
+    every: str | None = None,
+    quiet_period: timedelta = QUIET_PERIOD,
+    mark: bool = False,
+    load: bool = True,
 ) -> StreamingQuery:
-    """Stream the files that appear below ``folder`` through staging, cleaning and loading.
+    """Stage, clean and load the new and changed files below ``folder``, or only stage them.
 
-    Senders write a file elsewhere, or under a name that begins with ``.`` or ``_``, and rename it
-    when it is complete. ``notices`` gives the paths and times of arrival of numbered files.
+    A file is taken when nothing has been written to it for ``quiet_period``. With ``mark`` it is
+    then renamed as staged or failed, and taken again if it is renamed back.
     """
+    take = ingest_folder if load else stage_folder
 
-    def ingest(scan: DataFrame, _batch_no: int) -> None:
-        found = number_lines(scan)
-        arrived = found.files
-        if notices is not None:
-            arrived = notices.join(arrived, "file_id", "left_semi")
-        stage_files(warehouse, arrived, found.lines)
-        load_batches(warehouse)
-
-    lines = scan_text(warehouse.spark.readStream, folder)
-    return start_stream(lines, warehouse, "intake", ingest, every)
-
-
-def poll_intake(
-    warehouse: Warehouse, folder: str, every: str, quiet_period: timedelta = QUIET_PERIOD
-) -> StreamingQuery:
-    """Like :func:`watch_intake`, for senders that write files in place or reuse their names.
-
-    Spark's file source would read such a file once, perhaps half written, and never again. Here
-    the folder is listed at every trigger, and a new or changed file is taken when nothing has
-    been written to it for ``quiet_period``.
-    """
-
-    def ingest(_tick: DataFrame, _batch_no: int) -> None:
-        stage_folder(warehouse, folder, quiet_period=quiet_period)
-        load_batches(warehouse)
+    def look(_tick: DataFrame, _batch_no: int) -> None:
+        take(warehouse, folder, quiet_period=quiet_period)
+        if mark:
+            mark_files(warehouse, folder)
 
     ticks = warehouse.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
-    return start_stream(ticks, warehouse, "intake_poll", ingest, every)
+    return start_stream(ticks, warehouse, None, look, every)

@@ -4,20 +4,26 @@ The rows arrive in several deliveries, and each job is stopped and restarted bet
 """
 
 from collections.abc import Callable, Collection
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shiftline.plans.ingest.archive import inserted_trips, while_importing
+from shiftline.plans.ingest.arrivals import MARKED_ENDING
+from shiftline.plans.ingest.ledger import Status, has_status, read_ledger
 from shiftline.plans.ingest.rules import STAGED_ROW, WEEKLY_KEY
 from shiftline.plans.shifts.incremental import read_shifts
 from shiftline.plans.shifts.model import SHIFT_INPUTS
+from shiftline.plans.tables import MARKED_FILES
 from shiftline.schemas import DATASETS, RIDE_FIELDS
 from shiftline.sources.datasets import read_dataset, stream_parquet
+from shiftline.sources.file_replay import LONGEST_PAUSE, FileReplay, with_archived_numbers
 from shiftline.sources.replay import DELIVERIES, Deliveries
 from shiftline.sources.scratch import scratch_scope
 from shiftline.sources.warehouse import Warehouse
-from shiftline.streaming.closing import CLOSED_SHIFTS, LATE_TRIPS, emit_closed_shifts
+from shiftline.streaming.closing import CLOSED_SHIFTS, emit_closed_shifts
 from shiftline.streaming.demand import AREA_DEMAND, DEMAND_INPUTS, maintain_area_demand
 from shiftline.streaming.intake import watch_intake
 from shiftline.streaming.quality import BATCH_MONITOR, PASSED_TRIPS, deduplicate, monitor_rejects
@@ -53,12 +59,32 @@ def _replay(
 def watch_intake_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Let the intake files appear in a watched folder and return the trips they add."""
     warehouse = Warehouse.scratch(spark)
-    notices = read_dataset(spark, data_dir, "intake_files")
-    lines = read_dataset(spark, data_dir, "intake_lines")
-    waves = while_importing(warehouse, data_dir, lambda: Deliveries.of_files(notices, lines))
-    waves.feed(lambda folder: watch_intake(warehouse, folder, notices=notices))
-    origin = ("batch_id AS file_id", "row_no AS line_no")
-    return inserted_trips(warehouse).selectExpr(*RIDE_FIELDS, "trip_week", *origin)
+    sender = while_importing(warehouse, data_dir, lambda: FileReplay.of(spark, data_dir))
+    sender.feed(partial(watch_intake, warehouse, quiet_period=LONGEST_PAUSE))
+    batches = sender.trace(read_ledger(warehouse.snapshot())).select("batch_id", "file_id")
+    trips = inserted_trips(warehouse).join(batches, "batch_id")
+    trips = trips.selectExpr(*RIDE_FIELDS, "trip_week", "file_id", "row_no AS line_no")
+    return with_archived_numbers(trips, read_dataset(spark, data_dir, "intake_lines"))
+
+
+def watch_and_mark_folder(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage and rename arriving files, take them again once renamed back, and list each attempt."""
+    warehouse, sender = Warehouse.scratch(spark), FileReplay.of(spark, data_dir)
+    watch = partial(watch_intake, warehouse, quiet_period=LONGEST_PAUSE, mark=True, load=False)
+    sender.feed(watch)
+    sender.put_back(watch)
+    ledger = read_ledger(warehouse.snapshot()).where(~has_status(Status.IGNORED))
+    mark = F.regexp_extract("marked_path", MARKED_ENDING, 0)
+    attempts = sender.trace(ledger).join(warehouse.read(MARKED_FILES), "batch_id", "left")
+    return attempts.select(
+        "file_id",
+        F.expr("IF(batch_id != first_id, 2, 1) AS attempt"),
+        "path",
+        F.coalesce(F.regexp_replace("path", r"\.csv\z", mark), "path").alias("marked_path"),
+        F.when(has_status(Status.STAGE_FAILED), "failed").otherwise("staged").alias("status"),
+        "n_lines",
+        "n_staged",
+    )
 
 
 def stream_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,7 +95,7 @@ def stream_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_closed_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return the shifts that were emitted as final under a lateness limit of two weeks."""
-    warehouse = _replay(spark, data_dir, "trips", emit_closed_shifts, LATE_TRIPS.columns)
+    warehouse = _replay(spark, data_dir, "trips", emit_closed_shifts)
     return warehouse.read(CLOSED_SHIFTS)
 
 

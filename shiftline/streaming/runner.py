@@ -5,6 +5,7 @@ accept rows however late, so no watermark could ever evict anything, and a table
 only the weeks that a batch touches.
 """
 
+import json
 import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -12,7 +13,8 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from shiftline.sources.scratch import scratch_scope
+from shiftline.sources.folder import Folder
+from shiftline.sources.scratch import scratch_path, scratch_scope
 from shiftline.sources.warehouse import Transaction, Warehouse
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
@@ -38,26 +40,28 @@ def state_partitions(spark: SparkSession, count: int) -> Iterator[None]:
 def start_stream(
     stream: DataFrame,
     warehouse: Warehouse,
-    name: str,
+    name: str | None,
     handle: Callable[[DataFrame, int], None],
     every: str | None,
 ) -> StreamingQuery:
     """Pass the new and changed rows of ``stream`` to ``handle``, one micro-batch at a time.
 
-    The checkpoint is kept beside the warehouse's tables. The query looks for new rows at the
-    interval ``every``, such as ``"30 seconds"``. Without one, it stops when it has caught up.
+    The checkpoint is kept under ``name`` beside the warehouse's tables; a stream without a name
+    remembers nothing. The query looks for new rows at the interval ``every``, such as
+    ``"30 seconds"``. Without one, it stops when it has caught up.
     """
 
     def handle_in_scope(rows: DataFrame, batch_no: int) -> None:
         with scratch_scope(warehouse.spark):
             handle(rows, batch_no)
 
+    checkpoint = _checkpoint(warehouse, name) if name else scratch_path(warehouse.spark, "stream")
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
         stream.writeStream.foreachBatch(handle_in_scope)
         .outputMode("update")
         .trigger(**trigger)
-        .option("checkpointLocation", f"{warehouse.root}/_streams/{name}")
+        .option("checkpointLocation", checkpoint)
         .start()
     )
 
@@ -72,16 +76,29 @@ def commit_batches(
     """Run ``apply`` on each micro-batch in a transaction that also records the batch's number.
 
     A batch that Spark replays after a crash is thus recognised, and changes no table again.
+    Numbers start afresh with a new checkpoint, so a stream whose checkpoint was lost is refused.
     """
-    next_batch = f"{name}.next_batch"
+    next_batch, writer = f"{name}.next_batch", f"{name}.query_id"
+    checkpoint = Folder(warehouse.spark, _checkpoint(warehouse, name))
 
     def handle(rows: DataFrame, batch_no: int) -> None:
-        with warehouse.transaction() as changes:
+        query_id = json.loads(checkpoint.read_text("metadata"))["id"]
+
+        def apply_once(changes: Transaction) -> None:
+            if changes.mark(writer) not in (None, query_id):
+                raise RuntimeError(f"{checkpoint.uri} is not the checkpoint that the tables stem from")
             if batch_no >= (changes.mark(next_batch) or 0):
                 apply(changes, rows)
                 changes.set_mark(next_batch, batch_no + 1)
+                changes.set_mark(writer, query_id)
             else:
                 # Stateful operators save their state only if the batch is computed.
                 rows.write.format("noop").mode("append").save()
 
+        warehouse.change(apply_once)
+
     return start_stream(stream, warehouse, name, handle, every)
+
+
+def _checkpoint(warehouse: Warehouse, name: str) -> str:
+    return f"{warehouse.root}/_streams/{name}"

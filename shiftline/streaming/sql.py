@@ -1,12 +1,29 @@
 """The final results of the streaming queries, as DuckDB SQL over the whole input datasets."""
 
-from shiftline.plans.ingest.sql import INTAKE_LOAD, RIDE, checked
+from shiftline.plans.ingest.sql import INTAKE_LOAD, IS_MARKED, IS_RAGGED, RIDE, checked
 from shiftline.plans.reports.sql import WEEKLY_TOP_SHIFTS
 from shiftline.plans.shifts.sql import placed, shifts
 
 TRIPS_FROM_INTAKE = f"""
 WITH {INTAKE_LOAD} SELECT {RIDE}, trip_week, batch_id AS file_id, row_no AS line_no FROM inserted"""
 
+MARKED_ATTEMPTS = f"""
+WITH files AS (
+    SELECT file_id, path, arrived_at,
+        if(bool_or(line_no != 1 AND {IS_RAGGED}), 'failed', 'staged') AS status,
+        count(*) FILTER (line_no != 1) AS n_records, n_records + sign(count(line)) AS n_lines
+    FROM (SELECT DISTINCT * FROM intake_files) LEFT JOIN intake_lines USING (file_id)
+    WHERE NOT {IS_MARKED} GROUP BY file_id, path, arrived_at),
+attempts AS (
+    SELECT *, 1 AS attempt FROM files
+    UNION ALL
+    SELECT *, 2 FROM files WHERE path LIKE '%.csv'
+    QUALIFY row_number() OVER (PARTITION BY path ORDER BY arrived_at DESC, file_id DESC) = 1)
+SELECT file_id, attempt, path,
+    if(path LIKE '%.csv', path[:-4] || status || '.csv', path) AS marked_path, status, n_lines,
+    if(status = 'staged', n_records, 0) AS n_staged
+FROM attempts"""
+
 CLOSED_SHIFTS = f"""
 WITH on_time AS (
     FROM trips

@@ -42,7 +42,16 @@ def test_the_daily_routine(run, warehouse, tmp_path):
     run("salvage", warehouse.root)
     run("compact", warehouse.root)
     assert "cab...cab" in run("report", warehouse.root, "--places", 1)
-    assert "/staging/" in run("unused", warehouse.root)
+    assert "/failed_batches/" in run("unused", warehouse.root)
+    assert not Path(warehouse.root.removeprefix("file:"), "staging").exists()
+
+
+def test_workers_ingest_and_the_week_that_never_came_is_shown(run, warehouse, tmp_path):
+    for week in ("2024-week-52", "2025-week-2"):
+        write_csv(tmp_path / f"intake/trips-{week}.csv", trip(week))
+    run("work", warehouse.root, tmp_path / "intake", "--workers", 2)
+    shown = run("missing", warehouse.root)
+    assert re.findall(r"\|(\S+) 00:00:00.*\|(\w+)\|", shown) == [("2024-12-30", "missing")]
 
 
 def test_mending_stored_trips(run, warehouse, tmp_path):

@@ -5,12 +5,12 @@ from pathlib import Path
 import pytest
 
 from shiftline.plans.ingest.exports import split_exports
-from shiftline.sources.text_files import (
-    list_files,
-    read_listed_files,
-    read_text_files,
-    write_text_files,
-)
+from shiftline.plans.ingest.intake import ingest_folder
+from shiftline.plans.tables import TRIPS
+from shiftline.sources import text_files
+from shiftline.sources.folder import Folder
+from shiftline.sources.line_writer import write_text_files
+from shiftline.sources.text_files import list_files, read_text_files
 from tests.compare import tuples
 from tests.rows import HEADER, csv_line, frame, trip, write_csv
 
@@ -18,45 +18,61 @@ LINE = {"name": "string", "line_no": "bigint", "line": "string"}
 
 SUNDAY = csv_line(trip("sunday", trip_start="12/29/2024 11:59:59 PM"))
 MONDAY = csv_line(trip("monday", trip_start="12/30/2024 12:00:00 AM", company='Cabs, "R" us'))
-FRIDAY = csv_line(trip("friday", trip_start="1/3/2025 9:00:00 am"))
+FRIDAY = csv_line(trip("friday", end=800, trip_start="1/3/2025 9:00:00 am"))
 
 
-def contents(folder: Path) -> dict[str, list[str]]:
-    files = [path for path in folder.rglob("*") if path.is_file()]
+def contents(spark, folder: Path) -> dict[str, list[str]]:
+    """The files that an intake would see."""
+    files = [Path(file.state.path.removeprefix("file:")) for file in list_files(spark, str(folder))]
     return {str(path.relative_to(folder)): path.read_text().splitlines() for path in files}
 
 
-def test_lines_come_back_exactly_from_pieces(spark, tmp_path):
+@pytest.fixture
+def small_blocks(spark):
+    """A session that reads files in many tasks and shuffles every join."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", 1000)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    return session
+
+
+def test_lines_come_back_exactly_from_one_file_of_many_parts(spark, tmp_path):
     texts = ["\N{ZERO WIDTH NO-BREAK SPACE}id", "", " é\t", '"\\', "\0", "x" * 70_000, "", "last"]
-    numbered = list(zip([1, 2, 3, 4, 7, 8, 9, 20], texts))
-    folder = str(tmp_path / "a b+c%20")
-    write_text_files(frame(spark, [("a.csv", *line) for line in numbered], LINE), folder, 3)
-    found = read_text_files(spark, folder)
-    assert tuples(found.lines, "line_no", "line") == numbered
+    rows = [("a.csv", *line) for line in zip([1, 2, 3, 4, 7, 8, 9, 20], texts)]
+    folder = tmp_path / "a b+c%20"
+    write_text_files(frame(spark, rows, LINE), str(folder), 3)
+    found = read_text_files(spark, str(folder))
+    assert tuples(found.lines, "line_no", "line") == list(enumerate(texts, 1))
     assert tuples(found.files, "path") == [(f"file:{folder}/a.csv",)]
+    assert [path.name for path in folder.iterdir()] == ["a.csv"]
 
 
-def test_lines_keep_their_numbers_across_tasks_and_shuffled_joins(spark, tmp_path):
-    (tmp_path / "long.csv").write_text("\r\n".join(map(str, range(1, 5001))))
-    session = spark.newSession()
-    session.conf.set("spark.sql.files.maxPartitionBytes", 1000)
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
-    lines = read_listed_files(str(tmp_path), list_files(session, str(tmp_path))).lines
+@pytest.mark.parametrize("name", ["long [1]*.csv", "_long.csv"])
+def test_lines_keep_their_numbers_across_tasks_and_shuffled_joins(
+    small_blocks, tmp_path, monkeypatch, name
+):
+    monkeypatch.setattr(text_files, "BLOCK_BYTES", 1001)
+    (tmp_path / name).write_text("\r\n".join(map(str, range(1, 5001))), encoding="utf-8-sig")
+    lines = read_text_files(small_blocks, str(tmp_path)).lines
     assert tuples(lines, "line_no", "line") == [(no, str(no)) for no in range(1, 5001)]
 
 
-def test_pieces_left_by_a_longer_version_are_not_silently_kept(spark, tmp_path):
-    lines = frame(spark, [("a.csv", no, "x") for no in (1, 2, 3)], LINE)
-    write_text_files(lines, str(tmp_path), 2)
-    with pytest.raises(FileExistsError, match="from-line-3"):
-        write_text_files(lines.where("line_no < 3"), str(tmp_path), 2)
+def test_other_file_systems_are_listed_like_a_mounted_one(spark, tmp_path):
+    for name in ("a.csv", "_b.csv", ".c/d.csv", ".shiftline-1/draft"):
+        write_csv(tmp_path / name, modified=1000)
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.far.link./in", f"file://{tmp_path}")
+    far = Folder(spark, "viewfs://far/in")
+    names = [f"viewfs://far/in/{name}" for name in (".c/d.csv", "_b.csv", "a.csv")]
+    assert far.files() == [(name, len(HEADER) + 1, 10**9) for name in names]
+    assert [state[1:] for state in Folder(spark, str(tmp_path)).files()] == [far.files()[0][1:]] * 3
+    assert all(map(far.still_has, far.files()))
 
 
 def test_an_export_is_split_by_iso_week_unless_a_start_is_bad(spark, tmp_path, caplog):
     write_csv(tmp_path / "in/good.csv", FRIDAY, SUNDAY, MONDAY, FRIDAY)
     write_csv(tmp_path / "in/bad.csv", MONDAY, trip("year first"))
     result = split_exports(spark, str(tmp_path / "in"), str(tmp_path / "out"))
-    assert contents(tmp_path / "out") == {
+    assert contents(spark, tmp_path / "out") == {
         "good.csv.weeks/trips-2024-week-52.csv": [HEADER, SUNDAY],
         "good.csv.weeks/trips-2025-week-1.csv": [HEADER, FRIDAY, MONDAY, FRIDAY],
     }
@@ -64,7 +80,28 @@ def test_an_export_is_split_by_iso_week_unless_a_start_is_bad(spark, tmp_path, c
     assert "bad.csv, line 3" in caplog.text
 
 
-def test_a_rerun_replaces_the_weekly_files(spark, tmp_path):
-    for lines in ([MONDAY, FRIDAY], [FRIDAY]):
-        split_exports(spark, str(write_csv(tmp_path / "all.csv", *lines)), str(tmp_path / "out"))
-    assert contents(tmp_path / "out") == {"all.csv.weeks/trips-2025-week-1.csv": [HEADER, FRIDAY]}
+def test_a_week_that_many_tasks_read_is_still_one_file(small_blocks, tmp_path):
+    rides = [f"{no}{(MONDAY, SUNDAY, FRIDAY)[no % 3]}" for no in range(300)]
+    export = write_csv(tmp_path / "all.csv", *rides)
+    split_exports(small_blocks, str(export), str(tmp_path / "out"))
+    assert contents(small_blocks, tmp_path / "out") == {
+        "all.csv.weeks/trips-2024-week-52.csv": [HEADER, *rides[1::3]],
+        "all.csv.weeks/trips-2025-week-1.csv": [HEADER, *(r for r in rides if "sunday" not in r)],
+    }
+
+
+@pytest.mark.parametrize(
+    ("lines", "files", "trip_ids"),
+    [
+        ([FRIDAY], {"all.csv.weeks/trips-2025-week-1.csv": [HEADER, FRIDAY]}, [("friday",)]),
+        ([], {}, []),
+        ([FRIDAY, "no,start,time"], {}, []),
+    ],
+    ids=["fewer weeks and lines", "no rides", "refused"],
+)
+def test_a_rerun_leaves_no_stale_line(spark, warehouse, tmp_path, lines, files, trip_ids):
+    for version in ([SUNDAY, MONDAY, FRIDAY], lines):
+        split_exports(spark, str(write_csv(tmp_path / "all.csv", *version)), str(tmp_path / "out"))
+    assert contents(spark, tmp_path / "out") == files
+    ingest_folder(warehouse, str(tmp_path / "out"))
+    assert tuples(warehouse.read(TRIPS), "trip_id") == trip_ids

@@ -1,24 +1,27 @@
 """From files and batches to the trips table: failures, repeats, stops and rival writers."""
 
 from datetime import timedelta
+from functools import partial
 from pathlib import Path
 from uuid import uuid4
 
 import pytest
 from pyspark.sql import functions as F
 
-from shiftline.plans.ingest import loading, queries
+from shiftline.plans.ingest import intake, loading, queries
 from shiftline.plans.ingest.cleaning import clean_batches
 from shiftline.plans.ingest.corrections import apply_corrections
 from shiftline.plans.ingest.intake import ingest_folder, reingest_file, stage_folder, stage_parquet
-from shiftline.plans.ingest.ledger import read_ledger, still_staged
+from shiftline.plans.ingest.ledger import read_ledger, still_staged, stored_for_staging
 from shiftline.plans.ingest.lenient import salvage_failed
 from shiftline.plans.ingest.loading import commit_load, load_batches, prepare_load
-from shiftline.plans.ingest.sql import ROWS_THAT_MAY_WIN
+from shiftline.plans.ingest.sql import FILE_LEDGER, ROWS_THAT_MAY_WIN, STEPS_OF_FILES
 from shiftline.plans.shifts.incremental import read_shifts, update_shifts
 from shiftline.plans.tables import QUARANTINE, REJECTS, STAGING, TRIPS
-from shiftline.sources.warehouse import CommitConflict
-from tests.compare import run_sql, tuples
+from shiftline.session import concurrently
+from shiftline.sources.text_files import read_files
+from shiftline.sources.warehouse import CommitConflict, Warehouse
+from tests.compare import assert_matches_sql, run_sql, tuples
 from tests.rows import HEADER, at, batch, csv_line, trip, write_csv, write_dataset
 
 INVERTED = trip("inverted", start=9, end=8)
@@ -107,6 +110,63 @@ def test_a_file_that_was_just_written_to_has_to_wait(warehouse, tmp_path):
     assert ledger(warehouse) == [("done.csv", "staged", 1, 0, 0, 0)]
 
 
+def test_every_file_gets_an_outcome_whatever_its_name_or_size(warehouse, tmp_path):
+    for name in ("_depot.csv", ".depot.csv", "_late/10:30.csv"):
+        write_csv(tmp_path / "intake" / name, trip(name))
+    (tmp_path / "intake/empty.csv").touch()
+    ingest_folder(warehouse, str(tmp_path / "intake"))
+    assert sorted(ledger(warehouse)) == [
+        *((name, "loaded", 1, 0, 1, 0) for name in (".depot.csv", "10:30.csv", "_depot.csv")),
+        ("empty.csv", "loaded", 0, 0, 0, 0),
+    ]
+
+
+def test_only_new_files_are_opened_and_one_that_grows_meanwhile_waits(
+    warehouse, tmp_path, monkeypatch
+):
+    folder, opened = tmp_path / "intake", []
+
+    def read_while_one_grows(spark, files):
+        opened.append([Path(file.state.path).name for file in files])
+        found = read_files(spark, files)
+        write_csv(folder / "growing.csv", trip("first"), trip("second"))
+        return found
+
+    write_csv(folder / "known.csv", trip("known"))
+    stage_folder(warehouse, str(folder))
+    write_csv(folder / "backdated.csv", trip("backdated"), modified=1000)
+    write_csv(folder / "growing.csv", trip("first"))
+    monkeypatch.setattr(intake, "read_files", read_while_one_grows)
+    stage_folder(warehouse, str(folder))
+    assert opened == [["backdated.csv", "growing.csv"], ["backdated.csv"]]
+    assert ids(warehouse.read(STAGING)) == ["backdated", "known"]
+
+
+def test_stagers_at_once_all_commit_and_take_no_file_twice(spark, warehouse, tmp_path):
+    folders = [str(write_csv(tmp_path / name / "a.csv", trip(name)).parent) for name in "xyy"]
+    concurrently(spark, [partial(stage_folder, warehouse, folder) for folder in folders])
+    assert ids(warehouse.read(STAGING)) == ["x", "y"]
+
+
+def test_a_reused_batch_id_is_refused(warehouse, stage):
+    stage(*batch(1, trip("one")))
+    for _ in ("while it waits", "after its load"):
+        with pytest.raises(ValueError, match="batch_id 1 is taken"):
+            stage(*batch(1, trip("other")))
+        load_batches(warehouse)
+    assert ids(warehouse.read(TRIPS)) == ["one"]
+
+
+def test_a_load_frees_only_the_staging_that_its_own_run_wrote(spark, warehouse, tmp_path):
+    sent = [write_dataset(tmp_path / str(n), "staged_trips", batch(n, trip(str(n)))) for n in range(3)]
+    stage_parquet(Warehouse(spark, warehouse.root), sent[0], copy=True)
+    stage_parquet(warehouse, sent[1], copy=True)
+    stage_parquet(warehouse, sent[2])
+    load_batches(warehouse)
+    assert ids(warehouse.read(TRIPS)) == ["0", "1", "2"]
+    assert ids(stored_for_staging(warehouse)) == ["0"] and all(Path(path).exists() for path in sent)
+
+
 def test_files_that_stray_from_the_layout_can_be_staged_by_their_header(warehouse, tmp_path):
     header, ride = HEADER.split(","), csv_line(trip("reversed", company="")).split(",")
     files = {
@@ -157,6 +217,17 @@ def test_the_slower_of_two_loads_yields_and_is_stamped_later(warehouse, stage):
     assert tuples(read_shifts(warehouse), "trip_count") == [(2,)]
 
 
+def test_the_slower_load_rewrites_only_the_weeks_that_clash(warehouse, stage):
+    stage(*batch(1, trip("both"), trip("next week", 170, 171)), *batch(2, trip("both")))
+    slow = prepare_load(warehouse.snapshot(), only=F.col("batch_id") == 1)
+    load_batches(warehouse, only=F.col("batch_id") == 2)
+    commit_load(slow)
+    stored = warehouse.snapshot().folders_of(TRIPS)
+    assert [folder in stored for folder in slow.folders[TRIPS]] == [False, True]
+    update_shifts(warehouse)
+    assert tuples(read_shifts(warehouse), "trip_count") == [(1,), (1,)]
+
+
 def test_a_batch_cannot_be_loaded_by_two_jobs(warehouse, stage):
     stage(*batch(1, trip("one"), INVERTED))
     rival = prepare_load(warehouse.snapshot())
@@ -167,13 +238,13 @@ def test_a_batch_cannot_be_loaded_by_two_jobs(warehouse, stage):
 
 
 def test_a_failing_worker_leaves_only_its_own_batches_waiting(warehouse, stage, monkeypatch):
-    def share_of(worker: int, _workers: int):
-        if worker == 0:
+    def commit_or_die(load) -> None:
+        if load.outcomes.first().batch_id == 0:
             raise OSError("worker lost")
-        return F.col("batch_id") == worker
+        commit_load(load)
 
     stage(*batch(0, trip("waits")), *batch(1, trip("loads")))
-    monkeypatch.setattr(loading, "share_of", share_of)
+    monkeypatch.setattr(loading, "commit_load", commit_or_die)
     with pytest.raises(OSError, match="worker lost"):
         loading.load_concurrently(warehouse, workers=2)
     assert ids(warehouse.read(TRIPS)) == ["loads"]
@@ -187,6 +258,14 @@ def test_concurrent_workers_insert_each_new_trip_once(spark, awkward_dir):
     assert [row[:2] for row in inserted] == sorted({row[:2] for row in allowed})
 
 
+def test_a_pool_of_workers_logs_every_step_of_every_file(spark, awkward_dir):
+    steps = queries.ingest_with_worker_pool(spark, awkward_dir)
+    assert_matches_sql(steps.drop("worker_no", "n_inserted"), STEPS_OF_FILES, awkward_dir)
+    n_new = sum(run_sql(FILE_LEDGER, awkward_dir)["n_inserted"].to_pylist())
+    assert steps.agg(F.sum("n_inserted")).first()[0] == n_new
+    assert tuples(steps.select("worker_no").distinct()) == [(1,), (2,), (3,), (4,)]
+
+
 def test_salvage_empties_the_failed_batches_into_trips_and_quarantine(warehouse, stage):
     stage(*batch(1, trip("saved"), trip("known"), BAD_NUMBER, INVERTED), *batch(2, trip("known")))
     load_batches(warehouse)

@@ -87,14 +87,22 @@ def test_fewer_patterns_than_types_each_get_their_own(spark, tmp_path):
     assert day == twin != night
 
 
-def test_the_forecast_holds_up_against_each_areas_mean(spark, real_dir):
-    past = trips_before(queries.FORECAST_FROM, real_dir)
+def forecast_error_against_each_areas_mean(spark, data_dir: str) -> float:
+    past = trips_before(queries.FORECAST_FROM, data_dir)
     n_hours = (queries.FORECAST_FROM - past.trip_start.min().normalize()) / pd.Timedelta(hours=1)
     means = past.pickup_community_area.value_counts() / n_hours
-    week = fetch(queries.forecast_area_demand(spark, real_dir))
+    week = fetch(queries.forecast_area_demand(spark, data_dir))
     assert len(week) == 168 * len(means)
     baseline_error = ((week.pickups - week.pickup_area.map(means)) ** 2).sum()
-    assert ((week.pickups - week.forecast) ** 2).sum() <= 1.05 * baseline_error
+    return ((week.pickups - week.forecast) ** 2).sum() / baseline_error
+
+
+def test_the_forecast_holds_up_against_each_areas_mean(spark, real_dir):
+    assert forecast_error_against_each_areas_mean(spark, real_dir) <= 1.05
+
+
+def test_the_forecast_beats_each_areas_mean_given_enough_trips(spark, large_dir):
+    assert forecast_error_against_each_areas_mean(spark, large_dir) <= 0.9
 
 
 @pytest.mark.parametrize(

@@ -32,6 +32,7 @@ SQL = {
     ingest.reingest_files: ingest_sql.REPEATED_ATTEMPTS,
     ingest.clean_staged_batches: ingest_sql.REJECTED_ROWS,
     ingest.load_staged_trips: ingest_sql.TRIPS_NEW_TO_THEIR_WEEK,
+    ingest.drop_loaded_batches: ingest_sql.ROWS_OF_FAILED_BATCHES,
     ingest.load_trips_global_dedup: ingest_sql.TRIPS_NEW_TO_THE_TABLE,
     ingest.resume_staged_loads: ingest_sql.BATCH_OUTCOMES,
     ingest.load_with_row_quarantine: ingest_sql.ROW_OUTCOMES,
@@ -47,6 +48,7 @@ SQL = {
     shifts.assign_trips_to_shifts: shifts_sql.TRIPS_IN_SHIFTS,
     shifts.shift_table_versions: shifts_sql.WEEKLY_FIGURES_BY_VERSION,
     shifts.retract_load_repair_shifts: shifts_sql.SHIFTS_AFTER_RETRACTION,
+    shifts.corrections_to_shifts: ingest_sql.CORRECTED_SHIFTS,
     shifts.backfill_week_shifts: shifts_sql.SHIFTS_REACHING_INTO_WEEK,
     streaming.stream_shifts: shifts_sql.SHIFTS,
     reports.weekly_top_shifts: reports_sql.WEEKLY_TOP_SHIFTS,
@@ -58,6 +60,7 @@ SQL = {
     quality.staged_column_profile: quality_sql.COLUMN_PROFILE,
     quality.reject_reasons_by_source: quality_sql.REJECT_REASONS,
     quality.intake_header_drift: quality_sql.HEADER_DRIFT,
+    quality.missing_weekly_files: quality_sql.WEEKLY_COVERAGE,
     quality.ignored_duplicate_diffs: quality_sql.LOST_CORRECTIONS,
     quality.reject_recovery_status: quality_sql.RECOVERY_STATUS,
     quality.trip_ids_in_several_weeks: quality_sql.IDS_IN_SEVERAL_WEEKS,
@@ -83,6 +86,7 @@ SQL = {
     network.area_flow_matrix: network_sql.FLOW_MATRIX,
     network.pickup_hotspots: network_sql.HOTSPOTS,
     streaming.watch_intake_stream: streaming_sql.TRIPS_FROM_INTAKE,
+    streaming.watch_and_mark_folder: streaming_sql.MARKED_ATTEMPTS,
     streaming.stream_closed_shifts: streaming_sql.CLOSED_SHIFTS,
     streaming.stream_weekly_top_shifts: streaming_sql.LIVE_TOP_SHIFTS,
     streaming.stream_taxi_status: streaming_sql.TAXI_STATUS,

@@ -61,7 +61,8 @@ def test_islands_that_reach_into_a_period_come_whole(spark):
     chain = [("chain", at(24 * day), at(24 * day + 24)) for day in range(-200, 200)]
     ranges, start, end = random_ranges(2) + chain, at(100), at(120)
     wanted = [(key, lo, hi) for key, lo, hi in bounds_of_islands(ranges) if lo < end and hi > start]
-    assert tuples(islands_reaching(frame(spark, ranges, RANGE), ["key"], start, end)) == wanted
+    rows = frame(spark, ranges, RANGE)
+    assert tuples(islands_reaching(lambda _margin: rows, ["key"], start, end)) == wanted
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])

@@ -5,13 +5,15 @@ from collections.abc import Iterator
 import pyarrow as pa
 import pytest
 from pyspark import TaskContext
+from pyspark.errors import PythonException
 from pyspark.sql import DataFrame
 
 from shiftline.plans.ingest.storage import import_trips
 from shiftline.plans.tables import TRIPS
+from shiftline.sources import text_files
 from shiftline.sources.datasets import read_trips
-from shiftline.sources.line_writer import write_pieces
-from shiftline.sources.text_files import number_lines, read_text_files, scan_text
+from shiftline.sources.line_writer import join_parts, write_text_files
+from shiftline.sources.text_files import list_files, read_text_files, scan_lines
 from tests.compare import tuples
 
 
@@ -33,21 +35,29 @@ def test_a_retried_write_stores_each_trip_once(spark, warehouse, small_dir):
     assert tuples(warehouse.read(TRIPS), *key) == tuples(trips, *key)
 
 
-def test_a_retried_read_numbers_the_lines_alike(spark, tmp_path):
+def test_a_retried_read_numbers_the_lines_alike(spark, tmp_path, monkeypatch):
     (tmp_path / "a.csv").write_text("one\ntwo\nthree\n")
-    found = number_lines(failing_once(scan_text(spark.read, str(tmp_path))))
+    monkeypatch.setattr(text_files, "scan_lines", lambda *given: failing_once(scan_lines(*given)))
+    found = read_text_files(spark, str(tmp_path))
     assert tuples(found.lines, "line_no", "line") == [(1, "one"), (2, "two"), (3, "three")]
 
 
-def test_a_file_that_was_broken_off_is_never_seen(spark, tmp_path):
-    lines = pa.record_batch({"piece": ["p"], "name": ["a.csv"], "line_no": [1], "line": ["one"]})
+def test_a_retried_writer_puts_each_line_into_its_file_once(spark, tmp_path):
+    lines = spark.range(1, 6).selectExpr("'a.csv' AS name", "id AS line_no", "string(id) AS line")
+    write_text_files(failing_once(lines), str(tmp_path), lines_per_part=2)
+    assert (tmp_path / "a.csv").read_text() == "1\n2\n3\n4\n5\n"
 
-    def broken_off() -> Iterator[pa.RecordBatch]:
-        yield lines
-        raise OSError("executor lost")
 
-    with pytest.raises(OSError, match="executor lost"):
-        list(write_pieces(f"file:{tmp_path}", broken_off()))
-    assert read_text_files(spark, str(tmp_path)).lines.isEmpty()
-    list(write_pieces(f"file:{tmp_path}", iter([lines])))
-    assert tuples(read_text_files(spark, str(tmp_path)).lines, "line") == [("one",)]
+def test_a_file_that_was_broken_off_is_never_seen(spark, tmp_path):
+    work = tmp_path / ".shiftline-work"
+    work.mkdir()
+    (work / "0").write_text("one\n")
+    plan = spark.range(2).selectExpr(
+        "'a.csv' AS name", "id AS turn", "string(id) AS part", "0 AS skip", "'head' AS head"
+    )
+    with pytest.raises(PythonException, match="FileNotFoundError"):
+        join_parts(plan, str(work), str(tmp_path))
+    assert list_files(spark, str(tmp_path)) == []
+    (work / "1").write_text("two\n")
+    join_parts(plan, str(work), str(tmp_path))
+    assert (tmp_path / "a.csv").read_text() == "head\none\ntwo\n"

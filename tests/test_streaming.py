@@ -1,23 +1,28 @@
 """Streams across crashes and restarts, and while they keep running."""
 
+import os
 import time
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from datetime import timedelta
 from itertools import count
+from pathlib import Path
 from uuid import uuid4
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from shiftline.plans.ingest import intake
 from shiftline.plans.ingest.ledger import read_ledger
-from shiftline.plans.tables import REJECTS, TRIPS
+from shiftline.plans.ingest.loading import commit_load
+from shiftline.plans.ingest.storage import compact
+from shiftline.plans.tables import BATCH_LOG, MARKED_FILES, REJECTS, TRIPS
 from shiftline.schemas import DATASETS
 from shiftline.sources.datasets import stream_parquet
 from shiftline.sources.warehouse import Warehouse
 from shiftline.streaming.closing import CLOSED_SHIFTS, LATE_TRIPS, emit_closed_shifts
 from shiftline.streaming.demand import AREA_DEMAND, maintain_area_demand
-from shiftline.streaming.intake import poll_intake, watch_intake
+from shiftline.streaming.intake import watch_intake
 from shiftline.streaming.quality import (
     BATCH_MONITOR,
     PASSED_TRIPS,
@@ -25,11 +30,13 @@ from shiftline.streaming.quality import (
     deduplicate,
     monitor_rejects,
 )
+from shiftline.streaming.runner import commit_batches
 from shiftline.streaming.shifts import LIVE_SHIFTS, maintain_shifts
 from tests.compare import tuples
 from tests.rows import at, batch, trip, write_csv, write_dataset
 
 TWO_WEEKS = 14 * 24
+A_MONTH_AGO = time.time() - 31 * 86400
 
 
 @pytest.fixture
@@ -90,9 +97,11 @@ def test_a_shift_closes_only_when_no_trip_on_time_can_touch_it(warehouse, delive
     deliver(emit_closed_shifts, [trip("a", 0, 1), trip("ahead", 2 + TWO_WEEKS, 999)])
     assert warehouse.read(CLOSED_SHIFTS).isEmpty()
     just_in_time, too_late = trip("b", 2, 3, load=1), trip("late", 1.75, 2, load=1)
+    for name, kind in DATASETS["trips"].items():
+        too_late[name] = too_late[name] or (name if kind == "string" else len(name))
     deliver(emit_closed_shifts, [just_in_time, too_late, trip("c", 5 + TWO_WEEKS, 999, load=1)])
     assert tuples(warehouse.read(CLOSED_SHIFTS), "lo", "hi", "trip_count") == [(at(0), at(4), 2)]
-    assert tuples(warehouse.read(LATE_TRIPS), "trip_id") == [("late",)]
+    assert tuples(warehouse.read(LATE_TRIPS)) == [tuple(too_late.values())]
 
 
 def test_seen_trips_are_remembered_across_a_restart(warehouse, deliver):
@@ -109,28 +118,94 @@ def test_no_alert_is_raised_twice(warehouse, deliver):
     assert tuples(warehouse.read(BATCH_MONITOR), "batch_id", "alert") == [(1, False), (2, True)]
 
 
-@pytest.mark.parametrize("commit_no", [1, 2], ids=["after staging", "after loading"])
-def test_the_watcher_takes_up_where_it_died(warehouse, tmp_path, commit_no):
+def test_a_backlog_of_old_parquet_files_is_not_passed_over(warehouse, deliver, tmp_path):
+    deliver(maintain_shifts, [trip("a")])
+    old = write_dataset(tmp_path / "watched/old", "trips", [trip("b")])
+    os.utime(old, (A_MONTH_AGO, A_MONTH_AGO))
+    deliver(maintain_shifts, [])
+    assert tuples(warehouse.read(LIVE_SHIFTS), "trip_count") == [(2,)]
+
+
+def test_a_stream_whose_checkpoint_was_reset_is_refused(warehouse, deliver, tmp_path):
+    deliver(maintain_shifts, [trip("a")])
+    (tmp_path / "warehouse/_streams").rename(tmp_path / "lost")
+    with pytest.raises(StreamingQueryException, match="is not the checkpoint"):
+        deliver(maintain_shifts, [trip("b")])
+
+
+def test_a_micro_batch_is_applied_anew_after_a_conflict(warehouse, deliver):
+    def append_beside_a_rival(changes, rows) -> None:
+        changes.append(LATE_TRIPS, rows)
+        if changes.version == 0:
+            warehouse.change(lambda rival: rival.append(LATE_TRIPS, rows))
+
+    def job(stream, _warehouse):
+        return commit_batches(stream, warehouse, "copy", append_beside_a_rival, None)
+
+    deliver(job, [trip("a")])
+    assert warehouse.read(LATE_TRIPS).count() == 2
+
+
+def catch_up(warehouse, folder: Path, **options) -> list[tuple]:
+    """Start the watcher anew, let it look once, and return the ledger."""
+    watch_intake(warehouse, str(folder), None, timedelta(hours=1), **options).awaitTermination()
+    attempts = tuples(read_ledger(warehouse.snapshot()), "source", "status", "n_staged")
+    return [(Path(source).name, *rest) for source, *rest in attempts]
+
+
+@pytest.mark.parametrize("when", ["before", "after"])
+def test_the_watcher_takes_up_where_it_died(warehouse, tmp_path, when):
     folder = tmp_path / "intake"
-    write_csv(folder / "first.csv", trip("a"), trip(None))
-    with crash("after", commit_no):
-        watch_intake(warehouse, str(folder)).awaitTermination()
-    write_csv(folder / "meanwhile.csv", trip("a"), trip("b"))
+    write_csv(folder / "first.csv", trip("a"), trip(None), modified=A_MONTH_AGO)
+    with crash(when, commit_no=2):
+        catch_up(warehouse, folder)
+    write_csv(folder / "meanwhile.csv", trip("a"), trip("b"), modified=A_MONTH_AGO)
     write_csv(folder / ".unfinished.csv", trip("c"))
-    watch_intake(warehouse, str(folder)).awaitTermination()
+    catch_up(warehouse, folder)
     assert tuples(warehouse.read(TRIPS), "trip_id") == [("a",), ("b",)]
     assert warehouse.read(REJECTS).count() == 1
 
 
-def test_polling_takes_a_file_again_when_it_is_rewritten_in_place(warehouse, tmp_path):
-    path = write_csv(tmp_path / "intake/depot.csv", trip("a"))
-    for n_trips in (1, 2):
-        running = poll_intake(warehouse, str(path.parent), "1 second", timedelta(seconds=0.5))
-        try:
-            if n_trips == 2:
-                write_csv(path, trip("a"), trip("b"))
-            wait_until(lambda wanted=n_trips: warehouse.read(TRIPS).count() == wanted)
-        finally:
-            running.stop()
-    attempts = tuples(read_ledger(warehouse.snapshot()), "status", "n_staged", "n_inserted")
-    assert attempts == [("loaded", 1, 1), ("loaded", 2, 1)]
+def test_the_watcher_loses_no_old_mended_growing_or_empty_file(warehouse, tmp_path, monkeypatch):
+    folder, yesterday = tmp_path / "intake", time.time() - 86400
+    write_csv(folder / "mended.csv", trip("mended", fare="free"), modified=yesterday)
+    write_csv(folder / "growing.csv", trip("first"))
+    assert catch_up(warehouse, folder) == [("mended.csv", "load_failed", 1)]
+
+    def commit_after_compaction(load) -> None:
+        compact(warehouse, BATCH_LOG)
+        commit_load(load)
+
+    monkeypatch.setattr(intake, "commit_load", commit_after_compaction)
+    write_csv(folder / "mended.csv", trip("mended"), modified=yesterday + 1)
+    write_csv(folder / "growing.csv", trip("first"), trip("second"), modified=yesterday)
+    write_csv(folder / "old.csv", trip("old"), modified=A_MONTH_AGO)
+    (folder / "empty.csv").touch()
+    os.utime(folder / "empty.csv", (yesterday, yesterday))
+    assert catch_up(warehouse, folder) == [
+        ("empty.csv", "loaded", 0),
+        ("growing.csv", "loaded", 2),
+        ("mended.csv", "load_failed", 1),
+        ("mended.csv", "loaded", 1),
+        ("old.csv", "loaded", 1),
+    ]
+    assert warehouse.read(TRIPS).count() == 4
+
+
+def test_a_running_watcher_marks_files_and_takes_one_that_is_renamed_back(warehouse, tmp_path):
+    folder = write_csv(tmp_path / "intake/a.csv", trip("a")).parent
+    write_csv(folder / "a.staged.csv", trip("earlier"), trip("version"))
+    write_csv(folder / "b.csv", "too,short")
+    write_csv(folder / "c.txt")
+    running = watch_intake(warehouse, str(folder), "1 second", timedelta(0), mark=True, load=False)
+    try:
+        wait_until(lambda: warehouse.read(MARKED_FILES).count() == 2)
+        (folder / "a.staged.csv").rename(folder / "a.csv")
+        wait_until(lambda: warehouse.read(MARKED_FILES).count() == 3)
+    finally:
+        running.stop()
+    attempts = [("a.csv", "staged", 1)] * 2 + [("b.csv", "stage_failed", 0), ("c.txt", "loaded", 0)]
+    ledger = catch_up(warehouse, folder, mark=True, load=False)
+    assert [attempt for attempt in ledger if attempt[1] != "ignored"] == attempts
+    endings = sorted("".join(path.suffixes[-2:]) for path in folder.iterdir())
+    assert endings == [".failed.csv", ".staged.csv", ".staged.csv", ".txt"]

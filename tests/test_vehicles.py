@@ -1,7 +1,12 @@
 """Splitting a taxi id that many cabs share."""
 
+from collections import Counter
+from collections.abc import Iterator
 from itertools import groupby, pairwise
 from operator import itemgetter
+from random import Random
+
+import pytest
 
 from shiftline.plans.quality import identities, queries
 from shiftline.schemas import DROPOFF, PICKUP
@@ -29,8 +34,13 @@ TRIPS = [
 ]
 
 
-def test_cabs_that_work_apart_are_told_apart(spark):
-    split = identities.with_vehicles(trips_frame(spark, *TRIPS), ["trip_id", "taxi_id"])
+@pytest.mark.parametrize("n_partitions", [1, 13])
+def test_cabs_that_work_apart_are_told_apart(spark, n_partitions):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", n_partitions)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    trips = trips_frame(session, *TRIPS).repartition(n_partitions)
+    split = identities.with_vehicles(trips, ["trip_id", "taxi_id"])
     cabs_of_vehicles = [
         sorted({trip_id.rpartition(" ")[0] for _, trip_id in trips})
         for _, trips in groupby(tuples(split, "vehicle_id", "trip_id"), key=itemgetter(0))
@@ -38,10 +48,30 @@ def test_cabs_that_work_apart_are_told_apart(spark):
     assert sorted(cabs_of_vehicles) == [["centre"], ["north"], ["own", "stored twice"], ["south"]]
 
 
-def test_a_pool_that_is_dealt_into_lanes_loses_no_trip(spark, monkeypatch):
-    monkeypatch.setattr(identities, "TRIPS_PER_LANE", 8)
-    split = identities.with_vehicles(trips_frame(spark, *TRIPS), ["trip_id", "taxi_id"])
-    assert tuples(split, "trip_id") == sorted((ride["trip_id"],) for ride in TRIPS)
+def roaming_cabs(n_cabs: int, taxi_id: str) -> Iterator[dict]:
+    """Ten trips per cab across one city, each beginning where the last one ended."""
+    chance = Random(n_cabs)
+    for cab in range(n_cabs):
+        start = chance.uniform(6, 12)
+        stops = [(47 + chance.random() / 4, -31 + chance.random() / 4) for _ in range(11)]
+        for no, (origin, target) in enumerate(pairwise(stops)):
+            end, places = start + chance.uniform(0.1, 0.4), zip((*PICKUP, *DROPOFF), origin + target)
+            yield trip(f"{taxi_id} {cab} {no}", start, end, taxi_id=taxi_id, **dict(places))
+            start = end + chance.uniform(0.05, 0.4)
+
+
+def test_a_large_pool_is_split_as_well_as_a_small_one(spark):
+    trips = trips_frame(spark, *roaming_cabs(20, "small"), *roaming_cabs(2000, "large"))
+    split = tuples(identities.with_vehicles(trips, ["taxi_id", "trip_id"]))
+    for _, rows in groupby(split, key=itemgetter(0)):
+        pairs = Counter((trip_id.rpartition(" ")[0], vehicle) for _, trip_id, vehicle in rows)
+        assert pairs.total() / len({vehicle for _, vehicle in pairs}) >= 9
+        assert sum(n for n in pairs.values() if n == 10) >= 0.8 * pairs.total()
+
+
+def test_the_placeholder_is_recognised_in_the_smallest_dataset(spark, small_dir):
+    shared = queries.split_shared_taxi_id(spark, small_dir).where("is_shared")
+    assert shared.select("taxi_id").distinct().count() == 1
 
 
 def test_a_shared_id_no_longer_tops_the_report(spark, tmp_path):
