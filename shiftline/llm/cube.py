@@ -2,14 +2,12 @@
 
 Inclusion chances walk at random, without drift, through the null space of two constraints: the
 total size and the number of units. Each step ends where a chance reaches 0 or 1. The flight ends
-with at most two units undecided, and only their landing moves the totals.
+with a few units undecided, and only their landing moves the totals.
 """
 
-from itertools import product
-
 import numpy as np
 
-N_CONSTRAINTS = 2
+LANDING_UNITS = 12
 
 _SETTLED = 1e-9
 _FEW_UNITS = 96
@@ -22,15 +20,15 @@ def undecided(chances: np.ndarray) -> np.ndarray:
 
 
 def fly(chances: np.ndarray, balance: np.ndarray, random: np.random.Generator) -> np.ndarray:
-    """Settle all chances but two, keeping each one's expectation and ``chances @ balance``.
+    """Settle all chances but a few, keeping each one's expectation and ``chances @ balance``.
 
     ``balance`` has a row (size, count) per unit. The largest units are settled first, while many
     others can still make up for them, so that those left for the landing are small.
     """
     chances = chances.copy()
-    while len(units := undecided(chances)) > N_CONSTRAINTS:
+    while len(units := undecided(chances)) > LANDING_UNITS:
         for _ in range(_STEPS_FOR_LARGEST):
-            if len(units) > N_CONSTRAINTS:
+            if len(units) > LANDING_UNITS:
                 direction = _towards_largest(chances[units], balance[units])
                 chances[units] = _step(chances[None, units], direction[None], random)[0]
                 units = units[undecided(chances[units])]
@@ -41,13 +39,12 @@ def fly(chances: np.ndarray, balance: np.ndarray, random: np.random.Generator) -
 
 
 def land(chances: np.ndarray, balance: np.ndarray) -> np.ndarray:
-    """Round the few undecided chances so that the total size, then the count, moves least."""
+    """Round the few undecided chances so that the size moves least and the count by under two."""
     chances, units = chances.copy(), undecided(chances)
-
-    def misses(rounded: tuple[int, ...]) -> list[float]:
-        return np.abs((rounded - chances[units]) @ balance[units]).round(6).tolist()
-
-    chances[units] = min(product((0, 1), repeat=len(units)), key=misses)
+    roundings = np.arange(1 << len(units))[:, None] >> np.arange(len(units)) & 1
+    moves = roundings - chances[units]
+    best = np.lexsort((np.abs(moves @ balance[units, 0]), np.abs(moves.sum(axis=1)) >= 2))[0]
+    chances[units] = roundings[best]
     return chances
 
 

@@ -2,7 +2,7 @@
 
 All documents of a source are due the same, mostly fractional, number of copies. The cube method
 decides which of them are rounded up, so that both the words and the documents taken from each
-source match their targets. A source flies in shards of bounded size; the two undecided documents
+source match their targets. A source flies in shards of bounded size; the few undecided documents
 of each shard fly on together, until one shard is left to land.
 """
 
@@ -57,12 +57,13 @@ def plan_mix(
     times its source's size; the excess goes to the others. ``weights`` maps sources to weights,
     0 if unnamed, or lists weights that the sources take in turn, in their order with null last.
 
+    A source's words miss its target by at most half its largest document, and mostly by a few.
     A null size is 0, and a source of size 0 gets no copies. Rows of a source that share an id,
     null included, are one document of their total size. Other columns are ignored. The result
     depends on the rows and ``seed`` alone, not on their order or partitioning.
     """
-    if shard_documents < 4 * cube.N_CONSTRAINTS:
-        raise ValueError(f"shards need at least {4 * cube.N_CONSTRAINTS} documents")
+    if shard_documents < 4 * cube.LANDING_UNITS:
+        raise ValueError(f"shards need at least {4 * cube.LANDING_UNITS} documents")
     ship_package(sized.sparkSession)
     units = save_step(
         sized.groupBy("doc_id", "source").agg(
@@ -90,9 +91,9 @@ def plan_mix(
         settled.append(flown.where("chance IN (0, 1)"))
         if most_units <= shard_documents:
             break
-        most_units = cube.N_CONSTRAINTS * -(-most_units // shard_documents)
+        most_units = cube.LANDING_UNITS * -(-most_units // shard_documents)
         flying = flown.where("chance NOT IN (0, 1)").withColumn(
-            "n_units", cube.N_CONSTRAINTS * F.ceil(F.col("n_units") / shard_documents)
+            "n_units", cube.LANDING_UNITS * F.ceil(F.col("n_units") / shard_documents)
         )
     return union_all(*settled).selectExpr(
         "doc_id", "source", "size", "source_size", "target", "int(whole + chance) AS copies"
