@@ -69,6 +69,9 @@ def weeks_reaching(extents: Iterable[Row], spans: Sequence[DaySpan]) -> set[date
     }
 
 
-def weeks_loaded(extents: Iterable[Row], first: datetime, last: datetime = datetime.max) -> set[date]:
+def weeks_loaded(
+    extents: Iterable[Row], first: datetime, last: datetime = datetime.max
+) -> set[date]:
     """The weeks that may hold a row which was loaded from ``first`` to ``last``."""
-    return {week_of(row.folder) for row in extents if first <= row.last_load and row.first_load <= last}
+    loaded = (row for row in extents if first <= row.last_load and row.first_load <= last)
+    return {week_of(row.folder) for row in loaded}

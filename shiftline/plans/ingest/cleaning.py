@@ -72,7 +72,8 @@ def _clean(snapshot: Snapshot, staged: Sequence[str] | None) -> list[str]:
     staged = [name for name in snapshot.folders_of(STAGING) if staged is None or name in staged]
     waiting = waiting_rows(snapshot, staged)
     outcomes = batch_outcomes(check_rows(waiting, TIME_FIELDS), Status.CLEANED)
-    logged = warehouse.write(BATCH_LOG, outcomes.withColumn("n_inserted", F.lit(0)), rebalance=False)
+    outcomes = outcomes.withColumn("n_inserted", F.lit(0))
+    logged = warehouse.write(BATCH_LOG, outcomes, rebalance=False)
     entries = warehouse.read_folders(BATCH_LOG, logged)
     failures = entries.where(has_status(Status.CLEAN_FAILED))
     cleaned = waiting.join(failures, "batch_id", "left_anti")

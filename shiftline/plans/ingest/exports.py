@@ -80,8 +80,9 @@ def split_exports(spark: SparkSession, exports: str, output_folder: str) -> Spli
                 log.warning("bad start time in %s, line %d", export.path, export.bad_line)
 
     export_id = "file_id AS export_id"
+    written = accepted.selectExpr(export_id, "arrived_at", "week", "file_name", "name")
     return SplitResult(
-        written=accepted.selectExpr(export_id, "arrived_at", "week", "file_name", "name").distinct(),
+        written=written.distinct(),
         refused=outcomes.dropna(subset="bad_line").selectExpr(export_id, "path", "bad_line"),
     )
 
@@ -115,7 +116,7 @@ def _judge_parts(parts: DataFrame) -> DataFrame:
 
 
 def _publish(output: Folder, drafts: str, name: str) -> None:
-    """Put the folder ``name`` from ``drafts``, if there is one, in the place of an earlier run's."""
+    """Put the folder ``name`` from ``drafts``, if there is one, in place of an earlier run's."""
     if output.exists(name):
         output.move(name, f"{REPLACED}/{name}-{uuid.uuid4().hex}")
     if output.exists(f"{drafts}/{name}"):

@@ -202,7 +202,7 @@ def _catch_up(load: PreparedLoad, latest: Snapshot) -> PreparedLoad:
         weeks = rows_per_week(clashes, "trip_week")
     if weeks:
         still_new = (
-            warehouse.read_folders(TRIPS, [folder for folder in written if week_of(folder) in weeks])
+            warehouse.read_folders(TRIPS, [name for name in written if week_of(name) in weeks])
             .join(latest.read_since(TRIPS, load.base), key, "left_anti")
             .withColumn("created_at", F.col("created_at") + (stamp - load.first_stamp))
         )

@@ -30,7 +30,7 @@ MILES_PER_DEGREE = 69.1
 
 # For each pass: the width of a cell in miles, and the minutes that a cab gets to cross it.
 # Passes without a width ignore the place, and so serve the trips that have none.
-PASSES = ((0.05, 0), (0.5, 0), (2, 0), (2, 0), (8, 10), (None, 0), (None, 25))
+PASSES = ((0.01, 0), (0.01, 0), (0.5, 0), (2, 0), (2, 0), (8, 10), (None, 0), (None, 25))
 CELL_HOURS = 7
 
 
@@ -58,7 +58,8 @@ def _links(trips: DataFrame) -> DataFrame:
     """(trip, previous), where no trip has two of either."""
     # A trip without length frees its cab a moment later, so that links only lead forward in time.
     ends = F.expr("greatest(trip_end, trip_start + INTERVAL 1 SECOND)")
-    stops = _stops(trips, F.col("trip_start"), PICKUP, True).union(_stops(trips, ends, DROPOFF, False))
+    pickups = _stops(trips, F.col("trip_start"), PICKUP, is_pickup=True)
+    stops = pickups.union(_stops(trips, ends, DROPOFF, is_pickup=False))
     links = []
     for pass_no, (cell_miles, minutes) in enumerate(PASSES):
         paired = materialize(_pair_stops(stops, pass_no, cell_miles, timedelta(minutes=minutes)))

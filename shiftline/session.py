@@ -68,7 +68,7 @@ def concurrently(spark: SparkSession, actions: Sequence[Callable[[], Any]]) -> l
 def local_frame(
     spark: SparkSession, rows: Sequence[tuple], columns: Mapping[str, str]
 ) -> DataFrame:
-    """A DataFrame of ``rows`` that are at hand, such as a file listing; it starts no Python task."""
+    """A DataFrame of ``rows`` at hand, such as a file listing, that starts no Python task."""
     table = pa.table({name: [row[i] for row in rows] for i, name in enumerate(columns)})
     return spark.createDataFrame(table, ddl(columns))
 

@@ -107,7 +107,8 @@ def read_files(spark: SparkSession, files: Sequence[TextFile]) -> TextFiles:
     lines_before = or_zero(F.sum("n_lines").over(rows_before(["path"], ["block"])))
     offsets = sizes.withColumn("line_offset", 1 + lines_before - F.col("first_tally"))
     lines = scan.join(materialize(offsets.join(described, "path")), ["path", "block"])
-    return TextFiles(described, lines.selectExpr("file_id", "line_offset + tally AS line_no", "line"))
+    numbered = lines.selectExpr("file_id", "line_offset + tally AS line_no", "line")
+    return TextFiles(described, numbered)
 
 
 def read_text_files(spark: SparkSession, path: str) -> TextFiles:

@@ -86,7 +86,7 @@ def commit_batches(
 
         def apply_once(changes: Transaction) -> None:
             if changes.mark(writer) not in (None, query_id):
-                raise RuntimeError(f"{checkpoint.uri} is not the checkpoint that the tables stem from")
+                raise RuntimeError(f"{checkpoint.uri} is not the checkpoint of these tables")
             if batch_no >= (changes.mark(next_batch) or 0):
                 apply(changes, rows)
                 changes.set_mark(next_batch, batch_no + 1)

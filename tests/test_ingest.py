@@ -158,7 +158,8 @@ def test_a_reused_batch_id_is_refused(warehouse, stage):
 
 
 def test_a_load_frees_only_the_staging_that_its_own_run_wrote(spark, warehouse, tmp_path):
-    sent = [write_dataset(tmp_path / str(n), "staged_trips", batch(n, trip(str(n)))) for n in range(3)]
+    batches = {name: batch(int(name), trip(name)) for name in "012"}
+    sent = [write_dataset(tmp_path / name, "staged_trips", batches[name]) for name in batches]
     stage_parquet(Warehouse(spark, warehouse.root), sent[0], copy=True)
     stage_parquet(warehouse, sent[1], copy=True)
     stage_parquet(warehouse, sent[2])

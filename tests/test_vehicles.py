@@ -55,7 +55,8 @@ def roaming_cabs(n_cabs: int, taxi_id: str) -> Iterator[dict]:
         start = chance.uniform(6, 12)
         stops = [(47 + chance.random() / 4, -31 + chance.random() / 4) for _ in range(11)]
         for no, (origin, target) in enumerate(pairwise(stops)):
-            end, places = start + chance.uniform(0.1, 0.4), zip((*PICKUP, *DROPOFF), origin + target)
+            end = start + chance.uniform(0.1, 0.4)
+            places = zip((*PICKUP, *DROPOFF), origin + target)
             yield trip(f"{taxi_id} {cab} {no}", start, end, taxi_id=taxi_id, **dict(places))
             start = end + chance.uniform(0.05, 0.4)
 

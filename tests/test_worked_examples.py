@@ -104,7 +104,7 @@ def test_only_published_places_that_differ_by_a_cent_are_revised(run):
 
 def test_the_feed_tells_inserted_updated_and_fused_shifts(run):
     trips = [trip(str(start), start, start + 1) for start in (0, 4, 20, 40)]
-    late = [("bridge", 2, 3, 5), ("longer", 21, 22, None), ("within", 40, 41, None), ("new", 60, 61, 7)]
+    late = [("link", 2, 3, 5), ("longer", 21, 22, None), ("in", 40, 41, None), ("new", 60, 61, 7)]
     trips += [trip(*ride, trip_total=total, **LATE) for *ride, total in late]
     assert run(shifts.shift_change_feed, trips=trips) == [
         ("cab", at(0), at(6), "fused", 2, 3, 1, 25, 5),
