@@ -45,7 +45,7 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 @dataclass(eq=False, slots=True)
 class Element:
-    """An element and the lines it spans. Equal ``path`` means equal tags and classes all the way."""
+    """An element and the lines it spans. ``path`` hashes the tags and classes leading to it."""
 
     tag: str
     parent: "Element | None" = None

@@ -26,9 +26,12 @@ _DECLARED_ARTICLE_WEIGHT = 4
 _LINES_FROM_HEADLINE = 4
 
 
-def extract_main_text(pages: DataFrame, html_col: str = "html", text_col: str = "text") -> DataFrame:
+def extract_main_text(
+    pages: DataFrame, html_col: str = "html", text_col: str = "text"
+) -> DataFrame:
     """Add or replace ``text_col``: the :func:`main_text` of each row. All rows stay."""
-    return pages.withColumn(text_col, map_texts(pages.sparkSession, _main_texts, "string", html_col))
+    text = map_texts(pages.sparkSession, _main_texts, "string", html_col)
+    return pages.withColumn(text_col, text)
 
 
 def main_text(html: str | None) -> str:

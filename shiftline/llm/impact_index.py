@@ -28,7 +28,8 @@ class ImpactIndex:
         values = vectors[rows, dims]
         levels = np.minimum(np.abs(values) / steps[dims], LEVELS - 1).astype(np.int64)
         segments = (2 * dims + (values < 0)) * LEVELS + levels
-        order = np.argsort(segments.astype(np.min_scalar_type(segments.max(initial=0))), stable=True)
+        segments = segments.astype(np.min_scalar_type(segments.max(initial=0)))
+        order = np.argsort(segments, stable=True)
         self._postings, values = rows[order], values[order]
         sizes = np.bincount(segments)
         self._dim, self._sizes = np.flatnonzero(sizes) // (2 * LEVELS), sizes[sizes > 0]
@@ -64,8 +65,9 @@ class ImpactIndex:
         bounds = np.where(eligible, 0.0, -np.inf)
         for start, stop in zip([0, *stops], [*stops, len(order)]):
             segments, unread = order[start:stop], order[stop:]
-            rows = self._postings[ranges(self._starts[segments], self._sizes[segments])]
-            bounds += np.bincount(rows, np.repeat(gains[segments], self._sizes[segments]), len(bounds))
+            sizes = self._sizes[segments]
+            rows = self._postings[ranges(self._starts[segments], sizes)]
+            bounds += np.bincount(rows, np.repeat(gains[segments], sizes), len(bounds))
             self.postings_read += len(rows)
 
             still_to_gain = np.zeros(len(query))

@@ -39,8 +39,9 @@ def mix_sources(
     copies = unused_name()
     sized = docs.select(id_col, source_col, word_count(text_col)).toDF("doc_id", "source", "size")
     plan = plan_mix(sized, weights, total_share, max_repeats, seed=seed)
-    counted = attach(docs, [id_col, source_col], plan.select("doc_id", "source", F.col("copies").alias(copies)))
-    return counted.withColumn(copies, F.explode(F.array_repeat(F.lit(0), F.col(copies)))).drop(copies)
+    plan = plan.select("doc_id", "source", F.col("copies").alias(copies))
+    one_per_copy = F.explode(F.array_repeat(F.lit(0), F.col(copies)))
+    return attach(docs, [id_col, source_col], plan).withColumn(copies, one_per_copy).drop(copies)
 
 
 def plan_mix(

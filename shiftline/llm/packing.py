@@ -62,7 +62,7 @@ def pack_pieces(
     """Add or replace ``sequence_id`` and ``offset``: each row's sequence and its place there.
 
     Places are gapless from 0. Every row is placed, repeated ones too. A row whose length is null
-    or not from 1 to ``capacity`` has no place, and gets nulls. Only lengths go to the packing tasks.
+    or not from 1 to ``capacity`` has no place, and gets nulls. Packing tasks see only lengths.
     """
     ship_package(pieces.sparkSession)
     row = unused_name()

@@ -27,8 +27,9 @@ _FORMATS = {
         "N##.N##.####", "0N ## ## ## ##", "0N# #### ####", "0N##/######", "00N# ### ######",
     ],
     "harmless": [
-        "Y-M-D", "D.M.Y", "M/D/Y", "Y-M-D M:D:D", "M:D:D", "Y-Y", "Y Y Y", "(Y) N##-N##", "N##-N###",
-        "N ### ###", "N# ### ### ###", "N.###.###", "$N######.##", "N#.######", "-N#.##### N#.#####",
+        "Y-M-D", "D.M.Y", "M/D/Y", "Y-M-D M:D:D", "M:D:D", "Y-Y", "Y Y Y", "(Y) N##-N##",
+        "N##-N###", "N ### ###", "N# ### ### ###", "N.###.###", "$N######.##",
+        "N#.######", "-N#.##### N#.#####",
         "N######", "N########", "N#########", "1#########", "1############", "978-#-###-#####-#",
         "9###############", "1### #### #### ####", "W-N#######", "N.#.####.###", "N.#.#.#.#",
         "N.O.3##.9##", "N# N# N# N# N# N#", "N N# N## N N#", "N.# N.# N.# N.#", "H-N###-N###-H",

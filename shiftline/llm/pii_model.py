@@ -69,5 +69,6 @@ def _calibrate(margins: np.ndarray, labels: np.ndarray) -> np.ndarray:
     for _ in range(30):
         chance = sigmoid(design @ weights)
         gradient = design.T @ (labels - chance) - (weights - unchanged)
-        weights += np.linalg.solve((design.T * chance * (1 - chance)) @ design + np.eye(2), gradient)
+        hessian = (design.T * chance * (1 - chance)) @ design + np.eye(2)
+        weights += np.linalg.solve(hessian, gradient)
     return weights

@@ -33,11 +33,12 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, counts and a digest of the well-formed personal data, and all spans found."""
     found = find_pii(read_table(spark, data_dir, "documents"))
-    counts = [f"bigint(size(filter(pii, f -> f.strict AND f.kind = '{k}'))) AS n_{k}" for k in KINDS]
+    found = found.withColumn("strict", F.expr("filter(pii, f -> f.strict)"))
+    counts = [f"bigint(size(filter(strict, f -> f.kind = '{k}'))) AS n_{k}" for k in KINDS]
     return found.select(
         "doc_id",
         *map(F.expr, counts),
-        F.sha2(_listed(F.expr("filter(pii, f -> f.strict)")), 256).alias("base_sha256"),
+        F.sha2(_listed(F.col("strict")), 256).alias("base_sha256"),
         _listed(F.col("pii")).alias("spans"),
     )
 

@@ -22,7 +22,6 @@ from shiftline.functions.numbers import or_zero
 from shiftline.functions.windows import rows_before
 from shiftline.llm.forest import Forest
 from shiftline.llm.runtime import (
-    attach,
     map_texts,
     offsets_of,
     ranges,
@@ -166,8 +165,8 @@ def _tiles(distinct: DataFrame, tile_rows: int) -> DataFrame:
 
 def _tile_pairs(tiles: DataFrame, max_distance: int) -> DataFrame:
     """Each unordered pair of tiles whose population counts leave room for a link."""
-    reaching = tiles.withColumn("partner", F.expr(f"explode(sequence(bits, bits + {max_distance}))"))
-    gap = " + ".join(f"greatest(0, l.min_{q} - r.max_{q}, r.min_{q} - l.max_{q})" for q in _QUARTERS)
+    reaching = tiles.selectExpr("*", f"explode(sequence(bits, bits + {max_distance})) AS partner")
+    gap = "+".join(f"greatest(0, l.min_{q} - r.max_{q}, r.min_{q} - l.max_{q})" for q in _QUARTERS)
     return (
         reaching.alias("l")
         .join(tiles.alias("r"), F.expr("l.partner = r.bits"))

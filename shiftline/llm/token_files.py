@@ -12,6 +12,7 @@ Each attempt of a task writes under new names. The Parquet table ``manifest``, w
 last, lists the files that count, so lost and repeated tasks do no harm.
 """
 
+import struct
 import uuid
 from collections.abc import Iterator
 from functools import partial
@@ -86,7 +87,7 @@ class TokenFile:
         self._file = file
         if file.size() < 32 or file.read_at(8, 0) != MAGIC:
             raise ValueError("not a token file")
-        n_words, n_blocks, n_docs = np.frombuffer(file.read_at(24, file.size() - 24), "<i8").tolist()
+        n_words, n_blocks, n_docs = struct.unpack("<3q", file.read_at(24, file.size() - 24))
         sizes = [n_blocks + 1, n_blocks + 1, n_docs, n_docs + 1]
         if file.size() != 8 * (1 + n_words + sum(sizes) + 3):
             raise ValueError("the token file is incomplete")

@@ -113,7 +113,7 @@ def _works_word_by_word(definition: dict) -> bool:
     splitters = splitter.get("pretokenizers", [splitter]) if splitter else []
     by_rule = {"type": "Split", "pattern": {"Regex": _WORD_RULE}, "behavior": "Removed"}
     splits_words = [by_rule.items() <= step.items() and step["invert"] for step in splitters]
-    maps_bytes = [step["type"] == "ByteLevel" and not step["add_prefix_space"] for step in splitters]
+    maps_bytes = [s["type"] == "ByteLevel" and not s["add_prefix_space"] for s in splitters]
     return (
         all(step in _WORDWISE_NORMALIZERS for step in normalizers)
         and all(map(any, zip(splits_words, maps_bytes)))

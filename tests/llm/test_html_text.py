@@ -15,18 +15,19 @@ MENU = "<ul>" + "<li><a href='/'>Somewhere else</a>" * 8 + "</ul>"
 REMARKS = f"<div><b>Ann</b> <a href='#'>reply</a><p>{ASIDE}</p></div>" * 9
 
 LAYOUTS = {
-    "semantic": f"""<head><title>Site</title><style>p {{}}</style><script>x = "</p>";</script></head>
+    "semantic": f"""<title>Site</title><style>p {{}}</style><script>x = "</p>";</script>
         <header><h1>Site</h1></header><nav>{MENU}</nav><div class="ad">{ASIDE}</div>
         <article><header><h1>Title</h1></header>{BODY}<footer>Filed here</footer></article>
         <aside><p>{FIRST * 3}</p></aside><footer>{ASIDE}</footer>""",
     "named": f"""<body class="has-sidebar"><div id="cookieNotice"><p>{ASIDE}</p></div>
-        <div class="post"><div class="post-header"><h1>Title</h1></div><div class="text">{BODY}</div>
+        <div class="post"><div class="post-header"><h1>Title</h1></div>
+        <div class="text">{BODY}</div>
         </div><div id="comments">{REMARKS}</div><div class="site-footer">{ASIDE}</div>""",
     "unnamed": f"""<div>{MENU}</div><div><h1>Title</h1>{BODY}</div><div>{REMARKS}</div>
         <div>{MENU}</div><div>All rights reserved.</div>""",
     "flat": f"<div>Welcome</div>{MENU}<h1>Title</h1>{BODY}{MENU}<div>All rights reserved.</div>",
     "table": f"<table><tr><td>{MENU}<td><h1>Title</h1>{BODY}<tr><td>{MENU}<td>Imprint</table>",
-    "wrapped": f"<form><div class='sidebar-left'>{MENU}<main><h1>Title</h1>{BODY}</main></div></form>",
+    "wrapped": f"<form><div class='sidebar-left'>{MENU}<main><h1>Title</h1>{BODY}</main></div>",
     "interrupted": f"""<article><h1>Title</h1><section><p>{FIRST}</section>
         <div class="advert">{ASIDE}</div><form><p>{ASIDE}</p><button>Go</button></form>{MENU}
         <p hidden>{ASIDE}</p><section><h2>Part two</h2><p>{SECOND}<p>Yes.</section>

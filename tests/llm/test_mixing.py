@@ -81,4 +81,5 @@ def test_rows_are_repeated_or_left_out_unchanged(spark):
     docs = docs.union(docs.where("doc_id = 0"))
     docs = docs.withColumn("doc_id", F.expr("nullif(doc_id, 3)"))
     mixed = mix_sources(docs, {"s0": 1, "s2": 1}, total_share=5, max_repeats=2)
-    assert sorted(mixed.collect(), key=str) == sorted(2 * docs.where("source = 's0'").collect(), key=str)
+    expected = 2 * docs.where("source = 's0'").collect()
+    assert sorted(mixed.collect(), key=str) == sorted(expected, key=str)

@@ -46,7 +46,8 @@ def test_the_encoder_gives_the_ids_of_the_whole_text(name, changes):
     chance = random.Random(0)
     parts = [*"ab  \n\t.,'!1éΣİ́  　\u0085\x1c«—😀", "'s", "'ll", "<|endoftext|>"]
     texts = TEXTS + ["".join(chance.choices(parts, k=25)) for _ in range(3000)]
-    encoder, expected = TextEncoder(json.dumps(definition)), whole_text_ids(json.dumps(definition), texts, 9)
+    encoder = TextEncoder(json.dumps(definition))
+    expected = whole_text_ids(json.dumps(definition), texts, 9)
     for _ in range(2):
         ids, offsets = encoder.encode(pa.array(["sliced off", *texts])[1:], 9)
         assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == expected
@@ -129,6 +130,7 @@ def test_sequences_hold_every_piece_of_every_document(spark):
 
 
 def test_rows_without_a_proper_length_get_no_place(spark):
-    rows = spark.createDataFrame([(n, "mine") for n in (None, 0, 4, 6, 11)], "length int, offset string")
+    rows = spark.createDataFrame([(None,), (0,), (4,), (6,), (11,)], "length int")
+    rows = rows.withColumn("offset", F.lit("mine"))
     packed = pack_pieces(rows, capacity=10).orderBy("length")
     assert [row.offset for row in packed.collect()] == [None, None, 6, 0, None]
