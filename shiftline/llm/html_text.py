@@ -22,8 +22,10 @@ SMOOTHING_LINES = 1.0
 _RADIUS = 3
 _KERNEL = np.exp(-0.5 * (np.arange(-_RADIUS, _RADIUS + 1) / SMOOTHING_LINES) ** 2)
 _LEAST_PLAIN_SHARE = 0.35
-_DECLARED_ARTICLE_WEIGHT = 4
-_LINES_FROM_HEADLINE = 4
+_WHOLE_PAGE = ("html", "body")
+# Text counts this much more within <article>, within <main>, and in what follows a headline.
+_WEIGHT_OF_SIGN = 4
+_LINES_FROM_HEADLINE = 2
 
 
 def extract_main_text(
@@ -59,13 +61,10 @@ def smooth(values: np.ndarray) -> np.ndarray:
 
 
 def two_means_threshold(values: np.ndarray) -> float:
-    """The least value of the upper cluster in the best division of ``values`` into two."""
-    ordered = np.sort(values)
-    if len(ordered) < 2:
-        return ordered[0]
-    n_lower = np.arange(1, len(ordered))
-    separation = np.cumsum(ordered - ordered.mean())[:-1] ** 2 / (n_lower * n_lower[::-1])
-    return ordered[separation.argmax() + 1]
+    """The least value of the upper of the two best clusters, the lower being centred on zero."""
+    falling = np.sort(values)[::-1]
+    explained = np.cumsum(falling) ** 2 / np.arange(1, len(falling) + 1)
+    return falling[explained.argmax()]
 
 
 def _main_texts(pages: pa.Array) -> pa.Array:
@@ -92,29 +91,47 @@ def _is_link_list(line: Line) -> bool:
 
 def _region(lines: Sequence[Line], eligible: np.ndarray, is_content: np.ndarray) -> range:
     """The lines of the article around the heaviest group of content lines."""
-    content, weights = np.flatnonzero(is_content).tolist(), Counter()
-    for i in content:
-        holder = _holder(lines[i])
-        declared = holder.article or holder.in_main
-        weights[holder] += lines[i].n_plain * (_DECLARED_ARTICLE_WEIGHT if declared else 1)
+    holders = list(map(_holder, lines))
+    headlines = [i for i, line in enumerate(lines) if line.element.tag == "h1" and eligible[i]]
+    headed = {holder for i in headlines for holder in holders[i + 1 : i + 1 + _LINES_FROM_HEADLINE]}
+    weights = Counter()
+    for i in np.flatnonzero(is_content).tolist():
+        signs = bool(holders[i].article) + holders[i].in_main + (holders[i] in headed)
+        weights[holders[i]] += lines[i].n_plain * _WEIGHT_OF_SIGN**signs
     heaviest = max(weights, key=weights.get)
     if heaviest.article:
         return range(heaviest.article.first_line, heaviest.article.end_line)
 
-    holders = [holder for holder in weights if holder.path == heaviest.path]
+    parts = {holder for holder in weights if _continues(heaviest, holder)}
     kept = [
         i
-        for i in range(holders[0].first_line, holders[-1].end_line)
-        if is_content[i] or (lines[i].element.tag in PROSE and _holder(lines[i]) in weights)
+        for i in np.flatnonzero(eligible).tolist()
+        if holders[i] in parts
+        and (is_content[i] or lines[i].element.tag in PROSE or heaviest.tag not in _WHOLE_PAGE)
     ]
-    lead_in = range(max(kept[0] - _LINES_FROM_HEADLINE, 0), kept[0] + 1)
-    headlines = [i for i in lead_in if lines[i].element.tag == "h1" and eligible[i]]
-    return range(headlines[-1] if headlines else kept[0], kept[-1] + 1)
+    middle = kept[len(kept) // 2]
+    starts = [i for i in headlines if kept[0] - 2 * _LINES_FROM_HEADLINE <= i <= middle]
+    return range(starts[-1] if starts else kept[0], kept[-1] + 1)
 
 
 def _holder(line: Line) -> Element:
-    """The nearest element around a line that can set text apart from the rest of the page."""
-    element = line.element.parent if line.element.tag in ("td", "th") else line.element
-    while element.tag in PROSE or element.tag in ARRANGING:
+    """The nearest element around a line that sets several lines apart from the rest of the page."""
+    element = line.element
+    while element.parent and element is not element.article and _is_inner(element):
         element = element.parent
     return element
+
+
+def _is_inner(element: Element) -> bool:
+    is_one_line = element.end_line - element.first_line <= 1
+    return is_one_line or element.tag in PROSE or element.tag in ARRANGING
+
+
+def _continues(heaviest: Element, other: Element) -> bool:
+    """Whether ``other`` holds a part of the same article: a section, or a container of its kind."""
+    if other is heaviest or (other.tag == "section" and other.parent is heaviest):
+        return True
+    if heaviest.tag == "section":
+        return other.path == heaviest.path
+    is_whole = heaviest.has_headline or not heaviest.parent or heaviest.parent.tag in _WHOLE_PAGE
+    return other.path == heaviest.path and not is_whole

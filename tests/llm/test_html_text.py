@@ -25,7 +25,14 @@ LAYOUTS = {
         </div><div id="comments">{REMARKS}</div><div class="site-footer">{ASIDE}</div>""",
     "unnamed": f"""<div>{MENU}</div><div><h1>Title</h1>{BODY}</div><div>{REMARKS}</div>
         <div>{MENU}</div><div>All rights reserved.</div>""",
-    "flat": f"<div>Welcome</div>{MENU}<h1>Title</h1>{BODY}{MENU}<div>All rights reserved.</div>",
+    "look-alikes": f"""<div><p>{ASIDE}</p><p>{ASIDE}</p></div><div><h1>Title</h1>{BODY}</div>
+        <div>{f"<p>{ASIDE}</p>" * 12}</div>""",
+    "only divs": f"""<div class=a>{ASIDE}</div>{MENU}<div class=b><h1>Title</h1>
+        <div class=c>{FIRST}</div><div class=d>Part two</div><div class=e>{SECOND}</div>
+        <div class=f>Yes.</div><div class=g>{REMARKS}</div></div>""",
+    "columns": f"""{MENU}<div><h1>Title</h1><div class=part><p>{FIRST}</p><h2>Part two</h2></div>
+        <div class=part><p>{SECOND}</p><p>Yes.</p></div></div>""",
+    "flat": f"<div>{ASIDE}</div>{MENU}<h1>Title</h1>{BODY}{MENU}<div>All rights reserved.</div>",
     "table": f"<table><tr><td>{MENU}<td><h1>Title</h1>{BODY}<tr><td>{MENU}<td>Imprint</table>",
     "wrapped": f"<form><div class='sidebar-left'>{MENU}<main><h1>Title</h1>{BODY}</main></div>",
     "interrupted": f"""<article><h1>Title</h1><section><p>{FIRST}</section>
