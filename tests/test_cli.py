@@ -51,7 +51,7 @@ def test_workers_ingest_and_the_week_that_never_came_is_shown(run, warehouse, tm
         write_csv(tmp_path / f"intake/trips-{week}.csv", trip(week))
     run("work", warehouse.root, tmp_path / "intake", "--workers", 2)
     shown = run("missing", warehouse.root)
-    assert re.findall(r"\|(\S+) 00:00:00.*\|(\w+)\|", shown) == [("2024-12-30", "missing")]
+    assert re.findall(r"\|([\d-]+) 00:00:00.*\|(\w+)\|", shown) == [("2024-12-30", "missing")]
 
 
 def test_mending_stored_trips(run, warehouse, tmp_path):
