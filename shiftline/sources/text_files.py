@@ -15,13 +15,13 @@ from functools import partial
 from itertools import batched, chain
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from shiftline.functions.numbers import or_zero
 from shiftline.functions.windows import rows_before
-from shiftline.schemas import TIMESTAMP
-from shiftline.session import MANY_SMALL_FILES, default_settings, local_frame, shipped
+from shiftline.schemas import TIMESTAMP, ddl
+from shiftline.session import MANY_SMALL_FILES, local_frame, shipped
 from shiftline.sources.folder import FileState, Folder
 from shiftline.sources.scratch import materialize
 from shiftline.sources.task_folder import TaskFolder
@@ -29,9 +29,11 @@ from shiftline.sources.task_folder import TaskFolder
 BLOCK_BYTES = 128 << 20
 
 _FILES = {"file_id": "bigint", "path": "string", "arrived_at": TIMESTAMP}
+_SCANNED = {"path": "string", "block": "bigint", "line": "string"}
 _NUMBERED_NAME = re.compile(r"/file_id=(-?\d{1,19})\.csv\Z")
 # Spark's file sources pass over such names even when they are asked for them.
 _SKIPPED_BY_SPARK = re.compile(r"/([._][^/]*|[^/]*:[^/]*|[^/]*\._COPYING_)\Z")
+_READER_SETTINGS = ("fs.", "spark.sql.files.", "spark.sql.sources.parallelPartitionDiscovery.")
 _GLOB_SIGN = re.compile(r"[\\*?\[\]{}]")
 
 
@@ -85,12 +87,9 @@ def scan_lines(spark: SparkSession, files: Sequence[TextFile]) -> DataFrame:
     states = [file.state for file in files if file.state.n_bytes]
     skipped = [state for state in states if _SKIPPED_BY_SPARK.search(state.path)]
     paths = [_GLOB_SIGN.sub(r"\\\g<0>", state.path) for state in sorted({*states} - {*skipped})]
-    with default_settings(spark, MANY_SMALL_FILES):
-        text = spark.read.text(paths)
     path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
-    lines = text.select(path, "_metadata.file_block_start", "value").toDF("path", "block", "line")
-    if skipped:
-        lines = lines.union(_scan_in_tasks(spark, skipped))
+    text = _fixed_reader(spark).text(paths).select(path, "_metadata.file_block_start", "value")
+    lines = _scan_in_tasks(spark, skipped).union(text)
     return lines.withColumn("tally", F.monotonically_increasing_id())
 
 
@@ -105,10 +104,14 @@ def read_files(spark: SparkSession, files: Sequence[TextFile]) -> TextFiles:
         F.count("*").alias("n_lines"), F.min("tally").alias("first_tally")
     )
     lines_before = or_zero(F.sum("n_lines").over(rows_before(["path"], ["block"])))
-    offsets = sizes.withColumn("line_offset", 1 + lines_before - F.col("first_tally"))
-    lines = scan.join(materialize(offsets.join(described, "path")), ["path", "block"])
-    numbered = lines.selectExpr("file_id", "line_offset + tally AS line_no", "line")
-    return TextFiles(described, numbered)
+    blocks = materialize(sizes.withColumn("lines_before", lines_before).join(described, "path"))
+    place = F.expr("tally - first_tally + 1")
+    moved = F.raise_error(F.concat("path", F.lit(" has changed while it was read")))
+    line_no = F.when(place.between(1, F.col("n_lines")), F.col("lines_before") + place)
+    lines = scan.join(blocks, ["path", "block"], "left").select(
+        F.coalesce("file_id", moved), line_no.otherwise(moved), "line"
+    )
+    return TextFiles(described, lines.toDF("file_id", "line_no", "line"))
 
 
 def read_text_files(spark: SparkSession, path: str) -> TextFiles:
@@ -128,13 +131,31 @@ def name_within(spark: SparkSession, folder: str) -> Column:
     return F.when(below != "", below).otherwise(F.substring_index("path", "/", -1))
 
 
+def _fixed_reader(spark: SparkSession) -> DataFrameReader:
+    """A reader that cuts files into the same blocks in every pass.
+
+    Spark sizes blocks by the cores that it has just then, and by settings that others may change.
+    """
+    pinned = {"spark.sql.files.minPartitionNum": spark.sparkContext.defaultParallelism}
+    session = spark.newSession()
+    for name, value in (MANY_SMALL_FILES | pinned | spark.conf.getAll).items():
+        if name.startswith(_READER_SETTINGS):
+            session.conf.set(name, value)
+    return session.read
+
+
 def _scan_in_tasks(spark: SparkSession, states: Sequence[FileState]) -> DataFrame:
+    if not states:
+        return local_frame(spark, [], _SCANNED)
     starts = [(state.path, at) for state in states for at in range(0, state.n_bytes, BLOCK_BYTES)]
-    blocks = local_frame(spark, starts, {"path": "string", "block": "bigint"})
     n_tasks = spark.sparkContext.defaultParallelism + len(starts) - len(states)
     settings = shipped(TaskFolder).of(spark, states[0].path).settings
-    read = partial(shipped(_read_blocks), settings, BLOCK_BYTES)
-    return blocks.repartition(n_tasks).mapInArrow(read, "path string, block bigint, line string")
+    return (
+        local_frame(spark, starts, {"path": "string", "block": "bigint"})
+        .repartition(n_tasks, "path", "block")
+        .sortWithinPartitions("path", "block")
+        .mapInArrow(partial(shipped(_read_blocks), settings, BLOCK_BYTES), ddl(_SCANNED))
+    )
 
 
 def _read_blocks(

@@ -3,6 +3,7 @@
 from pathlib import Path
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 from shiftline.plans.ingest.exports import split_exports
 from shiftline.plans.ingest.intake import ingest_folder
@@ -54,9 +55,18 @@ def test_lines_keep_their_numbers_across_tasks_and_shuffled_joins(
     monkeypatch.setattr(text_files, "BLOCK_BYTES", 1001)
     (tmp_path / name).write_text("\r\n".join(map(str, range(1, 5001))), encoding="utf-8-sig")
     lines = read_text_files(small_blocks, str(tmp_path)).lines
+    small_blocks.conf.set("spark.sql.files.maxPartitionBytes", 777)
     assert tuples(lines, "line_no", "line") == [(no, str(no)) for no in range(1, 5001)]
 
 
+def test_a_file_that_changes_between_two_passes_is_not_misread(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("one line\n")
+    lines = read_text_files(spark, str(tmp_path)).lines
+    (tmp_path / "a.csv").write_text("two\nlines\n")
+    with pytest.raises(SparkRuntimeException, match="has changed while it was read"):
+        lines.collect()
+
+
 def test_other_file_systems_are_listed_like_a_mounted_one(spark, tmp_path):
     for name in ("a.csv", "_b.csv", ".c/d.csv", ".shiftline-1/draft"):
         write_csv(tmp_path / name, modified=1000)

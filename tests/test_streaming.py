@@ -207,5 +207,6 @@ def test_a_running_watcher_marks_files_and_takes_one_that_is_renamed_back(wareho
     attempts = [("a.csv", "staged", 1)] * 2 + [("b.csv", "stage_failed", 0), ("c.txt", "loaded", 0)]
     ledger = catch_up(warehouse, folder, mark=True, load=False)
     assert [attempt for attempt in ledger if attempt[1] != "ignored"] == attempts
+    assert "b.failed.csv" not in [name for name, _, _ in ledger]
     endings = sorted("".join(path.suffixes[-2:]) for path in folder.iterdir())
     assert endings == [".failed.csv", ".staged.csv", ".staged.csv", ".txt"]
