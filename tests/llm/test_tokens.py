@@ -9,11 +9,12 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from shiftline.llm import simple8b
+from shiftline.llm import simple8b, token_files
 from shiftline.llm.packing import assemble_sequences, best_two_fit, cut_pieces, pack_pieces
 from shiftline.llm.recipe import FILE_TOKENIZER, PACKING_TOKENIZER
 from shiftline.llm.token_files import TokenFile, read_token_files, write_token_files
@@ -97,6 +98,20 @@ def test_token_files_read_back_in_the_order_of_ids(spark, tmp_path):
         write_token_files(docs, str(folder), path, 2)
 
 
+def test_a_task_that_dies_after_writing_leaves_nothing_that_is_read(spark, tmp_path, monkeypatch):
+    def write_and_die_once(*given):
+        yield from token_files._write_files(*given)
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("executor lost")
+
+    monkeypatch.setattr(token_files, "_write_files", write_and_die_once)
+    docs = documents(spark, ODD_TEXTS)
+    write_token_files(docs, str(tmp_path), tokenizer_file(FILE_TOKENIZER), 2)
+    n_listed = spark.read.parquet(str(tmp_path / "manifest")).count()
+    assert len(list(tmp_path.glob("*.s8b"))) == 2 * n_listed
+    assert read_token_files(spark, str(tmp_path)).count() == len(ODD_TEXTS)
+
+
 def test_two_documents_replace_the_smallest_if_they_fit_better():
     bins, offsets = best_two_fit(np.array([5, 4, 3, 3, 3, 2]), 10)
     assert (bins.tolist(), offsets.tolist()) == ([0, 1, 0, 1, 1, 0], [0, 0, 5, 4, 7, 8])
