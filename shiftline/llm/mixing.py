@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from shiftline.functions.numbers import or_zero
 from shiftline.functions.windows import in_order, rows_before
 from shiftline.llm import cube
-from shiftline.llm.runtime import attach, save_step, ship_package, unused_name
+from shiftline.llm.runtime import attach, per_document, save_step, ship_package, unused_name
 from shiftline.llm.words import word_count
 from shiftline.operators.stacking import union_all
 
@@ -39,7 +39,7 @@ def mix_sources(
     copies = unused_name()
     sized = docs.select(id_col, source_col, word_count(text_col)).toDF("doc_id", "source", "size")
     plan = plan_mix(sized, weights, total_share, max_repeats, seed=seed)
-    plan = plan.select("doc_id", "source", F.col("copies").alias(copies))
+    plan = per_document(plan.select("doc_id", "source", F.col("copies").alias(copies)))
     one_per_copy = F.explode(F.array_repeat(F.lit(0), F.col(copies)))
     return attach(docs, [id_col, source_col], plan).withColumn(copies, one_per_copy).drop(copies)
 

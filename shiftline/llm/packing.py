@@ -18,6 +18,7 @@ from shiftline.llm.runtime import (
     attach,
     binaries_of,
     offsets_of,
+    per_document,
     ranges,
     save_step,
     ship_package,
@@ -83,7 +84,7 @@ def pack_pieces(
         return pa.table({"row": shard["row"], "sequence_id": sequences, "offset": offsets})
 
     places = spread(lengths, n_shards, "shard").groupBy("shard").applyInArrow(pack_shard, _PLACES)
-    return attach(numbered, [row], places).drop(row)
+    return attach(numbered, [row], per_document(places)).drop(row)
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:

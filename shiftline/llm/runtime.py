@@ -97,6 +97,15 @@ def attach(rows: DataFrame, keys: Sequence[str], results: DataFrame) -> DataFram
     return rows.join(results.toDF(*inner), matches, "left").withColumns(added).drop(*inner)
 
 
+def per_document(results: DataFrame) -> DataFrame:
+    """Mark thin ``results`` that grow with the corpus as the hashed side of a shuffled join.
+
+    The texts then need no sorting. Left alone, Spark would go by the compressed size, and
+    broadcast tables of over twenty times its limit.
+    """
+    return results.hint("shuffle_hash")
+
+
 def unused_name() -> str:
     """A column name that clashes with none of the caller's."""
     return f"_{uuid.uuid4().hex}"

@@ -24,6 +24,7 @@ from shiftline.llm.forest import Forest
 from shiftline.llm.runtime import (
     map_texts,
     offsets_of,
+    per_document,
     ranges,
     save_step,
     ship_package,
@@ -87,8 +88,8 @@ def drop_near_copies(
     groups = simhash_groups(docs, shingle_words, max_distance, id_col, text_col)
     leader = unused_name()
     leaders = groups.where(F.col(id_col) == F.col("component_id")).select(id_col).distinct()
-    kept = docs.join(leaders.toDF(leader), F.col(id_col) == F.col(leader), "left_semi")
-    return kept.dropDuplicates([id_col])
+    leaders = per_document(leaders.toDF(leader))
+    return docs.join(leaders, F.col(id_col) == F.col(leader), "left_semi").dropDuplicates([id_col])
 
 
 def fingerprint(
