@@ -20,7 +20,7 @@ from shiftline.llm.runtime import attach, per_document, save_step, ship_package,
 from shiftline.llm.words import word_count
 from shiftline.operators.stacking import union_all
 
-SHARD_DOCUMENTS = 50_000
+SHARD_DOCUMENTS = 4096
 
 Weights = Mapping[str | None, float] | Sequence[float]
 
