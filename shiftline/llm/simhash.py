@@ -129,7 +129,7 @@ def _fingerprints(shingle_words: int, texts: pa.Array) -> pa.Array:
     n_shingles = np.where(widths > 0, words.counts - widths + 1, 0)
     firsts = ranges(words.first[:-1], n_shingles)
     ends = heads[firsts + np.repeat(widths, n_shingles)] - 1
-    shingles = map(joined.__getitem__, map(slice, heads[firsts].tolist(), ends.tolist()))
+    shingles = map(joined.__getitem__, map(slice, memoryview(heads[firsts]), memoryview(ends)))
     hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(HASH_SEED)), "<u8", len(ends))
 
     slots = np.repeat(np.arange(len(texts)) * 256, n_shingles)
