@@ -10,6 +10,7 @@ from shiftline.llm import recipe
 from shiftline.llm.embedding_dedup import embedding_groups
 from shiftline.llm.html_text import extract_main_text
 from shiftline.llm.mixing import plan_mix
+from shiftline.llm.packing import pack_pieces
 from shiftline.llm.pii import find_pii
 from shiftline.llm.pii_patterns import KINDS
 from shiftline.llm.quality import score_quality
@@ -87,7 +88,7 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sequence and offset of each piece of each document, in sequences of 4096 tokens."""
-    return recipe.packing_plan(read_table(spark, data_dir, "documents"))
+    return pack_pieces(recipe.token_pieces(read_table(spark, data_dir, "documents")).drop("ids"))
 
 
 def simhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiftline.llm.boosting import BoostedTrees
-from shiftline.llm.packing import cut_pieces, pack_pieces
+from shiftline.llm.packing import cut_pieces
 from shiftline.llm.quality import fit_quality_model
 from shiftline.llm.tokenizing import tokenizer_file
 from shiftline.sources.datasets import dataset_path
@@ -33,7 +33,7 @@ def quality_model(docs: DataFrame, data_dir: str) -> BoostedTrees:
     return fit_quality_model(docs, labels.where(~is_held_out()))
 
 
-def packing_plan(docs: DataFrame) -> DataFrame:
-    """One row per piece of ``docs``, with its place in a sequence and a checksum of its ids."""
+def token_pieces(docs: DataFrame) -> DataFrame:
+    """The pieces of ``docs`` that are to be packed, each with a checksum of its ids."""
     pieces = cut_pieces(docs, tokenizer_file(PACKING_TOKENIZER), PACKING_END_ID)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))

@@ -31,7 +31,7 @@ COLUMNS = {
     queries.nearest_vectors: "query_id rank:int vec_id score",
     queries.packed_pieces: "doc_id piece:int start length ids_crc32 sequence_id offset",
     queries.simhash_near_dedup: "doc_id fingerprint:string component_id",
-    corpus_pipeline.run: "doc_id piece:int start length ids_crc32 sequence_id offset",
+    corpus_pipeline.run: "doc_id piece:int start length ids_crc32 sequence_id offset ids:binary",
 }
 
 
