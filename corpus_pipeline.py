@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from shiftline.llm import recipe
 from shiftline.llm.mixing import mix_sources
+from shiftline.llm.packing import pack_pieces
 from shiftline.llm.pii import redact_pii
 from shiftline.llm.quality import drop_low_quality
 from shiftline.llm.runtime import save_step, unused_name
@@ -38,8 +39,9 @@ def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every document, repeats included, its place in a sequence."""
-    return recipe.packing_plan(docs)
+    """Give the token ids of every piece, repeats included, their place in a sequence."""
+    packed = pack_pieces(recipe.token_pieces(docs))
+    return packed.select(*packed.drop("ids").columns, "ids")
 
 
 STAGES = [
