@@ -16,17 +16,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shiftline.llm.forest import Forest
-from shiftline.llm.runtime import save_step, ship_package, spread
-from shiftline.llm.subspaces import Points, Subspaces
+from shiftline.llm.runtime import binaries_of, bytes_of, save_step, ship_package, spread
+from shiftline.llm.subspaces import Subspaces
 from shiftline.llm.vectors import is_finite, matrix_of, unit_rows
 from shiftline.operators.graphs import connected_components
 
 THRESHOLD = 0.9
 BLOCK_DIMS = 8
-TILE_VALUES = 1 << 20
+TILE_VALUES = 1 << 21
 
 _MEETING = ("block", "cell", "host_tile", "guest_tile")
-_ROUTED_AT_ONCE = 2048
+_ROUTED_AT_ONCE = 4096
+_PARCELS_PER_TILE = 64
+_POINTS = "rotated array<short>, record binary"
+_PARCELS = "block int, cell bigint, is_home boolean, n_rows bigint, lot bigint, records binary"
 
 
 def embedding_groups(
@@ -78,23 +81,16 @@ def _join(distinct: DataFrame, threshold: float, block_dims: int, tile_values: i
     n_vectors, dims = distinct.agg(F.count("*"), F.max(F.size("vector"))).first()
     space = Subspaces(-(-(dims or 1) // block_dims), block_dims, threshold)
     tile_rows = max(1, tile_values // space.width)
-
-    @F.arrow_udf("array<smallint>")
-    def rotate(vectors: pa.Array) -> pa.Array:
-        rotated = space.rotate(unit_rows(matrix_of(vectors, space.width)))
-        return pa.FixedSizeListArray.from_arrays(rotated.ravel(), space.width).cast(
-            pa.list_(pa.int16())
-        )
-
-    points = save_step(distinct.withColumn("rotated", rotate("vector")))
+    layout = _record_layout(space, is_single=dict(distinct.dtypes)["vector"] == "array<float>")
+    points = save_step(distinct.mapInArrow(partial(_rotate, space, layout), _POINTS))
     cuts = _quantile_cuts(points, space, math.ceil(math.log2(max(n_vectors / tile_rows, 1))))
-    routes = points.selectExpr("*", "0 AS block", "0L AS cell", "true AS is_home")
-    routes = points.mapInArrow(partial(_route, space, cuts), routes.schema)
+    route = partial(_route, space, layout, cuts, max(tile_rows // _PARCELS_PER_TILE, 1))
+    routes = points.select("record").mapInArrow(route, _PARCELS)
     cells = save_step(
         routes.groupBy("block", "cell")
         .agg(
-            F.ceil(F.count_if("is_home") / tile_rows).alias("home_tiles"),
-            F.ceil(F.count_if(~F.col("is_home")) / tile_rows).alias("visitor_tiles"),
+            F.expr(f"ceil(sum(IF(is_home, n_rows, 0)) / {tile_rows}) AS home_tiles"),
+            F.expr(f"ceil(sum(IF(is_home, 0, n_rows)) / {tile_rows}) AS visitor_tiles"),
         )
         .where("home_tiles > 0")
     )
@@ -102,8 +98,8 @@ def _join(distinct: DataFrame, threshold: float, block_dims: int, tile_values: i
         "sum(home_tiles * visitor_tiles + home_tiles * (home_tiles + 1) div 2)"
     ).first()[0]
 
-    def meet(members: pa.Table) -> pa.Table:
-        return _meet(space, members)
+    def meet(parcels: pa.Table) -> pa.Table:
+        return _meet(space, layout, parcels)
 
     return (
         spread(_to_meetings(routes.join(cells, ["block", "cell"])), n_meetings or 0, *_MEETING)
@@ -112,6 +108,13 @@ def _join(distinct: DataFrame, threshold: float, block_dims: int, tile_values: i
     )
 
 
+def _record_layout(space: Subspaces, is_single: bool) -> np.dtype:
+    """Vectors travel as parcels of such records, which Spark moves far faster than arrays."""
+    vector = ("vector", "<f4" if is_single else "<f8", (space.width,))
+    rotated = ("rotated", "<i2", (space.width,))
+    return np.dtype([("leader", "<i8"), ("copies", "<i8"), vector, rotated])
+
+
 def _quantile_cuts(points: DataFrame, space: Subspaces, halvings: int) -> list[list[np.ndarray]]:
     """For each block, where to cut its leading axes to halve the vectors ``halvings`` times."""
     parts = [1 << n for n in np.bincount(np.arange(halvings) % space.block_dims).tolist()]
@@ -126,48 +129,75 @@ def _quantile_cuts(points: DataFrame, space: Subspaces, halvings: int) -> list[l
     return [[np.unique(next(found)) for _ in parts] for _ in range(space.n_blocks)]
 
 
+def _rotate(
+    space: Subspaces, layout: np.dtype, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for chunk in _in_chunks(batches):
+        records = np.empty(len(chunk), layout)
+        records["leader"], records["copies"] = chunk["leader"], chunk["copies"]
+        records["vector"] = matrix_of(chunk["vector"], space.width)
+        records["rotated"] = space.rotate(unit_rows(records["vector"]))
+        bounds = np.arange(len(chunk) + 1, dtype=np.int32)
+        rotated = pa.ListArray.from_arrays(bounds * space.width, records["rotated"].ravel())
+        packed = binaries_of(records, bounds).cast(pa.binary())
+        yield pa.record_batch({"rotated": rotated, "record": packed})
+
+
 def _route(
-    space: Subspaces, cuts: list[list[np.ndarray]], batches: Iterator[pa.RecordBatch]
+    space: Subspaces,
+    layout: np.dtype,
+    cuts: list[list[np.ndarray]],
+    parcel_rows: int,
+    batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
+    """Address parcels of residents, or of visitors, to the cells of each block."""
+    for chunk in _in_chunks(batches):
+        records = bytes_of(chunk["record"])[0].view(layout)
+        for block, coordinates in enumerate(np.hsplit(records["rotated"], space.n_blocks)):
+            rows, cells, is_home = space.cells_in_reach(coordinates, cuts[block])
+            order = np.lexsort((is_home, cells))
+            sent, address = records.take(rows[order]), (2 * cells + is_home)[order]
+            place = np.arange(len(order)) - np.searchsorted(address, address)
+            heads = np.flatnonzero(place % parcel_rows == 0)
+            yield pa.record_batch(
+                {
+                    "block": np.full(len(heads), block, np.int32),
+                    "cell": address[heads] // 2,
+                    "is_home": address[heads] % 2 == 1,
+                    "n_rows": np.diff(heads, append=len(sent)),
+                    "lot": sent["leader"][heads],
+                    "records": binaries_of(sent, np.append(heads, len(sent))).cast(pa.binary()),
+                }
+            )
+
+
+def _in_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for start in range(0, len(batch), _ROUTED_AT_ONCE):
-            chunk = batch[start : start + _ROUTED_AT_ONCE]
-            blocks = np.hsplit(matrix_of(chunk["rotated"]), space.n_blocks)
-            for block, (coordinates, block_cuts) in enumerate(zip(blocks, cuts)):
-                rows, cells, is_home = space.cells_in_reach(coordinates, block_cuts)
-                yield (
-                    chunk.take(rows)
-                    .append_column("block", pa.array(np.full(len(rows), block, np.int32)))
-                    .append_column("cell", pa.array(cells))
-                    .append_column("is_home", pa.array(is_home))
-                )
-
-
-def _to_meetings(routes: DataFrame) -> DataFrame:
-    """Copy each vector to its tile's meetings. A home tile hosts itself and all later tiles."""
-    tile = """IF(is_home, pmod(xxhash64(leader), home_tiles),
-                 home_tiles + pmod(xxhash64(leader), visitor_tiles))"""
+            yield batch[start : start + _ROUTED_AT_ONCE]
+
+
+def _to_meetings(parcels: DataFrame) -> DataFrame:
+    """Copy each parcel to its tile's meetings. A home tile hosts itself and all later tiles."""
+    n_tiles = "IF(is_home, home_tiles, visitor_tiles)"
+    tile = f"IF(is_home, 0, home_tiles) + pmod(xxhash64(lot), {n_tiles})"
     partners = "explode(sequence(0L, IF(is_home, home_tiles + visitor_tiles, home_tiles) - 1))"
     return (
-        routes.selectExpr("*", f"{tile} AS tile", f"{partners} AS partner")
+        parcels.selectExpr("*", f"{tile} AS tile", f"{partners} AS partner")
         .withColumn("host_tile", F.least("tile", "partner"))
         .withColumn("guest_tile", F.greatest("tile", "partner"))
-        .selectExpr(*_MEETING, "tile = host_tile AS hosts", "leader", "copies", "vector", "rotated")
+        .selectExpr(*_MEETING, "tile = host_tile AS hosts", "n_rows", "records")
     )
 
 
-def _meet(space: Subspaces, members: pa.Table) -> pa.Table:
-    ids, copies, hosts = (members[name].to_numpy() for name in ("leader", "copies", "hosts"))
-    rotated = matrix_of(members["rotated"]).astype(np.float32)
-    points = Points(
-        unit_rows(matrix_of(members["vector"])), rotated.reshape(len(ids), space.n_blocks, -1)
-    )
-    same = members["host_tile"][0] == members["guest_tile"][0]
-    left, right = np.flatnonzero(hosts), np.flatnonzero(hosts if same else ~hosts)
+def _meet(space: Subspaces, layout: np.dtype, parcels: pa.Table) -> pa.Table:
+    records = bytes_of(parcels["records"].combine_chunks())[0].view(layout)
+    ids, copies = records["leader"].copy(), records["copies"].copy()
+    hosts = np.repeat(parcels["hosts"].to_numpy(), parcels["n_rows"].to_numpy())
+    guests = None if parcels["host_tile"][0] == parcels["guest_tile"][0] else np.flatnonzero(~hosts)
+    points, block = space.points(records["vector"], records["rotated"]), parcels["block"][0].as_py()
     n_links, forest = np.zeros(len(ids), np.int64), Forest(len(ids))
-    block = members["block"][0].as_py()
-    for i, j in space.links(block, points.take(left), points.take(right), same):
-        i, j = left[i], right[j]
+    for i, j in space.links(points, block, np.flatnonzero(hosts), guests):
         np.add.at(n_links, i, copies[j])
         np.add.at(n_links, j, copies[i])
         forest.link(i, j)

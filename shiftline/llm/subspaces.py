@@ -15,21 +15,21 @@ from typing import NamedTuple
 
 import numpy as np
 
+from shiftline.llm.vectors import unit_rows
+
 _SCALE = 1024
-_ROWS_AT_ONCE = 128
+_LEAF_ROWS = 256
+_PARTNERS_AT_ONCE = 2048
 _DENSE_SHARE = 0.04
 
 
 class Points(NamedTuple):
-    """Unit vectors, and their rounded rotated coordinates by vector, block and axis."""
+    """Vectors as given, scaled to length 1 in single precision, and rotated by block and axis."""
 
+    vectors: np.ndarray
     units: np.ndarray
     blocks: np.ndarray
 
-    def take(self, rows: np.ndarray | slice) -> "Points":
-        """The points at ``rows``."""
-        return Points(self.units[rows], self.blocks[rows])
-
 
 @dataclass(frozen=True)
 class Subspaces:
@@ -79,51 +79,75 @@ class Subspaces:
             rows, cells, spent = rows[np.nonzero(kept)[0]], into[kept], reached[kept]
         return rows, cells, cells == homes[rows]
 
+    def points(self, vectors: np.ndarray, rotated: np.ndarray) -> Points:
+        """Prepare ``vectors`` and what :meth:`rotate` gave for them for :meth:`links`."""
+        parts = np.array_split(vectors, len(vectors) // _PARTNERS_AT_ONCE + 1)
+        units = np.concatenate([unit_rows(part).astype(np.float32) for part in parts])
+        return Points(vectors, units, rotated.reshape(len(vectors), self.n_blocks, -1))
+
     def links(
-        self, block: int, left: Points, right: Points, same: bool
+        self, points: Points, block: int, left: np.ndarray, right: np.ndarray | None = None
     ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The rows of the linked pairs for which ``block`` is the first within its budget.
+        """The linked pairs of rows for which ``block`` is the first within its budget.
 
-        Both sides are swept along the block's last axis, so only points within range on that
-        axis are compared. If both are the ``same`` points, each pair comes once.
+        ``left`` is cut into small boxes, each of which meets only the rows of ``right`` within
+        range of it. Without ``right``, the rows of ``left`` meet each other, each pair once.
         """
-        left_rows, right_rows = (
-            np.argsort(side.blocks[:, block, -1], kind="stable") for side in (left, right)
-        )
-        left, right = left.take(left_rows), right.take(right_rows)
-        axis, reach = right.blocks[:, block, -1].copy(), np.sqrt(self.budget)
-        probes, targets = _as_probes(left.blocks[:, block]), _as_targets(right.blocks[:, block])
-        for start in range(0, len(left_rows), _ROWS_AT_ONCE):
-            rows = slice(start, start + _ROWS_AT_ONCE)
-            low, high = left.blocks[rows, block, -1][[0, -1]]
-            first = start if same else np.searchsorted(axis, low - reach)
-            band = slice(first, np.searchsorted(axis, high + reach, "right"))
-            close = probes[rows] @ targets[band].T <= self.budget
-            if same:
-                close[:, : len(close)] &= ~np.tri(len(close), dtype=bool)
-            i, j = self._verified(block, left.take(rows), right.take(band), close)
-            if len(i):
-                yield left_rows[start + i], right_rows[first + j]
+        coordinates = points.blocks[:, block].astype(np.float32)
+        leaves = list(_leaves(coordinates, left))
+        others = np.concatenate([left[:0], *leaves]) if right is None else right
+        axes, targets, done = coordinates[others].T.copy(), _as_targets(coordinates), 0
+        for rows in leaves:
+            box, ahead = coordinates[rows].T, axes[:, done:]
+            gaps = ahead - ahead.clip(box.min(axis=1)[:, None], box.max(axis=1)[:, None])
+            near = others[done:][np.einsum("ij,ij->j", gaps, gaps) <= self.budget]
+            probes = _as_probes(coordinates[rows])
+            for start in range(0, len(near), _PARTNERS_AT_ONCE):
+                partners = near[start : start + _PARTNERS_AT_ONCE]
+                close = probes @ targets.take(partners, axis=0).T <= self.budget
+                if right is None and start == 0:
+                    close[:, : len(rows)] &= ~np.tri(len(rows), dtype=bool)
+                yield self._verified(points, block, rows, partners, close)
+            done += len(rows) if right is None else 0
 
     def _verified(
-        self, block: int, left: Points, right: Points, close: np.ndarray
+        self, points: Points, block: int, rows: np.ndarray, partners: np.ndarray, close: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
         """Those ``close`` pairs that reach the threshold and that no earlier block has found."""
+        vectors, units, blocks = points
         earlier = list(range(block))
         # Among near copies most pairs are close; whole matrices then beat picking out rows.
         while earlier and np.count_nonzero(close) > _DENSE_SHARE * close.size:
-            probes, targets = left.blocks[:, earlier[0]], right.blocks[:, earlier.pop(0)]
-            close &= _as_probes(probes) @ _as_targets(targets).T > self.budget
-        i, j = np.divmod(np.flatnonzero(close), max(close.shape[1], 1))
-        if len(i) > _DENSE_SHARE * close.size:
-            cosines = (left.units @ right.units.T)[i, j]
+            other = blocks[:, earlier.pop()]
+            ours, theirs = other[rows].astype(np.float32), other[partners].astype(np.float32)
+            close &= _as_probes(ours) @ _as_targets(theirs).T > self.budget
+        pairs = np.flatnonzero(close)
+        i, j = rows[pairs // len(partners)], partners[pairs % len(partners)]
+        if len(pairs) > _DENSE_SHARE * close.size:
+            cosines = (units[rows] @ units[partners].T).take(pairs)
         else:
-            cosines = np.einsum("ij,ij->i", left.units[i], right.units[j])
+            cosines = np.vecdot(units.take(i, axis=0), units.take(j, axis=0))
+
+        # Double precision decides wherever the error of single precision could matter.
+        cosines = cosines.astype(np.float64)
+        if len(unsure := np.flatnonzero(np.abs(cosines - self.threshold) < self.width * 2.0**-22)):
+            ours, theirs = unit_rows(vectors[i[unsure]]), unit_rows(vectors[j[unsure]])
+            cosines[unsure] = np.vecdot(ours, theirs)
         i, j = i[cosines >= self.threshold], j[cosines >= self.threshold]
-        for other in earlier:
-            far = ((left.blocks[i, other] - right.blocks[j, other]) ** 2).sum(axis=1) > self.budget
-            i, j = i[far], j[far]
-        return i, j
+        gaps = blocks[i][:, earlier].astype(np.int32) - blocks[j][:, earlier]
+        is_new = (np.vecdot(gaps, gaps) > self.budget).all(axis=1)
+        return i[is_new], j[is_new]
+
+
+def _leaves(coordinates: np.ndarray, rows: np.ndarray) -> Iterator[np.ndarray]:
+    """Halve ``rows`` along their widest axis until the parts are small."""
+    if len(rows) > _LEAF_ROWS:
+        inside = coordinates[rows]
+        order = np.argpartition(inside[:, inside.var(axis=0).argmax()], len(rows) // 2)
+        for half in np.array_split(rows[order], 2):
+            yield from _leaves(coordinates, half)
+    elif len(rows):
+        yield rows
 
 
 def _as_probes(points: np.ndarray) -> np.ndarray:

@@ -49,6 +49,13 @@ def test_close_points_meet_in_exactly_one_cell_and_far_cells_are_skipped():
         assert homes[a] == homes[b] or ((a, homes[b]) in reached) != ((b, homes[a]) in reached)
 
 
+def test_the_threshold_is_held_to_double_precision(spark):
+    cosines = {1: 0.9 + 1e-12, -1: 0.9 - 1e-12}
+    vectors = [[1.0, 0.0], *([cos, side * math.sqrt(1 - cos**2)] for side, cos in cosines.items())]
+    result = embedding_groups(spark.createDataFrame(list(enumerate(vectors)), EMBEDDINGS))
+    assert [row.n_links for row in result.orderBy("vec_id").collect()] == [1, 1, 0]
+
+
 def test_odd_vectors_link_as_documented(spark):
     vectors = [*UNUSABLE, [], [0.0, 0.0], [0.0, -0.0], [1e300, 0.0], [1e-300], [-1.0, 0.0]]
     rows = [*enumerate(vectors), (10, [-1.0, 0.0]), (None, [1.0, 0.0])]
