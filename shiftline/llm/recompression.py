@@ -19,13 +19,15 @@ import numpy as np
 from shiftline.llm.words import pair_names
 
 _LENGTH_BITS = 6
+_WINDOWS_AT_ONCE = 1 << 18
 
 
 class Symbols(NamedTuple):
-    """A sequence of symbols: their names, lengths in words, and supports as ranges of words."""
+    """A sequence of symbols: their names, and their own words and supports as ranges of words."""
 
     name: np.ndarray
-    length: np.ndarray
+    start: np.ndarray
+    end: np.ndarray
     support_start: np.ndarray
     support_end: np.ndarray
 
@@ -33,56 +35,64 @@ class Symbols(NamedTuple):
         """The symbols at ``positions``."""
         return Symbols(*(column.take(positions) for column in self))
 
+    def with_neighbours(self, reach: int) -> tuple[np.ndarray, np.ndarray]:
+        """The supports widened by those of the neighbours; beyond ``reach`` where there is none."""
+        start, end = self.support_start, self.support_end
+        return np.append(start[:1] - reach, start[:-1]), np.append(end[1:], end[-1:] + reach)
 
-def compress_runs(symbols: Symbols, reach: int) -> tuple[Symbols, np.ndarray]:
+
+def compress_runs(symbols: Symbols, words: np.ndarray, reach: int) -> tuple[Symbols, np.ndarray]:
     """Name the maximal runs. Returns the new sequence and where its new symbols stand.
 
-    Only both neighbours show that a run is maximal, so they join its support. The two ends of the
-    sequence have none, and get supports wider than ``reach``.
+    Mostly the one word beside a run shows that it is maximal; otherwise the whole neighbour does.
     """
-    name, length, start, end = symbols
-    before = np.concatenate([start[:1] - reach, start[:-1]])
-    after = np.concatenate([end[1:], end[-1:] + reach])
-    differs = name[1:] != name[:-1]
+    name, start, end, support_start, support_end = symbols
+    before, after = symbols.with_neighbours(reach)
+    may_run_left = words.take(start - 1, mode="clip") == words.take(end - 1)
+    may_run_right = words.take(end, mode="clip") == words.take(start)
+    before = np.where(may_run_left, before, np.minimum(support_start, start - 1))
+    after = np.where(may_run_right, after, np.maximum(support_end, end + 1))
+    widened, differs = Symbols(name, start, end, before, after), name[1:] != name[:-1]
     if differs.all():
-        return Symbols(name, length, before, after), np.empty(0, np.int64)
-    heads = np.flatnonzero(np.concatenate([[True], differs]))
+        return widened, np.empty(0, np.int64)
+    heads = np.flatnonzero(np.append(True, differs))
     repeats = np.diff(heads, append=len(name))
-    merged, runs = Symbols(name, length, before, after).take(heads), np.flatnonzero(repeats > 1)
+    merged, runs = widened.take(heads), np.flatnonzero(repeats > 1)
+    tails = heads[runs] + repeats[runs] - 1
     merged.name[runs] = pair_names(merged.name[runs], repeats[runs].view(np.uint64))
-    merged.length[runs] *= repeats[runs]
-    merged.support_end[runs] = after[heads[runs] + repeats[runs] - 1]
+    merged.end[runs], merged.support_end[runs] = end[tails], after[tails]
     return merged, runs
 
 
-def compress_pairs(symbols: Symbols, round_no: int, reach: int) -> tuple[Symbols, np.ndarray]:
+def compress_pairs(symbols: Symbols, side_bit: int, reach: int) -> tuple[Symbols, np.ndarray]:
     """Name the left-right pairs. Returns the new sequence and where its new symbols stand.
 
     The fate of a left symbol hangs on the next one, and that of a right symbol on the one before.
     """
-    name, length, start, end = symbols
-    is_right = (name & np.uint64(1 << round_no % 64)) != 0
-    start = np.where(is_right, np.concatenate([start[:1] - reach, start[:-1]]), start)
-    end = np.where(is_right, end, np.concatenate([end[1:], end[-1:] + reach]))
+    name, start, end, support_start, support_end = symbols
+    before, after = symbols.with_neighbours(reach)
+    is_right = (name & np.uint64(1 << side_bit)) != 0
+    before = support_start + is_right * (before - support_start)
+    after = after + is_right * (support_end - after)
     joins = is_right[1:] > is_right[:-1]
-    merged = Symbols(name, length, start, end).take(np.flatnonzero(np.append(True, ~joins)))
+    merged = Symbols(name, start, end, before, after).take(np.flatnonzero(np.append(True, ~joins)))
     lefts = np.flatnonzero(joins)
     pairs = lefts - np.arange(len(lefts))
     merged.name[pairs] = pair_names(name[lefts], name[lefts + 1])
-    merged.length[pairs] += length[lefts + 1]
+    merged.end[pairs] = end[lefts + 1]
     return merged, pairs
 
 
-def certain_symbols(words: np.ndarray, window: int) -> Iterator[Symbols]:
-    """Step by step, the new symbols whose support fits into ``window`` words."""
-    positions = np.arange(len(words), dtype=np.int32)
-    symbols = Symbols(words, np.ones_like(positions), positions, positions + 1)
+def certain_symbols(words: np.ndarray, reach: int) -> Iterator[Symbols]:
+    """Step by step, the new symbols whose support is at most ``reach`` words wide."""
+    starts = np.arange(len(words), dtype=np.int32)
+    symbols = Symbols(words, starts, starts + 1, starts, starts + 1)
     for step in count():
         if step % 2 == 0:
-            symbols, new = compress_runs(symbols, window)
+            symbols, new = compress_runs(symbols, words, reach)
         else:
-            symbols, new = compress_pairs(symbols, step // 2, window)
-        fits = symbols.support_end - symbols.support_start <= window
+            symbols, new = compress_pairs(symbols, step // 2 % 64, reach)
+        fits = symbols.support_end - symbols.support_start <= reach
         if not fits.any():
             return
         yield symbols.take(new[fits[new]])
@@ -91,18 +101,26 @@ def certain_symbols(words: np.ndarray, window: int) -> Iterator[Symbols]:
 def window_anchors(words: np.ndarray, window: int) -> np.ndarray:
     """For the window at each position, the longest symbol that it is certain to hold.
 
-    Equal windows get the same anchor. One without a certain run or pair gets its first word.
+    Supports may take half a window, so that a symbol serves many windows in a row. Equal windows
+    get the same anchor. One without a certain run or pair gets its first word.
     """
+    starts = range(0, len(words) - window + 1, _WINDOWS_AT_ONCE)
+    parts = (words[start : start + _WINDOWS_AT_ONCE + window - 1] for start in starts)
+    return np.concatenate([_best_symbols(part, window).copy() for part in parts])
+
+
+def _best_symbols(words: np.ndarray, window: int) -> np.ndarray:
     # Row j holds ranks that apply to 2**j windows in a row; two entries cover any range.
-    ranks = np.zeros((window.bit_length(), len(words) + window), np.uint64)
-    ranks[0, window:] = words >> _LENGTH_BITS
+    ranks = np.zeros((window.bit_length(), len(words) + window + 1), np.uint64)
+    ranks[0, window:-1] = words >> _LENGTH_BITS
     cells, row_of = ranks.reshape(-1), np.frexp(np.arange(window + 1))[1].astype(np.int64) - 1
-    for name, length, start, end in certain_symbols(words, window):
-        rank = np.minimum(length, (1 << _LENGTH_BITS) - 1).astype(np.uint64) << 64 - _LENGTH_BITS
-        rank |= name >> _LENGTH_BITS
-        row = row_of[start + window + 1 - end]
-        np.maximum.at(cells, row * ranks.shape[1] + end, rank)
-        np.maximum.at(cells, row * ranks.shape[1] + start + window + 1 - (1 << row), rank)
+    for name, start, end, support_start, support_end in certain_symbols(words, (window + 1) // 2):
+        length = np.minimum(end - start, (1 << _LENGTH_BITS) - 1).astype(np.uint64)
+        rank = length << 64 - _LENGTH_BITS | name >> _LENGTH_BITS
+        beyond = support_start + window + 1
+        row = row_of[beyond - support_end]
+        np.maximum.at(cells, row * ranks.shape[1] + support_end, rank)
+        np.maximum.at(cells, row * ranks.shape[1] + beyond - (1 << row), rank)
     for row in range(len(ranks) - 1, 0, -1):
         below, half = ranks[row - 1], 1 << row - 1
         np.maximum(below, ranks[row], out=below)

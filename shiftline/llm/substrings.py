@@ -2,7 +2,7 @@
 
 Recompression gives each window of words an *anchor*: a high-level symbol that all its repeats
 share. Neighbouring windows mostly have the same anchor and form one *stretch*, so about one row
-per twenty words is shuffled. Three groupings then narrow the search:
+per seventeen words is shuffled. Three groupings then narrow the search:
 
 1. anchors that only one document has are dropped, and with them most of the corpus;
 2. a stretch that an earlier document has as a whole is settled as a whole;
@@ -25,6 +25,7 @@ from shiftline.llm.recompression import window_anchors, window_names
 from shiftline.llm.runtime import (
     attach,
     map_texts,
+    per_document,
     ranges,
     save_step,
     ship_package,
@@ -58,7 +59,7 @@ def remove_repeated_passages(
     cut = map_texts(docs.sparkSession, _cut_out, _CUT, text_col, cuts)
     added = {name: F.col(result)[name] for name in ("n_words", "n_removed", "removed")}
     return (
-        attach(docs, [id_col], per_doc)
+        attach(docs, [id_col], per_document(per_doc))
         .withColumn(result, cut)
         .withColumns({text_col: F.col(result)["text"], **added})
         .drop(cuts, result)
@@ -78,7 +79,8 @@ def repeated_ranges(
     requests = unsettled.groupBy("doc_id").agg(
         F.collect_set(F.struct("anchor", "start", "n_windows")).alias("stretches")
     )
-    windows = texts.join(requests, "doc_id").mapInArrow(partial(_windows, window), _PLACES)
+    requested = texts.join(per_document(requests), "doc_id")
+    windows = requested.mapInArrow(partial(_windows, window), _PLACES)
     compared = _with_first_holder(save_step(windows))
     return (
         suspects.unionByName(compared)
@@ -177,6 +179,7 @@ def _cut_out(texts: pa.Array, cuts: pa.Array) -> pa.Array:
 
 def _without(words: Words, text: int, removed: list[tuple[int, int]]) -> bytes:
     """The bytes of one text without the ``removed`` words and the white space after each."""
-    heads = np.append(words.starts[words.first[text] : words.first[text + 1]], words.bounds[text + 1])
+    own = slice(words.first[text], words.first[text + 1])
+    heads = np.append(words.starts[own], words.bounds[text + 1])
     edges = [words.bounds[text] + 1, *heads[np.ravel(removed)], heads[-1]]
     return b"".join(words.data[start:end].tobytes() for start, end in zip(edges[::2], edges[1::2]))
