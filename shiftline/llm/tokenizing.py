@@ -14,8 +14,8 @@ from shiftline.llm.words import is_solid
 
 ID_TYPE = np.dtype("<u4")
 
-# A full cache takes about 120 MB in each Python worker.
-_CACHED_WORDS = 690_000
+# A full cache takes about 60 MB in each Python worker.
+_CACHED_WORDS = 340_000
 _LONGEST_CACHED = 48
 
 # The split rule of word-level BPE files: contractions, letters, single digits, other signs.
