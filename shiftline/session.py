@@ -1,6 +1,5 @@
 """Create a Spark session for the jobs, and run work on it."""
 
-import sys
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -8,7 +7,7 @@ from contextvars import copy_context
 from typing import Any
 
 import pyarrow as pa
-from pyspark import cloudpickle, inheritable_thread_target
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from shiftline.schemas import ddl
@@ -71,9 +70,3 @@ def local_frame(
     """A DataFrame of ``rows`` at hand, such as a file listing, that starts no Python task."""
     table = pa.table({name: [row[i] for row in rows] for i, name in enumerate(columns)})
     return spark.createDataFrame(table, ddl(columns))
-
-
-def shipped(function: Callable) -> Callable:
-    """Send a task function's code along with it, so executors need not install this package."""
-    cloudpickle.register_pickle_by_value(sys.modules[function.__module__])
-    return function

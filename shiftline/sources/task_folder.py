@@ -9,6 +9,7 @@ from pyarrow import fs
 from pyspark.sql import SparkSession
 
 from shiftline.sources.folder import Folder
+from shiftline.sources.shipping import ship_package
 
 # Hadoop's settings for S3, and what Arrow calls them.
 _S3_OPTIONS = {
@@ -31,6 +32,7 @@ class TaskFolder:
     @classmethod
     def of(cls, spark: SparkSession, path: str) -> "TaskFolder":
         """The folder at ``path``, as the session's Hadoop configuration reaches it."""
+        ship_package(spark)
         uri, hadoop = Folder(spark, path).uri, spark._jsc.hadoopConfiguration()
         if uri.startswith("file:"):
             return cls(uri)

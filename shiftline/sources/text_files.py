@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from shiftline.functions.numbers import or_zero
 from shiftline.functions.windows import rows_before
 from shiftline.schemas import TIMESTAMP, ddl
-from shiftline.session import MANY_SMALL_FILES, local_frame, shipped
+from shiftline.session import MANY_SMALL_FILES, local_frame
 from shiftline.sources.folder import FileState, Folder
 from shiftline.sources.scratch import materialize
 from shiftline.sources.task_folder import TaskFolder
@@ -149,12 +149,12 @@ def _scan_in_tasks(spark: SparkSession, states: Sequence[FileState]) -> DataFram
         return local_frame(spark, [], _SCANNED)
     starts = [(state.path, at) for state in states for at in range(0, state.n_bytes, BLOCK_BYTES)]
     n_tasks = spark.sparkContext.defaultParallelism + len(starts) - len(states)
-    settings = shipped(TaskFolder).of(spark, states[0].path).settings
+    settings = TaskFolder.of(spark, states[0].path).settings
     return (
         local_frame(spark, starts, {"path": "string", "block": "bigint"})
         .repartition(n_tasks, "path", "block")
         .sortWithinPartitions("path", "block")
-        .mapInArrow(partial(shipped(_read_blocks), settings, BLOCK_BYTES), ddl(_SCANNED))
+        .mapInArrow(partial(_read_blocks, settings, BLOCK_BYTES), ddl(_SCANNED))
     )
 
 

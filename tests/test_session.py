@@ -1,9 +1,12 @@
-"""Running work side by side, and settings that last for a block."""
+"""Running work side by side, settings that last for a block, and shipping code to tasks."""
 
+import sys
+import zipimport
 from functools import partial
 from threading import Barrier
 
 from shiftline.session import concurrently, default_settings
+from shiftline.sources.shipping import ship_package
 
 
 def test_concurrent_actions_inherit_job_properties_but_do_not_share_them(spark):
@@ -23,3 +26,13 @@ def test_default_settings_yield_to_the_session_and_end_with_their_block(spark):
     with default_settings(spark, {chosen: "3", unset: "5"}):
         assert (spark.conf.get(chosen), spark.conf.get(unset)) == ("8", "5")
     assert (spark.conf.get(chosen), spark.conf.get(unset)) == ("8", "0")
+
+
+def test_tasks_find_the_package_in_the_archive_that_was_shipped(spark):
+    def archived_source(_row: int) -> str:
+        (archive,) = {path for path in sys.path if path.endswith("shiftline-code.zip")}
+        return zipimport.zipimporter(f"{archive}/shiftline/sources").get_source("line_writer")
+
+    for _ in range(2):
+        ship_package(spark)
+    assert "def write_parts" in spark.sparkContext.parallelize([0], 1).map(archived_source).first()
