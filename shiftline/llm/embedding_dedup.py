@@ -16,10 +16,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shiftline.llm.forest import Forest
-from shiftline.llm.runtime import binaries_of, bytes_of, save_step, ship_package, spread
+from shiftline.llm.runtime import binaries_of, bytes_of, save_step, spread
 from shiftline.llm.subspaces import Subspaces
 from shiftline.llm.vectors import is_finite, matrix_of, unit_rows
 from shiftline.operators.graphs import connected_components
+from shiftline.sources.shipping import ship_package
 
 THRESHOLD = 0.9
 BLOCK_DIMS = 8

@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 from shiftline.functions.numbers import or_zero
 from shiftline.functions.windows import in_order, rows_before
 from shiftline.llm import cube
-from shiftline.llm.runtime import attach, per_document, save_step, ship_package, unused_name
+from shiftline.llm.runtime import attach, per_document, save_step, unused_name
 from shiftline.llm.words import word_count
 from shiftline.operators.stacking import union_all
+from shiftline.sources.shipping import ship_package
 
 SHARD_DOCUMENTS = 4096
 

@@ -1,11 +1,7 @@
-"""What the corpus operators share: shipping their code, batching rows and joining results back."""
+"""What the corpus operators share: saving steps, batching rows and joining results back."""
 
-import io
-import threading
 import uuid
-import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -14,8 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiftline.session import default_settings
-from shiftline.sources.folder import Folder
-from shiftline.sources.scratch import application_folder, materialize
+from shiftline.sources.scratch import materialize
+from shiftline.sources.shipping import ship_package
 
 # Work arrays are many times the size of the text; this much keeps them near the CPU's cache.
 CHUNK_BYTES = 1 << 20
@@ -23,24 +19,6 @@ CHUNK_ROWS = 4096
 
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
-_shipped_to: set[str] = set()
-_shipping = threading.Lock()
-
-
-def ship_package(spark: SparkSession) -> None:
-    """Make this package importable on the executors, so that they need not install it."""
-    context, package = spark.sparkContext, Path(__file__).parents[1]
-    with _shipping:
-        if context.applicationId in _shipped_to or not package.is_dir():
-            return
-        content = io.BytesIO()
-        with zipfile.ZipFile(content, "w") as archive:
-            for module in package.rglob("*.py"):
-                archive.writestr(str(module.relative_to(package.parent)), module.read_bytes())
-        folder = Folder(spark, application_folder(spark))
-        context.addPyFile(folder.write_bytes(f"{package.name}-code.zip", content.getvalue()))
-        _shipped_to.add(context.applicationId)
-
 
 def save_step(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to the shared folder, and free the shuffle files that led to them.

@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shiftline.llm.impact_index import ImpactIndex
-from shiftline.llm.runtime import save_step, ship_package, spread
+from shiftline.llm.runtime import save_step, spread
 from shiftline.llm.vectors import is_finite, matrix_of
 from shiftline.operators.ranking import top_k
+from shiftline.sources.shipping import ship_package
 
 SCALE = 1024
 SHARD_VALUES = 1 << 19

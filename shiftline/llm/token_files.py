@@ -27,8 +27,9 @@ from pyspark.sql import functions as F
 from shiftline.functions.numbers import or_zero
 from shiftline.functions.windows import rows_before
 from shiftline.llm import simple8b
-from shiftline.llm.runtime import binaries_of, ship_package, spread, text_chunks
+from shiftline.llm.runtime import binaries_of, spread, text_chunks
 from shiftline.llm.tokenizing import ID_TYPE, encoder_for_task
+from shiftline.sources.shipping import ship_package
 from shiftline.sources.task_folder import TaskFolder
 
 MAGIC = b"SIMPLE8B"
