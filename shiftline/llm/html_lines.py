@@ -35,11 +35,15 @@ _FURNITURE_WORDS = frozenset(
        sidebar aside complementary widget related recommended share sharing social
        cookie cookies consent gdpr notice alert popup modal overlay dialog
        ad ads advert adverts advertisement advertising sponsor sponsored promo
-       newsletter subscribe signup login comment comments reply replies""".split()
+       newsletter subscribe signup login comment comments commentlist disqus reply replies""".split()
 )
 _ARTICLE_WORDS = frozenset("article post entry story".split())
+_WRAPPER_WORDS = _ARTICLE_WORDS | frozenset("content main layout form".split())
+_REMARK_WORDS = frozenset("comment comments reply replies related recommended".split())
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-_STATE_NAME = re.compile(r"\S*\b(?:has|with|no|tag|category)[-_]\S+")
+_STATE_NAME = re.compile(
+    r"\S*\b(?:has|with|no|tag|category)[-_]\S+|\S+[-_](?:open|closed|enabled|disabled)\Z"
+)
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 
@@ -56,8 +60,24 @@ class Element:
     in_main: bool = False
     unseen: bool = False
     furniture: bool = False
+    named_as_wrapper: bool = False
     has_headline: bool = False
 
+    @property
+    def span(self) -> slice:
+        """The positions of this element's lines."""
+        return slice(self.first_line, self.end_line)
+
+    def holder(self) -> "Element":
+        """The nearest element, from this one up, that sets several lines apart from the rest."""
+        element = self
+        while element.parent and element is not element.article and element._is_inner():
+            element = element.parent
+        return element
+
+    def _is_inner(self) -> bool:
+        return self.end_line - self.first_line <= 1 or self.tag in PROSE or self.tag in ARRANGING
+
 
 @dataclass(slots=True)
 class Line:
@@ -67,6 +87,7 @@ class Line:
     n_plain: int
     n_tags: int
     element: Element
+    is_dated: bool
 
 
 class LineParser(HTMLParser):
@@ -79,7 +100,7 @@ class LineParser(HTMLParser):
         self._open: Counter[str] = Counter()
         self._parts: list[str] = []
         self._n_tags = self._n_linked = 0
-        self._in_link = self._after_break = False
+        self._in_link = self._after_break = self._is_dated = False
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _BLOCKS or tag == "hr" or (tag == "br" and self._after_break):
@@ -91,6 +112,12 @@ class LineParser(HTMLParser):
                 self._after_break = True
             return
         attributes = {name: value or "" for name, value in attrs}
+        # The id of a heading repeats its words, and the classes within code name its syntax.
+        if tag in HEADINGS:
+            attributes.pop("id", None)
+        elif self._current.tag == "pre" and tag not in _BLOCKS:
+            attributes.pop("class", None)
+        self._is_dated |= tag == "time"
         if tag in _BLOCKS:
             self._in_link = self._in_link and self._current.tag not in PROSE
             for ended in ("p", *_ENDS.get(tag, ())):
@@ -140,9 +167,11 @@ class LineParser(HTMLParser):
         while element.unseen:
             element = element.parent
         if text := " ".join("".join(self._parts).split()):
-            self.lines.append(Line(text, max(len(text) - self._n_linked, 0), self._n_tags, element))
+            n_plain = max(len(text) - self._n_linked, 0)
+            self.lines.append(Line(text, n_plain, self._n_tags, element, self._is_dated))
             self._n_tags = 0
-        self._parts, self._n_linked, self._after_break = [], 0, False
+        self._parts, self._n_linked = [], 0
+        self._after_break = self._is_dated = False
 
     def _enter(self, tag: str, attributes: dict[str, str], unseen: bool) -> None:
         parent, names = self._current, _names(attributes) | {tag}
@@ -154,6 +183,7 @@ class LineParser(HTMLParser):
             names.discard("header")
         if tag not in ("html", "body", "main"):
             element.furniture = tag == "form" or bool(names & _FURNITURE_WORDS)
+            element.named_as_wrapper = bool(names & _WRAPPER_WORDS) and not names & _REMARK_WORDS
         element.has_headline = tag in ("h1", "main")
         self._current = element
         self._open[tag] += 1

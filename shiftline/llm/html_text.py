@@ -8,24 +8,24 @@ holds most of those lines, so that an article keeps its headings and short parag
 
 from collections import Counter
 from collections.abc import Sequence
-from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from shiftline.llm.html_lines import ARRANGING, HEADINGS, PROSE, Element, Line, LineParser
+from shiftline.llm.html_furniture import eligible_lines, thread_lines
+from shiftline.llm.html_lines import HEADINGS, PROSE, Element, Line, LineParser
 from shiftline.llm.runtime import map_texts
 
 SMOOTHING_LINES = 1.0
 
 _RADIUS = 3
 _KERNEL = np.exp(-0.5 * (np.arange(-_RADIUS, _RADIUS + 1) / SMOOTHING_LINES) ** 2)
-_LEAST_PLAIN_SHARE = 0.35
 _WHOLE_PAGE = ("html", "body")
 # Text counts this much more within <article>, within <main>, and in what follows a headline.
 _WEIGHT_OF_SIGN = 4
 _LINES_FROM_HEADLINE = 2
+_SIGNS_AGAINST_THREAD = 3
 
 
 def extract_main_text(
@@ -45,14 +45,16 @@ def main_text(html: str | None) -> str:
     page = LineParser()
     page.feed(html or "")
     page.close()
-    eligible = _eligible(page.lines, page.elements)
+    eligible = eligible_lines(page.lines, page.elements)
     if not eligible.any():
         return ""
     ratios = np.array([line.n_plain / max(line.n_tags, 1) for line in page.lines])
     smoothed = smooth(np.log1p(ratios * eligible))
     threshold = min(two_means_threshold(smoothed), smoothed[eligible].max())
-    region = _region(page.lines, eligible, eligible & (smoothed >= threshold))
-    return "\n".join(page.lines[i].text for i in region if eligible[i])
+    in_thread = thread_lines(page.lines, page.elements)
+    region = _region(page.lines, eligible, eligible & (smoothed >= threshold), in_thread)
+    kept = _without_appendices(page.lines, [i for i in region if eligible[i]], in_thread)
+    return "\n".join(page.lines[i].text for i in kept)
 
 
 def smooth(values: np.ndarray) -> np.ndarray:
@@ -71,33 +73,21 @@ def _main_texts(pages: pa.Array) -> pa.Array:
     return pa.array(map(main_text, pages.to_pylist()), pa.string())
 
 
-def _eligible(lines: Sequence[Line], elements: Sequence[Element]) -> np.ndarray:
-    """The lines that are neither lists of links nor within the page's declared furniture."""
-    eligible = np.array([not _is_link_list(line) for line in lines], bool)
-    plain_before = list(accumulate((line.n_plain for line in lines), initial=0))
-    for element in elements:
-        if element.furniture:
-            n_plain = plain_before[element.end_line] - plain_before[element.first_line]
-            wraps_article = element.has_headline and 2 * n_plain > plain_before[-1]
-            if element.tag in ("nav", "header", "footer", "aside") or not wraps_article:
-                eligible[element.first_line : element.end_line] = False
-    return eligible
-
-
-def _is_link_list(line: Line) -> bool:
-    is_sentence = line.element.tag == "p" or line.element.tag in HEADINGS
-    return not is_sentence and line.n_plain < _LEAST_PLAIN_SHARE * len(line.text)
-
-
-def _region(lines: Sequence[Line], eligible: np.ndarray, is_content: np.ndarray) -> range:
+def _region(
+    lines: Sequence[Line], eligible: np.ndarray, is_content: np.ndarray, in_thread: np.ndarray
+) -> range:
     """The lines of the article around the heaviest group of content lines."""
-    holders = list(map(_holder, lines))
+    holders = [line.element.holder() for line in lines]
     headlines = [i for i, line in enumerate(lines) if line.element.tag == "h1" and eligible[i]]
     headed = {holder for i in headlines for holder in holders[i + 1 : i + 1 + _LINES_FROM_HEADLINE]}
-    weights = Counter()
+    weights, n_seen = Counter(), Counter()
     for i in np.flatnonzero(is_content).tolist():
         signs = bool(holders[i].article) + holders[i].in_main + (holders[i] in headed)
+        # Text that goes on under an <h1> shows it to be a headline, not the site's name.
+        signs += holders[i] in headed and n_seen[holders[i]] >= _LINES_FROM_HEADLINE
+        signs -= _SIGNS_AGAINST_THREAD if in_thread[i] else 0
         weights[holders[i]] += lines[i].n_plain * _WEIGHT_OF_SIGN**signs
+        n_seen[holders[i]] += 1
     heaviest = max(weights, key=weights.get)
     if heaviest.article:
         return range(heaviest.article.first_line, heaviest.article.end_line)
@@ -114,17 +104,18 @@ def _region(lines: Sequence[Line], eligible: np.ndarray, is_content: np.ndarray)
     return range(starts[-1] if starts else kept[0], kept[-1] + 1)
 
 
-def _holder(line: Line) -> Element:
-    """The nearest element around a line that sets several lines apart from the rest of the page."""
-    element = line.element
-    while element.parent and element is not element.article and _is_inner(element):
-        element = element.parent
-    return element
+def _without_appendices(lines: Sequence[Line], kept: list[int], in_thread: np.ndarray) -> list[int]:
+    """``kept`` up to its last prose: threads, and headings of boxes that went, do not end it."""
 
+    def is_prose(i: int) -> bool:
+        return not in_thread[i] and lines[i].element.tag not in HEADINGS
 
-def _is_inner(element: Element) -> bool:
-    is_one_line = element.end_line - element.first_line <= 1
-    return is_one_line or element.tag in PROSE or element.tag in ARRANGING
+    last = max(filter(is_prose, kept), default=len(lines))
+    return [
+        i
+        for i in kept
+        if i <= last or (not in_thread[i] and lines[i].element.holder().first_line <= last)
+    ]
 
 
 def _continues(heaviest: Element, other: Element) -> bool:

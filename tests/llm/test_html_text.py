@@ -13,6 +13,10 @@ BODY = f"<p>{FIRST}</p><h2>Part two</h2><p>{SECOND}</p><p>Yes.</p>"
 ARTICLE = f"Title\n{FIRST}\nPart two\n{SECOND}\nYes."
 MENU = "<ul>" + "<li><a href='/'>Somewhere else</a>" * 8 + "</ul>"
 REMARKS = f"<div><b>Ann</b> <a href='#'>reply</a><p>{ASIDE}</p></div>" * 9
+STORY = f"<h1>Title</h1>{BODY}"
+UNSIGNED = f"<div><p>{FIRST}</p></div>" * 8
+DATED = f"<article><div>Bo <time>today</time></div><p>{FIRST} {SECOND}</p></article>" * 4
+TEASERS = f"<article><h3><a href='/x'>Next</a></h3><p>{FIRST}</p></article>" * 3
 
 LAYOUTS = {
     "semantic": f"""<title>Site</title><style>p {{}}</style><script>x = "</p>";</script>
@@ -39,6 +43,14 @@ LAYOUTS = {
         <div class="advert">{ASIDE}</div><form><p>{ASIDE}</p><button>Go</button></form>{MENU}
         <p hidden>{ASIDE}</p><section><h2>Part two</h2><p>{SECOND}<p>Yes.</section>
         <section class="comments"><article>{REMARKS}</article></section></article>""",
+    "nested thread": f"<article>{STORY}<section><h2>Your say</h2>{DATED}</section></article>",
+    "heavy thread": f"<div>{STORY}</div><div>{DATED}</div>",
+    "unsigned thread": f"<div>{STORY}</div><div>{UNSIGNED}</div>",
+    "labelled thread": f"<article>{STORY}<h3>Reader comments (8)</h3>{UNSIGNED}</article>",
+    "teasers": f"<div>{TEASERS}</div><div>{STORY}</div>",
+    "labelled advert": f"<article><h1>Title</h1><div><i>Advertisement</i></div>{BODY}</article>",
+    "headed links": f"<article>{STORY}<div><h3>Read on</h3>{MENU}</div></article>",
+    "outweighed wrapper": f"<div class=sidebar-right>{STORY}</div><div id=comments>{UNSIGNED}",
 }
 
 
@@ -47,6 +59,43 @@ def test_the_article_stays_whole_and_the_rest_goes(layout):
     assert main_text(LAYOUTS[layout]) == ARTICLE
 
 
+@pytest.mark.parametrize(
+    "html",
+    [
+        f"<div class=content-sidebar-wrap><div>{BODY}</div><div class=sidebar>{ASIDE}</div></div>",
+        f"<form>{MENU}<div>{BODY}</div></form><div>Imprint</div>",
+        f"<article class='post comments-open'>{BODY}</article>",
+        f"<div>{BODY}</div><div id=disqus_thread>{UNSIGNED}</div>",
+        f"<div>{BODY}</div><div><h3>Kommentare</h3>{UNSIGNED}</div>",
+        f"<div>{BODY}</div><div>{DATED}</div>",
+    ],
+    ids=range(6),
+)
+def test_an_article_without_a_headline_is_found_too(html):
+    assert main_text(html) == ARTICLE.removeprefix("Title\n")
+
+
+@pytest.mark.parametrize(
+    ("html", "text"),
+    [
+        ("<h2 id=social-life>Social life</h2><p>a", "Social life\na"),
+        ("<h2>Comments</h2><p>They start with a hash.", "Comments\nThey start with a hash."),
+        ("<pre>x <span class=comment># y</span></pre>", "x # y"),
+        ("<div><p>See <a href=x>x</a><p>a</div>" * 2 + "<p>b", "See x\na\nSee x\na\nb"),
+        ("<h2>The end</h2>", "The end"),
+    ],
+    ids=range(5),
+)
+def test_parts_of_an_article_that_look_like_furniture_stay(html, text):
+    assert main_text(f"<article>{STORY}{html}</article>") == f"{ARTICLE}\n{text}"
+
+
+def test_furniture_does_not_stand_in_for_a_short_or_missing_article():
+    form = f"<form>{f'<p>{ASIDE}</p>' * 5}</form>"
+    assert main_text(f"<article><p>Brief.</p></article>{form}") == "Brief."
+    assert main_text(f"<div id=header><h1>Site</h1>{MENU}</div><footer>{ASIDE}</footer>") == ""
+
+
 @pytest.mark.parametrize(
     ("html", "text"),
     [
