@@ -1,15 +1,19 @@
 """Group near copies by SimHash fingerprints, which are compared exactly, tile against tile.
 
-Two fingerprints differ in at least as many bits as their population counts do, and the same holds
-for each 16-bit quarter. The distinct fingerprints are therefore laid out by their counts and cut
-into tiles of bounded size. Only tiles whose counts lie within the radius meet, and a task skips
-in the same way between the parts of its two tiles. No link is missed. On unrelated texts about
-one pair in eleven is left to exclusive-or, so that step grows with the square of the corpus.
+Two fingerprints differ in at least as many bits as their population counts do. A task therefore
+cuts its distinct fingerprints into tiles of one count, skips the pairs of tiles whose counts
+differ beyond the radius, and compares the others by exclusive-or.
+
+That alone would grow with the square of the corpus, so a large one is first dealt into small
+shards, a few times over and such that close fingerprints share a shard at least once. A shard
+that near copies crowd is split into parts of bounded size, and each two of those meet in a task.
+No link is missed at any size.
 """
 
 from collections.abc import Iterator
 from functools import partial
-from itertools import repeat
+from itertools import combinations, repeat
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -18,8 +22,6 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shiftline.functions.numbers import or_zero
-from shiftline.functions.windows import rows_before
 from shiftline.llm.forest import Forest
 from shiftline.llm.runtime import (
     map_texts,
@@ -37,11 +39,13 @@ from shiftline.sources.shipping import ship_package
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
 TILE_ROWS = 1 << 16
+SHARD_ROWS = 1 << 12
 HASH_SEED = 42
 
-_QUARTERS = ("q0", "q1", "q2", "q3")
+_MEETING = ("shard", "left_part", "right_part")
 _BITS_OF_BYTE = (np.arange(256)[:, None] >> np.arange(8) & 1).astype(np.float64)
 _PAIRS_AT_ONCE = 1 << 16
+_PAIRS_WORTH_A_TASK = 1 << 28
 
 
 def simhash_groups(
@@ -103,22 +107,52 @@ def fingerprint(
 
 
 def close_fingerprints(
-    distinct: DataFrame, max_distance: int = MAX_DISTANCE, tile_rows: int = TILE_ROWS
+    distinct: DataFrame,
+    max_distance: int = MAX_DISTANCE,
+    tile_rows: int = TILE_ROWS,
+    shard_rows: int = SHARD_ROWS,
 ) -> DataFrame:
-    """Edges (a, b) that connect the same values of ``fingerprint`` as all close pairs would."""
+    """Edges (a, b) that connect the same values of ``fingerprint`` as all close pairs would.
+
+    A shard holds about ``shard_rows`` fingerprints, and no tile much more than ``tile_rows``.
+    """
     ship_package(distinct.sparkSession)
-    tiles = save_step(_tiles(distinct, tile_rows))
-    pairs = save_step(_tile_pairs(tiles.drop("members"), max_distance))
-    left = tiles.selectExpr("bits AS left_bits", "tile AS left_tile", "members AS left")
-    right = tiles.selectExpr("bits AS right_bits", "tile AS right_tile", "members AS right")
-    loaded = pairs.join(left, ["left_bits", "left_tile"]).join(right, ["right_bits", "right_tile"])
+    dealt = _dealt(distinct, max_distance, shard_rows)
+    shards = dealt.groupBy("shard").agg(F.count("*").alias("size"))
+    shards = save_step(shards.withColumn("n_parts", F.ceil(F.col("size") / tile_rows)))
+    n_portions = shards.agg(F.ceil(F.sum(F.pow("size", 2)) / _PAIRS_WORTH_A_TASK)).first()[0]
+    guests = _to_meetings(dealt.join(shards.where("n_parts > 1"), "shard", "left"))
     return (
-        spread(loaded, pairs.count(), *pairs.columns)
-        .select("left", "right")
-        .mapInArrow(partial(_link_tiles, max_distance), "a bigint, b bigint")
+        spread(guests, n_portions or 0, *_MEETING)
+        .groupBy(*_MEETING)
+        .agg(
+            F.expr("collect_list(IF(is_left, fingerprint, NULL)) AS left"),
+            F.expr("collect_list(IF(is_left, NULL, fingerprint)) AS right"),
+        )
+        .selectExpr("left", "right", "left_part = right_part AS is_alone")
+        .mapInArrow(partial(_link_parts, max_distance), "a bigint, b bigint")
     )
 
 
+def shard_masks(n_shards: int, max_distance: int) -> list[int]:
+    """Signed bit masks such that close fingerprints are equal under at least one of them.
+
+    Of ``max_distance + n`` blocks of bits, some ``n`` hold no difference. A greater ``n`` takes
+    more masks, but tells more shards apart. The one that leaves the fewest pairs is chosen: for
+    few shards that is 0, whose single empty mask keeps all fingerprints together.
+    """
+
+    def share_of_pairs(n: int) -> float:
+        chance_equal = 0.5 ** (64 * n / max(max_distance + n, 1))
+        return comb(max_distance + n, n) * (chance_equal + (1 - chance_equal) / n_shards)
+
+    n_equal = min(range(64), key=share_of_pairs)
+    n_blocks = max_distance + n_equal
+    bits = [*(1 << place for place in range(63)), -(1 << 63)]
+    blocks = [sum(bits[block::n_blocks]) for block in range(n_blocks)]
+    return list(map(sum, combinations(blocks, n_equal)))
+
+
 def _fingerprints(shingle_words: int, texts: pa.Array) -> pa.Array:
     words = Words.of(pc.ascii_lower(texts))
     spaced, kept = words.data.copy(), is_solid(words.data)
@@ -141,72 +175,62 @@ def _fingerprints(shingle_words: int, texts: pa.Array) -> pa.Array:
     return pa.array(np.packbits(majority, bitorder="little").view("<i8"))
 
 
-def _tiles(distinct: DataFrame, tile_rows: int) -> DataFrame:
-    """Tiles of about ``tile_rows`` fingerprints with equal ``bits`` and alike quarters."""
-    counted = distinct.selectExpr(
+def _dealt(distinct: DataFrame, max_distance: int, shard_rows: int) -> DataFrame:
+    """(shard, fingerprint): each fingerprint once per mask."""
+    n_shards = max(1, -(-distinct.count() // shard_rows))
+    masks = F.lit(shard_masks(n_shards, max_distance)).cast("array<bigint>")
+    return distinct.select("fingerprint", F.posexplode(masks).alias("deal", "mask")).selectExpr(
+        f"deal * {n_shards}L + pmod(xxhash64(fingerprint & mask), {n_shards}) AS shard",
         "fingerprint",
-        "bit_count(fingerprint) AS bits",
-        *(
-            f"bit_count(shiftrightunsigned(fingerprint, {16 * i}) & 65535) AS {quarter}"
-            for i, quarter in enumerate(_QUARTERS)
-        ),
-    )
-    earlier = rows_before(["bits"], [F.expr("q0 + q1"), *_QUARTERS])
-    cells = counted.groupBy("bits", *_QUARTERS).count()
-    cells = cells.withColumn("offset", or_zero(F.sum("count").over(earlier)))
-    limits = [F.expr(f"{edge}({q}) AS {edge}_{q}") for q in _QUARTERS for edge in ("min", "max")]
-    tile = F.expr(f"(offset + pmod(xxhash64(fingerprint), count)) div {tile_rows} AS tile")
-    # Four counts from 0 to 16 make at most 17**4 cells. A large cell spreads over several tiles.
-    return (
-        counted.join(F.broadcast(cells), ["bits", *_QUARTERS])
-        .groupBy("bits", tile)
-        .agg(F.collect_list("fingerprint").alias("members"), *limits)
     )
 
 
-def _tile_pairs(tiles: DataFrame, max_distance: int) -> DataFrame:
-    """Each unordered pair of tiles whose population counts leave room for a link."""
-    reaching = tiles.selectExpr("*", f"explode(sequence(bits, bits + {max_distance})) AS partner")
-    gap = "+".join(f"greatest(0, l.min_{q} - r.max_{q}, r.min_{q} - l.max_{q})" for q in _QUARTERS)
+def _to_meetings(dealt: DataFrame) -> DataFrame:
+    """Send each fingerprint to the meetings of its part; mostly that is one, of a whole shard."""
     return (
-        reaching.alias("l")
-        .join(tiles.alias("r"), F.expr("l.partner = r.bits"))
-        .where(f"(l.bits < r.bits OR l.tile <= r.tile) AND {gap} <= {max_distance}")
-        .select("l.bits", "l.tile", "r.bits", "r.tile")
-        .toDF("left_bits", "left_tile", "right_bits", "right_tile")
+        dealt.fillna(1, "n_parts")
+        .selectExpr(
+            "shard",
+            "fingerprint",
+            "pmod(xxhash64(fingerprint, shard), n_parts) AS part",
+            "explode(sequence(0L, n_parts - 1)) AS partner",
+        )
+        .withColumn("left_part", F.least("part", "partner"))
+        .withColumn("right_part", F.greatest("part", "partner"))
+        .selectExpr(*_MEETING, "part = left_part AS is_left", "fingerprint")
     )
 
 
-def _link_tiles(max_distance: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _link_parts(max_distance: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for left, right in zip(batch["left"], batch["right"]):
+        for left, right, is_alone in zip(*batch.columns):
             left, right = left.values.to_numpy(), right.values.to_numpy()
-            members = np.union1d(left, right)
+            members = np.sort(np.concatenate([left, right]))
             forest = Forest(len(members))
-            for a, b in _close_pairs(left, right, max_distance):
+            for a, b in _close_pairs(left, None if is_alone.as_py() else right, max_distance):
                 forest.link(np.searchsorted(members, a), np.searchsorted(members, b))
             roots = members[forest.roots]
             yield pa.record_batch({"a": members[members != roots], "b": roots[members != roots]})
 
 
 def _close_pairs(
-    left: np.ndarray, right: np.ndarray, max_distance: int
+    left: np.ndarray, right: np.ndarray | None, max_distance: int
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    left, left_cells, left_sizes = _by_quarter_counts(left)
-    right, right_cells, right_sizes = _by_quarter_counts(right)
-    for cell, members in zip(left_cells, np.split(left, np.cumsum(left_sizes)[:-1])):
-        within_reach = np.abs(right_cells - cell).sum(axis=1) <= max_distance
-        partners = right[np.repeat(within_reach, right_sizes)]
+    """The close pairs between ``left`` and ``right``, or else within ``left``."""
+    left_tiles = _tiles(left)
+    right_tiles, least_gap = (left_tiles, 0) if right is None else (_tiles(right), -max_distance)
+    for bits, tile in left_tiles.items():
+        in_reach = (t for n, t in right_tiles.items() if least_gap <= n - bits <= max_distance)
+        partners = np.concatenate([tile[:0], *in_reach])
         step = _PAIRS_AT_ONCE // (len(partners) + 1) + 1
-        for start in range(0, len(members), step):
-            differing = (members[start : start + step, None] ^ partners).view(np.uint64)
+        for start in range(0, len(tile), step):
+            differing = (tile[start : start + step, None] ^ partners).view(np.uint64)
             close = np.flatnonzero(np.bitwise_count(differing) <= max_distance)
-            if len(close):
-                yield members[start + close // len(partners)], partners[close % len(partners)]
+            if len(close := close[differing.take(close) != 0]):
+                yield tile[start + close // len(partners)], partners[close % len(partners)]
 
 
-def _by_quarter_counts(prints: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """``prints`` sorted into cells of equal quarter counts, and each cell's counts and size."""
-    counts = np.bitwise_count(prints.view(np.uint16)).view(np.uint32)
-    cells, sizes = np.unique(counts, return_counts=True)
-    return prints[np.argsort(counts)], cells.view(np.int8).reshape(-1, 4), sizes
+def _tiles(prints: np.ndarray) -> dict[int, np.ndarray]:
+    """``prints`` by their population count."""
+    counts = np.bitwise_count(prints.view(np.uint64))
+    return {bits: prints[counts == bits] for bits in np.flatnonzero(np.bincount(counts)).tolist()}

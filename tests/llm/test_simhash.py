@@ -4,11 +4,12 @@ import random
 import re
 from itertools import combinations
 
+import numpy as np
 import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from shiftline.llm.simhash import close_fingerprints, drop_near_copies, simhash_groups
+from shiftline.llm.simhash import close_fingerprints, drop_near_copies, shard_masks, simhash_groups
 from tests.llm.corpus import ODD_TEXTS, documents, least_reachable, prose, words_of
 
 
@@ -38,8 +39,8 @@ def test_fingerprints_and_components_match_brute_force(spark):
     assert len(set(expected.values())) < len(set(prints))
 
 
-@pytest.mark.parametrize("tile_rows", [7, 10_000])
-def test_tiles_of_any_size_find_the_same_links(spark, tile_rows):
+@pytest.mark.parametrize(("tile_rows", "shard_rows"), [(7, 10_000), (10_000, 10_000), (2, 20)])
+def test_tiles_and_shards_of_any_size_find_the_same_links(spark, tile_rows, shard_rows):
     chance = random.Random(1)
     prints = [0, -1, *(chance.getrandbits(64) - (1 << 63) for _ in range(60))]
     for _ in range(500):
@@ -47,11 +48,28 @@ def test_tiles_of_any_size_find_the_same_links(spark, tile_rows):
         prints.append(chance.choice(prints) ^ flips)
     prints = set(prints)
     distinct = spark.createDataFrame([(p,) for p in prints], "fingerprint bigint")
-    edges = close_fingerprints(distinct, 4, tile_rows).collect()
+    edges = close_fingerprints(distinct, 4, tile_rows, shard_rows).collect()
     close = (pair for pair in combinations(prints, 2) if distance(*pair) <= 4)
     assert least_reachable(prints, edges) == least_reachable(prints, close)
 
 
+@pytest.mark.parametrize("max_distance", [0, 1, 4])
+@pytest.mark.parametrize("n_shards", [1, 100, 10**5, 10**8])
+def test_no_difference_within_the_radius_touches_every_mask(n_shards, max_distance):
+    flips = combinations([1 << bit for bit in range(64)], max_distance)
+    differences = np.fromiter(map(sum, flips), np.uint64).view(np.int64)
+    untouched = [differences & mask == 0 for mask in shard_masks(n_shards, max_distance)]
+    assert np.any(untouched, axis=0).all()
+
+
+def test_masks_stay_few_and_wide_enough_to_fill_all_shards():
+    assert shard_masks(5, 4) == [0]
+    for n_shards, n_masks in [(100, 5), (10**5, 15), (10**7, 35)]:
+        masks = shard_masks(n_shards, 4)
+        assert len(masks) == n_masks
+        assert all(2 ** distance(mask, 0) > n_shards for mask in masks)
+
+
 def test_a_dense_group_gives_a_forest_instead_of_pairs(spark):
     prints = [(1 << a | 1 << b,) for a, b in combinations(range(60), 2)]
     edges = close_fingerprints(spark.createDataFrame(prints, "fingerprint bigint"))
