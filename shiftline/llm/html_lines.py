@@ -35,7 +35,8 @@ _FURNITURE_WORDS = frozenset(
        sidebar aside complementary widget related recommended share sharing social
        cookie cookies consent gdpr notice alert popup modal overlay dialog
        ad ads advert adverts advertisement advertising sponsor sponsored promo
-       newsletter subscribe signup login comment comments commentlist disqus reply replies""".split()
+       newsletter subscribe signup login
+       comment comments commentlist disqus reply replies""".split()
 )
 _ARTICLE_WORDS = frozenset("article post entry story".split())
 _WRAPPER_WORDS = _ARTICLE_WORDS | frozenset("content main layout form".split())
