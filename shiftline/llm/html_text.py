@@ -2,12 +2,14 @@
 
 After Weninger, Hsu and Han, "CETR: content extraction via tag ratios" (2010). Each line gets its
 ratio, a Gaussian smooths the ratios along the page, and two-means clustering sets the threshold
-between content and the rest. The content region is then widened to the edges of the element that
-holds most of those lines, so that an article keeps its headings and short paragraphs.
+between content and the rest. Every run of content under the article's common parent is kept, and
+widened to the edges of its box, so that an article keeps its headings and short paragraphs.
 """
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Sequence
+from itertools import pairwise
+from statistics import median
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +28,9 @@ _WHOLE_PAGE = ("html", "body")
 _WEIGHT_OF_SIGN = 4
 _LINES_FROM_HEADLINE = 2
 _SIGNS_AGAINST_THREAD = 3
+_HEADLINE_REACH = 2 * _LINES_FROM_HEADLINE
+# A sidebar's paragraphs are shorter than this share of the article's.
+_SIDEBAR_SHARE = 0.5
 
 
 def extract_main_text(
@@ -75,10 +80,58 @@ def _main_texts(pages: pa.Array) -> pa.Array:
 
 def _region(
     lines: Sequence[Line], eligible: np.ndarray, is_content: np.ndarray, in_thread: np.ndarray
-) -> range:
-    """The lines of the article around the heaviest group of content lines."""
+) -> Sequence[int]:
+    """The lines of the article: all its runs of content, whichever boxes they lie in."""
     holders = [line.element.holder() for line in lines]
     headlines = [i for i, line in enumerate(lines) if line.element.tag == "h1" and eligible[i]]
+    core = _heaviest_holder(lines, holders, headlines, is_content, in_thread)
+    is_headed_by_main = core.in_main and any(lines[i].element.in_main for i in headlines)
+    if core.article and (core.article.has_headline or not is_headed_by_main):
+        return range(core.article.first_line, core.article.end_line)
+
+    is_heading = np.array([line.element.tag in HEADINGS for line in lines])
+    in_run = is_content & ~in_thread & ~is_heading
+    titles = [
+        i
+        for i, following in pairwise([*headlines, len(lines)])
+        if in_run[i : min(following, i + 1 + _HEADLINE_REACH)].any()
+    ]
+    of_core = [i for i in np.flatnonzero(is_content).tolist() if holders[i] is core]
+    in_run[of_core] = True
+    parent = _common_parent(core, max((i for i in titles if i <= of_core[0]), default=of_core[0]))
+    parts = _parts(lines, holders, in_run, core, parent)
+    kept = [
+        i
+        for i in range(parent.first_line, len(lines))
+        if eligible[i]
+        and (holders[i] in parts or (core.article and holders[i].article is core.article))
+        and (is_content[i] or lines[i].element.tag in PROSE or not _frames(holders[i], core))
+    ]
+
+    start, middle = kept[0], of_core[len(of_core) // 2]
+    if near := [i for i in headlines if start - _HEADLINE_REACH <= i <= middle]:
+        start = min((i for i in {*near} & {*titles} if i >= parent.first_line), default=near[-1])
+        if holders[start].tag not in _WHOLE_PAGE:
+            start = next((i for i in range(holders[start].first_line, start) if in_run[i]), start)
+    # A thread between two parts goes; what looks like one amid boxes of one kind is prose.
+    is_wanted, by_kind = ~in_thread, defaultdict(list)
+    is_wanted[kept] = True
+    for i in kept:
+        if not is_heading[i] or holders[i] is core:
+            by_kind[holders[i].path].append(i)
+    for own in by_kind.values():
+        is_wanted[own[0] : own[-1]] = True
+    return [i for i in range(start, kept[-1] + 1) if is_wanted[i] or i < kept[0]]
+
+
+def _heaviest_holder(
+    lines: Sequence[Line],
+    holders: Sequence[Element],
+    headlines: Sequence[int],
+    is_content: np.ndarray,
+    in_thread: np.ndarray,
+) -> Element:
+    """The box that most surely holds a part of the article."""
     headed = {holder for i in headlines for holder in holders[i + 1 : i + 1 + _LINES_FROM_HEADLINE]}
     weights, n_seen = Counter(), Counter()
     for i in np.flatnonzero(is_content).tolist():
@@ -88,20 +141,64 @@ def _region(
         signs -= _SIGNS_AGAINST_THREAD if in_thread[i] else 0
         weights[holders[i]] += lines[i].n_plain * _WEIGHT_OF_SIGN**signs
         n_seen[holders[i]] += 1
-    heaviest = max(weights, key=weights.get)
-    if heaviest.article:
-        return range(heaviest.article.first_line, heaviest.article.end_line)
+    return max(weights, key=weights.get)
 
-    parts = {holder for holder in weights if _continues(heaviest, holder)}
-    kept = [
-        i
-        for i in np.flatnonzero(eligible).tolist()
-        if holders[i] in parts
-        and (is_content[i] or lines[i].element.tag in PROSE or heaviest.tag not in _WHOLE_PAGE)
-    ]
-    middle = kept[len(kept) // 2]
-    starts = [i for i in headlines if kept[0] - 2 * _LINES_FROM_HEADLINE <= i <= middle]
-    return range(starts[-1] if starts else kept[0], kept[-1] + 1)
+
+def _common_parent(core: Element, opening: int) -> Element:
+    """The main part or outermost box with ``core``, a headline and the line ``opening``.
+
+    If no box has all three, it is the page.
+    """
+    box = core
+    while box.parent:
+        is_outermost = box.parent.tag in _WHOLE_PAGE or (box.in_main and not box.parent.in_main)
+        if is_outermost and box.has_headline and box.first_line <= opening:
+            break
+        box = box.parent
+    return box
+
+
+def _parts(
+    lines: Sequence[Line],
+    holders: Sequence[Element],
+    in_run: np.ndarray,
+    core: Element,
+    parent: Element,
+) -> set[Element]:
+    """The boxes of all runs within ``parent``, and of those after it that read like ``core``."""
+    runs = defaultdict(list)
+    for i in range(parent.first_line, parent.end_line if parent.in_main else len(lines)):
+        if in_run[i]:
+            runs[holders[i]].append(lines[i])
+    within = set(holders[parent.span])
+    if not runs.keys() - within:
+        return set(runs)
+    least, may_be_boxed = _SIDEBAR_SHARE * _usual_length(runs[core]), _are_boxed(runs[core], core)
+    return {
+        box
+        for box, run in runs.items()
+        if box in within
+        or (_usual_length(run) >= least and (may_be_boxed or not _are_boxed(run, box)))
+    }
+
+
+def _usual_length(run: Sequence[Line]) -> float:
+    return median([line.n_plain for line in run if line.element.tag not in HEADINGS] or [0])
+
+
+def _are_boxed(run: Sequence[Line], holder: Element) -> bool:
+    """Whether each line has a box to itself within ``holder``, as comments and notices do."""
+    return all(
+        any(box and box is not holder and box.tag == "div" for box in (element, element.parent))
+        and element is not holder
+        for element in (line.element for line in run)
+    )
+
+
+def _frames(box: Element, core: Element) -> bool:
+    """Whether ``box`` is the page or lies around ``core``, so that its loose lines may be junk."""
+    surrounds = box.first_line <= core.first_line and core.end_line <= box.end_line
+    return box.tag in _WHOLE_PAGE or (surrounds and box is not core and not box.article)
 
 
 def _without_appendices(lines: Sequence[Line], kept: list[int], in_thread: np.ndarray) -> list[int]:
@@ -116,13 +213,3 @@ def _without_appendices(lines: Sequence[Line], kept: list[int], in_thread: np.nd
         for i in kept
         if i <= last or (not in_thread[i] and lines[i].element.holder().first_line <= last)
     ]
-
-
-def _continues(heaviest: Element, other: Element) -> bool:
-    """Whether ``other`` holds a part of the same article: a section, or a container of its kind."""
-    if other is heaviest or (other.tag == "section" and other.parent is heaviest):
-        return True
-    if heaviest.tag == "section":
-        return other.path == heaviest.path
-    is_whole = heaviest.has_headline or not heaviest.parent or heaviest.parent.tag in _WHOLE_PAGE
-    return other.path == heaviest.path and not is_whole

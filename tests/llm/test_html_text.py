@@ -90,6 +90,45 @@ def test_parts_of_an_article_that_look_like_furniture_stay(html, text):
     assert main_text(f"<article>{STORY}{html}</article>") == f"{ARTICLE}\n{text}"
 
 
+ADVERT = f"<div class=advert><p>{ASIDE}</p></div>"
+SPLIT_LAYOUTS = {
+    "intro and body": "<main>{h}<div class=intro>{a}</div><div class=body>{b}</div></main>",
+    "headline in intro": "<div><div class=intro>{h}{a}</div><div class=body>{b}</div></div>",
+    "advert between": "<div>{h}<div class=one>{a}</div>{ad}<div class=two>{b}</div></div>",
+    "on the page": "<body>{h}<div>{a}</div>{ad}<div>{b}</div></body>",
+    "headed box on the page": "<body><div>{h}{a}</div>{ad}<div>{b}</div></body>",
+    "no headline": "<div class=one>{a}</div>{ad}<div class=two>{b}</div>",
+    "uneven depth": "<div>{h}<section>{a}</section><div><div class=x>{b}</div>{ad}</div></div>",
+    "loose lead": "<div>{h}{a}<div class=more>{b}</div></div>",
+    "loose ending": "<div>{h}<div class=lead>{a}</div>{b}</div>",
+    "lead before main": "<div>{h}{a}</div><main>{b}</main>",
+    "two articles": "<main>{h}<article>{a}</article>{ad}<article>{b}</article></main>",
+}
+
+
+@pytest.mark.parametrize("n_first", [3, 11, 20])
+@pytest.mark.parametrize("layout", SPLIT_LAYOUTS)
+def test_an_article_that_runs_over_several_boxes_stays_whole(layout, n_first):
+    texts = [" ".join(prose(60, seed).split()) for seed in range(23)]
+    blocks = [f"<p>{text}</p>" for text in texts]
+    first, second = "".join(blocks[:n_first]), "".join(blocks[n_first:])
+    story = SPLIT_LAYOUTS[layout].format(h="<h1>Title</h1>", a=first, b=second, ad=ADVERT)
+    expected = ["Title", *texts] if "<h1>" in story else texts
+    assert main_text(story).splitlines() == expected
+    page = f"{MENU}{story}<div>{REMARKS}</div>{MENU}<div>All rights reserved.</div>"
+    assert main_text(page).splitlines() == expected
+
+
+def test_a_thread_between_two_parts_goes():
+    ending = f"<div class=end><p>{FIRST}</p><p>{SECOND}</p></div>"
+    page = f"<main><div>{STORY}</div><div>{REMARKS}</div>{ending}</main>"
+    assert main_text(page) == f"{ARTICLE}\n{FIRST}\n{SECOND}"
+
+
+def test_a_second_headline_does_not_cut_off_what_came_before():
+    assert main_text(f"<div>{STORY * 3}</div>") == "\n".join([ARTICLE] * 3)
+
+
 def test_furniture_does_not_stand_in_for_a_short_or_missing_article():
     form = f"<form>{f'<p>{ASIDE}</p>' * 5}</form>"
     assert main_text(f"<article><p>Brief.</p></article>{form}") == "Brief."
