@@ -12,7 +12,7 @@ from typing import NamedTuple
 KINDS = ("email", "ip", "card", "phone")
 
 # A text without a match of this has neither a strict span nor a candidate.
-TRIGGER = r"[0-9@]|:[A-Fa-f]*:|(?i:[\[({ ]dot[\])} ]|[\[({]at[\])}])"
+TRIGGER = r"[0-9@]|:[A-Fa-f]*:|(?i:[\[({ ]dot[\])} ]|[\[({](?:at|\.)[\])}]| at [^\s.]+\.\S)"
 
 _LOCAL_PART = string.ascii_letters + string.digits + "._%+-"
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")

@@ -4,13 +4,14 @@ import random
 import re
 
 import numpy as np
+import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
 
 from shiftline.llm.pii import THRESHOLD, find_pii, redact_pii
 from shiftline.llm.pii_examples import made_up_examples
 from shiftline.llm.pii_model import default_pii_model, fit_pii_model
-from shiftline.llm.pii_patterns import candidate_spans, strict_spans
+from shiftline.llm.pii_patterns import TRIGGER, candidate_spans, strict_spans
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 
 
@@ -46,6 +47,28 @@ def test_strict_spans_equal_those_of_the_plain_patterns():
     assert n_found > 2000
 
 
+def test_every_text_with_a_span_or_candidate_matches_the_trigger():
+    chance = random.Random(0)
+    words = ["ann", "Zoë", "日本", "a-b", "_", "٣", "fe", "x" * 63, "192", "5550143", ""]
+    joints = [" at ", " AT ", "@", "[at]", " (At) ", "{at}", " dot ", "[DOT]", " {dot} "]
+    joints += [".", "[.]", " (.) ", "{.}", ":", "::", " ", "\n"]
+    texts = [
+        "".join(chance.choice(joints if i % 2 else words) for i in range(chance.choice([5, 7])))
+        for _ in range(30_000)
+    ]
+    suspects = [text for text in texts if [*strict_spans(text), *candidate_spans(text)]]
+    matches = pc.match_substring_regex(suspects, TRIGGER).to_pylist()
+    assert len(suspects) > 5000
+    assert [text for text, matched in zip(suspects, matches) if not matched] == []
+
+
+def test_a_spelt_out_address_is_judged_even_if_nothing_else_stands_out(spark):
+    texts = ["ann at example[.]org", "ann at example.org", "zoë AT bücher (.) example"]
+    found = find_pii(documents(spark, texts), threshold=0).orderBy("doc_id").collect()
+    spans = [[(f.kind, f.start, f.end) for f in row.pii] for row in found]
+    assert spans == [[("email", 0, len(text))] for text in texts]
+
+
 @pytest.mark.parametrize("unit", ["a", "1", "a@", "@a.", "+1 ", "1.", ":", "a at ", "("])
 def test_very_long_runs_take_no_quadratic_time(unit):
     text = unit * 100_000
