@@ -87,13 +87,28 @@ def drop_near_copies(
 ) -> DataFrame:
     """One row of each SimHash component, with all its columns: the one with the least id.
 
-    Of rows that are repeated with their id, one stays. Rows without an id go.
+    Of rows that are repeated with their id, one stays. Of a component in which no row has an id,
+    the row whose text has the least SHA-256 stays.
     """
     groups = simhash_groups(docs, shingle_words, max_distance, id_col, text_col)
     leader = unused_name()
     leaders = groups.where(F.col(id_col) == F.col("component_id")).select(id_col).distinct()
     leaders = per_document(leaders.toDF(leader))
-    return docs.join(leaders, F.col(id_col) == F.col(leader), "left_semi").dropDuplicates([id_col])
+    kept = docs.join(leaders, F.col(id_col) == F.col(leader), "left_semi").dropDuplicates([id_col])
+
+    without_id = docs.where(F.isnull(id_col))
+    if without_id.isEmpty():
+        return kept
+    # Unnamed components link to no other, so they can be grouped again under stand-in ids.
+    stand_in = unused_name()
+    unnamed = groups.where(F.isnull("component_id")).select("fingerprint").distinct().toDF(stand_in)
+    members = save_step(
+        without_id.withColumn(stand_in, fingerprint(docs.sparkSession, text_col, shingle_words))
+        .join(per_document(unnamed), stand_in, "left_semi")
+        .withColumn(stand_in, F.sha2(F.coalesce(text_col, F.lit("")), 256))
+    )
+    chosen = drop_near_copies(members, shingle_words, max_distance, stand_in, text_col)
+    return kept.unionByName(chosen.drop(stand_in))
 
 
 def fingerprint(

@@ -8,6 +8,9 @@ A file consists of little-endian 64-bit words:
 ``document starts`` the id at which each document begins; all three end with the total.
 ``counts`` are the numbers of coded words, blocks and documents.
 
+Documents without an id come last and have no entry in ``document ids``. A file that holds any has
+two more words after ``counts``: their number and a mark.
+
 Each attempt of a task writes under new names. The Parquet table ``manifest``, which Spark commits
 last, lists the files that count, so lost and repeated tasks do no harm.
 """
@@ -33,6 +36,7 @@ from shiftline.sources.shipping import ship_package
 from shiftline.sources.task_folder import TaskFolder
 
 MAGIC = b"SIMPLE8B"
+UNNAMED_MARK = b"NODOCIDS"
 FILE_BYTES = 256 << 20
 
 _MANIFEST = "task int, file_no int, name string, n_docs bigint, n_ids bigint"
@@ -55,15 +59,14 @@ def write_token_files(
     """Encode each whole text, append ``end_id``, and write the ids in the order of ``id_col``.
 
     A file ends with the first document that takes it past about ``file_bytes``. A null text is
-    empty, repeated rows are all written, and rows without an id, which have no place in the
-    order, are left out. A ``folder`` that already has a manifest is refused.
+    empty, repeated rows are all written, and rows without an id come last, ordered by a hash of
+    their text. A ``folder`` that already has a manifest is refused.
     """
     ship_package(docs.sparkSession)
     target = TaskFolder.of(docs.sparkSession, folder)
     texts = docs.select(F.col(id_col).cast("bigint"), text_col).toDF("doc_id", "text")
     (
-        texts.dropna(subset="doc_id")
-        .orderBy("doc_id")
+        texts.orderBy(F.asc_nulls_last("doc_id"), F.when(F.isnull("doc_id"), F.xxhash64("text")))
         .mapInArrow(partial(_write_files, target, tokenizer_path, end_id, file_bytes), _MANIFEST)
         .write.parquet(f"{folder}/manifest")
     )
@@ -82,15 +85,20 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 class TokenFile:
-    """Random access to the ids of one open file; only the blocks asked for are read."""
+    """Random access to the ids of one open file; only the blocks asked for are read.
+
+    The documents beyond the end of ``doc_ids`` have no id.
+    """
 
     def __init__(self, file: pa.NativeFile):
         self._file = file
         if file.size() < 32 or file.read_at(8, 0) != MAGIC:
             raise ValueError("not a token file")
-        n_words, n_blocks, n_docs = struct.unpack("<3q", file.read_at(24, file.size() - 24))
-        sizes = [n_blocks + 1, n_blocks + 1, n_docs, n_docs + 1]
-        if file.size() != 8 * (1 + n_words + sum(sizes) + 3):
+        count, mark = struct.unpack("<q8s", file.read_at(16, file.size() - 16))
+        n_unnamed, end = (count, file.size() - 16) if mark == UNNAMED_MARK else (0, file.size())
+        n_words, n_blocks, n_docs = struct.unpack("<3q", file.read_at(24, end - 24))
+        sizes = [n_blocks + 1, n_blocks + 1, n_docs - n_unnamed, n_docs + 1]
+        if end != 8 * (1 + n_words + sum(sizes) + 3):
             raise ValueError("the token file is incomplete")
         tables = np.split(self._words(n_words, n_words + sum(sizes)).view("<i8"), np.cumsum(sizes))
         self._block_words, self._block_starts, self.doc_ids, self.doc_starts, _ = tables
@@ -115,7 +123,7 @@ def _write_files(
 ) -> Iterator[pa.RecordBatch]:
     task, encoder = TaskContext.get().partitionId(), encoder_for_task(tokenizer_path)
     encoded = (
-        (chunk["doc_id"].to_numpy().copy(), *encoder.encode(chunk["text"], end_id))
+        (chunk["doc_id"].drop_null().to_numpy().copy(), *encoder.encode(chunk["text"], end_id))
         for chunk in text_chunks(batches, chunk_bytes=min(_TEXT_AT_ONCE, file_bytes))
     )
     for file_no, head in enumerate(encoded):
@@ -140,10 +148,12 @@ def _fill_file(file: pa.NativeFile, chunks: Iterator[Encoded], file_bytes: int)
         if 8 * n_words >= file_bytes:
             break
     block_words, block_starts, doc_ids, doc_starts = map(np.concatenate, zip(*tables))
-    counts = [n_words, len(block_words), len(doc_ids)]
+    counts = [n_words, len(block_words), len(doc_starts)]
     index = [block_words, [n_words], block_starts, [n_ids], doc_ids, doc_starts, [n_ids], counts]
     file.write(np.concatenate(index, dtype="<i8"))
-    return len(doc_ids), n_ids
+    if n_unnamed := len(doc_starts) - len(doc_ids):
+        file.write(struct.pack("<q8s", n_unnamed, UNNAMED_MARK))
+    return len(doc_starts), n_ids
 
 
 def _read_files(folder: TaskFolder, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -151,12 +161,14 @@ def _read_files(folder: TaskFolder, batches: Iterator[pa.RecordBatch]) -> Iterat
         with folder.open(listed["name"]) as file:
             tokens = TokenFile(file)
             heads = np.flatnonzero(np.diff(tokens.doc_starts[:-1] // _IDS_AT_ONCE, prepend=-1))
-            for first, beyond in zip(heads, [*heads[1:], len(tokens.doc_ids)]):
+            unnamed = pa.nulls(len(tokens.doc_starts) - 1 - len(tokens.doc_ids), pa.int64())
+            doc_ids = pa.concat_arrays([pa.array(tokens.doc_ids), unnamed])
+            for first, beyond in zip(heads, [*heads[1:], len(doc_ids)]):
                 starts = tokens.doc_starts[first : beyond + 1]
                 ids = binaries_of(tokens.ids(starts[0], starts[-1]), starts - starts[0])
                 yield pa.record_batch(
                     {
-                        "doc_id": tokens.doc_ids[first:beyond],
+                        "doc_id": doc_ids[first:beyond],
                         "start": listed["start"] + starts[:-1],
                         "n_tokens": np.diff(starts),
                         "ids": ids.cast(pa.binary()),

@@ -1,7 +1,9 @@
 """SimHash fingerprints and their components, against brute force."""
 
+import hashlib
 import random
 import re
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -85,3 +87,17 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
         (2, "mine"),
         (4, "mine"),
     ]
+
+
+def test_a_group_without_any_id_keeps_one_row(spark):
+    named, alone, original = prose(60, 1), prose(60, 2), prose(1500, 0)
+    variants = (f"{original} {prose(n, n)}" for n in range(1, 200))
+    origin = plain_fingerprint(original)
+    near = next(text for text in variants if 0 < distance(plain_fingerprint(text), origin) <= 4)
+    rows = [(7, named), *((None, text) for text in [named, alone, original, near, near, None, ""])]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    kept = drop_near_copies(docs)
+    assert kept.dtypes == docs.dtypes
+    first = min(original, near, key=lambda text: hashlib.sha256(text.encode()).hexdigest())
+    found = Counter((row.doc_id, row.text or "") for row in kept.collect())
+    assert found == Counter([(7, named), (None, alone), (None, first), (None, "")])

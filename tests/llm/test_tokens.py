@@ -86,10 +86,12 @@ def test_token_files_read_back_in_the_order_of_ids(spark, tmp_path):
     # Made up: what an attempt that died halfway leaves behind.
     (folder / "tokens-000000-000-lost.s8b").write_bytes(files[0].read_bytes()[:-8])
 
-    expected = whole_text_ids(definition_of(FILE_TOKENIZER), [TEXTS[0], *TEXTS], 2)
+    unnamed = docs.where("doc_id IS NULL").orderBy(F.xxhash64("text")).collect()
+    texts = [TEXTS[0], *TEXTS, *(row.text for row in unnamed)]
+    expected = whole_text_ids(definition_of(FILE_TOKENIZER), texts, 2)
     stored = read_token_files(spark, str(folder)).orderBy("start").collect()
     assert len(files) > 3
-    assert [row.doc_id for row in stored] == [0, *range(len(TEXTS))]
+    assert [row.doc_id for row in stored] == [0, *range(len(TEXTS)), *[None] * len(TEXTS)]
     assert [unpacked(row.ids) for row in stored] == expected
     assert [row.start + row.n_tokens for row in stored] == list(accumulate(map(len, expected)))
     with pytest.raises(ValueError, match="incomplete"):
@@ -98,6 +100,18 @@ def test_token_files_read_back_in_the_order_of_ids(spark, tmp_path):
         write_token_files(docs, str(folder), path, 2)
 
 
+@pytest.mark.parametrize("doc_ids", [[None], [-(1 << 63), (1 << 63) - 1, None, None]])
+def test_documents_without_an_id_are_written_last(spark, tmp_path, doc_ids):
+    rows = [(doc_id, "some words") for doc_id in reversed(doc_ids)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    write_token_files(docs, str(tmp_path), tokenizer_file(FILE_TOKENIZER), 2)
+    (ids,) = whole_text_ids(definition_of(FILE_TOKENIZER), ["some words"], 2)
+    stored = read_token_files(spark, str(tmp_path)).orderBy("start").collect()
+    assert [(row.doc_id, row.start, unpacked(row.ids)) for row in stored] == [
+        (doc_id, i * len(ids), ids) for i, doc_id in enumerate(doc_ids)
+    ]
+
+
 def test_a_task_that_dies_after_writing_leaves_nothing_that_is_read(spark, tmp_path, monkeypatch):
     def write_and_die_once(*given):
         yield from token_files._write_files(*given)
