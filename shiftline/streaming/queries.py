@@ -71,7 +71,7 @@ def watch_and_mark_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage and rename arriving files, take them again once renamed back, and list each attempt."""
     warehouse, sender = Warehouse.scratch(spark), FileReplay.of(spark, data_dir)
     watch = partial(watch_intake, warehouse, quiet_period=LONGEST_PAUSE, mark=True, load=False)
-    sender.feed(watch)
+    sender.feed_in_place(watch)
     sender.put_back(watch)
     ledger = read_ledger(warehouse.snapshot()).where(~has_status(Status.IGNORED))
     mark = F.regexp_extract("marked_path", MARKED_ENDING, 0)

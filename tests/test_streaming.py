@@ -19,7 +19,9 @@ from shiftline.plans.ingest.storage import compact
 from shiftline.plans.tables import BATCH_LOG, MARKED_FILES, REJECTS, TRIPS
 from shiftline.schemas import DATASETS
 from shiftline.sources.datasets import stream_parquet
+from shiftline.sources.folder import Folder
 from shiftline.sources.warehouse import Warehouse
+from shiftline.streaming import queries
 from shiftline.streaming.closing import CLOSED_SHIFTS, LATE_TRIPS, emit_closed_shifts
 from shiftline.streaming.demand import AREA_DEMAND, maintain_area_demand
 from shiftline.streaming.intake import watch_intake
@@ -32,8 +34,9 @@ from shiftline.streaming.quality import (
 )
 from shiftline.streaming.runner import commit_batches
 from shiftline.streaming.shifts import LIVE_SHIFTS, maintain_shifts
-from tests.compare import tuples
-from tests.rows import at, batch, trip, write_csv, write_dataset
+from shiftline.streaming.sql import MARKED_ATTEMPTS
+from tests.compare import assert_matches_sql, tuples
+from tests.rows import HEADER, at, batch, csv_line, trip, write_csv, write_dataset, write_datasets
 
 TWO_WEEKS = 14 * 24
 A_MONTH_AGO = time.time() - 31 * 86400
@@ -210,3 +213,56 @@ def test_a_running_watcher_marks_files_and_takes_one_that_is_renamed_back(wareho
     assert "b.failed.csv" not in [name for name, _, _ in ledger]
     endings = sorted("".join(path.suffixes[-2:]) for path in folder.iterdir())
     assert endings == [".failed.csv", ".staged.csv", ".staged.csv", ".txt"]
+
+
+@pytest.fixture
+def resent_dir(tmp_path) -> str:
+    """Paths that come again at once; each file shares a trip with the one that arrives next."""
+    files, lines = [], []
+    for turn, name in enumerate("aabbbccddeeb"):
+        file_id = 100 - turn
+        files.append({"file_id": file_id, "path": f"/in/{name}.csv", "arrived_at": at(turn)})
+        texts = [HEADER, *(csv_line(trip(f"t{no}", fare=turn)) for no in (turn, turn + 1))]
+        for line_no, line in enumerate(texts, 1):
+            lines.append({"file_id": file_id, "line_no": line_no, "line": line})
+    return write_datasets(tmp_path / "resent", intake_files=files, intake_lines=lines)
+
+
+@pytest.fixture
+def watcher_starts(monkeypatch) -> list[Warehouse]:
+    """The warehouse of every watcher that a query starts."""
+    starts = []
+
+    def start(warehouse, folder, **options):
+        starts.append(warehouse)
+        return watch_intake(warehouse, folder, **options)
+
+    monkeypatch.setattr(queries, "watch_intake", start)
+    return starts
+
+
+def test_a_file_that_waits_for_its_place_holds_up_no_other_path(spark, resent_dir, watcher_starts):
+    attempts = queries.watch_and_mark_folder(spark, resent_dir)
+    assert_matches_sql(attempts, MARKED_ATTEMPTS, resent_dir)
+    assert len(watcher_starts) == 5
+    taken = read_ledger(watcher_starts[0].snapshot()).where("status = 'staged'")
+    assert len({*tuples(taken, "source")}) == 5
+
+
+def test_mounted_files_are_stamped_and_renamed_without_the_jvm(spark, tmp_path, monkeypatch):
+    folder = Folder(spark, str(write_csv(tmp_path / "a.csv").parent))
+    write_csv(tmp_path / "b.csv", modified=7)
+    monkeypatch.setattr(folder, "_fs", None)
+    folder.set_modified("a.csv", 1000.001)
+    folder.move("a.csv", "new/a.csv")
+    with pytest.raises(FileExistsError):
+        folder.move("b.csv", "new/a.csv")
+    found = [(file.path.removeprefix(folder.uri), file.modified_micros) for file in folder.files()]
+    assert found == [("/b.csv", 7_000_000), ("/new/a.csv", 1_000_001_000)]
+
+
+def test_a_renamed_file_leaves_no_checksum_behind(spark, tmp_path):
+    folder = Folder(spark, str(tmp_path))
+    folder.write_bytes("a.csv", HEADER.encode())
+    folder.move("a.csv", "a.staged.csv")
+    assert [file.path for file in folder.files()] == [f"{folder.uri}/a.staged.csv"]
