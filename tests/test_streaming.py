@@ -34,7 +34,7 @@ from shiftline.streaming.quality import (
 )
 from shiftline.streaming.runner import commit_batches
 from shiftline.streaming.shifts import LIVE_SHIFTS, maintain_shifts
-from shiftline.streaming.sql import MARKED_ATTEMPTS
+from shiftline.streaming.sql import MARKED_ATTEMPTS, TRIPS_FROM_INTAKE
 from tests.compare import assert_matches_sql, tuples
 from tests.rows import HEADER, at, batch, csv_line, trip, write_csv, write_dataset, write_datasets
 
@@ -249,6 +249,15 @@ def test_a_file_that_waits_for_its_place_holds_up_no_other_path(spark, resent_di
     assert len({*tuples(taken, "source")}) == 5
 
 
+def test_paths_that_come_again_keep_their_turn_and_add_no_wave(spark, resent_dir, watcher_starts):
+    inserted = queries.watch_intake_stream(spark, resent_dir)
+    assert_matches_sql(inserted, TRIPS_FROM_INTAKE, resent_dir)
+    assert len(watcher_starts) == 3
+    loaded = read_ledger(watcher_starts[0].snapshot()).where("status = 'loaded'")
+    takings_per_place = [n for (n,) in tuples(loaded.groupBy("source").count(), "count")]
+    assert takings_per_place == [1] * 7 + [2, 3]
+
+
 def test_mounted_files_are_stamped_and_renamed_without_the_jvm(spark, tmp_path, monkeypatch):
     folder = Folder(spark, str(write_csv(tmp_path / "a.csv").parent))
     write_csv(tmp_path / "b.csv", modified=7)
