@@ -34,7 +34,7 @@ from shiftline.plans.shifts.incremental import hold_back_updates, is_passed
 from shiftline.plans.tables import BATCH_LOG, FAILED_BATCHES, REJECTS, STAGING, TRIPS
 from shiftline.session import concurrently
 from shiftline.sources.replay import cut_points
-from shiftline.sources.scratch import scratch_scope
+from shiftline.sources.scratch import materialize, scratch_scope
 from shiftline.sources.warehouse import (
     CommitConflict,
     Snapshot,
@@ -196,14 +196,13 @@ def _catch_up(load: PreparedLoad, latest: Snapshot) -> PreparedLoad:
     if is_passed(latest, stamp):
         stamp = reserve_stamps(warehouse, load.n_batches, next_stamp(latest))
         weeks = set(map(week_of, written))
-    elif latest.folders_of(TRIPS) != load.base.folders_of(TRIPS):
-        rivals = latest.read_since(TRIPS, load.base)
-        clashes = warehouse.read_folders(TRIPS, written).join(rivals, key, "left_semi")
-        weeks = rows_per_week(clashes, "trip_week")
+    if weeks or latest.folders_of(TRIPS) != load.base.folders_of(TRIPS):
+        clashes = _clashes(load, latest)
+        weeks = weeks or rows_per_week(clashes, "trip_week")
     if weeks:
         still_new = (
             warehouse.read_folders(TRIPS, [name for name in written if week_of(name) in weeks])
-            .join(latest.read_since(TRIPS, load.base), key, "left_anti")
+            .join(clashes, key, "left_anti")
             .withColumn("created_at", F.col("created_at") + (stamp - load.first_stamp))
         )
         written = [folder for folder in written if week_of(folder) not in weeks]
@@ -211,6 +210,18 @@ def _catch_up(load: PreparedLoad, latest: Snapshot) -> PreparedLoad:
     return replace(load, base=latest, first_stamp=stamp, folders={**load.folders, TRIPS: written})
 
 
+def _clashes(load: PreparedLoad, latest: Snapshot) -> DataFrame:
+    """The keys and weeks of the trips of ``load`` that others have inserted since it began.
+
+    The keys meet in a shuffle. Spark underrates their size, and would otherwise broadcast all those
+    of the other loads through the driver at every try of every commit.
+    """
+    written = latest.warehouse.read_folders(TRIPS, load.folders[TRIPS])
+    rivals = latest.read_since(TRIPS, load.base).hint("merge")
+    clashes = written.join(rivals, list(load.key), "left_semi")
+    return materialize(clashes.select(*dict.fromkeys([*load.key, "trip_week"])))
+
+
 def load_concurrently(warehouse: Warehouse, workers: int = WORKERS) -> None:
     """Share the waiting batches among workers that load them at the same time.
 

@@ -6,10 +6,13 @@ from io import StringIO
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shiftline.plans.fleet import queries as fleet
 from shiftline.plans.fleet.sequences import company_history, deadhead
 from shiftline.plans.fleet.sql import COMPANY_HISTORY, DEADHEAD
+from shiftline.plans.ingest.intake import stage_parquet
+from shiftline.plans.ingest.loading import commit_load, load_batches, prepare_load
 from shiftline.plans.network import queries as network
 from shiftline.plans.quality import queries as quality
 from shiftline.plans.reports import queries as reports
@@ -17,8 +20,10 @@ from shiftline.plans.reports.weekly import weekly_report
 from shiftline.plans.shifts import queries as shifts
 from shiftline.plans.shifts.model import build_shifts
 from shiftline.plans.shifts.placement import place_trips
+from shiftline.plans.tables import TRIPS
 from shiftline.sources.datasets import read_trips
 from tests.compare import assert_matches_sql, tuples
+from tests.rows import batch, trip, write_dataset
 
 DOES_NOT_SCALE = "CartesianProduct|NestedLoopJoin|BatchEvalPython|SinglePartition"
 
@@ -74,3 +79,24 @@ def test_sequences_do_not_change_when_crowded_days_are_sliced(spark, awkward_dir
 def test_trip_numbers_do_not_change_when_crowded_days_are_sliced(spark, awkward_dir):
     trips = read_trips(spark, awkward_dir)
     assert tuples(place_trips(trips, max_rows=6)) == tuples(place_trips(trips))
+
+
+def test_a_load_does_not_broadcast_the_trips_of_its_rivals(warehouse, tmp_path, monkeypatch):
+    staged = batch(1, trip("both"), trip("slow")) + batch(2, trip("both"), trip("fast"))
+    stage_parquet(warehouse, write_dataset(tmp_path / "staged", "staged_trips", staged))
+    slow = prepare_load(warehouse.snapshot(), only=F.col("batch_id") == 1)
+    load_batches(warehouse, only=F.col("batch_id") == 2)
+    rival_files, join, plans = {*warehouse.read(TRIPS).inputFiles()}, type(slow.batches).join, []
+
+    def join_and_explain(left: DataFrame, right: DataFrame, *how) -> DataFrame:
+        joined = join(left, right, *how)
+        if rival_files.intersection(joined.inputFiles()):
+            joined.collect()
+            plans.append(plan_of(joined))
+        return joined
+
+    monkeypatch.setattr(type(slow.batches), "join", join_and_explain)
+    commit_load(slow)
+    assert plans and not any("BroadcastExchange" in plan for plan in plans)
+    stored = tuples(warehouse.read(TRIPS), "trip_id", "batch_id")
+    assert stored == [("both", 2), ("fast", 2), ("slow", 1)]
